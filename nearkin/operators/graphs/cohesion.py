@@ -1,0 +1,109 @@
+"""How tightly a node's neighbourhood is knit: core numbers and triangles."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from nearkin.operators.graphs.network import COHORT_EDGE, EDGE, Cohorts, Network
+from nearkin.plans.frames import as_side, shuffle_partitions, union_all
+from nearkin.plans.scratch import materialize
+from nearkin.plans.skew import attach
+
+
+def core_numbers(network: Network) -> DataFrame:
+    """Each node's ``degree`` and ``core``: the greatest k with the node in a set where all have k neighbours.
+
+    Starting from the degrees, every node repeatedly takes the greatest k such that k of its
+    neighbours stand at k or more. The values only fall, and they stop at the core numbers
+    (Montresor, De Pellegrini and Miorandi, 2013). Neighbours are counted per value before the
+    shuffle, so a hub is ranked from a short histogram and not from its whole neighbourhood.
+    """
+    degrees = materialize(network.degrees())
+    cores = degrees.selectExpr("node", "degree AS core")
+    previous, total = None, _total(cores)
+    while total != previous:
+        cores = materialize(_lower_cores(network, cores))
+        previous, total = total, _total(cores)
+    return degrees.join(cores, "node")
+
+
+def _total(cores: DataFrame) -> int:
+    return cores.agg(F.sum("core")).first()[0] or 0
+
+
+def _lower_cores(network: Network, cores: DataFrame) -> DataFrame:
+    votes = network.gather(cores.withColumn("value", F.lit(1)), F.sum, by=["core"])
+    if network.cohorts:
+        in_cliques = network.cohorts.members.join(network.cohorts.cliques(), "cohort", "left_semi")
+        votes = votes.unionByName(cores.join(in_cliques, "node", "left_semi").withColumn("value", F.lit(-1)))
+    histogram = votes.groupBy("node", "core").agg(F.sum("value").alias("n_neighbours"))
+    at_least = F.sum("n_neighbours").over(Window.partitionBy("node").orderBy(F.desc("core")))
+    return histogram.withColumn("supported", F.least("core", at_least)).groupBy("node").agg(F.max("supported").alias("core"))
+
+
+def triangle_counts(network: Network) -> DataFrame:
+    """Each node's ``degree`` and ``n_triangles``, the pairs of its neighbours that are neighbours too."""
+    degrees = materialize(network.degrees())
+    corners = [_listed_triangles(network.edges, degrees)]
+    if network.cohorts:
+        corners += _triangles_with_cohorts(network.edges, network.cohorts)
+    counts = union_all(corners).groupBy("node").agg(F.expr("sum(twice) div 2 AS n_triangles"))
+    return degrees.join(counts, "node", "left").fillna(0)
+
+
+def _listed_triangles(edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """One row per corner of each triangle of listed edges.
+
+    Edges point from the end of lower degree to the higher, and a triangle is sought from its
+    lowest corner only. A hub then has next to no outgoing edges, and its neighbours are never paired.
+    """
+    ranked = edges.join(as_side(degrees, 1), "node_1").join(as_side(degrees, 2), "node_2")
+    upward = ranked.where("(degree_1, node_1) < (degree_2, node_2)").select(*EDGE)
+    upward = upward.repartition(shuffle_partitions(edges), "node_1").hint("merge")
+    wedges = upward.toDF("corner", "node_1").join(upward.toDF("corner", "node_2"), "corner").where("node_1 < node_2")
+    closed = wedges.join(edges.where("node_1 < node_2"), EDGE, "left_semi")
+    return closed.selectExpr("explode(array(corner, node_1, node_2)) AS node", "2L AS twice")
+
+
+def _triangles_with_cohorts(edges: DataFrame, cohorts: Cohorts) -> list[DataFrame]:
+    """Twice each node's number of triangles with one, two or three sides between cohorts.
+
+    Nodes of one cohort are interchangeable on those sides, so the counts are products of sizes.
+    """
+    listed = materialize(cohorts.label_ends(edges))
+    reached = listed.where("cohort_2 IS NOT NULL").groupBy("node_1", F.col("cohort_2").alias("cohort")).count()
+    reached = materialize(reached.toDF("node", "cohort", "n"))
+
+    # One cohort side. ``closing`` counts a node's other listed neighbours that adjoin a given one.
+    closing = materialize(
+        reached.toDF("node", "cohort_1", "n")
+        .join(cohorts.edges, "cohort_1")
+        .join(reached.toDF("node", "cohort_2", "n_2"), ["node", "cohort_2"])
+        .groupBy("node", "cohort_1", "n")
+        .agg(F.expr("sum(n_2 - int(cohort_1 = cohort_2)) AS closing"))
+    )
+    opposite_corner = closing.selectExpr("node", "n * closing AS twice")
+    side_ends = listed.join(closing.withColumnRenamed("node", "node_2"), ["node_2", "cohort_1"])
+
+    # Two or three cohort sides. A base joins two cohorts, by listed edges or wholesale, and the
+    # apex lies in a cohort that adjoins both.
+    sizes = cohorts.members.where("node = cohort").select("cohort", "size")
+    spanning = listed.where("cohort_1 IS NOT NULL AND cohort_2 IS NOT NULL")
+    bases = union_all([spanning.groupBy(*COHORT_EDGE).agg(F.count("*").alias("n_listed")), cohorts.edges])
+    tents = materialize(
+        bases.join(cohorts.edges.selectExpr("cohort_1", "cohort_2 AS cohort"), "cohort_1")
+        .join(cohorts.edges.selectExpr("cohort_2", "cohort_1 AS cohort"), ["cohort_2", "cohort"], "left_semi")
+        .join(sizes, "cohort")
+        .join(as_side(sizes, 1), "cohort_1")
+        .join(as_side(sizes, 2), "cohort_2")
+    )
+    n_apexes = tents.groupBy(*COHORT_EDGE).agg(F.expr("2 * sum(size) AS twice"))
+    wholesale = "(size_1 - int(cohort_1 = cohort)) * (size_2 - int(cohort_2 = cohort) - int(cohort_2 = cohort_1))"
+    n_bases = tents.groupBy("cohort").agg(F.expr(f"sum(coalesce(n_listed, {wholesale})) AS twice"))
+    return [
+        opposite_corner,
+        side_ends.selectExpr("node_1 AS node", "2 * closing AS twice"),
+        attach(spanning, n_apexes, COHORT_EDGE).selectExpr("node_1 AS node", "twice"),
+        attach(cohorts.members, n_bases, ["cohort"]).select("node", "twice"),
+    ]

@@ -1,0 +1,83 @@
+"""Small file operations on whichever Hadoop file system a path names."""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Iterable
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+COPY_BUFFER_BYTES = 1 << 20
+
+
+def folder_name(name: str) -> str:
+    """Check that a caller's label, such as a run id, names exactly one visible folder."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", name):
+        raise ValueError(f"{name!r} must start with a letter or digit and hold only those, '.', '_' and '-'")
+    return name
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without hidden ones. A missing folder is empty."""
+    system, location = locate(spark, folder)
+    if not system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file to a path that must not be taken yet, making the path's folder if needed."""
+    system, destination = locate(spark, target)
+    if system.exists(destination):
+        raise FileExistsError(target)
+    system.mkdirs(destination.getParent())
+    if not system.rename(locate(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, folder: str, name: str, text: str = "") -> None:
+    """Create a small UTF-8 file so that readers see all of it or nothing."""
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    system, location = locate(spark, draft)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, f"{folder}/{name}")
+
+
+def concatenate(spark: SparkSession, parts: Iterable[str], target: str) -> None:
+    """Write the bytes of several files, in order, as one file, through a buffer of fixed size."""
+    copy_bytes = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+    system, location = locate(spark, target)
+    with closing(system.create(location)) as output:
+        for part in parts:
+            part_system, part_location = locate(spark, part)
+            with closing(part_system.open(part_location)) as stream:
+                copy_bytes(stream, output, COPY_BUFFER_BYTES)
