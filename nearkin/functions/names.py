@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nearkin.functions.text import is_alphanumeric, is_digits
+from nearkin.functions.text import character_bits, is_alphanumeric, is_digits
 from nearkin.rules import NAME_RULES, NameRules
 
 
@@ -46,11 +46,12 @@ def block_key(nickname: Column, prefix_len: Column | int) -> Column:
 
 
 def name_traits(name: Column, rules: NameRules = NAME_RULES) -> dict[str, Column]:
-    """What the pair guards need to know about one name, worked out before any join."""
+    """What the cheap tests on a pair need to know about one name, worked out before any join."""
     return {
         "length": F.length(name),
         "digits": is_digits(name),
         "short": (F.length(name) <= rules.short_length) & is_alphanumeric(name),
+        "characters": character_bits(name),
     }
 
 
@@ -63,6 +64,12 @@ def pair_guards(rules: NameRules = NAME_RULES) -> dict[str, Column]:
     }
 
 
-def passes_guards(rules: NameRules = NAME_RULES) -> Column:
-    """Whether no guard rejects the pair."""
-    return ~reduce(or_, pair_guards(rules).values())
+def share_characters(rules: NameRules = NAME_RULES) -> Column:
+    """False only if one name has more characters that the other lacks than the edits could explain."""
+    extras = "greatest(bit_count(characters_1 & ~characters_2), bit_count(characters_2 & ~characters_1))"
+    return F.expr(extras) <= rules.max_distance
+
+
+def may_be_alike(rules: NameRules = NAME_RULES) -> Column:
+    """Whether the two sides' traits leave the pair worth an edit distance."""
+    return share_characters(rules) & ~reduce(or_, pair_guards(rules).values())

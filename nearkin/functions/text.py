@@ -50,6 +50,15 @@ def skeleton(text: Column | str) -> Column:
     return F.regexp_replace(F.lower(folded), f"[^{LETTER_OR_DIGIT}]+", "")
 
 
+def character_bits(text: Column | str) -> Column:
+    """A 64-bit set with one hashed bit per character. An edit sets at most one bit and clears at most one."""
+    return F.aggregate(
+        F.split(text, ""),
+        F.lit(0).cast("bigint"),
+        lambda bits, char: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(char))),
+    )
+
+
 def common_prefix_length(first: Column | str, second: Column | str) -> Column:
     """The number of leading code points that two texts share."""
     agreements = F.zip_with(F.split(first, ""), F.split(second, ""), lambda a, b: a.eqNullSafe(b))

@@ -16,14 +16,16 @@ from nearkin.plans.skew import attach
 def sharing_weights(contacts: Contacts) -> DataFrame:
     """Edges both ways between accounts, with their number of matches as ``weight``.
 
-    Having sent what a whole crowd sent does not make two accounts close. A crowd is therefore a
-    star around one of its senders, which keeps all its accounts in the network, and not a clique.
+    Having sent what a whole crowd sent does not make two accounts close. A pool is therefore a star
+    around one of its accounts, not a clique, and linked pools are joined at their centres. That
+    keeps every account in the network and connected as before.
     """
     pairs = contacts.pairs.select(*EDGE)
-    if contacts.bundles is not None:
-        centres = contacts.bundles.where("side = 1").groupBy("bundle").agg(F.min("node").alias("centre"))
-        spokes = attach(contacts.bundles, centres, ["bundle"]).where("node <> centre")
-        pairs = pairs.union(spokes.select("node", "centre").distinct())
+    if contacts.pools:
+        centres = materialize(contacts.pools.members.groupBy("pool").agg(F.min("node").alias("centre")))
+        spokes = contacts.pools.members.join(centres, "pool").select("node", "centre")
+        bridges = contacts.pools.links.join(as_side(centres, 1), "pool_1").join(as_side(centres, 2), "pool_2")
+        pairs = pairs.union(spokes).union(bridges.select("centre_1", "centre_2")).where("node_1 <> node_2")
     return materialize(both_ways(pairs.groupBy(*EDGE).agg(F.count("*").alias("weight"))))
 
 

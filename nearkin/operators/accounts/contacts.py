@@ -1,10 +1,10 @@
 """Which accounts sent matching articles, without listing the pairs of a crowd.
 
-A *crowd* is a copy group with very many senders. Its senders all match each other, and they match
-the senders of every group linked to it. Listing that takes the square of the crowd's size, so a
-crowd is kept as *bundles* instead: its own senders on side 1 and, on side 2, those who sent a match
-on one particular day. Accounts that stand on the same sides of the same bundles form a *cohort*,
-and cohorts are paired in their place. All other links are expanded into pairs of accounts.
+A *crowd* is a copy group with very many senders. They all match each other and the senders of every
+linked group, and listing that takes the square of the crowd's size. Links that touch a crowd are
+therefore kept between *pools* of accounts: a crowd's own senders are one pool, and all who sent a
+rarer variant of it on one day are another. Accounts in exactly the same pools form a *cohort*, and
+cohorts are paired in their place. Only the links between small groups become pairs of accounts.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from nearkin.operators.articles.fingerprints import ARTICLE
 from nearkin.operators.articles.matching import group_articles, link_groups
-from nearkin.operators.graphs.network import COHORT_EDGE, EDGE, Cohorts, Network
-from nearkin.plans.frames import as_side, both_ways, swap_sides, union_all
+from nearkin.operators.graphs.network import COHORT_EDGE, EDGE, Cohorts, Network, Pools
+from nearkin.plans.frames import as_side, both_ways, shuffle_partitions
 from nearkin.plans.scratch import materialize
-from nearkin.plans.skew import attach
+from nearkin.plans.skew import CopyGroups, attach
 from nearkin.rules import ARTICLE_RULES, ArticleRules
 
 CROWD_SIZE = 100
@@ -28,13 +28,14 @@ CROWD_SIZE = 100
 class Contacts:
     """The matches among articles, seen as contacts between accounts.
 
+    In ``pairs`` and in the pools' links, ``dt_1`` is the day of the later article and ``dt_2`` that
+    of the earlier.
+
     Attributes:
         copies: The articles and their copy groups.
         links: The stored links between the groups.
-        pairs: One row per match outside crowds between different accounts: ``node_1`` and
-            ``dt_1`` for the later side, ``node_2`` and ``dt_2`` for the earlier.
-        bundles: None without crowds. Otherwise ``node``, its ``bundle`` (the crowd's hash and the
-            two sides' days), its ``side``, and as ``weight`` its number of articles there.
+        pairs: The two different accounts, ``node_1`` and ``node_2``, of each match outside crowds.
+        pools: The matches that involve a crowd, or None if there is none.
     """
 
     def __init__(self, articles: DataFrame, rules: ArticleRules = ARTICLE_RULES, crowd_size: int = CROWD_SIZE) -> None:
@@ -47,24 +48,12 @@ class Contacts:
             .selectExpr("account_id_1 AS node_1", "dt_1", "account_id_2 AS node_2", "dt_2")
         )
         crowd_links = self.links.where(crowded)
-        self.bundles = None if crowd_links.isEmpty() else self._bundle(crowd_links)
-
-    def _bundle(self, links: DataFrame) -> DataFrame:
-        crowd_first = swap_sides(links, F.col("n_copies_1") < F.col("n_copies_2"))
-        bundle = ["simhash_1", "dt_1", "dt_2"]
-        sides = {1: crowd_first.select(*bundle).distinct().hint("rebalance"), 2: crowd_first}
-        members = union_all(
-            self.copies.expand(rows, side).select(
-                F.col(f"account_id_{side}").alias("node"), F.struct(*bundle).alias("bundle"), F.lit(side).alias("side")
-            )
-            for side, rows in sides.items()
-        )
-        return materialize(members.groupBy("node", "bundle", "side").agg(F.count("*").alias("weight")))
+        self.pools = None if crowd_links.isEmpty() else _pools(self.copies, crowd_links, crowd_size)
 
     def network(self, labels: Mapping[str, Column] | None = None, where: Column | None = None) -> Network:
         """The network with an edge each way between accounts that have a match.
 
-        Both arguments are expressions over ``dt_1`` and ``dt_2``, the days of the two articles.
+        Both arguments are expressions over ``dt_1`` and ``dt_2``, the days of the two ends' articles.
 
         Args:
             labels: Columns to add; two accounts get one edge per distinct value.
@@ -73,28 +62,39 @@ class Contacts:
 
         def distinct_edges(pairs: DataFrame, ends: list[str]) -> DataFrame:
             directed = both_ways(pairs) if where is None else both_ways(pairs).where(where)
-            return directed.select(*ends, *(value.alias(name) for name, value in (labels or {}).items())).distinct()
+            labelled = directed.select(*ends, *(value.alias(name) for name, value in (labels or {}).items()))
+            return materialize(labelled.distinct())
 
-        edges = materialize(distinct_edges(self.pairs, EDGE))
-        if self.bundles is None:
+        edges = distinct_edges(self.pairs, EDGE)
+        if self.pools is None:
             return Network(edges)
-        members = self._cohort_members()
-        stands = self.bundles.join(members.where("node = cohort"), "node").select("bundle", "side", "cohort", "size")
+        members = _cohort_members(self.pools)
+        places = self.pools.members.join(members.where("node = cohort"), "node").select("pool", "cohort", "size")
+        places = materialize(places)
         met = (
-            as_side(stands.where("side = 1"), 1)
-            .hint("merge")
-            .join(as_side(stands.where("side = 2"), 2), F.expr("bundle_1 = bundle_2"))
+            self.pools.links.join(as_side(places, 1), "pool_1")
+            .repartition(shuffle_partitions(places), "cohort_1")
+            .join(as_side(places, 2), "pool_2")
             .where("cohort_1 <> cohort_2 OR size_1 > 1")
-            .select(*COHORT_EDGE, "bundle_1.dt_1", "bundle_1.dt_2")
         )
-        return _without_overlap(edges, Cohorts(members, materialize(distinct_edges(met, COHORT_EDGE))))
-
-    def _cohort_members(self) -> DataFrame:
-        """Group the accounts by a 128-bit digest of where they stand, which needs no list per account."""
-        digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "bundle", "side")) for seed in (1, 2)))
-        signed = materialize(self.bundles.groupBy("node").agg(digest.alias("digest")))
-        cohorts = signed.groupBy("digest").agg(F.min("node").alias("cohort"), F.count("*").alias("size"))
-        return materialize(attach(signed, cohorts, ["digest"]).drop("digest"))
+        return _without_overlap(edges, Cohorts(members, distinct_edges(met, COHORT_EDGE)))
+
+
+def _pools(copies: CopyGroups, links: DataFrame, crowd_size: int) -> Pools:
+    for own, other in ((1, 2), (2, 1)):
+        crowd, fringe = f"xxhash64(simhash_{own}, dt_{own})", f"xxhash64(simhash_{other}, dt_{other}, dt_{own})"
+        links = links.withColumn(f"pool_{own}", F.expr(f"if(n_copies_{own} > {crowd_size}, {crowd}, {fringe})"))
+    groups = materialize(both_ways(links).select("simhash_1", "dt_1", "pool_1").distinct())
+    members = copies.expand(groups, 1).groupBy("account_id_1", "pool_1").count().toDF("node", "pool", "weight")
+    return Pools(materialize(members), materialize(links.select("pool_1", "dt_1", "pool_2", "dt_2").distinct()))
+
+
+def _cohort_members(pools: Pools) -> DataFrame:
+    """Group the accounts by a 128-bit digest of their pools, which needs no list per account."""
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "pool")) for seed in (1, 2)))
+    signed = materialize(pools.members.groupBy("node").agg(digest.alias("digest")))
+    cohorts = signed.groupBy("digest").agg(F.min("node").alias("cohort"), F.count("*").alias("size"))
+    return materialize(attach(signed, cohorts, ["digest"]).drop("digest"))
 
 
 def _without_overlap(edges: DataFrame, cohorts: Cohorts) -> Network:

@@ -19,7 +19,7 @@ from nearkin.operators.articles.fingerprints import ARTICLE
 from nearkin.operators.joins.hamming import HASH_LIMITS, hamming_join
 from nearkin.plans.buckets import BucketLimits
 from nearkin.plans.frames import as_side, both_ways, in_order, side_columns, swap_sides
-from nearkin.plans.skew import CopyGroups, links_within
+from nearkin.plans.skew import CopyGroups, with_links_within
 from nearkin.rules import ARTICLE_RULES, ArticleRules
 
 GROUP = ["simhash", "dt"]
@@ -42,11 +42,6 @@ def _period(rules: ArticleRules, days_later: int = 0) -> Column:
     return F.expr(f"floor((unix_date(dt) + {days_later}) / {LOOKBACKS_PER_PERIOD * rules.lookback_days + 1})")
 
 
-def _with_links_within(between: DataFrame, groups: DataFrame) -> DataFrame:
-    sides = side_columns(groups.columns, 1) + side_columns(groups.columns, 2)
-    return between.selectExpr(*sides, "distance", "false AS within").unionByName(links_within(groups))
-
-
 def link_groups(
     groups: DataFrame,
     rules: ArticleRules = ARTICLE_RULES,
@@ -74,7 +69,7 @@ def link_groups(
         condition=condition,
         limits=limits,
     )
-    return _with_links_within(between, groups)
+    return with_links_within(between, groups)
 
 
 def link_fresh_groups(
@@ -96,7 +91,7 @@ def link_fresh_groups(
     between = hamming_join(
         left, right, max_distance=rules.max_distance, bands=rules.bands, scope=scope, condition=condition, limits=limits
     )
-    return _with_links_within(between, groups.where("fresh"))
+    return with_links_within(between, groups.where("fresh"))
 
 
 def links_both_ways(links: DataFrame) -> DataFrame:

@@ -9,18 +9,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearkin.operators.articles.fingerprints import band_entries
-from nearkin.operators.articles.matching import GROUP, link_fresh_groups
+from nearkin.operators.articles.matching import GROUP, link_fresh_groups, links_both_ways
 from nearkin.operators.names.members import block_sizes, clean_accounts
-from nearkin.plans.frames import union_all, zero_filled
+from nearkin.plans.frames import zero_filled
 from nearkin.plans.scratch import materialize
-from nearkin.plans.skew import count_copies
+from nearkin.plans.skew import count_copies, pairs_per_link
 from nearkin.rules import ARTICLE_RULES, NAME_RULES, ArticleRules, NameRules
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 # A frequent-items sketch undercounts by at most this many times the rows per tracked item.
 TOP_K_ERROR_FACTOR = 3.5
-PILOT_ARTICLES = 20_000
+PILOT_ARTICLES = 50_000
+# A sample must be dense enough to hit, this many times, any cluster of near copies whose pairs
+# would exceed the error allowed. Its own variance estimate can then be trusted.
+HITS_PER_CLUSTER = 5
 
 
 def daily_distincts(deliveries: DataFrame) -> DataFrame:
@@ -96,43 +99,47 @@ def pair_volume(
     """Estimate how many pairs a backfill would write with each lookback.
 
     Only a sample of the copy groups looks for its matches. A group's chance grows with its size,
-    so much-copied articles are always in. The hardest input is then one cluster of near copies
-    that holds all E pairs; sampled at rate p, its relative variance is about 1 / (p sqrt(2E)). If
-    the pilot's estimate shows that its rate was too low for ``relative_error``, the rate is
-    raised, up to counting exactly. The sample is chosen by hash, so the same input gives the same
-    estimates.
+    so much-copied articles are always in. If the pilot sample's standard error is above
+    ``relative_error``, the rate is raised, up to counting exactly. The sample is chosen by hash,
+    so the same input gives the same estimates.
     """
     groups = count_copies(articles, GROUP)
-    n_articles = groups.agg(F.sum("n_copies")).first()[0] or 1
-
-    def rate_needed(n_pairs: float) -> float:
-        return min(1.0, 1 / (relative_error**2 * math.sqrt(2 * max(n_pairs, 1))))
-
-    rate = min(1.0, max(pilot_articles / n_articles, rate_needed(n_articles)))
+    rate = min(1.0, pilot_articles / (groups.agg(F.sum("n_copies")).first()[0] or 1))
     while True:
         estimates = materialize(_sampled_volume(groups, rules, lookbacks, rate))
-        needed = rate_needed(estimates.agg(F.min("est_pairs")).first()[0])
+        needed = max(_rate_needed(rate, row.est_pairs, row.variance, relative_error) for row in estimates.collect())
         if rate >= needed:
-            return estimates
+            return estimates.drop("variance")
         rate = min(1.0, max(needed, 2 * rate))
 
 
+def _rate_needed(rate: float, estimate: int, variance: float, relative_error: float) -> float:
+    """The rate at which the error would be as allowed, given that variance goes with ``1 / rate - 1``."""
+    allowed = relative_error * max(estimate, 1)
+    precise = variance / (variance + allowed**2 * (1 / rate - 1)) if variance else 0.0
+    return min(1.0, max(precise, HITS_PER_CLUSTER / math.sqrt(2 * allowed)))
+
+
 def _sampled_volume(groups: DataFrame, rules: ArticleRules, lookbacks: Sequence[int], rate: float) -> DataFrame:
-    """The Horvitz-Thompson estimate in which each sampled side of a link answers for half of it."""
+    """The Horvitz-Thompson estimate and its variance, with each side of a link answering for half of it.
+
+    The terms are summed as decimals, so that the order of the rows cannot change the result.
+    """
     draw = F.shiftrightunsigned(F.xxhash64(*GROUP), 11) / 2**53
     sampled = groups.withColumn("fresh", draw < rate * F.col("n_copies"))
-    halves = " + ".join(f"if(fresh_{side}, 0.5D / least(1D, {rate}D * n_copies_{side}), 0D)" for side in (1, 2))
-    links = link_fresh_groups(sampled, rules.with_lookback(max(lookbacks))).where("NOT within")
-    volumes = union_all(
-        [
-            links.selectExpr("abs(datediff(dt_1, dt_2)) AS lag", f"n_copies_1 * n_copies_2 * ({halves}) AS n_pairs"),
-            groups.selectExpr("0 AS lag", "n_copies * (n_copies - 1) / 2 AS n_pairs"),
-        ]
-    )
+    links = link_fresh_groups(sampled, rules.with_lookback(max(lookbacks)))
+    chance = F.least(F.lit(1.0), rate * F.col("n_copies_1"))
+    share = F.sum(pairs_per_link() * F.when(F.col("within"), 2).otherwise(1)) / (2 * chance)
     estimates = (
-        volumes.withColumn("lookback_days", F.explode(F.lit(list(lookbacks))))
-        .where("lag <= lookback_days")
+        links_both_ways(links)
+        .withColumn("lookback_days", F.explode(F.lit(list(lookbacks))))
+        .where("fresh_1 AND abs(datediff(dt_1, dt_2)) <= lookback_days")
+        .groupBy("lookback_days", "simhash_1", "dt_1", "n_copies_1")
+        .agg(share.alias("share"), ((1 - chance) * share**2).alias("variance"))
         .groupBy("lookback_days")
-        .agg(F.sum(F.col("n_pairs").cast("decimal(24,2)")).cast("bigint").alias("est_pairs"))
+        .agg(
+            F.expr("bigint(sum(cast(share AS decimal(28, 1)))) AS est_pairs"),
+            F.expr("double(sum(cast(variance AS decimal(38, 0)))) AS variance"),
+        )
     )
     return zero_filled(estimates, lookback_days=lookbacks)

@@ -15,9 +15,23 @@ EDGE = ["node_1", "node_2"]
 COHORT_EDGE = ["cohort_1", "cohort_2"]
 
 
+@dataclass(frozen=True)
+class Pools:
+    """Overlapping sets of nodes that are joined wholesale, with weights.
+
+    Attributes:
+        members: ``node``, a ``pool`` that it is in, and its ``weight`` there.
+        links: ``(pool_1, pool_2)`` joins each node of one to each other node of the other, by an
+            edge that weighs the product of their weights.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 @dataclass(frozen=True)
 class Cohorts:
-    """Sets of nodes that are joined wholesale.
+    """Disjoint sets of nodes that are joined wholesale.
 
     Attributes:
         members: ``node``, its ``cohort`` (named after one of its nodes) and the cohort's ``size``.

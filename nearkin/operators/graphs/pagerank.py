@@ -2,40 +2,31 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearkin.plans.frames import union_all
+from nearkin.operators.graphs.network import Pools
+from nearkin.plans.frames import as_side, swap_sides, union_all
 from nearkin.plans.scratch import materialize
 from nearkin.plans.skew import attach
 
 
-class Relays(NamedTuple):
-    """Complete bipartite bundles of edges, kept as their two ends.
-
-    Both tables have ``relay``, ``node`` and ``weight``. Each sender has an edge to every other
-    node that receives from the same relay, weighing the product of their weights.
-    """
-
-    senders: DataFrame
-    receivers: DataFrame
-
-
-def pagerank(edges: DataFrame, relays: Relays | None = None, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def pagerank(edges: DataFrame, pools: Pools | None = None, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each node's ``score`` after that many simultaneous iterations from an even start.
 
-    Score flows from ``node_1`` to ``node_2`` in proportion to ``weight``. What damping holds back,
-    and the score of nodes without outgoing edges, is spread evenly over all nodes.
+    Score flows from ``node_1`` to ``node_2``, and from ``pool_1`` to ``pool_2``, in proportion to
+    ``weight``. What damping holds back, and the score of nodes without outgoing edges, is spread
+    evenly over all nodes.
 
     Every even spread travels the same way, so one unit per node is pushed along the edges once and
     the scores are a weighted sum of its steps. No step has to wait for a total over the graph.
     """
-    nodes, edges, relays = _transitions(materialize(edges), relays, damping)
+    nodes, flow = _transitions(_weighted_flow(edges, pools), damping)
     steps = [nodes.withColumn("mass", F.lit(1.0))]
     for _ in range(iterations):
-        steps.append(materialize(_push(steps[-1], edges, relays)))
+        steps.append(materialize(flow.push(steps[-1])))
     walk = union_all(rows.withColumn("step", F.lit(step)) for step, rows in enumerate(steps))
     left_after = dict(walk.groupBy("step").sum("mass").collect())
     spreads: list[float] = []
@@ -45,35 +36,58 @@ def pagerank(edges: DataFrame, relays: Relays | None = None, iterations: int = 2
     return walk.groupBy("node").agg(F.sum(F.col("mass") * F.get(F.lit(spreads), "step")).alias("score"))
 
 
-def _transitions(edges: DataFrame, relays: Relays | None, damping: float) -> tuple[DataFrame, DataFrame, Relays | None]:
-    """The nodes, and the edges and relays with each node's outgoing weights scaled to sum to ``damping``."""
-    if relays:
-        to_self = relays.senders.join(relays.receivers.withColumnRenamed("weight", "returned"), ["relay", "node"])
-        edges = edges.unionByName(to_self.selectExpr("node AS node_1", "node AS node_2", "-weight * returned AS weight"))
-    flows = [edges.selectExpr("stack(2, node_1, weight, 0L, node_2, 0L, weight) AS (node, sent, received)")]
-    if relays:
-        flows += [_relayed(*relays, "sent"), _relayed(*reversed(relays), "received")]
-    totals = union_all(flows).fillna(0).groupBy("node").agg(F.sum("sent").alias("sent"), F.sum("received").alias("received"))
-    totals = materialize(totals.where("sent + received > 0"))
+@dataclass(frozen=True)
+class _Flow:
+    """Listed edges, and a route from ``senders`` through linked pools to the pools' members."""
+
+    edges: DataFrame
+    senders: DataFrame | None = None
+    pools: Pools | None = None
+
+    def push(self, masses: DataFrame) -> DataFrame:
+        """Move each node's ``mass`` one step, multiplying it by the weights on the way."""
+        moved = F.sum(F.col("mass") * F.col("weight")).alias("mass")
+        listed = self.edges.join(masses.withColumnRenamed("node", "node_1"), "node_1")
+        arriving = [listed.withColumnRenamed("node_2", "node")]
+        if self.pools:
+            sent = self.senders.join(masses, "node").groupBy(F.col("pool").alias("pool_1")).agg(moved)
+            passed = sent.join(self.pools.links, "pool_1").groupBy(F.col("pool_2").alias("pool"))
+            arriving.append(attach(self.pools.members, passed.agg(F.sum("mass").alias("mass")), ["pool"]))
+        return union_all(arriving).groupBy("node").agg(moved)
+
+
+def _weighted_flow(edges: DataFrame, pools: Pools | None) -> _Flow:
+    """The graph as a flow. What a node would send itself through the pools is taken back by a negative edge."""
+    if not pools:
+        return _Flow(materialize(edges))
+    sending = pools.links.join(as_side(pools.members, 1), "pool_1").withColumn("node_2", F.col("node_1"))
+    returning = sending.join(as_side(pools.members, 2), ["pool_2", "node_2"])
+    corrections = returning.groupBy("node_1", "node_2").agg(F.expr("-sum(weight_1 * weight_2) AS weight"))
+    return _Flow(materialize(edges.unionByName(corrections)), pools.members, pools)
+
+
+def _out_weights(edges: DataFrame, pools: Pools | None) -> DataFrame:
+    """Rows of ``node`` and ``weight`` that sum to each node's outgoing weight."""
+    parts = [edges.selectExpr("node_1 AS node", "weight")]
+    if pools:
+        sizes = pools.members.groupBy(F.col("pool").alias("pool_2")).agg(F.sum("weight").alias("size"))
+        reach = pools.links.join(sizes, "pool_2").groupBy(F.col("pool_1").alias("pool")).agg(F.sum("size").alias("reach"))
+        parts.append(attach(pools.members, reach, ["pool"]).selectExpr("node", "weight * reach AS weight"))
+    return union_all(parts)
+
+
+def _transitions(flow: _Flow, damping: float) -> tuple[DataFrame, _Flow]:
+    """The nodes on an edge, and the flow with each node's outgoing weights scaled to sum to ``damping``."""
+    always = F.lit(True)
+    reversed_pools = flow.pools and Pools(flow.pools.members, swap_sides(flow.pools.links, always))
+    outgoing = _out_weights(flow.edges, flow.pools).withColumn("sent", F.col("weight"))
+    incoming = _out_weights(swap_sides(flow.edges, always), reversed_pools)
+    totals = union_all([outgoing, incoming]).groupBy("node").agg(F.sum("sent").alias("sent"), F.sum("weight").alias("traffic"))
+    totals = materialize(totals.where("traffic > 0").drop("traffic"))
 
     def scaled(rows: DataFrame, sender: str) -> DataFrame:
-        shares = rows.join(totals.where("sent > 0").selectExpr(f"node AS {sender}", "sent"), sender)
+        shares = rows.join(totals.where("sent > 0").withColumnRenamed("node", sender), sender)
         return materialize(shares.withColumn("weight", damping * F.col("weight") / F.col("sent")).drop("sent"))
 
-    return totals.select("node"), scaled(edges, "node_1"), relays and Relays(scaled(relays.senders, "node"), relays.receivers)
-
-
-def _relayed(own_ends: DataFrame, far_ends: DataFrame, name: str) -> DataFrame:
-    """The total weight of the edges that each end of a relay stands for."""
-    far_totals = far_ends.groupBy("relay").agg(F.sum("weight").alias("far_weight"))
-    return attach(own_ends, far_totals, ["relay"]).selectExpr("node", f"weight * far_weight AS {name}")
-
-
-def _push(masses: DataFrame, edges: DataFrame, relays: Relays | None) -> DataFrame:
-    """Move each node's ``mass`` one step along the edges."""
-    moved = F.sum(F.col("mass") * F.col("weight")).alias("mass")
-    arriving = [edges.join(masses.withColumnRenamed("node", "node_1"), "node_1").withColumnRenamed("node_2", "node")]
-    if relays:
-        pooled = relays.senders.join(masses, "node").groupBy("relay").agg(moved)
-        arriving.append(attach(relays.receivers, pooled, ["relay"]))
-    return union_all(arriving).groupBy("node").agg(moved)
+    senders = flow.pools and scaled(flow.senders, "node")
+    return totals.select("node"), _Flow(scaled(flow.edges, "node_1"), senders, flow.pools)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from nearkin.plans.buckets import BucketLimits, Sides, bucket_join
 from nearkin.plans.frames import as_side, side_columns
 
-EDIT_LIMITS = BucketLimits(left_rows=200, right_rows=200, tolerated_pairs=2_000_000, max_splits=8)
+EDIT_LIMITS = BucketLimits(left_rows=400, right_rows=400, tolerated_pairs=20_000_000, max_splits=8)
 
 # A watch list is broadcast only if its lookup rows are measured to stay below this size.
 BROADCAST_BYTES = 16 << 20

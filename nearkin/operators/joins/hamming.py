@@ -16,7 +16,7 @@ from nearkin.functions.hashes import HASH_BITS, band_masks, hamming_distance, si
 from nearkin.plans.buckets import BucketLimits, Sides, bucket_join
 from nearkin.plans.frames import side_columns
 
-HASH_LIMITS = BucketLimits(left_rows=1000, right_rows=1000, tolerated_pairs=25_000_000, max_splits=4)
+HASH_LIMITS = BucketLimits(left_rows=300, right_rows=300, tolerated_pairs=25_000_000, max_splits=4)
 
 
 def hamming_join(

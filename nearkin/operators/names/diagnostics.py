@@ -107,7 +107,7 @@ def _guard_outcomes(compared: DataFrame, rules: NameRules) -> DataFrame:
 
 def guard_counts(members: DataFrame, rules: NameRules = NAME_RULES) -> DataFrame:
     """For each member below the cap, how many of its candidates each guard rejects and how many pass."""
-    compared = materialize(with_traits(capped_members(members, rules), rules))
+    compared = materialize(with_traits(capped_members(members, rules), rules).select(*MEMBER, *TRAITS))
     counted = compared.join(_guard_outcomes(compared, rules), ["block_key", *TRAITS])
     return counted.drop(*TRAITS, "n_members")
 

@@ -11,39 +11,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearkin.functions.names import is_usable, name_traits, normalized, passes_guards
+from nearkin.functions.names import is_usable, may_be_alike, name_traits, normalized, share_characters
 from nearkin.functions.text import skeleton, trim_blanks
 from nearkin.operators.joins.edits import EDIT_LIMITS, edit_join, screen_names
 from nearkin.operators.names.members import MEMBER, capped_members, oversized_members
 from nearkin.plans.buckets import BucketLimits
-from nearkin.plans.frames import as_side, both_ways, in_order, side_columns, swap_sides, with_computed
+from nearkin.plans.frames import as_side, both_ways, in_order, swap_sides, with_computed
 from nearkin.plans.scratch import materialize
-from nearkin.plans.skew import CopyGroups, attach, links_within
+from nearkin.plans.skew import CopyGroups, attach, with_links_within
 from nearkin.rules import NAME_RULES, NameRules
 
 NAME_PAIR = ["account_id_1", "name_1", "account_id_2", "name_2", "distance"]
 
 
 def with_traits(rows: DataFrame, rules: NameRules = NAME_RULES) -> DataFrame:
-    """Add the traits of ``name`` that the pair guards look at."""
+    """Add the traits of ``name`` that the cheap tests on a pair look at."""
     return with_computed(rows, name_traits(F.col("name"), rules))
 
 
-def alike_in_block(left: DataFrame, right: DataFrame, rules: NameRules = NAME_RULES) -> DataFrame:
-    """Pair rows, given with their traits, that share a block and have alike names.
+def alike_in_block(left: DataFrame, right: DataFrame, condition: Column, rules: NameRules = NAME_RULES) -> DataFrame:
+    """Pair rows, given with their traits, that share a block, meet a condition and have alike names.
 
     ``right`` must hold capped blocks only, which bounds the comparisons for each left row.
     """
     distance = F.levenshtein("name_1", "name_2", rules.max_distance)
     same_block = F.col("block_key_1") == F.col("block_key_2")
-    pairs = as_side(left, 1).join(as_side(right, 2), same_block & passes_guards(rules))
+    pairs = as_side(left, 1).join(as_side(right, 2), same_block & may_be_alike(rules) & condition)
     return with_computed(pairs, {"distance": distance}).where("distance >= 0")
 
 
 def similar_names(members: DataFrame, rules: NameRules = NAME_RULES) -> DataFrame:
     """The alike pairs of members within each block below the cap, with their ``block_key``."""
     compared = with_traits(capped_members(members, rules), rules).hint("merge")
-    pairs = alike_in_block(compared, compared, rules).where(in_order("account_id", "name"))
+    pairs = alike_in_block(compared, compared, in_order("account_id", "name"), rules)
     return pairs.select(F.col("block_key_1").alias("block_key"), *NAME_PAIR)
 
 
@@ -60,24 +60,19 @@ def link_names(
     and kinds that share a bit never meet, so a crowd of short names costs no comparisons at all.
     Of two different kinds the greater looks up the smaller; within kind 0 the longer name does.
     """
-    traits = name_traits(F.col("name"), rules)
-    kind = traits["short"].cast("int") + 2 * traits["digits"].cast("int")
-    right = with_computed(groups, {"kind": kind, "length": traits["length"]})
-    left = right.withColumn("plain", F.col("kind") == 0).withColumn(
-        "kind", F.expr("explode(if(kind = 2, array(0, 1), array(0)))")
-    )
+    right = materialize(with_traits(groups, rules).withColumn("kind", F.expr("int(short) + 2 * int(digits)")))
+    sought_kinds = F.expr("explode(if(kind = 2, array(0, 1), array(0)))")
+    left = right.withColumn("plain", F.col("kind") == 0).withColumn("kind", sought_kinds)
     between = edit_join(
         left,
         right,
         max_distance=rules.max_distance,
         scope=["kind", *scope],
-        condition=F.expr("NOT plain_1 OR length_1 > length_2") | in_order(*keys),
+        condition=share_characters(rules) & (F.expr("NOT plain_1 OR length_1 > length_2") | in_order(*keys)),
         skip_longer=F.col("plain"),
         limits=limits,
     )
-    sides = side_columns(groups.columns, 1) + side_columns(groups.columns, 2)
-    within = links_within(groups.where(kind == 0))
-    return between.select(*sides, "distance", F.lit(False).alias("within")).unionByName(within)
+    return with_links_within(between, right.where("kind = 0").select(*groups.columns))
 
 
 def all_similar_names(
@@ -138,7 +133,7 @@ def protected_name_matches(names: DataFrame, protected: DataFrame, rules: NameRu
         with_traits(watched, rules),
         with_traits(names.select("account_id", "name").distinct(), rules),
         max_distance=rules.max_distance,
-        condition=passes_guards(rules) | (F.col("name_1") == F.col("name_2")),
+        condition=may_be_alike(rules) | (F.col("name_1") == F.col("name_2")),
     )
     return hits.selectExpr(
         "name_id_1 AS name_id", "account_id_2 AS account_id", "name_2 AS name", "name_1 AS protected_name", "distance"

@@ -24,7 +24,7 @@ from nearkin.plans.scratch import materialize
 
 # Bucket sizes are estimated from a sample that catches about this many rows of a full tile side.
 # The estimate only chooses how a bucket is joined; every row is joined either way.
-SAMPLED_ROWS_PER_TILE = 32
+SAMPLED_ROWS_PER_TILE = 12
 SAMPLE_SEED = 7
 
 
@@ -77,16 +77,13 @@ def bucket_join(sides: Sides, scheme: BucketScheme, limits: BucketLimits) -> Dat
     for level in range(limits.max_splits + 1):
         sides = scheme.split(sides, level)
         crowds = _crowded_buckets(sides, limits, scheme.separable() & F.lit(level < limits.max_splits))
-        if crowds is None:
-            found.append(scheme.verify(_meet(sides), level))
+        calm, to_tile, to_split = (sides, None, None) if crowds is None else _set_apart(sides, crowds)
+        found.append(scheme.verify(_meet(calm.map(_spread) if level else calm), level))
+        if to_tile:
+            found.append(scheme.verify(_meet(_tiles(to_tile).map(_spread)), level))
+        if not to_split:
             break
-        calm, crowded = _set_apart(sides, crowds)
-        found.append(scheme.verify(_meet(calm), level))
-        if not crowds.where("NOT _split").isEmpty():
-            found.append(scheme.verify(_meet(_tiles(crowded.map(lambda rows: rows.where("NOT _split")))), level))
-        if crowds.where("_split").isEmpty():
-            break
-        sides = crowded.map(lambda rows: rows.where("_split").drop("_split", "_left_tiles", "_right_tiles"))
+        sides = to_split.map(lambda rows: rows.drop("_left_tiles", "_right_tiles"))
     return union_all(found)
 
 
@@ -95,6 +92,11 @@ def _meet(sides: Sides) -> DataFrame:
     return as_side(sides.left, 1).hint("merge").join(as_side(sides.right, 2), F.expr("bucket_1 = bucket_2"))
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Fix the shuffle's width, so that Spark does not merge pieces of a crowd for being few bytes."""
+    return rows.repartition(shuffle_partitions(rows), "bucket")
+
+
 def _crowded_buckets(sides: Sides, limits: BucketLimits, separable: Column) -> DataFrame | None:
     """The crowded buckets with their treatment, or None if they are not worth any."""
     narrow_side = min(limits.left_rows, limits.right_rows)
@@ -121,10 +123,14 @@ def _crowded_buckets(sides: Sides, limits: BucketLimits, separable: Column) -> D
     )
 
 
-def _set_apart(sides: Sides, crowds: DataFrame) -> tuple[Sides, Sides]:
-    """The rows of ordinary buckets, and the rows of crowded ones with their bucket's treatment."""
-    calm = sides.map(lambda rows: rows.join(crowds, "bucket", "left_anti"))
-    return calm, sides.map(lambda rows: materialize(rows.join(crowds, "bucket")))
+def _set_apart(sides: Sides, crowds: DataFrame) -> tuple[Sides, Sides | None, Sides | None]:
+    """The rows of ordinary buckets, of those to tile and of those to split; None where there are none."""
+    crowded = sides.map(lambda rows: materialize(rows.join(crowds, "bucket")))
+
+    def treated(test: str) -> Sides | None:
+        return None if crowds.where(test).isEmpty() else crowded.map(lambda rows: rows.where(test).drop("_split"))
+
+    return sides.map(lambda rows: rows.join(crowds, "bucket", "left_anti")), treated("NOT _split"), treated("_split")
 
 
 def _tiles(sides: Sides) -> Sides:
@@ -136,7 +142,6 @@ def _tiles(sides: Sides) -> Sides:
             .repartition(shuffle_partitions(rows), "bucket", f"_{own}_tile")
             .withColumn(f"_{other}_tile", F.expr(f"explode(sequence(0L, _{other}_tiles - 1))"))
             .withColumn("bucket", F.xxhash64("bucket", "_left_tile", "_right_tile"))
-            .repartition(shuffle_partitions(rows), "bucket")
         )
 
     return Sides(lay_out(sides.left, "left", "right"), lay_out(sides.right, "right", "left"))

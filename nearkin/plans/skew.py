@@ -15,13 +15,13 @@ SHARD_ROWS = 500
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join freshly aggregated facts, one row per key, back onto rows whose keys may be hot.
+    """Join freshly aggregated facts about keys back onto rows in which one key may be hot.
 
-    Spark splits a skewed join partition only if both inputs come straight from a shuffle. An
-    aggregate on the join key would be joined in place, leaving the hot key to a single task, so
-    the facts are redistributed first.
+    Joined in place, an aggregate pins each key to one task and Spark cannot split it. So the facts
+    are stored first. If they measure small, Spark broadcasts them and the rows are not shuffled at
+    all; if not, both sides come from a plain shuffle, whose skewed partitions Spark does split.
     """
-    return rows.join(facts.hint("rebalance"), list(keys), how)
+    return rows.join(materialize(facts), list(keys), how)
 
 
 def count_copies(rows: DataFrame, keys: Sequence[str], summaries: Mapping[str, Column] | None = None) -> DataFrame:
@@ -35,10 +35,12 @@ def pairs_per_link() -> Column:
     return F.expr("if(within, n_copies_1 * (n_copies_1 - 1) div 2, n_copies_1 * n_copies_2)")
 
 
-def links_within(groups: DataFrame) -> DataFrame:
-    """A link from each group of two or more copies to itself."""
-    sides = [f"{column} AS {column}_{side}" for side in (1, 2) for column in groups.columns]
-    return groups.where("n_copies > 1").selectExpr(*sides, "0 AS distance", "true AS within")
+def with_links_within(between: DataFrame, groups: DataFrame) -> DataFrame:
+    """The links between different groups, plus one ``within`` each of these groups that has several copies."""
+    sides = side_columns(groups.columns, 1) + side_columns(groups.columns, 2)
+    loops = groups.where("n_copies > 1").select(*groups.columns, *groups.columns).toDF(*sides)
+    within = loops.selectExpr("*", "0 AS distance", "true AS within")
+    return between.selectExpr(*sides, "distance", "false AS within").unionByName(within)
 
 
 class CopyGroups:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -37,13 +37,21 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    system, location = locate(spark, folder)
+    statuses = system.listStatus(location) if system.exists(location) else []
+    names = (status.getPath().getName() for status in statuses)
+    return (name for name in names if not name.startswith(("_", ".")))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder is empty."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(_visible_names(spark, folder))
+
+
+def has_content(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is there and holds anything that is not hidden."""
+    return any(_visible_names(spark, folder))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -41,14 +41,14 @@ def read_daily_folders(spark: SparkSession, root: str, days: Sequence[date] | No
 
     If ``days`` is given, no other folder is listed or opened. A missing folder counts as empty.
     """
-    reader = spark.read.format("text").schema(FOLDER_SCHEMA).option("lineSep", "\n")
-    if days is None:
-        return _as_lines(reader.load(root))
     if not files.exists(spark, root):
         raise FileNotFoundError(root)
-    folders = [f"{root}/dt={day_text(day)}" for day in days]
-    present = [folder for folder in folders if files.exists(spark, folder)]
-    return _as_lines(reader.option("basePath", root).load(present))
+    names = files.list_names(spark, root) if days is None else [f"dt={day_text(day)}" for day in days]
+    folders = [f"{root}/{name}" for name in names if name.startswith("dt=")]
+    present = [folder for folder in folders if files.has_content(spark, folder)]
+    if not present:
+        return _as_lines(spark.createDataFrame([], FOLDER_SCHEMA))
+    return _as_lines(spark.read.schema(FOLDER_SCHEMA).option("basePath", root).text(present, lineSep="\n"))
 
 
 def stream_daily_folders(spark: SparkSession, root: str) -> DataFrame:

@@ -50,17 +50,14 @@ def alert_on_lookalikes(feed: DataFrame, members: DataFrame, root: str, rules: N
     """
     existing = materialize(with_traits(capped_members(members, rules), rules))
     taken = clean_accounts(feed.where("NOT closed"), rules).select("change_id", *MEMBER).dropDuplicates(["change_id"])
-    alerts = (
-        alike_in_block(with_traits(taken, rules), existing, rules)
-        .where("account_id_1 <> account_id_2")
-        .selectExpr(
-            "change_id_1 AS change_id",
-            "account_id_2 AS other_account_id",
-            "name_2 AS other_name",
-            "account_id_1 AS account_id",
-            "name_1 AS name",
-            "distance",
-        )
+    other_account = F.col("account_id_1") != F.col("account_id_2")
+    alerts = alike_in_block(with_traits(taken, rules), existing, other_account, rules).selectExpr(
+        "change_id_1 AS change_id",
+        "account_id_2 AS other_account_id",
+        "name_2 AS other_name",
+        "account_id_1 AS account_id",
+        "name_1 AS name",
+        "distance",
     )
     return alerts.writeStream.format("parquet").options(path=f"{root}/alerts", checkpointLocation=f"{root}/checkpoint")
 
