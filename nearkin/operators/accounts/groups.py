@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nearkin.operators.accounts.contacts import Contacts, repeated_contacts
 from nearkin.operators.graphs.cohesion import core_numbers, triangle_counts
 from nearkin.operators.graphs.components import connected_components
-from nearkin.operators.graphs.network import EDGE, Network
+from nearkin.operators.graphs.network import EDGE, Network, Pools
 from nearkin.operators.graphs.reach import hops_to_nearest, two_step_reach
 from nearkin.operators.names.matching import lookalike_accounts
 from nearkin.plans.frames import both_ways, union_all
@@ -25,14 +25,14 @@ def name_network(name_pairs: DataFrame) -> Network:
     return Network(materialize(both_ways(links)))
 
 
-def sameday_network(articles: DataFrame, rules: ArticleRules = ARTICLE_RULES) -> Network:
-    """The network of accounts that ever sent matching articles on the same day."""
-    return Contacts(articles, rules.with_lookback(0)).network()
+def sameday_contacts(articles: DataFrame, rules: ArticleRules = ARTICLE_RULES) -> Contacts:
+    """The contacts between accounts that sent matching articles on the same day."""
+    return Contacts(articles, rules.with_lookback(0))
 
 
 def ring_network(articles: DataFrame, rules: ArticleRules = ARTICLE_RULES, min_days: int = RING_DAYS) -> Network:
-    """The network of *tied* accounts: those that did so on at least ``min_days`` different days."""
-    return repeated_contacts(Contacts(articles, rules.with_lookback(0)), min_days)
+    """The network of *tied* accounts: those with same-day matches on at least ``min_days`` different days."""
+    return repeated_contacts(sameday_contacts(articles, rules), min_days)
 
 
 def _with_group(nodes: DataFrame, edges: DataFrame, kind: str, *totals: Column) -> DataFrame:
@@ -89,10 +89,12 @@ def last_verdicts(reviews: DataFrame) -> DataFrame:
     return decided.groupBy("account_id").agg(last).select("account_id", "last.abusive", "last.reviewed_at")
 
 
-def abuse_hops(network: Network, reviews: DataFrame) -> DataFrame:
+def abuse_hops(contacts: Contacts, reviews: DataFrame) -> DataFrame:
     """Each linked account's distance to the nearest account whose last verdict is abusive."""
     confirmed = last_verdicts(reviews).where("abusive").selectExpr("account_id AS node")
-    return hops_to_nearest(network, confirmed).toDF("account_id", "hops", "nearest_id")
+    edges = materialize(both_ways(contacts.pairs.select(*EDGE)).distinct())
+    pools = contacts.pools and Pools(contacts.pools.members, both_ways(contacts.pools.links))
+    return hops_to_nearest(edges, pools, confirmed).toDF("account_id", "hops", "nearest_id")
 
 
 def account_reach(network: Network) -> DataFrame:

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from nearkin.functions.days import month_of
 from nearkin.operators.articles.fingerprints import ARTICLE
 from nearkin.operators.articles.matching import GROUP, group_articles, link_groups, links_both_ways
-from nearkin.plans.frames import both_ways, take_side
+from nearkin.plans.frames import both_ways, plain_side
 from nearkin.plans.skew import attach
 from nearkin.rules import ARTICLE_RULES, ArticleRules
 
 
 def repeated_groups(links: DataFrame) -> DataFrame:
     """The distinct groups whose articles these links make repeats."""
-    return take_side(links_both_ways(links).where("dt_1 >= dt_2"), 1, GROUP).distinct()
+    return links_both_ways(links).where("dt_1 >= dt_2").select(*plain_side(GROUP, 1)).distinct()
 
 
 def count_activity(articles: DataFrame, links: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def repeat_counts(activity: DataFrame) -> DataFrame:
 
 def repeats_in_pairs(pairs: DataFrame) -> DataFrame:
     """The same counts as :func:`repeat_counts`, for a caller that already holds the pairs."""
-    repeats = take_side(both_ways(pairs).where("dt_1 >= dt_2"), 1, ARTICLE).distinct()
+    repeats = both_ways(pairs).where("dt_1 >= dt_2").select(*plain_side(ARTICLE, 1)).distinct()
     return repeats.groupBy("dt", "account_id").agg(F.count("*").alias("n_repeats"))
 
 

@@ -5,41 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearkin.operators.graphs.network import COHORT_EDGE, EDGE, Cohorts, Network
+from nearkin.operators.graphs.network import COHORT_EDGE, EDGE, Cohorts, Network, gather
 from nearkin.plans.frames import as_side, shuffle_partitions, union_all
 from nearkin.plans.scratch import materialize
 from nearkin.plans.skew import attach
 
+FRONTIER_EDGES = 5_000_000
 
-def core_numbers(network: Network) -> DataFrame:
+
+def core_numbers(network: Network, frontier_edges: int = FRONTIER_EDGES) -> DataFrame:
     """Each node's ``degree`` and ``core``: the greatest k with the node in a set where all have k neighbours.
 
     Starting from the degrees, every node repeatedly takes the greatest k such that k of its
     neighbours stand at k or more. The values only fall, and they stop at the core numbers
     (Montresor, De Pellegrini and Miorandi, 2013). Neighbours are counted per value before the
     shuffle, so a hub is ranked from a short histogram and not from its whole neighbourhood.
+
+    Args:
+        frontier_edges: From this many listed edges, a pass visits only the neighbours of nodes
+            that fell in the pass before. In a smaller graph, finding them costs more than it saves.
     """
-    degrees = materialize(network.degrees())
-    cores = degrees.selectExpr("node", "degree AS core")
-    previous, total = None, _total(cores)
-    while total != previous:
-        cores = materialize(_lower_cores(network, cores))
-        previous, total = total, _total(cores)
-    return degrees.join(cores, "node")
+    use_frontier = network.edges.count() >= frontier_edges
+    state = materialize(network.degrees().selectExpr("*", "degree AS core", "true AS fell"))
+    while not state.where("fell").isEmpty():
+        frontier = _neighbours_of(network, state.where("fell")) if use_frontier else None
+        revised = state.join(_supported_cores(network, state.select("node", "core"), frontier), "node", "left")
+        state = materialize(revised.selectExpr("node", "degree", "least(core, supported) AS core", "supported < core AS fell"))
+    return state.drop("fell")
 
 
-def _total(cores: DataFrame) -> int:
-    return cores.agg(F.sum("core")).first()[0] or 0
+def _neighbours_of(network: Network, nodes: DataFrame) -> DataFrame:
+    signals = gather(network.edges, network.pools(), nodes.selectExpr("node", "true AS value"), F.max)
+    return materialize(signals.select("node").distinct())
 
 
-def _lower_cores(network: Network, cores: DataFrame) -> DataFrame:
-    votes = network.gather(cores.withColumn("value", F.lit(1)), F.sum, by=["core"])
+def _supported_cores(network: Network, cores: DataFrame, frontier: DataFrame | None) -> DataFrame:
+    """For each node, or each in the frontier, the greatest k ``supported`` by k neighbours."""
+    edges = network.edges if frontier is None else network.edges.join(frontier.toDF("node_1"), "node_1", "left_semi")
+    votes = gather(edges, network.pools(), cores.withColumn("value", F.lit(1)), F.sum, by=["core"])
     if network.cohorts:
         in_cliques = network.cohorts.members.join(network.cohorts.cliques(), "cohort", "left_semi")
         votes = votes.unionByName(cores.join(in_cliques, "node", "left_semi").withColumn("value", F.lit(-1)))
+        votes = votes if frontier is None else votes.join(frontier, "node", "left_semi")
     histogram = votes.groupBy("node", "core").agg(F.sum("value").alias("n_neighbours"))
     at_least = F.sum("n_neighbours").over(Window.partitionBy("node").orderBy(F.desc("core")))
-    return histogram.withColumn("supported", F.least("core", at_least)).groupBy("node").agg(F.max("supported").alias("core"))
+    return histogram.withColumn("k", F.least("core", at_least)).groupBy("node").agg(F.max("k").alias("supported"))
 
 
 def triangle_counts(network: Network) -> DataFrame:

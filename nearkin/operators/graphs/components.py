@@ -11,41 +11,43 @@ from nearkin.plans.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A stored table that gives each ``node`` a ``component``, named after an arbitrary member.
+    """Give each ``node`` a ``component`` that it shares with exactly the nodes connected to it.
+
+    This is randomized contraction (Boegeholz, Brand and Todor, ICDE 2020). The nodes are numbered,
+    and each pass reshuffles the numbers with ``xxhash64``, which is one-to-one on a ``bigint``. A
+    node takes the lowest number around it, and the edges are redrawn between the numbers taken.
+    The graph shrinks by a constant factor per pass however long its chains are.
 
-    This is randomized contraction (Boegeholz, Brand and Todor, ICDE 2020). In each pass a node
-    joins whichever of itself and its neighbours hashes lowest, and the edges are redrawn between
-    these leaders. The graph shrinks by a constant factor per pass however long its chains are.
     An edge from a node to itself puts a lone node in the result.
     """
     edges = materialize(edges.select(*EDGE))
-    passes = []
-    while not passes or not edges.isEmpty():
-        leaders = _elect_leaders(edges, seed=len(passes))
-        passes.append(leaders)
-        redrawn = edges.join(as_side(leaders, 1), "node_1").join(as_side(leaders, 2), "node_2")
-        edges = materialize(
-            redrawn.where("leader_1 <> leader_2")
-            .selectExpr("least(leader_1, leader_2) AS node_1", "greatest(leader_1, leader_2) AS node_2")
-            .distinct()
-        )
-    final = passes.pop()
-    for leaders in reversed(passes):
-        final = _follow(leaders, final)
-    return materialize(final.withColumnRenamed("leader", "component"))
+    nodes = edges.select(F.explode(F.array(*EDGE)).alias("node")).distinct()
+    passes = [materialize(nodes.withColumn("number", F.monotonically_increasing_id()))]
+    edges = _redraw(edges, passes[0])
+    while len(passes) == 1 or not edges.isEmpty():
+        passes.append(_lowest_nearby(edges))
+        edges = materialize(_redraw(edges, passes[-1]).distinct())
+
+    # A component is named by the last pass that renumbered it and the number that it got there.
+    named = passes.pop().selectExpr("node", f"struct({len(passes)} AS pass, number) AS component")
+    while passes:
+        renumbered = passes.pop().join(named.toDF("number", "component"), "number", "left")
+        named = renumbered.selectExpr("node", f"coalesce(component, struct({len(passes)} AS pass, number)) AS component")
+    return named
 
 
-def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in EDGE]
-    offers = edges.select(F.explode(F.array(*EDGE)).alias("node"), F.least(*ranked).alias("offer"))
-    nearest = materialize(offers.groupBy("node").agg(F.min("offer")["node"].alias("leader")))
-    return _follow(nearest, nearest)
+def _redraw(edges: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The edges between different numbers, the smaller first."""
+    numbered = edges.join(as_side(numbers, 1), "node_1").join(as_side(numbers, 2), "node_2")
+    ends = ["least(number_1, number_2) AS node_1", "greatest(number_1, number_2) AS node_2"]
+    return numbered.where("number_1 <> number_2").selectExpr(*ends)
 
 
-def _follow(leaders: DataFrame, next_leaders: DataFrame) -> DataFrame:
-    """Replace each node's leader by that leader's own leader, where it has one."""
-    chained = leaders.join(next_leaders.toDF("leader", "next_leader"), "leader", "left")
-    return chained.selectExpr("node", "coalesce(next_leader, leader) AS leader")
+def _lowest_nearby(edges: DataFrame) -> DataFrame:
+    """Each node's new ``number``: the lowest around the node that is the lowest around it."""
+    offers = edges.selectExpr("explode(array(node_1, node_2)) AS node", "least(xxhash64(node_1), xxhash64(node_2)) AS offer")
+    lowest = materialize(offers.groupBy("node").agg(F.min("offer").alias("offer")))
+    return lowest.join(lowest.selectExpr("offer AS number", "xxhash64(node) AS offer"), "offer").drop("offer")
 
 
 def forest_roots(parents: DataFrame) -> DataFrame:
@@ -54,12 +56,10 @@ def forest_roots(parents: DataFrame) -> DataFrame:
     Every pass replaces a node's ancestor by that ancestor's, doubling the distance covered. The
     parents must not form a cycle.
     """
-    state = materialize(parents.selectExpr("node", "parent AS root", "1 AS depth", "true AS moved"))
-    while not state.where("moved").isEmpty():
-        above = state.selectExpr("node AS root", "root AS higher", "depth AS climb")
-        state = materialize(
-            state.join(above, "root", "left").selectExpr(
-                "node", "coalesce(higher, root) AS root", "depth + coalesce(climb, 0) AS depth", "climb IS NOT NULL AS moved"
-            )
-        )
-    return state.drop("moved")
+    state = materialize(parents.selectExpr("node", "parent AS root", "1 AS depth"))
+    covered = 1
+    while not state.where(F.col("depth") == covered).isEmpty():
+        climbed = state.join(state.toDF("root", "higher", "climb"), "root", "left")
+        state = materialize(climbed.selectExpr("node", "coalesce(higher, root) AS root", "depth + coalesce(climb, 0) AS depth"))
+        covered *= 2
+    return state

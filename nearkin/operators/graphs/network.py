@@ -74,21 +74,12 @@ class Network:
             parts.append(attach(self.cohorts.members, shared.agg(others), ["cohort"]))
         return union_all(parts).groupBy("node", *by).agg(F.sum("degree").alias("degree"))
 
-    def gather(self, values: DataFrame, merge: Callable[[str], Column], by: Sequence[str] = ()) -> DataFrame:
-        """Hand each node the ``value`` rows of its neighbours, for the caller to aggregate.
-
-        A cohort's rows are combined with ``merge`` before they are handed on, so a node inside a
-        clique also gets its own value back.
-        """
-        listed = self.edges.join(values.withColumnRenamed("node", "node_2"), "node_2")
-        received = listed.selectExpr("node_1 AS node", *by, "value")
+    def pools(self) -> Pools | None:
+        """The cohorts as pools, for :func:`gather`."""
         if not self.cohorts:
-            return received
-        merged = merge("value").alias("value")
-        sent = values.join(self.cohorts.members, "node").groupBy(F.col("cohort").alias("cohort_2"), *by).agg(merged)
-        passed = attach(self.cohorts.edges, sent, ["cohort_2"]).groupBy(F.col("cohort_1").alias("cohort"), *by)
-        shared = attach(self.cohorts.members, passed.agg(merged), ["cohort"])
-        return received.unionByName(shared.select(*received.columns))
+            return None
+        members = self.cohorts.members.selectExpr("node", "cohort AS pool", "1L AS weight")
+        return Pools(members, self.cohorts.edges.selectExpr("cohort_1 AS pool_1", "cohort_2 AS pool_2"))
 
     def spanning_edges(self) -> DataFrame:
         """Listed edges that connect the same nodes as the whole undirected network does."""
@@ -98,3 +89,20 @@ class Network:
             stars = self.cohorts.members.select("cohort", "node").toDF(*EDGE)
             parts += [between, attach(stars, between.select("node_1").distinct(), ["node_1"], "left_semi")]
         return union_all(parts)
+
+
+def gather(
+    edges: DataFrame, pools: Pools | None, values: DataFrame, merge: Callable[[str], Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """Hand each node the ``value`` rows of its neighbours, for the caller to aggregate. Weights play no part.
+
+    A pool's rows are combined with ``merge``, apart for each value of the ``by`` columns, before
+    they are handed on. A node whose pool is linked to itself therefore also gets its own value back.
+    """
+    received = edges.join(values.withColumnRenamed("node", "node_2"), "node_2").selectExpr("node_1 AS node", *by, "value")
+    if not pools:
+        return received
+    merged = merge("value").alias("value")
+    sent = values.join(pools.members, "node").groupBy(F.col("pool").alias("pool_2"), *by).agg(merged)
+    passed = pools.links.join(sent, "pool_2").groupBy(F.col("pool_1").alias("pool"), *by).agg(merged)
+    return received.unionByName(attach(pools.members, passed, ["pool"]).select(*received.columns))

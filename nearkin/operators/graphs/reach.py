@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearkin.operators.graphs.network import Network
+from nearkin.operators.graphs.network import Network, Pools, gather
 from nearkin.plans.frames import union_all
 from nearkin.plans.scratch import materialize
 
@@ -13,16 +13,17 @@ from nearkin.plans.scratch import materialize
 REACH_SKETCH_BITS = 11
 
 
-def hops_to_nearest(network: Network, seeds: DataFrame) -> DataFrame:
-    """For each node of an undirected network, the fewest ``hops`` to a seed ``node`` and the ``nearest`` one.
+def hops_to_nearest(edges: DataFrame, pools: Pools | None, seeds: DataFrame) -> DataFrame:
+    """For each node of an undirected graph, the fewest ``hops`` to a seed ``node`` and the ``nearest`` one.
 
     Ties go to the smallest seed; both columns are null where no seed can be reached. The search
     is breadth first, and a level's neighbours lie in the level before, in itself, or in the next.
     """
-    nodes = materialize(network.degrees().select("node"))
+    ends = edges.selectExpr("node_1 AS node")
+    nodes = materialize((ends.union(pools.members.select("node")) if pools else ends).distinct())
     levels = [materialize(nodes.join(seeds, "node", "left_semi").withColumn("value", F.col("node")))]
     while not levels[-1].isEmpty():
-        offers = network.gather(levels[-1], F.min).groupBy("node").agg(F.min("value").alias("value"))
+        offers = gather(edges, pools, levels[-1], F.min).groupBy("node").agg(F.min("value").alias("value"))
         levels.append(materialize(offers.join(union_all(levels[-2:]), "node", "left_anti")))
     found = union_all(level.selectExpr("node", f"{hops} AS hops", "value AS nearest") for hops, level in enumerate(levels))
     return nodes.join(found, "node", "left")
@@ -37,7 +38,7 @@ def two_step_reach(network: Network) -> DataFrame:
     sketches = degrees.groupBy("node").agg(F.hll_sketch_agg("node", REACH_SKETCH_BITS).alias("value"))
     for _ in range(2):
         sketches = materialize(sketches)
-        nearby = network.gather(sketches, F.hll_union_agg).unionByName(sketches)
+        nearby = gather(network.edges, network.pools(), sketches, F.hll_union_agg).unionByName(sketches)
         sketches = nearby.groupBy("node").agg(F.hll_union_agg("value").alias("value"))
     estimates = sketches.select("node", F.hll_sketch_estimate("value").alias("estimate"))
     return degrees.join(estimates, "node").selectExpr("node", "degree", "greatest(estimate, degree + 1) AS est_reach")

@@ -92,11 +92,9 @@ def similar_names_oversized(members: DataFrame, rules: NameRules = NAME_RULES) -
 
 
 def lookalike_accounts(pairs: DataFrame) -> DataFrame:
-    """One row per two different accounts in name pairs: their least ``distance`` and a block they share."""
+    """One row per two different accounts in name pairs, with their least ``distance``."""
     different = pairs.where("account_id_1 <> account_id_2")
-    return different.groupBy("account_id_1", "account_id_2").agg(
-        F.min("distance").alias("distance"), F.min("block_key").alias("block_key")
-    )
+    return different.groupBy("account_id_1", "account_id_2").agg(F.min("distance").alias("distance"))
 
 
 def nearest_names(pairs: DataFrame, top: int = 3) -> DataFrame:

@@ -22,9 +22,9 @@ def as_side(rows: DataFrame, side: int) -> DataFrame:
     return rows.toDF(*side_columns(rows.columns, side))
 
 
-def take_side(pairs: DataFrame, side: int, columns: Sequence[str]) -> DataFrame:
-    """One side of each pair, under the plain column names."""
-    return pairs.select(*side_columns(columns, side)).toDF(*columns)
+def plain_side(columns: Iterable[str], side: int) -> list[Column]:
+    """These columns of one side of a pair, under their plain names."""
+    return [F.col(f"{column}_{side}").alias(column) for column in columns]
 
 
 def in_order(*columns: str) -> Column:

@@ -110,18 +110,18 @@ def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep each account sits in a dense core of same-day senders."""
-    return groups.account_core_numbers(groups.sameday_network(inputs.articles(spark, data_dir)))
+    return groups.account_core_numbers(groups.sameday_contacts(inputs.articles(spark, data_dir)).network())
 
 
 def ring_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each account's same-day partners are partners of each other."""
-    return groups.ring_triangles(groups.sameday_network(inputs.articles(spark, data_dir)))
+    return groups.ring_triangles(groups.sameday_contacts(inputs.articles(spark, data_dir)).network())
 
 
 def abuse_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's distance, along same-day sending, to the nearest confirmed abuser."""
-    network = groups.sameday_network(inputs.articles(spark, data_dir))
-    return groups.abuse_hops(network, read_table(spark, data_dir, "account_reviews"))
+    contacts = groups.sameday_contacts(inputs.articles(spark, data_dir))
+    return groups.abuse_hops(contacts, read_table(spark, data_dir, "account_reviews"))
 
 
 def approx_account_reach(spark: SparkSession, data_dir: str) -> DataFrame:

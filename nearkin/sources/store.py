@@ -31,6 +31,7 @@ from nearkin.sources.tables import partition_values
 
 # A partition that has been appended to this often is rewritten as one folder.
 MAX_WRITES_PER_PARTITION = 32
+DEFAULT_SHARDS = 16
 
 
 @dataclass(frozen=True)
@@ -52,17 +53,17 @@ class Store:
 
     Args:
         shards: Into how many partitions tables without a day are hashed. It takes effect with the
-            first commit and is fixed from then on; the default is the session's shuffle width.
+            first commit and is fixed from then on. A shard can span any number of files; more
+            shards let a small update rewrite less.
     """
 
-    def __init__(self, spark: SparkSession, root: str, shards: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, shards: int = DEFAULT_SHARDS) -> None:
         self.spark = spark
         self.root = root
         commits = files.list_names(spark, f"{root}/commits")
         if commits:
             self._state = json.loads(files.read_text(spark, f"{root}/commits/{commits[-1]}"))
         else:
-            shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
             self._state = {"version": 0, "position": None, "shards": shards, "tables": {}}
 
     @property

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nearkin.operators.accounts import copying, groups
 from nearkin.operators.accounts.communities import account_communities
 from nearkin.operators.accounts.contacts import Contacts, repeated_contacts
+from nearkin.operators.graphs.cohesion import core_numbers
 from nearkin.operators.graphs.components import connected_components
 from tests import brute
 from tests.helpers import article_frame, assert_rows, frame
@@ -47,9 +48,10 @@ def network(contacts):
     return contacts.network()
 
 
-def test_core_numbers(network):
+@pytest.mark.parametrize("frontier_edges", [10**6, 0], ids=["all nodes", "frontier"])
+def test_core_numbers(network, frontier_edges):
     expected = [(node, len(GRAPH[node]), core) for node, core in brute.core_numbers(GRAPH).items()]
-    assert_rows(groups.account_core_numbers(network), expected)
+    assert_rows(core_numbers(network, frontier_edges), expected)
 
 
 def test_triangles(network):
@@ -57,14 +59,14 @@ def test_triangles(network):
     assert_rows(groups.ring_triangles(network).drop("closure"), expected)
 
 
-def test_hops_to_the_nearest_confirmed_account(spark, network):
+def test_hops_to_the_nearest_confirmed_account(spark, contacts):
     verdicts = [("u003", True), ("u012", False), ("u012", True), ("u012", None), ("u020", True), ("u020", False), ("idle", True)]
     reviews = frame(spark, [(n, account, instant(DAY), verdict) for n, (account, verdict) in enumerate(verdicts)], "account_reviews")
     reach = {seed: brute.distances(GRAPH, seed) for seed in ("u003", "u012")}
     expected = [
         (node, *min(((hops[node], seed) for seed, hops in reach.items() if node in hops), default=(None, None))) for node in GRAPH
     ]
-    assert_rows(groups.abuse_hops(network, reviews), expected)
+    assert_rows(groups.abuse_hops(contacts, reviews), expected)
 
 
 def test_two_step_reach(network):
@@ -96,10 +98,21 @@ def test_copiers_per_month(contacts):
     assert_rows(copying.top_copied_accounts(contacts, top=1000).drop("copied_rank"), expected)
 
 
+def test_matches_between_chosen_accounts(spark, contacts):
+    lags = defaultdict(list)
+    for later_account, _, later, earlier_account, _, earlier, _ in MATCHES:
+        lead = (later - earlier).days
+        lags[tuple(sorted((later_account, earlier_account)))].append(lead if earlier_account < later_account else -lead)
+    chosen = sorted(lags)[::2]
+    expected = [(*pair, len(lags[pair]), sum(lag > 0 for lag in lags[pair]), sum(lag < 0 for lag in lags[pair])) for pair in chosen]
+    pairs = frame(spark, [*chosen, ("u000", "unknown")], "node_1 string, node_2 string")
+    assert_rows(copying.count_matches(pairs, contacts), expected)
+
+
 def test_a_huge_crowd_is_measured_without_listing_its_edges(spark):
     size = 100_000
     crowd = spark.range(size).selectExpr("'u' || id AS account_id", "77L AS simhash", f"DATE '{DAY}' AS dt")
-    found = groups.ring_triangles(groups.sameday_network(crowd)).groupBy("n_links", "n_triangles").count()
+    found = groups.ring_triangles(groups.sameday_contacts(crowd).network()).groupBy("n_links", "n_triangles").count()
     assert_rows(found, [(size - 1, (size - 1) * (size - 2) // 2, size)])
 
 
