@@ -6,6 +6,10 @@ half of all hashes are negative. Zero stands for an article without text and is
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import product
+from math import comb
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,6 +49,16 @@ def band_masks(bands: int) -> list[int]:
     return [signed((2**width - 1) << low) for low, width in band_layout(bands)]
 
 
+def band_recall(bands: int, distance: int) -> float:
+    """The chance that some band stays equal when that many bits, chosen at random, differ."""
+    ways_to_touch_all = Counter({0: 1})
+    for _, width in band_layout(bands):
+        before, ways_to_touch_all = ways_to_touch_all, Counter()
+        for (used, ways), more in product(before.items(), range(1, width + 1)):
+            ways_to_touch_all[used + more] += ways * comb(width, more)
+    return 1 - ways_to_touch_all[distance] / comb(HASH_BITS, distance)
+
+
 def band_values(simhash: Column | str, bands: int) -> Column:
     """The hash as an array of ``(band, band_value)``, with band 1 holding the top bits."""
     return F.array(

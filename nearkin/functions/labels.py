@@ -13,3 +13,13 @@ OK = "ok"
 def first_label(tests: Mapping[str, Column], otherwise: str) -> Column:
     """The label of the first test that holds, or ``otherwise`` if none does."""
     return F.coalesce(*(F.when(test, label) for label, test in tests.items()), F.lit(otherwise))
+
+
+def is_ok() -> Column:
+    """Whether the row's ``status`` names no fault."""
+    return F.col("status") == OK
+
+
+def or_fault(label: str, test: Column) -> Column:
+    """The row's ``status``, with one more fault to test for after all the others."""
+    return F.when(is_ok() & test, label).otherwise(F.col("status"))

@@ -15,8 +15,8 @@ from nearkin.operators.names.members import MEMBER, clean_accounts, distinct_mem
 from nearkin.plans.frames import union_all
 from nearkin.plans.scratch import materialize
 from nearkin.rules import NAME_RULES, NameRules
-from nearkin.sources.store import Store, Table
-from nearkin.sources.tables import partition_values
+from nearkin.sources.store import Store
+from nearkin.sources.tables import Table, partition_values
 
 ACCOUNTS = Table(
     "accounts",

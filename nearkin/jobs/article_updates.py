@@ -12,15 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.functions.days import as_day, day_literal, day_start, month_of, shift_day, window_days
-from nearkin.operators.articles.fingerprints import ARTICLE, ARTICLE_SCHEMA, band_entries, distinct_articles, in_window
+from nearkin.operators.articles.fingerprints import ARTICLE, ARTICLE_SCHEMA, BUCKET, band_entries, distinct_articles, in_window
 from nearkin.operators.articles.matching import ARTICLE_PAIR, ARTICLE_PAIR_SCHEMA, GROUP, expand_pairs, link_fresh_groups
 from nearkin.operators.articles.repeats import repeated_groups
 from nearkin.plans.frames import union_all
 from nearkin.plans.scratch import materialize
 from nearkin.plans.skew import CopyGroups, attach
 from nearkin.rules import ARTICLE_RULES, ArticleRules
-from nearkin.sources.store import Store, Table
-from nearkin.sources.tables import partition_values
+from nearkin.sources.store import Store
+from nearkin.sources.tables import Table, partition_values
 
 ARTICLES = Table("articles", ARTICLE_SCHEMA, "dt")
 REPEATS = Table("repeats", ARTICLE_SCHEMA, "dt")
@@ -28,6 +28,10 @@ PAIRS = Table("pairs", f"{ARTICLE_PAIR_SCHEMA}, origin string", "dt_1")
 MONTHLY_REPEATS = Table("repeat_counts_monthly", "month string, account_id string, n_repeats bigint, last_batch int", "month")
 BAND_INDEX = Table("band_index", f"{ARTICLE_SCHEMA}, band int, band_value int, indexed_on date", "dt")
 
+# A batch this small leaves most band buckets untouched, so it pays to skip their stored articles
+# at the scan instead of shuffling them.
+SMALL_BATCH_ROWS = 5_000
+
 
 class Arrivals:
     """A batch of articles set against those already in the store's ``articles`` table.
@@ -40,9 +44,13 @@ class Arrivals:
         self._store = store
         self._rules = rules
         batch = materialize(articles.select(*ARTICLE))
+        rows_per_day = dict(batch.groupBy("dt").count().collect())
         reach = range(-rules.lookback_days, rules.lookback_days + 1)
-        self._days = {str(shift_day(as_day(day), lag)) for day in partition_values(batch, "dt") for lag in reach}
-        nearby = union_all([batch, store.read(ARTICLES, self._days).withColumn("stored", F.lit(True))])
+        self._days = {str(shift_day(day, lag)) for day in rows_per_day for lag in reach}
+        stored = store.read(ARTICLES, self._days)
+        if sum(rows_per_day.values()) <= SMALL_BATCH_ROWS:
+            stored = band_entries(stored, rules).join(band_entries(batch, rules), BUCKET, "left_semi")
+        nearby = union_all([batch, stored.withColumn("stored", F.lit(True))])
         marked = nearby.groupBy(*ARTICLE).agg((F.count("stored") == 0).alias("fresh"))
         self._copies = CopyGroups(marked, [*GROUP, "fresh"])
         self.new = self._copies.rows.where("fresh").drop("fresh")
@@ -90,21 +98,22 @@ def apply_repeat_batch(store: Store, batch: int, deliveries: DataFrame, rules: A
     """
     if store.has_applied(batch):
         return False
-    expected = (store.position or 0) + 1
+    expected = (store.latest.position or 0) + 1
     if batch != expected:
         raise ValueError(f"batch {expected} must be applied before batch {batch}")
     arrivals = Arrivals(store, distinct_articles(deliveries), rules)
     repeats = arrivals.new_repeats()
-    gains = repeats.select(month_of("dt").alias("month"), "account_id", F.lit(1).alias("n_repeats"), F.lit(batch).alias("last_batch"))
+    gains = repeats.withColumns({"month": month_of("dt"), "n_repeats": F.lit(1), "last_batch": F.lit(batch)})
+    months = partition_values(gains, "month")
     totals = (
-        gains.unionByName(store.read(MONTHLY_REPEATS, partition_values(gains, "month")))
+        union_all([gains, store.read(MONTHLY_REPEATS, months)])
         .groupBy("month", "account_id")
         .agg(F.sum("n_repeats").alias("n_repeats"), F.max("last_batch").alias("last_batch"))
     )
     with store.commit(batch) as changes:
         changes.append(ARTICLES, arrivals.new)
         changes.append(REPEATS, repeats)
-        changes.overwrite(MONTHLY_REPEATS, totals)
+        changes.replace(MONTHLY_REPEATS, totals, months)
     return True
 
 
@@ -116,7 +125,7 @@ def roll_band_index(store: Store, deliveries: DataFrame, day: date | str, rules:
     """
     day = as_day(day)
     if store.has_applied(day.toordinal() + 1):
-        raise ValueError(f"the index is already at {date.fromordinal(store.position)}, after {day}")
+        raise ValueError(f"the index is already at {date.fromordinal(store.latest.position)}, after {day}")
     window = [str(kept) for kept in window_days(day, rules.lookback_days)]
     loaded = in_window(deliveries, day, rules).where(F.col("loaded_at") < day_start(shift_day(day, 1)))
     missing = distinct_articles(loaded).join(store.read(BAND_INDEX, window).where("band = 1"), ARTICLE, "left_anti")

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from nearkin.functions.days import as_day, day_literal, day_range, day_text, parse_day, shift_day, window_days
 from nearkin.jobs.steps import STEPS_AT_ONCE, Progress
 from nearkin.operators.articles.fingerprints import ARTICLE, distinct_articles
-from nearkin.operators.articles.matching import ARTICLE_PAIR, ARTICLE_PAIR_SCHEMA, match_fresh, match_history
+from nearkin.operators.articles.matching import ARTICLE_PAIR_SCHEMA, match_fresh, match_history
 from nearkin.plans.frames import zero_filled
 from nearkin.rules import ARTICLE_RULES, ArticleRules
-from nearkin.sources.files import folder_name
 from nearkin.sources.lines import parse_fingerprint_lines, read_daily_folders, split_fingerprint_lines
 from nearkin.sources.reports import article_pair_line, write_lines
-from nearkin.sources.tables import write_partitioned
+from nearkin.sources.tables import read_partitions, write_partitioned
 
 
 def read_window(spark: SparkSession, input_dir: str, run_day: date | str, rules: ArticleRules = ARTICLE_RULES) -> DataFrame:
@@ -61,8 +60,8 @@ def run_article_job(
 
     A rerun with the same run id replaces that folder.
     """
-    folder = f"{output_dir}/dt={day_text(as_day(run_day))}/{folder_name(run_id)}"
-    return write_lines(pairs_of_day(spark, input_dir, run_day, rules), article_pair_line(), folder)
+    day_folder = f"{output_dir}/dt={day_text(as_day(run_day))}"
+    return write_lines(pairs_of_day(spark, input_dir, run_day, rules), article_pair_line(), day_folder, run_id)
 
 
 def catch_up(
@@ -90,10 +89,7 @@ def catch_up(
 def read_caught_up(spark: SparkSession, output_dir: str) -> DataFrame:
     """The pairs of the days that :func:`catch_up` has finished, with their ``run_day``."""
     folders = [f"{output_dir}/run_day={day}" for day in _finished_days(spark, output_dir).finished()]
-    reader = spark.read.schema(f"{ARTICLE_PAIR_SCHEMA}, run_day date")
-    if folders:
-        reader = reader.option("basePath", output_dir)
-    return reader.parquet(*folders).select("run_day", *ARTICLE_PAIR)
+    return read_partitions(spark, output_dir, folders, f"run_day date, {ARTICLE_PAIR_SCHEMA}")
 
 
 def _finished_days(spark: SparkSession, output_dir: str) -> Progress:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearkin.functions.labels import OK
+from nearkin.functions.labels import is_ok
 from nearkin.operators.articles.fingerprints import ARTICLE, articles_with_arrival, rejected_deliveries
 from nearkin.plans.scratch import materialize
 from nearkin.sources.lines import parse_account_lines, parse_fingerprint_lines
@@ -22,9 +22,8 @@ class CorruptLinesError(ValueError):
 def load_account_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Write the tables ``accounts`` and ``rejected_account_lines``; return every line with its status."""
     parsed = materialize(parse_account_lines(lines))
-    accepted = F.col("status") == OK
-    write_table(parsed.where(accepted).select("account_id", "nickname"), output_dir, "accounts")
-    write_table(parsed.where(~accepted).select("line", "status"), output_dir, "rejected_account_lines")
+    write_table(parsed.where(is_ok()).select("account_id", "nickname"), output_dir, "accounts")
+    write_table(parsed.where(~is_ok()).select("line", "status"), output_dir, "rejected_account_lines")
     return parsed
 
 
@@ -39,9 +38,8 @@ def load_fingerprint_lines(lines: DataFrame, output_dir: str, strict: bool = Fal
         corrupt = dict(parsed.where(F.col("status").isin(*CORRUPT)).groupBy("status").count().collect())
         if corrupt:
             raise CorruptLinesError(f"nothing was loaded; corrupt lines by status: {corrupt}")
-    accepted = F.col("status") == OK
-    write_partitioned(parsed.where(accepted).select(*ARTICLE, "partition_dt"), output_dir, "fingerprints", "dt")
-    write_table(parsed.where(~accepted).drop(*ARTICLE), output_dir, "rejected_fingerprint_lines")
+    write_partitioned(parsed.where(is_ok()).select(*ARTICLE, "partition_dt"), output_dir, "fingerprints", "dt")
+    write_table(parsed.where(~is_ok()).drop(*ARTICLE), output_dir, "rejected_fingerprint_lines")
     return parsed
 
 

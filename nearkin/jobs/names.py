@@ -20,7 +20,6 @@ from nearkin.operators.names.matching import similar_names
 from nearkin.operators.names.members import distinct_members, oversized_members
 from nearkin.plans.scratch import materialize
 from nearkin.rules import NAME_RULES, NameRules
-from nearkin.sources.files import folder_name
 from nearkin.sources.lines import parse_account_lines, read_lines
 from nearkin.sources.reports import name_pair_line, write_block_report, write_lines, write_top_blocks
 
@@ -41,15 +40,14 @@ def read_members(spark: SparkSession, input_dir: str, rules: NameRules = NAME_RU
 def publish_oversized_blocks(members: DataFrame, output_dir: str, run_id: str, rules: NameRules = NAME_RULES) -> DataFrame:
     """Write the report of the blocks too common to compare, and return their members."""
     oversized = oversized_members(members, rules)
-    write_block_report(oversized, f"{output_dir}/oversized_blocks/{folder_name(run_id)}")
+    write_block_report(oversized, f"{output_dir}/oversized_blocks", run_id)
     return oversized
 
 
 def publish_top_blocks(members: DataFrame, output_dir: str, run_id: str, rules: NameRules = NAME_RULES) -> DataFrame:
     """Write the ranked list of the largest blocks, and return it."""
-    folder = f"{output_dir}/top_blocks/{folder_name(run_id)}"
     largest = materialize(top_blocks(members, rules))
-    write_top_blocks(largest, folder)
+    write_top_blocks(largest, f"{output_dir}/top_blocks", run_id)
     return largest
 
 
@@ -57,7 +55,7 @@ def run_name_job(
     spark: SparkSession, input_dir: str, output_dir: str, run_id: str, rules: NameRules = NAME_RULES
 ) -> NameJobOutput:
     """Publish the look-alike pairs of an account export and the report of its oversized blocks."""
-    pairs_dir = f"{output_dir}/name_pairs/{folder_name(run_id)}"
     members = read_members(spark, input_dir, rules)
     oversized = publish_oversized_blocks(members, output_dir, run_id, rules)
-    return NameJobOutput(write_lines(similar_names(members, rules), name_pair_line(), pairs_dir), oversized)
+    pairs = write_lines(similar_names(members, rules), name_pair_line(), f"{output_dir}/name_pairs", run_id)
+    return NameJobOutput(pairs, oversized)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,8 +45,7 @@ def train_abuse_model(scorecards: DataFrame, reviews: DataFrame, held_out_from:
     role = F.when(early, "train").when(~early, "test").otherwise("unreviewed")
     judged = with_behaviour_features(scorecards).join(last_verdicts(reviews), "account_id", "left")
     accounts = materialize(judged.withColumn("role", role))
-    forest = RandomForestClassifier(numTrees=40, maxDepth=5, minInstancesPerNode=10, seed=1)
-    model = fit(accounts.where("role = 'train'"), list(FEATURES), "abusive", forest)
+    model = fit(accounts.where("role = 'train'"), list(FEATURES), "abusive")
     scored = materialize(with_score(model, accounts).select("account_id", "role", "score", "abusive"))
     quality = publish(model, scored.where("role = 'test'"), "abusive", output_dir)
     return Training(model, write_table(scored.drop("abusive"), output_dir, "scores"), quality)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nearkin.operators.accounts.contacts import Contacts
 from nearkin.operators.graphs.communities import bounded_communities
 from nearkin.operators.graphs.network import EDGE
-from nearkin.plans.frames import as_side, both_ways
+from nearkin.plans.frames import as_side, both_ways, shuffle_partitions
 from nearkin.plans.scratch import materialize
 from nearkin.plans.skew import attach
 
@@ -26,7 +26,9 @@ def sharing_weights(contacts: Contacts) -> DataFrame:
         spokes = contacts.pools.members.join(centres, "pool").select("node", "centre")
         bridges = contacts.pools.links.join(as_side(centres, 1), "pool_1").join(as_side(centres, 2), "pool_2")
         pairs = pairs.union(spokes).union(bridges.select("centre_1", "centre_2")).where("node_1 <> node_2")
-    return materialize(both_ways(pairs.groupBy(*EDGE).agg(F.count("*").alias("weight"))))
+    edges = both_ways(pairs.groupBy(*EDGE).agg(F.count("*").alias("weight")))
+    # Even ranges keep a node's edges together, so each pass sums most of them before its shuffle.
+    return materialize(edges.repartitionByRange(shuffle_partitions(edges), *EDGE))
 
 
 def account_communities(contacts: Contacts, max_size: int = 50) -> DataFrame:

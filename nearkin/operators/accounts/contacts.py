@@ -43,7 +43,7 @@ class Contacts:
         self.links = materialize(link_groups(self.copies.groups, rules))
         crowded = F.greatest("n_copies_1", "n_copies_2") > crowd_size
         self.pairs = (
-            self.copies.expand_both(self.links.where(~crowded))
+            self.copies.expand(self.links.where(~crowded), 1, 2)
             .where("if(within, account_id_1 < account_id_2, account_id_1 <> account_id_2)")
             .selectExpr("account_id_1 AS node_1", "dt_1", "account_id_2 AS node_2", "dt_2")
         )

@@ -6,6 +6,7 @@ copy groups and never listed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from functools import reduce
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearkin.functions.days import utc_day
-from nearkin.functions.hashes import HASH_BITS, band_masks, band_values, shared_bands
-from nearkin.operators.articles.fingerprints import ARTICLE, band_entries
+from nearkin.functions.hashes import HASH_BITS, band_masks, band_recall, band_values, shared_bands
+from nearkin.operators.articles.fingerprints import ARTICLE, BUCKET, band_entries, with_status
 from nearkin.operators.articles.matching import (
     GROUP,
     link_fresh_groups,
@@ -33,8 +34,6 @@ from nearkin.plans.scratch import materialize
 from nearkin.plans.skew import attach, count_copies, pairs_per_link
 from nearkin.rules import ARTICLE_RULES, ArticleRules
 
-BUCKET = ["band", "band_value"]
-
 
 def _run_groups(articles: DataFrame, run_day: date | str, rules: ArticleRules) -> DataFrame:
     return count_copies(mark_run_day(articles, run_day, rules), [*GROUP, "fresh"])
@@ -47,6 +46,11 @@ def _bucket_sizes(groups: DataFrame, rules: ArticleRules) -> DataFrame:
     return sizes.withColumn("active", F.expr("bucket_size > 1 AND n_run_day > 0"))
 
 
+def _run_comparisons() -> Column:
+    """A bucket's pairs that have a side of the run day."""
+    return F.expr("n_run_day * (bucket_size - n_run_day) + n_run_day * (n_run_day - 1) div 2")
+
+
 def band_buckets(articles: DataFrame, run_day: date | str, rules: ArticleRules = ARTICLE_RULES) -> DataFrame:
     """The buckets of a run's window with their sizes; ``active`` ones hold a pair the run must compare."""
     return _bucket_sizes(mark_run_day(articles, run_day, rules).withColumn("n_copies", F.lit(1)), rules)
@@ -102,8 +106,8 @@ def hot_bucket_yield(
     groups = _run_groups(articles, run_day, rules)
     costliest = (
         _bucket_sizes(groups, rules)
-        .selectExpr(*BUCKET, "n_run_day", "bucket_size - n_run_day AS n_history")
-        .withColumn("n_compared", F.expr("n_run_day * n_history + n_run_day * (n_run_day - 1) div 2"))
+        .withColumn("n_compared", _run_comparisons())
+        .selectExpr(*BUCKET, "n_run_day", "bucket_size - n_run_day AS n_history", "n_compared")
         .where("n_compared > 0")
         .orderBy(F.desc("n_compared"), *BUCKET)
         .limit(top)
@@ -118,6 +122,31 @@ def hot_bucket_yield(
     return costliest.join(matches, BUCKET, "left").fillna(0)
 
 
+def band_setting_sweep(
+    articles: DataFrame, run_day: date | str, rules: ArticleRules = ARTICLE_RULES, choices: Sequence[int] = (3, 4, 5, 6)
+) -> DataFrame:
+    """For each number of bands: the comparisons that a run's buckets imply, and its ``expected_recall``.
+
+    The recall is that of pairs at exactly ``max_distance`` whose differing bits fall at random.
+    """
+    layouts = F.create_map(*(part for bands in choices for part in (F.lit(bands), band_values("simhash", bands))))
+    buckets = (
+        mark_run_day(articles, run_day, rules)
+        .select("fresh", F.explode(layouts).alias("bands", "entries"))
+        .select("fresh", "bands", F.inline("entries"))
+        .groupBy("bands", *BUCKET)
+        .agg(F.count("*").alias("bucket_size"), F.count_if("fresh").alias("n_run_day"))
+    )
+    totals = buckets.groupBy("bands").agg(
+        F.count("*").alias("n_buckets"),
+        F.max("bucket_size").alias("largest_bucket"),
+        F.sum(_run_comparisons()).alias("n_compared"),
+    )
+    recalls = F.lit([band_recall(bands, rules.max_distance) for bands in choices])
+    expected_recall = F.map_from_arrays(F.lit(list(choices)), recalls)[F.col("bands")]
+    return zero_filled(totals, bands=choices).withColumn("expected_recall", expected_recall)
+
+
 def banding_recall(articles: DataFrame, rules: ArticleRules = ARTICLE_RULES) -> DataFrame:
     """Per distance, the pairs within the lookback and the share of them that the bands find."""
     links = link_groups(count_copies(articles, GROUP), rules.with_full_recall())
@@ -165,3 +194,16 @@ def late_arrivals(articles: DataFrame, rules: ArticleRules = ARTICLE_RULES) -> D
     per_group = groups.selectExpr("dt", "n_copies AS n_articles", "n_copies - seen[0] AS n_late")
     totals = [F.sum(column).alias(column) for column in ("n_articles", "n_late", "n_pairs", "n_missed_pairs")]
     return union_all([per_group, per_link]).groupBy("dt").agg(*totals).fillna(0)
+
+
+def delivery_faults(deliveries: DataFrame) -> DataFrame:
+    """Per UTC load day and ``status``: the rows, the accounts that sent them, and their share of the day.
+
+    A jump in one fault points to a broken export if many accounts have it, and to one sender if not.
+    """
+    counts = (
+        with_status(deliveries)
+        .groupBy(utc_day("loaded_at").alias("load_day"), "status")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("account_id").alias("n_accounts"))
+    )
+    return counts.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("load_day")))

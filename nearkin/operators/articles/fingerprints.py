@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from nearkin.functions.days import day_text, parse_day, window_days
 from nearkin.functions.hashes import band_values, parse_hash
-from nearkin.functions.labels import OK, first_label
+from nearkin.functions.labels import OK, first_label, is_ok
 from nearkin.functions.text import is_missing
 from nearkin.plans.frames import with_computed
 from nearkin.rules import ARTICLE_RULES, ArticleRules
 
 ARTICLE = ["account_id", "simhash", "dt"]
 ARTICLE_SCHEMA = "account_id string, simhash bigint, dt date"
+BUCKET = ["band", "band_value"]
 
 
 def valid_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def with_status(deliveries: DataFrame) -> DataFrame:
 
 def rejected_deliveries(deliveries: DataFrame) -> DataFrame:
     """The rows that give no article, unchanged, with their ``status``."""
-    return with_status(deliveries).where(F.col("status") != OK)
+    return with_status(deliveries).where(~is_ok())
 
 
 def distinct_articles(deliveries: DataFrame) -> DataFrame:

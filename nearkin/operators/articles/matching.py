@@ -42,18 +42,13 @@ def _period(rules: ArticleRules, days_later: int = 0) -> Column:
     return F.expr(f"floor((unix_date(dt) + {days_later}) / {LOOKBACKS_PER_PERIOD * rules.lookback_days + 1})")
 
 
-def link_groups(
-    groups: DataFrame,
-    rules: ArticleRules = ARTICLE_RULES,
-    scope: Sequence[str] = (),
-    limits: BucketLimits = HASH_LIMITS,
-) -> DataFrame:
-    """Link every two matching groups that are equal in ``scope``, over all days.
+def link_groups(groups: DataFrame, rules: ArticleRules = ARTICLE_RULES, limits: BucketLimits = HASH_LIMITS) -> DataFrame:
+    """Link every two matching groups, over all days.
 
     Each link comes once, the later group as side 1, with both sides' ``n_copies``. A group of
     several articles also has a link ``within`` itself.
     """
-    groups = groups.select(*scope, *GROUP, "n_copies")
+    groups = groups.select(*GROUP, "n_copies")
     placed = groups.withColumn("period", F.explode(F.sequence(_period(rules), _period(rules, rules.lookback_days))))
     placed = placed.withColumn("at_home", F.col("period") == _period(rules))
     condition = F.expr(
@@ -65,7 +60,7 @@ def link_groups(
         placed,
         max_distance=rules.max_distance,
         bands=rules.bands,
-        scope=["period", *scope],
+        scope=["period"],
         condition=condition,
         limits=limits,
     )
@@ -112,7 +107,7 @@ def orient_pairs(pairs: DataFrame) -> DataFrame:
 
 def expand_pairs(copies: CopyGroups, links: DataFrame) -> DataFrame:
     """Each pair of articles behind the links, once and oriented."""
-    return orient_pairs(copies.expand_both(links).where(~F.col("within") | in_order("account_id")))
+    return orient_pairs(copies.expand(links, 1, 2).where(~F.col("within") | in_order("account_id")))
 
 
 def match_history(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nearkin.functions.days import utc_day
 from nearkin.functions.hashes import HASH_BITS
-from nearkin.functions.labels import OK, first_label
+from nearkin.functions.labels import OK, first_label, is_ok
 from nearkin.functions.text import distinct_words, is_missing
 from nearkin.operators.articles.matching import group_articles, link_groups
 from nearkin.plans.frames import as_side, in_order, swap_sides, with_computed
@@ -48,9 +48,9 @@ def with_post_status(fingerprinted: DataFrame) -> DataFrame:
 
 def match_posts(posts: DataFrame, rules: ArticleRules = ARTICLE_RULES) -> DataFrame:
     """Every pair of matching posts, the later one as side 1, with their senders and ``lag_days``."""
-    usable = with_post_status(fingerprint_posts(posts)).where(F.col("status") == OK)
+    usable = with_post_status(fingerprint_posts(posts)).where(is_ok())
     copies = group_articles(usable.select("post_id", "account_id", "sent_at", "simhash", "dt"))
-    pairs = copies.expand_both(link_groups(copies.groups, rules)).where(~F.col("within") | in_order("post_id"))
+    pairs = copies.expand(link_groups(copies.groups, rules), 1, 2).where(~F.col("within") | in_order("post_id"))
     return swap_sides(pairs, in_order("sent_at", "post_id")).selectExpr(
         "post_id_1", "post_id_2", "account_id_1", "account_id_2", "distance", "datediff(dt_1, dt_2) AS lag_days"
     )
@@ -66,13 +66,13 @@ def compare_texts(pairs: DataFrame, posts: DataFrame) -> DataFrame:
     texts = materialize(
         tokenized.selectExpr("post_id", "words", "sha2(body, 256) AS body", "sha2(array_join(words, ' '), 256) AS text")
     )
-    digests = texts.drop("words").distinct().hint("rebalance")
-    word_sets = texts.select("text", "words").distinct().hint("rebalance")
+    digests = materialize(texts.drop("words").distinct())
     labelled = materialize(pairs.join(as_side(digests, 1), "post_id_1").join(as_side(digests, 2), "post_id_2"))
+    compared = materialize(labelled.select("text_1", "text_2").distinct())
+    needed = compared.selectExpr("explode(array(text_1, text_2)) AS text").distinct()
+    word_sets = materialize(texts.join(needed, "text", "left_semi").select("text", "words").distinct())
     overlaps = (
-        labelled.select("text_1", "text_2")
-        .distinct()
-        .join(as_side(word_sets, 1), "text_1")
+        compared.join(as_side(word_sets, 1), "text_1")
         .join(as_side(word_sets, 2), "text_2")
         .withColumn("n_shared", F.size(F.array_intersect("words_1", "words_2")))
         .selectExpr(

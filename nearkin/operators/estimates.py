@@ -18,7 +18,7 @@ from nearkin.rules import ARTICLE_RULES, NAME_RULES, ArticleRules, NameRules
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# A frequent-items sketch undercounts by at most this many times the rows per tracked item.
+# A frequent-items sketch errs by at most this many times the rows per tracked item.
 TOP_K_ERROR_FACTOR = 3.5
 PILOT_ARTICLES = 50_000
 # A sample must be dense enough to hit, this many times, any cluster of near copies whose pairs
@@ -51,8 +51,8 @@ def daily_distincts(deliveries: DataFrame) -> DataFrame:
 def heavy_prefixes(accounts: DataFrame, rules: NameRules = NAME_RULES, min_share: float = 1 / 200) -> DataFrame:
     """The block keys of at least ``min_share`` of the usable rows, from one pass and no shuffle of rows.
 
-    A count is short by at most a quarter of that share, so every such key is listed and none with
-    under three quarters of it.
+    A count is off by at most a quarter of that share, so every such key is listed and none with
+    under half of it.
     """
     tracked = math.ceil(TOP_K_ERROR_FACTOR * 4 / min_share)
     summary = clean_accounts(accounts, rules).agg(

@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomized contraction (Boegeholz, Brand and Todor, ICDE 2020). The nodes are numbered,
     and each pass reshuffles the numbers with ``xxhash64``, which is one-to-one on a ``bigint``. A
-    node takes the lowest number around it, and the edges are redrawn between the numbers taken.
+    node takes a low number from nearby, and the edges are redrawn between the numbers taken.
     The graph shrinks by a constant factor per pass however long its chains are.
 
     An edge from a node to itself puts a lone node in the result.
@@ -44,10 +44,14 @@ def _redraw(edges: DataFrame, numbers: DataFrame) -> DataFrame:
 
 
 def _lowest_nearby(edges: DataFrame) -> DataFrame:
-    """Each node's new ``number``: the lowest around the node that is the lowest around it."""
-    offers = edges.selectExpr("explode(array(node_1, node_2)) AS node", "least(xxhash64(node_1), xxhash64(node_2)) AS offer")
+    """Each node's new ``number``: that of its lowest neighbour, or of that one's if lower still.
+
+    No node can simply keep its own number, so a hub takes in all its leaves in a single pass.
+    """
+    offers = edges.selectExpr("stack(2, node_1, xxhash64(node_2), node_2, xxhash64(node_1)) AS (node, offer)")
     lowest = materialize(offers.groupBy("node").agg(F.min("offer").alias("offer")))
-    return lowest.join(lowest.selectExpr("offer AS number", "xxhash64(node) AS offer"), "offer").drop("offer")
+    onward = lowest.selectExpr("offer AS next_offer", "xxhash64(node) AS offer")
+    return lowest.join(onward, "offer").selectExpr("node", "least(offer, next_offer) AS number")
 
 
 def forest_roots(parents: DataFrame) -> DataFrame:

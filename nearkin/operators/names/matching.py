@@ -80,7 +80,7 @@ def all_similar_names(
 ) -> DataFrame:
     """Every alike pair of distinct ``(account_id, name)`` equal in ``scope``, with no size limit."""
     copies = CopyGroups(names.select(*scope, "account_id", "name").distinct(), [*scope, "name"])
-    pairs = copies.expand_both(link_names(copies.groups, copies.keys, rules, scope, limits))
+    pairs = copies.expand(link_names(copies.groups, copies.keys, rules, scope, limits), 1, 2)
     once = pairs.where(~F.col("within") | in_order("account_id"))
     oriented = swap_sides(once, ~in_order("account_id", "name"))
     return oriented.select(*(F.col(f"{column}_1").alias(column) for column in scope), *NAME_PAIR)

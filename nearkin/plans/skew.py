@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,30 +65,30 @@ class CopyGroups:
         self.rows = materialize(rows)
         self.groups = count_copies(self.rows, keys, summaries)
 
-    @cached_property
-    def _shard_counts(self) -> DataFrame | None:
-        large = self.groups.where(F.col("n_copies") > self.shard_rows)
-        if large.isEmpty():
-            return None
-        return materialize(large.select(*self.keys, F.ceil(F.col("n_copies") / self.shard_rows).alias("_shards")))
-
-    def expand(self, links: DataFrame, side: int) -> DataFrame:
-        """Repeat each link for every row of the group on one of its sides, adding the row's columns.
+    def expand(self, links: DataFrame, *sides: int) -> DataFrame:
+        """Repeat each link for every row of the group on each given side, adding the row's columns.
 
-        Large groups are salted into shards of about ``shard_rows`` rows that are joined apart.
+        Expanded on both sides, a link within a group yields all ordered pairs of its rows. Large
+        groups are salted into shards of about ``shard_rows`` rows that are joined apart.
         """
-        keys = side_columns(self.keys, side)
-        if self._shard_counts is None:
-            return links.join(as_side(self.rows, side), keys)
-        shard, shards = f"_shard_{side}", f"_shards_{side}"
-        counts = as_side(self._shard_counts, side)
-        n_shards = F.coalesce(shards, F.lit(1))
-        rows = as_side(self.rows, side)
-        salted = rows.join(counts, keys, "left").withColumn(shard, F.pmod(F.xxhash64(*rows.columns), n_shards))
-        repeated = links.join(counts, keys, "left").withColumn(shard, F.explode(F.sequence(F.lit(0), n_shards - 1)))
-        spread = repeated.drop(shards).repartition(shuffle_partitions(links), *keys, shard)
-        return spread.join(salted.drop(shards).hint("merge"), [*keys, shard]).drop(shard)
-
-    def expand_both(self, links: DataFrame) -> DataFrame:
-        """The pairs of rows behind the links. A link within a group yields all its ordered pairs."""
-        return self.expand(self.expand(links, 1), 2)
+        large = self.groups.where(F.col("n_copies") > self.shard_rows)
+        shard_counts = large.select(*self.keys, F.ceil(F.col("n_copies") / self.shard_rows).alias("_shards"))
+        shard_counts = None if large.isEmpty() else materialize(shard_counts)
+        for side in sides:
+            rows, keys = as_side(self.rows, side), side_columns(self.keys, side)
+            if shard_counts is None:
+                links = links.join(rows, keys)
+            else:
+                links = _salted_join(links, rows, keys, shard_counts.toDF(*keys, "_shards"))
+        return links
+
+
+def _salted_join(links: DataFrame, rows: DataFrame, keys: list[str], shard_counts: DataFrame) -> DataFrame:
+    """Join on the keys, with each row in one of its key's shards and each link in all of them."""
+    n_shards = F.coalesce("_shards", F.lit(1))
+    one_shard = F.pmod(F.xxhash64(*rows.columns), n_shards).alias("_shard")
+    every_shard = F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("_shard")
+    salted = rows.join(shard_counts, keys, "left").select(*rows.columns, one_shard)
+    repeated = links.join(shard_counts, keys, "left").select(*links.columns, every_shard)
+    spread = repeated.repartition(shuffle_partitions(links), *keys, "_shard")
+    return spread.join(salted.hint("merge"), [*keys, "_shard"]).drop("_shard")

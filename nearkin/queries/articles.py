@@ -13,7 +13,7 @@ from nearkin.plans.buckets import BucketLimits
 from nearkin.queries import inputs
 from nearkin.queries.inputs import RUN_DAY
 from nearkin.rules import ARTICLE_RULES
-from nearkin.sources.catalog import read_table
+from nearkin.sources.catalog import read_posts, read_table
 
 # Tiles of 20 run-day by 1,000 window entries, for every bucket that outgrows one tile.
 SMALL_TILES = BucketLimits(left_rows=20, right_rows=1000, tolerated_pairs=0, max_splits=0)
@@ -65,18 +65,18 @@ def reported_hash_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash of every post that has words."""
-    fingerprinted = posts.fingerprint_posts(read_table(spark, data_dir, "posts"))
+    fingerprinted = posts.fingerprint_posts(read_posts(spark, data_dir))
     return fingerprinted.where("n_features > 0").select("post_id", "account_id", "dt", "simhash", "n_features")
 
 
 def near_duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of near-duplicate posts by id, so that a moderator can open both."""
-    return posts.match_posts(read_table(spark, data_dir, "posts"))
+    return posts.match_posts(read_posts(spark, data_dir))
 
 
 def post_pair_text_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of near-duplicate posts, checked against their actual words."""
-    texts = read_table(spark, data_dir, "posts")
+    texts = read_posts(spark, data_dir)
     return posts.compare_texts(posts.match_posts(texts), texts)
 
 
@@ -131,6 +131,16 @@ def hot_bucket_yield(spark: SparkSession, data_dir: str, run_day: date | str = R
     return diagnostics.hot_bucket_yield(inputs.window_articles(spark, data_dir, run_day), run_day)
 
 
+def band_setting_sweep(spark: SparkSession, data_dir: str, run_day: date | str = RUN_DAY) -> DataFrame:
+    """What three to six bands would cost a run in comparisons, and gain it in recall."""
+    return diagnostics.band_setting_sweep(inputs.window_articles(spark, data_dir, run_day), run_day)
+
+
+def delivery_faults_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many deliveries of each load day were valid, and why the others were not."""
+    return diagnostics.delivery_faults(read_table(spark, data_dir, "fingerprints"))
+
+
 def banding_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of true near-duplicates that four bands find, per distance."""
     return diagnostics.banding_recall(inputs.articles(spark, data_dir))

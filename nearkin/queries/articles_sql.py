@@ -13,6 +13,7 @@ from nearkin.queries.inputs_sql import (
     SIDES,
     equal_bands,
     matches_within,
+    real_day,
     signed_hash,
     utc_day,
 )
@@ -139,6 +140,34 @@ HOT_BUCKET_YIELD = f"""
            count(*) AS n_compared, count(*) FILTER (distance <= 4) AS n_matches
     FROM buckets JOIN meetings USING (band, band_value) GROUP BY ALL ORDER BY n_compared DESC, band, band_value LIMIT 50"""
 
+BAND_SETTING_SWEEP = f"""
+    WITH {ARTICLES},
+    layouts(bands, cuts, expected_recall) AS (
+        VALUES (3, [0, 22, 43, 64], 1 - 22 * 21 * 21 * (21 + 20 + 20) / 2 / 635376),
+               (4, [0, 16, 32, 48, 64], 1 - 65536 / 635376),
+               (5, [0, 13, 26, 39, 52, 64], 1),
+               (6, [0, 11, 22, 33, 44, 54, 64], 1)),
+    buckets AS (
+        SELECT bands, count(*) AS n, count(*) FILTER (dt < {RUN_DAY}) AS n_history
+        FROM articles, (SELECT *, unnest(range(1, bands + 1)) AS band FROM layouts)
+        WHERE dt BETWEEN {RUN_DAY} - 6 AND {RUN_DAY}
+        GROUP BY bands, band, (simhash::BIT::VARCHAR)[cuts[band] + 1 : cuts[band + 1]])
+    SELECT bands, count(n) AS n_buckets, coalesce(max(n), 0) AS largest_bucket,
+           coalesce(sum(n * (n - 1) - n_history * (n_history - 1)) // 2, 0)::BIGINT AS n_compared, expected_recall
+    FROM layouts LEFT JOIN buckets USING (bands) GROUP BY bands, expected_recall"""
+
+DELIVERY_FAULTS_DAILY = f"""
+    WITH counts AS (
+        SELECT {utc_day("loaded_at")} AS load_day, CASE
+                   WHEN regexp_full_match(coalesce(simhash, ''), '0*|-[0-9]+') THEN 'no_hash'
+                   WHEN {signed_hash("simhash")} IS NULL THEN 'bad_hash'
+                   WHEN {real_day("dt")} IS NULL THEN 'bad_day'
+                   WHEN coalesce(account_id, '') = '' THEN 'no_account'
+                   ELSE 'ok' END AS status,
+               count(*) AS n_rows, count(DISTINCT account_id) AS n_accounts
+        FROM fingerprints GROUP BY ALL)
+    SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY load_day) AS share FROM counts"""
+
 BANDING_RECALL = f"""
     WITH {ARTICLES}, {MATCHES}
     SELECT distance, count(dt_1) AS n_true, count(*) FILTER (shared_bands > 0) AS n_found,

@@ -12,7 +12,7 @@ from nearkin.operators.names.matching import similar_names
 from nearkin.operators.names.members import oversized_members
 from nearkin.queries.inputs import RUN_DAY, RUN_ID, output_folder, text_export
 from nearkin.sources import lines, reports
-from nearkin.sources.catalog import read_table
+from nearkin.sources.catalog import read_posts, read_table
 
 
 def scan_accounts_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,26 +75,27 @@ def near_duplicate_articles_backfill(spark: SparkSession, data_dir: str) -> Data
 
 def repost_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the eight repost tables from the posts; one row per table and period written."""
-    return repost_tables.build_repost_tables(read_table(spark, data_dir, "posts"), output_folder(spark), RUN_ID)
+    return repost_tables.build_repost_tables(read_posts(spark, data_dir), output_folder(spark), RUN_ID)
 
 
 def sink_oversized_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report of oversized blocks; one row per line of the file, with its length."""
     folder, _ = text_export(spark, data_dir, "account_lines")
-    return reports.write_block_report(oversized_members(names.read_members(spark, folder)), output_folder(spark))
+    oversized = oversized_members(names.read_members(spark, folder))
+    return reports.write_block_report(oversized, output_folder(spark), RUN_ID)
 
 
 def sink_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name pairs as a consumer reads them back from the text files."""
     folder, _ = text_export(spark, data_dir, "account_lines")
     output = output_folder(spark)
-    reports.write_lines(similar_names(names.read_members(spark, folder)), reports.name_pair_line(), output)
-    return reports.read_name_pairs(spark, output)
+    reports.write_lines(similar_names(names.read_members(spark, folder)), reports.name_pair_line(), output, RUN_ID)
+    return reports.read_name_pairs(spark, reports.run_folder(output, RUN_ID))
 
 
 def sink_article_pairs(spark: SparkSession, data_dir: str, run_day: date | str = RUN_DAY) -> DataFrame:
     """A day's article pairs as a consumer reads them back from the text files."""
     folder, _ = text_export(spark, data_dir, "fingerprint_lines")
     output = output_folder(spark)
-    reports.write_lines(articles.pairs_of_day(spark, folder, run_day), reports.article_pair_line(), output)
-    return reports.read_article_pairs(spark, output)
+    reports.write_lines(articles.pairs_of_day(spark, folder, run_day), reports.article_pair_line(), output, RUN_ID)
+    return reports.read_article_pairs(spark, reports.run_folder(output, RUN_ID))

@@ -103,6 +103,15 @@ LOOKALIKES = """
         FROM (SELECT account_id_1 AS one, account_id_2 AS other, distance FROM name_pairs
               UNION ALL SELECT account_id_2, account_id_1, distance FROM name_pairs)
         WHERE one <> other GROUP BY ALL)"""
+PROTECTED_HITS = f"""
+    protected AS (
+        SELECT name_id, {NAME} AS name
+        FROM (SELECT name_id, {trim("nickname")} AS nickname FROM protected_names) WHERE {USABLE}),
+    screened AS MATERIALIZED (
+        SELECT DISTINCT name_id, a.account_id, a.name, b.name AS protected_name
+        FROM members a, (SELECT *, {TRAITS} FROM protected) b
+        WHERE {MAY_BE_CLOSE} AND (a.name = b.name OR {UNGUARDED})),
+    protected_hits AS (SELECT *, {edits("name", "protected_name")} AS distance FROM screened WHERE distance <= 2)"""
 
 DELIVERIES = f"""
     deliveries AS (

@@ -6,16 +6,12 @@ from nearkin.queries.inputs_sql import (
     LOOKALIKES,
     MAY_BE_CLOSE,
     MEMBERS,
-    NAME,
     NAME_PAIR,
     NAME_PAIRS,
     NUMERIC,
+    PROTECTED_HITS,
     STOP_PREFIX,
-    TRAITS,
-    UNGUARDED,
-    USABLE,
     edits,
-    trim,
 )
 
 GUARDED_CANDIDATES = f"""
@@ -64,16 +60,7 @@ NEAREST_NAMES = f"""
            other AS other_account_id, distance, count(*) OVER (PARTITION BY one) AS n_lookalikes
     FROM lookalikes QUALIFY closeness_rank <= 3"""
 
-PROTECTED_NAME_MATCHES = f"""
-    WITH {MEMBERS},
-    protected AS (
-        SELECT name_id, {NAME} AS name
-        FROM (SELECT name_id, {trim("nickname")} AS nickname FROM protected_names) WHERE {USABLE}),
-    candidates AS MATERIALIZED (
-        SELECT DISTINCT name_id, a.account_id, a.name, b.name AS protected_name
-        FROM members a, (SELECT *, {TRAITS} FROM protected) b
-        WHERE {MAY_BE_CLOSE} AND (a.name = b.name OR {UNGUARDED}))
-    SELECT *, {edits("name", "protected_name")} AS distance FROM candidates WHERE distance <= 2"""
+PROTECTED_NAME_MATCHES = f"WITH {MEMBERS}, {PROTECTED_HITS} FROM protected_hits"
 
 NAME_FILTER_AUDIT = f"""
     WITH {MEMBERS},

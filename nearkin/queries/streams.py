@@ -73,6 +73,11 @@ def stream_crowded_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store(spark, _replay(spark, data_dir, "fingerprints", articles.watch_buckets)).read(articles.WARNINGS)
 
 
+def stream_repost_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprints that were delivered ten times or more within one load day."""
+    return Store(spark, _replay(spark, data_dir, "fingerprints", articles.watch_bursts)).read(articles.BURSTS)
+
+
 def stream_reported_hash_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live tally of how far each article reported as stolen has spread."""
     reports = read_table(spark, data_dir, "reported_hashes")

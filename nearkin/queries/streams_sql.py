@@ -42,6 +42,12 @@ STREAM_CROWDED_BUCKETS = f"""
     SELECT window_end, band, band_value, count(*) AS bucket_size, count(*) >= 1000 AS crowded
     FROM (SELECT *, dt + unnest(range(7))::INT AS window_end FROM band_entries) GROUP BY ALL HAVING count(*) >= 100"""
 
+STREAM_REPOST_BURSTS = f"""
+    WITH {DELIVERIES}
+    SELECT {utc_day("loaded_at")} AS load_day, simhash, count(*) AS n_deliveries,
+           min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+    FROM deliveries GROUP BY ALL HAVING count(*) >= 10"""
+
 STREAM_REPORTED_HASH_HITS = f"""
     WITH {ARTICLES}
     SELECT report_id, count(*) AS n_articles, count(DISTINCT account_id) AS n_accounts, min(first_loaded_at) AS first_loaded_at

@@ -10,6 +10,7 @@ from nearkin.queries.inputs_sql import (
     MEMBERS,
     NAME_PAIR,
     NAME_PAIRS,
+    PROTECTED_HITS,
     RUN_DAY,
     alike_pairs,
     edits,
@@ -55,6 +56,11 @@ NICKNAME_HISTORY = f"""
     SELECT account_id, changed_at AS valid_from, valid_to, nickname, {edits("previous", "nickname")} AS rename_distance
     FROM held"""
 
+PROTECTED_NAME_STRETCHES = f"""
+    WITH history AS ({NICKNAME_HISTORY}), {members_of("history")}, {PROTECTED_HITS}
+    SELECT account_id, valid_from, valid_to, name, name_id, protected_name, distance
+    FROM cleaned JOIN protected_hits USING (account_id, name)"""
+
 REPEATS_BY_NICKNAME_AT_THE_TIME = f"""
     WITH {ARTICLES}, {MATCHES}, {CHANGES},
     attributed AS (

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearkin.sources import files
+
+ONE_TASK_BYTES = 128 << 20
 SCHEMAS = {
     "accounts": "account_id string, nickname string",
     "account_lines": "line string",
@@ -26,6 +29,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``posts`` table. Texts cost far more to process than to read, so one small file is spread over all cores."""
+    posts = read_table(spark, data_dir, "posts")
+    if files.is_small_file(spark, f"{data_dir}/posts.parquet", ONE_TASK_BYTES):
+        return posts.repartition(spark.sparkContext.defaultParallelism)
+    return posts
+
+
 def stream_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the named table's schema."""
     return spark.readStream.schema(SCHEMAS[name]).parquet(landing_dir)

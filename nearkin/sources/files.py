@@ -31,6 +31,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_small_file(spark: SparkSession, path: str, max_bytes: int) -> bool:
+    """Whether a path is a single file of at most that size."""
+    system, location = locate(spark, path)
+    status = system.getFileStatus(location)
+    return status.isFile() and status.getLen() <= max_bytes
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless it is there."""
     system, location = locate(spark, folder)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from nearkin.functions.days import day_text, parse_day
 from nearkin.functions.hashes import parse_hash
-from nearkin.functions.labels import OK, first_label
+from nearkin.functions.labels import OK, first_label, is_ok
 from nearkin.functions.text import has_line_break, trim_blanks
 from nearkin.operators.articles.fingerprints import ARTICLE, with_status
 from nearkin.plans.frames import with_computed
@@ -67,7 +67,7 @@ def parse_account_lines(lines: DataFrame) -> DataFrame:
         "extra_fields": n_fields > 2,
     }
     fields = [
-        F.when(F.col("status") == OK, trim_blanks(F.get("fields", index))).alias(name)
+        F.when(is_ok(), trim_blanks(F.get("fields", index))).alias(name)
         for index, name in enumerate(["account_id", "nickname"])
     ]
     return split.withColumn("status", first_label(faults, OK)).select("line", "status", *fields)
@@ -90,5 +90,5 @@ def parse_fingerprint_lines(lines: DataFrame) -> DataFrame:
         "partition_dt",
         "line",
         F.expr("if(malformed, 'malformed', status) AS status"),
-        *(F.when(F.col("status") == OK, value).alias(name) for name, value in zip(ARTICLE, typed, strict=True)),
+        *(F.when(is_ok(), value).alias(name) for name, value in zip(ARTICLE, typed, strict=True)),
     )

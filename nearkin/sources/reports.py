@@ -32,11 +32,17 @@ def article_pair_line() -> Column:
     return F.concat_ws("\t", article_line("_1"), article_line("_2"))
 
 
-def write_lines(rows: DataFrame, line: Column, folder: str, max_files: int = MAX_PAIR_FILES) -> DataFrame:
-    """Replace a run's folder by text files with one line per row, and return the rows with their ``line``.
+def run_folder(root: str, run_id: str) -> str:
+    """The folder of one run's output: the only thing that a rerun replaces."""
+    return f"{root}/{files.folder_name(run_id)}"
+
+
+def write_lines(rows: DataFrame, line: Column, root: str, run_id: str, max_files: int = MAX_PAIR_FILES) -> DataFrame:
+    """Write a run's text files with one line per row, and return the rows with their ``line``.
 
     The rows are computed first, so the number of files does not limit the tasks that find them.
     """
+    folder = run_folder(root, run_id)
     lined = materialize(rows).withColumn("line", line)
     lined.select("line").coalesce(max_files).write.mode("overwrite").text(folder)
     return lined
@@ -68,51 +74,70 @@ def read_article_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return fields.select(*columns)
 
 
-def write_top_blocks(top: DataFrame, folder: str) -> None:
-    """Replace a run's folder by one file of ``(block_size,block_key)`` lines in rank order.
+def write_top_blocks(top: DataFrame, root: str, run_id: str) -> None:
+    """Write a run's ranking as one file of ``(block_size,block_key)`` lines in rank order.
 
     A line break inside a key is written as ``\\n`` or ``\\r``, so that each block stays one line.
     """
     key = F.expr(r"replace(replace(block_key, '\n', '\\n'), '\r', '\\r')")
     ordered = top.coalesce(1).sortWithinPartitions("size_rank")
-    ordered.select(F.format_string("(%d,%s)", "block_size", key)).write.mode("overwrite").text(folder)
+    ranking = ordered.select(F.format_string("(%d,%s)", "block_size", key))
+    ranking.write.mode("overwrite").text(run_folder(root, run_id))
 
 
-def write_block_report(members: DataFrame, folder: str) -> DataFrame:
-    """Write one file with a ``(block_size,block_key,id:name id:name ...)`` line for each block.
+def write_block_report(members: DataFrame, root: str, run_id: str) -> DataFrame:
+    """Write a run's report: one file with a ``(block_size,block_key,id:name id:name ...)`` line per block.
 
     Every block needs two members or more. Returns one row per line: ``line_number``,
     ``block_key``, ``block_size`` and the line's ``n_bytes``.
 
-    A line can be far larger than any task's memory, so it is never built as a value. Members are
-    sorted across the cluster and written with a space after each. The only other separator, the
-    end of a line, lies inside a *seam*: one piece holding a block's last member and the next
-    block's first. The finished parts are then appended to one another.
+    A line can be far larger than any task's memory, so it is never built as a value. Its pieces
+    are sorted across the cluster and written in parallel, and the finished parts are then appended
+    to one another.
     """
     spark = members.sparkSession
-    entries = materialize(members.selectExpr("block_key", "struct(account_id || ':' || name AS text, account_id) AS entry"))
+    report = f"{run_folder(root, run_id)}/{REPORT_FILE}"
+    entry = F.struct(F.concat_ws(":", "account_id", "name").alias("text"), "account_id")
+    entries = materialize(members.select("block_key", entry.alias("entry")))
+    outline = materialize(_outline(entries))
+    body, tail = scratch_folder(spark, "report-body"), scratch_folder(spark, "report-tail")
+    _pieces(entries, outline).write.text(body, lineSep=" ")
+    outline.orderBy(F.desc("line_number")).limit(1).select("closing").write.text(tail)
+    files.concatenate(spark, _parts_in_order(spark, body) + _parts_in_order(spark, tail), report)
+    return outline.select("line_number", "block_key", "block_size", "n_bytes")
+
+
+def _outline(entries: DataFrame) -> DataFrame:
+    """One numbered row per report line, with its ``first`` and ``last`` entry and the text around them."""
     blocks = entries.groupBy("block_key").agg(
         F.count("*").alias("block_size"),
         F.min("entry").alias("first"),
         F.max("entry").alias("last"),
         F.sum(F.octet_length("entry.text") + 1).alias("entry_bytes"),
     )
-    blocks = materialize(
-        with_position(blocks, [], ["block_key"], "line_number").selectExpr(
-            "*", "'(' || block_size || ',' || block_key || ',' AS opening", r"last.text || ')' AS closing"
-        )
+    heading = F.format_string("(%d,%s,", "block_size", "block_key")
+    return with_position(blocks, [], ["block_key"], "line_number").withColumns(
+        {
+            "opening": F.concat(heading, "first.text"),
+            "closing": F.concat("last.text", F.lit(")")),
+            "n_bytes": F.octet_length(heading) + F.col("entry_bytes"),
+        }
     )
-    line_ends = blocks.selectExpr("line_number + 1 AS line_number", r"closing || '\n' AS line_end")
-    seams = blocks.join(line_ends, "line_number", "left").selectExpr(
-        "block_key", "first AS entry", "concat_ws('', line_end, opening, first.text) AS piece"
+
+
+def _pieces(entries: DataFrame, outline: DataFrame) -> DataFrame:
+    """All of the report but its final closing, in order, cut at each space between two members.
+
+    Spark ends every row with the same separator. So a line end must lie inside a piece, a *seam*,
+    which holds one line's closing and the next one's opening.
+    """
+    line_ends = outline.selectExpr("line_number + 1 AS line_number", "closing AS line_end")
+    seams = outline.join(line_ends, "line_number", "left").select(
+        "block_key", F.col("first").alias("entry"), F.concat_ws("\n", "line_end", "opening").alias("piece")
     )
-    inner = entries.join(blocks, "block_key").where("entry > first AND entry < last")
+    inner = entries.join(outline, "block_key").where("entry > first AND entry < last")
     pieces = seams.unionByName(inner.selectExpr("block_key", "entry", "entry.text AS piece"))
-    body, tail = scratch_folder(spark, "report-body"), scratch_folder(spark, "report-tail")
-    pieces.orderBy("block_key", "entry").select("piece").write.text(body, lineSep=" ")
-    blocks.orderBy(F.desc("line_number")).limit(1).select("closing").write.text(tail)
-    files.concatenate(spark, _parts_in_order(spark, body) + _parts_in_order(spark, tail), f"{folder}/{REPORT_FILE}")
-    return blocks.selectExpr("line_number", "block_key", "block_size", "octet_length(opening) + entry_bytes AS n_bytes")
+    return pieces.orderBy("block_key", "entry").select("piece")
 
 
 def _parts_in_order(spark: SparkSession, folder: str) -> list[str]:

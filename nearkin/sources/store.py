@@ -19,78 +19,69 @@ import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from nearkin.plans.scratch import materialize
 from nearkin.sources import files
-from nearkin.sources.tables import partition_values
+from nearkin.sources.tables import Table, partition_values, read_partitions
 
 # A partition that has been appended to this often is rewritten as one folder.
 MAX_WRITES_PER_PARTITION = 32
 DEFAULT_SHARDS = 16
 
 
-@dataclass(frozen=True)
-class Table:
-    """A stored table: its folder's name, its columns, and the day, month or shard that partitions it."""
+@dataclass
+class Commit:
+    """What a commit file holds.
 
-    name: str
-    schema: str
-    partition_by: str
+    Attributes:
+        shards: Into how many partitions the tables without a day are hashed.
+        version: The number of commits so far.
+        position: The last batch or day that was applied.
+        watermark: For a stream that forgets old rows, the latest day that it has reached.
+        writes: Per table and partition value, the writes that hold its rows.
+    """
 
-    @property
-    def columns(self) -> list[str]:
-        """The column names, in order."""
-        return StructType.fromDDL(self.schema).fieldNames()
+    shards: int
+    version: int = 0
+    position: int | None = None
+    watermark: str | None = None
+    writes: dict[str, dict[str, list[str]]] = field(default_factory=dict)
 
 
 class Store:
-    """The tables under one root, as of its latest commit.
+    """The tables under one root, as of its ``latest`` commit.
 
     Args:
-        shards: Into how many partitions tables without a day are hashed. It takes effect with the
-            first commit and is fixed from then on. A shard can span any number of files; more
-            shards let a small update rewrite less.
+        shards: Takes effect with the first commit and is fixed from then on. A shard can span any
+            number of files; more shards let a small update rewrite less.
     """
 
     def __init__(self, spark: SparkSession, root: str, shards: int = DEFAULT_SHARDS) -> None:
         self.spark = spark
         self.root = root
-        commits = files.list_names(spark, f"{root}/commits")
-        if commits:
-            self._state = json.loads(files.read_text(spark, f"{root}/commits/{commits[-1]}"))
-        else:
-            self._state = {"version": 0, "position": None, "shards": shards, "tables": {}}
-
-    @property
-    def version(self) -> int:
-        """The number of commits so far."""
-        return self._state["version"]
-
-    @property
-    def position(self) -> int | None:
-        """The last batch or day that a commit recorded as applied."""
-        return self._state["position"]
+        self.latest = Commit(shards)
+        if commits := files.list_names(spark, f"{root}/commits"):
+            self.latest = Commit(**json.loads(files.read_text(spark, f"{root}/commits/{commits[-1]}")))
 
     def has_applied(self, position: int) -> bool:
         """Whether this position, or a later one, has been committed."""
-        return self.position is not None and position <= self.position
+        return self.latest.position is not None and position <= self.latest.position
 
     def shard_of(self, key: str) -> Column:
         """The shard that holds a key."""
-        return F.pmod(F.xxhash64(key), self._state["shards"]).cast("int")
+        return F.pmod(F.xxhash64(key), self.latest.shards).cast("int")
 
     def partitions(self, table: Table) -> list[str]:
         """The values of the table's partitions."""
-        return sorted(self._state["tables"].get(table.name, {}))
+        return sorted(self.latest.writes.get(table.name, {}))
 
     def folders(self, table: Table, partitions: Iterable[str] | None = None) -> list[str]:
         """The folders that hold the table, or the given partitions of it."""
-        writes = self._state["tables"].get(table.name, {})
+        writes = self.latest.writes.get(table.name, {})
         values = writes if partitions is None else writes.keys() & set(partitions)
         return [
             f"{self.root}/{table.name}/{write}/{table.partition_by}={value}"
@@ -100,11 +91,7 @@ class Store:
 
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table, or the given partitions of it. A table never written is empty."""
-        folders = self.folders(table, partitions)
-        reader = self.spark.read.schema(table.schema)
-        if folders:
-            reader = reader.option("basePath", f"{self.root}/{table.name}")
-        return reader.parquet(*folders).select(*table.columns)
+        return read_partitions(self.spark, f"{self.root}/{table.name}", self.folders(table, partitions), table.schema)
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders that were replaced, expired or never committed. Only meaningful while no job writes."""
@@ -119,26 +106,27 @@ class Store:
     @contextmanager
     def commit(self, position: int | None = None) -> Iterator[Changes]:
         """Collect changes, and publish them all at once if the block ends without an error."""
-        state = copy.deepcopy(self._state)
-        yield Changes(self, state["tables"])
+        draft = copy.deepcopy(self.latest)
         if position is not None:
-            state["position"] = position
-        if state != self._state:
-            state["version"] += 1
-            files.create_text(self.spark, f"{self.root}/commits", f"{state['version']:010d}.json", json.dumps(state))
-            self._state = state
+            draft.position = position
+        yield Changes(self, draft)
+        if draft != self.latest:
+            draft.version += 1
+            name = f"{draft.version:010d}.json"
+            files.create_text(self.spark, f"{self.root}/commits", name, json.dumps(asdict(draft)))
+            self.latest = draft
 
 
 class Changes:
     """The writes of one commit, at most one per table. Readers see none of them before it."""
 
-    def __init__(self, store: Store, tables: dict[str, dict[str, list[str]]]) -> None:
+    def __init__(self, store: Store, draft: Commit) -> None:
         self._store = store
-        self._tables = tables
+        self._draft = draft
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows."""
-        writes = self._tables.get(table.name, {})
+        writes = self._draft.writes.get(table.name, {})
         fragmented = [value for value, folders in writes.items() if len(folders) >= MAX_WRITES_PER_PARTITION]
         if fragmented:
             rows = rows.select(*table.columns).unionByName(self._store.read(table, fragmented))
@@ -147,31 +135,26 @@ class Changes:
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put rows in place of the stored ones with the same keys, rewriting only their partitions."""
         rows = materialize(rows.select(*table.columns))
-        stored = self._store.read(table, partition_values(rows, table.partition_by))
-        self.overwrite(table, stored.join(rows, list(keys), "left_anti").unionByName(rows))
-
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Make the rows the whole content of the partitions that they fall in."""
-        write, values = self._write(table, rows)
-        for value in values:
-            self._tables.setdefault(table.name, {})[value] = [write]
+        if touched := partition_values(rows, table.partition_by):
+            kept = self._store.read(table, touched).join(rows, list(keys), "left_anti")
+            self.replace(table, kept.unionByName(rows), touched)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str]) -> None:
         """Drop the given partitions and add rows."""
-        write, values = self._write(table, rows)
+        write = f"write=w{uuid.uuid4().hex}"
+        folder = f"{self._store.root}/{table.name}/{write}"
+        balanced = rows.select(*table.columns).hint("rebalance", table.partition_by)
+        balanced.write.partitionBy(table.partition_by).parquet(folder)
         self.drop(table, partitions)
-        for value in values:
-            self._tables.setdefault(table.name, {}).setdefault(value, []).append(write)
+        for name in files.list_names(self._store.spark, folder):
+            value = name.removeprefix(f"{table.partition_by}=")
+            self._draft.writes.setdefault(table.name, {}).setdefault(value, []).append(write)
 
     def drop(self, table: Table, partitions: Iterable[str]) -> None:
         """Take whole partitions out of the table."""
         for value in partitions:
-            self._tables.get(table.name, {}).pop(value, None)
+            self._draft.writes.get(table.name, {}).pop(value, None)
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, list[str]]:
-        """Write rows to a new folder; return its name and the partition values in it."""
-        write = f"write=w{uuid.uuid4().hex}"
-        folder = f"{self._store.root}/{table.name}/{write}"
-        balanced = rows.select(*table.columns).hint("rebalance", table.partition_by)
-        balanced.write.partitionBy(table.partition_by).parquet(folder)
-        return write, [name.partition("=")[2] for name in files.list_names(self._store.spark, folder)]
+    def set_watermark(self, day: str) -> None:
+        """Record the latest day that a stream has reached."""
+        self._draft.watermark = day

@@ -1,15 +1,39 @@
-"""Publish results as plain Parquet tables."""
+"""Plain Parquet tables."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from nearkin.plans.scratch import materialize
 from nearkin.sources import files
 
 
+@dataclass(frozen=True)
+class Table:
+    """A stored table: its folder's name, its columns, and the day, month or shard that partitions it."""
+
+    name: str
+    schema: str
+    partition_by: str
+
+    @property
+    def columns(self) -> list[str]:
+        """The column names, in order."""
+        return StructType.fromDDL(self.schema).fieldNames()
+
+
+def read_partitions(spark: SparkSession, base: str, folders: Sequence[str], schema: str) -> DataFrame:
+    """The rows in some of a table's partition folders, with the columns in the schema's order."""
+    reader = spark.read.schema(schema)
+    if folders:
+        reader = reader.option("basePath", base)
+    return reader.parquet(*folders).select(*StructType.fromDDL(schema).fieldNames())
+
+
 def write_table(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Write the table ``<root>/<name>`` in place of any earlier one, and return it as stored."""
     path = f"{root}/{files.folder_name(name)}"

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from nearkin.functions.days import as_day, day_literal, parse_day, shift_day, utc_day
-from nearkin.functions.labels import OK
+from nearkin.functions.labels import is_ok, or_fault
 from nearkin.jobs.article_updates import ARTICLES, REPEATS, Arrivals
-from nearkin.operators.articles.diagnostics import BUCKET
 from nearkin.operators.articles.fingerprints import (
     ARTICLE,
     ARTICLE_SCHEMA,
+    BUCKET,
     articles_with_arrival,
     band_entries,
     valid_deliveries,
@@ -26,17 +26,17 @@ from nearkin.plans.frames import union_all
 from nearkin.plans.scratch import materialize
 from nearkin.rules import ARTICLE_RULES, ArticleRules
 from nearkin.sources.catalog import SCHEMAS
-from nearkin.sources.store import Changes, Store, Table
-from nearkin.sources.tables import partition_values
+from nearkin.sources.store import Changes, Store
+from nearkin.sources.tables import Table, partition_values
 from nearkin.streaming.batches import into_store
 from nearkin.streaming.ingest import unseen
 
 LIVE_PAIRS = Table("pairs", ARTICLE_PAIR_SCHEMA, "dt_1")
 SET_ASIDE = Table("set_aside", f"{SCHEMAS['fingerprints']}, status string", "status")
-LOAD_DAYS = Table("load_days", "load_day date, n_rows bigint", "load_day")
 DAILY_COUNTS = Table("daily_counts", "dt date, account_id string, n_articles bigint, n_repeats bigint", "dt")
 DAY_BUCKETS = Table("day_buckets", "dt date, band int, band_value int, n_articles bigint", "dt")
 WARNINGS = Table("warnings", "window_end date, band int, band_value int, bucket_size bigint, crowded boolean", "window_end")
+BURSTS = Table("bursts", "load_day date, simhash bigint, n_deliveries bigint, first_loaded_at timestamp, last_loaded_at timestamp", "load_day")
 HITS = Table("hits", f"reported bigint, {ARTICLE_SCHEMA}, first_loaded_at timestamp, shard int", "shard")
 TALLIES = Table("tallies", "report_id bigint, n_articles bigint, n_accounts bigint, first_loaded_at timestamp, shard int", "shard")
 
@@ -51,23 +51,20 @@ def match_articles(
     bounds how old a future article can be, so days beyond that article's lookback are forgotten.
     """
 
-    def oldest_open_day(load_days: list[str]) -> date:
-        return shift_day(as_day(max(load_days)), -max_late_days) if load_days else date.min
-
     def apply(batch: DataFrame, store: Store, changes: Changes) -> None:
+        watermark = as_day(store.latest.watermark or date.min)
         day = parse_day(F.col("dt"))
         timely = F.datediff(utc_day("loaded_at"), day).between(-max_early_days, max_late_days)
-        timely &= day >= day_literal(oldest_open_day(store.partitions(LOAD_DAYS)))
-        status = F.when((F.col("status") == OK) & ~timely, "untimely").otherwise(F.col("status"))
-        judged = materialize(with_status(batch).withColumn("status", status))
-        accepted = judged.where(F.col("status") == OK)
+        timely &= F.datediff(day_literal(watermark), day) <= max_late_days
+        judged = materialize(with_status(batch).withColumn("status", or_fault("untimely", ~timely)))
+        accepted = judged.where(is_ok())
         arrivals = Arrivals(store, valid_deliveries(accepted), rules)
-        loaded = accepted.agg(utc_day(F.max("loaded_at")).alias("load_day"), F.count("*").alias("n_rows"))
-        loaded = loaded.where("n_rows > 0")
-        horizon = shift_day(oldest_open_day(store.partitions(LOAD_DAYS) + partition_values(loaded, "load_day")), -rules.lookback_days)
         changes.append(LIVE_PAIRS, arrivals.new_pairs())
-        changes.append(SET_ASIDE, judged.where(F.col("status") != OK))
-        changes.append(LOAD_DAYS, loaded)
+        changes.append(SET_ASIDE, judged.where(~is_ok()))
+
+        watermark = max(watermark, accepted.agg(utc_day(F.max("loaded_at"))).first()[0] or date.min)
+        horizon = shift_day(watermark, -max_late_days - rules.lookback_days)
+        changes.set_watermark(str(watermark))
         changes.drop(ARTICLES, [kept for kept in store.partitions(ARTICLES) if as_day(kept) < horizon])
         changes.append(ARTICLES, arrivals.new.where(F.col("dt") >= day_literal(horizon)))
 
@@ -84,14 +81,15 @@ def count_repeats(deliveries: DataFrame, root: str, rules: ArticleRules = ARTICL
         arrivals = Arrivals(store, batch, rules)
         repeats = arrivals.new_repeats()
         gains = union_all([arrivals.new.withColumn("n_articles", F.lit(1)), repeats.withColumn("n_repeats", F.lit(1))])
+        days = partition_values(gains, "dt")
         totals = (
-            union_all([gains, store.read(DAILY_COUNTS, partition_values(gains, "dt"))])
+            union_all([gains, store.read(DAILY_COUNTS, days)])
             .groupBy("dt", "account_id")
             .agg(F.sum("n_articles").alias("n_articles"), F.sum("n_repeats").alias("n_repeats"))
         )
         changes.append(ARTICLES, arrivals.new)
         changes.append(REPEATS, repeats)
-        changes.overwrite(DAILY_COUNTS, totals.fillna(0))
+        changes.replace(DAILY_COUNTS, totals.fillna(0), days)
 
     return into_store(valid_deliveries(deliveries), root, apply)
 
@@ -128,6 +126,31 @@ def watch_buckets(
     return into_store(valid_deliveries(deliveries), root, apply)
 
 
+def watch_bursts(deliveries: DataFrame, root: str, min_deliveries: int = 10, disorder: str = "1 hour") -> DataStreamWriter:
+    """Keep in ``bursts`` each fingerprint delivered at least that often within one UTC load day.
+
+    This needs no join, so it can run every few seconds and reports a mass mailing while it is under
+    way. Deliveries must come in ``loaded_at`` order to within ``disorder``; a day's counts leave
+    the state store once the watermark has passed it.
+    """
+    counts = (
+        valid_deliveries(deliveries)
+        .withWatermark("loaded_at", disorder)
+        .groupBy(F.window("loaded_at", "1 day"), "simhash")
+        .agg(
+            F.count("*").alias("n_deliveries"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+    )
+    bursts = counts.where(F.col("n_deliveries") >= min_deliveries).withColumn("load_day", utc_day("window.start"))
+
+    def apply(batch: DataFrame, store: Store, changes: Changes) -> None:
+        changes.upsert(BURSTS, batch, ["load_day", "simhash"])
+
+    return into_store(bursts, root, apply).outputMode("update")
+
+
 def tally_reported_hits(deliveries: DataFrame, reports: DataFrame, root: str, rules: ArticleRules = ARTICLE_RULES) -> DataStreamWriter:
     """Keep in ``tallies``, for each of a fixed set of reports, how far its article has spread.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from nearkin.functions.days import format_day
-from nearkin.functions.labels import OK
+from nearkin.functions.labels import is_ok, or_fault
 from nearkin.jobs.article_updates import ARTICLES
 from nearkin.operators.articles.fingerprints import ARTICLE
 from nearkin.operators.articles.posts import fingerprint_posts, with_post_status
@@ -17,8 +17,8 @@ from nearkin.plans.scratch import materialize
 from nearkin.sources import files
 from nearkin.sources.lines import parse_fingerprint_lines
 from nearkin.sources.reports import article_line
-from nearkin.sources.store import Changes, Store, Table
-from nearkin.sources.tables import partition_values
+from nearkin.sources.store import Changes, Store
+from nearkin.sources.tables import Table, partition_values
 from nearkin.streaming.batches import into_store
 
 REJECTED_LINES = Table("rejected_lines", "partition_dt string, line string, status string", "status")
@@ -37,9 +37,8 @@ def ingest_fingerprint_lines(lines: DataFrame, root: str) -> DataStreamWriter:
 
     def apply(batch: DataFrame, store: Store, changes: Changes) -> None:
         parsed = materialize(batch)
-        accepted = F.col("status") == OK
-        changes.append(ARTICLES, unseen(store, ARTICLES, parsed.where(accepted), ARTICLE))
-        changes.append(REJECTED_LINES, parsed.where(~accepted))
+        changes.append(ARTICLES, unseen(store, ARTICLES, parsed.where(is_ok()), ARTICLE))
+        changes.append(REJECTED_LINES, parsed.where(~is_ok()))
 
     return into_store(parse_fingerprint_lines(lines), root, apply)
 
@@ -52,18 +51,18 @@ def feed_daily_folders(posts: DataFrame, root: str, folders_dir: str) -> DataStr
     """
 
     def apply(batch: DataFrame, store: Store, changes: Changes) -> None:
-        unwritable = (F.col("status") == OK) & F.col("account_id").rlike(r"[\t\r\n]")
-        judged = with_post_status(fingerprint_posts(batch))
-        judged = materialize(judged.withColumn("status", F.when(unwritable, "bad_account").otherwise(F.col("status"))))
-        accepted = F.col("status") == OK
-        new = materialize(unseen(store, POST_LINES, judged.where(accepted).withColumn("line", article_line()), ["post_id"]))
-        staged = new.select("line", format_day("dt").alias("dt")).hint("rebalance", "dt").write.partitionBy("dt")
-        staged.mode("overwrite").option("partitionOverwriteMode", "static").text(f"{root}/staged/{store.version + 1}")
+        status = or_fault("bad_account", F.col("account_id").rlike(r"[\t\r\n]"))
+        judged = materialize(with_post_status(fingerprint_posts(batch)).withColumn("status", status))
+        lines = judged.where(is_ok()).withColumn("line", article_line())
+        new = materialize(unseen(store, POST_LINES, lines, ["post_id"]))
+        by_day = new.select("line", format_day("dt").alias("dt")).hint("rebalance", "dt").write.partitionBy("dt")
+        next_staged = f"{root}/staged/{store.latest.version + 1}"
+        by_day.mode("overwrite").option("partitionOverwriteMode", "static").text(next_staged)
         changes.append(POST_LINES, new)
-        changes.append(REJECTED_POSTS, judged.where(~accepted))
+        changes.append(REJECTED_POSTS, judged.where(~is_ok()))
 
     def move_staged(store: Store) -> None:
-        staged = f"{root}/staged/{store.version}"
+        staged = f"{root}/staged/{store.latest.version}"
         for day in files.list_names(store.spark, staged):
             for name in files.list_names(store.spark, f"{staged}/{day}"):
                 files.move(store.spark, f"{staged}/{day}/{name}", f"{folders_dir}/{day}/{name}")

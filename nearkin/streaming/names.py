@@ -15,7 +15,8 @@ from nearkin.operators.names.matching import alike_in_block, with_traits
 from nearkin.operators.names.members import MEMBER, capped_members, clean_accounts
 from nearkin.plans.scratch import materialize
 from nearkin.rules import NAME_RULES, NameRules
-from nearkin.sources.store import Changes, Store, Table
+from nearkin.sources.store import Changes, Store
+from nearkin.sources.tables import Table
 from nearkin.streaming.batches import into_store
 
 CURRENT_NICKNAMES = Table(

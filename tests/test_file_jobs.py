@@ -80,7 +80,8 @@ def test_report_lines_stay_whole_when_blocks_span_many_tasks(spark, configure, o
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     sizes = {"a,b": 2, "big": 900, "(北)": 3, "zzz": 300}
     members = [(key, f"id{n}", f"名:{n % 7})") for key, size in sizes.items() for n in range(size)]
-    outline = reports.write_block_report(frame(spark, members, "block_key string, account_id string, name string"), str(output))
+    rows = frame(spark, members, "block_key string, account_id string, name string")
+    outline = reports.write_block_report(rows, str(output), "r1")
     (report,) = data_files(output)
     *written, rest = report.read_bytes().split(b"\n")
     assert rest == b""
@@ -92,7 +93,7 @@ def test_report_lines_stay_whole_when_blocks_span_many_tasks(spark, configure, o
 
 def test_pair_lines_go_to_at_most_fifty_files(spark, configure, output):
     configure({"spark.sql.files.minPartitionNum": "60"})
-    reports.write_lines(spark.range(0, 120, 1, 60), F.expr("string(id)"), str(output))
+    reports.write_lines(spark.range(0, 120, 1, 60), F.expr("string(id)"), str(output), "r1")
     assert len(data_files(output)) <= 50
     assert len(text_lines(output)) == 120
 

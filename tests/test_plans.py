@@ -57,7 +57,7 @@ def test_large_copy_groups_expand_whole_and_over_several_tasks(spark, configure)
     configure(KEEP_PARTITIONS)
     rows = [("hot", number) for number in range(60)] + [("cold", 60)]
     copies = CopyGroups(frame(spark, rows, "key string, number int"), ["key"], shard_rows=5)
-    pairs = copies.expand_both(frame(spark, [("hot", "hot"), ("hot", "cold")], "key_1 string, key_2 string"))
+    pairs = copies.expand(frame(spark, [("hot", "hot"), ("hot", "cold")], "key_1 string, key_2 string"), 1, 2)
     assert_rows(pairs.select("number_1", "number_2"), [(one, other) for one in range(60) for other in range(61)])
     assert pairs.select(F.spark_partition_id()).distinct().count() > 3
 

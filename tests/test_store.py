@@ -3,7 +3,8 @@ from datetime import date
 import pytest
 
 from nearkin.sources import store as store_module
-from nearkin.sources.store import Store, Table
+from nearkin.sources.store import Store
+from nearkin.sources.tables import Table
 from tests.helpers import assert_rows, frame
 
 COUNTS = Table("counts", "dt date, key string, n int", "dt")
@@ -45,7 +46,7 @@ def test_a_failure_before_the_commit_changes_no_table(spark, store):
     for view in (store, Store(spark, store.root)):
         assert_rows(view.read(COUNTS), FIRST_ROWS)
         assert view.read(NOTES).isEmpty()
-        assert view.position == 1
+        assert view.latest.position == 1
 
 
 def test_a_writer_with_an_outdated_view_cannot_commit(spark, store):

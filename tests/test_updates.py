@@ -58,9 +58,9 @@ def test_crossing_the_cap_adds_and_removes_the_pairs_of_unchanged_accounts(spark
     expected = [(*coffee, "added"), ("tea", "a", "teahouse", "b", "teahouses", 1, "removed")]
     assert_rows(account_updates.refresh_name_pairs(store, feed, rules), expected)
     assert_rows(store.read(account_updates.NAME_PAIRS).drop("shard"), [coffee, ("jui", "f", "juicebar", "g", "juicebar", 0)])
-    version = store.version
+    version = store.latest.version
     assert account_updates.refresh_name_pairs(store, feed, rules).isEmpty()
-    assert store.version == version
+    assert store.latest.version == version
 
 
 def test_a_late_original_adds_pairs_to_its_copies_days_and_no_others(spark, store):
@@ -71,9 +71,9 @@ def test_a_late_original_adds_pairs_to_its_copies_days_and_no_others(spark, stor
     article_updates.merge_pairs(store, deliveries(spark, late), published_before=DAY + timedelta(2))
     assert_rows(store.read(PAIRS), [(*stored[1], *stored[2], 0, "stored"), (*stored[0], *late[0], 1, "late")])
     assert store.folders(PAIRS, [str(DAY + timedelta(1))]) == published
-    version = store.version
+    version = store.latest.version
     article_updates.merge_pairs(store, deliveries(spark, late), published_before=DAY + timedelta(2))
-    assert store.version == version
+    assert store.latest.version == version
 
 
 def test_monthly_counts_survive_a_stop_and_a_replay(spark, store, monkeypatch):
@@ -105,7 +105,7 @@ def test_rolling_the_band_index_equals_building_it_afresh(spark, store, tmp_path
     assert str(DAY - timedelta(6)) in store.partitions(BAND_INDEX)
     for _ in range(2):
         article_updates.roll_band_index(store, rows, next_day)
-    assert store.version == 2
+    assert store.latest.version == 2
     assert store.partitions(BAND_INDEX) == afresh.partitions(BAND_INDEX)
     assert bag(store.read(BAND_INDEX).drop("indexed_on")) == bag(afresh.read(BAND_INDEX).drop("indexed_on"))
     with pytest.raises(ValueError, match="already at"):
