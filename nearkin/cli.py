@@ -8,13 +8,13 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
+from nearkin.filesystem import folder_name
 from nearkin.functions.days import as_day
 from nearkin.jobs import articles, loading, names, repost_tables
 from nearkin.rules import ArticleRules, NameRules
 from nearkin.session import build_session
 from nearkin.sources import lines
 from nearkin.sources.catalog import SCHEMAS
-from nearkin.sources.files import folder_name
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
 

@@ -20,7 +20,8 @@ from nearkin.sources.tables import Table, partition_values
 
 ACCOUNTS = Table(
     "accounts",
-    "account_id string, nickname string, closed boolean, change_id bigint, changed_at timestamp, in_dump boolean, shard int",
+    "account_id string, nickname string, closed boolean, change_id bigint, changed_at timestamp,"
+    " in_dump boolean, shard int",
     "shard",
 )
 NAME_PAIRS = Table(
@@ -34,7 +35,9 @@ PAIR = ["block_key", *NAME_PAIR]
 def store_accounts(store: Store, dump: DataFrame) -> None:
     """Make a dump of ``account_id`` and ``nickname`` the stored account table."""
     rows = with_trimmed_ids(dump).select("account_id", "nickname").distinct()
-    rows = rows.selectExpr("*", "false AS closed", "bigint(NULL) AS change_id", "timestamp(NULL) AS changed_at", "true AS in_dump")
+    rows = rows.selectExpr(
+        "*", "false AS closed", "bigint(NULL) AS change_id", "timestamp(NULL) AS changed_at", "true AS in_dump"
+    )
     with store.commit() as changes:
         changes.replace(ACCOUNTS, rows.withColumn("shard", store.shard_of("account_id")), store.partitions(ACCOUNTS))
 
@@ -59,9 +62,15 @@ def _newer_rows(store: Store, feed: DataFrame) -> DataFrame:
         store.read(ACCOUNTS, partition_values(latest, "shard"))
         .join(latest, "account_id", "left_semi")
         .groupBy("account_id")
-        .agg(F.max("changed_at").alias("stored_at"), F.max("change_id").alias("stored_id"), F.max("in_dump").alias("in_dump"))
+        .agg(
+            F.max("changed_at").alias("stored_at"),
+            F.max("change_id").alias("stored_id"),
+            F.max("in_dump").alias("in_dump"),
+        )
+    )
+    newer = latest.join(stored, "account_id", "left").where(
+        "stored_id IS NULL OR (changed_at, change_id) > (stored_at, stored_id)"
     )
-    newer = latest.join(stored, "account_id", "left").where("stored_id IS NULL OR (changed_at, change_id) > (stored_at, stored_id)")
     return newer.fillna({"in_dump": False}).select(*ACCOUNTS.columns)
 
 
@@ -69,7 +78,9 @@ def store_name_pairs(store: Store, rules: NameRules = NAME_RULES) -> None:
     """Compute and store the look-alike pairs of all stored accounts."""
     pairs = similar_names(distinct_members(open_accounts(store), rules), rules)
     with store.commit() as changes:
-        changes.replace(NAME_PAIRS, pairs.withColumn("shard", store.shard_of("block_key")), store.partitions(NAME_PAIRS))
+        changes.replace(
+            NAME_PAIRS, pairs.withColumn("shard", store.shard_of("block_key")), store.partitions(NAME_PAIRS)
+        )
 
 
 def refresh_name_pairs(store: Store, feed: DataFrame, rules: NameRules = NAME_RULES) -> DataFrame:
@@ -86,7 +97,9 @@ def refresh_name_pairs(store: Store, feed: DataFrame, rules: NameRules = NAME_RU
     blocks = materialize(blocks.withColumn("shard", store.shard_of("block_key")))
 
     after = before.join(updates, "account_id", "left_anti").unionByName(entering)
-    members = materialize(clean_accounts(after, rules).join(blocks, "block_key", "left_semi").select(*MEMBER).distinct())
+    members = materialize(
+        clean_accounts(after, rules).join(blocks, "block_key", "left_semi").select(*MEMBER).distinct()
+    )
     new_pairs = materialize(similar_names(members, rules).withColumn("shard", store.shard_of("block_key")))
     stored_pairs = store.read(NAME_PAIRS, partition_values(blocks, "shard"))
     old_pairs = stored_pairs.join(blocks, "block_key", "left_semi")

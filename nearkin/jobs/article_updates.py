@@ -12,8 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.functions.days import as_day, day_literal, day_start, month_of, shift_day, window_days
-from nearkin.operators.articles.fingerprints import ARTICLE, ARTICLE_SCHEMA, BUCKET, band_entries, distinct_articles, in_window
-from nearkin.operators.articles.matching import ARTICLE_PAIR, ARTICLE_PAIR_SCHEMA, GROUP, expand_pairs, link_fresh_groups
+from nearkin.operators.articles.fingerprints import (
+    ARTICLE,
+    ARTICLE_SCHEMA,
+    BUCKET,
+    band_entries,
+    distinct_articles,
+    in_window,
+)
+from nearkin.operators.articles.matching import (
+    ARTICLE_PAIR,
+    ARTICLE_PAIR_SCHEMA,
+    GROUP,
+    expand_pairs,
+    link_fresh_groups,
+)
 from nearkin.operators.articles.repeats import repeated_groups
 from nearkin.plans.frames import union_all
 from nearkin.plans.scratch import materialize
@@ -25,7 +38,9 @@ from nearkin.sources.tables import Table, partition_values
 ARTICLES = Table("articles", ARTICLE_SCHEMA, "dt")
 REPEATS = Table("repeats", ARTICLE_SCHEMA, "dt")
 PAIRS = Table("pairs", f"{ARTICLE_PAIR_SCHEMA}, origin string", "dt_1")
-MONTHLY_REPEATS = Table("repeat_counts_monthly", "month string, account_id string, n_repeats bigint, last_batch int", "month")
+MONTHLY_REPEATS = Table(
+    "repeat_counts_monthly", "month string, account_id string, n_repeats bigint, last_batch int", "month"
+)
 BAND_INDEX = Table("band_index", f"{ARTICLE_SCHEMA}, band int, band_value int, indexed_on date", "dt")
 
 # A batch this small leaves most band buckets untouched, so it pays to skip their stored articles

@@ -23,7 +23,9 @@ from nearkin.sources.reports import article_pair_line, write_lines
 from nearkin.sources.tables import read_partitions, write_partitioned
 
 
-def read_window(spark: SparkSession, input_dir: str, run_day: date | str, rules: ArticleRules = ARTICLE_RULES) -> DataFrame:
+def read_window(
+    spark: SparkSession, input_dir: str, run_day: date | str, rules: ArticleRules = ARTICLE_RULES
+) -> DataFrame:
     """The lines of the run day's folder and those of its lookback. No other folder is read."""
     return read_daily_folders(spark, input_dir, window_days(run_day, rules.lookback_days))
 
@@ -47,14 +49,21 @@ def check_window(lines: DataFrame, run_day: date | str, rules: ArticleRules = AR
     return report.select(folder_day.alias("folder_day"), (F.col("n_lines") == 0).alias("missing"), *counts.columns[1:])
 
 
-def pairs_of_day(spark: SparkSession, input_dir: str, run_day: date | str, rules: ArticleRules = ARTICLE_RULES) -> DataFrame:
+def pairs_of_day(
+    spark: SparkSession, input_dir: str, run_day: date | str, rules: ArticleRules = ARTICLE_RULES
+) -> DataFrame:
     """The pairs of one run."""
     articles = distinct_articles(split_fingerprint_lines(read_window(spark, input_dir, run_day, rules)))
     return match_fresh(articles.withColumn("fresh", F.col("dt") == day_literal(run_day)), rules, any_lag=True)
 
 
 def run_article_job(
-    spark: SparkSession, input_dir: str, output_dir: str, run_day: date | str, run_id: str, rules: ArticleRules = ARTICLE_RULES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    run_day: date | str,
+    run_id: str,
+    rules: ArticleRules = ARTICLE_RULES,
 ) -> DataFrame:
     """Publish a day's pairs as text under ``dt=<run day>/<run id>``, and return them with their ``line``.
 
@@ -110,4 +119,6 @@ def backfill(
     first, last = as_day(first_day), as_day(last_day)
     needed = deliveries.where(F.col("dt").between(day_text(shift_day(first, -rules.lookback_days)), day_text(last)))
     pairs = match_history(distinct_articles(needed), rules).where(F.col("dt_1") >= day_literal(first))
-    return write_partitioned(pairs, output_dir, "article_pairs", "dt_1", covers=lambda day: first <= as_day(day) <= last)
+    return write_partitioned(
+        pairs, output_dir, "article_pairs", "dt_1", covers=lambda day: first <= as_day(day) <= last
+    )

@@ -37,7 +37,9 @@ def read_members(spark: SparkSession, input_dir: str, rules: NameRules = NAME_RU
     return materialize(distinct_members(accounts, rules))
 
 
-def publish_oversized_blocks(members: DataFrame, output_dir: str, run_id: str, rules: NameRules = NAME_RULES) -> DataFrame:
+def publish_oversized_blocks(
+    members: DataFrame, output_dir: str, run_id: str, rules: NameRules = NAME_RULES
+) -> DataFrame:
     """Write the report of the blocks too common to compare, and return their members."""
     oversized = oversized_members(members, rules)
     write_block_report(oversized, f"{output_dir}/oversized_blocks", run_id)

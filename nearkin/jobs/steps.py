@@ -8,8 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from nearkin import filesystem
 from nearkin.plans.scratch import scratch_scope
-from nearkin.sources import files
 
 STEPS_AT_ONCE = 4
 
@@ -27,7 +27,7 @@ class Progress:
 
     def finished(self) -> list[str]:
         """The names of the finished steps."""
-        return files.list_names(self.spark, self.folder)
+        return filesystem.list_names(self.spark, self.folder)
 
     def run(self, steps: Mapping[str, Callable[[], object]], at_once: int = STEPS_AT_ONCE) -> list[str]:
         """Run the steps that have not finished and return their names. A failure is raised."""
@@ -37,7 +37,7 @@ class Progress:
         def run_step(name: str) -> None:
             with scratch_scope(self.spark):
                 steps[name]()
-            files.create_text(self.spark, self.folder, name)
+            filesystem.create_text(self.spark, self.folder, name)
 
         with ThreadPoolExecutor(at_once) as pool:
             attempts = [pool.submit(inheritable_thread_target(self.spark)(run_step), name) for name in pending]

@@ -36,7 +36,9 @@ def score_accounts(model: PipelineModel, scorecards: DataFrame) -> DataFrame:
     return with_score(model, with_behaviour_features(scorecards)).select("account_id", "score")
 
 
-def train_abuse_model(scorecards: DataFrame, reviews: DataFrame, held_out_from: date | str, output_dir: str) -> Training:
+def train_abuse_model(
+    scorecards: DataFrame, reviews: DataFrame, held_out_from: date | str, output_dir: str
+) -> Training:
     """Learn from the accounts last judged before a day, save the model, and write all ``scores``.
 
     An account's ``role`` is ``train``, ``test`` if its last verdict is from that day on, or ``unreviewed``.

@@ -12,7 +12,9 @@ PRIOR_DAYS = 1
 PRIOR_ARTICLES = 2
 
 
-def anomaly_scores(activity: DataFrame, history_days: int = 28, min_active_days: int = 3, threshold: float = 3.0) -> DataFrame:
+def anomaly_scores(
+    activity: DataFrame, history_days: int = 28, min_active_days: int = 3, threshold: float = 3.0
+) -> DataFrame:
     """Score each of an account's active days against its active days in the weeks before.
 
     ``volume_score`` compares the day's articles with the account's ``usual_articles`` per active
@@ -38,7 +40,9 @@ def anomaly_scores(activity: DataFrame, history_days: int = 28, min_active_days:
     judged = F.col("past_articles") + PRIOR_ARTICLES
     copied = F.col("past_repeats") + PRIOR_ARTICLES * typical_share
     volume = _deviance(articles, F.lit(1), sent, days) / F.col("dispersion")
-    copying = _deviance(repeats, articles, copied, judged) + _deviance(articles - repeats, articles, judged - copied, judged)
+    copying = _deviance(repeats, articles, copied, judged) + _deviance(
+        articles - repeats, articles, judged - copied, judged
+    )
     scored = learned.select(
         "account_id",
         "dt",

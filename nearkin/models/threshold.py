@@ -30,5 +30,7 @@ def fit_threshold(reviews: DataFrame, fingerprints: DataFrame) -> DataFrame:
         F.sum("others").over(flagged).alias("false_pos"),
         (F.sum("copies").over(rest) - F.col("copies")).alias("false_neg"),
     )
-    scored = errors.withColumn("f1", F.expr("coalesce(try_divide(2 * true_pos, 2 * true_pos + false_pos + false_neg), 0D)"))
+    scored = errors.withColumn(
+        "f1", F.expr("coalesce(try_divide(2 * true_pos, 2 * true_pos + false_pos + false_neg), 0D)")
+    )
     return scored.withColumn("chosen", F.row_number().over(Window.orderBy(F.desc("f1"), "threshold")) == 1)

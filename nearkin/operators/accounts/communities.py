@@ -10,7 +10,6 @@ from nearkin.operators.graphs.communities import bounded_communities
 from nearkin.operators.graphs.network import EDGE
 from nearkin.plans.frames import as_side, both_ways, shuffle_partitions
 from nearkin.plans.scratch import materialize
-from nearkin.plans.skew import attach
 
 
 def sharing_weights(contacts: Contacts) -> DataFrame:

@@ -3,8 +3,7 @@
 A *crowd* is a copy group with very many senders. They all match each other and the senders of every
 linked group, and listing that takes the square of the crowd's size. Links that touch a crowd are
 therefore kept between *pools* of accounts: a crowd's own senders are one pool, and all who sent a
-rarer variant of it on one day are another. Accounts in exactly the same pools form a *cohort*, and
-cohorts are paired in their place. Only the links between small groups become pairs of accounts.
+rarer variant of it on one day are another. Only links between small groups become pairs of accounts.
 """
 
 from __future__ import annotations
@@ -16,10 +15,10 @@ from pyspark.sql import functions as F
 
 from nearkin.operators.articles.fingerprints import ARTICLE
 from nearkin.operators.articles.matching import group_articles, link_groups
-from nearkin.operators.graphs.network import COHORT_EDGE, EDGE, Cohorts, Network, Pools
-from nearkin.plans.frames import as_side, both_ways, shuffle_partitions
+from nearkin.operators.graphs.network import COHORT_EDGE, EDGE, POOL_EDGE, Cohorts, Network, Pools
+from nearkin.plans.frames import both_ways
 from nearkin.plans.scratch import materialize
-from nearkin.plans.skew import CopyGroups, attach
+from nearkin.plans.skew import CopyGroups
 from nearkin.rules import ARTICLE_RULES, ArticleRules
 
 CROWD_SIZE = 100
@@ -68,41 +67,21 @@ class Contacts:
         edges = distinct_edges(self.pairs, EDGE)
         if self.pools is None:
             return Network(edges)
-        members = _cohort_members(self.pools)
-        places = self.pools.members.join(members.where("node = cohort"), "node").select("pool", "cohort", "size")
-        places = materialize(places)
-        met = (
-            self.pools.links.join(as_side(places, 1), "pool_1")
-            .repartition(shuffle_partitions(places), "cohort_1")
-            .join(as_side(places, 2), "pool_2")
-            .where("cohort_1 <> cohort_2 OR size_1 > 1")
-        )
-        return _without_overlap(edges, Cohorts(members, distinct_edges(met, COHORT_EDGE)))
+        pools = Pools(self.pools.members, distinct_edges(self.pools.links, POOL_EDGE))
+        return Network.without_overlap(edges, pools.as_cohorts())
 
 
 def _pools(copies: CopyGroups, links: DataFrame, crowd_size: int) -> Pools:
+    """A crowd's pool is named by its hash and day; a small group's by the crowd it links to and its own day."""
     for own, other in ((1, 2), (2, 1)):
-        crowd, fringe = f"xxhash64(simhash_{own}, dt_{own})", f"xxhash64(simhash_{other}, dt_{other}, dt_{own})"
+        crowd = f"xxhash64(simhash_{own}, dt_{own})"
+        fringe = f"xxhash64(simhash_{other}, dt_{other}, dt_{own})"
         links = links.withColumn(f"pool_{own}", F.expr(f"if(n_copies_{own} > {crowd_size}, {crowd}, {fringe})"))
     groups = materialize(both_ways(links).select("simhash_1", "dt_1", "pool_1").distinct())
     members = copies.expand(groups, 1).groupBy("account_id_1", "pool_1").count().toDF("node", "pool", "weight")
     return Pools(materialize(members), materialize(links.select("pool_1", "dt_1", "pool_2", "dt_2").distinct()))
 
 
-def _cohort_members(pools: Pools) -> DataFrame:
-    """Group the accounts by a 128-bit digest of their pools, which needs no list per account."""
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "pool")) for seed in (1, 2)))
-    signed = materialize(pools.members.groupBy("node").agg(digest.alias("digest")))
-    cohorts = signed.groupBy("digest").agg(F.min("node").alias("cohort"), F.count("*").alias("size"))
-    return materialize(attach(signed, cohorts, ["digest"]).drop("digest"))
-
-
-def _without_overlap(edges: DataFrame, cohorts: Cohorts) -> Network:
-    """A network of these edges and cohorts, less the listed edges that the cohorts already imply."""
-    uncovered = cohorts.label_ends(edges).join(cohorts.edges, cohorts.edges.columns, "left_anti")
-    return Network(materialize(uncovered.select(*edges.columns)), cohorts)
-
-
 def repeated_contacts(contacts: Contacts, min_days: int) -> Network:
     """The network of accounts with same-day matches on at least that many different days."""
     daily = contacts.network({"dt": F.col("dt_1")}, where=F.col("dt_1") == F.col("dt_2"))
@@ -113,4 +92,4 @@ def repeated_contacts(contacts: Contacts, min_days: int) -> Network:
     combined = daily.cohorts.label_ends(listed).join(wholesale, COHORT_EDGE, "left")
     edges = combined.where(f"n_days + coalesce(n_crowd_days, 0) >= {min_days}").select(*EDGE)
     tied = wholesale.where(F.col("n_crowd_days") >= min_days).select(*COHORT_EDGE)
-    return _without_overlap(edges, Cohorts(daily.cohorts.members, tied))
+    return Network.without_overlap(edges, Cohorts(daily.cohorts.members, tied))

@@ -38,7 +38,9 @@ def ring_network(articles: DataFrame, rules: ArticleRules = ARTICLE_RULES, min_d
 def _with_group(nodes: DataFrame, edges: DataFrame, kind: str, *totals: Column) -> DataFrame:
     """Add each node's ``<kind>_id`` (its component's smallest node), ``<kind>_size`` and further totals."""
     placed = materialize(nodes.join(connected_components(edges), "node"))
-    groups = placed.groupBy("component").agg(F.min("node").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"), *totals)
+    groups = placed.groupBy("component").agg(
+        F.min("node").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"), *totals
+    )
     return attach(placed, groups, ["component"]).withColumnRenamed("node", "account_id")
 
 

@@ -13,7 +13,7 @@ from functools import reduce
 from itertools import combinations
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearkin.functions.days import utc_day
@@ -74,7 +74,9 @@ def candidate_counts(articles: DataFrame, run_day: date | str, rules: ArticleRul
         for size in range(1, rules.bands + 1)
         for chosen in combinations(band_masks(rules.bands), size)
     )
-    entries = window.selectExpr("*", f"inline(array({terms})) AS (mask, sign)").selectExpr("*", "simhash & mask AS bits")
+    entries = window.selectExpr(
+        "*", f"inline(array({terms})) AS (mask, sign)"
+    ).selectExpr("*", "simhash & mask AS bits")
     sizes = entries.groupBy("mask", "bits").agg(F.count_if("fresh").alias("n_fresh"), F.count("*").alias("n_all"))
     return (
         attach(entries.where("fresh"), sizes.where("n_fresh > 0 AND n_all > 1"), ["mask", "bits"])

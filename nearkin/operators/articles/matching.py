@@ -8,7 +8,7 @@ million times is expanded into pairs only by a caller who asks for the pairs the
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -42,7 +42,9 @@ def _period(rules: ArticleRules, days_later: int = 0) -> Column:
     return F.expr(f"floor((unix_date(dt) + {days_later}) / {LOOKBACKS_PER_PERIOD * rules.lookback_days + 1})")
 
 
-def link_groups(groups: DataFrame, rules: ArticleRules = ARTICLE_RULES, limits: BucketLimits = HASH_LIMITS) -> DataFrame:
+def link_groups(
+    groups: DataFrame, rules: ArticleRules = ARTICLE_RULES, limits: BucketLimits = HASH_LIMITS
+) -> DataFrame:
     """Link every two matching groups, over all days.
 
     Each link comes once, the later group as side 1, with both sides' ``n_copies``. A group of

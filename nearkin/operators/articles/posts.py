@@ -26,10 +26,14 @@ def fingerprint_posts(posts: DataFrame) -> DataFrame:
     """
     post = ["post_id", "account_id", "sent_at", "n_features"]
     tokenized = with_computed(posts, {"words": distinct_words("body")})
-    words = tokenized.withColumn("n_features", F.array_size("words")).select(*post, F.explode_outer("words").alias("word"))
+    words = tokenized.withColumn("n_features", F.array_size("words")).select(
+        *post, F.explode_outer("words").alias("word")
+    )
     features = with_computed(words, {"bits": F.expr("bigint(conv(left(md5(word), 16), 16, -10))")})
     votes = features.groupBy(*post).agg(
-        F.count("bits").alias("n_votes"), *(F.expr(f"sum((bits >>> {bit}) & 1) AS bit{bit}") for bit in range(HASH_BITS))
+        F.count("bits").alias("n_votes"), *(
+            F.expr(f"sum((bits >>> {bit}) & 1) AS bit{bit}") for bit in range(HASH_BITS)
+        )
     )
     majorities = ", ".join(f"int(2 * bit{bit} > n_votes)" for bit in reversed(range(HASH_BITS)))
     simhash = F.expr(f"bigint(conv(concat({majorities}), 2, -10))")
@@ -76,7 +80,11 @@ def compare_texts(pairs: DataFrame, posts: DataFrame) -> DataFrame:
         .join(as_side(word_sets, 2), "text_2")
         .withColumn("n_shared", F.size(F.array_intersect("words_1", "words_2")))
         .selectExpr(
-            "text_1", "text_2", "n_shared", "size(words_1) - n_shared AS n_added", "size(words_2) - n_shared AS n_removed"
+            "text_1",
+            "text_2",
+            "n_shared",
+            "size(words_1) - n_shared AS n_added",
+            "size(words_2) - n_shared AS n_removed",
         )
     )
     return labelled.join(overlaps, ["text_1", "text_2"]).selectExpr(

@@ -41,7 +41,10 @@ def daily_distincts(deliveries: DataFrame) -> DataFrame:
         .groupBy(F.date_add("dt", "age").alias("dt"))
         .agg(
             F.expr("sum(n_rows) FILTER (WHERE age = 0) AS n_rows"),
-            *(F.expr(f"hll_sketch_estimate(hll_union_agg({name}) FILTER (WHERE age = 0)) AS est_{name}") for name in sketches),
+            *(
+                F.expr(f"hll_sketch_estimate(hll_union_agg({name}) FILTER (WHERE age = 0)) AS est_{name}")
+                for name in sketches
+            ),
             *(F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS est_{name}_7d") for name in sketches),
         )
         .where("n_rows IS NOT NULL")

@@ -30,7 +30,9 @@ def core_numbers(network: Network, frontier_edges: int = FRONTIER_EDGES) -> Data
     while not state.where("fell").isEmpty():
         frontier = _neighbours_of(network, state.where("fell")) if use_frontier else None
         revised = state.join(_supported_cores(network, state.select("node", "core"), frontier), "node", "left")
-        state = materialize(revised.selectExpr("node", "degree", "least(core, supported) AS core", "supported < core AS fell"))
+        state = materialize(
+            revised.selectExpr("node", "degree", "least(core, supported) AS core", "supported < core AS fell")
+        )
     return state.drop("fell")
 
 
@@ -53,11 +55,17 @@ def _supported_cores(network: Network, cores: DataFrame, frontier: DataFrame | N
 
 
 def triangle_counts(network: Network) -> DataFrame:
-    """Each node's ``degree`` and ``n_triangles``, the pairs of its neighbours that are neighbours too."""
+    """Each node's ``degree`` and ``n_triangles``, the pairs of its neighbours that are neighbours too.
+
+    Triangles are counted by how many of their sides run between cohorts. Each kind yields rows of
+    ``node`` and ``twice``, the number of ordered pairs of other corners.
+    """
     degrees = materialize(network.degrees())
     corners = [_listed_triangles(network.edges, degrees)]
     if network.cohorts:
-        corners += _triangles_with_cohorts(network.edges, network.cohorts)
+        listed = materialize(network.cohorts.label_ends(network.edges))
+        corners.append(_with_one_cohort_side(listed, network.cohorts))
+        corners.append(_with_two_or_three_cohort_sides(listed, network.cohorts))
     counts = union_all(corners).groupBy("node").agg(F.expr("sum(twice) div 2 AS n_triangles"))
     return degrees.join(counts, "node", "left").fillna(0)
 
@@ -76,44 +84,39 @@ def _listed_triangles(edges: DataFrame, degrees: DataFrame) -> DataFrame:
     return closed.selectExpr("explode(array(corner, node_1, node_2)) AS node", "2L AS twice")
 
 
-def _triangles_with_cohorts(edges: DataFrame, cohorts: Cohorts) -> list[DataFrame]:
-    """Twice each node's number of triangles with one, two or three sides between cohorts.
-
-    Nodes of one cohort are interchangeable on those sides, so the counts are products of sizes.
-    """
-    listed = materialize(cohorts.label_ends(edges))
-    reached = listed.where("cohort_2 IS NOT NULL").groupBy("node_1", F.col("cohort_2").alias("cohort")).count()
-    reached = materialize(reached.toDF("node", "cohort", "n"))
-
-    # One cohort side. ``closing`` counts a node's other listed neighbours that adjoin a given one.
+def _with_one_cohort_side(listed: DataFrame, cohorts: Cohorts) -> DataFrame:
+    """Corner counts of the triangles in which two listed edges are closed by an edge between cohorts."""
+    per_cohort = materialize(listed.where("cohort_2 IS NOT NULL").groupBy("node_1", "cohort_2").count())
+    # For a node and its ``n`` listed neighbours in one cohort: its other listed neighbours adjoining each.
     closing = materialize(
-        reached.toDF("node", "cohort_1", "n")
+        per_cohort.toDF("node", "cohort_1", "n")
         .join(cohorts.edges, "cohort_1")
-        .join(reached.toDF("node", "cohort_2", "n_2"), ["node", "cohort_2"])
+        .join(per_cohort.toDF("node", "cohort_2", "n_2"), ["node", "cohort_2"])
         .groupBy("node", "cohort_1", "n")
-        .agg(F.expr("sum(n_2 - int(cohort_1 = cohort_2)) AS closing"))
+        .agg(F.expr("sum(n_2 - int(cohort_1 = cohort_2)) AS n_closing"))
     )
-    opposite_corner = closing.selectExpr("node", "n * closing AS twice")
+    opposite_corners = closing.selectExpr("node", "n * n_closing AS twice")
     side_ends = listed.join(closing.withColumnRenamed("node", "node_2"), ["node_2", "cohort_1"])
+    return opposite_corners.unionByName(side_ends.selectExpr("node_1 AS node", "2 * n_closing AS twice"))
+
 
-    # Two or three cohort sides. A base joins two cohorts, by listed edges or wholesale, and the
-    # apex lies in a cohort that adjoins both.
-    sizes = cohorts.members.where("node = cohort").select("cohort", "size")
+def _with_two_or_three_cohort_sides(listed: DataFrame, cohorts: Cohorts) -> DataFrame:
+    """Corner counts of the triangles whose apex lies in a cohort that adjoins both ends of their base.
+
+    The base is a listed edge or is itself between cohorts. Nodes of one cohort are interchangeable
+    as an apex, so the counts are products of cohort sizes.
+    """
     spanning = listed.where("cohort_1 IS NOT NULL AND cohort_2 IS NOT NULL")
     bases = union_all([spanning.groupBy(*COHORT_EDGE).agg(F.count("*").alias("n_listed")), cohorts.edges])
-    tents = materialize(
+    with_apex = materialize(
         bases.join(cohorts.edges.selectExpr("cohort_1", "cohort_2 AS cohort"), "cohort_1")
         .join(cohorts.edges.selectExpr("cohort_2", "cohort_1 AS cohort"), ["cohort_2", "cohort"], "left_semi")
-        .join(sizes, "cohort")
-        .join(as_side(sizes, 1), "cohort_1")
-        .join(as_side(sizes, 2), "cohort_2")
+        .join(cohorts.sizes(), "cohort")
+        .join(as_side(cohorts.sizes(), 1), "cohort_1")
+        .join(as_side(cohorts.sizes(), 2), "cohort_2")
     )
-    n_apexes = tents.groupBy(*COHORT_EDGE).agg(F.expr("2 * sum(size) AS twice"))
-    wholesale = "(size_1 - int(cohort_1 = cohort)) * (size_2 - int(cohort_2 = cohort) - int(cohort_2 = cohort_1))"
-    n_bases = tents.groupBy("cohort").agg(F.expr(f"sum(coalesce(n_listed, {wholesale})) AS twice"))
-    return [
-        opposite_corner,
-        side_ends.selectExpr("node_1 AS node", "2 * closing AS twice"),
-        attach(spanning, n_apexes, COHORT_EDGE).selectExpr("node_1 AS node", "twice"),
-        attach(cohorts.members, n_bases, ["cohort"]).select("node", "twice"),
-    ]
+    per_listed_base = with_apex.groupBy(*COHORT_EDGE).agg(F.expr("2 * sum(size) AS twice"))
+    n_wholesale = "(size_1 - int(cohort_1 = cohort)) * (size_2 - int(cohort_2 = cohort) - int(cohort_2 = cohort_1))"
+    per_apex = with_apex.groupBy("cohort").agg(F.expr(f"sum(coalesce(n_listed, {n_wholesale})) AS twice"))
+    base_ends = attach(spanning, per_listed_base, COHORT_EDGE).selectExpr("node_1 AS node", "twice")
+    return base_ends.unionByName(attach(cohorts.members, per_apex, ["cohort"]).select("node", "twice"))

@@ -34,7 +34,9 @@ def _moves(edges: DataFrame, nodes: DataFrame, total_strength: int, max_size: in
     A node applies to the neighbouring community where it adds most modularity. A community admits
     the best applicants that fit, counting nobody as having left.
     """
-    targets = nodes.groupBy(F.col("community").alias("target")).agg(F.sum("strength").alias("volume"), F.count("*").alias("size"))
+    targets = nodes.groupBy(F.col("community").alias("target")).agg(
+        F.sum("strength").alias("volume"), F.count("*").alias("size")
+    )
     neighbours = nodes.selectExpr("node AS node_2", "community AS target").join(targets, "target")
     has_turn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "node_1"), 11) / 2**53 < MOVING_SHARE
     stays = F.col("target") == F.col("community")

@@ -32,7 +32,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     named = passes.pop().selectExpr("node", f"struct({len(passes)} AS pass, number) AS component")
     while passes:
         renumbered = passes.pop().join(named.toDF("number", "component"), "number", "left")
-        named = renumbered.selectExpr("node", f"coalesce(component, struct({len(passes)} AS pass, number)) AS component")
+        named = renumbered.selectExpr(
+            "node", f"coalesce(component, struct({len(passes)} AS pass, number)) AS component"
+        )
     return named
 
 
@@ -64,6 +66,8 @@ def forest_roots(parents: DataFrame) -> DataFrame:
     covered = 1
     while not state.where(F.col("depth") == covered).isEmpty():
         climbed = state.join(state.toDF("root", "higher", "climb"), "root", "left")
-        state = materialize(climbed.selectExpr("node", "coalesce(higher, root) AS root", "depth + coalesce(climb, 0) AS depth"))
+        state = materialize(
+            climbed.selectExpr("node", "coalesce(higher, root) AS root", "depth + coalesce(climb, 0) AS depth")
+        )
         covered *= 2
     return state

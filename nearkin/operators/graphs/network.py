@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearkin.plans.frames import as_side, union_all
+from nearkin.plans.frames import as_side, shuffle_partitions, union_all
+from nearkin.plans.scratch import materialize
 from nearkin.plans.skew import attach
 
 EDGE = ["node_1", "node_2"]
 COHORT_EDGE = ["cohort_1", "cohort_2"]
+POOL_EDGE = ["pool_1", "pool_2"]
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,27 @@ class Pools:
     members: DataFrame
     links: DataFrame
 
+    def as_cohorts(self) -> Cohorts:
+        """The same edges, each only once and without weights. Further columns of the links are kept.
+
+        Nodes in exactly the same pools form a cohort. They are found by a 128-bit digest of their
+        pools, which needs no list per node. The work grows with the square of the number of
+        cohorts in a pool, however many nodes those hold.
+        """
+        digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "pool")) for seed in (1, 2)))
+        signed = materialize(self.members.groupBy("node").agg(digest.alias("digest")))
+        cohorts = signed.groupBy("digest").agg(F.min("node").alias("cohort"), F.count("*").alias("size"))
+        members = materialize(attach(signed, cohorts, ["digest"]).drop("digest"))
+        places = materialize(self.members.join(members.where("node = cohort"), "node").select("pool", "cohort", "size"))
+        reached = self.links.join(as_side(places, 1), "pool_1").drop("pool_1").distinct()
+        edges = (
+            reached.repartition(shuffle_partitions(places), "cohort_1")
+            .join(as_side(places, 2), "pool_2")
+            .where("cohort_1 <> cohort_2 OR size_1 > 1")
+            .drop("pool_2", "size_1", "size_2")
+        )
+        return Cohorts(members, materialize(edges.distinct()))
+
 
 @dataclass(frozen=True)
 class Cohorts:
@@ -47,6 +70,10 @@ class Cohorts:
         names = self.members.select("node", "cohort")
         return edges.join(as_side(names, 1), "node_1", "left").join(as_side(names, 2), "node_2", "left")
 
+    def sizes(self) -> DataFrame:
+        """One row per ``cohort`` with its ``size``."""
+        return self.members.where("node = cohort").select("cohort", "size")
+
     def cliques(self) -> DataFrame:
         """The edges from a cohort to itself, with the cohort as ``cohort``."""
         return self.edges.where("cohort_1 = cohort_2").drop("cohort_2").withColumnRenamed("cohort_1", "cohort")
@@ -64,11 +91,17 @@ class Network:
     edges: DataFrame
     cohorts: Cohorts | None = None
 
+    @classmethod
+    def without_overlap(cls, edges: DataFrame, cohorts: Cohorts) -> Network:
+        """A network of these edges and cohorts, less the listed edges that the cohorts already imply."""
+        uncovered = cohorts.label_ends(edges).join(cohorts.edges, cohorts.edges.columns, "left_anti")
+        return cls(materialize(uncovered.select(*edges.columns)), cohorts)
+
     def degrees(self, by: Sequence[str] = ()) -> DataFrame:
         """The ``degree`` of each node that has neighbours, apart for each value of the ``by`` columns."""
         parts = [self.edges.selectExpr("node_1 AS node", *by, "1L AS degree")]
         if self.cohorts:
-            sizes = as_side(self.cohorts.members.where("node = cohort").select("cohort", "size"), 2)
+            sizes = as_side(self.cohorts.sizes(), 2)
             others = F.expr("sum(size_2 - int(cohort_1 = cohort_2)) AS degree")
             shared = self.cohorts.edges.join(sizes, "cohort_2").groupBy(F.col("cohort_1").alias("cohort"), *by)
             parts.append(attach(self.cohorts.members, shared.agg(others), ["cohort"]))
@@ -99,7 +132,9 @@ def gather(
     A pool's rows are combined with ``merge``, apart for each value of the ``by`` columns, before
     they are handed on. A node whose pool is linked to itself therefore also gets its own value back.
     """
-    received = edges.join(values.withColumnRenamed("node", "node_2"), "node_2").selectExpr("node_1 AS node", *by, "value")
+    received = edges.join(
+        values.withColumnRenamed("node", "node_2"), "node_2"
+    ).selectExpr("node_1 AS node", *by, "value")
     if not pools:
         return received
     merged = merge("value").alias("value")

@@ -28,14 +28,24 @@ def pagerank(edges: DataFrame, pools: Pools | None = None, iterations: int = 20,
     for _ in range(iterations):
         steps.append(materialize(flow.push(steps[-1])))
     walk = union_all(rows.withColumn("step", F.lit(step)) for step, rows in enumerate(steps))
-    left_after = dict(walk.groupBy("step").sum("mass").collect())
-    spreads: list[float] = []
-    for _ in steps:
-        in_flight = sum(spread * left_after.get(age, 0.0) for age, spread in enumerate(spreads, start=1))
-        spreads.insert(0, (1.0 - in_flight) / left_after.get(0, 1.0))
+    totals = dict(walk.groupBy("step").sum("mass").collect())
+    spreads = _even_spreads([totals.get(step, 0.0) for step in range(len(steps))])
     return walk.groupBy("node").agg(F.sum(F.col("mass") * F.get(F.lit(spreads), "step")).alias("score"))
 
 
+def _even_spreads(totals: list[float]) -> list[float]:
+    """What each node was given in each iteration, latest first, from the total mass left after each step.
+
+    Scores always sum to 1, so an iteration spreads whatever the earlier spreads no longer hold.
+    """
+    n_nodes, *left_after = totals
+    spreads: list[float] = []
+    for _ in totals:
+        held = sum(spread * left for spread, left in zip(spreads, left_after, strict=False))
+        spreads.insert(0, (1.0 - held) / max(n_nodes, 1.0))
+    return spreads
+
+
 @dataclass(frozen=True)
 class _Flow:
     """Listed edges, and a route from ``senders`` through linked pools to the pools' members."""
@@ -71,8 +81,9 @@ def _out_weights(edges: DataFrame, pools: Pools | None) -> DataFrame:
     parts = [edges.selectExpr("node_1 AS node", "weight")]
     if pools:
         sizes = pools.members.groupBy(F.col("pool").alias("pool_2")).agg(F.sum("weight").alias("size"))
-        reach = pools.links.join(sizes, "pool_2").groupBy(F.col("pool_1").alias("pool")).agg(F.sum("size").alias("reach"))
-        parts.append(attach(pools.members, reach, ["pool"]).selectExpr("node", "weight * reach AS weight"))
+        by_pool = pools.links.join(sizes, "pool_2").groupBy(F.col("pool_1").alias("pool"))
+        reaching = attach(pools.members, by_pool.agg(F.sum("size").alias("reach")), ["pool"])
+        parts.append(reaching.selectExpr("node", "weight * reach AS weight"))
     return union_all(parts)
 
 
@@ -82,7 +93,11 @@ def _transitions(flow: _Flow, damping: float) -> tuple[DataFrame, _Flow]:
     reversed_pools = flow.pools and Pools(flow.pools.members, swap_sides(flow.pools.links, always))
     outgoing = _out_weights(flow.edges, flow.pools).withColumn("sent", F.col("weight"))
     incoming = _out_weights(swap_sides(flow.edges, always), reversed_pools)
-    totals = union_all([outgoing, incoming]).groupBy("node").agg(F.sum("sent").alias("sent"), F.sum("weight").alias("traffic"))
+    totals = (
+        union_all([outgoing, incoming])
+        .groupBy("node")
+        .agg(F.sum("sent").alias("sent"), F.sum("weight").alias("traffic"))
+    )
     totals = materialize(totals.where("traffic > 0").drop("traffic"))
 
     def scaled(rows: DataFrame, sender: str) -> DataFrame:

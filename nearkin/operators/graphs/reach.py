@@ -25,7 +25,9 @@ def hops_to_nearest(edges: DataFrame, pools: Pools | None, seeds: DataFrame) ->
     while not levels[-1].isEmpty():
         offers = gather(edges, pools, levels[-1], F.min).groupBy("node").agg(F.min("value").alias("value"))
         levels.append(materialize(offers.join(union_all(levels[-2:]), "node", "left_anti")))
-    found = union_all(level.selectExpr("node", f"{hops} AS hops", "value AS nearest") for hops, level in enumerate(levels))
+    found = union_all(
+        level.selectExpr("node", f"{hops} AS hops", "value AS nearest") for hops, level in enumerate(levels)
+    )
     return nodes.join(found, "node", "left")
 
 

@@ -101,7 +101,9 @@ def _guard_outcomes(compared: DataFrame, rules: NameRules) -> DataFrame:
             (F.col("n_members_2") - itself.cast("int")).alias("n_others"),
         )
         .groupBy(*classes.columns)
-        .agg(*(F.expr(f"sum(if(outcome = '{outcome}', n_others, 0)) AS n_{outcome}") for outcome in [*guards, "passed"]))
+        .agg(
+            *(F.expr(f"sum(if(outcome = '{outcome}', n_others, 0)) AS n_{outcome}") for outcome in [*guards, "passed"])
+        )
     )
 
 

@@ -16,7 +16,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearkin.sources import files
+from nearkin import filesystem
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -37,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
 def _application_folder(application_id: str, parent: str) -> str:
     """A new folder for this application's scratch data, removed when the application ends."""
     folder = f"{parent}/nearkin-{application_id}-{uuid.uuid4().hex}"
-    system, location = files.locate(SparkSession.active(), folder)
+    system, location = filesystem.locate(SparkSession.active(), folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return folder
@@ -58,7 +58,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(token)
-        system, location = files.locate(spark, folder)
+        system, location = filesystem.locate(spark, folder)
         system.delete(location, True)
 
 

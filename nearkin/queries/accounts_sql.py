@@ -15,7 +15,8 @@ ROLLUPS = """
     sameday_account_pairs_monthly AS (
         SELECT month, account_a, account_b, count(*) AS n_pairs FROM between_accounts WHERE same_day GROUP BY ALL),
     account_pairs_daily AS (SELECT dt, account_a, account_b, count(*) AS n_pairs FROM between_accounts GROUP BY ALL),
-    account_pairs_monthly AS (SELECT month, account_a, account_b, count(*) AS n_pairs FROM between_accounts GROUP BY ALL)"""
+    account_pairs_monthly AS (
+        SELECT month, account_a, account_b, count(*) AS n_pairs FROM between_accounts GROUP BY ALL)"""
 
 SAMEDAY_LINKS = """
     links AS MATERIALIZED (
@@ -37,10 +38,12 @@ ACCOUNT_PAIRS_MONTHLY = f"WITH {ARTICLES}, {MATCHES}, {ROLLUPS} FROM account_pai
 REPEAT_SHARE_ROLLING = f"""
     WITH {ARTICLES}, {MATCHES},
     islands AS (
-        SELECT *, dt - row_number() OVER (PARTITION BY account_id, n_repeats > 0 ORDER BY dt)::INT AS island FROM activity)
+        SELECT *, dt - row_number() OVER (PARTITION BY account_id, n_repeats > 0 ORDER BY dt)::INT AS island
+        FROM activity)
     SELECT account_id, dt, (sum(n_articles) OVER week)::BIGINT AS n_articles_7d,
            (sum(n_repeats) OVER week)::BIGINT AS n_repeats_7d, n_repeats_7d / n_articles_7d AS repeat_share,
-           if(n_repeats > 0, count(*) OVER (PARTITION BY account_id, n_repeats > 0, island ORDER BY dt), 0)::INT AS streak_days
+           if(n_repeats > 0, count(*) OVER (PARTITION BY account_id, n_repeats > 0, island ORDER BY dt), 0)::INT
+               AS streak_days
     FROM islands WINDOW week AS (PARTITION BY account_id ORDER BY dt RANGE INTERVAL 6 DAYS PRECEDING)"""
 
 ACCOUNT_ORIGINALITY = f"""
@@ -69,7 +72,8 @@ TOP_COPIED_ACCOUNTS = f"""
         SELECT strftime(other_dt, '%Y-%m') AS month, account_id,
                count(DISTINCT other) AS n_copiers, count(DISTINCT (simhash, dt)) AS n_copied
         FROM views WHERE other <> account_id AND other_dt > dt GROUP BY ALL)
-    SELECT *, row_number() OVER (PARTITION BY month ORDER BY n_copiers DESC, n_copied DESC, account_id)::INT AS copied_rank
+    SELECT *,
+           row_number() OVER (PARTITION BY month ORDER BY n_copiers DESC, n_copied DESC, account_id)::INT AS copied_rank
     FROM sources QUALIFY copied_rank <= 50"""
 
 SOURCE_RANK = f"""
@@ -102,8 +106,10 @@ NAME_CLUSTERS = f"""
     FROM components"""
 
 ACCOUNT_RINGS = f"""
-    WITH RECURSIVE {ARTICLES}, {MATCHES}, {SAMEDAY_LINKS}, edges AS MATERIALIZED (FROM links WHERE n_days >= 3), {COMPONENTS},
-    ties AS (SELECT component, count(*) AS ring_ties FROM edges JOIN components ON node = one AND one < other GROUP BY ALL)
+    WITH RECURSIVE {ARTICLES}, {MATCHES}, {SAMEDAY_LINKS}, edges AS MATERIALIZED (FROM links WHERE n_days >= 3),
+    {COMPONENTS},
+    ties AS (
+        SELECT component, count(*) AS ring_ties FROM edges JOIN components ON node = one AND one < other GROUP BY ALL)
     SELECT node AS account_id, component AS ring_id, count(*) OVER (PARTITION BY component) AS ring_size, ring_ties
     FROM components JOIN ties USING (component)"""
 
@@ -122,7 +128,8 @@ RING_TRIANGLES = f"""
     WITH {ARTICLES}, {MATCHES}, {SAMEDAY_LINKS},
     closed AS (
         SELECT a.one, count(*) AS n
-        FROM links a JOIN links b ON a.one = b.one AND a.other < b.other JOIN links c ON c.one = a.other AND c.other = b.other
+        FROM links a JOIN links b ON a.one = b.one AND a.other < b.other
+        JOIN links c ON c.one = a.other AND c.other = b.other
         GROUP BY ALL)
     SELECT one AS account_id, count(*) AS n_links, coalesce(max(n), 0) AS n_triangles,
            n_triangles / nullif(n_links * (n_links - 1) // 2, 0) AS closure

@@ -32,20 +32,23 @@ RUN_BUCKETS = f"""{BAND_ENTRIES},
 POST_PAIRS = f"""{POST_FINGERPRINTS},
     usable AS (SELECT * EXCLUDE (body, words) FROM fingerprinted WHERE simhash <> 0 AND account_id <> ''),
     post_pairs AS (
-        SELECT a.post_id AS post_id_1, b.post_id AS post_id_2, a.account_id AS account_id_1, b.account_id AS account_id_2,
+        SELECT a.post_id AS post_id_1, b.post_id AS post_id_2, a.account_id AS account_id_1,
+               b.account_id AS account_id_2,
                bit_count(xor(a.simhash, b.simhash))::INT AS distance, (a.dt - b.dt)::INT AS lag_days
         FROM usable a, usable b
         WHERE lag_days BETWEEN 0 AND 6 AND distance <= 4 AND {equal_bands("a.simhash", "b.simhash")} > 0
           AND (a.sent_at, a.post_id) > (b.sent_at, b.post_id))"""
 
-FINGERPRINT_BANDS = f"WITH {ARTICLES}, {BAND_ENTRIES} SELECT account_id, simhash, dt, band, band_value FROM band_entries"
+FINGERPRINT_BANDS = f"""
+    WITH {ARTICLES}, {BAND_ENTRIES} SELECT account_id, simhash, dt, band, band_value FROM band_entries"""
 
 NEAR_DUPLICATE_ARTICLES = f"WITH {ARTICLES}, {MATCHES} FROM matches WHERE dt_1 = {RUN_DAY}"
 
 NEAR_DUPLICATE_ARTICLES_TILED = f"SELECT {ARTICLE_PAIR} FROM ({NEAR_DUPLICATE_ARTICLES})"
 
 NEAR_DUPLICATE_ARTICLES_FULL_RECALL = f"""
-    WITH {ARTICLES}, {MATCHES} SELECT {ARTICLE_PAIR}, shared_bands > 0 AS banded FROM true_pairs WHERE dt_1 = {RUN_DAY}"""
+    WITH {ARTICLES}, {MATCHES} SELECT {ARTICLE_PAIR}, shared_bands > 0 AS banded
+    FROM true_pairs WHERE dt_1 = {RUN_DAY}"""
 
 DISTINCT_PAIRS = f"WITH {ARTICLES}, {MATCHES} SELECT * EXCLUDE (distance) FROM matches"
 
@@ -53,12 +56,14 @@ PAIR_ORIENT = f"""
     WITH {ARTICLES}, {MATCHES} SELECT * EXCLUDE (distance, shared_bands), (dt_1 - dt_2)::INT AS lag_days FROM matches"""
 
 REPORTED_HASH_MATCHES = f"""
-    WITH {ARTICLES}, reports AS MATERIALIZED (SELECT report_id, {signed_hash("simhash")} AS reported FROM reported_hashes)
+    WITH {ARTICLES},
+    reports AS MATERIALIZED (SELECT report_id, {signed_hash("simhash")} AS reported FROM reported_hashes)
     SELECT report_id, account_id, simhash, dt, bit_count(xor(simhash, reported))::INT AS distance
     FROM reports, articles WHERE distance <= 4"""
 
 SIMHASH_FINGERPRINTS = f"""
-    WITH {POST_FINGERPRINTS} SELECT post_id, account_id, dt, simhash, len(words)::INT AS n_features FROM fingerprinted"""
+    WITH {POST_FINGERPRINTS} SELECT post_id, account_id, dt, simhash, len(words)::INT AS n_features
+    FROM fingerprinted"""
 
 NEAR_DUPLICATE_POSTS = f"WITH {POST_PAIRS} FROM post_pairs"
 
@@ -80,7 +85,8 @@ REPOST_CHAINS = f"""
     WITH RECURSIVE {ARTICLES}, {MATCHES},
     parents AS MATERIALIZED (
         FROM views WHERE other_dt < dt
-        QUALIFY row_number() OVER (PARTITION BY account_id, simhash, dt ORDER BY distance, other_dt, other, other_simhash) = 1),
+        QUALIFY row_number() OVER (
+            PARTITION BY account_id, simhash, dt ORDER BY distance, other_dt, other, other_simhash) = 1),
     chains(account_id, simhash, dt, root_account_id, root_simhash, root_dt, depth) AS (
         SELECT account_id, simhash, dt, other, other_simhash, other_dt, 1 FROM parents
         UNION ALL
@@ -97,7 +103,8 @@ ARTICLE_CLUSTERS = f"""
         FROM views JOIN numbered a USING (account_id, simhash, dt)
         JOIN numbered b ON b.account_id = views.other AND b.simhash = other_simhash AND b.dt = other_dt),
     {COMPONENTS}
-    SELECT a.account_id, a.simhash, a.dt, f.account_id AS first_account_id, f.simhash AS first_simhash, f.dt AS first_dt,
+    SELECT a.account_id, a.simhash, a.dt, f.account_id AS first_account_id, f.simhash AS first_simhash,
+           f.dt AS first_dt,
            count(*) OVER story AS n_articles, count(DISTINCT a.account_id) OVER story AS n_accounts
     FROM components JOIN numbered a USING (node) JOIN numbered f ON f.node = component
     WINDOW story AS (PARTITION BY component)"""
@@ -138,7 +145,8 @@ HOT_BUCKET_YIELD = f"""
     WITH {ARTICLES}, {RUN_BUCKETS}
     SELECT band, band_value, n_run_day, bucket_size - n_run_day AS n_history,
            count(*) AS n_compared, count(*) FILTER (distance <= 4) AS n_matches
-    FROM buckets JOIN meetings USING (band, band_value) GROUP BY ALL ORDER BY n_compared DESC, band, band_value LIMIT 50"""
+    FROM buckets JOIN meetings USING (band, band_value) GROUP BY ALL
+    ORDER BY n_compared DESC, band, band_value LIMIT 50"""
 
 BAND_SETTING_SWEEP = f"""
     WITH {ARTICLES},
@@ -199,7 +207,8 @@ LATE_ARRIVAL_REPORT = f"""
 APPROX_GROUP_SIZE_QUANTILES = f"""
     WITH {ARTICLES}, {BAND_ENTRIES}, {MEMBERS},
     ranked AS (
-        SELECT *, row_number() OVER (PARTITION BY kind ORDER BY size) AS place, count(*) OVER (PARTITION BY kind) AS n_groups
+        SELECT *, row_number() OVER (PARTITION BY kind ORDER BY size) AS place,
+               count(*) OVER (PARTITION BY kind) AS n_groups
         FROM (SELECT 'day_bucket' AS kind, count(*) AS size FROM band_entries GROUP BY dt, band, band_value
               UNION ALL SELECT 'name_block', block_size FROM blocks))
     SELECT kind, per_mille, n_groups, size AS est_size

@@ -36,7 +36,8 @@ ACCOUNT_LINES = rf"""
 
 FINGERPRINT_LINES = rf"""
     judged AS (
-        SELECT *, string_split(line, chr(9)) AS field, {signed_hash("field[2]")} AS bits, {real_day("field[3]")} AS day, CASE
+        SELECT *, string_split(line, chr(9)) AS field, {signed_hash("field[2]")} AS bits, {real_day("field[3]")} AS day,
+               CASE
             WHEN regexp_matches(line, '[\r\n]') OR len(field) < 3 THEN 'malformed'
             WHEN regexp_full_match(field[2], '0*|-[0-9]+') THEN 'no_hash'
             WHEN bits IS NULL THEN 'bad_hash'
@@ -56,7 +57,8 @@ DAILY_RUNS = f"""{FINGERPRINT_LINES},
         WHERE run_day BETWEEN DATE '2024-02-25' AND DATE '2024-03-05'),
     close_pairs AS MATERIALIZED (
         SELECT run_day, {SIDES} FROM windows a JOIN windows b USING (run_day) WHERE a.dt = run_day AND distance <= 4
-        UNION SELECT run_day, {SIDES} FROM windows a JOIN windows b USING (run_day) WHERE b.dt = run_day AND distance <= 4),
+        UNION SELECT run_day, {SIDES} FROM windows a JOIN windows b USING (run_day)
+        WHERE b.dt = run_day AND distance <= 4),
     runs AS (FROM close_pairs WHERE {ORIENTED} AND {SHARED_BANDS} > 0)"""
 
 SCAN_ACCOUNTS_TSV = f"WITH {ACCOUNT_LINES} FROM exported"
@@ -75,7 +77,8 @@ FINGERPRINT_VALIDATE = f"WITH {ARTICLES} FROM articles"
 
 SIMILAR_NAMES_JOB = f"""
     WITH {ACCOUNT_LINES}, {NAME_PAIRS}
-    SELECT block_key, {NAME_PAIR}, concat_ws(chr(9), account_id_1, name_1, account_id_2, name_2) || ' ' || distance AS line
+    SELECT block_key, {NAME_PAIR},
+           concat_ws(chr(9), account_id_1, name_1, account_id_2, name_2) || ' ' || distance AS line
     FROM name_pairs"""
 
 OVERSIZED_BLOCKS_JOB = f"""
@@ -83,7 +86,8 @@ OVERSIZED_BLOCKS_JOB = f"""
 
 NEAR_DUPLICATE_ARTICLES_JOB = f"""
     WITH {DAILY_RUNS}
-    SELECT {ARTICLE_PAIR}, {article_line("_1")} || chr(9) || {article_line("_2")} AS line FROM runs WHERE run_day = {RUN_DAY}"""
+    SELECT {ARTICLE_PAIR}, {article_line("_1")} || chr(9) || {article_line("_2")} AS line
+    FROM runs WHERE run_day = {RUN_DAY}"""
 
 ARTICLE_JOB_CATCH_UP = f"WITH {DAILY_RUNS} FROM runs"
 
@@ -92,7 +96,8 @@ NEAR_DUPLICATE_ARTICLES_BACKFILL = f"WITH {ARTICLES}, {MATCHES} SELECT {ARTICLE_
 REPOST_TABLES_BUILD = f"""
     WITH {POST_FINGERPRINTS},
     articles AS (
-        SELECT DISTINCT account_id, simhash, dt FROM fingerprinted WHERE account_id <> '' AND simhash <> 0 AND dt IS NOT NULL),
+        SELECT DISTINCT account_id, simhash, dt FROM fingerprinted
+        WHERE account_id <> '' AND simhash <> 0 AND dt IS NOT NULL),
     {MATCHES}, {ROLLUPS},
     written(table_name, period, amount) AS (
         SELECT 'articles', dt::VARCHAR, 1 FROM articles
@@ -107,7 +112,8 @@ REPOST_TABLES_BUILD = f"""
 
 SINK_OVERSIZED_BLOCKS = f"""
     SELECT row_number() OVER (ORDER BY block_key) AS line_number, block_key, block_size,
-           strlen('(' || block_size || ',' || block_key || ',' || string_agg(account_id || ':' || name, ' ') || ')') AS n_bytes
+           strlen('(' || block_size || ',' || block_key || ',' || string_agg(account_id || ':' || name, ' ') || ')')
+               AS n_bytes
     FROM ({OVERSIZED_BLOCKS_JOB}) GROUP BY block_key, block_size"""
 
 SINK_NAME_PAIRS = f"SELECT {NAME_PAIR} FROM ({SIMILAR_NAMES_JOB})"

@@ -30,7 +30,8 @@ def signed_hash(text: str) -> str:
 
 def real_day(text: str) -> str:
     """The date written as yyyyMMdd; null for any other text."""
-    return f"if(regexp_full_match({text}, '[0-9]{{8}}') AND {text} >= '0001', try_strptime({text}, '%Y%m%d')::DATE, NULL)"
+    eight_digits = f"regexp_full_match({text}, '[0-9]{{8}}') AND {text} >= '0001'"
+    return f"if({eight_digits}, try_strptime({text}, '%Y%m%d')::DATE, NULL)"
 
 
 def utc_day(instant: str) -> str:
@@ -45,7 +46,9 @@ def band_value(simhash: str, band: int | str) -> str:
 
 def equal_bands(first: str, second: str) -> str:
     """The number of bands in which two hashes are equal."""
-    return "(" + " + ".join(f"({band_value(first, band)} = {band_value(second, band)})::INT" for band in range(1, 5)) + ")"
+    return "(" + " + ".join(
+        f"({band_value(first, band)} = {band_value(second, band)})::INT" for band in range(1, 5)
+    ) + ")"
 
 
 def article_line(suffix: str = "") -> str:
@@ -115,7 +118,8 @@ PROTECTED_HITS = f"""
 
 DELIVERIES = f"""
     deliveries AS (
-        FROM (SELECT account_id, {signed_hash("simhash")} AS simhash, {real_day("dt")} AS dt, loaded_at FROM fingerprints)
+        FROM (SELECT account_id, {signed_hash("simhash")} AS simhash, {real_day("dt")} AS dt, loaded_at
+              FROM fingerprints)
         WHERE account_id <> '' AND simhash IS NOT NULL AND dt IS NOT NULL)"""
 ARTICLES = f"""{DELIVERIES},
     articles AS MATERIALIZED (
@@ -153,7 +157,8 @@ MATCHES = f"""{matches_within(6)},
         FROM articles LEFT JOIN repeats USING (account_id, simhash, dt) GROUP BY ALL)"""
 BAND_ENTRIES = f"""
     band_entries AS (
-        SELECT *, {band_value("simhash", "band")} AS band_value FROM (SELECT *, unnest([1, 2, 3, 4]) AS band FROM articles))"""
+        SELECT *, {band_value("simhash", "band")} AS band_value
+        FROM (SELECT *, unnest([1, 2, 3, 4]) AS band FROM articles))"""
 
 POST_FINGERPRINTS = rf"""
     texts AS (

@@ -6,7 +6,8 @@ HAMMING_THRESHOLD_FIT = f"""
     WITH {POST_FINGERPRINTS},
     reviewed AS (
         SELECT is_copy, bit_count(xor(a.simhash, b.simhash)) AS distance
-        FROM post_pair_reviews JOIN fingerprinted a ON a.post_id = post_id_1 JOIN fingerprinted b ON b.post_id = post_id_2),
+        FROM post_pair_reviews JOIN fingerprinted a ON a.post_id = post_id_1
+        JOIN fingerprinted b ON b.post_id = post_id_2),
     errors AS (
         SELECT bits::INT AS threshold, count(*) FILTER (is_copy AND distance <= bits) AS true_pos,
                count(*) FILTER (NOT is_copy AND distance <= bits) AS false_pos,

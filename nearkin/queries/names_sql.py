@@ -36,7 +36,8 @@ NAME_NORMALIZE = f"WITH {MEMBERS} SELECT account_id, nickname, name FROM cleaned
 
 NAME_BLOCK_KEY = f"WITH {MEMBERS} SELECT account_id, nickname, block_key FROM cleaned"
 
-NAME_MEMBERS = f"WITH {MEMBERS} SELECT block_key, account_id, name, block_size, block_size < 400 AS compared FROM members"
+NAME_MEMBERS = f"""
+    WITH {MEMBERS} SELECT block_key, account_id, name, block_size, block_size < 400 AS compared FROM members"""
 
 NAME_BLOCKS = f"WITH {MEMBERS} FROM blocks"
 
@@ -86,7 +87,8 @@ BLOCK_PAIR_COST = f"""
 
 TOP_BLOCKS = f"""
     WITH {MEMBERS}
-    SELECT *, row_number() OVER (ORDER BY block_size DESC, block_key DESC)::INT AS size_rank, block_size >= 400 AS oversized
+    SELECT *, row_number() OVER (ORDER BY block_size DESC, block_key DESC)::INT AS size_rank,
+           block_size >= 400 AS oversized
     FROM blocks QUALIFY size_rank <= 50"""
 
 MEMBERS_BY_LENGTH = f"""

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from nearkin import filesystem
 from nearkin.jobs.article_updates import ARTICLES
 from nearkin.plans.scratch import scratch_folder
 from nearkin.queries import inputs
-from nearkin.sources import files
 from nearkin.sources.catalog import read_table, stream_table
 from nearkin.sources.lines import stream_daily_folders
 from nearkin.sources.replay import export_lines, waves
@@ -35,7 +35,7 @@ def _replay(spark: SparkSession, data_dir: str, table: str, job: Callable[[DataF
     """Run a streaming job over a whole table, wave by wave, and return the job's root folder."""
     landing, root = scratch_folder(spark, table), inputs.output_folder(spark)
     as_text = table == "fingerprint_lines"
-    files.make_folder(spark, landing)
+    filesystem.make_folder(spark, landing)
     writer = job(stream_daily_folders(spark, landing) if as_text else stream_table(spark, landing, table), root)
     for wave in waves(read_table(spark, data_dir, table), F.expr(ARRIVAL_ORDER[table])):
         if as_text:
@@ -54,7 +54,9 @@ def stream_fingerprint_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_post_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line that each post added to the daily fingerprint folders."""
-    root = _replay(spark, data_dir, "posts", lambda posts, root: ingest.feed_daily_folders(posts, root, f"{root}/folders"))
+    root = _replay(
+        spark, data_dir, "posts", lambda posts, root: ingest.feed_daily_folders(posts, root, f"{root}/folders")
+    )
     return Store(spark, root).read(ingest.POST_LINES)
 
 
@@ -81,14 +83,18 @@ def stream_repost_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reported_hash_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live tally of how far each article reported as stolen has spread."""
     reports = read_table(spark, data_dir, "reported_hashes")
-    root = _replay(spark, data_dir, "fingerprints", lambda rows, root: articles.tally_reported_hits(rows, reports, root))
+    root = _replay(
+        spark, data_dir, "fingerprints", lambda rows, root: articles.tally_reported_hits(rows, reports, root)
+    )
     return Store(spark, root).read(articles.TALLIES).drop("shard")
 
 
 def stream_name_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised when an account takes a nickname close to an existing account's."""
     members = inputs.stored_members(spark, data_dir)
-    root = _replay(spark, data_dir, "nickname_changes", lambda feed, root: names.alert_on_lookalikes(feed, members, root))
+    root = _replay(
+        spark, data_dir, "nickname_changes", lambda feed, root: names.alert_on_lookalikes(feed, members, root)
+    )
     return names.read_alerts(spark, root)
 
 

@@ -21,7 +21,8 @@ from nearkin.queries.inputs_sql import (
     utc_day,
 )
 
-STREAM_FINGERPRINT_INGEST = f"WITH {FINGERPRINT_LINES} SELECT DISTINCT account_id, simhash, dt FROM parsed WHERE status = 'ok'"
+STREAM_FINGERPRINT_INGEST = f"""
+    WITH {FINGERPRINT_LINES} SELECT DISTINCT account_id, simhash, dt FROM parsed WHERE status = 'ok'"""
 
 STREAM_POST_FINGERPRINTS = rf"""
     WITH {POST_FINGERPRINTS}
@@ -50,7 +51,8 @@ STREAM_REPOST_BURSTS = f"""
 
 STREAM_REPORTED_HASH_HITS = f"""
     WITH {ARTICLES}
-    SELECT report_id, count(*) AS n_articles, count(DISTINCT account_id) AS n_accounts, min(first_loaded_at) AS first_loaded_at
+    SELECT report_id, count(*) AS n_articles, count(DISTINCT account_id) AS n_accounts,
+           min(first_loaded_at) AS first_loaded_at
     FROM ({REPORTED_HASH_MATCHES}) JOIN articles USING (account_id, simhash, dt) GROUP BY ALL"""
 
 STREAM_NAME_ALERTS = f"""
@@ -63,4 +65,5 @@ STREAM_NAME_ALERTS = f"""
 
 STREAM_CURRENT_NICKNAMES = f"""
     WITH {CHANGES}
-    SELECT account_id, if(closed, NULL, nickname) AS nickname, closed, change_id, changed_at, n_changes FROM last_changes"""
+    SELECT account_id, if(closed, NULL, nickname) AS nickname, closed, change_id, changed_at, n_changes
+    FROM last_changes"""

@@ -22,7 +22,8 @@ from nearkin.queries.inputs_sql import (
 MERGED_ACCOUNTS = f"""{CHANGES},
     dump AS (FROM (SELECT DISTINCT {trim("account_id")} AS account_id, nickname FROM accounts) WHERE account_id <> ''),
     merged AS (
-        SELECT account_id, nickname, if(account_id IN (SELECT account_id FROM dump), 'updated', 'inserted') AS origin, change_id
+        SELECT account_id, nickname, if(account_id IN (SELECT account_id FROM dump), 'updated', 'inserted') AS origin,
+               change_id
         FROM last_changes WHERE NOT closed
         UNION ALL SELECT account_id, nickname, 'kept', NULL FROM dump ANTI JOIN changes USING (account_id))"""
 
@@ -47,12 +48,16 @@ NAME_PAIRS_REFRESH = f"""
 NICKNAME_HISTORY = f"""
     WITH {CHANGES},
     states AS (
-        SELECT account_id, changed_at, closed, nickname, if(closed, 'closed', coalesce('=' || nickname, 'unnamed')) AS state
+        SELECT account_id, changed_at, closed, nickname,
+               if(closed, 'closed', coalesce('=' || nickname, 'unnamed')) AS state
         FROM changes QUALIFY change_id = max(change_id) OVER (PARTITION BY account_id, changed_at)),
-    starts AS (FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY account_id ORDER BY changed_at)),
-    stretches AS (SELECT *, lead(changed_at) OVER (PARTITION BY account_id ORDER BY changed_at) AS valid_to FROM starts),
+    starts AS (
+        FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY account_id ORDER BY changed_at)),
+    stretches AS (
+        SELECT *, lead(changed_at) OVER (PARTITION BY account_id ORDER BY changed_at) AS valid_to FROM starts),
     held AS (
-        SELECT *, lag(nickname) OVER (PARTITION BY account_id ORDER BY changed_at) AS previous FROM stretches WHERE NOT closed)
+        SELECT *, lag(nickname) OVER (PARTITION BY account_id ORDER BY changed_at) AS previous
+        FROM stretches WHERE NOT closed)
     SELECT account_id, changed_at AS valid_from, valid_to, nickname, {edits("previous", "nickname")} AS rename_distance
     FROM held"""
 
@@ -66,13 +71,15 @@ REPEATS_BY_NICKNAME_AT_THE_TIME = f"""
     attributed AS (
         FROM activity JOIN changes USING (account_id) WHERE {utc_day("changed_at")} <= dt
         QUALIFY row_number() OVER (PARTITION BY account_id, dt ORDER BY changed_at DESC, change_id DESC) = 1)
-    SELECT change_id, account_id, nickname, closed, sum(n_articles)::BIGINT AS n_articles, sum(n_repeats)::BIGINT AS n_repeats
+    SELECT change_id, account_id, nickname, closed, sum(n_articles)::BIGINT AS n_articles,
+           sum(n_repeats)::BIGINT AS n_repeats
     FROM attributed GROUP BY ALL"""
 
 ARTICLE_PAIRS_LATE_MERGE = f"""
     WITH {ARTICLES}, {MATCHES}, {DATED_MATCHES}
     SELECT {ARTICLE_PAIR},
-           CASE WHEN known_on < DATE '2024-03-01' THEN 'stored' WHEN dt_1 < DATE '2024-03-01' THEN 'late' ELSE 'new' END AS origin
+           CASE WHEN known_on < DATE '2024-03-01' THEN 'stored' WHEN dt_1 < DATE '2024-03-01' THEN 'late'
+           ELSE 'new' END AS origin
     FROM dated_matches"""
 
 MONTHLY_ROLLUP_UPSERT = f"""
@@ -83,7 +90,8 @@ MONTHLY_ROLLUP_UPSERT = f"""
               UNION ALL SELECT account_id_2, simhash_2, dt_2, known_on FROM dated_matches WHERE dt_1 = dt_2)
         GROUP BY account_id, simhash, dt)
     SELECT strftime(dt, '%Y-%m') AS month, account_id, count(*) AS n_repeats,
-           max(CASE WHEN known_on < DATE '2024-02-15' THEN 1 WHEN known_on < DATE '2024-03-01' THEN 2 ELSE 3 END) AS last_batch
+           max(CASE WHEN known_on < DATE '2024-02-15' THEN 1
+                    WHEN known_on < DATE '2024-03-01' THEN 2 ELSE 3 END) AS last_batch
     FROM noticed GROUP BY ALL"""
 
 BAND_INDEX_ROLL = f"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearkin.sources import files
+from nearkin import filesystem
 
 ONE_TASK_BYTES = 128 << 20
 SCHEMAS = {
@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``posts`` table. Texts cost far more to process than to read, so one small file is spread over all cores."""
     posts = read_table(spark, data_dir, "posts")
-    if files.is_small_file(spark, f"{data_dir}/posts.parquet", ONE_TASK_BYTES):
+    if filesystem.is_small_file(spark, f"{data_dir}/posts.parquet", ONE_TASK_BYTES):
         return posts.repartition(spark.sparkContext.defaultParallelism)
     return posts
 

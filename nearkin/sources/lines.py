@@ -15,13 +15,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearkin import filesystem
 from nearkin.functions.days import day_text, parse_day
 from nearkin.functions.hashes import parse_hash
 from nearkin.functions.labels import OK, first_label, is_ok
 from nearkin.functions.text import has_line_break, trim_blanks
 from nearkin.operators.articles.fingerprints import ARTICLE, with_status
 from nearkin.plans.frames import with_computed
-from nearkin.sources import files
 
 FOLDER_SCHEMA = "value string, dt string"
 
@@ -41,11 +41,11 @@ def read_daily_folders(spark: SparkSession, root: str, days: Sequence[date] | No
 
     If ``days`` is given, no other folder is listed or opened. A missing folder counts as empty.
     """
-    if not files.exists(spark, root):
+    if not filesystem.exists(spark, root):
         raise FileNotFoundError(root)
-    names = files.list_names(spark, root) if days is None else [f"dt={day_text(day)}" for day in days]
+    names = filesystem.list_names(spark, root) if days is None else [f"dt={day_text(day)}" for day in days]
     folders = [f"{root}/{name}" for name in names if name.startswith("dt=")]
-    present = [folder for folder in folders if files.has_content(spark, folder)]
+    present = [folder for folder in folders if filesystem.has_content(spark, folder)]
     if not present:
         return _as_lines(spark.createDataFrame([], FOLDER_SCHEMA))
     return _as_lines(spark.read.schema(FOLDER_SCHEMA).option("basePath", root).text(present, lineSep="\n"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearkin import filesystem
 from nearkin.functions.days import format_day, parse_day
 from nearkin.functions.hashes import format_hash, parse_hash
 from nearkin.plans.ordering import with_position
 from nearkin.plans.scratch import materialize, scratch_folder
-from nearkin.sources import files
 from nearkin.sources.lines import read_lines
 
 MAX_PAIR_FILES = 50
@@ -34,7 +34,7 @@ def article_pair_line() -> Column:
 
 def run_folder(root: str, run_id: str) -> str:
     """The folder of one run's output: the only thing that a rerun replaces."""
-    return f"{root}/{files.folder_name(run_id)}"
+    return f"{root}/{filesystem.folder_name(run_id)}"
 
 
 def write_lines(rows: DataFrame, line: Column, root: str, run_id: str, max_files: int = MAX_PAIR_FILES) -> DataFrame:
@@ -103,7 +103,7 @@ def write_block_report(members: DataFrame, root: str, run_id: str) -> DataFrame:
     body, tail = scratch_folder(spark, "report-body"), scratch_folder(spark, "report-tail")
     _pieces(entries, outline).write.text(body, lineSep=" ")
     outline.orderBy(F.desc("line_number")).limit(1).select("closing").write.text(tail)
-    files.concatenate(spark, _parts_in_order(spark, body) + _parts_in_order(spark, tail), report)
+    filesystem.concatenate(spark, _parts_in_order(spark, body) + _parts_in_order(spark, tail), report)
     return outline.select("line_number", "block_key", "block_size", "n_bytes")
 
 
@@ -142,5 +142,5 @@ def _pieces(entries: DataFrame, outline: DataFrame) -> DataFrame:
 
 def _parts_in_order(spark: SparkSession, folder: str) -> list[str]:
     """The ``part-<number>-...`` files of a folder, by number."""
-    names = sorted(files.list_names(spark, folder), key=lambda name: int(name.split("-")[1]))
+    names = sorted(filesystem.list_names(spark, folder), key=lambda name: int(name.split("-")[1]))
     return [f"{folder}/{name}" for name in names]

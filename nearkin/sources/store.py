@@ -24,8 +24,8 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearkin import filesystem
 from nearkin.plans.scratch import materialize
-from nearkin.sources import files
 from nearkin.sources.tables import Table, partition_values, read_partitions
 
 # A partition that has been appended to this often is rewritten as one folder.
@@ -64,8 +64,8 @@ class Store:
         self.spark = spark
         self.root = root
         self.latest = Commit(shards)
-        if commits := files.list_names(spark, f"{root}/commits"):
-            self.latest = Commit(**json.loads(files.read_text(spark, f"{root}/commits/{commits[-1]}")))
+        if commits := filesystem.list_names(spark, f"{root}/commits"):
+            self.latest = Commit(**json.loads(filesystem.read_text(spark, f"{root}/commits/{commits[-1]}")))
 
     def has_applied(self, position: int) -> bool:
         """Whether this position, or a later one, has been committed."""
@@ -98,8 +98,8 @@ class Store:
         base = f"{self.root}/{table.name}"
         on_disk = {
             f"{base}/{write}/{partition}"
-            for write in files.list_names(self.spark, base)
-            for partition in files.list_names(self.spark, f"{base}/{write}")
+            for write in filesystem.list_names(self.spark, base)
+            for partition in filesystem.list_names(self.spark, f"{base}/{write}")
         }
         return sorted(on_disk - set(self.folders(table)))
 
@@ -113,7 +113,7 @@ class Store:
         if draft != self.latest:
             draft.version += 1
             name = f"{draft.version:010d}.json"
-            files.create_text(self.spark, f"{self.root}/commits", name, json.dumps(asdict(draft)))
+            filesystem.create_text(self.spark, f"{self.root}/commits", name, json.dumps(asdict(draft)))
             self.latest = draft
 
 
@@ -146,7 +146,7 @@ class Changes:
         balanced = rows.select(*table.columns).hint("rebalance", table.partition_by)
         balanced.write.partitionBy(table.partition_by).parquet(folder)
         self.drop(table, partitions)
-        for name in files.list_names(self._store.spark, folder):
+        for name in filesystem.list_names(self._store.spark, folder):
             value = name.removeprefix(f"{table.partition_by}=")
             self._draft.writes.setdefault(table.name, {}).setdefault(value, []).append(write)
 

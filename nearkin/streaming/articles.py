@@ -35,14 +35,26 @@ LIVE_PAIRS = Table("pairs", ARTICLE_PAIR_SCHEMA, "dt_1")
 SET_ASIDE = Table("set_aside", f"{SCHEMAS['fingerprints']}, status string", "status")
 DAILY_COUNTS = Table("daily_counts", "dt date, account_id string, n_articles bigint, n_repeats bigint", "dt")
 DAY_BUCKETS = Table("day_buckets", "dt date, band int, band_value int, n_articles bigint", "dt")
-WARNINGS = Table("warnings", "window_end date, band int, band_value int, bucket_size bigint, crowded boolean", "window_end")
-BURSTS = Table("bursts", "load_day date, simhash bigint, n_deliveries bigint, first_loaded_at timestamp, last_loaded_at timestamp", "load_day")
+WARNINGS = Table(
+    "warnings", "window_end date, band int, band_value int, bucket_size bigint, crowded boolean", "window_end"
+)
+BURSTS = Table(
+    "bursts",
+    "load_day date, simhash bigint, n_deliveries bigint, first_loaded_at timestamp, last_loaded_at timestamp",
+    "load_day",
+)
 HITS = Table("hits", f"reported bigint, {ARTICLE_SCHEMA}, first_loaded_at timestamp, shard int", "shard")
-TALLIES = Table("tallies", "report_id bigint, n_articles bigint, n_accounts bigint, first_loaded_at timestamp, shard int", "shard")
+TALLIES = Table(
+    "tallies", "report_id bigint, n_articles bigint, n_accounts bigint, first_loaded_at timestamp, shard int", "shard"
+)
 
 
 def match_articles(
-    deliveries: DataFrame, root: str, rules: ArticleRules = ARTICLE_RULES, max_early_days: int = 1, max_late_days: int = 3
+    deliveries: DataFrame,
+    root: str,
+    rules: ArticleRules = ARTICLE_RULES,
+    max_early_days: int = 1,
+    max_late_days: int = 3,
 ) -> DataStreamWriter:
     """Append each match to ``pairs`` once, as soon as both articles have arrived.
 
@@ -95,7 +107,11 @@ def count_repeats(deliveries: DataFrame, root: str, rules: ArticleRules = ARTICL
 
 
 def watch_buckets(
-    deliveries: DataFrame, root: str, rules: ArticleRules = ARTICLE_RULES, warn_size: int = 100, crowded_size: int = 1000
+    deliveries: DataFrame,
+    root: str,
+    rules: ArticleRules = ARTICLE_RULES,
+    warn_size: int = 100,
+    crowded_size: int = 1000,
 ) -> DataStreamWriter:
     """Keep in ``warnings`` each band bucket that reaches ``warn_size`` in the window ending on some day.
 
@@ -126,7 +142,9 @@ def watch_buckets(
     return into_store(valid_deliveries(deliveries), root, apply)
 
 
-def watch_bursts(deliveries: DataFrame, root: str, min_deliveries: int = 10, disorder: str = "1 hour") -> DataStreamWriter:
+def watch_bursts(
+    deliveries: DataFrame, root: str, min_deliveries: int = 10, disorder: str = "1 hour"
+) -> DataStreamWriter:
     """Keep in ``bursts`` each fingerprint delivered at least that often within one UTC load day.
 
     This needs no join, so it can run every few seconds and reports a mass mailing while it is under
@@ -151,7 +169,9 @@ def watch_bursts(deliveries: DataFrame, root: str, min_deliveries: int = 10, dis
     return into_store(bursts, root, apply).outputMode("update")
 
 
-def tally_reported_hits(deliveries: DataFrame, reports: DataFrame, root: str, rules: ArticleRules = ARTICLE_RULES) -> DataStreamWriter:
+def tally_reported_hits(
+    deliveries: DataFrame, reports: DataFrame, root: str, rules: ArticleRules = ARTICLE_RULES
+) -> DataStreamWriter:
     """Keep in ``tallies``, for each of a fixed set of reports, how far its article has spread.
 
     Only hits are remembered, once per reported hash however many reports give it.
@@ -160,7 +180,9 @@ def tally_reported_hits(deliveries: DataFrame, reports: DataFrame, root: str, ru
 
     def apply(batch: DataFrame, store: Store, changes: Changes) -> None:
         found = hits_by_hash(reported, articles_with_arrival(batch).drop("n_rows"), rules)
-        hits = found.selectExpr("simhash_1 AS reported", *(f"{name}_2 AS {name}" for name in [*ARTICLE, "first_loaded_at"]))
+        hits = found.selectExpr(
+            "simhash_1 AS reported", *(f"{name}_2 AS {name}" for name in [*ARTICLE, "first_loaded_at"])
+        )
         hits = materialize(hits.withColumn("shard", store.shard_of("reported")))
         earlier = store.read(HITS, partition_values(hits, "shard")).join(hits.select("reported").distinct(), "reported")
         first_loaded_at = F.min("first_loaded_at").alias("first_loaded_at")

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from nearkin import filesystem
 from nearkin.functions.days import format_day
 from nearkin.functions.labels import is_ok, or_fault
 from nearkin.jobs.article_updates import ARTICLES
 from nearkin.operators.articles.fingerprints import ARTICLE
 from nearkin.operators.articles.posts import fingerprint_posts, with_post_status
 from nearkin.plans.scratch import materialize
-from nearkin.sources import files
 from nearkin.sources.lines import parse_fingerprint_lines
 from nearkin.sources.reports import article_line
 from nearkin.sources.store import Changes, Store
@@ -23,7 +23,9 @@ from nearkin.streaming.batches import into_store
 
 REJECTED_LINES = Table("rejected_lines", "partition_dt string, line string, status string", "status")
 POST_LINES = Table("post_lines", "post_id bigint, dt date, line string", "dt")
-REJECTED_POSTS = Table("rejected_posts", "post_id bigint, account_id string, sent_at timestamp, status string", "status")
+REJECTED_POSTS = Table(
+    "rejected_posts", "post_id bigint, account_id string, sent_at timestamp, status string", "status"
+)
 
 
 def unseen(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,8 +65,8 @@ def feed_daily_folders(posts: DataFrame, root: str, folders_dir: str) -> DataStr
 
     def move_staged(store: Store) -> None:
         staged = f"{root}/staged/{store.latest.version}"
-        for day in files.list_names(store.spark, staged):
-            for name in files.list_names(store.spark, f"{staged}/{day}"):
-                files.move(store.spark, f"{staged}/{day}/{name}", f"{folders_dir}/{day}/{name}")
+        for day in filesystem.list_names(store.spark, staged):
+            for name in filesystem.list_names(store.spark, f"{staged}/{day}"):
+                filesystem.move(store.spark, f"{staged}/{day}/{name}", f"{folders_dir}/{day}/{name}")
 
     return into_store(posts, root, apply, after_commit=move_staged)

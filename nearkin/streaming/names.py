@@ -21,10 +21,13 @@ from nearkin.streaming.batches import into_store
 
 CURRENT_NICKNAMES = Table(
     "current_nicknames",
-    "account_id string, nickname string, closed boolean, change_id bigint, changed_at timestamp, n_changes bigint, shard int",
+    "account_id string, nickname string, closed boolean, change_id bigint, changed_at timestamp,"
+    " n_changes bigint, shard int",
     "shard",
 )
-ALERT_SCHEMA = "change_id bigint, other_account_id string, other_name string, account_id string, name string, distance int"
+ALERT_SCHEMA = (
+    "change_id bigint, other_account_id string, other_name string, account_id string, name string, distance int"
+)
 
 
 def track_nicknames(feed: DataFrame, root: str) -> DataStreamWriter:
@@ -44,7 +47,9 @@ def track_nicknames(feed: DataFrame, root: str) -> DataStreamWriter:
     return into_store(accounts, root, apply).outputMode("update")
 
 
-def alert_on_lookalikes(feed: DataFrame, members: DataFrame, root: str, rules: NameRules = NAME_RULES) -> DataStreamWriter:
+def alert_on_lookalikes(
+    feed: DataFrame, members: DataFrame, root: str, rules: NameRules = NAME_RULES
+) -> DataStreamWriter:
     """Append an alert for each new nickname and each member of another account that it looks like.
 
     ``members`` stays fixed, and only its blocks below the cap are compared.

@@ -1,5 +1,6 @@
 """The library's rules in plain Python, by brute force, as a yardstick for small inputs."""
 
+import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -16,6 +17,10 @@ def edit_distance(first, second):
     return table[len(first), len(second)]
 
 
+def skeleton(name):
+    return "".join(char for char in unicodedata.normalize("NFKC", name).lower() if char.isalpha() or char.isdecimal())
+
+
 def name_pairs(names):
     """The alike pairs among ``(account_id, name)`` tuples."""
 

@@ -9,7 +9,12 @@ import pyarrow.parquet as pq
 from nearkin.sources.catalog import SCHEMAS
 from tests.brute import signed
 
-ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "boolean": pa.bool_(), "timestamp": pa.timestamp("us", "UTC")}
+ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "boolean": pa.bool_(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 ODD_IDS = [None, "", " ", " 007 ", "007", "7", "a-b", "a_b", "a#b", "a:b", "A:B", "\N{GRINNING FACE}", "～", "x\ty"]
 ODD_NICKNAMES = [
@@ -50,7 +55,9 @@ def story_articles(seed, n_stories=25, n_accounts=30, n_days=20, first_day=date(
         versions = [(rng.getrandbits(64), first_day + timedelta(days=rng.randrange(n_days)))]
         for _ in range(rng.randrange(14)):
             bits, day = rng.choice(versions)
-            versions.append((flip(rng, bits, rng.choice([0, 0, 0, 1, 3, 4, 5])), day + timedelta(rng.choice([0, 0, 0, 1, 6, 7]))))
+            versions.append(
+                (flip(rng, bits, rng.choice([0, 0, 0, 1, 3, 4, 5])), day + timedelta(rng.choice([0, 0, 0, 1, 6, 7])))
+            )
         articles |= {(f"u{rng.randrange(n_accounts):03}", signed(bits), day) for bits, day in versions}
     return sorted(articles)
 
@@ -70,7 +77,9 @@ def _accounts(rng):
     rows += [(account_id, rng.choice(["coffeeshop", "co ffeeshop", "Tea Room"])) for account_id in ODD_IDS * 2]
     rows += [(f"u{rng.randrange(130):03}", "new" + mutate(rng, "spaper", "aeé ", 2)) for _ in range(40)]
     for opening, size in (("full", 399), ("edge", 400), ("over", 401)):
-        rows += [(f"{opening}{number}", opening + "".join(rng.choices("abcdefghijklmnop", k=5))) for number in range(size)]
+        rows += [
+            (f"{opening}{number}", opening + "".join(rng.choices("abcdefghijklmnop", k=5))) for number in range(size)
+        ]
     return rows + rows[::7]
 
 
@@ -87,8 +96,13 @@ def _fingerprints(rng):
     stock = rng.getrandbits(64)
     for offset, senders in ((0, range(110)), (1, range(5, 120)), (3, range(10, 125))):
         articles += [(f"u{sender:03}", signed(stock), date(2024, 2, 28) + timedelta(offset)) for sender in senders]
-    articles += [(f"u{rng.randrange(140):03}", signed(flip(rng, stock, 2)), date(2024, 3, rng.randint(1, 5))) for _ in range(12)]
-    rows = [delivery(article, rng.choice([-25, -24, 0, 12, 12, 12, 23, 24, 95, 96, 400])) for article in articles + articles[::4]]
+    articles += [
+        (f"u{rng.randrange(140):03}", signed(flip(rng, stock, 2)), date(2024, 3, rng.randint(1, 5))) for _ in range(12)
+    ]
+    rows = [
+        delivery(article, rng.choice([-25, -24, 0, 12, 12, 12, 23, 24, 95, 96, 400]))
+        for article in articles + articles[::4]
+    ]
     noon = instant(date(2024, 3, 2), 12)
     rows += [("u001", simhash, "20240302", noon) for simhash in ODD_HASHES]
     rows += [(account_id, "7", day, noon) for day in ODD_DAYS for account_id in ("u002", "u003")]
@@ -142,7 +156,9 @@ def awkward_tables():
 def write_table(path, name, rows):
     """Write rows as a Parquet file with the named input table's schema."""
     fields = [column.split() for column in SCHEMAS[name].split(", ")]
-    columns = {field: pa.array([row[place] for row in rows], ARROW_TYPES[kind]) for place, (field, kind) in enumerate(fields)}
+    columns = {
+        field: pa.array([row[place] for row in rows], ARROW_TYPES[kind]) for place, (field, kind) in enumerate(fields)
+    }
     pq.write_table(pa.table(columns), path)
 
 

@@ -13,6 +13,7 @@ from nearkin.operators.accounts.communities import account_communities
 from nearkin.operators.accounts.contacts import Contacts, repeated_contacts
 from nearkin.operators.graphs.cohesion import core_numbers
 from nearkin.operators.graphs.components import connected_components
+from nearkin.queries.accounts import account_core_numbers, sameday_account_pairs_daily
 from tests import brute
 from tests.helpers import article_frame, assert_rows, frame
 from tests.samples import flip, instant, story_articles
@@ -54,17 +55,34 @@ def test_core_numbers(network, frontier_edges):
     assert_rows(core_numbers(network, frontier_edges), expected)
 
 
+def test_core_numbers_of_the_generated_tables(spark, data_dir):
+    graph = brute.neighbours(sameday_account_pairs_daily(spark, data_dir).select("account_a", "account_b").collect())
+    expected = [(node, len(graph[node]), core) for node, core in brute.core_numbers(graph).items()]
+    assert_rows(account_core_numbers(spark, data_dir), expected)
+
+
 def test_triangles(network):
     expected = [(node, len(near), sum(b in GRAPH[a] for a, b in combinations(near, 2))) for node, near in GRAPH.items()]
     assert_rows(groups.ring_triangles(network).drop("closure"), expected)
 
 
 def test_hops_to_the_nearest_confirmed_account(spark, contacts):
-    verdicts = [("u003", True), ("u012", False), ("u012", True), ("u012", None), ("u020", True), ("u020", False), ("idle", True)]
-    reviews = frame(spark, [(n, account, instant(DAY), verdict) for n, (account, verdict) in enumerate(verdicts)], "account_reviews")
+    verdicts = [
+        ("u003", True),
+        ("u012", False),
+        ("u012", True),
+        ("u012", None),
+        ("u020", True),
+        ("u020", False),
+        ("idle", True),
+    ]
+    reviews = frame(
+        spark, [(n, account, instant(DAY), verdict) for n, (account, verdict) in enumerate(verdicts)], "account_reviews"
+    )
     reach = {seed: brute.distances(GRAPH, seed) for seed in ("u003", "u012")}
     expected = [
-        (node, *min(((hops[node], seed) for seed, hops in reach.items() if node in hops), default=(None, None))) for node in GRAPH
+        (node, *min(((hops[node], seed) for seed, hops in reach.items() if node in hops), default=(None, None)))
+        for node in GRAPH
     ]
     assert_rows(groups.abuse_hops(contacts, reviews), expected)
 
@@ -78,7 +96,9 @@ def test_rings(contacts):
     days = Counter(tie for tie, _ in {(frozenset((p[0], p[3])), p[2]) for p in MATCHES if p[2] == p[5]})
     ties = brute.neighbours(tie for tie, n_days in days.items() if n_days >= 2)
     rings = {node: brute.distances(ties, node) for node in ties}
-    expected = [(node, min(ring), len(ring), sum(len(ties[member]) for member in ring) // 2) for node, ring in rings.items()]
+    expected = [
+        (node, min(ring), len(ring), sum(len(ties[member]) for member in ring) // 2) for node, ring in rings.items()
+    ]
     assert len({row[1] for row in expected}) > 1
     assert_rows(groups.account_rings(repeated_contacts(contacts, min_days=2)), expected)
 
@@ -104,7 +124,10 @@ def test_matches_between_chosen_accounts(spark, contacts):
         lead = (later - earlier).days
         lags[tuple(sorted((later_account, earlier_account)))].append(lead if earlier_account < later_account else -lead)
     chosen = sorted(lags)[::2]
-    expected = [(*pair, len(lags[pair]), sum(lag > 0 for lag in lags[pair]), sum(lag < 0 for lag in lags[pair])) for pair in chosen]
+    expected = [
+        (*pair, len(lags[pair]), sum(lag > 0 for lag in lags[pair]), sum(lag < 0 for lag in lags[pair]))
+        for pair in chosen
+    ]
     pairs = frame(spark, [*chosen, ("u000", "unknown")], "node_1 string, node_2 string")
     assert_rows(copying.count_matches(pairs, contacts), expected)
 
@@ -139,7 +162,9 @@ def planted(spark):
 def test_communities_recover_planted_circles(planted):
     found = account_communities(Contacts(planted)).where("account_id <> 'aggregator'").collect()
     assert len(found) == 48
-    assert len({(row.account_id[:2], row.community_id) for row in found}) == len({row.community_id for row in found}) == 6
+    assert len(
+        {(row.account_id[:2], row.community_id) for row in found}
+    ) == len({row.community_id for row in found}) == 6
     assert min(row.cohesion for row in found) > 0.8
 
 

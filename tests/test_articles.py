@@ -42,7 +42,9 @@ def test_daily_match_at_the_edges_of_distance_bands_and_lookback(spark, bands, e
 
 @pytest.mark.parametrize(("n_today", "n_history"), [(45, 2100), (1, 1500)])
 def test_a_hot_bucket_loses_no_pair(spark, n_today, n_history):
-    articles = [(f"t{n}", 77, RUN_DAY) for n in range(n_today)] + [(f"h{n}", 77, RUN_DAY - timedelta(2)) for n in range(n_history)]
+    articles = [(f"t{n}", 77, RUN_DAY) for n in range(n_today)] + [
+        (f"h{n}", 77, RUN_DAY - timedelta(2)) for n in range(n_history)
+    ]
     pairs = match_day(article_frame(spark, articles), RUN_DAY, limits=SMALL_TILES)
     assert pairs.count() == pairs.distinct().count() == n_today * n_history + n_today * (n_today - 1) // 2
 
@@ -95,7 +97,10 @@ class TestOneArticleSentByEveryone:
         assert_rows(sources, [("u0", self.SIZE // 2, self.SIZE // 2)])
 
     def test_stories(self, articles):
-        assert_rows(provenance.stories(articles).groupBy("first_account_id", "n_accounts").count(), [("u0", self.SIZE, self.SIZE)])
+        assert_rows(
+            provenance.stories(articles).groupBy("first_account_id", "n_accounts").count(),
+            [("u0", self.SIZE, self.SIZE)],
+        )
 
     def test_pair_counts(self, articles):
         assert diagnostics.banding_recall(articles).agg(F.sum("n_true")).first()[0] == self.SIZE * (self.SIZE - 1) // 2

@@ -25,7 +25,11 @@ def test_daily_and_weekly_distincts_are_within_five_percent(spark, data_dir, exa
     found = articles.approx_daily_distincts(spark, data_dir).collect()
     assert {row.dt: row.n_rows for row in found} == Counter(row[0] for row in rows)
     for day, _, *estimated in found:
-        truth = [len({row[column] for row in rows if 0 <= (day - row[0]).days < span}) for span in (1, 7) for column in (1, 2)]
+        truth = [
+            len({row[column] for row in rows if 0 <= (day - row[0]).days < span})
+            for span in (1, 7)
+            for column in (1, 2)
+        ]
         assert estimated == pytest.approx(truth, rel=0.05, abs=2)
 
 
@@ -50,7 +54,9 @@ def test_a_prefix_right_at_the_share_is_found_among_many_rare_ones(spark):
 
 
 def test_reach_is_within_ten_percent(spark, data_dir, exact):
-    graph = brute.neighbours(exact(f"WITH {ARTICLES}, {matches_within(6)} SELECT account_id_1, account_id_2 FROM matches"))
+    graph = brute.neighbours(
+        exact(f"WITH {ARTICLES}, {matches_within(6)} SELECT account_id_1, account_id_2 FROM matches")
+    )
     found = accounts.approx_account_reach(spark, data_dir).collect()
     assert {row.account_id: row.n_neighbours for row in found} == {node: len(near) for node, near in graph.items()}
     reach = {node: len(near.union(*(graph[other] for other in near))) for node, near in graph.items()}

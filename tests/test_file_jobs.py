@@ -147,7 +147,9 @@ def test_catching_up_redoes_a_half_written_day_and_skips_finished_ones(spark, fo
     assert articles.read_caught_up(spark, str(output)).isEmpty()
     assert catch_up() == [date(2016, 3, 2)]
     assert catch_up() == []
-    assert bag(articles.read_caught_up(spark, str(output)).drop("run_day")) == bag(pairs_of_day(spark, folders, "20160302"))
+    assert bag(
+        articles.read_caught_up(spark, str(output)).drop("run_day")
+    ) == bag(pairs_of_day(spark, folders, "20160302"))
 
 
 def test_a_backfill_replaces_the_days_it_covers_even_if_they_end_up_empty(spark, output):
@@ -166,8 +168,15 @@ class TestLoading:
         write_text(tmp_path / "export" / "part-2", ["id\tstray\rreturn"])
         run("load-accounts", "--input", export, "--output", output)
         users = [(f"id{n}", f"User:{n}") for n in range(3)]
-        assert_rows(spark.read.parquet(f"{output}/accounts"), [("007", "Coffee Shop")] * 2 + [("a:b", "coffeeshops"), *users])
-        rejected = [("x\ty\tz", "extra_fields"), ("", "blank"), ("lonely", "one_field"), ("id\tstray\rreturn", "line_break")]
+        assert_rows(
+            spark.read.parquet(f"{output}/accounts"), [("007", "Coffee Shop")] * 2 + [("a:b", "coffeeshops"), *users]
+        )
+        rejected = [
+            ("x\ty\tz", "extra_fields"),
+            ("", "blank"),
+            ("lonely", "one_field"),
+            ("id\tstray\rreturn", "line_break"),
+        ]
         assert_rows(spark.read.parquet(f"{output}/rejected_account_lines"), rejected)
 
     def test_fingerprints_are_filed_under_their_own_day(self, spark, run, folders, output):

@@ -1,6 +1,5 @@
 import hashlib
 import os
-import unicodedata
 from datetime import UTC, date, datetime
 
 import pytest
@@ -86,11 +85,7 @@ def test_trimming_takes_control_characters_but_no_wide_space(spark):
 
 def test_skeleton_is_the_letters_and_digits_of_the_nfkc_form(spark):
     names = [*filter(None, ODD_NICKNAMES), "e\N{COMBINING ACUTE ACCENT}①™ﬁ\N{ZERO WIDTH SPACE}", "㈱ｶﾞ"]
-
-    def expected(name):
-        return "".join(char for char in unicodedata.normalize("NFKC", name).lower() if char.isalpha() or char.isdecimal())
-
-    assert apply(spark, text.skeleton, names) == {name: expected(name) for name in names}
+    assert apply(spark, text.skeleton, names) == {name: brute.skeleton(name) for name in names}
 
 
 def test_common_prefix_counts_code_points(spark):
@@ -112,7 +107,12 @@ def test_simhash_is_the_majority_of_distinct_words(spark):
 
 @pytest.mark.parametrize(
     ("rules", "setting"),
-    [(NameRules, {"block_cap": 1}), (NameRules, {"prefix_len": 0}), (ArticleRules, {"bands": 0}), (ArticleRules, {"lookback_days": -1})],
+    [
+        (NameRules, {"block_cap": 1}),
+        (NameRules, {"prefix_len": 0}),
+        (ArticleRules, {"bands": 0}),
+        (ArticleRules, {"lookback_days": -1}),
+    ],
 )
 def test_senseless_rules_are_refused(rules, setting):
     with pytest.raises(ValueError, match=next(iter(setting))):

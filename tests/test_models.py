@@ -70,7 +70,12 @@ def test_held_out_verdicts_change_no_name_score(spark, data_dir, training, tmp_p
 
 def test_one_sided_training_leaves_every_score_undecided(spark, tmp_path):
     before, after = instant(HELD_OUT_FROM, -1), instant(HELD_OUT_FROM)
-    reviews = [(1, "ab", "ac", before, True), (2, None, "ac", before, False), (3, "", "x", after, None), (4, "a", None, after, True)]
+    reviews = [
+        (1, "ab", "ac", before, True),
+        (2, None, "ac", before, False),
+        (3, "", "x", after, None),
+        (4, "a", None, after, True),
+    ]
     training = train_name_pair_model(frame(spark, reviews, "name_pair_reviews"), HELD_OUT_FROM, str(tmp_path))
     assert_rows(training.scores, [(3, 0.5, None)])
     assert training.quality == (0, 0, None)

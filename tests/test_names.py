@@ -1,6 +1,7 @@
 """All nicknames here are made up for the tests."""
 
 import random
+from collections import defaultdict
 from datetime import date
 from itertools import combinations
 
@@ -9,6 +10,8 @@ import pytest
 from nearkin.operators.names import changes, diagnostics, matching
 from nearkin.operators.names.members import block_sizes, distinct_members, oversized_blocks
 from nearkin.plans.buckets import BucketLimits
+from nearkin.queries import inputs
+from nearkin.queries.names import disguised_name_groups
 from nearkin.rules import NameRules
 from tests import brute
 from tests.helpers import assert_rows, bag, frame
@@ -100,7 +103,10 @@ def test_rules_are_adjustable(spark):
 @pytest.mark.parametrize("limits", [matching.EDIT_LIMITS, BucketLimits(2, 2, 0, 1)], ids=["whole", "split"])
 def test_unblocked_search_applies_every_guard_like_brute_force(spark, limits):
     rng = random.Random(3)
-    names = [(f"id{rng.randrange(40)}", mutate(rng, stem, "12a-", rng.randrange(3))) for stem in ("1212", "121212", "aaaaa") * 50]
+    names = [
+        (f"id{rng.randrange(40)}", mutate(rng, stem, "12a-", rng.randrange(3)))
+        for stem in ("1212", "121212", "aaaaa") * 50
+    ]
     found = matching.all_similar_names(frame(spark, names, "account_id string, name string"), limits=limits)
     assert_rows(found, brute.name_pairs(names))
 
@@ -124,12 +130,36 @@ def test_disguises_share_a_skeleton(spark):
         ("f", "----"),
         (None, "tearoom"),
     ]
-    spellings = [("a", "tearoom"), ("b", "ｔｅａ\N{IDEOGRAPHIC SPACE}ｒｏｏｍ"), ("b", "tea-room\N{GRINNING FACE}"), ("c", "tearoom")]
-    assert_rows(matching.disguised_name_groups(members_of(spark, accounts)), [(*row, "tearoom", 3, 3) for row in spellings])
+    spellings = [
+        ("a", "tearoom"),
+        ("b", "ｔｅａ\N{IDEOGRAPHIC SPACE}ｒｏｏｍ"),
+        ("b", "tea-room\N{GRINNING FACE}"),
+        ("c", "tearoom"),
+    ]
+    assert_rows(
+        matching.disguised_name_groups(members_of(spark, accounts)), [(*row, "tearoom", 3, 3) for row in spellings]
+    )
+
+
+def test_disguised_names_of_the_accounts_equal_brute_force(spark, data_dir):
+    holders = defaultdict(set)
+    for _, account_id, name in inputs.members(spark, data_dir).collect():
+        holders[brute.skeleton(name)].add((account_id, name))
+    expected = [
+        (*holder, skeleton, n_accounts, len({name for _, name in group}))
+        for skeleton, group in holders.items()
+        if skeleton and (n_accounts := len({account_id for account_id, _ in group})) > 1
+        for holder in group
+    ]
+    assert_rows(disguised_name_groups(spark, data_dir), expected)
 
 
 def test_a_stop_prefix_must_open_strictly_more_than_half_of_a_block(spark):
-    blocks = {"half": ["userA1", "userA2", "userB1", "userB2"], "whole": ["same", "same", "same", "sad"], "none": "wxyz"}
+    blocks = {
+        "half": ["userA1", "userA2", "userB1", "userB2"],
+        "whole": ["same", "same", "same", "sad"],
+        "none": "wxyz",
+    }
     rows = [(key, f"id{place}", name) for key, names in blocks.items() for place, name in enumerate(names)]
     members = frame(spark, rows, "block_key string, account_id string, name string")
     found = diagnostics.stop_prefix_candidates(members, NameRules(block_cap=4))

@@ -21,7 +21,11 @@ KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 @pytest.fixture
 def lopsided(spark):
     values = random.Random(1).sample(range(10_000), 600)
-    return frame(spark, [("hot" if place % 3 else f"key{place % 7}", value) for place, value in enumerate(values)], "key string, value int")
+    return frame(
+        spark,
+        [("hot" if place % 3 else f"key{place % 7}", value) for place, value in enumerate(values)],
+        "key string, value int",
+    )
 
 
 @pytest.mark.parametrize("groups", [["key"], []])

@@ -65,13 +65,17 @@ def test_hamming_join_with_enough_bands_misses_nothing(spark, max_distance, band
     left, right = values[::2], values[::3]
     expected = [(a, b, bits) for a, b in product(left, right) if (bits := brute.bit_distance(a, b)) <= max_distance]
     limits = TREATMENTS["split, then tiled"]
-    found = hamming_join(hash_frame(spark, left), hash_frame(spark, right), max_distance=max_distance, bands=bands, limits=limits)
+    found = hamming_join(
+        hash_frame(spark, left), hash_frame(spark, right), max_distance=max_distance, bands=bands, limits=limits
+    )
     assert_rows(found, expected)
 
 
 def test_hamming_join_keeps_scopes_apart(spark):
     rows = frame(spark, [("x", 8), ("x", 9), ("y", 10)], "channel string, simhash bigint")
-    found = hamming_join(rows, rows, max_distance=4, bands=4, scope=["channel"], condition=F.expr("simhash_1 < simhash_2"))
+    found = hamming_join(
+        rows, rows, max_distance=4, bands=4, scope=["channel"], condition=F.expr("simhash_1 < simhash_2")
+    )
     assert_rows(found, [("x", 8, "x", 9, 1)])
 
 
@@ -92,7 +96,9 @@ def test_edit_join_is_exact_at_any_distance(spark, names, max_distance):
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**7])
 def test_screening_gives_the_same_hits_whether_or_not_the_list_is_small(spark, broadcast_bytes):
     watched, names = crowded_names(2)[::9], crowded_names(3)
-    found = screen_names(name_frame(spark, watched), name_frame(spark, names), max_distance=2, broadcast_bytes=broadcast_bytes)
+    found = screen_names(
+        name_frame(spark, watched), name_frame(spark, names), max_distance=2, broadcast_bytes=broadcast_bytes
+    )
     assert_rows(found, close_names(watched, names, 2))
 
 

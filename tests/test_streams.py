@@ -10,9 +10,9 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from nearkin import filesystem
 from nearkin.jobs.article_updates import ARTICLES
 from nearkin.operators.names.members import distinct_members
-from nearkin.sources import files
 from nearkin.sources.catalog import stream_table
 from nearkin.sources.lines import parse_fingerprint_lines, read_daily_folders, stream_daily_folders
 from nearkin.sources.store import Store
@@ -45,7 +45,7 @@ class Feed:
 @contextmanager
 def crash_in(function, completed):
     """Expect the stream to die in its first call of a file function, before or after that has taken effect."""
-    original = getattr(files, function)
+    original = getattr(filesystem, function)
 
     def crashing(spark, source, *arguments):
         if function == "move" and "/staged/" not in source:
@@ -55,7 +55,7 @@ def crash_in(function, completed):
         raise InterruptedError
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        patch.setattr(files, function, crashing)
+        patch.setattr(filesystem, function, crashing)
         yield
 
 
@@ -74,10 +74,16 @@ def test_ingest_keeps_each_article_and_each_invalid_line_once(spark, tmp_path, c
     assert_rows(Store(spark, root).read(ingest.REJECTED_LINES), rejected)
 
 
-@pytest.mark.parametrize(("function", "completed"), [("create_text", False), ("move", True)], ids=["staged", "half moved"])
+@pytest.mark.parametrize(
+    ("function", "completed"), [("create_text", False), ("move", True)], ids=["staged", "half moved"]
+)
 def test_each_post_adds_one_line_to_its_days_folder(spark, tmp_path, function, completed):
     feed, folders = Feed(spark, tmp_path, "posts"), tmp_path / "folders"
-    posts = [(1, "a", instant(DAY), "same text"), (2, "a", instant(DAY, 23), "Text, same."), (3, "b", instant(DAY, 24), "other")]
+    posts = [
+        (1, "a", instant(DAY), "same text"),
+        (2, "a", instant(DAY, 23), "Text, same."),
+        (3, "b", instant(DAY, 24), "other"),
+    ]
     writer = ingest.feed_daily_folders(feed.stream, feed.root, str(folders))
     feed.land([*posts, (4, "tab\tbed", instant(DAY), "words"), (5, "a", None, "words")])
     with crash_in(function, completed):
@@ -92,7 +98,11 @@ def test_each_post_adds_one_line_to_its_days_folder(spark, tmp_path, function, c
 
 def test_live_matching_keeps_articles_exactly_as_long_as_they_can_match(spark, tmp_path):
     feed = Feed(spark, tmp_path, "fingerprints")
-    expired, source, copy = ("expired", 7, DAY - timedelta(10)), ("source", 7, DAY - timedelta(9)), ("copy", 6, DAY - timedelta(3))
+    expired, source, copy = (
+        "expired",
+        7,
+        DAY - timedelta(10),
+    ), ("source", 7, DAY - timedelta(9)), ("copy", 6, DAY - timedelta(3))
     writer = articles.match_articles(feed.stream, feed.root)
     feed.land([delivery(expired), delivery(source), delivery(("today", -1, DAY), hours_later=1)])
     drain(writer)
@@ -103,7 +113,10 @@ def test_live_matching_keeps_articles_exactly_as_long_as_they_can_match(spark, t
         drain(writer)
     drain(writer)
     assert_rows(feed.read(articles.LIVE_PAIRS), [(*source, *expired, 0), (*copy, *source, 1)])
-    assert_rows(feed.read(articles.SET_ASIDE).select("account_id", "status"), [("too late", "untimely"), ("corrupt", "bad_hash")])
+    assert_rows(
+        feed.read(articles.SET_ASIDE).select("account_id", "status"),
+        [("too late", "untimely"), ("corrupt", "bad_hash")],
+    )
 
 
 def test_a_late_original_turns_an_earlier_arrival_into_a_repeat(spark, tmp_path):

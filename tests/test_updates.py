@@ -6,10 +6,10 @@ from datetime import date, timedelta
 
 import pytest
 
+from nearkin import filesystem
 from nearkin.jobs import account_updates, article_updates
 from nearkin.jobs.article_updates import BAND_INDEX, MONTHLY_REPEATS, PAIRS
 from nearkin.rules import NameRules
-from nearkin.sources import files
 from nearkin.sources.store import Store
 from tests import brute
 from tests.helpers import assert_rows, bag, frame
@@ -41,7 +41,11 @@ def test_changes_give_the_same_accounts_in_any_order_and_batching(spark, store,
 def test_a_late_older_change_neither_renames_nor_reopens(spark, store):
     account_updates.store_accounts(store, frame(spark, [("a", "old"), ("b", "old"), ("c", "old")], "accounts"))
     newer = [(1, "a", "newest", False, instant(DAY, 5)), (2, "b", None, True, instant(DAY, 5))]
-    older = [(3, "a", "stale", False, instant(DAY)), (4, "b", "stale", False, instant(DAY)), (5, "d", None, False, instant(DAY))]
+    older = [
+        (3, "a", "stale", False, instant(DAY)),
+        (4, "b", "stale", False, instant(DAY)),
+        (5, "d", None, False, instant(DAY)),
+    ]
     for batch in (newer, older):
         account_updates.merge_changes(store, frame(spark, batch, "nickname_changes"))
     expected = [("a", "newest", "updated", 1), ("c", "old", "kept", None), ("d", None, "inserted", 5)]
@@ -57,7 +61,9 @@ def test_crossing_the_cap_adds_and_removes_the_pairs_of_unchanged_accounts(spark
     coffee = ("cof", "c", "coffeebar", "d", "coffeebars", 1)
     expected = [(*coffee, "added"), ("tea", "a", "teahouse", "b", "teahouses", 1, "removed")]
     assert_rows(account_updates.refresh_name_pairs(store, feed, rules), expected)
-    assert_rows(store.read(account_updates.NAME_PAIRS).drop("shard"), [coffee, ("jui", "f", "juicebar", "g", "juicebar", 0)])
+    assert_rows(
+        store.read(account_updates.NAME_PAIRS).drop("shard"), [coffee, ("jui", "f", "juicebar", "g", "juicebar", 0)]
+    )
     version = store.latest.version
     assert account_updates.refresh_name_pairs(store, feed, rules).isEmpty()
     assert store.latest.version == version
@@ -87,7 +93,7 @@ def test_monthly_counts_survive_a_stop_and_a_replay(spark, store, monkeypatch):
         article_updates.apply_repeat_batch(store, 2, batches[2])
     article_updates.apply_repeat_batch(store, 1, batches[1])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "create_text", stop)
+        patch.setattr(filesystem, "create_text", stop)
         article_updates.apply_repeat_batch(store, 2, batches[2])
     restarted = Store(spark, store.root)
     assert [article_updates.apply_repeat_batch(restarted, *batch) for batch in batches.items()] == [False, True]
