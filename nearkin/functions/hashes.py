@@ -38,6 +38,11 @@ def hamming_distance(first: str, second: str) -> Column:
     return F.bit_count(F.col(first).bitwiseXOR(F.col(second)))
 
 
+def hashed_fraction(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on these columns, so retries agree on it."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+
+
 def band_layout(bands: int) -> list[tuple[int, int]]:
     """The (lowest bit, width) of each band, from the top of the hash down; wider bands first."""
     widths = [HASH_BITS // bands + (band < HASH_BITS % bands) for band in range(bands)]

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin.functions.days import as_day, day_literal, day_range, day_text, parse_day, shift_day, window_days
-from nearkin.jobs.steps import STEPS_AT_ONCE, Progress
+from nearkin.jobs.steps import Progress
 from nearkin.operators.articles.fingerprints import ARTICLE, distinct_articles
 from nearkin.operators.articles.matching import ARTICLE_PAIR_SCHEMA, match_fresh, match_history
+from nearkin.plans.concurrency import ACTIONS_AT_ONCE
 from nearkin.plans.frames import zero_filled
 from nearkin.rules import ARTICLE_RULES, ArticleRules
 from nearkin.sources.lines import parse_fingerprint_lines, read_daily_folders, split_fingerprint_lines
@@ -80,7 +81,7 @@ def catch_up(
     first_day: date | str,
     last_day: date | str,
     rules: ArticleRules = ARTICLE_RULES,
-    days_at_once: int = STEPS_AT_ONCE,
+    days_at_once: int = ACTIONS_AT_ONCE,
 ) -> list[date]:
     """Run the daily match for each unfinished day of a range, and return the days that were run.
 

@@ -11,6 +11,7 @@ A rerun with the same run id replaces that run's output.
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nearkin.operators.names.diagnostics import top_blocks
 from nearkin.operators.names.matching import similar_names
 from nearkin.operators.names.members import distinct_members, oversized_members
+from nearkin.plans.concurrency import run_together
 from nearkin.plans.scratch import materialize
 from nearkin.rules import NAME_RULES, NameRules
 from nearkin.sources.lines import parse_account_lines, read_lines
@@ -37,6 +39,11 @@ def read_members(spark: SparkSession, input_dir: str, rules: NameRules = NAME_RU
     return materialize(distinct_members(accounts, rules))
 
 
+def publish_name_pairs(members: DataFrame, output_dir: str, run_id: str, rules: NameRules = NAME_RULES) -> DataFrame:
+    """Write the look-alike pairs as text, and return them with their ``line``."""
+    return write_lines(similar_names(members, rules), name_pair_line(), f"{output_dir}/name_pairs", run_id)
+
+
 def publish_oversized_blocks(
     members: DataFrame, output_dir: str, run_id: str, rules: NameRules = NAME_RULES
 ) -> DataFrame:
@@ -58,6 +65,5 @@ def run_name_job(
 ) -> NameJobOutput:
     """Publish the look-alike pairs of an account export and the report of its oversized blocks."""
     members = read_members(spark, input_dir, rules)
-    oversized = publish_oversized_blocks(members, output_dir, run_id, rules)
-    pairs = write_lines(similar_names(members, rules), name_pair_line(), f"{output_dir}/name_pairs", run_id)
-    return NameJobOutput(pairs, oversized)
+    outputs = (publish_name_pairs, publish_oversized_blocks)
+    return NameJobOutput(*run_together(spark, [partial(step, members, output_dir, run_id, rules) for step in outputs]))

@@ -1,18 +1,16 @@
-"""Run a job's independent steps side by side, and remember which ones have finished."""
+"""Remember which steps of a job have finished."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from nearkin import filesystem
+from nearkin.plans.concurrency import ACTIONS_AT_ONCE, run_together
 from nearkin.plans.scratch import scratch_scope
 
-STEPS_AT_ONCE = 4
-
 
 class Progress:
     """A folder with one marker file per finished step.
@@ -29,8 +27,8 @@ class Progress:
         """The names of the finished steps."""
         return filesystem.list_names(self.spark, self.folder)
 
-    def run(self, steps: Mapping[str, Callable[[], object]], at_once: int = STEPS_AT_ONCE) -> list[str]:
-        """Run the steps that have not finished and return their names. A failure is raised."""
+    def run(self, steps: Mapping[str, Callable[[], object]], at_once: int = ACTIONS_AT_ONCE) -> list[str]:
+        """Run those of some independent steps that have not finished, and return their names."""
         finished = set(self.finished())
         pending = [name for name in steps if name not in finished]
 
@@ -39,8 +37,5 @@ class Progress:
                 steps[name]()
             filesystem.create_text(self.spark, self.folder, name)
 
-        with ThreadPoolExecutor(at_once) as pool:
-            attempts = [pool.submit(inheritable_thread_target(self.spark)(run_step), name) for name in pending]
-        for attempt in attempts:
-            attempt.result()
+        run_together(self.spark, [partial(run_step, name) for name in pending], at_once)
         return pending

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearkin.functions.hashes import hashed_fraction
 from nearkin.operators.articles.fingerprints import band_entries
 from nearkin.operators.articles.matching import GROUP, link_fresh_groups, links_both_ways
 from nearkin.operators.names.members import block_sizes, clean_accounts
@@ -128,8 +129,7 @@ def _sampled_volume(groups: DataFrame, rules: ArticleRules, lookbacks: Sequence[
 
     The terms are summed as decimals, so that the order of the rows cannot change the result.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(*GROUP), 11) / 2**53
-    sampled = groups.withColumn("fresh", draw < rate * F.col("n_copies"))
+    sampled = groups.withColumn("fresh", hashed_fraction(*GROUP) < rate * F.col("n_copies"))
     links = link_fresh_groups(sampled, rules.with_lookback(max(lookbacks)))
     chance = F.least(F.lit(1.0), rate * F.col("n_copies_1"))
     share = F.sum(pairs_per_link() * F.when(F.col("within"), 2).otherwise(1)) / (2 * chance)

@@ -1,60 +1,82 @@
-"""Communities of bounded size, by local moves that raise modularity.
-
-This is the moving phase of the Louvain method (Blondel et al., 2008), done for all nodes at once.
-"""
+"""Communities of bounded size: the Louvain method (Blondel et al., 2008) with all nodes moving at once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearkin.functions.hashes import hashed_fraction
+from nearkin.operators.graphs.network import EDGE
+from nearkin.plans.frames import as_side
 from nearkin.plans.scratch import materialize
 
 # Share of nodes that may move in one pass. If all did, two neighbours could swap places for ever.
 MOVING_SHARE = 0.75
 
 
-def bounded_communities(edges: DataFrame, max_size: int, passes: int = 8) -> DataFrame:
-    """A stored table that gives each ``node`` its ``strength`` and a ``community`` of at most ``max_size`` nodes.
+def bounded_communities(edges: DataFrame, max_size: int, levels: int = 2, passes: int = 5) -> DataFrame:
+    """A stored table that puts each ``node`` in a ``community`` of at most ``max_size`` nodes.
+
+    On each level, nodes move for some passes to where they add most modularity. The communities
+    then become the nodes of the next level, which joins up fragments.
 
-    ``edges`` must be stored and hold each edge both ways, with a whole-number ``weight``.
+    Args:
+        edges: A stored table that holds each edge both ways, with a whole-number ``weight``.
     """
     strengths = edges.groupBy(F.col("node_1").alias("node")).agg(F.sum("weight").alias("strength"))
-    nodes = materialize(strengths.withColumn("community", F.col("node")))
+    nodes = materialize(strengths.selectExpr("*", "1L AS size", "node AS community"))
     total_strength = nodes.agg(F.sum("strength")).first()[0] or 1
-    for seed in range(passes):
-        moved = nodes.join(_moves(edges, nodes, total_strength, max_size, seed), "node", "left")
-        nodes = materialize(moved.selectExpr("node", "strength", "coalesce(target, community) AS community"))
-    return nodes
+    membership = nodes.select("node", "community")
+    for level in range(levels):
+        if level:
+            edges, nodes = _coarsen(edges, nodes)
+        for seed in range(level * passes, (level + 1) * passes):
+            moves = _admit(_applications(edges, nodes, total_strength, max_size, seed), max_size)
+            moved = nodes.join(moves, "node", "left").withColumn("community", F.coalesce("target", "community"))
+            nodes = materialize(moved.drop("target"))
+        merged_into = nodes.selectExpr("node AS community", "community AS larger")
+        membership = membership.join(merged_into, "community").selectExpr("node", "larger AS community")
+    return materialize(membership)
 
 
-def _moves(edges: DataFrame, nodes: DataFrame, total_strength: int, max_size: int, seed: int) -> DataFrame:
-    """The nodes that change community in one pass, each with its ``target``.
+def _totals(nodes: DataFrame) -> DataFrame:
+    return nodes.groupBy("community").agg(F.sum("strength").alias("strength"), F.sum("size").alias("size"))
 
-    A node applies to the neighbouring community where it adds most modularity. A community admits
-    the best applicants that fit, counting nobody as having left.
-    """
-    targets = nodes.groupBy(F.col("community").alias("target")).agg(
-        F.sum("strength").alias("volume"), F.count("*").alias("size")
-    )
+
+def _coarsen(edges: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges and nodes of the graph that has one node per community."""
+    ends = edges.join(as_side(nodes, 1), "node_1").join(as_side(nodes, 2), "node_2")
+    between = ends.where("community_1 <> community_2").groupBy("community_1", "community_2").sum("weight")
+    communities = _totals(nodes).withColumn("node", F.col("community"))
+    return materialize(between.toDF(*EDGE, "weight")), materialize(communities)
+
+
+def _applications(edges: DataFrame, nodes: DataFrame, total_strength: int, max_size: int, seed: int) -> DataFrame:
+    """Each node whose turn it is and that would ``gain`` by moving, with its best ``target`` that has room."""
+    targets = _totals(nodes).toDF("target", "target_strength", "target_size")
     neighbours = nodes.selectExpr("node AS node_2", "community AS target").join(targets, "target")
-    has_turn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "node_1"), 11) / 2**53 < MOVING_SHARE
     stays = F.col("target") == F.col("community")
-    others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
-    gain = F.col("weight") - F.col("strength") / total_strength * others
-    applications = (
-        edges.where(has_turn)
+    others_strength = F.col("target_strength") - F.when(stays, F.col("strength")).otherwise(0)
+    gain = F.col("weight") - F.col("strength") / total_strength * others_strength
+    option = F.struct(gain.alias("gain"), stays.alias("stays"), "target", "target_size", "size")
+    return (
+        edges.where(hashed_fraction(F.lit(seed), "node_1") < MOVING_SHARE)
         .join(neighbours, "node_2")
-        .groupBy(F.col("node_1").alias("node"), "target", "volume", "size")
+        .groupBy(F.col("node_1").alias("node"), *targets.columns)
         .agg(F.sum("weight").alias("weight"))
         .join(nodes, "node")
-        .where(stays | (F.col("size") < max_size))
+        .where((gain > 0) & (stays | (F.col("target_size") + F.col("size") <= max_size)))
         .groupBy("node")
-        .agg(F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "target", "size")).alias("best"))
+        .agg(F.max(option).alias("best"))
         .select("node", "best.*")
-        .where("gain > 0 AND NOT stays")
+        .where("NOT stays")
     )
-    place = F.row_number().over(Window.partitionBy("target").orderBy(F.desc("gain"), "node"))
-    # The constant bound lets Spark cut each community's queue before the shuffle.
-    admitted = applications.withColumn("place", place).where(f"place < {max_size} AND size + place <= {max_size}")
-    return admitted.select("node", "target")
+
+
+def _admit(applications: DataFrame, max_size: int) -> DataFrame:
+    """The best applicants that fit in each community, counting nobody as having left it."""
+    queue = Window.partitionBy("target").orderBy(F.desc("gain"), "node")
+    # No more than this many can fit, and a constant bound lets Spark cut the queue before the shuffle.
+    shortlist = applications.withColumn("place", F.row_number().over(queue)).where(F.col("place") < max_size)
+    filled = F.col("target_size") + F.sum("size").over(queue)
+    return shortlist.withColumn("filled", filled).where(F.col("filled") <= max_size).select("node", "target")

@@ -32,6 +32,7 @@ def edit_join(
     scope: Sequence[str] = (),
     condition: Column | None = None,
     skip_longer: Column | None = None,
+    shared_opening: int = 0,
     limits: BucketLimits = EDIT_LIMITS,
 ) -> DataFrame:
     """Pair distinct rows whose ``name`` is within Levenshtein distance ``max_distance``.
@@ -45,9 +46,11 @@ def edit_join(
         condition: A further test on the pair, applied before the distance is computed.
         skip_longer: Marks left rows that need no partner longer than themselves, as in a
             self-join, where the longer name finds the shorter.
+        shared_opening: How many leading characters are too common to file names under. Dropping
+            as many from both names never raises their distance, so any value is safe.
     """
     scheme = _segment_scheme(left, right, max_distance, condition, skip_longer)
-    return bucket_join(_whole_names(left, right, scope), scheme, limits).distinct()
+    return bucket_join(_starting_rows(left, right, scope, shared_opening), scheme, limits).distinct()
 
 
 def screen_names(
@@ -60,7 +63,7 @@ def screen_names(
 ) -> DataFrame:
     """Like :func:`edit_join`, but without shuffling ``names`` if the watch list proves small."""
     scheme = _segment_scheme(watched, names, max_distance, condition, None)
-    lookups, segments = scheme.split(_whole_names(watched, names, ()), 0)
+    lookups, segments = scheme.split(_starting_rows(watched, names, (), 0), 0)
     size = lookups.agg(F.sum(F.octet_length("name") + ROW_OVERHEAD_BYTES)).first()[0] or 0
     if size > broadcast_bytes:
         return edit_join(watched, names, max_distance=max_distance, condition=condition)
@@ -68,8 +71,8 @@ def screen_names(
     return scheme.verify(candidates, 0).distinct()
 
 
-def _whole_names(left: DataFrame, right: DataFrame, scope: Sequence[str]) -> Sides:
-    start = {"bucket": F.xxhash64(F.lit(0), *scope), "_rest": F.col("name")}
+def _starting_rows(left: DataFrame, right: DataFrame, scope: Sequence[str], shared_opening: int) -> Sides:
+    start = {"bucket": F.xxhash64(F.lit(0), *scope), "_rest": F.substr("name", F.lit(shared_opening + 1))}
     return Sides(left, right).map(lambda rows: rows.withColumns(start))
 
 

@@ -70,6 +70,7 @@ def link_names(
         scope=["kind", *scope],
         condition=share_characters(rules) & (F.expr("NOT plain_1 OR length_1 > length_2") | in_order(*keys)),
         skip_longer=F.col("plain"),
+        shared_opening=rules.prefix_len if "block_key" in scope else 0,
         limits=limits,
     )
     return with_links_within(between, right.where("kind = 0").select(*groups.columns))

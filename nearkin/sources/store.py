@@ -20,13 +20,15 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin import filesystem
+from nearkin.plans.concurrency import run_together
 from nearkin.plans.scratch import materialize
-from nearkin.sources.tables import Table, partition_values, read_partitions
+from nearkin.sources.tables import Table, partition_values, partitioned_writer, read_partitions
 
 # A partition that has been appended to this often is rewritten as one folder.
 MAX_WRITES_PER_PARTITION = 32
@@ -109,7 +111,9 @@ class Store:
         draft = copy.deepcopy(self.latest)
         if position is not None:
             draft.position = position
-        yield Changes(self, draft)
+        changes = Changes(self, draft)
+        yield changes
+        changes.write_rows()
         if draft != self.latest:
             draft.version += 1
             name = f"{draft.version:010d}.json"
@@ -123,6 +127,7 @@ class Changes:
     def __init__(self, store: Store, draft: Commit) -> None:
         self._store = store
         self._draft = draft
+        self._added: list[tuple[Table, DataFrame]] = []
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows."""
@@ -141,14 +146,8 @@ class Changes:
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str]) -> None:
         """Drop the given partitions and add rows."""
-        write = f"write=w{uuid.uuid4().hex}"
-        folder = f"{self._store.root}/{table.name}/{write}"
-        balanced = rows.select(*table.columns).hint("rebalance", table.partition_by)
-        balanced.write.partitionBy(table.partition_by).parquet(folder)
         self.drop(table, partitions)
-        for name in filesystem.list_names(self._store.spark, folder):
-            value = name.removeprefix(f"{table.partition_by}=")
-            self._draft.writes.setdefault(table.name, {}).setdefault(value, []).append(write)
+        self._added.append((table, rows))
 
     def drop(self, table: Table, partitions: Iterable[str]) -> None:
         """Take whole partitions out of the table."""
@@ -158,3 +157,17 @@ class Changes:
     def set_watermark(self, day: str) -> None:
         """Record the latest day that a stream has reached."""
         self._draft.watermark = day
+
+    def write_rows(self) -> None:
+        """Write all added rows, side by side, to new folders, and enter those in the draft commit."""
+        spark, write = self._store.spark, f"write=w{uuid.uuid4().hex}"
+
+        def write_folder(table: Table, rows: DataFrame) -> tuple[Table, list[str]]:
+            folder = f"{self._store.root}/{table.name}/{write}"
+            partitioned_writer(rows.select(*table.columns), table.partition_by).parquet(folder)
+            return table, filesystem.list_names(spark, folder)
+
+        for table, partitions in run_together(spark, [partial(write_folder, *added) for added in self._added]):
+            for partition in partitions:
+                value = partition.removeprefix(f"{table.partition_by}=")
+                self._draft.writes.setdefault(table.name, {}).setdefault(value, []).append(write)

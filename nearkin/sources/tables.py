@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from nearkin import filesystem
@@ -41,13 +41,16 @@ def write_table(rows: DataFrame, root: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+    """A writer with one folder per value of a column. A small partition gets one file and a huge one many."""
+    return rows.hint("rebalance", column).write.partitionBy(column)
+
+
 def write_partitioned(
     rows: DataFrame, root: str, name: str, column: str, covers: Callable[[str], bool] = lambda value: True
 ) -> DataFrame:
     """Write the table ``<root>/<name>`` with one folder per day or month, and return it as stored.
 
-    Rows are rebalanced first, so a small partition gets one file and a huge one many.
-
     Args:
         covers: Whether a stored partition value belongs to this run. Those partitions are replaced,
             and emptied if the run has no rows for them; all others stay as they are.
@@ -60,8 +63,7 @@ def write_partitioned(
     if emptied:
         rows = materialize(rows)
         emptied -= set(partition_values(rows, column))
-    writer = rows.hint("rebalance", column).write.partitionBy(column)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    partitioned_writer(rows, column).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     for value in emptied:
         rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{prefix}{value}")
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

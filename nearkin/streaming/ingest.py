@@ -18,7 +18,7 @@ from nearkin.plans.scratch import materialize
 from nearkin.sources.lines import parse_fingerprint_lines
 from nearkin.sources.reports import article_line
 from nearkin.sources.store import Changes, Store
-from nearkin.sources.tables import Table, partition_values
+from nearkin.sources.tables import Table, partition_values, partitioned_writer
 from nearkin.streaming.batches import into_store
 
 REJECTED_LINES = Table("rejected_lines", "partition_dt string, line string, status string", "status")
@@ -57,11 +57,11 @@ def feed_daily_folders(posts: DataFrame, root: str, folders_dir: str) -> DataStr
         judged = materialize(with_post_status(fingerprint_posts(batch)).withColumn("status", status))
         lines = judged.where(is_ok()).withColumn("line", article_line())
         new = materialize(unseen(store, POST_LINES, lines, ["post_id"]))
-        by_day = new.select("line", format_day("dt").alias("dt")).hint("rebalance", "dt").write.partitionBy("dt")
+        by_day = partitioned_writer(new.select("line", format_day("dt").alias("dt")), "dt")
         next_staged = f"{root}/staged/{store.latest.version + 1}"
         by_day.mode("overwrite").option("partitionOverwriteMode", "static").text(next_staged)
         changes.append(POST_LINES, new)
-        changes.append(REJECTED_POSTS, judged.where(~is_ok()))
+        changes.append(REJECTED_POSTS, unseen(store, REJECTED_POSTS, judged.where(~is_ok()), ["post_id"]))
 
     def move_staged(store: Store) -> None:
         staged = f"{root}/staged/{store.latest.version}"

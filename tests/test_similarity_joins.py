@@ -87,10 +87,13 @@ def test_edit_join_equals_brute_force(spark, limits):
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.sets(st.text("ab\N{GRINNING FACE}", max_size=9), min_size=15, max_size=40), st.integers(0, 4))
-def test_edit_join_is_exact_at_any_distance(spark, names, max_distance):
+@given(
+    st.sets(st.text("ab\N{GRINNING FACE}", max_size=9), min_size=15, max_size=40), st.integers(0, 4), st.integers(0, 3)
+)
+def test_edit_join_is_exact_at_any_distance(spark, names, max_distance, shared_opening):
     rows = name_frame(spark, names)
-    assert_rows(edit_join(rows, rows, max_distance=max_distance), close_names(names, names, max_distance))
+    found = edit_join(rows, rows, max_distance=max_distance, shared_opening=shared_opening)
+    assert_rows(found, close_names(names, names, max_distance))
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**7])

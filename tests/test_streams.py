@@ -85,7 +85,8 @@ def test_each_post_adds_one_line_to_its_days_folder(spark, tmp_path, function, c
         (3, "b", instant(DAY, 24), "other"),
     ]
     writer = ingest.feed_daily_folders(feed.stream, feed.root, str(folders))
-    feed.land([*posts, (4, "tab\tbed", instant(DAY), "words"), (5, "a", None, "words")])
+    posts += [(4, "tab\tbed", instant(DAY), "words"), (5, "a", None, "words")]
+    feed.land(posts)
     with crash_in(function, completed):
         drain(writer)
     feed.land(posts)
