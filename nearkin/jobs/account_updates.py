@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.operators.names.changes import last_change, with_trimmed_ids
-from nearkin.operators.names.matching import NAME_PAIR, similar_names
-from nearkin.operators.names.members import MEMBER, clean_accounts, distinct_members
+from nearkin.operators.names.matching import similar_names
+from nearkin.operators.names.members import MEMBER, clean_accounts
 from nearkin.plans.frames import union_all
 from nearkin.plans.scratch import materialize
 from nearkin.rules import NAME_RULES, NameRules
@@ -29,7 +29,6 @@ NAME_PAIRS = Table(
     "block_key string, account_id_1 string, name_1 string, account_id_2 string, name_2 string, distance int, shard int",
     "shard",
 )
-PAIR = ["block_key", *NAME_PAIR]
 
 
 def store_accounts(store: Store, dump: DataFrame) -> None:
@@ -68,19 +67,16 @@ def _newer_rows(store: Store, feed: DataFrame) -> DataFrame:
             F.max("in_dump").alias("in_dump"),
         )
     )
-    newer = latest.join(stored, "account_id", "left").where(
-        "stored_id IS NULL OR (changed_at, change_id) > (stored_at, stored_id)"
-    )
+    is_newer = F.expr("stored_id IS NULL OR (changed_at, change_id) > (stored_at, stored_id)")
+    newer = latest.join(stored, "account_id", "left").where(is_newer)
     return newer.fillna({"in_dump": False}).select(*ACCOUNTS.columns)
 
 
 def store_name_pairs(store: Store, rules: NameRules = NAME_RULES) -> None:
     """Compute and store the look-alike pairs of all stored accounts."""
-    pairs = similar_names(distinct_members(open_accounts(store), rules), rules)
+    pairs = _sharded_pairs(store, clean_accounts(open_accounts(store), rules), rules)
     with store.commit() as changes:
-        changes.replace(
-            NAME_PAIRS, pairs.withColumn("shard", store.shard_of("block_key")), store.partitions(NAME_PAIRS)
-        )
+        changes.replace(NAME_PAIRS, pairs, store.partitions(NAME_PAIRS))
 
 
 def refresh_name_pairs(store: Store, feed: DataFrame, rules: NameRules = NAME_RULES) -> DataFrame:
@@ -93,26 +89,32 @@ def refresh_name_pairs(store: Store, feed: DataFrame, rules: NameRules = NAME_RU
     updates = materialize(_newer_rows(store, feed))
     before = store.read(ACCOUNTS).where("NOT closed")
     entering, leaving = updates.where("NOT closed"), before.join(updates, "account_id", "left_semi")
+    after = before.join(updates, "account_id", "left_anti").unionByName(entering)
+
     blocks = clean_accounts(entering.unionByName(leaving), rules).select("block_key").distinct()
     blocks = materialize(blocks.withColumn("shard", store.shard_of("block_key")))
-
-    after = before.join(updates, "account_id", "left_anti").unionByName(entering)
-    members = materialize(
-        clean_accounts(after, rules).join(blocks, "block_key", "left_semi").select(*MEMBER).distinct()
-    )
-    new_pairs = materialize(similar_names(members, rules).withColumn("shard", store.shard_of("block_key")))
-    stored_pairs = store.read(NAME_PAIRS, partition_values(blocks, "shard"))
-    old_pairs = stored_pairs.join(blocks, "block_key", "left_semi")
-    difference = materialize(
-        union_all([new_pairs.withColumn("step", F.lit(1)), old_pairs.withColumn("step", F.lit(-1))])
-        .groupBy(*NAME_PAIRS.columns)
-        .agg(F.expr("CASE sum(step) WHEN 1 THEN 'added' WHEN -1 THEN 'removed' END AS change"))
-        .where("change IS NOT NULL")
-    )
+    members = clean_accounts(after, rules).join(blocks, "block_key", "left_semi")
+    old_pairs = store.read(NAME_PAIRS, partition_values(blocks, "shard")).join(blocks, "block_key", "left_semi")
+    difference = materialize(_difference(old_pairs, _sharded_pairs(store, members, rules)))
 
     shards = partition_values(difference, "shard")
+    kept = store.read(NAME_PAIRS, shards).join(difference, NAME_PAIRS.columns, "left_anti")
     with store.commit() as changes:
         changes.upsert(ACCOUNTS, updates, ["account_id"])
-        kept = store.read(NAME_PAIRS, shards).join(difference, PAIR, "left_anti")
         changes.replace(NAME_PAIRS, union_all([kept, difference.where("change = 'added'")]), shards)
     return difference.drop("shard")
+
+
+def _sharded_pairs(store: Store, cleaned_accounts: DataFrame, rules: NameRules) -> DataFrame:
+    members = materialize(cleaned_accounts.select(*MEMBER).distinct())
+    return similar_names(members, rules).withColumn("shard", store.shard_of("block_key"))
+
+
+def _difference(old_pairs: DataFrame, new_pairs: DataFrame) -> DataFrame:
+    """The pairs in only one of the two sets, with their ``change``."""
+    return (
+        union_all([new_pairs.withColumn("step", F.lit(1)), old_pairs.withColumn("step", F.lit(-1))])
+        .groupBy(*NAME_PAIRS.columns)
+        .agg(F.expr("CASE sum(step) WHEN 1 THEN 'added' WHEN -1 THEN 'removed' END AS change"))
+        .where("change IS NOT NULL")
+    )

@@ -74,9 +74,8 @@ def candidate_counts(articles: DataFrame, run_day: date | str, rules: ArticleRul
         for size in range(1, rules.bands + 1)
         for chosen in combinations(band_masks(rules.bands), size)
     )
-    entries = window.selectExpr(
-        "*", f"inline(array({terms})) AS (mask, sign)"
-    ).selectExpr("*", "simhash & mask AS bits")
+    signed = window.selectExpr("*", f"inline(array({terms})) AS (mask, sign)")
+    entries = signed.withColumn("bits", F.expr("simhash & mask"))
     sizes = entries.groupBy("mask", "bits").agg(F.count_if("fresh").alias("n_fresh"), F.count("*").alias("n_all"))
     return (
         attach(entries.where("fresh"), sizes.where("n_fresh > 0 AND n_all > 1"), ["mask", "bits"])
@@ -161,7 +160,10 @@ def banding_recall(articles: DataFrame, rules: ArticleRules = ARTICLE_RULES) ->
 
 
 def lag_profile(articles: DataFrame, rules: ArticleRules = ARTICLE_RULES, max_lag_days: int = 30) -> DataFrame:
-    """Per lag, the pairs that far apart and the repeats that a lookback of that length would catch."""
+    """Per lag, the pairs that far apart and the repeats that a lookback of that length would catch.
+
+    Only the final running sum is unpartitioned, over one row per lag.
+    """
     links = link_groups(count_copies(articles, GROUP), rules.with_lookback(max_lag_days))
     links = materialize(links.withColumn("lag_days", F.datediff("dt_1", "dt_2")))
     pairs = links.select("lag_days", pairs_per_link().alias("n_pairs"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from nearkin.functions.days import day_literal, window_days
 from nearkin.operators.articles.fingerprints import ARTICLE
 from nearkin.operators.joins.hamming import HASH_LIMITS, hamming_join
-from nearkin.plans.buckets import BucketLimits
+from nearkin.plans.buckets import BucketLimits, Lag
 from nearkin.plans.frames import as_side, both_ways, in_order, side_columns, swap_sides
 from nearkin.plans.skew import CopyGroups, with_links_within
 from nearkin.rules import ARTICLE_RULES, ArticleRules
@@ -53,17 +53,14 @@ def link_groups(
     groups = groups.select(*GROUP, "n_copies")
     placed = groups.withColumn("period", F.explode(F.sequence(_period(rules), _period(rules, rules.lookback_days))))
     placed = placed.withColumn("at_home", F.col("period") == _period(rules))
-    condition = F.expr(
-        f"datediff(dt_1, dt_2) BETWEEN 0 AND {rules.lookback_days}"
-        " AND (dt_1 > dt_2 OR simhash_1 < simhash_2) AND (at_home_1 OR at_home_2)"
-    )
     between = hamming_join(
         placed,
         placed,
         max_distance=rules.max_distance,
         bands=rules.bands,
         scope=["period"],
-        condition=condition,
+        lag=Lag("dt", range(rules.lookback_days + 1)),
+        condition=F.expr("(dt_1 > dt_2 OR simhash_1 < simhash_2) AND (at_home_1 OR at_home_2)"),
         limits=limits,
     )
     return with_links_within(between, groups)
@@ -78,15 +75,20 @@ def link_fresh_groups(
     callers that have already chosen the articles that may meet.
     """
     groups = groups.select(*GROUP, "fresh", "n_copies")
-    left, right, scope = groups.where("fresh"), groups, []
-    condition = ~F.col("fresh_2") | in_order(*GROUP)
+    left, right, scope, lag = groups.where("fresh"), groups, [], None
     if not any_lag:
         reach = F.sequence(_period(rules, -rules.lookback_days), _period(rules, rules.lookback_days))
         left, right = left.withColumn("period", F.explode(reach)), right.withColumn("period", _period(rules))
-        condition &= F.abs(F.datediff("dt_1", "dt_2")) <= rules.lookback_days
-        scope = ["period"]
+        scope, lag = ["period"], Lag("dt", range(-rules.lookback_days, rules.lookback_days + 1))
     between = hamming_join(
-        left, right, max_distance=rules.max_distance, bands=rules.bands, scope=scope, condition=condition, limits=limits
+        left,
+        right,
+        max_distance=rules.max_distance,
+        bands=rules.bands,
+        scope=scope,
+        lag=lag,
+        condition=~F.col("fresh_2") | in_order(*GROUP),
+        limits=limits,
     )
     return with_links_within(between, groups.where("fresh"))
 

@@ -26,15 +26,11 @@ def fingerprint_posts(posts: DataFrame) -> DataFrame:
     """
     post = ["post_id", "account_id", "sent_at", "n_features"]
     tokenized = with_computed(posts, {"words": distinct_words("body")})
-    words = tokenized.withColumn("n_features", F.array_size("words")).select(
-        *post, F.explode_outer("words").alias("word")
-    )
+    counted = tokenized.withColumn("n_features", F.array_size("words"))
+    words = counted.select(*post, F.explode_outer("words").alias("word"))
     features = with_computed(words, {"bits": F.expr("bigint(conv(left(md5(word), 16), 16, -10))")})
-    votes = features.groupBy(*post).agg(
-        F.count("bits").alias("n_votes"), *(
-            F.expr(f"sum((bits >>> {bit}) & 1) AS bit{bit}") for bit in range(HASH_BITS)
-        )
-    )
+    bit_counts = [F.expr(f"sum((bits >>> {bit}) & 1) AS bit{bit}") for bit in range(HASH_BITS)]
+    votes = features.groupBy(*post).agg(F.count("bits").alias("n_votes"), *bit_counts)
     majorities = ", ".join(f"int(2 * bit{bit} > n_votes)" for bit in reversed(range(HASH_BITS)))
     simhash = F.expr(f"bigint(conv(concat({majorities}), 2, -10))")
     return votes.select(*post, utc_day("sent_at").alias("dt"), simhash.alias("simhash"))

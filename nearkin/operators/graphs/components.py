@@ -27,14 +27,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while len(passes) == 1 or not edges.isEmpty():
         passes.append(_lowest_nearby(edges))
         edges = materialize(_redraw(edges, passes[-1]).distinct())
-
-    # A component is named by the last pass that renumbered it and the number that it got there.
-    named = passes.pop().selectExpr("node", f"struct({len(passes)} AS pass, number) AS component")
-    while passes:
-        renumbered = passes.pop().join(named.toDF("number", "component"), "number", "left")
-        named = renumbered.selectExpr(
-            "node", f"coalesce(component, struct({len(passes)} AS pass, number)) AS component"
-        )
+    return _final_numbers(passes)
+
+
+def _final_numbers(passes: list[DataFrame]) -> DataFrame:
+    """Follow each node through the passes. Its component is the last pass it is in, and its number there."""
+    named = None
+    for index, numbers in reversed(list(enumerate(passes))):
+        component = F.struct(F.lit(index).alias("pass"), "number")
+        if named is not None:
+            numbers = numbers.join(named.toDF("number", "later"), "number", "left")
+            component = F.coalesce("later", component)
+        named = numbers.select("node", component.alias("component"))
     return named
 
 

@@ -132,9 +132,8 @@ def gather(
     A pool's rows are combined with ``merge``, apart for each value of the ``by`` columns, before
     they are handed on. A node whose pool is linked to itself therefore also gets its own value back.
     """
-    received = edges.join(
-        values.withColumnRenamed("node", "node_2"), "node_2"
-    ).selectExpr("node_1 AS node", *by, "value")
+    listed = edges.join(values.withColumnRenamed("node", "node_2"), "node_2")
+    received = listed.selectExpr("node_1 AS node", *by, "value")
     if not pools:
         return received
     merged = merge("value").alias("value")

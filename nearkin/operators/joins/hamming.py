@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.functions.hashes import HASH_BITS, band_masks, hamming_distance, signed
-from nearkin.plans.buckets import BucketLimits, Sides, bucket_join
+from nearkin.plans.buckets import BucketLimits, Lag, Sides, bucket_join
 from nearkin.plans.frames import side_columns
 
 HASH_LIMITS = BucketLimits(left_rows=300, right_rows=300, tolerated_pairs=25_000_000, max_splits=4)
@@ -26,6 +26,7 @@ def hamming_join(
     max_distance: int,
     bands: int,
     scope: Sequence[str] = (),
+    lag: Lag | None = None,
     condition: Column | None = None,
     limits: BucketLimits = HASH_LIMITS,
 ) -> DataFrame:
@@ -37,12 +38,15 @@ def hamming_join(
 
     Args:
         scope: Columns in which the two rows must also be equal.
+        lag: How many days apart they may be.
         condition: A further test on the pair, applied inside the join.
     """
     columns = side_columns(left.columns, 1) + side_columns(right.columns, 2)
     wanted = F.lit(True) if condition is None else condition
+    if lag:
+        wanted = lag.holds() & wanted
     sides = Sides(left, right).map(lambda rows: rows.withColumn("bucket", F.xxhash64(F.lit(0), *scope)))
-    return bucket_join(sides, _BitParts(max_distance, bands, wanted, columns), limits)
+    return bucket_join(sides, _BitParts(max_distance, bands, wanted, columns), limits, lag)
 
 
 @dataclass(frozen=True)

@@ -67,7 +67,7 @@ def block_pair_cost(members: DataFrame, rules: NameRules = NAME_RULES) -> DataFr
 
 
 def top_blocks(members: DataFrame, rules: NameRules = NAME_RULES, top: int = 50) -> DataFrame:
-    """The largest blocks, ranked; ties go to the greater key."""
+    """The largest blocks, ranked; ties go to the greater key. The window sees only those ``top`` rows."""
     order = [F.desc("block_size"), F.desc("block_key")]
     largest = block_sizes(members).orderBy(*order).limit(top)
     return largest.withColumns(

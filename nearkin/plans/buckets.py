@@ -12,6 +12,7 @@ not see. Crowded buckets are therefore found first and treated in one of two exa
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
@@ -26,6 +27,9 @@ from nearkin.plans.scratch import materialize
 # The estimate only chooses how a bucket is joined; every row is joined either way.
 SAMPLED_ROWS_PER_TILE = 12
 SAMPLE_SEED = 7
+# Tiles of a huge bucket grow up to this side, the rows that a task holds in memory at once.
+MAX_TILE_ROWS = 20_000
+TILES_PER_TASK = 100
 
 
 @dataclass(frozen=True)
@@ -33,8 +37,8 @@ class BucketLimits:
     """When a bucket counts as crowded and how far it is cut. No setting changes the result.
 
     Attributes:
-        left_rows: Left rows per tile.
-        right_rows: Right rows per tile. A bucket with more comparisons than a tile is crowded.
+        left_rows: Left rows of the smallest tile.
+        right_rows: Right rows of the smallest tile. A bucket with more comparisons than that is crowded.
         tolerated_pairs: If all crowded buckets together need no more comparisons than this,
             they are joined as they are, since one task gets through that in a moment.
         max_splits: How often a bucket may be split before what is left is tiled.
@@ -58,6 +62,17 @@ class Sides(NamedTuple):
         return Sides(left, left if self.right is self.left else step(self.right))
 
 
+class Lag(NamedTuple):
+    """The ``days`` by which a date ``column`` of the left row may lie after that of the right row."""
+
+    column: str
+    days: range
+
+    def holds(self) -> Column:
+        """Whether a pair meets the bound."""
+        return F.datediff(f"{self.column}_1", f"{self.column}_2").between(self.days[0], self.days[-1])
+
+
 class BucketScheme(Protocol):
     """How one kind of distance files rows into buckets and checks the pairs that meet there."""
 
@@ -71,8 +86,12 @@ class BucketScheme(Protocol):
         """Keep the true pairs among those that met in a bucket of this level."""
 
 
-def bucket_join(sides: Sides, scheme: BucketScheme, limits: BucketLimits) -> DataFrame:
-    """The verified pairs of left and right rows that start out with the same ``bucket`` value."""
+def bucket_join(sides: Sides, scheme: BucketScheme, limits: BucketLimits, lag: Lag | None = None) -> DataFrame:
+    """The verified pairs of left and right rows that start out with the same ``bucket`` value.
+
+    Args:
+        lag: A bound that all true pairs meet. Tiles that lie outside it are then never formed.
+    """
     found = []
     for level in range(limits.max_splits + 1):
         sides = scheme.split(sides, level)
@@ -80,7 +99,8 @@ def bucket_join(sides: Sides, scheme: BucketScheme, limits: BucketLimits) -> Dat
         calm, to_tile, to_split = (sides, None, None) if crowds is None else _set_apart(sides, crowds)
         found.append(scheme.verify(_meet(calm.map(_spread) if level else calm), level))
         if to_tile:
-            found.append(scheme.verify(_meet(_tiles(to_tile).map(_spread)), level))
+            tiles = _tiles(_by_day(to_tile, lag) if lag else to_tile)
+            found.append(scheme.verify(_meet(tiles.map(_spread)), level))
         if not to_split:
             break
         sides = to_split.map(lambda rows: rows.drop("_left_tiles", "_right_tiles"))
@@ -113,16 +133,22 @@ def _crowded_buckets(sides: Sides, limits: BucketLimits, separable: Column) -> D
     crowds = sizes.where(f"n_left * n_right > {limits.left_rows * limits.right_rows}")
     if crowds.selectExpr("coalesce(sum(n_left * n_right), 0)").first()[0] <= limits.tolerated_pairs:
         return None
+    # Every tile repeats its rows, so a grid is made no finer than it takes to keep all tasks busy.
+    grid = math.isqrt(TILES_PER_TASK * shuffle_partitions(crowds))
     return materialize(
-        crowds.selectExpr(
+        crowds.select(
             "bucket",
-            f"ceil(n_left / {limits.left_rows}) AS _left_tiles",
-            f"ceil(n_right / {limits.right_rows}) AS _right_tiles",
-            f"separable IS TRUE AND least(n_left, n_right) > {narrow_side} / 2 AS _split",
+            _tile_count(F.col("n_left"), limits.left_rows, grid).alias("_left_tiles"),
+            _tile_count(F.col("n_right"), limits.right_rows, grid).alias("_right_tiles"),
+            F.expr(f"separable IS TRUE AND least(n_left, n_right) > {narrow_side} / 2 AS _split"),
         )
     )
 
 
+def _tile_count(n_rows: Column, rows_per_tile: int, grid: int) -> Column:
+    return F.greatest(F.least(F.ceil(n_rows / rows_per_tile), F.lit(grid)), F.ceil(n_rows / MAX_TILE_ROWS))
+
+
 def _set_apart(sides: Sides, crowds: DataFrame) -> tuple[Sides, Sides | None, Sides | None]:
     """The rows of ordinary buckets, of those to tile and of those to split; None where there are none."""
     crowded = sides.map(lambda rows: materialize(rows.join(crowds, "bucket")))
@@ -133,6 +159,17 @@ def _set_apart(sides: Sides, crowds: DataFrame) -> tuple[Sides, Sides | None, Si
     return sides.map(lambda rows: rows.join(crowds, "bucket", "left_anti")), treated("NOT _split"), treated("_split")
 
 
+def _by_day(sides: Sides, lag: Lag) -> Sides:
+    """Cut buckets by the left row's day, repeating each right row for the days that can reach it."""
+    left = sides.left.withColumn("_lag", F.lit(0))
+    right = sides.right.withColumn("_lag", F.explode(F.sequence(F.lit(lag.days[0]), F.lit(lag.days[-1]))))
+    daily = {
+        "bucket": F.xxhash64("bucket", F.date_add(lag.column, "_lag")),
+        "_left_tiles": F.ceil(F.col("_left_tiles") / len(lag.days)),
+    }
+    return Sides(left.withColumns(daily), right.withColumns(daily))
+
+
 def _tiles(sides: Sides) -> Sides:
     """Send each left row to one row of its bucket's grid, and each right row to one column."""
 

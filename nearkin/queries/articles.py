@@ -42,9 +42,8 @@ def near_duplicate_articles_tiled(spark: SparkSession, data_dir: str, run_day: d
 def near_duplicate_articles_full_recall(spark: SparkSession, data_dir: str, run_day: date | str = RUN_DAY) -> DataFrame:
     """The daily pairs including those that four bands miss, for which ``banded`` is false."""
     window = inputs.window_articles(spark, data_dir, run_day)
-    return matching.match_day(
-        window, run_day, ARTICLE_RULES.with_full_recall()
-    ).withColumn("banded", _shared_bands() > 0)
+    pairs = matching.match_day(window, run_day, ARTICLE_RULES.with_full_recall())
+    return pairs.withColumn("banded", _shared_bands() > 0)
 
 
 def distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

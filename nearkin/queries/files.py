@@ -58,9 +58,10 @@ def near_duplicate_articles_job(spark: SparkSession, data_dir: str, run_day: dat
 
 
 def article_job_catch_up(
-    spark: SparkSession, data_dir: str, first_day: date | str = date(
-        2024, 2, 25
-    ), last_day: date | str = date(2024, 3, 5)
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date | str = date(2024, 2, 25),
+    last_day: date | str = date(2024, 3, 5),
 ) -> DataFrame:
     """The article job over a range of days, stopped halfway and started again; one row per day and pair."""
     folder, _ = text_export(spark, data_dir, "fingerprint_lines")

@@ -10,8 +10,6 @@ LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Tiny inputs never repay the optimizing compiler.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.log.level": "ERROR",
     # Far from UTC, to show that no result depends on the session's time zone.
     "spark.sql.session.timeZone": "Pacific/Auckland",

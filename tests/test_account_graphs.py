@@ -162,9 +162,8 @@ def planted(spark):
 def test_communities_recover_planted_circles(planted):
     found = account_communities(Contacts(planted)).where("account_id <> 'aggregator'").collect()
     assert len(found) == 48
-    assert len(
-        {(row.account_id[:2], row.community_id) for row in found}
-    ) == len({row.community_id for row in found}) == 6
+    assert len({row.community_id for row in found}) == 6
+    assert len({(row.account_id[:2], row.community_id) for row in found}) == 6
     assert min(row.cohesion for row in found) > 0.8
 
 

@@ -9,6 +9,7 @@ from nearkin.operators.accounts.copying import account_originality
 from nearkin.operators.articles import diagnostics, provenance, repeats
 from nearkin.operators.articles.fingerprints import distinct_articles, rejected_deliveries, valid_deliveries
 from nearkin.operators.articles.matching import match_day, match_fresh, match_history
+from nearkin.operators.joins.hamming import HASH_LIMITS
 from nearkin.plans.buckets import BucketLimits
 from nearkin.queries.articles import SMALL_TILES
 from nearkin.rules import ArticleRules
@@ -56,10 +57,12 @@ def test_history_equals_brute_force_across_periods(spark, lookback_days):
     assert_rows(found, brute.article_pairs(articles, lookback_days))
 
 
-def test_fresh_articles_find_earlier_and_later_partners_once(spark):
+@pytest.mark.parametrize("limits", [HASH_LIMITS, BucketLimits(2, 2, 0, 1)], ids=["whole", "tiled"])
+def test_fresh_articles_find_earlier_and_later_partners_once(spark, limits):
     articles = story_articles(seed=4, n_stories=120, n_days=150)
     expected = [pair for pair in brute.article_pairs(articles) if min(pair[0], pair[3]) < "u010"]
-    assert_rows(match_fresh(article_frame(spark, articles).withColumn("fresh", F.col("account_id") < "u010")), expected)
+    marked = article_frame(spark, articles).withColumn("fresh", F.col("account_id") < "u010")
+    assert_rows(match_fresh(marked, limits=limits), expected)
 
 
 def test_every_delivery_is_either_valid_or_rejected_with_a_reason(spark):

@@ -147,9 +147,8 @@ def test_catching_up_redoes_a_half_written_day_and_skips_finished_ones(spark, fo
     assert articles.read_caught_up(spark, str(output)).isEmpty()
     assert catch_up() == [date(2016, 3, 2)]
     assert catch_up() == []
-    assert bag(
-        articles.read_caught_up(spark, str(output)).drop("run_day")
-    ) == bag(pairs_of_day(spark, folders, "20160302"))
+    caught_up = articles.read_caught_up(spark, str(output))
+    assert bag(caught_up.drop("run_day")) == bag(pairs_of_day(spark, folders, "20160302"))
 
 
 def test_a_backfill_replaces_the_days_it_covers_even_if_they_end_up_empty(spark, output):
