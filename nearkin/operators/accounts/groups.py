@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.operators.accounts.contacts import Contacts, repeated_contacts
-from nearkin.operators.graphs.cohesion import core_numbers, triangle_counts
 from nearkin.operators.graphs.components import connected_components
+from nearkin.operators.graphs.cores import core_numbers
 from nearkin.operators.graphs.network import EDGE, Network, Pools
 from nearkin.operators.graphs.reach import hops_to_nearest, two_step_reach
+from nearkin.operators.graphs.triangles import triangle_counts
 from nearkin.operators.names.matching import lookalike_accounts
 from nearkin.plans.frames import both_ways, union_all
 from nearkin.plans.scratch import materialize

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from nearkin.operators.accounts import copying, groups
 from nearkin.operators.accounts.communities import account_communities
 from nearkin.operators.accounts.contacts import Contacts, repeated_contacts
-from nearkin.operators.graphs.cohesion import core_numbers
 from nearkin.operators.graphs.components import connected_components
+from nearkin.operators.graphs.cores import core_numbers
 from nearkin.queries.accounts import account_core_numbers, sameday_account_pairs_daily
 from tests import brute
 from tests.helpers import article_frame, assert_rows, frame
