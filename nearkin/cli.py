@@ -11,10 +11,12 @@ from pyspark.sql import SparkSession
 from nearkin.filesystem import folder_name
 from nearkin.functions.days import as_day
 from nearkin.jobs import articles, loading, names, repost_tables
+from nearkin.queries.index import QUERIES
 from nearkin.rules import ArticleRules, NameRules
 from nearkin.session import build_session
 from nearkin.sources import lines
 from nearkin.sources.catalog import SCHEMAS
+from nearkin.sources.tables import write_table
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -25,6 +27,7 @@ OPTIONS = {
     "--first-day": {"required": True, "type": as_day, "help": "first day of the range"},
     "--last-day": {"required": True, "type": as_day, "help": "last day of the range, included"},
     "--strict": {"action": "store_true", "help": "publish nothing if any line is corrupt"},
+    "--name": {"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
 
@@ -76,6 +79,11 @@ def build_repost_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     repost_tables.build_repost_tables(posts, args.output, args.run_id, args.rules)
 
 
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of input tables and publish its result as a Parquet table."""
+    write_table(QUERIES[args.name](spark, args.input), args.output, args.name)
+
+
 JOBS: dict[Job, tuple[type | None, list[str]]] = {
     match_names: (NameRules, ["--output", "--run-id"]),
     top_blocks: (NameRules, ["--output", "--run-id"]),
@@ -86,6 +94,7 @@ JOBS: dict[Job, tuple[type | None, list[str]]] = {
     load_accounts: (None, ["--output"]),
     load_fingerprints: (None, ["--output", "--strict"]),
     build_repost_tables: (ArticleRules, ["--output", "--run-id"]),
+    query: (None, ["--output", "--name"]),
 }
 
 

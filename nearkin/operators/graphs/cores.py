@@ -23,23 +23,33 @@ def core_numbers(network: Network, frontier_edges: int = FRONTIER_EDGES) -> Data
         frontier_edges: From this many listed edges, a pass visits only the neighbours of nodes
             that fell in the pass before. In a smaller graph, finding them costs more than it saves.
     """
-    use_frontier = network.edges.count() >= frontier_edges
-    state = materialize(network.degrees().selectExpr("*", "degree AS core", "true AS fell"))
-    while not state.where("fell").isEmpty():
-        frontier = _neighbours_of(network, state.where("fell")) if use_frontier else None
-        revised = state.join(_supported_cores(network, state.select("node", "core"), frontier), "node", "left")
-        state = materialize(
-            revised.selectExpr("node", "degree", "least(core, supported) AS core", "supported < core AS fell")
-        )
-    return state.drop("fell")
+    degrees = materialize(network.degrees())
+    settle = _settle_by_frontier if network.edges.count() >= frontier_edges else _settle_all
+    return degrees.join(settle(network, degrees.toDF("node", "core")), "node")
 
 
-def _neighbours_of(network: Network, nodes: DataFrame) -> DataFrame:
-    signals = gather(network.edges, network.pools(), nodes.selectExpr("node", "true AS value"), F.max)
-    return materialize(signals.select("node").distinct())
+def _settle_all(network: Network, cores: DataFrame) -> DataFrame:
+    """Revise every node until the sum of the values stops falling."""
+    previous_total = None
+    while (total := cores.agg(F.sum("core")).first()[0] or 0) != previous_total:
+        cores, previous_total = materialize(_supported_cores(network, cores).toDF("node", "core")), total
+    return cores
 
 
-def _supported_cores(network: Network, cores: DataFrame, frontier: DataFrame | None) -> DataFrame:
+def _settle_by_frontier(network: Network, cores: DataFrame) -> DataFrame:
+    """Revise the neighbours of the nodes that fell until none does."""
+    frontier = None
+    while True:
+        fallen = materialize(_supported_cores(network, cores, frontier).join(cores, "node").where("supported < core"))
+        if fallen.isEmpty():
+            return cores
+        revised = cores.join(fallen.drop("core"), "node", "left")
+        cores = materialize(revised.selectExpr("node", "coalesce(supported, core) AS core"))
+        signals = gather(network.edges, network.pools(), fallen.selectExpr("node", "true AS value"), F.max)
+        frontier = materialize(signals.select("node").distinct())
+
+
+def _supported_cores(network: Network, cores: DataFrame, frontier: DataFrame | None = None) -> DataFrame:
     """For each node, or each in the frontier, the greatest k ``supported`` by k neighbours."""
     edges = network.edges if frontier is None else network.edges.join(frontier.toDF("node_1"), "node_1", "left_semi")
     votes = gather(edges, network.pools(), cores.withColumn("value", F.lit(1)), F.sum, by=["core"])

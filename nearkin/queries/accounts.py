@@ -8,6 +8,7 @@ from nearkin.operators.accounts import communities, copying, groups
 from nearkin.operators.accounts.contacts import Contacts
 from nearkin.operators.articles import repeats
 from nearkin.operators.articles.matching import match_history
+from nearkin.plans.concurrency import run_together
 from nearkin.queries import inputs
 from nearkin.rules import ARTICLE_RULES
 from nearkin.sources.catalog import read_table
@@ -104,8 +105,14 @@ def account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts resolved into likely common operators, by names and by same-day sending."""
-    names = groups.name_network(inputs.name_pairs(spark, data_dir))
-    return groups.linked_account_groups(names, groups.ring_network(inputs.articles(spark, data_dir)))
+    names, ties = run_together(
+        spark,
+        [
+            lambda: groups.name_network(inputs.name_pairs(spark, data_dir)),
+            lambda: groups.ring_network(inputs.articles(spark, data_dir)),
+        ],
+    )
+    return groups.linked_account_groups(names, ties)
 
 
 def account_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

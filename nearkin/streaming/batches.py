@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nearkin.plans.scratch import scratch_scope
 from nearkin.sources.store import Changes, Store
@@ -37,6 +37,8 @@ def into_store(
     return stream.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(on_batch)
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process everything that has landed so far, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def drain(writer: DataStreamWriter) -> StreamingQuery:
+    """Process everything that has landed so far, and return the stopped query."""
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query

@@ -12,7 +12,7 @@ from nearkin.rules import NameRules
 from nearkin.sources import lines, reports
 from tests import brute
 from tests.helpers import assert_rows, bag, data_files, frame, text_lines, write_text
-from tests.samples import awkward_tables, delivery, story_articles
+from tests.samples import awkward_tables, delivery, story_articles, write_tables
 
 ACCOUNT_LINES = ["007\tCoffee Shop", " a:b \tcoffeeshops\t", "007\tCoffee Shop", "x\ty\tz", "", "lonely"]
 ACCOUNT_LINES += [f"id{n}\tUser:{n}" for n in range(3)]
@@ -162,6 +162,12 @@ def test_a_backfill_replaces_the_days_it_covers_even_if_they_end_up_empty(spark,
     assert_rows(table, kept + [pair for pair in brute.article_pairs(corrected) if first <= pair[2] <= last])
 
 
+def test_a_ready_made_query_is_published_from_the_command_line(spark, run, tmp_path, output):
+    tables = write_tables(tmp_path, {"accounts": [("a", "Tea House"), ("b", "teahouses")]})
+    run("query", "--input", tables, "--output", output, "--name", "name_blocks")
+    assert_rows(spark.read.parquet(f"{output}/name_blocks"), [("tea", 2)])
+
+
 class TestLoading:
     def test_account_lines_are_split_into_a_table_and_a_quarantine(self, spark, run, export, output, tmp_path):
         write_text(tmp_path / "export" / "part-2", ["id\tstray\rreturn"])

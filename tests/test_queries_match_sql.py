@@ -6,39 +6,16 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from nearkin.queries import (
-    accounts,
-    accounts_sql,
-    articles,
-    articles_sql,
-    files,
-    files_sql,
-    models,
-    models_sql,
-    names,
-    names_sql,
-    streams,
-    streams_sql,
-    updates,
-    updates_sql,
-)
+from nearkin.queries import accounts_sql, articles_sql, files_sql, models_sql, names_sql, streams_sql, updates_sql
+from nearkin.queries.index import QUERIES
 from nearkin.sources.catalog import SCHEMAS
 from tests.samples import awkward_tables, write_tables
 
-MODULES = {
-    accounts: accounts_sql,
-    articles: articles_sql,
-    files: files_sql,
-    models: models_sql,
-    names: names_sql,
-    streams: streams_sql,
-    updates: updates_sql,
-}
-CASES = {
-    name: (query, getattr(statements, name.upper()))
-    for queries, statements in MODULES.items()
-    for name, query in vars(queries).items()
-    if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper())
+STATEMENTS = {
+    name: getattr(module, name.upper())
+    for name in QUERIES
+    for module in (accounts_sql, articles_sql, files_sql, models_sql, names_sql, streams_sql, updates_sql)
+    if hasattr(module, name.upper())
 }
 
 
@@ -55,7 +32,7 @@ def results(request, spark, tables):
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
 
     def run(name):
-        return CASES[name][0](spark, tables).toArrow()
+        return QUERIES[name](spark, tables).toArrow()
 
     pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
@@ -71,9 +48,9 @@ def database(tables):
         yield connection
 
 
-@pytest.mark.parametrize("name", CASES)
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_query_returns_the_rows_of_its_sql(name, results, database):
-    found, expected = results[name].result(), database.sql(CASES[name][1]).to_arrow_table()
+    found, expected = results[name].result(), database.sql(STATEMENTS[name]).to_arrow_table()
     assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
     order = [(field.name, "ascending") for field in found.schema if not pa.types.is_floating(field.type)]
     found, expected = found.sort_by(order), expected.sort_by(order)

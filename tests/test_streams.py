@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from nearkin import filesystem
 from nearkin.jobs.article_updates import ARTICLES
 from nearkin.operators.names.members import distinct_members
+from nearkin.plans.skew import SHARD_ROWS
 from nearkin.sources.catalog import stream_table
 from nearkin.sources.lines import parse_fingerprint_lines, read_daily_folders, stream_daily_folders
 from nearkin.sources.store import Store
@@ -146,6 +147,28 @@ def test_bucket_warnings_are_current_after_each_batch(spark, tmp_path):
     assert_rows(feed.read(articles.WARNINGS), expected)
 
 
+def test_bursts_add_up_across_batches_and_closed_days_leave_the_state(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "fingerprints")
+    writer = articles.watch_bursts(feed.stream, feed.root, min_deliveries=3)
+    feed.land([delivery((account_id, 7, DAY), 9) for account_id in "ab"] + [delivery(("a", 8, DAY), 9)])
+    drain(writer)
+    assert feed.read(articles.BURSTS).isEmpty()
+    feed.land([delivery(("c", 7, DAY), 23), delivery(("d", 7, DAY), 30)])
+    query = drain(writer)
+    assert_rows(feed.read(articles.BURSTS).select("load_day", "simhash", "n_deliveries"), [(DAY, 7, 3)])
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_a_hash_given_by_very_many_reports_is_tallied_in_every_batch(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "fingerprints")
+    reports = frame(spark, [(report_id, "7") for report_id in range(SHARD_ROWS + 1)], "reported_hashes")
+    writer = articles.tally_reported_hits(feed.stream, reports, feed.root)
+    for account_id in "ab":
+        feed.land([delivery((account_id, 6, DAY))])
+        drain(writer)
+    assert_rows(feed.read(articles.TALLIES).groupBy("n_accounts").count(), [(2, SHARD_ROWS + 1)])
+
+
 def test_a_redelivery_can_move_a_tallys_first_sighting_but_not_its_counts(spark, tmp_path):
     feed = Feed(spark, tmp_path, "fingerprints")
     reports = frame(spark, [(1, "7"), (2, "007"), (3, "junk"), (4, str(2**63 - 1))], "reported_hashes")
