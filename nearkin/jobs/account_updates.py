@@ -57,15 +57,10 @@ def _newer_rows(store: Store, feed: DataFrame) -> DataFrame:
     """The new row of each account whose last change in the feed is later than its stored one."""
     latest = with_trimmed_ids(feed).groupBy("account_id").agg(last_change()).select("account_id", "last.*")
     latest = materialize(latest.withColumn("shard", store.shard_of("account_id")))
-    stored = (
-        store.read(ACCOUNTS, partition_values(latest, "shard"))
-        .join(latest, "account_id", "left_semi")
-        .groupBy("account_id")
-        .agg(
-            F.max("changed_at").alias("stored_at"),
-            F.max("change_id").alias("stored_id"),
-            F.max("in_dump").alias("in_dump"),
-        )
+    candidates = store.read(ACCOUNTS, partition_values(latest, "shard")).drop("nickname")
+    affected = materialize(candidates.join(latest, "account_id", "left_semi"))
+    stored = affected.groupBy("account_id").agg(
+        F.max("changed_at").alias("stored_at"), F.max("change_id").alias("stored_id"), F.max("in_dump").alias("in_dump")
     )
     is_newer = F.expr("stored_id IS NULL OR (changed_at, change_id) > (stored_at, stored_id)")
     newer = latest.join(stored, "account_id", "left").where(is_newer)
@@ -93,7 +88,7 @@ def refresh_name_pairs(store: Store, feed: DataFrame, rules: NameRules = NAME_RU
 
     blocks = clean_accounts(entering.unionByName(leaving), rules).select("block_key").distinct()
     blocks = materialize(blocks.withColumn("shard", store.shard_of("block_key")))
-    members = clean_accounts(after, rules).join(blocks, "block_key", "left_semi")
+    members = materialize(clean_accounts(after, rules).select(*MEMBER).join(blocks, "block_key", "left_semi"))
     old_pairs = store.read(NAME_PAIRS, partition_values(blocks, "shard")).join(blocks, "block_key", "left_semi")
     difference = materialize(_difference(old_pairs, _sharded_pairs(store, members, rules)))
 

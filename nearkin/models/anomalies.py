@@ -22,6 +22,8 @@ def anomaly_scores(
     with its ``usual_repeat_share``. Both are one-sided likelihood-ratio tests on the scale of
     standard deviations, and ``score`` combines them. A day is ``flagged`` from ``threshold``,
     provided that the account has ``min_active_days`` of history.
+
+    ``activity`` has one row per account and day, which bounds the windows.
     """
     activity = materialize(activity)
     typical_articles, typical_share = _typical_account(activity)

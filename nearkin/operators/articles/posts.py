@@ -12,6 +12,7 @@ from nearkin.functions.text import distinct_words, is_missing
 from nearkin.operators.articles.matching import group_articles, link_groups
 from nearkin.plans.frames import as_side, in_order, swap_sides, with_computed
 from nearkin.plans.scratch import materialize
+from nearkin.plans.skew import attach
 from nearkin.rules import ARTICLE_RULES, ArticleRules
 
 
@@ -69,8 +70,9 @@ def compare_texts(pairs: DataFrame, posts: DataFrame) -> DataFrame:
     digests = materialize(texts.drop("words").distinct())
     labelled = materialize(pairs.join(as_side(digests, 1), "post_id_1").join(as_side(digests, 2), "post_id_2"))
     compared = materialize(labelled.select("text_1", "text_2").distinct())
-    needed = compared.selectExpr("explode(array(text_1, text_2)) AS text").distinct()
-    word_sets = materialize(texts.join(needed, "text", "left_semi").select("text", "words").distinct())
+    holders = labelled.selectExpr("stack(2, text_1, post_id_1, text_2, post_id_2) AS (text, post_id)")
+    specimens = holders.groupBy("text").agg(F.min("post_id").alias("post_id"))
+    word_sets = materialize(attach(texts, specimens, ["post_id"], "left_semi").select("text", "words").distinct())
     overlaps = (
         compared.join(as_side(word_sets, 1), "text_1")
         .join(as_side(word_sets, 2), "text_2")

@@ -25,7 +25,7 @@ from nearkin.operators.names.members import (
     with_block_size,
 )
 from nearkin.plans.frames import as_side, zero_filled
-from nearkin.plans.ordering import with_position
+from nearkin.plans.ordering import PAGE_ROWS, with_position
 from nearkin.plans.scratch import materialize
 from nearkin.plans.skew import attach, count_copies, pairs_per_link
 from nearkin.rules import NAME_RULES, NameRules
@@ -167,11 +167,15 @@ def stop_prefix_candidates(members: DataFrame, rules: NameRules = NAME_RULES) ->
 
     Names with one opening sort next to each other, so an opening of more than half of them is an
     opening of the middle name. It is enough to measure how much of that name each member shares.
+    The middle name is handed out page by page, so a huge block is not joined in one task.
     """
     ranked = with_position(oversized_members(members, rules), ["block_key"], ["name", "account_id"], "position")
-    middles = ranked.where("position = block_size div 2 + 1").select("block_key", F.col("name").alias("middle"))
+    middles = ranked.where("position = block_size div 2 + 1").selectExpr(
+        "block_key", "name AS middle", f"explode(sequence(0, block_size div {PAGE_ROWS})) AS page"
+    )
+    compared = ranked.withColumn("page", F.expr(f"position div {PAGE_ROWS}")).join(middles, ["block_key", "page"])
     block = ["block_key", "block_size", "middle"]
-    overlaps = ranked.join(middles, "block_key").groupBy(*block, common_prefix_length("name", "middle").alias("shared"))
+    overlaps = compared.groupBy(*block, common_prefix_length("name", "middle").alias("shared"))
     longest_first = Window.partitionBy("block_key").orderBy(F.desc("shared"))
     return (
         overlaps.count()

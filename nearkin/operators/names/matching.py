@@ -16,7 +16,7 @@ from nearkin.functions.text import skeleton, trim_blanks
 from nearkin.operators.joins.edits import EDIT_LIMITS, edit_join, screen_names
 from nearkin.operators.names.members import MEMBER, capped_members, oversized_members
 from nearkin.plans.buckets import BucketLimits
-from nearkin.plans.frames import as_side, both_ways, in_order, swap_sides, with_computed
+from nearkin.plans.frames import as_side, both_ways, in_order, plain_side, swap_sides, with_computed
 from nearkin.plans.scratch import materialize
 from nearkin.plans.skew import CopyGroups, attach, with_links_within
 from nearkin.rules import NAME_RULES, NameRules
@@ -76,20 +76,23 @@ def link_names(
     return with_links_within(between, right.where("kind = 0").select(*groups.columns))
 
 
-def all_similar_names(
-    names: DataFrame, rules: NameRules = NAME_RULES, scope: Sequence[str] = (), limits: BucketLimits = EDIT_LIMITS
-) -> DataFrame:
-    """Every alike pair of distinct ``(account_id, name)`` equal in ``scope``, with no size limit."""
-    copies = CopyGroups(names.select(*scope, "account_id", "name").distinct(), [*scope, "name"])
+def _uncapped_pairs(names: DataFrame, rules: NameRules, scope: Sequence[str], limits: BucketLimits) -> DataFrame:
+    """Every alike pair of distinct rows of ``account_id`` and ``name`` that are equal in ``scope``."""
+    copies = CopyGroups(names, [*scope, "name"])
     pairs = copies.expand(link_names(copies.groups, copies.keys, rules, scope, limits), 1, 2)
     once = pairs.where(~F.col("within") | in_order("account_id"))
     oriented = swap_sides(once, ~in_order("account_id", "name"))
-    return oriented.select(*(F.col(f"{column}_1").alias(column) for column in scope), *NAME_PAIR)
+    return oriented.select(*plain_side(scope, 1), *NAME_PAIR)
+
+
+def all_similar_names(names: DataFrame, rules: NameRules = NAME_RULES, limits: BucketLimits = EDIT_LIMITS) -> DataFrame:
+    """Every alike pair of distinct ``(account_id, name)``, whatever their openings and with no size limit."""
+    return _uncapped_pairs(names.select("account_id", "name").distinct(), rules, [], limits)
 
 
 def similar_names_oversized(members: DataFrame, rules: NameRules = NAME_RULES) -> DataFrame:
     """The alike pairs within oversized blocks: exactly those that :func:`similar_names` skips."""
-    return all_similar_names(oversized_members(members, rules).select(*MEMBER), rules, scope=["block_key"])
+    return _uncapped_pairs(oversized_members(members, rules).select(*MEMBER), rules, ["block_key"], EDIT_LIMITS)
 
 
 def lookalike_accounts(pairs: DataFrame) -> DataFrame:
@@ -99,7 +102,10 @@ def lookalike_accounts(pairs: DataFrame) -> DataFrame:
 
 
 def nearest_names(pairs: DataFrame, top: int = 3) -> DataFrame:
-    """Each account's closest look-alike accounts, ranked, with how many it has in all."""
+    """Each account's closest look-alike accounts, ranked, with how many it has in all.
+
+    Spark keeps each task's best ``top`` per account before the shuffle, so a hub is never sorted whole.
+    """
     lookalikes = both_ways(lookalike_accounts(pairs)).selectExpr(
         "account_id_1 AS account_id", "account_id_2 AS other_account_id", "distance"
     )

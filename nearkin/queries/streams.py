@@ -95,7 +95,7 @@ def stream_name_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _replay(
         spark, data_dir, "nickname_changes", lambda feed, root: names.alert_on_lookalikes(feed, members, root)
     )
-    return names.read_alerts(spark, root)
+    return Store(spark, root).read(names.ALERTS).drop("changed_on")
 
 
 def stream_current_nicknames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Each function takes a streaming DataFrame and a root folder for its checkpoint a
 returns a ``DataStreamWriter`` for the caller to give a trigger and start. Started again on the same
 root, a stream resumes where it stopped, losing and doubling nothing.
 
-A copy or a match can turn up any time later, so the articles seen so far are kept in tables
-partitioned by day and not in Spark's state store: a batch reads only the days that it touches, and
-the skew-safe batch operators apply as they are.
+Spark's state store is used only where a watermark bounds it. Where a copy or a match can turn up any
+time later, the rows seen so far are kept in tables partitioned by day instead: a batch reads only the
+days that it touches, and the skew-safe batch operators apply as they are.
 """

@@ -24,12 +24,12 @@ from nearkin.operators.articles.matching import ARTICLE_PAIR_SCHEMA
 from nearkin.operators.articles.screening import group_reports, hits_by_hash
 from nearkin.plans.frames import union_all
 from nearkin.plans.scratch import materialize
+from nearkin.plans.skew import attach
 from nearkin.rules import ARTICLE_RULES, ArticleRules
 from nearkin.sources.catalog import SCHEMAS
 from nearkin.sources.store import Changes, Store
 from nearkin.sources.tables import Table, partition_values
-from nearkin.streaming.batches import into_store
-from nearkin.streaming.ingest import unseen
+from nearkin.streaming.batches import into_store, unseen
 
 LIVE_PAIRS = Table("pairs", ARTICLE_PAIR_SCHEMA, "dt_1")
 SET_ASIDE = Table("set_aside", f"{SCHEMAS['fingerprints']}, status string", "status")
@@ -184,7 +184,8 @@ def tally_reported_hits(
             "simhash_1 AS reported", *(f"{name}_2 AS {name}" for name in [*ARTICLE, "first_loaded_at"])
         )
         hits = materialize(hits.withColumn("shard", store.shard_of("reported")))
-        earlier = store.read(HITS, partition_values(hits, "shard")).join(hits.select("reported").distinct(), "reported")
+        stored = store.read(HITS, partition_values(hits, "shard"))
+        earlier = attach(stored, hits.select("reported").distinct(), ["reported"])
         first_loaded_at = F.min("first_loaded_at").alias("first_loaded_at")
         spread = (
             hits.unionByName(earlier)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,8 +16,8 @@ from nearkin.plans.scratch import materialize
 from nearkin.sources.lines import parse_fingerprint_lines
 from nearkin.sources.reports import article_line
 from nearkin.sources.store import Changes, Store
-from nearkin.sources.tables import Table, partition_values, partitioned_writer
-from nearkin.streaming.batches import into_store
+from nearkin.sources.tables import Table, partitioned_writer
+from nearkin.streaming.batches import into_store, unseen
 
 REJECTED_LINES = Table("rejected_lines", "partition_dt string, line string, status string", "status")
 POST_LINES = Table("post_lines", "post_id bigint, dt date, line string", "dt")
@@ -28,12 +26,6 @@ REJECTED_POSTS = Table(
 )
 
 
-def unseen(store: Store, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct rows whose keys the table lacks. Only the rows' own partitions are looked at."""
-    stored = store.read(table, partition_values(rows, table.partition_by))
-    return rows.select(*table.columns).distinct().join(stored, list(keys), "left_anti")
-
-
 def ingest_fingerprint_lines(lines: DataFrame, root: str) -> DataStreamWriter:
     """Keep every article of a stream of fingerprint lines exactly once, and the invalid lines aside."""
 

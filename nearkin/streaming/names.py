@@ -1,73 +1,82 @@
-"""Streams over the nickname change feed.
-
-The feed repeats rows and has no bound on lateness, so both streams keep the change ids that they
-have seen in Spark's state store, without a watermark.
-"""
+"""Streams over the nickname change feed, which repeats rows and has no bound on lateness."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from nearkin.functions.days import utc_day
 from nearkin.operators.names.changes import last_change, with_trimmed_ids
 from nearkin.operators.names.matching import alike_in_block, with_traits
-from nearkin.operators.names.members import MEMBER, capped_members, clean_accounts
+from nearkin.operators.names.members import capped_members, clean_accounts
+from nearkin.plans.frames import union_all
 from nearkin.plans.scratch import materialize
 from nearkin.rules import NAME_RULES, NameRules
+from nearkin.sources.catalog import SCHEMAS
 from nearkin.sources.store import Changes, Store
-from nearkin.sources.tables import Table
-from nearkin.streaming.batches import into_store
+from nearkin.sources.tables import Table, partition_values
+from nearkin.streaming.batches import into_store, unseen
 
+# Copies of a change share its day, so a batch is checked against its own days only.
+FEED = Table("feed", f"{SCHEMAS['nickname_changes']}, changed_on date", "changed_on")
 CURRENT_NICKNAMES = Table(
     "current_nicknames",
     "account_id string, nickname string, closed boolean, change_id bigint, changed_at timestamp,"
     " n_changes bigint, shard int",
     "shard",
 )
-ALERT_SCHEMA = (
-    "change_id bigint, other_account_id string, other_name string, account_id string, name string, distance int"
+ALERTS = Table(
+    "alerts",
+    "change_id bigint, other_account_id string, other_name string, account_id string, name string,"
+    " distance int, changed_on date",
+    "changed_on",
 )
 
 
+def _new_changes(batch: DataFrame, store: Store) -> DataFrame:
+    dated = materialize(with_trimmed_ids(batch).withColumn("changed_on", utc_day("changed_at")))
+    return materialize(unseen(store, FEED, dated, ["change_id"]))
+
+
 def track_nicknames(feed: DataFrame, root: str) -> DataStreamWriter:
     """Keep each changed account's last change, and its number of changes, in ``current_nicknames``."""
-    accounts = (
-        with_trimmed_ids(feed)
-        .dropDuplicates(["change_id"])
-        .groupBy("account_id")
-        .agg(last_change(), F.count("*").alias("n_changes"))
-        .select("account_id", "last.*", "n_changes")
-        .withColumn("nickname", F.when(~F.col("closed"), F.col("nickname")))
-    )
 
     def apply(batch: DataFrame, store: Store, changes: Changes) -> None:
-        changes.upsert(CURRENT_NICKNAMES, batch.withColumn("shard", store.shard_of("account_id")), ["account_id"])
+        new = _new_changes(batch, store).withColumns({"n_changes": F.lit(1), "shard": store.shard_of("account_id")})
+        shards = partition_values(new, "shard")
+        current = (
+            union_all([new, store.read(CURRENT_NICKNAMES, shards)])
+            .groupBy("account_id", "shard")
+            .agg(last_change(), F.sum("n_changes").alias("n_changes"))
+            .select("*", "last.*")
+            .withColumn("nickname", F.when(~F.col("closed"), F.col("nickname")))
+        )
+        changes.append(FEED, new)
+        changes.replace(CURRENT_NICKNAMES, current, shards)
 
-    return into_store(accounts, root, apply).outputMode("update")
+    return into_store(feed, root, apply)
 
 
 def alert_on_lookalikes(
     feed: DataFrame, members: DataFrame, root: str, rules: NameRules = NAME_RULES
 ) -> DataStreamWriter:
-    """Append an alert for each new nickname and each member of another account that it looks like.
+    """Append to ``alerts`` each new nickname with each member of another account that it looks like.
 
     ``members`` stays fixed, and only its blocks below the cap are compared.
     """
     existing = materialize(with_traits(capped_members(members, rules), rules))
-    taken = clean_accounts(feed.where("NOT closed"), rules).select("change_id", *MEMBER).dropDuplicates(["change_id"])
-    other_account = F.col("account_id_1") != F.col("account_id_2")
-    alerts = alike_in_block(with_traits(taken, rules), existing, other_account, rules).selectExpr(
-        "change_id_1 AS change_id",
-        "account_id_2 AS other_account_id",
-        "name_2 AS other_name",
-        "account_id_1 AS account_id",
-        "name_1 AS name",
-        "distance",
-    )
-    return alerts.writeStream.format("parquet").options(path=f"{root}/alerts", checkpointLocation=f"{root}/checkpoint")
 
+    def apply(batch: DataFrame, store: Store, changes: Changes) -> None:
+        new = _new_changes(batch, store)
+        taken = with_traits(clean_accounts(new.where("NOT closed"), rules), rules)
+        alerts = alike_in_block(taken, existing, F.expr("account_id_1 <> account_id_2"), rules).selectExpr(
+            *(f"{column}_1 AS {column}" for column in ("change_id", "changed_on", "account_id", "name")),
+            "account_id_2 AS other_account_id",
+            "name_2 AS other_name",
+            "distance",
+        )
+        changes.append(FEED, new)
+        changes.append(ALERTS, alerts)
 
-def read_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """The alerts of all finished batches."""
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{root}/alerts")
+    return into_store(feed, root, apply)

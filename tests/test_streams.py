@@ -147,10 +147,13 @@ def test_bucket_warnings_are_current_after_each_batch(spark, tmp_path):
     assert_rows(feed.read(articles.WARNINGS), expected)
 
 
-def test_bursts_add_up_across_batches_and_closed_days_leave_the_state(spark, tmp_path):
+@either_side_of_the_commit
+def test_bursts_add_up_across_batches_and_closed_days_leave_the_state(spark, tmp_path, committed):
     feed = Feed(spark, tmp_path, "fingerprints")
     writer = articles.watch_bursts(feed.stream, feed.root, min_deliveries=3)
     feed.land([delivery((account_id, 7, DAY), 9) for account_id in "ab"] + [delivery(("a", 8, DAY), 9)])
+    with crash_in("create_text", committed):
+        drain(writer)
     drain(writer)
     assert feed.read(articles.BURSTS).isEmpty()
     feed.land([delivery(("c", 7, DAY), 23), delivery(("d", 7, DAY), 30)])
@@ -201,4 +204,4 @@ def test_a_change_delivered_again_alerts_once(spark, tmp_path):
     for _ in range(2):
         feed.land([(1, "b", "Tea Horse", False, instant(DAY)), (2, "c", "Tea House", True, instant(DAY))])
         drain(writer)
-    assert_rows(names.read_alerts(spark, feed.root), [(1, "a", "teahouse", "b", "teahorse", 1)])
+    assert_rows(feed.read(names.ALERTS).drop("changed_on"), [(1, "a", "teahouse", "b", "teahorse", 1)])
