@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.operators.accounts.contacts import Contacts
-from nearkin.operators.graphs.communities import bounded_communities
+from nearkin.operators.graphs.communities import bounded_communities, with_communities
 from nearkin.operators.graphs.network import EDGE
 from nearkin.plans.frames import as_side, both_ways, shuffle_partitions
 from nearkin.plans.scratch import materialize
@@ -31,16 +31,14 @@ def sharing_weights(contacts: Contacts) -> DataFrame:
 
 
 def account_communities(contacts: Contacts, max_size: int = 50) -> DataFrame:
-    """One row per account that shares an article, with its community of at most ``max_size`` accounts.
+    """One row per account that shares an article, with its connected community of at most ``max_size`` accounts.
 
     A community is named after its smallest account. ``attachment`` is the share of the account's
     matches that stay inside it, and ``cohesion`` the same share for the community as a whole.
     """
     edges = sharing_weights(contacts)
-    nodes = bounded_communities(edges, max_size)
     accounts = materialize(
-        edges.join(as_side(nodes, 1), "node_1")
-        .join(as_side(nodes, 2), "node_2")
+        with_communities(edges, bounded_communities(edges, max_size))
         .groupBy(F.col("node_1").alias("account_id"), F.col("community_1").alias("community"))
         .agg(F.sum("weight").alias("n_matches"), F.expr("sum(if(community_1 = community_2, weight, 0)) AS n_inside"))
     )

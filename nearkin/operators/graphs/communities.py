@@ -1,4 +1,13 @@
-"""Communities of bounded size: the Louvain method (Blondel et al., 2008) with all nodes moving at once."""
+"""Connected communities of bounded size.
+
+There are three phases, after the Louvain and Leiden methods (Blondel et al., 2008; Traag et al., 2019):
+
+1. Nodes move, all at once, to the neighbouring community where they add most modularity.
+2. Communities that these moves left in several pieces are split.
+3. Whole communities merge into neighbours, which joins up fragments and keeps them connected.
+
+Throughout, a table of nodes has each one's ``strength`` (its total edge weight), ``size`` and ``community``.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearkin.functions.hashes import hashed_fraction
+from nearkin.operators.graphs.components import connected_components
 from nearkin.operators.graphs.network import EDGE
 from nearkin.plans.frames import as_side
 from nearkin.plans.scratch import materialize
@@ -14,58 +24,48 @@ from nearkin.plans.scratch import materialize
 MOVING_SHARE = 0.75
 
 
-def bounded_communities(edges: DataFrame, max_size: int, levels: int = 2, passes: int = 5) -> DataFrame:
-    """A stored table that puts each ``node`` in a ``community`` of at most ``max_size`` nodes.
-
-    On each level, nodes move for some passes to where they add most modularity. The communities
-    then become the nodes of the next level, which joins up fragments.
+def bounded_communities(edges: DataFrame, max_size: int, move_passes: int = 5, merge_passes: int = 2) -> DataFrame:
+    """A stored table that puts each ``node`` in a connected ``community`` of at most ``max_size`` nodes.
 
     Args:
         edges: A stored table that holds each edge both ways, with a whole-number ``weight``.
     """
     strengths = edges.groupBy(F.col("node_1").alias("node")).agg(F.sum("weight").alias("strength"))
-    nodes = materialize(strengths.selectExpr("*", "1L AS size", "node AS community"))
+    nodes = materialize(strengths.selectExpr("*", "1L AS size", "xxhash64(node) AS community"))
     total_strength = nodes.agg(F.sum("strength")).first()[0] or 1
-    membership = nodes.select("node", "community")
-    for level in range(levels):
-        if level:
-            edges, nodes = _coarsen(edges, nodes)
-        for seed in range(level * passes, (level + 1) * passes):
-            moves = _admit(_applications(edges, nodes, total_strength, max_size, seed), max_size)
-            moved = nodes.join(moves, "node", "left").withColumn("community", F.coalesce("target", "community"))
-            nodes = materialize(moved.drop("target"))
-        merged_into = nodes.selectExpr("node AS community", "community AS larger")
-        membership = membership.join(merged_into, "community").selectExpr("node", "larger AS community")
-    return materialize(membership)
+    for seed in range(move_passes):
+        nodes = _admit(nodes, _best_moves(edges, nodes, total_strength, max_size, seed), "node", max_size)
+    nodes = _split_into_pieces(edges, nodes)
+    for _ in range(merge_passes):
+        nodes = _admit(nodes, _best_merges(edges, nodes, total_strength, max_size), "community", max_size)
+    return nodes.select("node", "community")
 
 
-def _totals(nodes: DataFrame) -> DataFrame:
-    return nodes.groupBy("community").agg(F.sum("strength").alias("strength"), F.sum("size").alias("size"))
+def with_communities(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add ``community_1`` and ``community_2`` to each edge."""
+    labels = nodes.select("node", "community")
+    return edges.join(as_side(labels, 1), "node_1").join(as_side(labels, 2), "node_2")
 
 
-def _coarsen(edges: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The edges and nodes of the graph that has one node per community."""
-    ends = edges.join(as_side(nodes, 1), "node_1").join(as_side(nodes, 2), "node_2")
-    between = ends.where("community_1 <> community_2").groupBy("community_1", "community_2").sum("weight")
-    communities = _totals(nodes).withColumn("node", F.col("community"))
-    return materialize(between.toDF(*EDGE, "weight")), materialize(communities)
+def _totals(nodes: DataFrame) -> DataFrame:
+    return nodes.groupBy("community").agg(F.sum("strength").alias("strength"), F.sum("size").alias("size"))
 
 
-def _applications(edges: DataFrame, nodes: DataFrame, total_strength: int, max_size: int, seed: int) -> DataFrame:
-    """Each node whose turn it is and that would ``gain`` by moving, with its best ``target`` that has room."""
+def _best_moves(edges: DataFrame, nodes: DataFrame, total_strength: int, max_size: int, seed: int) -> DataFrame:
+    """Each node whose turn it is and that would gain modularity by moving, with its best ``target`` that has room."""
     targets = _totals(nodes).toDF("target", "target_strength", "target_size")
     neighbours = nodes.selectExpr("node AS node_2", "community AS target").join(targets, "target")
     stays = F.col("target") == F.col("community")
     others_strength = F.col("target_strength") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") / total_strength * others_strength
-    option = F.struct(gain.alias("gain"), stays.alias("stays"), "target", "target_size", "size")
+    option = F.struct(gain.alias("merit"), stays.alias("stays"), "target", "target_size", "size")
     return (
         edges.where(hashed_fraction(F.lit(seed), "node_1") < MOVING_SHARE)
         .join(neighbours, "node_2")
         .groupBy(F.col("node_1").alias("node"), *targets.columns)
         .agg(F.sum("weight").alias("weight"))
         .join(nodes, "node")
-        .where((gain > 0) & (stays | (F.col("target_size") + F.col("size") <= max_size)))
+        .where((gain > 0) & (stays | (F.col("target_size") < max_size)))
         .groupBy("node")
         .agg(F.max(option).alias("best"))
         .select("node", "best.*")
@@ -73,10 +73,43 @@ def _applications(edges: DataFrame, nodes: DataFrame, total_strength: int, max_s
     )
 
 
-def _admit(applications: DataFrame, max_size: int) -> DataFrame:
-    """The best applicants that fit in each community, counting nobody as having left it."""
-    queue = Window.partitionBy("target").orderBy(F.desc("gain"), "node")
+def _split_into_pieces(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    inside = with_communities(edges.where("node_1 < node_2"), nodes).where("community_1 = community_2")
+    pieces = connected_components(inside.select(*EDGE).union(nodes.selectExpr("node AS node_1", "node AS node_2")))
+    return materialize(nodes.join(pieces, "node").withColumn("community", F.xxhash64("component")).drop("component"))
+
+
+def _best_merges(edges: DataFrame, nodes: DataFrame, total_strength: int, max_size: int) -> DataFrame:
+    """Each community with the stronger ``target`` that it is closest to, if joining that gains modularity.
+
+    Closeness is relative to both strengths, so that hubs do not draw in everything. A community
+    that another applies to stays where it is.
+    """
+    totals = materialize(_totals(nodes))
+    merit = F.col("weight") / F.sqrt("strength_1") / F.sqrt("strength_2")
+    option = F.expr("struct(merit, community_2 AS target, size_2 AS target_size, size_1 AS size)")
+    applications = materialize(
+        with_communities(edges, nodes)
+        .groupBy("community_1", "community_2")
+        .agg(F.sum("weight").alias("weight"))
+        .join(as_side(totals, 1), "community_1")
+        .join(as_side(totals, 2), "community_2")
+        .where(f"(strength_1, community_1) < (strength_2, community_2) AND size_1 + size_2 <= {max_size}")
+        .where(F.col("weight") > F.col("strength_1") / total_strength * F.col("strength_2"))
+        .withColumn("merit", merit)
+        .groupBy(F.col("community_1").alias("community"))
+        .agg(F.max(option).alias("best"))
+        .select("community", "best.*")
+    )
+    return applications.join(applications.selectExpr("target AS community").distinct(), "community", "left_anti")
+
+
+def _admit(nodes: DataFrame, applications: DataFrame, applicant: str, max_size: int) -> DataFrame:
+    """Move the applicants of most ``merit`` that fit in their target, counting nobody as having left it."""
+    queue = Window.partitionBy("target").orderBy(F.desc("merit"), applicant)
     # No more than this many can fit, and a constant bound lets Spark cut the queue before the shuffle.
     shortlist = applications.withColumn("place", F.row_number().over(queue)).where(F.col("place") < max_size)
     filled = F.col("target_size") + F.sum("size").over(queue)
-    return shortlist.withColumn("filled", filled).where(F.col("filled") <= max_size).select("node", "target")
+    admitted = shortlist.withColumn("filled", filled).where(F.col("filled") <= max_size).select(applicant, "target")
+    moved = nodes.join(admitted, applicant, "left").withColumn("community", F.coalesce("target", "community"))
+    return materialize(moved.drop("target"))

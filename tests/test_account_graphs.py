@@ -13,6 +13,7 @@ from nearkin.operators.accounts.communities import account_communities
 from nearkin.operators.accounts.contacts import Contacts, repeated_contacts
 from nearkin.operators.graphs.components import connected_components
 from nearkin.operators.graphs.cores import core_numbers
+from nearkin.queries import inputs
 from nearkin.queries.accounts import account_core_numbers, sameday_account_pairs_daily
 from tests import brute
 from tests.helpers import article_frame, assert_rows, frame
@@ -159,6 +160,18 @@ def planted(spark):
     return article_frame(spark, articles)
 
 
+def test_communities_of_the_generated_tables_are_small_connected_and_modular(spark, data_dir):
+    contacts = Contacts(inputs.articles(spark, data_dir))
+    home = {row.account_id: row.community_id for row in account_communities(contacts).collect()}
+    matches = contacts.pairs.select("node_1", "node_2").collect()
+    inside = [(one, other) for one, other in matches if home[one] == home[other]]
+    graph, sizes = brute.neighbours(inside), Counter(home.values())
+    strengths = Counter(home[account] for match in matches for account in match)
+    assert max(sizes.values()) <= 50
+    assert all(size == 1 or len(brute.distances(graph, first)) == size for first, size in sizes.items())
+    assert len(inside) / len(matches) - sum((ends / (2 * len(matches))) ** 2 for ends in strengths.values()) > 0.45
+
+
 def test_communities_recover_planted_circles(planted):
     found = account_communities(Contacts(planted)).where("account_id <> 'aggregator'").collect()
     assert len(found) == 48
