@@ -14,8 +14,8 @@ COPY_BUFFER_BYTES = 1 << 20
 
 def folder_name(name: str) -> str:
     """Check that a caller's label, such as a run id, names exactly one visible folder."""
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", name):
-        raise ValueError(f"{name!r} must start with a letter or digit and hold only those, '.', '_' and '-'")
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._=-]*", name):
+        raise ValueError(f"{name!r} must start with a letter or digit and hold only those and . _ = -")
     return name
 
 
@@ -87,6 +87,20 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str = "") ->
     move(spark, draft, f"{folder}/{name}")
 
 
+def claim_folder(spark: SparkSession, root: str, name: str) -> str:
+    """The path ``<root>/<name>``, reserved for output that a rerun may replace.
+
+    The claim is recorded before anything is written. A folder that holds files without having been
+    claimed belongs to someone else and is refused, so a mistyped output path destroys nothing.
+    """
+    folder, claims = f"{root}/{folder_name(name)}", f"{root}/_claimed"
+    if not exists(spark, f"{claims}/{name}"):
+        if has_content(spark, folder):
+            raise FileExistsError(f"{folder} holds files that this library did not write")
+        create_text(spark, claims, name)
+    return folder
+
+
 def concatenate(spark: SparkSession, parts: Iterable[str], target: str) -> None:
     """Write the bytes of several files, in order, as one file, through a buffer of fixed size."""
     copy_bytes = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes

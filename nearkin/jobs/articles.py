@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearkin.filesystem import claim_folder
 from nearkin.functions.days import as_day, day_literal, day_range, day_text, parse_day, shift_day, window_days
 from nearkin.jobs.steps import Progress
 from nearkin.operators.articles.fingerprints import ARTICLE, distinct_articles
@@ -90,7 +91,8 @@ def catch_up(
     """
 
     def run_day(day: date) -> None:
-        pairs_of_day(spark, input_dir, day, rules).write.mode("overwrite").parquet(f"{output_dir}/run_day={day}")
+        folder = claim_folder(spark, output_dir, f"run_day={day}")
+        pairs_of_day(spark, input_dir, day, rules).write.mode("overwrite").parquet(folder)
 
     steps = {str(day): partial(run_day, day) for day in day_range(as_day(first_day), as_day(last_day))}
     return [as_day(day) for day in _finished_days(spark, output_dir).run(steps, days_at_once)]

@@ -52,6 +52,7 @@ def link_groups(
     """
     groups = groups.select(*GROUP, "n_copies")
     placed = groups.withColumn("period", F.explode(F.sequence(_period(rules), _period(rules, rules.lookback_days))))
+    # Two groups that are both repeated in the next period have met already in their own.
     placed = placed.withColumn("at_home", F.col("period") == _period(rules))
     between = hamming_join(
         placed,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from nearkin.plans.buckets import BucketLimits, Sides, bucket_join
 from nearkin.plans.frames import as_side, side_columns
+from nearkin.plans.scratch import materialize
 
 EDIT_LIMITS = BucketLimits(left_rows=400, right_rows=400, tolerated_pairs=20_000_000, max_splits=8)
 
@@ -61,11 +62,15 @@ def screen_names(
     condition: Column | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Like :func:`edit_join`, but without shuffling ``names`` if the watch list proves small."""
+    """Like :func:`edit_join`, but without shuffling ``names`` if the watch list proves small.
+
+    The inputs need not be stored, and ``names`` may repeat rows.
+    """
     scheme = _segment_scheme(watched, names, max_distance, condition, None)
     lookups, segments = scheme.split(_starting_rows(watched, names, (), 0), 0)
     size = lookups.agg(F.sum(F.octet_length("name") + ROW_OVERHEAD_BYTES)).first()[0] or 0
     if size > broadcast_bytes:
+        watched, names = materialize(watched), materialize(names.distinct())
         return edit_join(watched, names, max_distance=max_distance, condition=condition)
     candidates = F.broadcast(as_side(lookups, 1)).join(as_side(segments, 2), F.expr("bucket_1 = bucket_2"))
     return scheme.verify(candidates, 0).distinct()

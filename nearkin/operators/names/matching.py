@@ -56,9 +56,10 @@ def link_names(
 ) -> DataFrame:
     """Link every two copy groups with alike names, and each group ``within`` which copies are alike.
 
-    The guards are part of the join key. A name's kind has one bit for short and one for digits,
-    and kinds that share a bit never meet, so a crowd of short names costs no comparisons at all.
-    Of two different kinds the greater looks up the smaller; within kind 0 the longer name does.
+    The guards are part of the join key, so a crowd of short names costs no comparisons at all. A
+    name's ``kind`` is 0 if it is plain, 1 if short, 2 if all digits and 3 if both. Every kind may
+    match plain names, and of the rest only kind 2 may match kind 1. Each pair is sought from one
+    side: by the greater kind or, among plain names, by the longer name.
     """
     right = materialize(with_traits(groups, rules).withColumn("kind", F.expr("int(short) + 2 * int(digits)")))
     sought_kinds = F.expr("explode(if(kind = 2, array(0, 1), array(0)))")
@@ -110,9 +111,8 @@ def nearest_names(pairs: DataFrame, top: int = 3) -> DataFrame:
         "account_id_1 AS account_id", "account_id_2 AS other_account_id", "distance"
     )
     closeness = Window.partitionBy("account_id").orderBy("distance", "other_account_id")
-    closest = lookalikes.withColumn("closeness_rank", F.row_number().over(closeness)).where(
-        F.col("closeness_rank") <= top
-    )
+    ranked = lookalikes.withColumn("closeness_rank", F.row_number().over(closeness))
+    closest = ranked.where(F.col("closeness_rank") <= top)
     totals = lookalikes.groupBy("account_id").agg(F.count("distance").alias("n_lookalikes"))
     return closest.join(totals, "account_id").select(
         "account_id", "closeness_rank", "other_account_id", "distance", "n_lookalikes"
@@ -136,7 +136,7 @@ def protected_name_matches(names: DataFrame, protected: DataFrame, rules: NameRu
     watched = protected.where(is_usable(nickname, rules)).select("name_id", normalized(nickname).alias("name"))
     hits = screen_names(
         with_traits(watched, rules),
-        with_traits(names.select("account_id", "name").distinct(), rules),
+        with_traits(names.select("account_id", "name"), rules),
         max_distance=rules.max_distance,
         condition=may_be_alike(rules) | (F.col("name_1") == F.col("name_2")),
     )

@@ -93,7 +93,7 @@ def sink_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, _ = text_export(spark, data_dir, "account_lines")
     output = output_folder(spark)
     reports.write_lines(similar_names(names.read_members(spark, folder)), reports.name_pair_line(), output, RUN_ID)
-    return reports.read_name_pairs(spark, reports.run_folder(output, RUN_ID))
+    return reports.read_name_pairs(spark, f"{output}/{RUN_ID}")
 
 
 def sink_article_pairs(spark: SparkSession, data_dir: str, run_day: date | str = RUN_DAY) -> DataFrame:
@@ -101,4 +101,4 @@ def sink_article_pairs(spark: SparkSession, data_dir: str, run_day: date | str =
     folder, _ = text_export(spark, data_dir, "fingerprint_lines")
     output = output_folder(spark)
     reports.write_lines(articles.pairs_of_day(spark, folder, run_day), reports.article_pair_line(), output, RUN_ID)
-    return reports.read_article_pairs(spark, reports.run_folder(output, RUN_ID))
+    return reports.read_article_pairs(spark, f"{output}/{RUN_ID}")

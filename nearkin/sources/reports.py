@@ -1,4 +1,7 @@
-"""The text formats that the jobs publish, with readers for the pair files."""
+"""The text formats that the jobs publish, with readers for the pair files.
+
+A run writes to ``<root>/<run id>``, and a rerun replaces that folder only.
+"""
 
 from __future__ import annotations
 
@@ -32,17 +35,12 @@ def article_pair_line() -> Column:
     return F.concat_ws("\t", article_line("_1"), article_line("_2"))
 
 
-def run_folder(root: str, run_id: str) -> str:
-    """The folder of one run's output: the only thing that a rerun replaces."""
-    return f"{root}/{filesystem.folder_name(run_id)}"
-
-
 def write_lines(rows: DataFrame, line: Column, root: str, run_id: str, max_files: int = MAX_PAIR_FILES) -> DataFrame:
     """Write a run's text files with one line per row, and return the rows with their ``line``.
 
     The rows are computed first, so the number of files does not limit the tasks that find them.
     """
-    folder = run_folder(root, run_id)
+    folder = filesystem.claim_folder(rows.sparkSession, root, run_id)
     lined = materialize(rows).withColumn("line", line)
     lined.select("line").coalesce(max_files).write.mode("overwrite").text(folder)
     return lined
@@ -82,7 +80,7 @@ def write_top_blocks(top: DataFrame, root: str, run_id: str) -> None:
     key = F.expr(r"replace(replace(block_key, '\n', '\\n'), '\r', '\\r')")
     ordered = top.coalesce(1).sortWithinPartitions("size_rank")
     ranking = ordered.select(F.format_string("(%d,%s)", "block_size", key))
-    ranking.write.mode("overwrite").text(run_folder(root, run_id))
+    ranking.write.mode("overwrite").text(filesystem.claim_folder(top.sparkSession, root, run_id))
 
 
 def write_block_report(members: DataFrame, root: str, run_id: str) -> DataFrame:
@@ -96,7 +94,7 @@ def write_block_report(members: DataFrame, root: str, run_id: str) -> DataFrame:
     to one another.
     """
     spark = members.sparkSession
-    report = f"{run_folder(root, run_id)}/{REPORT_FILE}"
+    report = f"{filesystem.claim_folder(spark, root, run_id)}/{REPORT_FILE}"
     entry = F.struct(F.concat_ws(":", "account_id", "name").alias("text"), "account_id")
     entries = materialize(members.select("block_key", entry.alias("entry")))
     outline = materialize(_outline(entries))

@@ -36,7 +36,7 @@ def read_partitions(spark: SparkSession, base: str, folders: Sequence[str], sche
 
 def write_table(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Write the table ``<root>/<name>`` in place of any earlier one, and return it as stored."""
-    path = f"{root}/{filesystem.folder_name(name)}"
+    path = filesystem.claim_folder(rows.sparkSession, root, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -56,7 +56,7 @@ def write_partitioned(
             and emptied if the run has no rows for them; all others stay as they are.
     """
     spark = rows.sparkSession
-    path = f"{root}/{filesystem.folder_name(name)}"
+    path = filesystem.claim_folder(spark, root, name)
     prefix = f"{column}="
     stored = {folder.removeprefix(prefix) for folder in filesystem.list_names(spark, path) if folder.startswith(prefix)}
     emptied = set(filter(covers, stored))

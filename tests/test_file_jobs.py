@@ -82,7 +82,7 @@ def test_report_lines_stay_whole_when_blocks_span_many_tasks(spark, configure, o
     members = [(key, f"id{n}", f"名:{n % 7})") for key, size in sizes.items() for n in range(size)]
     rows = frame(spark, members, "block_key string, account_id string, name string")
     outline = reports.write_block_report(rows, str(output), "r1")
-    (report,) = data_files(output)
+    (report,) = data_files(output / "r1")
     *written, rest = report.read_bytes().split(b"\n")
     assert rest == b""
     for line, (_, key, size, n_bytes) in zip(written, outline.orderBy("line_number").collect(), strict=True):
@@ -94,7 +94,7 @@ def test_report_lines_stay_whole_when_blocks_span_many_tasks(spark, configure, o
 def test_pair_lines_go_to_at_most_fifty_files(spark, configure, output):
     configure({"spark.sql.files.minPartitionNum": "60"})
     reports.write_lines(spark.range(0, 120, 1, 60), F.expr("string(id)"), str(output), "r1")
-    assert len(data_files(output)) <= 50
+    assert len(data_files(output / "r1")) <= 50
     assert len(text_lines(output)) == 120
 
 
@@ -184,6 +184,12 @@ class TestLoading:
         ]
         assert_rows(spark.read.parquet(f"{output}/rejected_account_lines"), rejected)
 
+    def test_a_folder_that_the_library_did_not_write_is_never_replaced(self, run, tmp_path):
+        write_text(tmp_path / "accounts" / "part-0", ACCOUNT_LINES)
+        with pytest.raises(FileExistsError, match="did not write"):
+            run("load-accounts", "--input", tmp_path / "accounts", "--output", tmp_path)
+        assert text_lines(tmp_path / "accounts") == sorted(ACCOUNT_LINES)
+
     def test_fingerprints_are_filed_under_their_own_day(self, spark, run, folders, output):
         run("load-fingerprints", "--input", folders, "--output", output)
         assert_rows(spark.read.parquet(f"{output}/fingerprints/dt=2015-01-01"), [("filed late", 7, "20160225")])
