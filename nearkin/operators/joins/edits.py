@@ -3,7 +3,7 @@
 A right name is cut into k + 1 segments. A name within k edits holds one of them unchanged, near
 the same place, so only a dozen of a left name's substrings need looking up (Li, Deng, Wang and
 Feng, "Pass-Join", VLDB 2011). What remains of two such names without the shared segment is again
-within k edits, so a bucket crowded by a common opening is split by cutting the remainders.
+within k edits, so a bucket crowded by boilerplate is split by cutting up the part that varies.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearkin.functions.text import common_prefix_length
 from nearkin.plans.buckets import BucketLimits, Sides, bucket_join
 from nearkin.plans.frames import as_side, side_columns
 from nearkin.plans.scratch import materialize
@@ -107,6 +108,9 @@ class _Segments:
 
     def split(self, sides: Sides, level: int) -> Sides:
         edits = self.max_distance
+        if level > 0:
+            varying = F.expr("substr(_rest, _profile.head + 1, length(_rest) - _profile.head - _profile.tail)")
+            sides = sides.map(lambda rows: rows.withColumn("_rest", varying))
         left, right = sides.map(lambda rows: rows.withColumn("_size", F.length("_rest")))
         if level == 0:
             gaps = F.explode(F.lit(list(range(-edits, edits + 1))))
@@ -133,8 +137,16 @@ class _Segments:
         }
         return placed.withColumns(cut).drop("_size", "_segment", "_shift", "_length", "_from", "_to")
 
-    def separable(self) -> Column:
-        return F.max(F.length("_rest")) > self.max_distance
+    def profile(self) -> Column:
+        """The lengths of the ``head`` and ``tail`` that the bucket's remainders seem to have in common.
+
+        Cutting as many characters off two names never raises their distance, so a wrong guess
+        loses nothing. Enough is left that even the shortest left remainder can be cut alike.
+        """
+        spare = F.min(F.length("_rest")) - self.max_distance
+        head = F.least(common_prefix_length(F.min("_rest"), F.max("_rest")), spare)
+        tail = F.least(common_prefix_length(F.min(F.reverse("_rest")), F.max(F.reverse("_rest"))), spare - head)
+        return F.struct((head + tail < spare).alias("separable"), head.alias("head"), tail.alias("tail"))
 
     def verify(self, candidates: DataFrame, level: int) -> DataFrame:
         distance = F.levenshtein("name_1", "name_2", self.max_distance)

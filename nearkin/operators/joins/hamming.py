@@ -73,9 +73,9 @@ class _BitParts:
         bucket = F.expr(f"xxhash64(bucket, {mask}, simhash & {mask})")
         return sides.map(lambda rows: rows.withColumn(mask, masks).withColumn("bucket", bucket))
 
-    def separable(self) -> Column:
+    def profile(self) -> Column:
         """Twice the variance of the hashes' bit counts estimates the mean distance between them."""
-        return F.expr(f"2 * var_pop(bit_count(simhash)) > {3 * self.max_distance}")
+        return F.expr(f"struct(2 * var_pop(bit_count(simhash)) > {3 * self.max_distance} AS separable)")
 
     def verify(self, candidates: DataFrame, level: int) -> DataFrame:
         """A pair is kept only in the first part it agrees in, which saves removing repeats later."""

@@ -79,8 +79,12 @@ class BucketScheme(Protocol):
     def split(self, sides: Sides, level: int) -> Sides:
         """Replace each row by one row per finer ``bucket``, such that every true pair still shares one."""
 
-    def separable(self) -> Column:
-        """An aggregate over a bucket's right rows: whether splitting it would save comparisons."""
+    def profile(self) -> Column:
+        """An aggregate over a sample of a bucket's right rows, as a struct.
+
+        Its field ``separable`` says whether a split would save comparisons. If so, the bucket's rows
+        reach :meth:`split` with the struct as their ``_profile``.
+        """
 
     def verify(self, candidates: DataFrame, level: int) -> DataFrame:
         """Keep the true pairs among those that met in a bucket of this level."""
@@ -94,8 +98,8 @@ def bucket_join(sides: Sides, scheme: BucketScheme, limits: BucketLimits, lag: L
     """
     found = []
     for level in range(limits.max_splits + 1):
-        sides = scheme.split(sides, level)
-        crowds = _crowded_buckets(sides, limits, scheme.separable() & F.lit(level < limits.max_splits))
+        sides = scheme.split(sides, level).map(lambda rows: rows.drop("_profile"))
+        crowds = _crowded_buckets(sides, limits, scheme.profile(), may_split=level < limits.max_splits)
         calm, to_tile, to_split = (sides, None, None) if crowds is None else _set_apart(sides, crowds)
         found.append(scheme.verify(_meet(calm.map(_spread) if level else calm), level))
         if to_tile:
@@ -117,7 +121,7 @@ def _spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), "bucket")
 
 
-def _crowded_buckets(sides: Sides, limits: BucketLimits, separable: Column) -> DataFrame | None:
+def _crowded_buckets(sides: Sides, limits: BucketLimits, profile: Column, may_split: bool) -> DataFrame | None:
     """The crowded buckets with their treatment, or None if they are not worth any."""
     narrow_side = min(limits.left_rows, limits.right_rows)
     fraction = min(1.0, SAMPLED_ROWS_PER_TILE / narrow_side)
@@ -128,11 +132,12 @@ def _crowded_buckets(sides: Sides, limits: BucketLimits, separable: Column) -> D
     sizes = sample.groupBy("bucket").agg(
         F.greatest(F.count_if("_is_left") / fraction, F.lit(1.0)).alias("n_left"),
         F.greatest(F.count_if("_is_right") / fraction, F.lit(1.0)).alias("n_right"),
-        separable.alias("separable"),
+        profile.alias("_profile"),
     )
     crowds = sizes.where(f"n_left * n_right > {limits.left_rows * limits.right_rows}")
     if crowds.selectExpr("coalesce(sum(n_left * n_right), 0)").first()[0] <= limits.tolerated_pairs:
         return None
+    worth_splitting = F.expr(f"_profile.separable IS TRUE AND least(n_left, n_right) > {narrow_side} / 2")
     # Every tile repeats its rows, so a grid is made no finer than it takes to keep all tasks busy.
     grid = math.isqrt(TILES_PER_TASK * shuffle_partitions(crowds))
     return materialize(
@@ -140,7 +145,8 @@ def _crowded_buckets(sides: Sides, limits: BucketLimits, separable: Column) -> D
             "bucket",
             _tile_count(F.col("n_left"), limits.left_rows, grid).alias("_left_tiles"),
             _tile_count(F.col("n_right"), limits.right_rows, grid).alias("_right_tiles"),
-            F.expr(f"separable IS TRUE AND least(n_left, n_right) > {narrow_side} / 2 AS _split"),
+            (worth_splitting & may_split).alias("_split"),
+            "_profile",
         )
     )
 

@@ -86,6 +86,15 @@ def test_edit_join_equals_brute_force(spark, limits):
     assert_rows(edit_join(rows, rows, max_distance=2, limits=limits), close_names(names, names, 2))
 
 
+@pytest.mark.parametrize("limits", [BucketLimits(2, 2, 0, 2), BucketLimits(40, 40, 0, 2)], ids=["all seen", "sampled"])
+def test_edit_join_is_exact_when_boilerplate_is_cut_off(spark, limits):
+    rng = random.Random(4)
+    series = [f"thebestof{mutate(rng, '0000', '012', 5)}news" for _ in range(400)]
+    names = sorted({*series, *(mutate(rng, name, "xy", 2) for name in series[:12])})
+    rows = name_frame(spark, names)
+    assert_rows(edit_join(rows, rows, max_distance=2, limits=limits), close_names(names, names, 2))
+
+
 @settings(max_examples=8, deadline=None, database=None)
 @given(
     st.sets(st.text("ab\N{GRINNING FACE}", max_size=9), min_size=15, max_size=40), st.integers(0, 4), st.integers(0, 3)
