@@ -25,38 +25,37 @@ def anomaly_scores(
 
     ``activity`` has one row per account and day, which bounds the windows.
     """
-    activity = materialize(activity)
+    articles, repeats = F.col("n_articles"), F.col("n_repeats")
+    usual_articles, usual_share = F.col("usual_articles"), F.col("usual_repeat_share")
+    evidence = F.col("past_articles") + PRIOR_ARTICLES
+    volume = _deviance(articles, F.lit(1), usual_articles, F.col("n_active_days") + PRIOR_DAYS)
+    more_repeats = _deviance(repeats, articles, usual_share, evidence)
+    fewer_originals = _deviance(articles - repeats, articles, 1 - usual_share, evidence)
+    return (
+        _with_habits(materialize(activity), history_days)
+        .withColumn("volume_score", _rise(articles > usual_articles, volume / F.col("dispersion")))
+        .withColumn("copy_score", _rise(repeats / articles > usual_share, more_repeats + fewer_originals))
+        .withColumn("score", F.hypot("volume_score", "copy_score"))
+        .withColumn("flagged", (F.col("score") >= threshold) & (F.col("n_active_days") >= min_active_days))
+        .drop("past_articles", "dispersion")
+    )
+
+
+def _with_habits(activity: DataFrame, history_days: int) -> DataFrame:
+    """Add what was usual for the account on its active days before each row's own."""
     typical_articles, typical_share = _typical_account(activity)
     past = Window.partitionBy("account_id").orderBy(F.unix_date("dt")).rangeBetween(-history_days, -1)
-    learned = activity.withColumns(
+    days = F.count("*").over(past)
+    articles, repeats = (F.coalesce(F.sum(column).over(past), F.lit(0)) for column in ("n_articles", "n_repeats"))
+    return activity.withColumns(
         {
-            "n_active_days": F.count("*").over(past),
-            "past_articles": F.coalesce(F.sum("n_articles").over(past), F.lit(0)),
-            "past_repeats": F.coalesce(F.sum("n_repeats").over(past), F.lit(0)),
+            "n_active_days": days,
+            "past_articles": articles,
+            "usual_articles": (articles + PRIOR_DAYS * typical_articles) / (days + PRIOR_DAYS),
+            "usual_repeat_share": (repeats + PRIOR_ARTICLES * typical_share) / (articles + PRIOR_ARTICLES),
             "dispersion": F.greatest(F.var_pop("n_articles").over(past) / F.avg("n_articles").over(past), F.lit(1.0)),
         }
     )
-    articles, repeats = F.col("n_articles"), F.col("n_repeats")
-    days = F.col("n_active_days") + PRIOR_DAYS
-    sent = F.col("past_articles") + PRIOR_DAYS * typical_articles
-    judged = F.col("past_articles") + PRIOR_ARTICLES
-    copied = F.col("past_repeats") + PRIOR_ARTICLES * typical_share
-    volume = _deviance(articles, F.lit(1), sent, days) / F.col("dispersion")
-    copying = _deviance(repeats, articles, copied, judged) + _deviance(
-        articles - repeats, articles, judged - copied, judged
-    )
-    scored = learned.select(
-        "account_id",
-        "dt",
-        "n_articles",
-        "n_repeats",
-        "n_active_days",
-        (sent / days).alias("usual_articles"),
-        (copied / judged).alias("usual_repeat_share"),
-        _rise(articles > sent / days, volume).alias("volume_score"),
-        _rise(repeats / articles > copied / judged, copying).alias("copy_score"),
-    ).withColumn("score", F.hypot("volume_score", "copy_score"))
-    return scored.withColumn("flagged", (F.col("score") >= threshold) & (F.col("n_active_days") >= min_active_days))
 
 
 def _typical_account(activity: DataFrame) -> tuple[float, float]:
@@ -68,8 +67,9 @@ def _typical_account(activity: DataFrame) -> tuple[float, float]:
     return articles or 1.0, share or 0.0
 
 
-def _deviance(count: Column, exposure: Column, past_count: Column, past_exposure: Column) -> Column:
-    """Twice the log-likelihood ratio of two separate Poisson rates against a common one."""
+def _deviance(count: Column, exposure: Column, past_rate: Column, past_exposure: Column) -> Column:
+    """Twice the log-likelihood ratio of a new Poisson rate against one shared with the past."""
+    past_count = past_rate * past_exposure
     common_rate = (count + past_count) / (exposure + past_exposure)
     now, before = (
         F.when(events > 0, events * F.log(events / (span * common_rate))).otherwise(0.0)

@@ -24,7 +24,7 @@ from nearkin.operators.names.members import (
     usable_accounts,
     with_block_size,
 )
-from nearkin.plans.frames import as_side, zero_filled
+from nearkin.plans.frames import as_side, plain_side, zero_filled
 from nearkin.plans.ordering import PAGE_ROWS, with_position
 from nearkin.plans.scratch import materialize
 from nearkin.plans.skew import attach, count_copies, pairs_per_link
@@ -96,7 +96,7 @@ def _guard_outcomes(compared: DataFrame, rules: NameRules) -> DataFrame:
         as_side(classes, 1)
         .join(as_side(classes, 2), F.expr("block_key_1 = block_key_2"))
         .select(
-            *(F.col(f"{column}_1").alias(column) for column in classes.columns),
+            *plain_side(classes.columns, 1),
             first_label(guards, "passed").alias("outcome"),
             (F.col("n_members_2") - itself.cast("int")).alias("n_others"),
         )
@@ -118,6 +118,7 @@ def candidate_funnel(members: DataFrame, rules: NameRules = NAME_RULES) -> DataF
     """How many candidate pairs each guard rejects, how many are too far apart, and how many match."""
     compared = materialize(capped_members(members, rules))
     guards = list(pair_guards(rules))
+    # What passes the guards is first booked as too far; the matches are then moved over.
     ends = _guard_outcomes(with_traits(compared, rules), rules).unpivot(
         "n_members",
         [*(F.col(f"n_{guard}").alias(guard) for guard in guards), F.col("n_passed").alias("too_far")],

@@ -47,7 +47,7 @@ def read_daily_folders(spark: SparkSession, root: str, days: Sequence[date] | No
     folders = [f"{root}/{name}" for name in names if name.startswith("dt=")]
     present = [folder for folder in folders if filesystem.has_content(spark, folder)]
     if not present:
-        return _as_lines(spark.createDataFrame([], FOLDER_SCHEMA))
+        return spark.range(0).selectExpr("string(NULL) AS line", "string(NULL) AS partition_dt")
     return _as_lines(spark.read.schema(FOLDER_SCHEMA).option("basePath", root).text(present, lineSep="\n"))
 
 
