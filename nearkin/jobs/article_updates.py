@@ -19,6 +19,7 @@ from nearkin.operators.articles.fingerprints import (
     band_entries,
     distinct_articles,
     in_window,
+    valid_deliveries,
 )
 from nearkin.operators.articles.matching import (
     ARTICLE_PAIR,
@@ -49,7 +50,7 @@ SMALL_BATCH_ROWS = 5_000
 
 
 class Arrivals:
-    """A batch of articles set against those already in the store's ``articles`` table.
+    """A batch of articles, repeats and all, set against those already in the store's ``articles`` table.
 
     Attributes:
         new: The distinct articles of the batch that are not stored yet.
@@ -93,7 +94,7 @@ def merge_pairs(
             is ``late`` if it corrects an earlier day and ``new`` if not. Leave this out for the
             initial load, whose pairs are marked ``stored``.
     """
-    arrivals = Arrivals(store, distinct_articles(deliveries), rules)
+    arrivals = Arrivals(store, valid_deliveries(deliveries), rules)
     with store.commit() as changes:
         changes.append(ARTICLES, arrivals.new)
         changes.append(PAIRS, arrivals.new_pairs().withColumn("origin", _origin(published_before)))
@@ -116,7 +117,7 @@ def apply_repeat_batch(store: Store, batch: int, deliveries: DataFrame, rules: A
     expected = (store.latest.position or 0) + 1
     if batch != expected:
         raise ValueError(f"batch {expected} must be applied before batch {batch}")
-    arrivals = Arrivals(store, distinct_articles(deliveries), rules)
+    arrivals = Arrivals(store, valid_deliveries(deliveries), rules)
     repeats = arrivals.new_repeats()
     gains = repeats.withColumns({"month": month_of("dt"), "n_repeats": F.lit(1), "last_batch": F.lit(batch)})
     months = partition_values(gains, "month")

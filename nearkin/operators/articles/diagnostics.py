@@ -96,8 +96,9 @@ def candidate_profile(articles: DataFrame, run_day: date | str, rules: ArticleRu
         any_lag=True,
         limits=replace(HASH_LIMITS, max_splits=0),
     )
-    by_kind = links.groupBy(shared_bands("simhash_1", "simhash_2", rules.bands).alias("shared_bands"), "distance")
-    return by_kind.agg(F.sum(pairs_per_link()).alias("n_pairs"))
+    n_bands = shared_bands("simhash_1", "simhash_2", rules.bands).alias("shared_bands")
+    weighted = links.select(n_bands, "distance", pairs_per_link().alias("n_pairs"))
+    return weighted.groupBy("shared_bands", "distance").agg(F.sum("n_pairs").alias("n_pairs"))
 
 
 def hot_bucket_yield(

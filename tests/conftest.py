@@ -11,6 +11,8 @@ LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "ERROR",
+    # Any join without a key fails.
+    "spark.sql.crossJoin.enabled": "false",
     # Far from UTC, to show that no result depends on the session's time zone.
     "spark.sql.session.timeZone": "Pacific/Auckland",
 }
