@@ -7,16 +7,24 @@ runs are easy to compare.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin import filesystem
 from nearkin.llm.decontamination import find_contamination
+from nearkin.llm.jaccard import JaccardRules, near_duplicate_groups
 from nearkin.llm.mixing import cycling_weights, draw_copies, plan_mix, word_count
+from nearkin.llm.passages import remove_repeated_passages
+from nearkin.llm.personal_data import find_personal_data, fit_tagger
+from nearkin.llm.personal_patterns import PATTERN_KINDS
 from nearkin.llm.repetition import judge_repetition
+from nearkin.llm.secret_scan import BASE_RULES, find_secrets
 from nearkin.llm.token_files import read_tokens, write_tokens
 from nearkin.llm.tokenizing import Encoder
+from nearkin.llm.toxicity import fit_toxicity, score_toxicity
+from nearkin.llm.url_filter import UrlRule, filter_urls, fit_url_model
 from nearkin.plans.scratch import materialize, scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -24,6 +32,14 @@ END_ID = 2
 MIX_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MIX_EPOCHS = 2
+CLOSE_COPIES = JaccardRules(shingle_words=4, percent=85)
+URL_RULES = (
+    UrlRule("allow", "org"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
 # A single file of a size between these is spread over all cores, as it may be one row group.
 SPREAD_BYTES = (4 << 20, 128 << 20)
 
@@ -72,6 +88,38 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_report(documents: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each document's exact matches by kind, and those spans together with what ``labelled`` lines teach."""
+    found = find_personal_data(documents, fit_tagger(labelled))
+    exact = F.filter("personal_data", lambda span: span["by_pattern"])
+    return found.select("doc_id", *_span_columns(F.col("personal_data"), exact, PATTERN_KINDS))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's matches of the base rules by kind, and the spans of all rules."""
+    kinds = [rule.kind for rule in BASE_RULES]
+    base = F.filter("secrets", lambda span: span["kind"].isin(kinds))
+    return find_secrets(read_documents(spark, data_dir)).select("doc_id", *_span_columns(F.col("secrets"), base, kinds))
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of close copies: four-word shingles, linked at a similarity of 85%."""
+    return near_duplicate_groups(read_documents(spark, data_dir), CLOSE_COPIES)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and its nearest examples. The labels of a fifth of the ids are held out."""
+    documents, held_out = read_documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        _joined(F.slice("evidence", 1, 3), "doc_id").alias("nearest_examples"),
+    )
+
+
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition measures and whether it is kept."""
     judged = judge_repetition(read_documents(spark, data_dir))
@@ -88,6 +136,34 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.select("doc_id", "size", "source_size", "target", taken, "source", "n_copies")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all 100-byte strings that occur earlier are cut, and a digest of the rest."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def url_report(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each page's verdict, by ``URL_RULES`` or else by what ``labelled`` URLs teach."""
+    judged = filter_urls(pages, fit_url_model(labelled), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def _span_columns(spans: Column, base: Column, kinds: Sequence[str]) -> list[Column]:
+    """The number of base spans of each kind, a digest of the base spans, and all spans as one string."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(_joined(base, "kind", "start", "end"), 256).alias("base_sha256")
+    return [*map(count, kinds), digest, _joined(spans, "kind", "start", "end").alias("spans")]
+
+
 def _joined(spans: Column, *fields: str) -> Column:
     """Spans as one string, with colons between a span's fields and commas between spans."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields))), ",")
