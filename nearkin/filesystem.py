@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+import shutil
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 COPY_BUFFER_BYTES = 1 << 20
@@ -101,12 +103,29 @@ def claim_folder(spark: SparkSession, root: str, name: str) -> str:
     return folder
 
 
-def concatenate(spark: SparkSession, parts: Iterable[str], target: str) -> None:
-    """Write the bytes of several files, in order, as one file, through a buffer of fixed size."""
-    copy_bytes = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
-    system, location = locate(spark, target)
-    with closing(system.create(location)) as output:
-        for part in parts:
-            part_system, part_location = locate(spark, part)
-            with closing(part_system.open(part_location)) as stream:
-                copy_bytes(stream, output, COPY_BUFFER_BYTES)
+def task_uri(spark: SparkSession, path: str) -> str:
+    """A path as Spark understands it, spelled out as a URI for tasks that open it with ``pyarrow.fs``."""
+    system, location = locate(spark, path)
+    return re.sub(r"\As3a:", "s3:", system.makeQualified(location).toUri().toASCIIString())
+
+
+def concatenate(spark: SparkSession, parts: Iterable[str], folder: str, name: str) -> None:
+    """Write the bytes of several files, in order, as one file that takes the place of any earlier one.
+
+    One task on an executor streams them through a small buffer. It writes a hidden draft and renames
+    that, so Spark can run it again if its executor is lost.
+    """
+    make_folder(spark, folder)
+    part_uris, folder_uri = [task_uri(spark, part) for part in parts], task_uri(spark, folder)
+
+    def copy_parts(batches: Iterator) -> Iterator:
+        system, path = FileSystem.from_uri(folder_uri)
+        draft = f"{path}/_draft-{uuid.uuid4().hex}"
+        with system.open_output_stream(draft, compression=None) as output:
+            for part_system, part_path in map(FileSystem.from_uri, part_uris):
+                with part_system.open_input_stream(part_path, compression=None) as stream:
+                    shutil.copyfileobj(stream, output, COPY_BUFFER_BYTES)
+        system.move(draft, f"{path}/{name}")
+        return batches
+
+    spark.range(1, numPartitions=1).mapInArrow(copy_parts, "id long").collect()

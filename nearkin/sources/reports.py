@@ -90,18 +90,18 @@ def write_block_report(members: DataFrame, root: str, run_id: str) -> DataFrame:
     ``block_key``, ``block_size`` and the line's ``n_bytes``.
 
     A line can be far larger than any task's memory, so it is never built as a value. Its pieces
-    are sorted across the cluster and written in parallel, and the finished parts are then appended
-    to one another.
+    are sorted across the cluster and written in parallel, and one task then appends the finished
+    parts to one another.
     """
     spark = members.sparkSession
-    report = f"{filesystem.claim_folder(spark, root, run_id)}/{REPORT_FILE}"
+    folder = filesystem.claim_folder(spark, root, run_id)
     entry = F.struct(F.concat_ws(":", "account_id", "name").alias("text"), "account_id")
     entries = materialize(members.select("block_key", entry.alias("entry")))
     outline = materialize(_outline(entries))
     body, tail = scratch_folder(spark, "report-body"), scratch_folder(spark, "report-tail")
     _pieces(entries, outline).write.text(body, lineSep=" ")
     outline.orderBy(F.desc("line_number")).limit(1).select("closing").write.text(tail)
-    filesystem.concatenate(spark, _parts_in_order(spark, body) + _parts_in_order(spark, tail), report)
+    filesystem.concatenate(spark, _parts_in_order(spark, body) + _parts_in_order(spark, tail), folder, REPORT_FILE)
     return outline.select("line_number", "block_key", "block_size", "n_bytes")
 
 
