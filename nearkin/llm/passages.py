@@ -21,7 +21,7 @@ from nearkin.llm.arrays import GOLDEN, MIXERS, lists_by_row, ragged_bytes, range
 from nearkin.llm.batches import Columns, annotate
 from nearkin.llm.collection_bwt import build_index
 from nearkin.llm.expressions import let
-from nearkin.llm.workspace import task_uri, workspace
+from nearkin.llm.workspace import workspace
 from nearkin.plans.frames import shuffle_partitions
 from nearkin.plans.scratch import materialize, scratch_folder
 from nearkin.plans.skew import attach
@@ -77,7 +77,7 @@ def _pieces_with_shared_anchors(texts: DataFrame, length: int) -> DataFrame:
     anchored = annotate(texts, lambda column: _cut_at_anchors(column, length), PIECES, batch_bytes=1 << 16)
     pieces = materialize(anchored.select(*KEY, F.inline("pieces")))
     shared = pieces.groupBy("bucket").count().where("count > 1").select("bucket")
-    listed = F.collect_list(F.struct("bucket", "start", "n_windows", "lead")).alias("pieces")
+    listed = F.collect_set(F.struct("bucket", "start", "n_windows", "lead")).alias("pieces")
     return attach(pieces, shared, ["bucket"], "left_semi").groupBy(*KEY).agg(listed)
 
 
@@ -171,7 +171,7 @@ def _first_occurrences(pieces: DataFrame, length: int, collection_pieces: int) -
     spark = pieces.sparkSession
     folder = scratch_folder(spark, "rounds")
     filesystem.make_folder(spark, folder)
-    folder_uri = task_uri(spark, folder)
+    folder_uri = filesystem.task_uri(spark, folder)
 
     def sort_collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for collection in _collections(batches, collection_pieces):

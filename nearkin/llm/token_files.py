@@ -29,7 +29,6 @@ from nearkin.llm.addressable_codes import WORD, CodeReader, encode_values
 from nearkin.llm.arrays import binary_array, bounds_of, run_heads
 from nearkin.llm.batches import batch_slices
 from nearkin.llm.tokenizing import Encoder
-from nearkin.llm.workspace import task_uri
 from nearkin.plans.frames import shuffle_partitions
 from nearkin.plans.scratch import materialize
 
@@ -54,7 +53,7 @@ def write_tokens(documents: DataFrame, folder: str, encoder: Encoder, shard_toke
     if filesystem.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds a corpus")
     filesystem.make_folder(spark, f"{folder}/shards")
-    shards_uri = task_uri(spark, f"{folder}/shards")
+    shards_uri = filesystem.task_uri(spark, f"{folder}/shards")
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, (doc_ids, ids, sizes) in enumerate(_fill_shards(batches, encoder, shard_tokens)):
@@ -136,7 +135,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     Columns: ``doc_id``, ``start`` (the tokens before it in the corpus), ``n_tokens``, and ``ids``, its
     tokens as little-endian unsigned 32-bit integers.
     """
-    shards_uri = task_uri(spark, f"{folder}/shards")
+    shards_uri = filesystem.task_uri(spark, f"{folder}/shards")
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

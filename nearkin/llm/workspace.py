@@ -1,4 +1,4 @@
-"""Shared disk space for the operators' intermediate tables and files."""
+"""Disk space for operators whose intermediate data is far larger than their result."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearkin import filesystem
 from nearkin.plans.scratch import materialize, scratch_folder, scratch_scope
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -28,9 +27,3 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
             yield lambda rows: materialize(rows, result_folder)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-
-
-def task_uri(spark: SparkSession, path: str) -> str:
-    """A path as Spark understands it, spelled out as a URI for tasks that open it with ``pyarrow.fs``."""
-    system, location = filesystem.locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
