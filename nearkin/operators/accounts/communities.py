@@ -6,28 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.operators.accounts.contacts import Contacts
-from nearkin.operators.graphs.communities import bounded_communities, with_communities
-from nearkin.operators.graphs.network import EDGE
-from nearkin.plans.frames import as_side, both_ways, shuffle_partitions
+from nearkin.operators.graphs.communities import bounded_communities
+from nearkin.operators.graphs.network import EDGE, POOL_EDGE, Pools
+from nearkin.operators.graphs.weighted import WeightedGraph
+from nearkin.plans.frames import both_ways
 from nearkin.plans.scratch import materialize
 
 
-def sharing_weights(contacts: Contacts) -> DataFrame:
-    """Edges both ways between accounts, with their number of matches as ``weight``.
-
-    Having sent what a whole crowd sent does not make two accounts close. A pool is therefore a star
-    around one of its accounts, not a clique, and linked pools are joined at their centres. That
-    keeps every account in the network and connected as before.
-    """
-    pairs = contacts.pairs.select(*EDGE)
-    if contacts.pools:
-        centres = materialize(contacts.pools.members.groupBy("pool").agg(F.min("node").alias("centre")))
-        spokes = contacts.pools.members.join(centres, "pool").select("node", "centre")
-        bridges = contacts.pools.links.join(as_side(centres, 1), "pool_1").join(as_side(centres, 2), "pool_2")
-        pairs = pairs.union(spokes).union(bridges.select("centre_1", "centre_2")).where("node_1 <> node_2")
-    edges = both_ways(pairs.groupBy(*EDGE).agg(F.count("*").alias("weight")))
-    # Even ranges keep a node's edges together, so each pass sums most of them before its shuffle.
-    return materialize(edges.repartitionByRange(shuffle_partitions(edges), *EDGE))
+def sharing_graph(contacts: Contacts, group_size: int) -> WeightedGraph:
+    """The graph in which two accounts weigh as much as they have matches, those within crowds included."""
+    edges = both_ways(contacts.pairs.groupBy(*EDGE).agg(F.count("*").alias("weight")))
+    if contacts.pools is None:
+        return WeightedGraph.of(edges, None, group_size)
+    links = materialize(both_ways(contacts.pools.links.select(*POOL_EDGE)).distinct())
+    return WeightedGraph.of(edges, Pools(contacts.pools.members, links), group_size)
 
 
 def account_communities(contacts: Contacts, max_size: int = 50) -> DataFrame:
@@ -36,11 +28,12 @@ def account_communities(contacts: Contacts, max_size: int = 50) -> DataFrame:
     A community is named after its smallest account. ``attachment`` is the share of the account's
     matches that stay inside it, and ``cohesion`` the same share for the community as a whole.
     """
-    edges = sharing_weights(contacts)
+    graph = sharing_graph(contacts, max_size)
+    nodes = bounded_communities(graph, max_size)
     accounts = materialize(
-        with_communities(edges, bounded_communities(edges, max_size))
-        .groupBy(F.col("node_1").alias("account_id"), F.col("community_1").alias("community"))
-        .agg(F.sum("weight").alias("n_matches"), F.expr("sum(if(community_1 = community_2, weight, 0)) AS n_inside"))
+        nodes.join(graph.weights_inside(nodes), "node", "left").selectExpr(
+            "node AS account_id", "community", "strength AS n_matches", "coalesce(inside, 0) AS n_inside"
+        )
     )
     communities = accounts.groupBy("community").agg(
         F.min("account_id").alias("community_id"),

@@ -16,42 +16,45 @@ from pyspark.sql import functions as F
 
 from nearkin.functions.hashes import hashed_fraction
 from nearkin.operators.graphs.components import connected_components
-from nearkin.operators.graphs.network import EDGE
+from nearkin.operators.graphs.weighted import WeightedGraph, with_communities
 from nearkin.plans.frames import as_side
 from nearkin.plans.scratch import materialize
 
 # Share of nodes that may move in one pass. If all did, two neighbours could swap places for ever.
 MOVING_SHARE = 0.75
+# Pooled weight is looked up for this many options of a node or community, so that a hub does not cost
+# its pools times its neighbours. Its other options compete with their listed weight.
+WEIGHED_OPTIONS = 16
 
 
-def bounded_communities(edges: DataFrame, max_size: int, move_passes: int = 5, merge_passes: int = 2) -> DataFrame:
-    """A stored table that puts each ``node`` in a connected ``community`` of at most ``max_size`` nodes.
-
-    Args:
-        edges: A stored table that holds each edge both ways, with a whole-number ``weight``.
-    """
-    strengths = edges.groupBy(F.col("node_1").alias("node")).agg(F.sum("weight").alias("strength"))
-    nodes = materialize(strengths.selectExpr("*", "1L AS size", "xxhash64(node) AS community"))
+def bounded_communities(graph: WeightedGraph, max_size: int, move_passes: int = 5, merge_passes: int = 2) -> DataFrame:
+    """A stored table of each ``node`` with its ``strength`` and a connected ``community`` of at most ``max_size``."""
+    nodes = materialize(graph.strengths().selectExpr("*", "1L AS size", "xxhash64(node) AS community"))
     total_strength = nodes.agg(F.sum("strength")).first()[0] or 1
     for seed in range(move_passes):
-        nodes = _admit(nodes, _best_moves(edges, nodes, total_strength, max_size, seed), "node", max_size)
-    nodes = _split_into_pieces(edges, nodes)
+        nodes = _admit(nodes, _best_moves(graph, nodes, total_strength, max_size, seed), "node", max_size)
+    nodes = _split_into_pieces(graph, nodes)
     for _ in range(merge_passes):
-        nodes = _admit(nodes, _best_merges(edges, nodes, total_strength, max_size), "community", max_size)
-    return nodes.select("node", "community")
+        nodes = _admit(nodes, _best_merges(graph, nodes, total_strength, max_size), "community", max_size)
+    return nodes.drop("size")
 
 
-def with_communities(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add ``community_1`` and ``community_2`` to each edge."""
-    labels = nodes.select("node", "community")
-    return edges.join(as_side(labels, 1), "node_1").join(as_side(labels, 2), "node_2")
+def _with_pooled_weight(options: DataFrame, source: str, graph: WeightedGraph, nodes: DataFrame) -> DataFrame:
+    """Add to the listed ``weight`` between each ``source`` and ``target`` what the pools give."""
+    if not graph.pools:
+        return options
+    options = materialize(options)
+    promise = Window.partitionBy(source).orderBy(F.expr("target <> community"), F.desc("weight"), "target")
+    weighed = options.withColumn("place", F.row_number().over(promise)).where(F.col("place") <= WEIGHED_OPTIONS)
+    pooled = graph.pooled_weights(weighed, source, nodes).withColumnRenamed("weight", "pooled")
+    return options.join(pooled, [source, "target"], "left").withColumn("weight", F.expr("weight + coalesce(pooled, 0)"))
 
 
 def _totals(nodes: DataFrame) -> DataFrame:
     return nodes.groupBy("community").agg(F.sum("strength").alias("strength"), F.sum("size").alias("size"))
 
 
-def _best_moves(edges: DataFrame, nodes: DataFrame, total_strength: int, max_size: int, seed: int) -> DataFrame:
+def _best_moves(graph: WeightedGraph, nodes: DataFrame, total_strength: int, max_size: int, seed: int) -> DataFrame:
     """Each node whose turn it is and that would gain modularity by moving, with its best ``target`` that has room."""
     targets = _totals(nodes).toDF("target", "target_strength", "target_size")
     neighbours = nodes.selectExpr("node AS node_2", "community AS target").join(targets, "target")
@@ -59,13 +62,17 @@ def _best_moves(edges: DataFrame, nodes: DataFrame, total_strength: int, max_siz
     others_strength = F.col("target_strength") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") / total_strength * others_strength
     option = F.struct(gain.alias("merit"), stays.alias("stays"), "target", "target_size", "size")
-    return (
-        edges.where(hashed_fraction(F.lit(seed), "node_1") < MOVING_SHARE)
+    options = (
+        graph.edges.where(hashed_fraction(F.lit(seed), "node_1") < MOVING_SHARE)
         .join(neighbours, "node_2")
         .groupBy(F.col("node_1").alias("node"), *targets.columns)
         .agg(F.sum("weight").alias("weight"))
         .join(nodes, "node")
-        .where((gain > 0) & (stays | (F.col("target_size") < max_size)))
+        .where(stays | (F.col("target_size") < max_size))
+    )
+    return (
+        _with_pooled_weight(options, "node", graph, nodes)
+        .where(gain > 0)
         .groupBy("node")
         .agg(F.max(option).alias("best"))
         .select("node", "best.*")
@@ -73,13 +80,12 @@ def _best_moves(edges: DataFrame, nodes: DataFrame, total_strength: int, max_siz
     )
 
 
-def _split_into_pieces(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    inside = with_communities(edges.where("node_1 < node_2"), nodes).where("community_1 = community_2")
-    pieces = connected_components(inside.select(*EDGE).union(nodes.selectExpr("node AS node_1", "node AS node_2")))
+def _split_into_pieces(graph: WeightedGraph, nodes: DataFrame) -> DataFrame:
+    pieces = connected_components(graph.spanning_edges(nodes).union(nodes.select("node", "node")))
     return materialize(nodes.join(pieces, "node").withColumn("community", F.xxhash64("component")).drop("component"))
 
 
-def _best_merges(edges: DataFrame, nodes: DataFrame, total_strength: int, max_size: int) -> DataFrame:
+def _best_merges(graph: WeightedGraph, nodes: DataFrame, total_strength: int, max_size: int) -> DataFrame:
     """Each community with the stronger ``target`` that it is closest to, if joining that gains modularity.
 
     Closeness is relative to both strengths, so that hubs do not draw in everything. A community
@@ -87,17 +93,21 @@ def _best_merges(edges: DataFrame, nodes: DataFrame, total_strength: int, max_si
     """
     totals = materialize(_totals(nodes))
     merit = F.col("weight") / F.sqrt("strength_1") / F.sqrt("strength_2")
-    option = F.expr("struct(merit, community_2 AS target, size_2 AS target_size, size_1 AS size)")
-    applications = materialize(
-        with_communities(edges, nodes)
+    option = F.expr("struct(merit, target, size_2 AS target_size, size_1 AS size)")
+    options = (
+        with_communities(graph.edges, nodes)
         .groupBy("community_1", "community_2")
         .agg(F.sum("weight").alias("weight"))
         .join(as_side(totals, 1), "community_1")
         .join(as_side(totals, 2), "community_2")
         .where(f"(strength_1, community_1) < (strength_2, community_2) AND size_1 + size_2 <= {max_size}")
+        .withColumnsRenamed({"community_1": "community", "community_2": "target"})
+    )
+    applications = materialize(
+        _with_pooled_weight(options, "community", graph, nodes)
         .where(F.col("weight") > F.col("strength_1") / total_strength * F.col("strength_2"))
         .withColumn("merit", merit)
-        .groupBy(F.col("community_1").alias("community"))
+        .groupBy("community")
         .agg(F.max(option).alias("best"))
         .select("community", "best.*")
     )

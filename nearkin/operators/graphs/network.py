@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearkin.plans.frames import as_side, shuffle_partitions, union_all
+from nearkin.plans.frames import as_side, union_all
 from nearkin.plans.scratch import materialize
-from nearkin.plans.skew import attach
+from nearkin.plans.skew import attach, fan_out
 
 EDGE = ["node_1", "node_2"]
 COHORT_EDGE = ["cohort_1", "cohort_2"]
@@ -44,8 +44,7 @@ class Pools:
         places = materialize(self.members.join(members.where("node = cohort"), "node").select("pool", "cohort", "size"))
         reached = self.links.join(as_side(places, 1), "pool_1").drop("pool_1").distinct()
         edges = (
-            reached.repartition(shuffle_partitions(places), "cohort_1")
-            .join(as_side(places, 2), "pool_2")
+            fan_out(reached, as_side(places, 2), ["pool_2"])
             .where("cohort_1 <> cohort_2 OR size_1 > 1")
             .drop("pool_2", "size_1", "size_2")
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nearkin.operators.graphs.network import COHORT_EDGE, EDGE, Cohorts, Network
 from nearkin.plans.frames import as_side, shuffle_partitions, union_all
 from nearkin.plans.scratch import materialize
-from nearkin.plans.skew import attach
+from nearkin.plans.skew import attach, fan_out
 
 
 def triangle_counts(network: Network) -> DataFrame:
@@ -56,8 +56,7 @@ def _with_one_cohort_side(listed: DataFrame, cohorts: Cohorts) -> DataFrame:
     per_cohort = materialize(listed.where("cohort_2 IS NOT NULL").groupBy("node_1", "cohort_2").count())
     # For a node and its ``n`` listed neighbours in one cohort: its other listed neighbours adjoining each.
     closing = materialize(
-        per_cohort.toDF("node", "cohort_1", "n")
-        .join(cohorts.edges, "cohort_1")
+        fan_out(per_cohort.toDF("node", "cohort_1", "n"), cohorts.edges, ["cohort_1"])
         .join(per_cohort.toDF("node", "cohort_2", "n_2"), ["node", "cohort_2"])
         .groupBy("node", "cohort_1", "n")
         .agg(F.expr("sum(n_2 - int(cohort_1 = cohort_2)) AS n_closing"))
@@ -70,13 +69,10 @@ def _with_one_cohort_side(listed: DataFrame, cohorts: Cohorts) -> DataFrame:
 def _with_two_cohort_sides(listed: DataFrame, cohorts: Cohorts) -> DataFrame:
     """Corner counts of the triangles with a listed base and an apex whose cohort adjoins both of its ends."""
     bases = listed.where("cohort_1 IS NOT NULL AND cohort_2 IS NOT NULL")
-    with_apex = (
-        bases.groupBy(*COHORT_EDGE)
-        .agg(F.count("*").alias("n_bases"))
-        .repartition(shuffle_partitions(bases))
-        .join(cohorts.edges.selectExpr("cohort_1", "cohort_2 AS cohort"), "cohort_1")
-        .join(cohorts.edges.selectExpr("cohort_2", "cohort_1 AS cohort"), ["cohort_2", "cohort"], "left_semi")
-    )
+    counted = bases.groupBy(*COHORT_EDGE).agg(F.count("*").alias("n_bases"))
+    reached = fan_out(counted, cohorts.edges.selectExpr("cohort_1", "cohort_2 AS cohort"), ["cohort_1"])
+    closing = cohorts.edges.selectExpr("cohort_2", "cohort_1 AS cohort")
+    with_apex = reached.join(closing, ["cohort_2", "cohort"], "left_semi")
     per_base = with_apex.join(cohorts.sizes(), "cohort").groupBy(*COHORT_EDGE).agg(F.expr("2 * sum(size) AS twice"))
     per_apex = with_apex.groupBy("cohort").agg(F.sum("n_bases").alias("twice"))
     base_ends = attach(bases, per_base, COHORT_EDGE).selectExpr("node_1 AS node", "twice")

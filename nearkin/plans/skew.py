@@ -11,6 +11,7 @@ from nearkin.plans.frames import as_side, shuffle_partitions, side_columns
 from nearkin.plans.scratch import materialize
 
 SHARD_ROWS = 500
+FAN_OUT_ROWS = 50
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,6 +24,18 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(materialize(facts), list(keys), how)
 
 
+def fan_out(rows: DataFrame, partners: DataFrame, keys: Sequence[str], shard_rows: int = FAN_OUT_ROWS) -> DataFrame:
+    """Join rows to all their partners, where one key's pairs may far outnumber its rows.
+
+    Spark splits a join by the bytes that go in, so it would leave such a key to one task. Here a key with
+    many partners is salted into shards of about ``shard_rows``. The partners are read twice; store them.
+    """
+    shard_counts = _shard_counts(partners.groupBy(*keys).agg(F.count("*").alias("n_copies")), keys, shard_rows)
+    if shard_counts is None:
+        return rows.join(partners, list(keys))
+    return _salted_join(rows, partners, list(keys), shard_counts)
+
+
 def count_copies(rows: DataFrame, keys: Sequence[str], summaries: Mapping[str, Column] | None = None) -> DataFrame:
     """A stored table with one row per key: ``n_copies`` and any further aggregates."""
     aggregates = {"n_copies": F.count("*"), **(summaries or {})}
@@ -71,9 +84,7 @@ class CopyGroups:
         Expanded on both sides, a link within a group yields all ordered pairs of its rows. Large
         groups are salted into shards of about ``shard_rows`` rows that are joined apart.
         """
-        large = self.groups.where(F.col("n_copies") > self.shard_rows)
-        shard_counts = large.select(*self.keys, F.ceil(F.col("n_copies") / self.shard_rows).alias("_shards"))
-        shard_counts = None if large.isEmpty() else materialize(shard_counts)
+        shard_counts = _shard_counts(self.groups, self.keys, self.shard_rows)
         for side in sides:
             rows, keys = as_side(self.rows, side), side_columns(self.keys, side)
             if shard_counts is None:
@@ -83,6 +94,13 @@ class CopyGroups:
         return links
 
 
+def _shard_counts(groups: DataFrame, keys: Sequence[str], shard_rows: int) -> DataFrame | None:
+    """The stored number of ``_shards`` of each key that needs several, or None if no key does."""
+    large = groups.where(F.col("n_copies") > shard_rows)
+    shard_counts = large.select(*keys, F.ceil(F.col("n_copies") / shard_rows).alias("_shards"))
+    return None if large.isEmpty() else materialize(shard_counts)
+
+
 def _salted_join(links: DataFrame, rows: DataFrame, keys: list[str], shard_counts: DataFrame) -> DataFrame:
     """Join on the keys, with each row in one of its key's shards and each link in all of them."""
     n_shards = F.coalesce("_shards", F.lit(1))

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearkin.operators.accounts import copying, groups
-from nearkin.operators.accounts.communities import account_communities
+from nearkin.operators.accounts.communities import account_communities, sharing_graph
 from nearkin.operators.accounts.contacts import Contacts, repeated_contacts
+from nearkin.operators.graphs import network as network_module
 from nearkin.operators.graphs.components import connected_components
 from nearkin.operators.graphs.cores import core_numbers
 from nearkin.queries import inputs
@@ -187,3 +188,51 @@ def test_communities_place_every_account_within_the_size_limit(planted, crowd_si
     assert len({row.account_id for row in found}) == len(found) == 49
     assert all(row.community_size == sizes[row.community_id] for row in found)
     assert max(sizes.values()) == 3
+
+
+def assert_true_communities(found, articles):
+    """Every community is connected by real matches, and both shares are those of the real matches."""
+    matches = [(pair[0], pair[3]) for pair in brute.article_pairs(articles) if pair[0] != pair[3]]
+    home = {row.account_id: row.community_id for row in found}
+    inside = [(one, other) for one, other in matches if home[one] == home[other]]
+    n_matches, n_inside = (Counter(account for match in some for account in match) for some in (matches, inside))
+    assert home.keys() == n_matches.keys()
+    graph = brute.neighbours(inside)
+    for row in found:
+        members = [account for account in home if home[account] == row.community_id]
+        assert len(members) == 1 or len(brute.distances(graph, row.community_id)) == len(members)
+        assert row.attachment == pytest.approx(n_inside[row.account_id] / n_matches[row.account_id])
+        assert row.cohesion == pytest.approx(sum(n_inside[m] for m in members) / sum(n_matches[m] for m in members))
+
+
+@pytest.mark.parametrize("crowd_size", [100, 4, 1])
+def test_communities_rest_on_real_matches_whatever_counts_as_a_crowd(spark, crowd_size):
+    found = account_communities(Contacts(article_frame(spark, ARTICLES), crowd_size=crowd_size), max_size=12).collect()
+    assert_true_communities(found, ARTICLES)
+    assert sum(row.community_size > 1 for row in found) > 0.8 * len(found)
+
+
+def test_a_crowd_forms_full_communities_without_listing_its_edges(spark):
+    crowd = [(f"sender{number:03}", 1, DAY) for number in range(101)]
+    # Each of these matches the crowd, and no two of them match each other.
+    fringe = [(f"fringe{number:02}", 1 | 7 << 3 * number + 1, DAY) for number in range(12)]
+    contacts = Contacts(article_frame(spark, crowd + fringe))
+    found = account_communities(contacts).collect()
+    assert_true_communities(found, crowd + fringe)
+    assert min(row.community_size for row in found) > 10
+    assert sharing_graph(contacts, 50).edges.count() < 10 * len(found)
+
+
+def test_the_pairs_of_a_pool_of_many_cohorts_are_made_by_all_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shares, join = [], network_module.fan_out
+
+    def watched(*arguments):
+        shares.extend(row["count"] for row in join(*arguments).groupBy(F.spark_partition_id()).count().collect())
+        return join(*arguments)
+
+    monkeypatch.setattr(network_module, "fan_out", watched)
+    members = spark.range(2000).selectExpr("id AS node", "explode(array(-1L, id)) AS pool", "1L AS weight")
+    cohorts = network_module.Pools(members, frame(spark, [(-1, -1)], "pool_1 long, pool_2 long")).as_cohorts()
+    assert cohorts.edges.count() == 2000 * 1999
+    assert len(shares) > 6 and max(shares) < 0.3 * sum(shares)
