@@ -78,7 +78,7 @@ def candidate_counts(articles: DataFrame, run_day: date | str, rules: ArticleRul
     entries = signed.withColumn("bits", F.expr("simhash & mask"))
     sizes = entries.groupBy("mask", "bits").agg(F.count_if("fresh").alias("n_fresh"), F.count("*").alias("n_all"))
     return (
-        attach(entries.where("fresh"), sizes.where("n_fresh > 0 AND n_all > 1"), ["mask", "bits"])
+        attach(entries.where("fresh"), sizes.where("n_fresh > 0"), ["mask", "bits"])
         .groupBy(*ARTICLE)
         .agg(F.expr("sum(sign * (n_fresh - 1)) AS n_run_day"), F.expr("sum(sign * (n_all - n_fresh)) AS n_history"))
     )
@@ -106,7 +106,7 @@ def hot_bucket_yield(
 ) -> DataFrame:
     """The buckets with the most pairs for a run to compare, and how many of those pairs match."""
     groups = _run_groups(articles, run_day, rules)
-    costliest = (
+    costliest = materialize(
         _bucket_sizes(groups, rules)
         .withColumn("n_compared", _run_comparisons())
         .selectExpr(*BUCKET, "n_run_day", "bucket_size - n_run_day AS n_history", "n_compared")
@@ -114,9 +114,11 @@ def hot_bucket_yield(
         .orderBy(F.desc("n_compared"), *BUCKET)
         .limit(top)
     )
+    # A pair that meets in one of these buckets has both of its groups there, so no other group is matched.
+    involved = band_entries(groups, rules).join(costliest, BUCKET, "left_semi").select(*groups.columns).distinct()
     met_in = F.array_intersect(band_values("simhash_1", rules.bands), band_values("simhash_2", rules.bands))
     matches = (
-        link_fresh_groups(groups, rules, any_lag=True)
+        link_fresh_groups(materialize(involved), rules, any_lag=True)
         .select(F.inline(met_in), pairs_per_link().alias("n_pairs"))
         .groupBy(*BUCKET)
         .agg(F.sum("n_pairs").alias("n_matches"))

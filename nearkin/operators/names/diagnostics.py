@@ -82,8 +82,8 @@ def members_by_length(members: DataFrame) -> DataFrame:
 
 
 def candidate_counts(members: DataFrame, rules: NameRules = NAME_RULES) -> DataFrame:
-    """For each member that gets compared, the number of others it is a candidate with."""
-    compared = with_block_size(members, rules).where("compared AND block_size > 1")
+    """For each member below the cap, the number of others it is a candidate with; 0 if it is alone."""
+    compared = with_block_size(members, rules).where("compared")
     return compared.select(*MEMBER, (F.col("block_size") - 1).alias("n_candidates"))
 
 

@@ -67,6 +67,18 @@ SIMHASH_FINGERPRINTS = f"""
 
 NEAR_DUPLICATE_POSTS = f"WITH {POST_PAIRS} FROM post_pairs"
 
+REWRITTEN_POST_PAIRS = f"""
+    WITH {POST_PAIRS},
+    compared AS (
+        SELECT a.post_id AS post_id_1, b.post_id AS post_id_2, a.account_id AS account_id_1,
+               b.account_id AS account_id_2, len(list_intersect(a.words, b.words))::INT AS n_shared,
+               n_shared / (len(a.words) + len(b.words) - n_shared) AS overlap,
+               bit_count(xor(a.simhash, b.simhash))::INT AS distance
+        FROM fingerprinted a, fingerprinted b
+        WHERE a.dt - b.dt BETWEEN 0 AND 6 AND (a.sent_at, a.post_id) > (b.sent_at, b.post_id)
+          AND a.account_id NOT IN ('', b.account_id) AND b.account_id <> '')
+    FROM compared ANTI JOIN post_pairs USING (post_id_1, post_id_2) WHERE overlap >= 3 / 5"""
+
 POST_PAIR_TEXT_CHECK = f"""
     WITH {POST_PAIRS}
     SELECT post_id_1, post_id_2, distance, len(list_intersect(a.words, b.words))::INT AS n_shared,
@@ -135,7 +147,8 @@ BAND_CANDIDATES = f"""
     SELECT account_id, simhash, dt,
            count(*) FILTER (other_dt = dt) AS n_run_day, count(*) FILTER (other_dt < dt) AS n_history
     FROM (SELECT account_id_1 AS account_id, simhash_1 AS simhash, dt_1 AS dt, dt_2 AS other_dt FROM candidates
-          UNION ALL SELECT account_id_2, simhash_2, dt_2, dt_1 FROM candidates)
+          UNION ALL SELECT account_id_2, simhash_2, dt_2, dt_1 FROM candidates
+          UNION ALL SELECT account_id, simhash, dt, NULL FROM articles)
     WHERE dt = {RUN_DAY} GROUP BY account_id, simhash, dt"""
 
 BAND_CANDIDATE_PROFILE = f"""

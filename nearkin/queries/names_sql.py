@@ -99,7 +99,8 @@ MEMBERS_BY_LENGTH = f"""
 
 NAME_CANDIDATES = f"""
     WITH {MEMBERS}, {GUARDED_CANDIDATES}
-    SELECT block_key, account_id, name, count(*) AS n_candidates FROM guarded WHERE outcome <> 'itself' GROUP BY ALL"""
+    SELECT block_key, account_id, name, count(*) FILTER (outcome <> 'itself') AS n_candidates
+    FROM guarded GROUP BY ALL"""
 
 NAME_PAIR_GUARDS = f"""
     WITH {MEMBERS}, {GUARDED_CANDIDATES}

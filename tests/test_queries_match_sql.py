@@ -29,7 +29,8 @@ def tables(request, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(request, spark, tables):
     """The selected queries, started side by side because each leaves most cores idle."""
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    own = (item for item in request.session.items if item.module is request.module and "results" in item.fixturenames)
+    selected = [item.callspec.params["name"] for item in own]
 
     def run(name):
         return QUERIES[name](spark, tables).toArrow()
@@ -61,3 +62,10 @@ def test_query_returns_the_rows_of_its_sql(name, results, database):
             assert column.drop_null().to_pylist() == pytest.approx(wanted.drop_null().to_pylist(), rel=1e-9), field.name
         else:
             assert column.to_pylist() == wanted.to_pylist(), field.name
+
+
+def test_members_and_articles_without_candidates_are_listed_with_none(spark, tmp_path):
+    rows = {"accounts": [("a", "lonely name")], "fingerprints": [("a", "7", "20240302", None)]}
+    tables = write_tables(tmp_path, rows)
+    assert QUERIES["name_candidates"](spark, tables).collect() == [("lon", "a", "lonelyname", 0)]
+    assert QUERIES["band_candidates"](spark, tables).drop("dt").collect() == [("a", 7, 0, 0)]
