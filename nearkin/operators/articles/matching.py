@@ -8,6 +8,7 @@ million times is expanded into pairs only by a caller who asks for the pairs the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from datetime import date
 
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.functions.days import day_literal, window_days
+from nearkin.functions.hashes import HASH_BITS
 from nearkin.operators.articles.fingerprints import ARTICLE
 from nearkin.operators.joins.hamming import HASH_LIMITS, hamming_join
 from nearkin.plans.buckets import BucketLimits, Lag
@@ -28,9 +30,11 @@ ARTICLE_PAIR_SCHEMA = (
     "account_id_1 string, simhash_1 bigint, dt_1 date, account_id_2 string, simhash_2 bigint, dt_2 date, distance int"
 )
 
-# History is matched in periods of this many lookbacks. Work then grows with its length, not the
-# square of it, and only the last lookback of a period is repeated in the next.
+# History is matched in periods of at most this many lookbacks. Work then grows with its length, not
+# the square of it, and only the last lookback of a period is repeated in the next.
 LOOKBACKS_PER_PERIOD = 8
+# Shuffling and sorting one more row costs about as much as this many comparisons.
+COMPARISONS_PER_ROW = 20
 
 
 def group_articles(articles: DataFrame, summaries: Mapping[str, Column] | None = None) -> CopyGroups:
@@ -38,8 +42,20 @@ def group_articles(articles: DataFrame, summaries: Mapping[str, Column] | None =
     return CopyGroups(articles, GROUP, summaries)
 
 
-def _period(rules: ArticleRules, days_later: int = 0) -> Column:
-    return F.expr(f"floor((unix_date(dt) + {days_later}) / {LOOKBACKS_PER_PERIOD * rules.lookback_days + 1})")
+def _period(length: int, days_later: int = 0) -> Column:
+    return F.expr(f"floor((unix_date(dt) + {days_later}) / {length})")
+
+
+def period_length(groups: DataFrame, rules: ArticleRules) -> int:
+    """The days per period at which repeated rows and comparisons beyond the lookback cost least together.
+
+    With a lookback of b, a period of p days repeats a share b / p of the rows, and a bucket that gets d
+    groups a day compares (d (p + b))^2 pairs in it. So the fuller the buckets, the shorter the period.
+    """
+    busy_day = groups.groupBy("dt").count().selectExpr("sum(pow(count, 2)) / sum(count)").first()[0] or 1
+    density, lookback = busy_day / 2 ** (HASH_BITS / rules.bands), rules.lookback_days
+    best = math.sqrt(lookback**2 + lookback * COMPARISONS_PER_ROW / density)
+    return min(round(best), LOOKBACKS_PER_PERIOD * lookback) + 1
 
 
 def link_groups(
@@ -51,9 +67,10 @@ def link_groups(
     several articles also has a link ``within`` itself.
     """
     groups = groups.select(*GROUP, "n_copies")
-    placed = groups.withColumn("period", F.explode(F.sequence(_period(rules), _period(rules, rules.lookback_days))))
+    length = period_length(groups, rules) if rules.lookback_days else 1
+    placed = groups.withColumn("period", F.explode(F.sequence(_period(length), _period(length, rules.lookback_days))))
     # Two groups that are both repeated in the next period have met already in their own.
-    placed = placed.withColumn("at_home", F.col("period") == _period(rules))
+    placed = placed.withColumn("at_home", F.col("period") == _period(length))
     between = hamming_join(
         placed,
         placed,
@@ -78,8 +95,9 @@ def link_fresh_groups(
     groups = groups.select(*GROUP, "fresh", "n_copies")
     left, right, scope, lag = groups.where("fresh"), groups, [], None
     if not any_lag:
-        reach = F.sequence(_period(rules, -rules.lookback_days), _period(rules, rules.lookback_days))
-        left, right = left.withColumn("period", F.explode(reach)), right.withColumn("period", _period(rules))
+        length = LOOKBACKS_PER_PERIOD * rules.lookback_days + 1
+        reach = F.sequence(_period(length, -rules.lookback_days), _period(length, rules.lookback_days))
+        left, right = left.withColumn("period", F.explode(reach)), right.withColumn("period", _period(length))
         scope, lag = ["period"], Lag("dt", range(-rules.lookback_days, rules.lookback_days + 1))
     between = hamming_join(
         left,

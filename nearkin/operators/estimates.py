@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearkin.functions.hashes import hashed_fraction
-from nearkin.operators.articles.fingerprints import band_entries
-from nearkin.operators.articles.matching import GROUP, link_fresh_groups, links_both_ways
+from nearkin.operators.articles.fingerprints import ARTICLE, band_entries
+from nearkin.operators.articles.matching import GROUP, link_groups, links_both_ways
 from nearkin.operators.names.members import block_sizes, clean_accounts
 from nearkin.plans.frames import zero_filled
 from nearkin.plans.scratch import materialize
-from nearkin.plans.skew import count_copies, pairs_per_link
+from nearkin.plans.skew import count_copies
 from nearkin.rules import ARTICLE_RULES, NAME_RULES, ArticleRules, NameRules
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 # A frequent-items sketch errs by at most this many times the rows per tracked item.
 TOP_K_ERROR_FACTOR = 3.5
-PILOT_ARTICLES = 50_000
+PILOT_ARTICLES = 400_000
 # A sample must be dense enough to hit, this many times, any cluster of near copies whose pairs
 # would exceed the error allowed. Its own variance estimate can then be trusted.
 HITS_PER_CLUSTER = 5
@@ -102,47 +102,40 @@ def pair_volume(
 ) -> DataFrame:
     """Estimate how many pairs a backfill would write with each lookback.
 
-    Only a sample of the copy groups looks for its matches. A group's chance grows with its size,
-    so much-copied articles are always in. If the pilot sample's standard error is above
-    ``relative_error``, the rate is raised, up to counting exactly. The sample is chosen by hash,
-    so the same input gives the same estimates.
+    Only a sample of the articles is shuffled and matched, with itself; the rows may hold an article
+    several times. If the pilot sample's standard error is above ``relative_error``, the rate is raised,
+    up to counting exactly. The sample is chosen by hash, so the same input gives the same estimates.
     """
-    groups = count_copies(articles, GROUP)
-    rate = min(1.0, pilot_articles / (groups.agg(F.sum("n_copies")).first()[0] or 1))
+    rate = min(1.0, pilot_articles / (articles.count() or 1))
     while True:
-        estimates = materialize(_sampled_volume(groups, rules, lookbacks, rate))
-        needed = max(_rate_needed(rate, row.est_pairs, row.variance, relative_error) for row in estimates.collect())
+        estimates = materialize(_sampled_volume(articles, rules, lookbacks, rate))
+        needed = max(_rate_needed(row.est_pairs, row.est_forks, relative_error) for row in estimates.collect())
         if rate >= needed:
-            return estimates.drop("variance")
-        rate = min(1.0, max(needed, 2 * rate))
+            return estimates.drop("est_forks")
+        rate = min(1.0, 1.5 * needed)
 
 
-def _rate_needed(rate: float, estimate: int, variance: float, relative_error: float) -> float:
-    """The rate at which the error would be as allowed, given that variance goes with ``1 / rate - 1``."""
-    allowed = relative_error * max(estimate, 1)
-    precise = variance / (variance + allowed**2 * (1 / rate - 1)) if variance else 0.0
+def _rate_needed(pairs: int, forks: float, relative_error: float) -> float:
+    """The rate r at which the variance, ``pairs (1 / r^2 - 1) + forks (1 / r - 1)``, is as allowed."""
+    allowed = relative_error * max(pairs, 1)
+    limit = allowed**2 + pairs + forks
+    precise = (forks + math.sqrt(forks**2 + 4 * pairs * limit)) / (2 * limit)
     return min(1.0, max(precise, HITS_PER_CLUSTER / math.sqrt(2 * allowed)))
 
 
-def _sampled_volume(groups: DataFrame, rules: ArticleRules, lookbacks: Sequence[int], rate: float) -> DataFrame:
-    """The Horvitz-Thompson estimate and its variance, with each side of a link answering for half of it.
-
-    The terms are summed as decimals, so that the order of the rows cannot change the result.
-    """
-    sampled = groups.withColumn("fresh", hashed_fraction(*GROUP) < rate * F.col("n_copies"))
-    links = link_fresh_groups(sampled, rules.with_lookback(max(lookbacks)))
-    chance = F.least(F.lit(1.0), rate * F.col("n_copies_1"))
-    share = F.sum(pairs_per_link() * F.when(F.col("within"), 2).otherwise(1)) / (2 * chance)
+def _sampled_volume(articles: DataFrame, rules: ArticleRules, lookbacks: Sequence[int], rate: float) -> DataFrame:
+    """The estimated pairs and *forks*, two pairs of one article, from those that lie wholly in a sample."""
+    groups = count_copies(articles.select(*ARTICLE).where(hashed_fraction(*ARTICLE) < rate).distinct(), GROUP)
     estimates = (
-        links_both_ways(links)
+        links_both_ways(link_groups(groups, rules.with_lookback(max(lookbacks))))
         .withColumn("lookback_days", F.explode(F.lit(list(lookbacks))))
-        .where("fresh_1 AND abs(datediff(dt_1, dt_2)) <= lookback_days")
+        .where("abs(datediff(dt_1, dt_2)) <= lookback_days")
         .groupBy("lookback_days", "simhash_1", "dt_1", "n_copies_1")
-        .agg(share.alias("share"), ((1 - chance) * share**2).alias("variance"))
+        .agg(F.expr("cast(sum(n_copies_2 - int(within)) AS decimal(13, 0)) AS partners"))
         .groupBy("lookback_days")
         .agg(
-            F.expr("bigint(sum(cast(share AS decimal(28, 1)))) AS est_pairs"),
-            F.expr("double(sum(cast(variance AS decimal(38, 0)))) AS variance"),
+            (F.expr("double(sum(n_copies_1 * partners))") / (2 * rate**2)).cast("bigint").alias("est_pairs"),
+            (F.expr("double(sum(n_copies_1 * partners * (partners - 1)))") / rate**3).alias("est_forks"),
         )
     )
     return zero_filled(estimates, lookback_days=lookbacks)

@@ -98,8 +98,8 @@ def bucket_join(sides: Sides, scheme: BucketScheme, limits: BucketLimits, lag: L
     """
     found = []
     for level in range(limits.max_splits + 1):
+        crowds = _crowded_buckets(sides, scheme, level, limits)
         sides = scheme.split(sides, level).map(lambda rows: rows.drop("_profile"))
-        crowds = _crowded_buckets(sides, limits, scheme.profile(), may_split=level < limits.max_splits)
         calm, to_tile, to_split = (sides, None, None) if crowds is None else _set_apart(sides, crowds)
         found.append(scheme.verify(_meet(calm.map(_spread) if level else calm), level))
         if to_tile:
@@ -121,18 +121,21 @@ def _spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), "bucket")
 
 
-def _crowded_buckets(sides: Sides, limits: BucketLimits, profile: Column, may_split: bool) -> DataFrame | None:
-    """The crowded buckets with their treatment, or None if they are not worth any."""
+def _crowded_buckets(sides: Sides, scheme: BucketScheme, level: int, limits: BucketLimits) -> DataFrame | None:
+    """The crowded buckets of a level with their treatment, or None if they are not worth any.
+
+    Rows are sampled before they are filed, so only the sample's entries are built.
+    """
     narrow_side = min(limits.left_rows, limits.right_rows)
     fraction = min(1.0, SAMPLED_ROWS_PER_TILE / narrow_side)
-    left, right = sides.map(lambda rows: rows.sample(fraction, SAMPLE_SEED))
+    left, right = scheme.split(sides.map(lambda rows: rows.sample(fraction, SAMPLE_SEED)), level)
     sample = right.withColumns({"_is_left": F.lit(left is right), "_is_right": F.lit(True)})
     if left is not right:
         sample = union_all([sample, left.select("bucket", F.lit(True).alias("_is_left"))])
     sizes = sample.groupBy("bucket").agg(
         F.greatest(F.count_if("_is_left") / fraction, F.lit(1.0)).alias("n_left"),
         F.greatest(F.count_if("_is_right") / fraction, F.lit(1.0)).alias("n_right"),
-        profile.alias("_profile"),
+        scheme.profile().alias("_profile"),
     )
     crowds = sizes.where(f"n_left * n_right > {limits.left_rows * limits.right_rows}")
     if crowds.selectExpr("coalesce(sum(n_left * n_right), 0)").first()[0] <= limits.tolerated_pairs:
@@ -145,7 +148,7 @@ def _crowded_buckets(sides: Sides, limits: BucketLimits, profile: Column, may_sp
             "bucket",
             _tile_count(F.col("n_left"), limits.left_rows, grid).alias("_left_tiles"),
             _tile_count(F.col("n_right"), limits.right_rows, grid).alias("_right_tiles"),
-            (worth_splitting & may_split).alias("_split"),
+            (worth_splitting & (level < limits.max_splits)).alias("_split"),
             "_profile",
         )
     )
