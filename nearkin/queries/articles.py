@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from nearkin.functions.hashes import shared_bands
 from nearkin.operators import estimates
-from nearkin.operators.articles import diagnostics, fingerprints, matching, posts, provenance, screening
+from nearkin.operators.articles import diagnostics, fingerprints, matching, posts, provenance, rewrites, screening
 from nearkin.plans.buckets import BucketLimits
 from nearkin.queries import inputs
 from nearkin.queries.inputs import RUN_DAY
@@ -75,6 +75,11 @@ def near_duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.match_posts(read_posts(spark, data_dir))
 
 
+def rewritten_post_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that keep three fifths of a recent post's words although their fingerprints do not match."""
+    return rewrites.rewritten_pairs(read_posts(spark, data_dir))
+
+
 def post_pair_text_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of near-duplicate posts, checked against their actual words."""
     texts = read_posts(spark, data_dir)
@@ -169,4 +174,4 @@ def approx_group_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_pair_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated output of a backfill with a lookback of 0, 6, 13 and 29 days."""
-    return estimates.pair_volume(inputs.articles(spark, data_dir))
+    return estimates.pair_volume(fingerprints.valid_deliveries(read_table(spark, data_dir, "fingerprints")))
