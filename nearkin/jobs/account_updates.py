@@ -15,7 +15,7 @@ from nearkin.operators.names.members import MEMBER, clean_accounts
 from nearkin.plans.frames import union_all
 from nearkin.plans.scratch import materialize
 from nearkin.rules import NAME_RULES, NameRules
-from nearkin.sources.store import Store
+from nearkin.sources.store import Changes, Store
 from nearkin.sources.tables import Table, partition_values
 
 ACCOUNTS = Table(
@@ -31,14 +31,19 @@ NAME_PAIRS = Table(
 )
 
 
-def store_accounts(store: Store, dump: DataFrame) -> None:
-    """Make a dump of ``account_id`` and ``nickname`` the stored account table."""
+def dump_rows(store: Store, dump: DataFrame) -> DataFrame:
+    """A dump of ``account_id`` and ``nickname`` as rows of the account table."""
     rows = with_trimmed_ids(dump).select("account_id", "nickname").distinct()
     rows = rows.selectExpr(
         "*", "false AS closed", "bigint(NULL) AS change_id", "timestamp(NULL) AS changed_at", "true AS in_dump"
     )
+    return rows.withColumn("shard", store.shard_of("account_id"))
+
+
+def store_accounts(store: Store, dump: DataFrame) -> None:
+    """Make a dump the stored account table."""
     with store.commit() as changes:
-        changes.replace(ACCOUNTS, rows.withColumn("shard", store.shard_of("account_id")), store.partitions(ACCOUNTS))
+        changes.replace(ACCOUNTS, dump_rows(store, dump), store.partitions(ACCOUNTS))
 
 
 def open_accounts(store: Store) -> DataFrame:
@@ -69,38 +74,50 @@ def _newer_rows(store: Store, feed: DataFrame) -> DataFrame:
 
 def store_name_pairs(store: Store, rules: NameRules = NAME_RULES) -> None:
     """Compute and store the look-alike pairs of all stored accounts."""
-    pairs = _sharded_pairs(store, clean_accounts(open_accounts(store), rules), rules)
+    pairs = sharded_pairs(store, clean_accounts(open_accounts(store), rules), rules)
     with store.commit() as changes:
         changes.replace(NAME_PAIRS, pairs, store.partitions(NAME_PAIRS))
 
 
-def refresh_name_pairs(store: Store, feed: DataFrame, rules: NameRules = NAME_RULES) -> DataFrame:
-    """Merge a batch of the feed into the stored accounts and their pairs, in one commit.
+class PairRefresh:
+    """What a batch of the feed changes in the stored accounts and their pairs.
 
     Only blocks that a changed account leaves or enters are compared again. They are compared in
-    full, since crossing the cap adds or removes the pairs of unchanged members too. Returns the
-    pairs whose ``change`` is ``added`` or ``removed``.
+    full, since crossing the cap adds or removes the pairs of unchanged members too.
+
+    Attributes:
+        updates: The new rows of the changed accounts.
+        difference: The pairs whose ``change`` is ``added`` or ``removed``.
     """
-    updates = materialize(_newer_rows(store, feed))
-    before = store.read(ACCOUNTS).where("NOT closed")
-    entering, leaving = updates.where("NOT closed"), before.join(updates, "account_id", "left_semi")
-    after = before.join(updates, "account_id", "left_anti").unionByName(entering)
-
-    blocks = clean_accounts(entering.unionByName(leaving), rules).select("block_key").distinct()
-    blocks = materialize(blocks.withColumn("shard", store.shard_of("block_key")))
-    members = materialize(clean_accounts(after, rules).select(*MEMBER).join(blocks, "block_key", "left_semi"))
-    old_pairs = store.read(NAME_PAIRS, partition_values(blocks, "shard")).join(blocks, "block_key", "left_semi")
-    difference = materialize(_difference(old_pairs, _sharded_pairs(store, members, rules)))
-
-    shards = partition_values(difference, "shard")
-    kept = store.read(NAME_PAIRS, shards).join(difference, NAME_PAIRS.columns, "left_anti")
+
+    def __init__(self, store: Store, feed: DataFrame, rules: NameRules = NAME_RULES) -> None:
+        self.updates = materialize(_newer_rows(store, feed))
+        before = store.read(ACCOUNTS).where("NOT closed")
+        entering, leaving = self.updates.where("NOT closed"), before.join(self.updates, "account_id", "left_semi")
+        after = before.join(self.updates, "account_id", "left_anti").unionByName(entering)
+
+        blocks = clean_accounts(entering.unionByName(leaving), rules).select("block_key").distinct()
+        blocks = materialize(blocks.withColumn("shard", store.shard_of("block_key")))
+        members = materialize(clean_accounts(after, rules).select(*MEMBER).join(blocks, "block_key", "left_semi"))
+        old_pairs = store.read(NAME_PAIRS, partition_values(blocks, "shard")).join(blocks, "block_key", "left_semi")
+        self.difference = materialize(_difference(old_pairs, sharded_pairs(store, members, rules)))
+
+    def apply(self, changes: Changes) -> None:
+        """Write the changed accounts and pairs, and no others."""
+        changes.upsert(ACCOUNTS, self.updates, ["account_id"])
+        changes.upsert(NAME_PAIRS, self.difference, NAME_PAIRS.columns, removed=F.col("change") == "removed")
+
+
+def refresh_name_pairs(store: Store, feed: DataFrame, rules: NameRules = NAME_RULES) -> DataFrame:
+    """Merge a batch of the feed into the stored accounts and their pairs, and return the pairs that changed."""
+    refresh = PairRefresh(store, feed, rules)
     with store.commit() as changes:
-        changes.upsert(ACCOUNTS, updates, ["account_id"])
-        changes.replace(NAME_PAIRS, union_all([kept, difference.where("change = 'added'")]), shards)
-    return difference.drop("shard")
+        refresh.apply(changes)
+    return refresh.difference.drop("shard")
 
 
-def _sharded_pairs(store: Store, cleaned_accounts: DataFrame, rules: NameRules) -> DataFrame:
+def sharded_pairs(store: Store, cleaned_accounts: DataFrame, rules: NameRules) -> DataFrame:
+    """The look-alike pairs of cleaned accounts, as rows of the pair table."""
     members = materialize(cleaned_accounts.select(*MEMBER).distinct())
     return similar_names(members, rules).withColumn("shard", store.shard_of("block_key"))
 

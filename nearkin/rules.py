@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import json
+from dataclasses import asdict, dataclass, replace
 
 # Default names that the platform hands out; they say nothing about who owns an account.
 STOP_PREFIXES = ("新注册公众号", "微信公众号")
@@ -75,5 +76,13 @@ class ArticleRules:
         return replace(self, lookback_days=days)
 
 
+def recorded(rules: NameRules | ArticleRules, earlier: str | None) -> str:
+    """The rules as a text to keep with a job's output, provided that they are those of any ``earlier`` record."""
+    record = json.dumps(asdict(rules), sort_keys=True)
+    if earlier not in (None, record):
+        raise ValueError(f"the output was made with other rules, {earlier}; use those or a new folder")
+    return record
+
+
 NAME_RULES = NameRules()
 ARTICLE_RULES = ArticleRules()

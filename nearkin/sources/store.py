@@ -6,6 +6,9 @@ goes to a new folder, and a numbered commit file then lists the folders that mak
     <root>/<table>/write=<id>/<partition column>=<value>/part-*.parquet
     <root>/commits/0000000007.json
 
+An upsert writes only the changed rows, as a *patch* that readers lay over the older rows. A partition
+that has gathered many writes is compacted into one.
+
 A job that stops before its commit has changed nothing. One commit covers all tables under a root
 together with the job's position, so a replayed batch is recognized and skipped. A root has one
 writer at a time. Replaced folders stay on disk for readers of older commits;
@@ -17,22 +20,24 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearkin import filesystem
 from nearkin.plans.concurrency import run_together
-from nearkin.plans.scratch import materialize
-from nearkin.sources.tables import Table, partition_values, partitioned_writer, read_partitions
+from nearkin.rules import ArticleRules, NameRules, recorded
+from nearkin.sources.tables import Table, partitioned_writer, read_partitions
 
-# A partition that has been appended to this often is rewritten as one folder.
+# A partition that has been written to this often is rewritten as one folder.
 MAX_WRITES_PER_PARTITION = 32
 DEFAULT_SHARDS = 16
+ROWS, PATCH = "write=w", "write=p"
 
 
 @dataclass
@@ -44,14 +49,18 @@ class Commit:
         version: The number of commits so far.
         position: The last batch or day that was applied.
         watermark: For a stream that forgets old rows, the latest day that it has reached.
+        rules: The rules that the tables were made with, if the job gave any.
         writes: Per table and partition value, the writes that hold its rows.
+        keys: Per table that has had patches, the columns by which they replace rows.
     """
 
     shards: int
     version: int = 0
     position: int | None = None
     watermark: str | None = None
+    rules: str | None = None
     writes: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    keys: dict[str, list[str]] = field(default_factory=dict)
 
 
 class Store:
@@ -59,15 +68,35 @@ class Store:
 
     Args:
         shards: Takes effect with the first commit and is fixed from then on. A shard can span any
-            number of files; more shards let a small update rewrite less.
+            number of files.
+        rules: Those that the caller will write with. The first are recorded, and others are refused.
     """
 
-    def __init__(self, spark: SparkSession, root: str, shards: int = DEFAULT_SHARDS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        shards: int = DEFAULT_SHARDS,
+        rules: NameRules | ArticleRules | None = None,
+    ) -> None:
         self.spark = spark
         self.root = root
         self.latest = Commit(shards)
-        if commits := filesystem.list_names(spark, f"{root}/commits"):
-            self.latest = Commit(**json.loads(filesystem.read_text(spark, f"{root}/commits/{commits[-1]}")))
+        if version := self._last_version():
+            self.latest = Commit(**json.loads(filesystem.read_text(spark, f"{root}/commits/{_commit_file(version)}")))
+        if rules:
+            self.latest.rules = recorded(rules, self.latest.rules)
+
+    def _last_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last however many there are."""
+
+        def is_missing(version: int) -> bool:
+            return not filesystem.exists(self.spark, f"{self.root}/commits/{_commit_file(version)}")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def has_applied(self, position: int) -> bool:
         """Whether this position, or a later one, has been committed."""
@@ -81,19 +110,28 @@ class Store:
         """The values of the table's partitions."""
         return sorted(self.latest.writes.get(table.name, {}))
 
-    def folders(self, table: Table, partitions: Iterable[str] | None = None) -> list[str]:
-        """The folders that hold the table, or the given partitions of it."""
+    def folders(self, table: Table, partitions: Collection[str] | None = None, kind: str = "") -> list[str]:
+        """The folders that hold the table, or the given partitions of it; of one ``kind`` or of both."""
         writes = self.latest.writes.get(table.name, {})
         values = writes if partitions is None else writes.keys() & set(partitions)
         return [
             f"{self.root}/{table.name}/{write}/{table.partition_by}={value}"
             for value in sorted(values)
             for write in writes[value]
+            if write.startswith(kind)
         ]
 
-    def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or the given partitions of it. A table never written is empty."""
-        return read_partitions(self.spark, f"{self.root}/{table.name}", self.folders(table, partitions), table.schema)
+        base = f"{self.root}/{table.name}"
+        rows = read_partitions(self.spark, base, self.folders(table, partitions, ROWS), table.schema)
+        if not (folders := self.folders(table, partitions, PATCH)):
+            return rows
+        keys = self.latest.keys[table.name]
+        patches = read_partitions(self.spark, base, folders, f"{table.schema}, _version bigint, _removed boolean")
+        newest = patches.withColumn("_newest", F.max("_version").over(Window.partitionBy(*keys)))
+        current = newest.where("_version = _newest AND NOT _removed").select(*table.columns)
+        return current.unionByName(rows.join(patches, keys, "left_anti"))
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders that were replaced, expired or never committed. Only meaningful while no job writes."""
@@ -116,7 +154,7 @@ class Store:
         changes.write_rows()
         if draft != self.latest:
             draft.version += 1
-            name = f"{draft.version:010d}.json"
+            name = _commit_file(draft.version)
             filesystem.create_text(self.spark, f"{self.root}/commits", name, json.dumps(asdict(draft)))
             self.latest = draft
 
@@ -127,27 +165,38 @@ class Changes:
     def __init__(self, store: Store, draft: Commit) -> None:
         self._store = store
         self._draft = draft
-        self._added: list[tuple[Table, DataFrame]] = []
+        self._added: list[tuple[Table, DataFrame, str]] = []
+        self._keys: dict[str, list[str]] = {}
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows."""
-        writes = self._draft.writes.get(table.name, {})
-        fragmented = [value for value, folders in writes.items() if len(folders) >= MAX_WRITES_PER_PARTITION]
-        if fragmented:
+        """Add rows to a table that gets no upserts."""
+        if fragmented := self._fragmented(table):
             rows = rows.select(*table.columns).unionByName(self._store.read(table, fragmented))
         self.replace(table, rows, fragmented)
 
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put rows in place of the stored ones with the same keys, rewriting only their partitions."""
-        rows = materialize(rows.select(*table.columns))
-        if touched := partition_values(rows, table.partition_by):
-            kept = self._store.read(table, touched).join(rows, list(keys), "left_anti")
-            self.replace(table, kept.unionByName(rows), touched)
+    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str], removed: Column | None = None) -> None:
+        """Put rows in place of all stored ones with the same keys; where ``removed`` holds, just delete those.
+
+        A table's keys must never be null, stay the same, and decide its partition.
+        """
+        removed = F.lit(False) if removed is None else removed
+        if not self._draft.writes.get(table.name):
+            self.replace(table, rows.where(~removed), [])
+            return
+        if fragmented := self._fragmented(table):
+            self.replace(table, self._store.read(table, fragmented), fragmented)
+        version = F.lit(self._draft.version + 1).cast("bigint").alias("_version")
+        self._added.append((table, rows.select(*table.columns, version, removed.alias("_removed")), PATCH))
+        self._keys[table.name] = list(keys)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str]) -> None:
         """Drop the given partitions and add rows."""
         self.drop(table, partitions)
-        self._added.append((table, rows))
+        self._added.append((table, rows.select(*table.columns), ROWS))
+
+    def _fragmented(self, table: Table) -> list[str]:
+        writes = self._draft.writes.get(table.name, {})
+        return [value for value, folders in writes.items() if len(folders) >= MAX_WRITES_PER_PARTITION]
 
     def drop(self, table: Table, partitions: Iterable[str]) -> None:
         """Take whole partitions out of the table."""
@@ -160,14 +209,21 @@ class Changes:
 
     def write_rows(self) -> None:
         """Write all added rows, side by side, to new folders, and enter those in the draft commit."""
-        spark, write = self._store.spark, f"write=w{uuid.uuid4().hex}"
+        spark = self._store.spark
 
-        def write_folder(table: Table, rows: DataFrame) -> tuple[Table, list[str]]:
+        def write_folder(table: Table, rows: DataFrame, kind: str) -> tuple[Table, str, list[str]]:
+            write = f"{kind}{uuid.uuid4().hex}"
             folder = f"{self._store.root}/{table.name}/{write}"
-            partitioned_writer(rows.select(*table.columns), table.partition_by).parquet(folder)
-            return table, filesystem.list_names(spark, folder)
+            partitioned_writer(rows, table.partition_by).parquet(folder)
+            return table, write, filesystem.list_names(spark, folder)
 
-        for table, partitions in run_together(spark, [partial(write_folder, *added) for added in self._added]):
+        for table, write, partitions in run_together(spark, [partial(write_folder, *added) for added in self._added]):
             for partition in partitions:
                 value = partition.removeprefix(f"{table.partition_by}=")
                 self._draft.writes.setdefault(table.name, {}).setdefault(value, []).append(write)
+            if partitions and write.startswith(PATCH):
+                self._draft.keys[table.name] = self._keys[table.name]
+
+
+def _commit_file(version: int) -> str:
+    return f"{version:010d}.json"

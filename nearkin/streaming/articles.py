@@ -88,20 +88,21 @@ def count_repeats(deliveries: DataFrame, root: str, rules: ArticleRules = ARTICL
 
     No row is too late: a late original turns the articles that copied it into repeats.
     """
+    keys = ["dt", "account_id"]
 
     def apply(batch: DataFrame, store: Store, changes: Changes) -> None:
         arrivals = Arrivals(store, batch, rules)
         repeats = arrivals.new_repeats()
         gains = union_all([arrivals.new.withColumn("n_articles", F.lit(1)), repeats.withColumn("n_repeats", F.lit(1))])
-        days = partition_values(gains, "dt")
+        stored = store.read(DAILY_COUNTS, partition_values(gains, "dt"))
         totals = (
-            union_all([gains, store.read(DAILY_COUNTS, days)])
-            .groupBy("dt", "account_id")
+            union_all([gains, stored.join(gains.select(*keys).distinct(), keys, "left_semi")])
+            .groupBy(*keys)
             .agg(F.sum("n_articles").alias("n_articles"), F.sum("n_repeats").alias("n_repeats"))
         )
         changes.append(ARTICLES, arrivals.new)
         changes.append(REPEATS, repeats)
-        changes.replace(DAILY_COUNTS, totals.fillna(0), days)
+        changes.upsert(DAILY_COUNTS, totals.fillna(0), keys)
 
     return into_store(valid_deliveries(deliveries), root, apply)
 

@@ -44,16 +44,16 @@ def track_nicknames(feed: DataFrame, root: str) -> DataStreamWriter:
 
     def apply(batch: DataFrame, store: Store, changes: Changes) -> None:
         new = _new_changes(batch, store).withColumns({"n_changes": F.lit(1), "shard": store.shard_of("account_id")})
-        shards = partition_values(new, "shard")
+        stored = store.read(CURRENT_NICKNAMES, partition_values(new, "shard"))
         current = (
-            union_all([new, store.read(CURRENT_NICKNAMES, shards)])
+            union_all([new, stored.join(new.select("account_id").distinct(), "account_id", "left_semi")])
             .groupBy("account_id", "shard")
             .agg(last_change(), F.sum("n_changes").alias("n_changes"))
             .select("*", "last.*")
             .withColumn("nickname", F.when(~F.col("closed"), F.col("nickname")))
         )
         changes.append(FEED, new)
-        changes.replace(CURRENT_NICKNAMES, current, shards)
+        changes.upsert(CURRENT_NICKNAMES, current, ["account_id"])
 
     return into_store(feed, root, apply)
 

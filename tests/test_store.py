@@ -1,7 +1,10 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from nearkin import filesystem
+from nearkin.rules import STOP_PREFIXES, NameRules
 from nearkin.sources import store as store_module
 from nearkin.sources.store import Store
 from nearkin.sources.tables import Table
@@ -29,13 +32,41 @@ def test_a_reopened_store_has_its_rows_and_position(spark, store):
     assert (reopened.has_applied(1), reopened.has_applied(2)) == (True, False)
 
 
-def test_an_upsert_rewrites_only_its_partitions(spark, store):
-    untouched, replaced = store.folders(COUNTS, [str(TUESDAY)]), store.folders(COUNTS, [str(MONDAY)])
+def test_an_upsert_writes_only_its_rows(spark, store):
+    before = store.folders(COUNTS)
     with store.commit() as changes:
         changes.upsert(COUNTS, frame(spark, [(MONDAY, "a", 2), (MONDAY, "c", 2)], COUNTS.schema), ["dt", "key"])
-    assert_rows(store.read(COUNTS), [(MONDAY, "a", 2), (MONDAY, "c", 2), *FIRST_ROWS[1:]])
-    assert store.folders(COUNTS, [str(TUESDAY)]) == untouched
-    assert store.unused_folders(COUNTS) == replaced
+    assert_rows(Store(spark, store.root).read(COUNTS), [(MONDAY, "a", 2), (MONDAY, "c", 2), *FIRST_ROWS[1:]])
+    assert_rows(spark.read.parquet(*set(store.folders(COUNTS)) - set(before)).select("key", "n"), [("a", 2), ("c", 2)])
+    assert store.unused_folders(COUNTS) == []
+
+
+def test_later_upserts_and_removals_win_across_compactions(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_WRITES_PER_PARTITION", 3)
+    replaced, expected = store.folders(COUNTS, [str(MONDAY)]), {"a": 1, "b": 1}
+    for key, n in [("a", 2), ("a", None), ("b", None), ("b", 5), ("c", 6)]:
+        with store.commit() as changes:
+            changes.upsert(COUNTS, frame(spark, [(MONDAY, key, n)], COUNTS.schema), ["dt", "key"], F.isnull("n"))
+        expected[key] = n
+        assert_rows(store.read(COUNTS), [(MONDAY, *entry) for entry in expected.items() if entry[1]] + FIRST_ROWS[2:])
+        assert len(store.folders(COUNTS, [str(MONDAY)])) <= 3
+    assert set(replaced) < set(store.unused_folders(COUNTS))
+
+
+def test_opening_a_store_does_not_list_its_commits(spark, store, monkeypatch):
+    monkeypatch.delattr(filesystem, "list_names")
+    for position in range(2, 20):
+        with store.commit(position):
+            pass
+        assert Store(spark, store.root).latest == store.latest
+
+
+def test_other_rules_than_the_stored_ones_are_refused(spark, tmp_path):
+    with Store(spark, str(tmp_path), rules=NameRules()).commit(position=1):
+        pass
+    assert Store(spark, str(tmp_path), rules=NameRules(stop_prefixes=list(STOP_PREFIXES))).has_applied(1)
+    with pytest.raises(ValueError, match="other rules"):
+        Store(spark, str(tmp_path), rules=NameRules(block_cap=5))
 
 
 def test_a_failure_before_the_commit_changes_no_table(spark, store):

@@ -116,3 +116,13 @@ def test_rolling_the_band_index_equals_building_it_afresh(spark, store, tmp_path
     assert bag(store.read(BAND_INDEX).drop("indexed_on")) == bag(afresh.read(BAND_INDEX).drop("indexed_on"))
     with pytest.raises(ValueError, match="already at"):
         article_updates.roll_band_index(store, rows, DAY)
+
+
+def test_a_merge_writes_as_many_rows_as_it_changes(spark, store):
+    account_updates.store_accounts(store, spark.range(10_000).selectExpr("string(id) AS account_id", "'old' AS nickname"))
+    before = store.folders(account_updates.ACCOUNTS)
+    feed = [(number, str(97 * number), "new", False, instant(DAY)) for number in range(100)]
+    account_updates.merge_changes(store, frame(spark, feed, "nickname_changes"))
+    written = set(store.folders(account_updates.ACCOUNTS)) - set(before)
+    assert spark.read.parquet(*written).count() == 100
+    assert_rows(account_updates.open_accounts(store).groupBy("nickname").count(), [("old", 9_900), ("new", 100)])
