@@ -87,7 +87,8 @@ def catch_up(
     """Run the daily match for each unfinished day of a range, and return the days that were run.
 
     A day's pairs go to the Parquet folder ``run_day=<day>``, after which the day is recorded as
-    finished, pairs or no pairs. A day that was cut short is replaced by the next call.
+    finished, pairs or no pairs. A day that was cut short is replaced by the next call. A call with
+    other rules than the first is refused, since the finished days would not follow them.
     """
 
     def run_day(day: date) -> None:
@@ -95,7 +96,7 @@ def catch_up(
         pairs_of_day(spark, input_dir, day, rules).write.mode("overwrite").parquet(folder)
 
     steps = {str(day): partial(run_day, day) for day in day_range(as_day(first_day), as_day(last_day))}
-    return [as_day(day) for day in _finished_days(spark, output_dir).run(steps, days_at_once)]
+    return [as_day(day) for day in _finished_days(spark, output_dir, rules).run(steps, days_at_once)]
 
 
 def read_caught_up(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -104,8 +105,8 @@ def read_caught_up(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_partitions(spark, output_dir, folders, f"run_day date, {ARTICLE_PAIR_SCHEMA}")
 
 
-def _finished_days(spark: SparkSession, output_dir: str) -> Progress:
-    return Progress(spark, f"{output_dir}/_finished")
+def _finished_days(spark: SparkSession, output_dir: str, rules: ArticleRules | None = None) -> Progress:
+    return Progress(spark, f"{output_dir}/_finished", rules)
 
 
 def backfill(

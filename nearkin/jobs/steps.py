@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 from nearkin import filesystem
 from nearkin.plans.concurrency import ACTIONS_AT_ONCE, run_together
 from nearkin.plans.scratch import scratch_scope
+from nearkin.rules import ArticleRules, recorded
+
+RULES_FILE = "_rules.json"
 
 
 class Progress:
@@ -17,11 +20,18 @@ class Progress:
 
     A marker is written only after its step has returned, so a step that was cut short is run
     again. Steps must therefore replace whatever an earlier attempt left behind.
+
+    Args:
+        rules: Those that the steps will run with. The first are recorded, and others are refused.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, rules: ArticleRules | None = None) -> None:
         self.spark = spark
         self.folder = folder
+        if rules and filesystem.exists(spark, f"{folder}/{RULES_FILE}"):
+            recorded(rules, filesystem.read_text(spark, f"{folder}/{RULES_FILE}"))
+        elif rules:
+            filesystem.create_text(spark, folder, RULES_FILE, recorded(rules, None))
 
     def finished(self) -> list[str]:
         """The names of the finished steps."""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from nearkin import cli
 from nearkin.jobs import articles, loading, names, repost_tables
-from nearkin.rules import NameRules
+from nearkin.jobs.steps import Progress
+from nearkin.rules import ArticleRules, NameRules
 from nearkin.sources import lines, reports
 from tests import brute
 from tests.helpers import assert_rows, bag, data_files, frame, text_lines, write_text
@@ -220,3 +221,12 @@ def test_a_stopped_build_of_the_repost_tables_resumes_to_the_same_result(spark,
     assert {row[0] for row in expected} == set(repost_tables.TABLES)
     reasons = spark.read.parquet(f"{tmp_path}/stopped/rejected_posts").select("status").distinct()
     assert_rows(reasons, [("no_hash",), ("no_day",), ("no_account",)])
+
+
+def test_resuming_with_other_rules_is_refused(spark, folders, output):
+    articles.catch_up(spark, folders, f"{output}/daily", "20160302", "20160302")
+    with pytest.raises(ValueError, match="other rules"):
+        articles.catch_up(spark, folders, f"{output}/daily", "20160302", "20160302", ArticleRules(lookback_days=13))
+    Progress(spark, f"{output}/_finished/r1", ArticleRules())
+    with pytest.raises(ValueError, match="other rules"):
+        repost_tables.build_repost_tables(frame(spark, [], "posts"), str(output), "r1", ArticleRules(bands=5))
