@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearkin.plans.scratch import materialize
+from nearkin.plans.skew import attach
 
 # An account's history is padded with this much typical behaviour, which steadies short histories.
 PRIOR_DAYS = 1
@@ -15,7 +16,7 @@ PRIOR_ARTICLES = 2
 def anomaly_scores(
     activity: DataFrame, history_days: int = 28, min_active_days: int = 3, threshold: float = 3.0
 ) -> DataFrame:
-    """Score each of an account's active days against its active days in the weeks before.
+    """Score each of an account's active days against its last ``history_days`` active days, however old.
 
     ``volume_score`` compares the day's articles with the account's ``usual_articles`` per active
     day, allowing for how much that has varied. ``copy_score`` compares the day's share of repeats
@@ -23,7 +24,8 @@ def anomaly_scores(
     standard deviations, and ``score`` combines them. A day is ``flagged`` from ``threshold``,
     provided that the account has ``min_active_days`` of history.
 
-    ``activity`` has one row per account and day, which bounds the windows.
+    A day's scores use no later day, so they stay as they are when more days arrive. ``activity`` has one
+    row per account and day, which bounds the windows.
     """
     articles, repeats = F.col("n_articles"), F.col("n_repeats")
     usual_articles, usual_share = F.col("usual_articles"), F.col("usual_repeat_share")
@@ -37,17 +39,17 @@ def anomaly_scores(
         .withColumn("copy_score", _rise(repeats / articles > usual_share, more_repeats + fewer_originals))
         .withColumn("score", F.hypot("volume_score", "copy_score"))
         .withColumn("flagged", (F.col("score") >= threshold) & (F.col("n_active_days") >= min_active_days))
-        .drop("past_articles", "dispersion")
+        .drop("past_articles", "dispersion", "typical_articles", "typical_share")
     )
 
 
 def _with_habits(activity: DataFrame, history_days: int) -> DataFrame:
     """Add what was usual for the account on its active days before each row's own."""
-    typical_articles, typical_share = _typical_account(activity)
-    past = Window.partitionBy("account_id").orderBy(F.unix_date("dt")).rangeBetween(-history_days, -1)
+    typical_articles, typical_share = F.col("typical_articles"), F.col("typical_share")
+    past = Window.partitionBy("account_id").orderBy("dt").rowsBetween(-history_days, -1)
     days = F.count("*").over(past)
     articles, repeats = (F.coalesce(F.sum(column).over(past), F.lit(0)) for column in ("n_articles", "n_repeats"))
-    return activity.withColumns(
+    return attach(activity, _typical_days(activity), ["dt"]).withColumns(
         {
             "n_active_days": days,
             "past_articles": articles,
@@ -58,13 +60,22 @@ def _with_habits(activity: DataFrame, history_days: int) -> DataFrame:
     )
 
 
-def _typical_account(activity: DataFrame) -> tuple[float, float]:
-    """Articles per active day and share of repeats, averaged over accounts so that no giant sets them."""
-    habits = activity.groupBy("account_id").agg(
-        F.avg("n_articles").alias("articles"), (F.sum("n_repeats") / F.sum("n_articles")).alias("share")
+def _typical_days(activity: DataFrame) -> DataFrame:
+    """For each day, the articles and the share of repeats of a typical active day of anyone before it.
+
+    The articles are a geometric mean, so that no giant sets them. The window runs over one row per day.
+    """
+    days = activity.groupBy("dt").agg(
+        F.count("*").alias("n_accounts"),
+        F.expr("sum(cast(ln(n_articles) AS decimal(20, 9))) AS log_articles"),
+        F.expr("sum(cast(n_repeats / n_articles AS decimal(20, 9))) AS shares"),
+    )
+    before = Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
+    log_articles, share = (
+        F.coalesce(F.sum(total).over(before).cast("double") / F.sum("n_accounts").over(before), F.lit(0.0))
+        for total in ("log_articles", "shares")
     )
-    articles, share = habits.agg(F.avg("articles"), F.avg("share")).first()
-    return articles or 1.0, share or 0.0
+    return days.select("dt", F.exp(log_articles).alias("typical_articles"), share.alias("typical_share"))
 
 
 def _deviance(count: Column, exposure: Column, past_rate: Column, past_exposure: Column) -> Column:

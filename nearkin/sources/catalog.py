@@ -21,6 +21,8 @@ SCHEMAS = {
     ),
     "account_reviews": "review_id bigint, account_id string, reviewed_at timestamp, abusive boolean",
     "post_pair_reviews": "review_id bigint, post_id_1 bigint, post_id_2 bigint, is_copy boolean",
+    "partner_fingerprints": "account_id string, simhash string, dt string, loaded_at timestamp",
+    "takeover_reviews": "review_id bigint, account_id string, dt string, reviewed_at timestamp, taken_over boolean",
 }
 
 
