@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
@@ -10,12 +11,17 @@ from pyspark.sql import SparkSession
 
 from nearkin.filesystem import folder_name
 from nearkin.functions.days import as_day
-from nearkin.jobs import articles, loading, names, repost_tables
+from nearkin.jobs import account_updates, article_updates, articles, loading, names, purge, repost_tables
+from nearkin.jobs.nightly_names import run_nightly_names
+from nearkin.jobs.nightly_reposts import run_nightly_reposts
+from nearkin.models.review_queue import publish_review_queue
+from nearkin.queries import inputs, models
 from nearkin.queries.index import QUERIES
 from nearkin.rules import ArticleRules, NameRules
 from nearkin.session import build_session
 from nearkin.sources import lines
-from nearkin.sources.catalog import SCHEMAS
+from nearkin.sources.catalog import SCHEMAS, read_table
+from nearkin.sources.store import Store
 from nearkin.sources.tables import write_table
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
@@ -26,6 +32,7 @@ OPTIONS = {
     "--run-day": {"required": True, "type": as_day, "help": "yyyyMMdd or yyyy-MM-dd"},
     "--first-day": {"required": True, "type": as_day, "help": "first day of the range"},
     "--last-day": {"required": True, "type": as_day, "help": "last day of the range, included"},
+    "--held-out-from": {"required": True, "type": as_day, "help": "reviews from this day on are not learned from"},
     "--strict": {"action": "store_true", "help": "publish nothing if any line is corrupt"},
     "--name": {"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
@@ -79,9 +86,68 @@ def build_repost_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     repost_tables.build_repost_tables(posts, args.output, args.run_id, args.rules)
 
 
+def merge_accounts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge an input folder's change feed into the stored accounts, which start out as its dump."""
+    store = Store(spark, args.output)
+    if not store.latest.version:
+        account_updates.store_accounts(store, read_table(spark, args.input, "accounts"))
+    account_updates.merge_changes(store, read_table(spark, args.input, "nickname_changes"))
+
+
+def merge_pairs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge an input folder's deliveries into the stored pairs; those before the run day are marked late."""
+    store, deliveries = Store(spark, args.output, rules=args.rules), read_table(spark, args.input, "fingerprints")
+    article_updates.merge_pairs(store, deliveries, args.run_day if store.latest.version else None, args.rules)
+
+
+def roll_index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Roll the stored band index forward to the run day, from an input folder's deliveries."""
+    store, deliveries = Store(spark, args.output, rules=args.rules), read_table(spark, args.input, "fingerprints")
+    article_updates.roll_band_index(store, deliveries, args.run_day, args.rules)
+
+
+def nightly_names(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the stored accounts, look-alike pairs and clusters up to the run day, and record who moved."""
+    dump, feed = (read_table(spark, args.input, table) for table in ("accounts", "nickname_changes"))
+    run_nightly_names(dump, feed, args.output, args.run_day, args.rules)
+
+
+def nightly_reposts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the stored articles, pairs, rollups and band index up to the run day, and print what changed."""
+    run_nightly_reposts(read_table(spark, args.input, "fingerprints"), args.output, args.run_day, args.rules).show()
+
+
+def purge_closed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take closed accounts out of the stored history, building it if need be, and print the folders to erase."""
+    store = Store(spark, args.output, rules=args.rules)
+    if not store.latest.version:
+        purge.store_history(store, read_table(spark, args.input, "fingerprints"), args.rules)
+    purge.purge_closed_accounts(store, read_table(spark, args.input, "nickname_changes"))
+    print(*purge.files_to_erase(store), sep="\n")
+
+
+def train_names(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train the imitation model on an input folder's reviews, and save it with its held-out quality."""
+    models.name_pair_classifier(spark, args.input, args.held_out_from, args.output)
+
+
+def train_abuse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train the abuse model on an input folder's reviews, and save it with its held-out quality."""
+    models.account_abuse_model(spark, args.input, args.held_out_from, args.output)
+
+
+def queue_names(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score an input folder's look-alike pairs with the saved imitation model, and publish the review queue."""
+    reviews = read_table(spark, args.input, "name_pair_reviews")
+    publish_review_queue(inputs.name_pairs(spark, args.input), reviews, args.held_out_from, args.output)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query on a folder of input tables and publish its result as a Parquet table."""
-    write_table(QUERIES[args.name](spark, args.input), args.output, args.name)
+    """Run a ready-made query on a folder of input tables. Its result goes to NAME, all else to published/NAME."""
+    function = QUERIES[args.name]
+    publishes = "output_dir" in inspect.signature(function).parameters
+    options = {"output_dir": f"{args.output}/published/{args.name}"} if publishes else {}
+    write_table(function(spark, args.input, **options), args.output, args.name)
 
 
 JOBS: dict[Job, tuple[type | None, list[str]]] = {
@@ -94,6 +160,15 @@ JOBS: dict[Job, tuple[type | None, list[str]]] = {
     load_accounts: (None, ["--output"]),
     load_fingerprints: (None, ["--output", "--strict"]),
     build_repost_tables: (ArticleRules, ["--output", "--run-id"]),
+    merge_accounts: (None, ["--output"]),
+    merge_pairs: (ArticleRules, ["--output", "--run-day"]),
+    roll_index: (ArticleRules, ["--output", "--run-day"]),
+    nightly_names: (NameRules, ["--output", "--run-day"]),
+    nightly_reposts: (ArticleRules, ["--output", "--run-day"]),
+    purge_closed: (ArticleRules, ["--output"]),
+    train_names: (None, ["--output", "--held-out-from"]),
+    train_abuse: (None, ["--output", "--held-out-from"]),
+    queue_names: (None, ["--output", "--held-out-from"]),
     query: (None, ["--output", "--name"]),
 }
 

@@ -1,6 +1,7 @@
 """Ready-made queries over a folder of input tables, each a function of ``(spark, data_dir)``.
 
-A query that runs a job or a stream publishes into a scratch folder and returns what it published.
+A query that runs a job or a stream returns what it published. That stays in its ``output_dir``, or without
+one in a scratch folder that lasts as long as the application.
 Where SQL can state a query's result, a ``*_sql`` module beside it does so for DuckDB, by brute
 force, and the tests compare the two.
 """

@@ -24,43 +24,43 @@ def _pair_counts(spark: SparkSession, data_dir: str, lookback_days: int = ARTICL
     return repeats.account_pair_counts(pairs)
 
 
-def _publish_daily(daily: DataFrame, name: str) -> DataFrame:
-    return write_partitioned(daily, inputs.output_folder(daily.sparkSession), f"{name}_daily", "dt")
+def _publish_daily(daily: DataFrame, name: str, output_dir: str | None) -> DataFrame:
+    return write_partitioned(daily, inputs.output_folder(daily.sparkSession, output_dir), f"{name}_daily", "dt")
 
 
-def _publish_monthly(daily: DataFrame, name: str, total: str) -> DataFrame:
-    folder = inputs.output_folder(daily.sparkSession)
-    return write_partitioned(repeats.by_month(daily, total), folder, f"{name}_monthly", "month")
+def _publish_monthly(daily: DataFrame, name: str, output_dir: str | None) -> DataFrame:
+    folder = inputs.output_folder(daily.sparkSession, output_dir)
+    return write_partitioned(repeats.by_month(daily, daily.columns[-1]), folder, f"{name}_monthly", "month")
 
 
-def repeat_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_counts_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each account's repeated articles per day, published by day."""
-    return _publish_daily(_repeat_counts(spark, data_dir), "repeat_counts")
+    return _publish_daily(_repeat_counts(spark, data_dir), "repeat_counts", output_dir)
 
 
-def repeat_counts_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_counts_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each account's repeated articles per month, published by month."""
-    return _publish_monthly(_repeat_counts(spark, data_dir), "repeat_counts", "n_repeats")
+    return _publish_monthly(_repeat_counts(spark, data_dir), "repeat_counts", output_dir)
 
 
-def sameday_account_pairs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def sameday_account_pairs_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The matches that two accounts sent on the same day, counted and published by day."""
-    return _publish_daily(_pair_counts(spark, data_dir, lookback_days=0), "sameday_account_pairs")
+    return _publish_daily(_pair_counts(spark, data_dir, lookback_days=0), "sameday_account_pairs", output_dir)
 
 
-def sameday_account_pairs_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def sameday_account_pairs_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The matches that two accounts sent on the same day, counted and published by month."""
-    return _publish_monthly(_pair_counts(spark, data_dir, lookback_days=0), "sameday_account_pairs", "n_pairs")
+    return _publish_monthly(_pair_counts(spark, data_dir, lookback_days=0), "sameday_account_pairs", output_dir)
 
 
-def account_pairs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_pairs_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The matches between two accounts at any lag, counted and published by day."""
-    return _publish_daily(_pair_counts(spark, data_dir), "account_pairs")
+    return _publish_daily(_pair_counts(spark, data_dir), "account_pairs", output_dir)
 
 
-def account_pairs_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_pairs_monthly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The matches between two accounts at any lag, counted and published by month."""
-    return _publish_monthly(_pair_counts(spark, data_dir), "account_pairs", "n_pairs")
+    return _publish_monthly(_pair_counts(spark, data_dir), "account_pairs", output_dir)
 
 
 def repeat_share_rolling(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,17 +15,19 @@ from nearkin.sources import lines, reports
 from nearkin.sources.catalog import read_posts, read_table
 
 
-def scan_accounts_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_accounts_tsv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the account export into a table and a quarantine; one row per line, with its status."""
     folder, broken = text_export(spark, data_dir, "account_lines")
-    return loading.load_account_lines(lines.read_lines(spark, folder).unionByName(broken), output_folder(spark))
+    return loading.load_account_lines(lines.read_lines(spark, folder).unionByName(broken), output_folder(spark, output_dir))
 
 
-def scan_fingerprints_tsv(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def scan_fingerprints_tsv(
+    spark: SparkSession, data_dir: str, strict: bool = False, output_dir: str | None = None
+) -> DataFrame:
     """Load all daily folders into a table and a quarantine; one row per line, with its status."""
     folder, broken = text_export(spark, data_dir, "fingerprint_lines")
     every_line = lines.read_daily_folders(spark, folder).fillna({"partition_dt": ""}).unionByName(broken)
-    return loading.load_fingerprint_lines(every_line, output_folder(spark), strict)
+    return loading.load_fingerprint_lines(every_line, output_folder(spark, output_dir), strict)
 
 
 def scan_lookback_window(spark: SparkSession, data_dir: str, run_day: date | str = RUN_DAY) -> DataFrame:
@@ -34,27 +36,29 @@ def scan_lookback_window(spark: SparkSession, data_dir: str, run_day: date | str
     return articles.check_window(articles.read_window(spark, folder, run_day).unionByName(broken), run_day)
 
 
-def fingerprint_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def fingerprint_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load raw deliveries into a table of articles and a quarantine; one row per article."""
-    return loading.load_deliveries(read_table(spark, data_dir, "fingerprints"), output_folder(spark))
+    return loading.load_deliveries(read_table(spark, data_dir, "fingerprints"), output_folder(spark, output_dir))
 
 
-def similar_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_names_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole name job; one row per published pair, with its text line."""
     folder, _ = text_export(spark, data_dir, "account_lines")
-    return names.run_name_job(spark, folder, output_folder(spark), RUN_ID).pairs
+    return names.run_name_job(spark, folder, output_folder(spark, output_dir), RUN_ID).pairs
 
 
-def oversized_blocks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def oversized_blocks_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The name job's report alone; one row per member that it lists."""
     folder, _ = text_export(spark, data_dir, "account_lines")
-    return names.publish_oversized_blocks(names.read_members(spark, folder), output_folder(spark), RUN_ID)
+    return names.publish_oversized_blocks(names.read_members(spark, folder), output_folder(spark, output_dir), RUN_ID)
 
 
-def near_duplicate_articles_job(spark: SparkSession, data_dir: str, run_day: date | str = RUN_DAY) -> DataFrame:
+def near_duplicate_articles_job(
+    spark: SparkSession, data_dir: str, run_day: date | str = RUN_DAY, output_dir: str | None = None
+) -> DataFrame:
     """The whole article job; one row per published pair, with its text line."""
     folder, _ = text_export(spark, data_dir, "fingerprint_lines")
-    return articles.run_article_job(spark, folder, output_folder(spark), run_day, RUN_ID)
+    return articles.run_article_job(spark, folder, output_folder(spark, output_dir), run_day, RUN_ID)
 
 
 def article_job_catch_up(
@@ -62,43 +66,46 @@ def article_job_catch_up(
     data_dir: str,
     first_day: date | str = date(2024, 2, 25),
     last_day: date | str = date(2024, 3, 5),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The article job over a range of days, stopped halfway and started again; one row per day and pair."""
     folder, _ = text_export(spark, data_dir, "fingerprint_lines")
-    first, last, output = as_day(first_day), as_day(last_day), output_folder(spark)
+    first, last, output = as_day(first_day), as_day(last_day), output_folder(spark, output_dir)
     for stop in (first + (last - first) // 2, last):
         articles.catch_up(spark, folder, output, first, stop)
     return articles.read_caught_up(spark, output)
 
 
-def near_duplicate_articles_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_articles_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The matches of the whole history, published by day."""
-    return articles.backfill(read_table(spark, data_dir, "fingerprints"), output_folder(spark))
+    return articles.backfill(read_table(spark, data_dir, "fingerprints"), output_folder(spark, output_dir))
 
 
-def repost_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def repost_tables_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the eight repost tables from the posts; one row per table and period written."""
-    return repost_tables.build_repost_tables(read_posts(spark, data_dir), output_folder(spark), RUN_ID)
+    return repost_tables.build_repost_tables(read_posts(spark, data_dir), output_folder(spark, output_dir), RUN_ID)
 
 
-def sink_oversized_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_oversized_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the report of oversized blocks; one row per line of the file, with its length."""
     folder, _ = text_export(spark, data_dir, "account_lines")
     oversized = oversized_members(names.read_members(spark, folder))
-    return reports.write_block_report(oversized, output_folder(spark), RUN_ID)
+    return reports.write_block_report(oversized, output_folder(spark, output_dir), RUN_ID)
 
 
-def sink_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_name_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The name pairs as a consumer reads them back from the text files."""
     folder, _ = text_export(spark, data_dir, "account_lines")
-    output = output_folder(spark)
+    output = output_folder(spark, output_dir)
     reports.write_lines(similar_names(names.read_members(spark, folder)), reports.name_pair_line(), output, RUN_ID)
     return reports.read_name_pairs(spark, f"{output}/{RUN_ID}")
 
 
-def sink_article_pairs(spark: SparkSession, data_dir: str, run_day: date | str = RUN_DAY) -> DataFrame:
+def sink_article_pairs(
+    spark: SparkSession, data_dir: str, run_day: date | str = RUN_DAY, output_dir: str | None = None
+) -> DataFrame:
     """A day's article pairs as a consumer reads them back from the text files."""
     folder, _ = text_export(spark, data_dir, "fingerprint_lines")
-    output = output_folder(spark)
+    output = output_folder(spark, output_dir)
     reports.write_lines(articles.pairs_of_day(spark, folder, run_day), reports.article_pair_line(), output, RUN_ID)
     return reports.read_article_pairs(spark, f"{output}/{RUN_ID}")

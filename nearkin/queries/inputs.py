@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearkin import filesystem
 from nearkin.operators.articles.fingerprints import distinct_articles, in_window
 from nearkin.operators.names.matching import similar_names
 from nearkin.operators.names.members import distinct_members
@@ -49,6 +50,13 @@ def text_export(spark: SparkSession, data_dir: str, table: str) -> tuple[str, Da
     return folder, export_lines(read_table(spark, data_dir, table), folder)
 
 
-def output_folder(spark: SparkSession) -> str:
-    """A new folder for what a query's job publishes."""
-    return scratch_folder(spark, "output")
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a query's job publishes: the caller's folder, or else one that lasts as long as the application."""
+    return output_dir or scratch_folder(spark, "output")
+
+
+def empty_output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The same for a query that builds stored tables up from nothing, and so refuses a folder in use."""
+    if output_dir and filesystem.has_content(spark, output_dir):
+        raise FileExistsError(f"{output_dir} is not empty")
+    return output_folder(spark, output_dir)

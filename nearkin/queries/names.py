@@ -105,9 +105,9 @@ def block_pair_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.block_pair_cost(inputs.members(spark, data_dir))
 
 
-def top_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The 50 largest blocks, also published as a ranked text file."""
-    return publish_top_blocks(inputs.members(spark, data_dir), inputs.output_folder(spark), inputs.RUN_ID)
+    return publish_top_blocks(inputs.members(spark, data_dir), inputs.output_folder(spark, output_dir), inputs.RUN_ID)
 
 
 def members_by_length(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ from nearkin.sources.store import Store
 from nearkin.streaming import articles, ingest, names
 from nearkin.streaming.batches import drain
 
+Job = Callable[[DataFrame, str], DataStreamWriter]
+
 ARRIVAL_ORDER = {
     "fingerprints": "unix_micros(loaded_at)",
     "fingerprint_lines": "try_cast(partition_dt AS bigint)",
@@ -31,74 +33,80 @@ ARRIVAL_ORDER = {
 }
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, str], DataStreamWriter]) -> str:
-    """Run a streaming job over a whole table, wave by wave, and return the job's root folder."""
-    landing, root = scratch_folder(spark, table), inputs.output_folder(spark)
+def _replay(spark: SparkSession, data_dir: str, table: str, job: Job, output_dir: str | None) -> Store:
+    """Run a streaming job over a whole table, wave by wave, and return the job's store.
+
+    Lines land as text files, except those with a line break, which only a table's files can carry.
+    """
+    root = inputs.empty_output_folder(spark, output_dir)
+    rows_landing, text_landing = scratch_folder(spark, table), scratch_folder(spark, table)
     as_text = table == "fingerprint_lines"
-    filesystem.make_folder(spark, landing)
-    writer = job(stream_daily_folders(spark, landing) if as_text else stream_table(spark, landing, table), root)
+    filesystem.make_folder(spark, rows_landing)
+    stream = stream_table(spark, rows_landing, table)
+    if as_text:
+        filesystem.make_folder(spark, text_landing)
+        stream = stream.unionByName(stream_daily_folders(spark, text_landing))
+    writer = job(stream, root)
     for wave in waves(read_table(spark, data_dir, table), F.expr(ARRIVAL_ORDER[table])):
-        if as_text:
-            export_lines(wave, landing)
-        else:
-            wave.write.mode("append").parquet(landing)
+        rows = export_lines(wave, text_landing) if as_text else wave
+        rows.write.mode("append").parquet(rows_landing)
         drain(writer)
-    return root
+    return Store(spark, root)
 
 
-def stream_fingerprint_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fingerprint_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every article of the fingerprint files exactly once, picked up as the files land."""
-    root = _replay(spark, data_dir, "fingerprint_lines", ingest.ingest_fingerprint_lines)
-    return Store(spark, root).read(ARTICLES)
+    return _replay(spark, data_dir, "fingerprint_lines", ingest.ingest_fingerprint_lines, output_dir).read(ARTICLES)
 
 
-def stream_post_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_post_fingerprints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The line that each post added to the daily fingerprint folders."""
-    root = _replay(
-        spark, data_dir, "posts", lambda posts, root: ingest.feed_daily_folders(posts, root, f"{root}/folders")
-    )
-    return Store(spark, root).read(ingest.POST_LINES)
+
+    def job(posts: DataFrame, root: str) -> DataStreamWriter:
+        return ingest.feed_daily_folders(posts, root, f"{root}/folders")
+
+    return _replay(spark, data_dir, "posts", job, output_dir).read(ingest.POST_LINES)
 
 
-def stream_near_duplicate_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_near_duplicate_articles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The matches reported continuously, among articles at most three days late."""
-    return Store(spark, _replay(spark, data_dir, "fingerprints", articles.match_articles)).read(articles.LIVE_PAIRS)
+    return _replay(spark, data_dir, "fingerprints", articles.match_articles, output_dir).read(articles.LIVE_PAIRS)
 
 
-def stream_repeat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_repeat_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each account's live daily counts of articles and repeats."""
-    return Store(spark, _replay(spark, data_dir, "fingerprints", articles.count_repeats)).read(articles.DAILY_COUNTS)
+    return _replay(spark, data_dir, "fingerprints", articles.count_repeats, output_dir).read(articles.DAILY_COUNTS)
 
 
-def stream_crowded_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_crowded_buckets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The warnings about band buckets that grow large within a sliding week."""
-    return Store(spark, _replay(spark, data_dir, "fingerprints", articles.watch_buckets)).read(articles.WARNINGS)
+    return _replay(spark, data_dir, "fingerprints", articles.watch_buckets, output_dir).read(articles.WARNINGS)
 
 
-def stream_repost_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_repost_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The fingerprints that were delivered ten times or more within one load day."""
-    return Store(spark, _replay(spark, data_dir, "fingerprints", articles.watch_bursts)).read(articles.BURSTS)
+    return _replay(spark, data_dir, "fingerprints", articles.watch_bursts, output_dir).read(articles.BURSTS)
 
 
-def stream_reported_hash_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reported_hash_hits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The live tally of how far each article reported as stolen has spread."""
-    reports = read_table(spark, data_dir, "reported_hashes")
-    root = _replay(
-        spark, data_dir, "fingerprints", lambda rows, root: articles.tally_reported_hits(rows, reports, root)
-    )
-    return Store(spark, root).read(articles.TALLIES).drop("shard")
 
+    def job(deliveries: DataFrame, root: str) -> DataStreamWriter:
+        return articles.tally_reported_hits(deliveries, read_table(spark, data_dir, "reported_hashes"), root)
 
-def stream_name_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _replay(spark, data_dir, "fingerprints", job, output_dir).read(articles.TALLIES).drop("shard")
+
+
+def stream_name_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The alerts raised when an account takes a nickname close to an existing account's."""
-    members = inputs.stored_members(spark, data_dir)
-    root = _replay(
-        spark, data_dir, "nickname_changes", lambda feed, root: names.alert_on_lookalikes(feed, members, root)
-    )
-    return Store(spark, root).read(names.ALERTS).drop("changed_on")
+
+    def job(feed: DataFrame, root: str) -> DataStreamWriter:
+        return names.alert_on_lookalikes(feed, inputs.stored_members(spark, data_dir), root)
+
+    return _replay(spark, data_dir, "nickname_changes", job, output_dir).read(names.ALERTS).drop("changed_on")
 
 
-def stream_current_nicknames(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_nicknames(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each changed account's live nickname and number of changes."""
-    root = _replay(spark, data_dir, "nickname_changes", names.track_nicknames)
-    return Store(spark, root).read(names.CURRENT_NICKNAMES).drop("shard")
+    store = _replay(spark, data_dir, "nickname_changes", names.track_nicknames, output_dir)
+    return store.read(names.CURRENT_NICKNAMES).drop("shard")

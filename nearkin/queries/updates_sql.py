@@ -1,11 +1,14 @@
 """DuckDB statements of what the stored tables hold after their updates, computed from scratch."""
 
+from nearkin.jobs.repost_tables import TABLES
 from nearkin.queries.inputs_sql import (
     ARTICLE_PAIR,
     ARTICLES,
     BAND_ENTRIES,
     CHANGES,
+    COMPONENTS,
     IN_CAPPED_BLOCK,
+    LOOKALIKES,
     MATCHES,
     MEMBERS,
     NAME_PAIR,
@@ -98,3 +101,82 @@ BAND_INDEX_ROLL = f"""
     WITH {ARTICLES}, {BAND_ENTRIES}
     SELECT account_id, simhash, dt, band, band_value, {RUN_DAY} IN (dt, {utc_day("first_loaded_at")}) AS added
     FROM band_entries WHERE dt BETWEEN {RUN_DAY} - 6 AND {RUN_DAY} AND {utc_day("first_loaded_at")} <= {RUN_DAY}"""
+
+NIGHTS = ("2024-02-29", "2024-03-01", "2024-03-12")
+
+
+def _clusters_as_of(changes_seen: str) -> str:
+    """Each linked account with the sorted ``cluster`` that it has after the changes that meet a condition."""
+    return f"""
+    WITH RECURSIVE {MERGED_ACCOUNTS.replace("FROM nickname_changes", f"FROM nickname_changes WHERE {changes_seen}")},
+    {members_of("merged")}, {NAME_PAIRS}, {LOOKALIKES}, edges AS MATERIALIZED (FROM lookalikes), {COMPONENTS}
+    SELECT node AS account_id, list_sort(list(node) OVER (PARTITION BY component)) AS cluster FROM components"""
+
+
+NIGHTLY_CLUSTERS = " UNION ALL ".join(
+    f"SELECT {run} AS run, * FROM ({_clusters_as_of(seen)})"
+    for run, seen in enumerate(["false", *(f"{utc_day('changed_at')} <= DATE '{night}'" for night in NIGHTS)])
+)
+
+NAME_TABLES_NIGHTLY = f"""
+    WITH clusters AS MATERIALIZED ({NIGHTLY_CLUSTERS}),
+    earlier AS (SELECT run + 1 AS run, account_id, cluster AS old FROM clusters WHERE run < {len(NIGHTS)})
+    SELECT ({list(NIGHTS)}[run])::DATE AS run_day, account_id, old[1] AS old_cluster_id,
+           coalesce(len(old), 0) AS old_cluster_size, cluster[1] AS cluster_id,
+           coalesce(len(cluster), 0) AS cluster_size, coalesce(len(list_intersect(old, cluster)), 0) AS n_stayed
+    FROM clusters FULL JOIN earlier USING (run, account_id) WHERE old IS DISTINCT FROM cluster"""
+
+# ``units`` has a row for each article, pair or repeat that adds 1 to a key of a table, and the day that it does.
+REPOST_TABLES_NIGHTLY = f"""
+    WITH {ARTICLES}, {MATCHES}, {DATED_MATCHES},
+    runs AS (
+        SELECT run_day, coalesce(lag(run_day) OVER (ORDER BY run_day), DATE '-infinity') AS last_day
+        FROM (SELECT unnest({list(NIGHTS)})::DATE AS run_day)),
+    figures(name, dt, accounts, known_on) AS (
+        SELECT 'repeat_counts', dt, [account_id], min(known_on)
+        FROM (SELECT account_id_1 AS account_id, simhash_1 AS simhash, dt_1 AS dt, known_on FROM dated_matches
+              UNION ALL SELECT account_id_2, simhash_2, dt_2, known_on FROM dated_matches WHERE dt_1 = dt_2)
+        GROUP BY account_id, simhash, dt
+        UNION ALL
+        SELECT unnest(if(dt_1 = dt_2, ['account_pairs', 'sameday_account_pairs'], ['account_pairs'])), dt_1,
+               list_sort([account_id_1, account_id_2]), known_on
+        FROM dated_matches WHERE account_id_1 <> account_id_2),
+    units(table_name, key, known_on) AS (
+        SELECT 'articles', (row_number() OVER ())::VARCHAR, {utc_day("first_loaded_at")} FROM articles
+        UNION ALL SELECT 'pairs', (row_number() OVER ())::VARCHAR, known_on FROM dated_matches
+        UNION ALL SELECT name || '_daily', dt || to_json(accounts), known_on FROM figures
+        UNION ALL SELECT name || '_monthly', strftime(dt, '%Y-%m') || to_json(accounts), known_on FROM figures),
+    amounts(run_day, table_name, before, after) AS (
+        SELECT run_day, table_name, count_if(known_on <= last_day), count_if(known_on <= run_day)
+        FROM units, runs GROUP BY run_day, table_name, key
+        UNION ALL
+        SELECT run_day, 'band_index',
+               (dt BETWEEN last_day - 6 AND last_day AND {utc_day("first_loaded_at")} <= last_day)::INT,
+               (dt BETWEEN run_day - 6 AND run_day AND {utc_day("first_loaded_at")} <= run_day)::INT
+        FROM articles, runs, range(4)
+        UNION ALL
+        SELECT run_day, unnest({["band_index", *TABLES]}), 0, 0 FROM runs)
+    SELECT run_day, table_name, count(*) FILTER (after > 0) AS n_rows, sum(after)::BIGINT AS total,
+           count(*) FILTER (before = 0 AND after > 0) AS n_inserted,
+           count(*) FILTER (before > 0 AND after > before) AS n_updated,
+           count(*) FILTER (before > 0 AND after = 0) AS n_deleted
+    FROM amounts GROUP BY ALL"""
+
+CLOSED_ACCOUNTS_PURGE = f"""
+    WITH {ARTICLES}, {MATCHES}, {CHANGES},
+    gone AS (SELECT account_id FROM last_changes WHERE closed),
+    marked AS (SELECT *, account_id NOT IN (FROM gone) AND other NOT IN (FROM gone) AS stays FROM views),
+    items(account_id, kind, stays) AS (
+        SELECT account_id, 'articles', account_id NOT IN (FROM gone) FROM articles
+        UNION ALL SELECT account_id, 'pairs', stays FROM marked
+                  WHERE account_id <> other OR (simhash, dt) < (other_simhash, other_dt)
+        UNION ALL SELECT account_id, 'repeats', bool_or(stays) FROM marked
+                  WHERE other_dt <= dt GROUP BY account_id, simhash, dt)
+    SELECT account_id, account_id IN (FROM gone) AS closed,
+           count(*) FILTER (kind = 'articles' AND stays) AS n_articles,
+           count(*) FILTER (kind = 'pairs' AND stays) AS n_pairs,
+           count(*) FILTER (kind = 'repeats' AND stays) AS n_repeats,
+           count(*) FILTER (kind = 'articles' AND NOT stays) AS n_articles_removed,
+           count(*) FILTER (kind = 'pairs' AND NOT stays) AS n_pairs_removed,
+           count(*) FILTER (kind = 'repeats' AND NOT stays) AS n_repeats_removed
+    FROM items GROUP BY account_id"""

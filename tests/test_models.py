@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nearkin.functions.days import day_start
+from nearkin.functions.days import day_start, parse_day
 from nearkin.models.abuse import score_accounts, train_abuse_model
 from nearkin.models.anomalies import anomaly_scores
-from nearkin.models.name_pairs import score_name_pairs, train_name_pair_model
+from nearkin.models.name_pairs import score_name_pairs, train_name_pair_model, with_pair_features
 from nearkin.models.scoring import load_model
 from nearkin.models.segments import SHARES, segment_accounts, segment_profiles
 from nearkin.plans.scratch import materialize
@@ -19,6 +19,7 @@ from nearkin.sources.catalog import read_table
 from tests.helpers import assert_rows, bag, frame
 from tests.samples import awkward_tables, instant, write_tables
 
+BLANKS = "".join(map(chr, range(33)))
 SCORECARD = "account_id string, n_articles bigint, n_borrowed bigint, n_sameday bigint, n_lent bigint"
 
 
@@ -128,6 +129,43 @@ def test_only_departures_from_an_accounts_own_habits_are_flagged(spark):
     assert_rows(flagged, [("turns copier", first + timedelta(14), True), ("floods", first + timedelta(14), False)])
 
 
+def test_a_dormant_account_is_flagged_on_its_return_and_earlier_scores_stay(spark):
+    first, schema = date(2024, 1, 1), "dt date, account_id string, n_articles bigint, n_repeats bigint"
+    quiet = [(first + timedelta(n), "sleeper", 2, 0) for n in range(14)]
+    later = [(first + timedelta(45), account, 200, 200) for account in ("sleeper", "newcomer")]
+    scored = anomaly_scores(frame(spark, quiet + later, schema))
+    assert_rows(scored.where("flagged").select("dt", "account_id"), [later[0][:2]])
+    assert bag(anomaly_scores(frame(spark, quiet, schema))) == bag(scored.where("n_articles = 2"))
+
+
+def test_anomaly_scores_agree_with_reviewed_takeovers(spark, data_dir):
+    reviews = read_table(spark, data_dir, "takeover_reviews").withColumn("dt", parse_day(F.col("dt")))
+    scored = models.repost_anomaly_scores(spark, data_dir, "partner_fingerprints").join(reviews, ["account_id", "dt"])
+    assert auc(scored.select("score", "taken_over").collect()) > 0.8
+
+
+def test_the_share_of_edits_is_high_for_unrelated_names_however_long(spark):
+    pairs = frame(spark, [("ab" * 50, "xy" * 50), ("morningpost", "morningpast")], "nickname_1 string, nickname_2 string")
+    assert_rows(with_pair_features(pairs).select("edit_share"), [(1.0,), (1 / 11,)])
+
+
+def test_the_review_queue_ranks_undecided_pairs_and_foresees_later_verdicts(spark, data_dir):
+    queue, verdicts, later = models.imitation_review_queue(spark, data_dir).collect(), {}, []
+    reviews = read_table(spark, data_dir, "name_pair_reviews").dropna().orderBy("reviewed_at", "review_id")
+    for review in reviews.withColumn("late", F.col("reviewed_at") >= day_start(HELD_OUT_FROM)).collect():
+        names = frozenset(name.strip(BLANKS).replace(" ", "").lower() for name in review[1:3])
+        if review.late:
+            later.append((names, review.imitation))
+        else:
+            verdicts[names] = review.imitation
+    assert all(row.verdict == verdicts.get(frozenset([row.name_1, row.name_2])) for row in queue)
+    assert all((row.verdict is None) != (row.queue_rank is None) for row in queue)
+    ranks, scores = zip(*sorted((row.queue_rank, row.score) for row in queue if row.queue_rank), strict=True)
+    assert ranks == tuple(range(1, len(ranks) + 1)) and list(scores) == sorted(scores, reverse=True)
+    by_names = {frozenset([row.name_1, row.name_2]): row.score for row in queue}
+    assert auc([(by_names[names], imitation) for names, imitation in later if names in by_names]) >= 0.8
+
+
 @pytest.mark.parametrize(
     "query",
     [

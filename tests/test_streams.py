@@ -14,13 +14,14 @@ from nearkin import filesystem
 from nearkin.jobs.article_updates import ARTICLES
 from nearkin.operators.names.members import distinct_members
 from nearkin.plans.skew import SHARD_ROWS
+from nearkin.queries.streams import stream_fingerprint_ingest
 from nearkin.sources.catalog import stream_table
 from nearkin.sources.lines import parse_fingerprint_lines, read_daily_folders, stream_daily_folders
 from nearkin.sources.store import Store
 from nearkin.streaming import articles, ingest, names
 from nearkin.streaming.batches import drain
 from tests.helpers import assert_rows, frame, text_lines, write_text
-from tests.samples import delivery, instant, write_table
+from tests.samples import delivery, instant, write_table, write_tables
 
 DAY = date(2024, 3, 1)
 either_side_of_the_commit = pytest.mark.parametrize("committed", [False, True], ids=["before commit", "after commit"])
@@ -205,3 +206,10 @@ def test_a_change_delivered_again_alerts_once(spark, tmp_path):
         feed.land([(1, "b", "Tea Horse", False, instant(DAY)), (2, "c", "Tea House", True, instant(DAY))])
         drain(writer)
     assert_rows(feed.read(names.ALERTS).drop("changed_on"), [(1, "a", "teahouse", "b", "teahorse", 1)])
+
+
+def test_replayed_lines_with_line_breaks_reach_the_quarantine_once(spark, tmp_path):
+    invalid = [("junk", "20240301"), ("a\t7\r\t20240301", "20240301"), ("b\t8\n\t20240303", "20240303")]
+    tables = write_tables(tmp_path, {"fingerprint_lines": [*invalid, ("c\t9\t20240301", "20240302")]})
+    assert_rows(stream_fingerprint_ingest(spark, tables, f"{tmp_path}/root"), [("c", 9, DAY)])
+    assert_rows(Store(spark, f"{tmp_path}/root").read(ingest.REJECTED_LINES).select("line", "partition_dt"), invalid)
