@@ -2,21 +2,20 @@
 
 Abuse is a few words in a long text, so over a whole vocabulary the nearest text merely shares a topic.
 The vectors therefore have a dimension for each *marker*, a word or word beginning that the labels tie to
-toxicity (Yang and Pedersen, 1997), and one for all words together, which tells how dense the markers are.
+toxicity, and one for all words together, which tells how dense the markers are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearkin.llm.arrays import bounds_of, list_array, lists_by_row, run_heads, struct_array
+from nearkin.llm.arrays import bounds_of, list_array, lists_by_row, struct_array
 from nearkin.llm.batches import LETTER_OR_DIGIT_BYTES, Columns, Texts, Words, annotate
 from nearkin.llm.block_max import BlockMaxIndex, SparseRows
 from nearkin.llm.fitting import bounded_sample, fit_logistic, sigmoid
@@ -24,8 +23,10 @@ from nearkin.plans.scratch import materialize, scratch_scope
 
 # Words also count by their beginnings of these many bytes, which joins their inflected forms.
 STEM_BYTES = (5, 7)
-# A marker's chi-squared statistic must be that of a one-in-a-thousand chance.
-MIN_CHI_SQUARED = 10.83
+# A marker's likelihood-ratio statistic (Dunning, 1993) must be that of a one-in-100,000 chance.
+MIN_EVIDENCE = 19.5
+# A text counts as this many words longer when a word's density is taken, so that tiny texts do not dominate.
+PADDING_WORDS = 100
 # A vote's weight is the inverse square of its cosine distance plus this.
 NEAR = 0.05
 SCORES = "score double, evidence array<struct<doc_id long, cosine double, toxic_share double>>"
@@ -38,13 +39,13 @@ class ToxicitySettings:
     Attributes:
         max_examples: The most labelled documents to learn from, at most half of them from either class.
         max_markers: The most markers.
-        min_lift: How many times as often toxic examples must hold a marker as the others do.
+        min_lift: How many times as dense a marker must be in toxic examples as in the others.
         neighbours: How many examples vote.
     """
 
     max_examples: int = 20_000
     max_markers: int = 2_000
-    min_lift: float = 8.0
+    min_lift: float = 16.0
     neighbours: int = 15
 
 
@@ -109,7 +110,8 @@ def fit_toxicity(
     tallies, doc_ids = np.zeros((len(vectors), 2)), np.full(len(vectors), np.iinfo(np.int64).max)
     np.add.at(tallies, (places, table["toxic"].to_numpy()), 1)
     np.minimum.at(doc_ids, places, table["doc_id"].to_numpy())
-    class_weights = np.maximum(np.array(_class_sizes(known)) / (settings.max_examples // 2), 1)
+    class_sizes = np.array(known.agg(*_by_class(F.lit(1), "texts")).first())
+    class_weights = np.maximum(class_sizes / (settings.max_examples // 2), 1)
     masses = tallies * class_weights
     index, prior = BlockMaxIndex(vectors, len(idf)), masses[:, 1].sum() / max(masses.sum(), 1)
     model = ToxicityModel(markers, idf, index, settings.neighbours, doc_ids, _toxic_share(masses), prior)
@@ -154,31 +156,41 @@ def _forms(vocabulary: pa.Array) -> list[pa.Array]:
     return [vocabulary, *(pc.if_else(fits, stem, None) for fits, stem in zip(long_enough, stems, strict=True))]
 
 
-def _distinct_forms(column: pa.Array) -> Columns:
+def _count_forms(column: pa.Array) -> Columns:
     words = Words(Texts(column, lower=True), LETTER_OR_DIGIT_BYTES)
     codes, vocabulary = words.encode()
     forms = pa.concat_arrays(_forms(vocabulary)).dictionary_encode()
     terms = forms.indices.fill_null(-1).to_numpy().reshape(len(STEM_BYTES) + 1, -1)[:, codes]
-    held = np.sort((words.rows() << 32 | terms)[terms >= 0])
-    held = held[run_heads(held)]
-    return {"forms": lists_by_row(forms.dictionary.take(held & 0xFFFFFFFF), held >> 32, len(column))}
+    held, counts = np.unique((words.rows() << 32 | terms)[terms >= 0], return_counts=True)
+    counted = struct_array(form=forms.dictionary.take(held & 0xFFFFFFFF), uses=counts)
+    return {"n_words": words.counts(), "forms": lists_by_row(counted, held >> 32, len(column))}
 
 
-def _class_sizes(rows: DataFrame) -> Sequence[int]:
-    return rows.agg(*(F.count_if(F.col("toxic") == label) for label in (0, 1))).first()
+def _by_class(amount: Column, name: str) -> list[Column]:
+    """The sums ``clean_<name>`` and ``toxic_<name>``."""
+    sums = (F.coalesce(F.sum(F.when(F.col("toxic") == label, amount)), F.lit(0.0)) for label in (0, 1))
+    return [total.alias(f"{kind}_{name}") for kind, total in zip(("clean", "toxic"), sums, strict=True)]
 
 
 def _select_markers(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """The forms that toxic examples hold far more often than others, the most significant first."""
-    n_clean, n_toxic = map(float, _class_sizes(examples))
-    held = annotate(examples, _distinct_forms, "forms array<binary>").select("toxic", F.explode("forms").alias("form"))
-    tallies = held.groupBy("form").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    toxic, clean, n_all = F.col("toxic"), F.col("clean"), n_clean + n_toxic
-    spread = (toxic + clean) * (n_all - toxic - clean) * n_toxic * n_clean
-    tested = tallies.withColumn("chi_squared", F.try_divide(n_all * (toxic * n_clean - clean * n_toxic) ** 2, spread))
-    telling = (toxic > 2) & (toxic * n_clean >= settings.min_lift * clean * n_toxic)
-    best = tested.where(telling & (F.col("chi_squared") >= MIN_CHI_SQUARED)).orderBy(F.desc("chi_squared"), "form")
-    return pa.array([bytes(row.form) for row in best.take(settings.max_markers)], pa.large_binary())
+    """The forms that several toxic examples use far more often than the others do, the surest first."""
+    schema = "n_words long, forms array<struct<form binary, uses long>>"
+    counted = materialize(annotate(examples, _count_forms, schema).drop("text"))
+    totals = counted.agg(*_by_class(F.lit(1), "texts"), *_by_class(F.col("n_words"), "words")).first()
+    density = F.col("uses") / (F.col("n_words") + PADDING_WORDS)
+    tallies = (
+        counted.select("toxic", "n_words", F.inline("forms"))
+        .groupBy("form")
+        .agg(F.sum("toxic").alias("toxic_texts"), *_by_class(F.col("uses"), "uses"), *_by_class(density, "density"))
+    )
+    rate = F.try_divide(F.col("clean_uses") + F.col("toxic_uses"), F.lit(totals.clean_words + totals.toxic_words))
+    evidence = F.lit(0.0)
+    for uses, words in ((F.col("clean_uses"), totals.clean_words), (F.col("toxic_uses"), totals.toxic_words)):
+        evidence += F.when(uses > 0, 2 * uses * F.log(uses / (words * rate))).otherwise(0.0)
+    toxic_side, clean_side = F.col("toxic_density") * totals.clean_texts, F.col("clean_density") * totals.toxic_texts
+    telling = (F.col("toxic_texts") > 1) & (toxic_side >= settings.min_lift * clean_side) & (evidence >= MIN_EVIDENCE)
+    best = tallies.where(telling).orderBy(evidence.desc(), "form").take(settings.max_markers)
+    return pa.array([bytes(row.form) for row in best], pa.large_binary())
 
 
 def _with_counts(texts: DataFrame, markers: pa.Array) -> DataFrame:
