@@ -112,7 +112,8 @@ def pair_volume(
         needed = max(_rate_needed(row.est_pairs, row.est_forks, relative_error) for row in estimates.collect())
         if rate >= needed:
             return estimates.drop("est_forks")
-        rate = min(1.0, 1.5 * needed)
+        # Aim at two thirds of the variance allowed, so that the next sample is likely the last.
+        rate = 3 * needed / (2 + needed)
 
 
 def _rate_needed(pairs: int, forks: float, relative_error: float) -> float:
