@@ -18,7 +18,8 @@ from nearkin.sources.catalog import read_posts, read_table
 def scan_accounts_tsv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the account export into a table and a quarantine; one row per line, with its status."""
     folder, broken = text_export(spark, data_dir, "account_lines")
-    return loading.load_account_lines(lines.read_lines(spark, folder).unionByName(broken), output_folder(spark, output_dir))
+    every_line = lines.read_lines(spark, folder).unionByName(broken)
+    return loading.load_account_lines(every_line, output_folder(spark, output_dir))
 
 
 def scan_fingerprints_tsv(

@@ -124,7 +124,7 @@ NAME_TABLES_NIGHTLY = f"""
     SELECT ({list(NIGHTS)}[run])::DATE AS run_day, account_id, old[1] AS old_cluster_id,
            coalesce(len(old), 0) AS old_cluster_size, cluster[1] AS cluster_id,
            coalesce(len(cluster), 0) AS cluster_size, coalesce(len(list_intersect(old, cluster)), 0) AS n_stayed
-    FROM clusters FULL JOIN earlier USING (run, account_id) WHERE old IS DISTINCT FROM cluster"""
+    FROM clusters FULL JOIN earlier USING (run, account_id) WHERE run > 0 AND old IS DISTINCT FROM cluster"""
 
 # ``units`` has a row for each article, pair or repeat that adds 1 to a key of a table, and the day that it does.
 REPOST_TABLES_NIGHTLY = f"""

@@ -145,7 +145,8 @@ def test_anomaly_scores_agree_with_reviewed_takeovers(spark, data_dir):
 
 
 def test_the_share_of_edits_is_high_for_unrelated_names_however_long(spark):
-    pairs = frame(spark, [("ab" * 50, "xy" * 50), ("morningpost", "morningpast")], "nickname_1 string, nickname_2 string")
+    names = [("ab" * 50, "xy" * 50), ("morningpost", "morningpast")]
+    pairs = frame(spark, names, "nickname_1 string, nickname_2 string")
     assert_rows(with_pair_features(pairs).select("edit_share"), [(1.0,), (1 / 11,)])
 
 

@@ -69,7 +69,7 @@ def test_nightly_names_report_a_split_and_leave_other_clusters_alone(run, tmp_pa
 def test_a_purge_rewrites_only_the_days_of_closed_accounts_and_names_their_old_files(run, tmp_path, capsys):
     sent = [("gone", "7", "20240301"), ("copier", "7", "20240302"), ("x", "9999999", "20240310")]
     sent.append(("y", *sent[-1][1:]))
-    feed = [(1, " gone", None, True, instant(DAY)), (2, "x", None, True, instant(DAY)), (3, "x", "", False, instant(DAY))]
+    feed = [(*row, instant(DAY)) for row in [(1, " gone", None, True), (2, "x", None, True), (3, "x", "", False)]]
     write_tables(tmp_path, {"fingerprints": [(*row, instant(DAY)) for row in sent], "nickname_changes": feed})
     store = run("purge-closed")
     assert_rows(store.read(purge.SENT).select("account_id"), [("copier",), ("x",), ("y",)])

@@ -119,7 +119,8 @@ def test_rolling_the_band_index_equals_building_it_afresh(spark, store, tmp_path
 
 
 def test_a_merge_writes_as_many_rows_as_it_changes(spark, store):
-    account_updates.store_accounts(store, spark.range(10_000).selectExpr("string(id) AS account_id", "'old' AS nickname"))
+    dump = spark.range(10_000).selectExpr("string(id) AS account_id", "'old' AS nickname")
+    account_updates.store_accounts(store, dump)
     before = store.folders(account_updates.ACCOUNTS)
     feed = [(number, str(97 * number), "new", False, instant(DAY)) for number in range(100)]
     account_updates.merge_changes(store, frame(spark, feed, "nickname_changes"))
