@@ -2,62 +2,73 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.llm.batches import WORD_CHARACTER
+from nearkin.plans.ordering import with_position
 from nearkin.plans.scratch import materialize
 
 PLAN_COLUMNS = ["source_size", "target", "rate"]
 
+# Adds a ``weight`` to a table with one row per ``source``.
+Weighting = Callable[[DataFrame], DataFrame]
+
 
 def word_count(text: Column | str = "text") -> Column:
     """The number of words between ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(f"{WORD_CHARACTER}+")), F.lit(0)).cast("long")
 
 
-def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Column:
-    """The weight of a source by its name, or ``others`` if it is not listed."""
+def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weighting:
+    """Weigh each source by its name, or with ``others`` if it is not listed."""
     weight = F.lit(others)
     for source, value in weights.items():
         weight = F.when(F.col("source").eqNullSafe(source), value).otherwise(weight)
-    return weight
+    return lambda sources: sources.withColumn("weight", weight)
 
 
-def cycling_weights(weights: Sequence[float]) -> Column:
-    """Weights dealt in turn to the sources, ordered by code point with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit(list(weights))[place % len(weights)]
+def cycling_weights(weights: Sequence[float]) -> Weighting:
+    """Deal these weights in turn to the sources, ordered by code point with null last."""
+    weight = F.lit(list(weights))[(F.col("place") - 1) % len(weights)]
+    order = [F.asc_nulls_last("source")]
+    return lambda sources: with_position(sources, [], order, "place").withColumn("weight", weight)
 
 
-def plan_mix(sized: DataFrame, weight: Column, budget: float = 1.0, max_epochs: float = 4.0) -> DataFrame:
+def plan_mix(sized: DataFrame, weighting: Weighting, budget: float = 1.0, max_epochs: float = 4.0) -> DataFrame:
     """One row per ``source`` with its ``source_size``, its ``target`` and the repetition ``rate`` to reach it.
 
     The sources share ``budget`` times the sum of all ``size`` values by weight. None gets more than
     ``max_epochs`` times its size; what it cannot take is shared among the others in the same way, and
     is left over only if all are full. A source without words or without a positive weight gets nothing.
 
-    Sharing again and again ends where every source that is not full has the same words per unit of
-    weight. That level is the highest one reached as the sources are filled in order of room per weight,
-    so two running sums find it. They run over the per-source totals, never over documents.
+    There may be any number of sources: only a few sums over them ever come together in one place.
     """
-    sources = sized.groupBy("source").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("source_size"))
-    sources = sources.withColumns(
-        {"weight": F.greatest(weight.cast("double"), F.lit(0.0)), "room": F.col("source_size") * float(max_epochs)}
+    sizes = materialize(sized.groupBy("source").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("source_size")))
+    sources = weighting(sizes).withColumns(
+        {"weight": F.greatest("weight", F.lit(0.0)), "room": F.col("source_size") * float(max_epochs)}
     )
-    by_room = Window.orderBy(F.try_divide("room", "weight").asc_nulls_last(), "source")
-    everyone = by_room.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    filled = F.sum("room").over(by_room) - F.col("room")
-    open_weight = F.sum("weight").over(everyone) - F.sum("weight").over(by_room) + F.col("weight")
-    level = F.try_divide(F.sum("source_size").over(everyone) * float(budget) - filled, open_weight)
-    share = F.coalesce(F.max("level").over(everyone) * F.col("weight"), F.lit(0.0))
-    targets = sources.withColumn("level", level).withColumn("target", F.least("room", share))
+    targets = sources.withColumn("target", F.least("room", F.col("weight") * _words_per_weight(sources, budget)))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     return targets.withColumn("rate", rate).select("source", *PLAN_COLUMNS)
 
 
+def _words_per_weight(sources: DataFrame, budget: float) -> float:
+    """What a unit of weight gets in the sources that are not full. It rises until no further source fills up."""
+    level, n_full = 0.0, None
+    while True:
+        full = F.col("room") <= F.col("weight") * level
+        left = F.sum("source_size") * float(budget) - F.sum(F.when(full, F.col("room")).otherwise(0))
+        next_level, now_full = sources.agg(
+            F.try_divide(left, F.sum(F.when(~full, F.col("weight")))), F.count_if(full)
+        ).first()
+        if next_level is None or now_full == n_full:
+            return level
+        level, n_full = max(level, next_level), now_full
+
+
 def draw_copies(documents: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     """Add the columns of each row's source in a :func:`plan_mix`, and ``n_copies``.
 
@@ -80,8 +91,8 @@ def emit_copies(drawn: DataFrame) -> DataFrame:
 
 
 def mix_sources(
-    documents: DataFrame, weight: Column, budget: float = 1.0, max_epochs: float = 4.0, seed: int = 0
+    documents: DataFrame, weighting: Weighting, budget: float = 1.0, max_epochs: float = 4.0, seed: int = 0
 ) -> DataFrame:
     """The mixed corpus: each document as often as its source's rate and its own draw say. Sizes are in words."""
-    plan = plan_mix(documents.select("source", word_count().alias("size")), weight, budget, max_epochs)
+    plan = plan_mix(documents.select("source", word_count().alias("size")), weighting, budget, max_epochs)
     return emit_copies(draw_copies(documents, plan, seed))
