@@ -5,7 +5,8 @@ They take a DataFrame of documents with a ``doc_id`` and a ``text``. Unless an o
 * A null text counts as an empty one, and an empty table gives an empty result.
 * Texts are read whole, however long they are.
 * Operators that judge rows one by one return every input row, repeated or not, with all its columns.
-  The new columns are added, and replace input columns of the same name.
+  The new columns are added, and replace input columns of the same name. Names that start with an
+  underscore are working space, so an input column with such a name may be dropped.
 
 Nothing else in the library imports this package.
 """

@@ -30,7 +30,7 @@ SHAPES = bytes(
     ord(next((mark for pattern, mark in SHAPE_CLASSES.items() if re.match(pattern, character)), character))
     for character in map(chr, range(256))
 )
-TRAILING = b".:!?"
+TRAILING = b".:!?*#%&$~"
 OUTSIDE = ("", False)
 BORDER = "border"
 SPANS = "personal_data array<struct<kind string, start int, end int, by_pattern boolean>>"
