@@ -6,6 +6,8 @@ All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from nearkin.llm.mixing import cycling_weights, mix_sources
 from nearkin.llm.queries import MIX_BUDGET, MIX_EPOCHS, MIX_WEIGHTS, read_documents, read_table, tokenize_corpus
 from nearkin.llm.repetition import judge_repetition
 from nearkin.plans.scratch import materialize, scratch_folder
+from nearkin.session import build_session
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +38,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin each source's documents until it has its share of the words. Copies keep their id."""
-    mixed = mix_sources(_wrapped(docs, "doc_id", "text", "source"), cycling_weights(MIX_WEIGHTS), MIX_BUDGET, MIX_EPOCHS)
-    return mixed.select("document.*")
+    wrapped = _wrapped(docs, "doc_id", "text", "source")
+    return mix_sources(wrapped, cycling_weights(MIX_WEIGHTS), MIX_BUDGET, MIX_EPOCHS).select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, beside the whole ``document`` where none of its results can clash."""
     return docs.select(*needed, F.struct("*").alias("document"))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into training tokens.")
+    parser.add_argument("--input", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the stages' tables and the token files")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.input, args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -97,7 +97,7 @@ def test_block_max_search_skips_blocks_that_cannot_matter(monkeypatch):
     vectors = np.linspace(1, 0.1, 640)[:, None]
     index, scored = BlockMaxIndex(sparse(vectors), 1, 64), []
     score_blocks = index._score_blocks
-    monkeypatch.setattr(index, "_score_blocks", lambda rows, blocks: scored.extend(blocks) or score_blocks(rows, blocks))
+    monkeypatch.setattr(index, "_score_blocks", lambda rows, at: scored.extend(at) or score_blocks(rows, at))
     assert index.search(sparse(np.ones((1, 1))), 3)[0].tolist() == [[0, 1, 2]]
     assert scored == [0]
 

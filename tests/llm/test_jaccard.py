@@ -44,7 +44,12 @@ def test_the_threshold_counts_and_chains_are_followed(spark):
 
 def test_a_crowd_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch):
     chance, verified, verify = random.Random(2), [], jaccard._verified
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest))
+
+    def watched(pairs, *rest):
+        verified.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_verified", watched)
     original = prose(chance, 130)
     texts = [original, *(edited(chance, original, chance.randint(1, 4)) for _ in range(400))]
     check(spark, list(enumerate(texts)), JaccardRules(4, 85))
@@ -53,7 +58,7 @@ def test_a_crowd_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch)
 
 def test_a_prefix_grows_over_rare_shingles_but_not_into_frequent_ones(spark):
     rare = [words(0, 100), words(1, 101)]
-    framed = [f"{words(1000, 1079)} own{number // 2} {words(2000 + 20 * number, 2020 + 20 * number)}" for number in range(40)]
+    framed = [f"{words(1000, 1079)} own{n // 2} {words(2000 + 20 * n, 2020 + 20 * n)}" for n in range(40)]
     sets = with_sketched_shingles(numbered(spark, rare + framed), 1)
     chosen = prefix_postings(sets, JaccardRules(1, 80)).join(sets, "digest").select("doc_id", "matches").distinct()
     assert by_id(chosen, "matches") == {0: 6, 1: 6, **dict.fromkeys(range(2, 42), 1)}

@@ -7,7 +7,7 @@ from nearkin.llm import passages
 from nearkin.llm.passages import remove_repeated_passages
 from tests.helpers import assert_rows, frame
 from tests.llm import brute
-from tests.llm.samples import by_id, corpus, documents, prose
+from tests.llm.samples import DOCUMENTS, by_id, corpus, documents, prose
 
 
 def check(spark, rows, length, **settings):
@@ -52,7 +52,7 @@ def test_a_passage_in_every_document_is_split_over_small_buckets(spark, monkeypa
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = "".join(random.Random(1).choices("abcdefgh", k=120))
     rows = [(None, text), (3, text), (3, text), (4, text + "tail"), (4, "other"), (5, None)]
-    table = frame(spark, [(*row, 0, 0, 0) for row in rows], "doc_id long, text string, removed int, kept int, start int")
+    table = frame(spark, [(*row, 0, 0, 0) for row in rows], f"{DOCUMENTS}, removed int, kept int, start int")
     cut = remove_repeated_passages(table).selectExpr("doc_id", "cast(kept AS string)", "start")
     assert_rows(cut, [(None, "", 0), (3, text, 0), (3, text, 0), (4, "tail", 0), (4, "other", 0), (5, "", 0)])
     assert remove_repeated_passages(table.limit(0)).count() == 0

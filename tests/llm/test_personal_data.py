@@ -20,7 +20,8 @@ def marked_line(chance):
         text += prose(chance, chance.randint(1, 4))
         if form in FORMS:
             spans.append({"kind": FORMS[form], "start": len(text), "end": len(text) + len(form)})
-        text += "".join(chance.choice("0123456789") if mark == "9" else mark for mark in form) + chance.choice([" ", ". "])
+        text += "".join(chance.choice("0123456789") if mark == "9" else mark for mark in form)
+        text += chance.choice([" ", ". "])
     return text, spans
 
 
@@ -42,7 +43,8 @@ def test_held_out_spans_are_found_exactly(spark, tagger):
 
 def test_exact_matches_all_stay_and_clean_texts_get_nothing(spark, tagger):
     chance = random.Random(2)
-    parts = ["é字 ", "a.b@c.example", "@", "_x", "192.0.2.1", ".256", "4111 1111 1111 1111", " 7", "+1 (202) 555-0100", ", "]
+    parts = ["é字 ", "a.b@c.example", "@", "_x", "192.0.2.1", ".256", " 7", ", "]
+    parts += ["4111 1111 1111 1111", "+1 (202) 555-0100"]
     planted = [(9000 + n, "".join(chance.choices(parts, k=8))) for n in range(200)]
     found = by_id(find_personal_data(documents(spark, corpus() + planted), tagger), "personal_data")
     for doc_id, text in planted:

@@ -15,7 +15,8 @@ PARTS += ["AKIA", "akia", "EXAMPLE00000", "EXAMPLE0000", "0123456789abcdef", "01
 def test_spans_equal_a_plain_scan(spark):
     chance = random.Random(7)
     rows = corpus() + [(9000 + n, "".join(chance.choices(PARTS, k=chance.randint(1, 60)))) for n in range(400)]
-    rows += [(-999, "token=token = abcdefghij"), (-998, "toKen=abcdefghij ſecret=abcdefghij"), (2**62, f"{'f' * 32} " * 5000)]
+    rows += [(-999, "token=token = abcdefghij"), (-998, "toKen=abcdefghij ſecret=abcdefghij")]
+    rows += [(2**62, f"{'f' * 32} " * 5000)]
     found = find_secrets(documents(spark, rows), BASE_RULES)
     expected = {doc_id: brute.secret_spans(text) for doc_id, text in rows}
     assert by_id(found, "secrets") == expected

@@ -69,7 +69,8 @@ def test_odd_texts_get_low_scores_that_depend_on_the_text_alone(spark, model):
 
 
 def test_the_sample_bounds_the_model(spark, labelled):
-    table, labels = documents(spark, [row[:2] for row in labelled]), frame(spark, [row[::2] for row in labelled], LABELS)
+    table = documents(spark, [row[:2] for row in labelled])
+    labels = frame(spark, [row[::2] for row in labelled], LABELS)
     small = fit_toxicity(table, labels, ToxicitySettings(max_examples=100, max_markers=4))
     assert len(small.doc_ids) <= 100 and len(small.markers) == 4
     assert small.prior == pytest.approx(sum(row[2] for row in labelled) / 900)

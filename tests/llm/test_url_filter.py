@@ -20,7 +20,8 @@ def made_up_url(chance):
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(0)
-    return fit_url_model(frame(spark, [made_up_url(chance) for _ in range(300)] + [(None, True), ("x", None)], LABELLED))
+    rows = [made_up_url(chance) for _ in range(300)] + [(None, True), ("x", None)]
+    return fit_url_model(frame(spark, rows, LABELLED))
 
 
 def test_unseen_hosts_are_judged_by_their_host_and_path(spark, model):
