@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from array import array
 
 import numpy as np
@@ -9,11 +10,14 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from nearkin.llm.arrays import ragged_bytes
-from nearkin.llm.batches import Texts, Words
+from nearkin.llm.arrays import bounds_of, ragged_bytes
+from nearkin.llm.batches import Texts, Words, byte_class, dictionary_codes
 
 # Words whose ids a Python worker remembers, at about 130 bytes each.
 REMEMBERED_WORDS = 690_000
+TEXTS_PER_CALL = 16
+IS_LETTER = np.frombuffer(byte_class("[A-Za-z]"), bool)
+IS_STOP = np.frombuffer(byte_class("[.,;:!?]"), bool)
 
 
 class Encoder:
@@ -22,9 +26,10 @@ class Encoder:
     Args:
         tokenizer_file: The vocabulary file. Only the machine that starts the job needs it.
         end_id: The id that is appended to every text.
-        by_words: Set this if the tokenizer drops ASCII white space and never looks across it, as those
-            with word ends do. A text's ids are then those of its words in turn, so each distinct word is
-            encoded once, which is several times faster. Byte-level tokenizers keep spaces and need False.
+        by_words: Set this if the tokenizer drops ASCII white space, and cuts both there and between a
+            letter and a stop or comma, as those with word ends do. A text's ids are then those of its
+            words in turn, so each distinct word is encoded once, which is several times faster.
+            Byte-level tokenizers keep spaces and need False.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int, by_words: bool = False) -> None:
@@ -40,10 +45,9 @@ class Encoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in turn, end ids included, and how many each text has."""
         if self.by_words:
-            words = Words(Texts(column))
-            codes, vocabulary = words.encode()
+            codes, vocabulary, firsts = _words_and_stops(column)
             data, bounds = ragged_bytes(self._recall(vocabulary.to_numpy(zero_copy_only=False).tolist()).take(codes))
-            bounds = bounds[words.bounds]
+            bounds = bounds[firsts]
         else:
             texts = column.cast(pa.large_binary()).fill_null(b"").to_pylist()
             data, bounds = ragged_bytes(pa.array(self._tokenize(texts), pa.large_binary()))
@@ -64,9 +68,20 @@ class Encoder:
 
     def _tokenize(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, packed as 32-bit integers."""
+        # A task has one core, on which the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer, packed = self._tokenizer.value, []
-        for first in range(0, len(texts), 256):
-            strings = [text.decode(errors="replace") for text in texts[first : first + 256]]
+        for first in range(0, len(texts), TEXTS_PER_CALL):
+            strings = [text.decode(errors="replace") for text in texts[first : first + TEXTS_PER_CALL]]
             encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             packed += [array("I", encoding.ids).tobytes() for encoding in encodings]
         return packed
+
+
+def _words_and_stops(column: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """A batch's words with closing stops cut off: each part's code, the distinct parts, and the texts' bounds."""
+    words = Words(Texts(column))
+    data, bounds = words.texts.array, bounds_of(words.ends - words.starts)
+    closed = np.flatnonzero(IS_STOP[data[words.ends - 1]] & IS_LETTER[data[words.ends - 2]])
+    codes, vocabulary = dictionary_codes(data[words.inside], np.insert(bounds, closed + 1, bounds[closed + 1] - 1))
+    return codes, vocabulary, words.bounds + np.searchsorted(closed, words.bounds)
