@@ -52,8 +52,7 @@ class PersonalDataTagger:
     def spans(self, texts: Texts) -> list[tuple[str, int, int]]:
         """The kind and byte range of each span in a batch, without closing punctuation."""
         words = Words(texts, TOKEN_BYTES)
-        sequences, shapes = _lines_of_shapes(words)
-        labels = self.crf.decode(sequences, _feature_rows(shapes, self.columns))
+        labels = self.crf.decode(*_lines(words, *_shapes(words), self.columns))
         found = []
         for word in np.flatnonzero(labels).tolist():
             (kind, continues), start, end = self.labels[labels[word]], int(words.starts[word]), int(words.ends[word])
@@ -86,11 +85,11 @@ def fit_tagger(
                 tags[word] = (span["kind"], place > 0)
 
     labels = sorted({OUTSIDE, *tags})
-    sequences, shapes = _lines_of_shapes(words)
+    codes, shapes = _shapes(words)
     names = sorted({BORDER}.union(*map(_shape_features, shapes)))
     columns = {name: place for place, name in enumerate(names)}
     numbers = np.array([labels.index(tag) for tag in tags], np.int64)
-    crf = fit_crf(sequences, _feature_rows(shapes, columns), numbers, len(labels), penalty)
+    crf = fit_crf(*_lines(words, codes, shapes, columns), numbers, len(labels), penalty)
     return PersonalDataTagger(columns, labels, crf)
 
 
@@ -127,16 +126,14 @@ def _find(column: pa.Array, tagger: PersonalDataTagger) -> Columns:
     return {"personal_data": lists_by_row(spans, rows[order], len(texts))}
 
 
-def _lines_of_shapes(words: Words) -> tuple[Sequences, list[str]]:
-    """A batch's lines as sequences of word shapes, and the distinct shapes."""
+def _shapes(words: Words) -> tuple[np.ndarray, list[str]]:
+    """Each word's place among the batch's distinct shapes, and those shapes."""
     shaped = np.frombuffer(words.texts.data.translate(SHAPES), np.uint8)
     wanted = words.inside & (run_heads(shaped) | (shaped == ord("d")))
     wanted[words.ends] = True
     spelled = shaped[np.flatnonzero(wanted)]
-    types, shapes = dictionary_codes(spelled, np.append(0, np.flatnonzero(spelled == ord(" ")) + 1))
-    line_ends = np.searchsorted(words.starts, np.flatnonzero(words.texts.array == ord("\n")))
-    sequences = Sequences(types, np.diff(line_ends, prepend=0), len(shapes))
-    return sequences, [shape.decode().rstrip() for shape in shapes.to_pylist()]
+    codes, shapes = dictionary_codes(spelled, np.append(0, np.flatnonzero(spelled == ord(" ")) + 1))
+    return codes, [shape.decode().rstrip() for shape in shapes.to_pylist()]
 
 
 def _shape_features(shape: str) -> set[str]:
@@ -147,9 +144,15 @@ def _shape_features(shape: str) -> set[str]:
     return features | {f"shape {core[:24]}", f"outline {outline[:12]}", f"uses {''.join(sorted(set(core)))}"}
 
 
-def _feature_rows(shapes: list[str], columns: dict[str, int]) -> np.ndarray:
-    """A row of the known features for each shape, and a last one for the border of a line."""
-    rows = np.zeros((len(shapes) + 1, len(columns)), np.float32)
-    for row, names in zip(rows, [*map(_shape_features, shapes), {BORDER}], strict=True):
-        row[[columns[name] for name in names if name in columns]] = 1
-    return rows
+def _lines(words: Words, codes: np.ndarray, shapes: list[str], columns: dict[str, int]) -> tuple[Sequences, np.ndarray]:
+    """A batch's lines as sequences, with a row of features for each type of word and a last for the border.
+
+    Shapes with the same known features are one type, so a page of random strings makes few rows.
+    """
+    types = {}
+    numbers = [types.setdefault(frozenset(_shape_features(shape) & columns.keys()), len(types)) for shape in shapes]
+    features = np.zeros((len(types) + 1, len(columns)), np.float32)
+    for row, names in zip(features, [*types, {BORDER}], strict=True):
+        row[[columns[name] for name in names]] = 1
+    line_ends = np.searchsorted(words.starts, np.flatnonzero(words.texts.array == ord("\n")))
+    return Sequences(np.array(numbers, np.int32)[codes], np.diff(line_ends, prepend=0), len(types)), features
