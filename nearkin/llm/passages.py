@@ -28,7 +28,8 @@ from nearkin.plans.skew import attach
 
 PASSAGE_BYTES = 100
 COLLECTION_PIECES = 20_000
-# A crowded bucket's pieces are cut into so many parts at a time.
+# A bucket is crowded if fewer than this many of its size fit in a collection. Its pieces are then cut up.
+BUCKETS_PER_COLLECTION = 5
 SPLIT_WAYS = 8
 KEY = ["_rank", "_variant"]
 PLACE = [*KEY, "start"]
@@ -49,9 +50,9 @@ def remove_repeated_passages(
     A null text is empty. Every input row is returned, with its columns. Rows that agree in id and text
     are one document; other texts of one id are ordered by their hash, and null ids come last.
 
-    Pieces whose anchor occurs once are never moved, and equal pieces are reduced to the earliest before
-    they are shuffled. A bucket of more than ``collection_pieces`` different pieces is split, so a task
-    sorts at most twice that many at once, whatever the data. The result does not depend on that number.
+    Later copies of a whole text go at once. Pieces whose anchor occurs once are never moved, and equal
+    pieces are reduced to the earliest before they are shuffled. A task sorts about ``collection_pieces``
+    at a time, whatever the data, since crowded buckets are split. The result does not depend on that number.
     """
     if length < 8:
         raise ValueError("passages must be at least 8 bytes long")
@@ -60,9 +61,12 @@ def remove_repeated_passages(
     keyed = documents.drop("removed").withColumns({"_rank": rank, "_variant": F.xxhash64(content)})
     texts = keyed.select(*KEY, content.alias("text"))
     with workspace(documents.sparkSession) as keep:
-        suspects = materialize(_pieces_with_shared_anchors(texts, length))
-        pieces = _split_crowded(_earliest(_read_pieces(texts, suspects, length)), length, collection_pieces)
-        removals = keep(_removed_runs(suspects, _first_occurrences(pieces, length, collection_pieces), length))
+        copies = _later_copies(texts, length)
+        suspects = _pieces_with_shared_anchors(texts.join(copies, KEY, "left_anti"), length)
+        pieces = _earliest(_read_pieces(texts, suspects, length))
+        pieces = _split_crowded(pieces, length, max(collection_pieces // BUCKETS_PER_COLLECTION, 1))
+        firsts = _first_occurrences(pieces, length, collection_pieces)
+        removals = keep(_removed_runs(suspects, firsts, length).unionByName(copies))
     cut = keyed.join(removals, KEY, "left").drop(*KEY).withColumn("removed", F.coalesce("removed", F.array()))
     return cut.withColumn("kept", _without(content, F.col("removed")))
 
@@ -72,13 +76,23 @@ def _anchor_bytes(length: int) -> int:
     return 8 * max(length // 24, 1)
 
 
+def _later_copies(texts: DataFrame, length: int) -> DataFrame:
+    """The stored keys of the texts that equal an earlier one and hold a window, with all their bytes ``removed``."""
+    digests = texts.selectExpr(*KEY, "length(text) AS size", "unhex(sha2(text, 256)) AS digest")
+    digests = materialize(digests.where(F.col("size") >= length))
+    compared = attach(digests, digests.groupBy("digest").agg(F.min("_rank").alias("first")), ["digest"])
+    later = compared.where("_rank > first").select(*KEY, "size").distinct()
+    return materialize(later.selectExpr(*KEY, "array(named_struct('start', 0, 'end', size)) AS removed"))
+
+
 def _pieces_with_shared_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """For each text that has any, its ``pieces`` whose anchor another piece has too."""
-    anchored = annotate(texts, lambda column: _cut_at_anchors(column, length), PIECES, batch_bytes=1 << 16)
-    pieces = materialize(anchored.select(*KEY, F.inline("pieces")))
-    shared = pieces.groupBy("bucket").count().where("count > 1").select("bucket")
-    listed = F.collect_set(F.struct("bucket", "start", "n_windows", "lead")).alias("pieces")
-    return attach(pieces, shared, ["bucket"], "left_semi").groupBy(*KEY).agg(listed)
+    """For each text that has any, its ``pieces`` whose anchor another piece has too; stored."""
+    with workspace(texts.sparkSession) as keep:
+        anchored = annotate(texts, lambda column: _cut_at_anchors(column, length), PIECES, batch_bytes=1 << 16)
+        pieces = materialize(anchored.select(*KEY, F.inline("pieces")))
+        shared = pieces.groupBy("bucket").count().where("count > 1").select("bucket")
+        listed = F.collect_set(F.struct("bucket", "start", "n_windows", "lead")).alias("pieces")
+        return keep(attach(pieces, shared, ["bucket"], "left_semi").groupBy(*KEY).agg(listed))
 
 
 def _cut_at_anchors(column: pa.Array, length: int) -> Columns:
@@ -145,7 +159,7 @@ def _split_crowded(pieces: DataFrame, length: int, limit: int) -> DataFrame:
         if crowded.isEmpty():
             break
         settled = settled.unionByName(pieces.join(crowded, "bucket", "left_anti"))
-        width = max(SPLIT_WAYS**power for power in range(width.bit_length()) if SPLIT_WAYS**power < width)
+        width = max(width // SPLIT_WAYS, 1)
         parts = (
             pieces.join(crowded, "bucket", "left_semi")
             .withColumn("last", F.expr(f"lead - length(piece) + {length}"))
