@@ -113,19 +113,27 @@ def _linkable(rows: DataFrame, classes: DataFrame, rules: JaccardRules) -> DataF
 
 
 def _links(sets: DataFrame, rules: JaccardRules) -> DataFrame:
-    """Enough verified links between the sets to connect all that the full join connects."""
+    """Pairs of sets that connect exactly those which the full join connects."""
     postings = materialize(prefix_postings(sets, rules))
     crowds = postings.groupBy("shingle").agg(
         F.count("*").alias("n_sets"), F.min(F.struct("rarity", "digest")).alias("centre")
     )
     crowds = materialize(crowds.where(F.col("n_sets") > rules.crowd_size).select("shingle", "centre"))
-    spokes = postings.join(crowds, "shingle").where("digest <> centre.digest")
-    spokes = spokes.selectExpr("digest AS digest_1", "centre.digest AS digest_2", "centre").distinct()
-    stars = _verified(spokes, sets, rules).groupBy("digest_1").agg(F.min("centre")["digest"].alias("digest_2"))
-    stars = materialize(stars)
-    starred = postings.join(stars.toDF("digest", "star"), "digest", "left")
-    starred = materialize(starred.withColumn("star", F.coalesce("star", "digest")).drop("rarity"))
-    return _verified(_candidates(starred, crowds, rules), sets, rules).unionByName(stars)
+    stars = materialize(_stars(postings.join(crowds, "shingle"), sets, rules))
+    starred = postings.join(stars, "digest", "left").withColumn("star", F.coalesce("star", "digest"))
+    return _verified(_candidates(materialize(starred.drop("rarity")), crowds, rules), sets, rules).union(stars)
+
+
+def _stars(crowded: DataFrame, sets: DataFrame, rules: JaccardRules) -> DataFrame:
+    """The ``star`` of each set that links with the ``centre``, the most typical set, of a crowded shingle.
+
+    It is named after the most typical such centre, or after the one that this centre links with in turn.
+    """
+    spokes = crowded.selectExpr("digest AS digest_1", "centre.digest AS digest_2", "centre")
+    linked = _verified(spokes.where("digest_1 <> digest_2").distinct(), sets, rules)
+    best = materialize(linked.groupBy("digest_1").agg(F.min("centre")["digest"].alias("digest_2")))
+    onward = best.join(best.toDF("digest_2", "beyond"), "digest_2", "left")
+    return onward.selectExpr("digest_1 AS digest", "coalesce(beyond, digest_2) AS star")
 
 
 def prefix_postings(sets: DataFrame, rules: JaccardRules) -> DataFrame:
@@ -166,27 +174,34 @@ def prefix_postings(sets: DataFrame, rules: JaccardRules) -> DataFrame:
 def _candidates(postings: DataFrame, crowds: DataFrame, rules: JaccardRules) -> DataFrame:
     """The pairs from different stars that share as many prefix shingles as the larger set demands.
 
-    The sets of a crowded shingle's main star are connected already. They look up only a second list,
-    of the shingle's other sets, so the pairs within that star are never formed. Long lists are salted.
+    A shingle's postings are listed by size, and a set skips every list in which no set could overlap it
+    enough. Long lists are salted. Where one large star holds a shingle, its sets are connected already.
+    They look up only a second list, of the shingle's other sets, so their own pairs are never formed.
+    Near such a star all sets share many prefix shingles; demanding more than one would only cost postings.
     """
     members = postings.join(crowds, "shingle", "left_semi").groupBy("shingle", "star").count()
-    main_stars = members.groupBy("shingle").agg(F.max(F.struct("count", "star"))["star"].alias("main_star"))
-    sided = attach(postings, main_stars, ["shingle"], "left")
-    sided = sided.withColumn("main", F.col("star").eqNullSafe(F.col("main_star"))).drop("main_star")
+    large = members.where(F.col("count") > rules.crowd_size).groupBy("shingle")
+    sided = attach(postings, large.agg(F.expr("max(struct(count, star)).star AS main_star")), ["shingle"], "left")
+    sided = sided.withColumn("main", F.col("star").eqNullSafe(F.col("main_star")))
 
     position, size = F.col("position"), F.col("size")
-    indexed = sided.where(position < size - rules.overlap("size", "size") + rules.max_matches).drop("matches")
+    indexed = sided.where(position < size - rules.overlap("size", "size") + rules.max_matches)
     indexed = indexed.withColumn("main", F.expr("explode(if(main, array(false), array(false, true)))"))
-    probes = as_side(sided.where(position < rules.spare() + F.col("matches")), 1)
-    probes = probes.withColumnsRenamed({"shingle_1": "shingle_2", "main_1": "main_2"})
-    met = CopyGroups(indexed, ["shingle", "main"]).expand(probes, 2)
+    lists = CopyGroups(indexed.drop("matches", "main_star"), ["shingle", "main", "size"], {"first": F.min(position)})
+
+    matches = F.expr("if(count(main_star) OVER (PARTITION BY digest) > 0, 1, matches)")
+    probes = sided.withColumn("matches", matches).where(position < rules.spare() + F.col("matches")).drop("main_star")
+    probes = as_side(probes, 1).withColumnsRenamed({"shingle_1": "shingle_2", "main_1": "main_2"})
+    lookups = probes.join(as_side(lists.groups, 2), ["shingle_2", "main_2"])
+    lookups = lookups.withColumn("overlap", rules.overlap("size_1", "size_2")).where(
+        """size_2 BETWEEN overlap AND size_1
+        AND position_1 < size_1 - overlap + matches_1 AND first_2 < size_2 - overlap + matches_1"""
+    )
 
     flipped = " + ".join(f"bit_count({name}_1 ^ {name}_2)" for name in SKETCH_COLUMNS)
-    plausible = met.withColumn("overlap", rules.overlap("size_1", "size_2")).where(
-        f"""star_1 <> star_2 AND overlap <= size_2
-        AND (size_2 < size_1 OR (size_2 = size_1 AND digest_2 < digest_1))
-        AND position_1 < size_1 - overlap + matches_1 AND position_2 < size_2 - overlap + matches_1
-        AND {flipped} <= size_1 + size_2 - 2 * overlap"""
+    plausible = lists.expand(lookups, 2).where(
+        f"""star_1 <> star_2 AND (size_2 < size_1 OR digest_2 < digest_1)
+        AND position_2 < size_2 - overlap + matches_1 AND {flipped} <= size_1 + size_2 - 2 * overlap"""
     )
     return plausible.groupBy(*PAIR, "matches_1").count().where("count >= matches_1").select(*PAIR)
 
