@@ -93,6 +93,11 @@ def emit_copies(drawn: DataFrame) -> DataFrame:
 def mix_sources(
     documents: DataFrame, weighting: Weighting, budget: float = 1.0, max_epochs: float = 4.0, seed: int = 0
 ) -> DataFrame:
-    """The mixed corpus: each document as often as its source's rate and its own draw say. Sizes are in words."""
+    """The mixed corpus: each document as often as its source's rate and its own draw say.
+
+    Sizes are in words, and a null or empty text has none. Repeated rows each count and are drawn alike. All
+    columns stay, except that those of :func:`draw_copies` and ``copy`` replace any of the same name. An empty
+    table gives an empty mix.
+    """
     plan = plan_mix(documents.select("source", word_count().alias("size")), weighting, budget, max_epochs)
     return emit_copies(draw_copies(documents, plan, seed))

@@ -44,7 +44,8 @@ def write_tokens(documents: DataFrame, folder: str, encoder: Encoder, shard_toke
 
     Every row is written, so a repeated document is there as often as it came. Rows of one id follow each
     other in the order of their texts, null ids come first, and a null or empty text is just the end id.
-    Other columns are not read. A shard ends with the batch that fills it to ``shard_tokens``.
+    Other columns are not read, and an empty table gives a manifest without shards. A shard ends with the
+    batch that fills it to ``shard_tokens``, so even a very long text lies in one.
 
     The texts are shuffled once, into ranges of ids. Only the manifest, one row per shard, is summed in
     one place. A folder that already holds a manifest is refused.
