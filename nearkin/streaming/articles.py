@@ -43,6 +43,7 @@ BURSTS = Table(
     "load_day date, simhash bigint, n_deliveries bigint, first_loaded_at timestamp, last_loaded_at timestamp",
     "load_day",
 )
+UNCOUNTED = Table("uncounted", f"{ARTICLE_SCHEMA}, loaded_at timestamp, load_day date", "load_day")
 HITS = Table("hits", f"reported bigint, {ARTICLE_SCHEMA}, first_loaded_at timestamp, shard int", "shard")
 TALLIES = Table(
     "tallies", "report_id bigint, n_articles bigint, n_accounts bigint, first_loaded_at timestamp, shard int", "shard"
@@ -148,26 +149,32 @@ def watch_bursts(
 ) -> DataStreamWriter:
     """Keep in ``bursts`` each fingerprint delivered at least that often within one UTC load day.
 
-    This needs no join, so it can run every few seconds and reports a mass mailing while it is under
-    way. Deliveries must come in ``loaded_at`` order to within ``disorder``; a day's counts leave
-    the state store once the watermark has passed it.
+    This reads no history, so it can run every few seconds and reports a mass mailing while it is under
+    way. Deliveries should come in ``loaded_at`` order to within ``disorder``: a day's counts leave
+    the state store once the watermark has passed it, and its later deliveries go to ``uncounted``.
     """
+    keys, valid = ["load_day", "simhash"], valid_deliveries(deliveries).select(*ARTICLE, "loaded_at")
     counts = (
-        valid_deliveries(deliveries)
-        .withWatermark("loaded_at", disorder)
+        valid.withWatermark("loaded_at", disorder)
         .groupBy(F.window("loaded_at", "1 day"), "simhash")
         .agg(
             F.count("*").alias("n_deliveries"),
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
+        .withColumn("load_day", utc_day("window.start"))
+        .select(*BURSTS.columns)
     )
-    bursts = counts.where(F.col("n_deliveries") >= min_deliveries).withColumn("load_day", utc_day("window.start"))
 
     def apply(batch: DataFrame, store: Store, changes: Changes) -> None:
-        changes.upsert(BURSTS, batch, ["load_day", "simhash"])
-
-    return into_store(bursts, root, apply).outputMode("update")
+        both = materialize(batch)
+        updated, arrived = both.where("n_deliveries IS NOT NULL"), both.where("n_deliveries IS NULL")
+        changes.upsert(BURSTS, updated.where(F.col("n_deliveries") >= min_deliveries), keys)
+        # Every counted delivery updates its key, so one without an update fell behind the watermark.
+        changes.append(UNCOUNTED, arrived.join(updated, keys, "left_anti"))
+
+    counts_and_deliveries = union_all([counts, valid.withColumn("load_day", utc_day("loaded_at"))])
+    return into_store(counts_and_deliveries, root, apply).outputMode("update")
 
 
 def tally_reported_hits(

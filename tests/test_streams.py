@@ -163,6 +163,20 @@ def test_bursts_add_up_across_batches_and_closed_days_leave_the_state(spark, tmp
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_a_delivery_for_a_closed_day_is_recorded_once_and_changes_no_burst(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "fingerprints")
+    writer = articles.watch_bursts(feed.stream, feed.root, min_deliveries=2)
+    feed.land([delivery(("a", 7, DAY), 9), delivery(("b", 7, DAY), 9), delivery(("c", 7, DAY), 30)])
+    drain(writer)
+    assert feed.read(articles.UNCOUNTED).isEmpty()
+    feed.land([delivery(("late", 7, DAY), 10), delivery(("d", 7, DAY), 25)])
+    with crash_in("create_text", completed=True):
+        drain(writer)
+    drain(writer)
+    assert_rows(feed.read(articles.UNCOUNTED).select("account_id", "load_day"), [("late", DAY)])
+    assert_rows(feed.read(articles.BURSTS).select("load_day", "n_deliveries"), [(DAY, 2), (DAY + timedelta(1), 2)])
+
+
 def test_a_hash_given_by_very_many_reports_is_tallied_in_every_batch(spark, tmp_path):
     feed = Feed(spark, tmp_path, "fingerprints")
     reports = frame(spark, [(report_id, "7") for report_id in range(SHARD_ROWS + 1)], "reported_hashes")
