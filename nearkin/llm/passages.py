@@ -34,6 +34,8 @@ SPLIT_WAYS = 8
 KEY = ["_rank", "_variant"]
 PLACE = [*KEY, "start"]
 PIECES = "pieces array<struct<bucket long, start int, n_windows int, lead int>>"
+# The ``lead`` of a piece that only repeats the bytes just before it, and so needs no sorting.
+ECHO = -1
 
 
 def remove_repeated_passages(
@@ -50,9 +52,10 @@ def remove_repeated_passages(
     A null text is empty. Every input row is returned, with its columns. Rows that agree in id and text
     are one document; other texts of one id are ordered by their hash, and null ids come last.
 
-    Later copies of a whole text go at once. Pieces whose anchor occurs once are never moved, and equal
-    pieces are reduced to the earliest before they are shuffled. A task sorts about ``collection_pieces``
-    at a time, whatever the data, since crowded buckets are split. The result does not depend on that number.
+    Later copies of a whole text go at once, and so does the rest of a run of a few bytes over and over.
+    Pieces whose anchor occurs once are never moved, and equal pieces are reduced to the earliest before
+    they are shuffled. A task sorts about ``collection_pieces`` at a time, whatever the data, since crowded
+    buckets are split. The result does not depend on that number.
     """
     if length < 8:
         raise ValueError("passages must be at least 8 bytes long")
@@ -118,22 +121,38 @@ def _cut_at_anchors(column: pa.Array, length: int) -> Columns:
     rows = np.searchsorted(bounds, cuts[:-1], "right") - 1
     inside = cuts[:-1] < stops[rows]
     starts, rows = cuts[:-1][inside], rows[inside]
-    anchors = least[starts].astype(np.uint32)
+    anchors, n_windows = least[starts].astype(np.uint32).astype(np.int64), np.diff(cuts)[inside]
+
+    # Text with a short period has an anchor in every period. Its pieces after the first become one.
+    periods = np.diff(anchors, prepend=0)
+    periods[run_heads(rows, hashes[anchors]) | (starts - periods < bounds[rows])] = 0
+    echoes = _echoes(data, starts, starts + n_windows + length - 1, periods)
+    heads = np.flatnonzero(~echoes | run_heads(echoes))
     pieces = struct_array(
-        bucket=hashes[anchors].view(np.int64),
-        start=starts - bounds[rows],
-        n_windows=np.diff(cuts)[inside],
-        lead=anchors - starts,
+        bucket=hashes[anchors[heads]].view(np.int64),
+        start=(starts - bounds[rows])[heads],
+        n_windows=np.add.reduceat(n_windows, heads),
+        lead=np.where(echoes, ECHO, anchors - starts)[heads],
     )
-    return {"pieces": lists_by_row(pieces, rows, len(column))}
+    return {"pieces": lists_by_row(pieces, rows[heads], len(column))}
+
+
+def _echoes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, periods: np.ndarray) -> np.ndarray:
+    """Whether each range of bytes equals the one that starts its period earlier; never for a period of 0."""
+    echoes = np.zeros(len(starts), bool)
+    for period in np.unique(periods[periods > 0]).tolist():
+        breaks, chosen = np.flatnonzero(data[period:] != data[:-period]) + period, periods == period
+        echoes[chosen] = breaks.searchsorted(starts[chosen]) == breaks.searchsorted(ends[chosen])
+    return echoes
 
 
 def _read_pieces(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
-    """One row for each suspect, with its bytes as ``piece``."""
+    """One row for each suspect that may hold a first occurrence, with its bytes as ``piece``."""
+    wanted = F.filter("pieces", lambda at: at["lead"] != ECHO)
 
     def filled(text: Column) -> Column:
         return F.transform(
-            "pieces", lambda at: at.withField("piece", F.substring(text, at["start"] + 1, at["n_windows"] + length - 1))
+            wanted, lambda at: at.withField("piece", F.substring(text, at["start"] + 1, at["n_windows"] + length - 1))
         )
 
     return texts.join(suspects, KEY).select(*KEY, F.inline(let(F.col("text"), filled)))

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,22 @@ def test_a_passage_in_every_document_is_split_over_small_buckets(spark, monkeypa
     assert largest[0] <= 12
 
 
+@pytest.mark.parametrize("length", [13, 100])
+def test_runs_with_a_short_period_equal_brute_force(spark, length):
+    chance = random.Random(5)
+    units = ["-", "=-", "é ", "0, ", "<br>\n", *(prose(chance, n_words) for n_words in (2, 5, 8, 12))]
+    texts = ["".join(unit * chance.randint(1, 130) for unit in chance.choices(units, k=4)) for _ in range(60)]
+    check(spark, list(enumerate([*texts, "+" * length, "*" * (length + 1), "*" * 500, "*" * 501])), length)
+
+
+@pytest.mark.parametrize("unit", ["a", "ab ", "<td></td>"])
+def test_a_long_run_with_a_short_period_makes_few_pieces(unit):
+    text = (unit * 300_000).encode()
+    (pieces,) = passages._cut_at_anchors(pa.array([text]), 100)["pieces"].to_pylist()
+    assert len(pieces) <= 3
+    assert sum(piece["n_windows"] for piece in pieces) == len(text) - 99
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = "".join(random.Random(1).choices("abcdefgh", k=120))
     rows = [(None, text), (3, text), (3, text), (4, text + "tail"), (4, "other"), (5, None)]
