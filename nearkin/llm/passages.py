@@ -17,8 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearkin import filesystem
-from nearkin.llm.arrays import GOLDEN, MIXERS, lists_by_row, ragged_bytes, ranges, rows_of, run_heads, struct_array
-from nearkin.llm.batches import Columns, annotate
+from nearkin.llm.arrays import (
+    GOLDEN,
+    MIXERS,
+    bounds_of,
+    lists_by_row,
+    ragged_bytes,
+    ranges,
+    rows_of,
+    run_heads,
+    struct_array,
+)
+from nearkin.llm.batches import Columns, annotate, dictionary_codes
 from nearkin.llm.collection_bwt import build_index
 from nearkin.llm.expressions import let
 from nearkin.llm.workspace import workspace
@@ -210,7 +220,7 @@ def _first_occurrences(pieces: DataFrame, length: int, collection_pieces: int) -
         for collection in _collections(batches, collection_pieces):
             yield _first_windows(collection.sort_by([(name, "ascending") for name in PLACE]), length, folder_uri)
 
-    dealt = pieces.drop("lead").repartition(shuffle_partitions(pieces), "bucket").sortWithinPartitions("bucket")
+    dealt = pieces.repartition(shuffle_partitions(pieces), "bucket").sortWithinPartitions("bucket")
     return dealt.mapInArrow(sort_collections, "_rank long, _variant long, start int, end int")
 
 
@@ -231,16 +241,17 @@ def _collections(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
 
 
 def _first_windows(pieces: pa.RecordBatch, length: int, folder_uri: str) -> pa.RecordBatch:
-    """The runs of first windows of pieces that are ordered by place. One alone in its bucket repeats nothing."""
-    n_windows = np.diff(ragged_bytes(pieces["piece"])[1]) - length + 1
-    _, buckets, sizes = np.unique(pieces["bucket"].to_numpy(), return_inverse=True, return_counts=True)
-    rivals = sizes[buckets] > 1
-    index = build_index(*ragged_bytes(pieces["piece"].filter(rivals)), folder_uri)
-    equals = np.cumsum(index.lcp < length)[index.suffix_rows(n_windows[rivals])]
-
-    owners = rows_of(n_windows)
-    first = ~rivals[owners]
-    first[np.flatnonzero(~first)[np.unique(equals, return_index=True)[1]]] = True
+    """The runs of first windows of pieces that are ordered by place."""
+    data, bounds = ragged_bytes(pieces["piece"])
+    n_windows = np.diff(bounds) - length + 1
+    rivals, skipped, counts = _contested(pieces, length)
+    sizes = counts + length - 1
+    index = build_index(data[ranges(bounds[rivals] + skipped, sizes)], bounds_of(sizes), folder_uri)
+    equals = np.cumsum(index.lcp < length)[index.suffix_rows(counts)]
+
+    owners, contested = rows_of(n_windows), ranges(bounds_of(n_windows)[rivals] + skipped, counts)
+    first = np.ones(len(owners), bool)
+    first[np.delete(contested, np.unique(equals, return_index=True)[1])] = False
     owners, starts = owners[first], ranges(pieces["start"].to_numpy(), n_windows)[first].astype(np.int32)
     heads = np.flatnonzero(run_heads(owners, starts - np.arange(len(starts))))
     ends = starts[heads] + np.diff(heads, append=len(starts)).astype(np.int32)
@@ -248,6 +259,30 @@ def _first_windows(pieces: pa.RecordBatch, length: int, folder_uri: str) -> pa.R
     return runs.append_column("start", pa.array(starts[heads])).append_column("end", pa.array(ends))
 
 
+def _contested(pieces: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pieces with windows that another piece may hold too: their rows, first such window and how many.
+
+    Half of the rest of a window lies on one side of its anchor: before it in a piece's early windows, and
+    after it in the late ones. Equal windows have that *flank* in common, which most pieces that merely
+    share a common phrase do not.
+    """
+    (data, bounds), leads = ragged_bytes(pieces["piece"]), pieces["lead"].to_numpy()
+    buckets = np.unique(pieces["bucket"].to_numpy(), return_inverse=True)[1]
+    n_windows, flank = np.diff(bounds) - length + 1, (length - _anchor_bytes(length)) // 2
+    n_early = np.clip(leads - flank + 1, 0, n_windows)
+
+    def is_shared(held: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        sizes = held * flank
+        codes, _ = dictionary_codes(data[ranges(bounds[:-1] + offsets, sizes)], bounds_of(sizes))
+        _, kinds, holders = np.unique(buckets << 32 | codes, return_inverse=True, return_counts=True)
+        return held & (holders[kinds] > 1)
+
+    firsts = np.where(is_shared(n_early > 0, leads - flank), 0, n_early)
+    stops = np.where(is_shared(n_early < n_windows, leads + _anchor_bytes(length)), n_windows, n_early)
+    rows = np.flatnonzero(firsts < stops)
+    return rows, firsts[rows], (stops - firsts)[rows]
+
+
 def _removed_runs(suspects: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
     """For each text that loses any, the bytes under its suspect windows that are not first occurrences."""
     firsts = firsts.groupBy(*KEY).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))

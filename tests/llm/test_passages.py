@@ -66,6 +66,18 @@ def test_a_long_run_with_a_short_period_makes_few_pieces(unit):
     assert sum(piece["n_windows"] for piece in pieces) == len(text) - 99
 
 
+def test_shared_stretches_just_below_and_above_the_length(spark):
+    chance = random.Random(6)
+
+    def letters(count):
+        return "".join(chance.choices("abcdefghijklmnop", k=count))
+
+    stretches = [letters(chance.choice([40, 66, 98, 99, 100, 101, 135])) for _ in range(600)]
+    texts = [letters(chance.randint(0, 80)) + stretch + letters(chance.randint(0, 80)) for stretch in stretches * 2]
+    found = check(spark, list(enumerate(texts)), 100)
+    assert 200 < sum(bool(removed) for removed, _ in found.values()) < 400
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = "".join(random.Random(1).choices("abcdefgh", k=120))
     rows = [(None, text), (3, text), (3, text), (4, text + "tail"), (4, "other"), (5, None)]
