@@ -37,6 +37,7 @@ HEADER_WORDS = 3
 SHARD_TOKENS = 1 << 22
 ENCODE_BYTES = 2 << 20
 READ_TOKENS = 1 << 18
+SHARD_SCHEMA = "file string, n_documents long, n_tokens long, n_bytes long"
 
 
 def write_tokens(documents: DataFrame, folder: str, encoder: Encoder, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
@@ -47,8 +48,8 @@ def write_tokens(documents: DataFrame, folder: str, encoder: Encoder, shard_toke
     Other columns are not read, and an empty table gives a manifest without shards. A shard ends with the
     batch that fills it to ``shard_tokens``, so even a very long text lies in one.
 
-    The texts are shuffled once, into ranges of ids. Only the manifest, one row per shard, is summed in
-    one place. A folder that already holds a manifest is refused.
+    The texts are shuffled once, into ranges of ids. Only one total per range is summed in one place.
+    A folder that already holds a manifest is refused.
     """
     spark = documents.sparkSession
     if filesystem.exists(spark, f"{folder}/manifest"):
@@ -57,17 +58,21 @@ def write_tokens(documents: DataFrame, folder: str, encoder: Encoder, shard_toke
     shards_uri = filesystem.task_uri(spark, f"{folder}/shards")
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, offset = TaskContext.get().partitionId(), 0
         for number, (doc_ids, ids, sizes) in enumerate(_fill_shards(batches, encoder, shard_tokens)):
-            name = f"{TaskContext.get().partitionId():09}-{number:06}-{uuid.uuid4().hex}.dac"
+            name = f"{part:09}-{number:06}-{uuid.uuid4().hex}.dac"
             n_bytes = _write_shard(f"{shards_uri}/{name}", doc_ids, ids, sizes)
             entry = {"file": name, "n_documents": len(sizes), "n_tokens": len(ids), "n_bytes": n_bytes}
-            yield pa.RecordBatch.from_pylist([entry])
+            yield pa.RecordBatch.from_pylist([{**entry, "part": part, "offset": offset}])
+            offset += len(ids)
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    shards = ordered.mapInArrow(write_shards, "file string, n_documents long, n_tokens long, n_bytes long")
-    start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
-    return materialize(shards.withColumn("start", start), f"{folder}/manifest")
+    shards = materialize(ordered.mapInArrow(write_shards, f"{SHARD_SCHEMA}, part long, offset long"))
+    totals = shards.groupBy("part").agg(F.sum("n_tokens").alias("total"))
+    origins = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("origin"))
+    manifest = shards.join(origins, "part").withColumn("start", F.col("origin") + F.col("offset"))
+    return materialize(manifest.drop("part", "origin", "offset"), f"{folder}/manifest")
 
 
 def _fill_shards(
