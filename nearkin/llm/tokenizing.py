@@ -18,6 +18,7 @@ REMEMBERED_WORDS = 690_000
 TEXTS_PER_CALL = 16
 IS_LETTER = np.frombuffer(byte_class("[A-Za-z]"), bool)
 IS_STOP = np.frombuffer(byte_class("[.,;:!?]"), bool)
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 
 
 class Encoder:
@@ -38,6 +39,7 @@ class Encoder:
         tokenizer.no_padding()
         self.end_id = end_id
         self.by_words = by_words
+        self._spellings = _letter_spellings(tokenizer)
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
         # A worker keeps its own copy of a broadcast value from task to task, so this memo stays warm.
         self._memo = spark.sparkContext.broadcast({})
@@ -60,12 +62,26 @@ class Encoder:
         memo = self._memo.value
         packed = list(map(memo.get, words))
         unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unknown, self._tokenize([words[place] for place in unknown]), strict=True):
+        for place, ids in zip(unknown, self._tokenize_words([words[place] for place in unknown]), strict=True):
             packed[place] = ids
             if len(memo) < REMEMBERED_WORDS and len(ids) < 64:
                 memo[words[place]] = ids
         return pa.array(packed, pa.large_binary())
 
+    def _tokenize_words(self, words: list[bytes]) -> list[bytes]:
+        """Like :meth:`_tokenize`. A word of Latin letters needs no splitting, so it goes straight to the model."""
+        if not self._spellings:
+            return self._tokenize(words)
+        tokenize, packed = self._tokenizer.value.model.tokenize, {}
+        for word in words:
+            string = word.decode(errors="replace")
+            if not string.strip(LATIN_LETTERS):
+                tokens = tokenize(string.translate(self._spellings))
+                packed[word] = array("I", [token.id for token in tokens]).tobytes()
+        others = [word for word in words if word not in packed]
+        packed.update(zip(others, self._tokenize(others), strict=True))
+        return [packed[word] for word in words]
+
     def _tokenize(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, packed as 32-bit integers."""
         # A task has one core, on which the library's own threads would only get in each other's way.
@@ -78,6 +94,20 @@ class Encoder:
         return packed
 
 
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each Latin letter reaches the tokenizer's model; empty unless a word of them arrives whole, so spelled."""
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or any(token.content.isalpha() for token in added):
+        return {}
+    spellings = {ord(letter): "".join(pieces(letter)) for letter in LATIN_LETTERS}
+    return spellings if pieces(LATIN_LETTERS) == [LATIN_LETTERS.translate(spellings)] else {}
+
+
 def _words_and_stops(column: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """A batch's words with closing stops cut off: each part's code, the distinct parts, and the texts' bounds."""
     words = Words(Texts(column))

@@ -1,12 +1,15 @@
 import os
+import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from nearkin.llm.token_files import open_shard, read_tokens, write_tokens
-from nearkin.llm.tokenizing import Encoder
+from nearkin.llm.tokenizing import LATIN_LETTERS, Encoder
 from tests.llm.samples import corpus, documents
 
 
@@ -38,6 +41,16 @@ def test_files_hold_what_the_tokenizer_gives_for_whole_texts(spark, tmp_path, na
                 assert shard.tokens[place] == tokens[entry.start + place]
 
 
+def test_words_of_any_letters_get_the_ids_of_the_whole_text(spark, data_dir):
+    chance, name = random.Random(0), vocabulary("word_bpe_49k.json")
+    parts = [*LATIN_LETTERS, *" " * 30, *"İΣœ×7.,\u0301\u00a0", "'s", "<|endoftext|>"]
+    texts = ["".join(chance.choices(parts, k=300)) for _ in range(300)]
+    texts += pq.read_table(f"{data_dir}/documents.parquet")["text"].drop_null().to_pylist()
+    ids, _ = Encoder(spark, name, 2, by_words=True).encode(pa.array(texts))
+    whole = Tokenizer.from_file(name).encode_batch(texts, add_special_tokens=False)
+    assert ids.tolist() == [token for encoding in whole for token in [*encoding.ids, 2]]
+
+
 def test_order_holds_over_many_shards_and_leftovers_are_ignored(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     encoder = Encoder(spark, vocabulary("word_bpe_49k.json"), 2, by_words=True)
