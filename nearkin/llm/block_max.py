@@ -7,11 +7,15 @@ from itertools import pairwise
 
 import numpy as np
 
-from nearkin.llm.arrays import bounds_of, ranges, rows_of
+from nearkin.llm.arrays import bounds_of, ranges, rows_of, run_heads
 
 BLOCK_SIZE = 128
 # Covers the rounding by which a bound can fall short of a score that it equals.
 ROUNDING = 1e-9
+# Pairing two postings costs about as much as this many cells of a matrix product.
+CELLS_PER_PAIR = 300
+# Bounds the memory of a product, however many terms the vectors share.
+TERMS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -44,50 +48,106 @@ class SparseRows:
         return self.take(np.unique(inverse, return_index=True)[1]), inverse
 
 
+class Postings:
+    """Vectors listed by term. Only the ``terms`` that they hold take up room."""
+
+    def __init__(self, vectors: SparseRows) -> None:
+        order = np.argsort(vectors.terms, kind="stable")
+        starts = np.flatnonzero(run_heads(vectors.terms[order]))
+        self.n_vectors, self.terms = len(vectors), vectors.terms[order[starts]].astype(np.int32)
+        self._bounds = np.append(starts, len(order))
+        self._rows = vectors.rows()[order].astype(np.min_scalar_type(len(vectors)))
+        self._values = vectors.values[order]
+
+    def maxima(self) -> np.ndarray:
+        """The highest value of each term."""
+        return np.maximum.reduceat(self._values, self._bounds[:-1])
+
+    def sizes(self, lists: np.ndarray) -> np.ndarray:
+        """The number of postings of the terms at these places."""
+        return self._bounds[lists + 1] - self._bounds[lists]
+
+    def read(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The postings of the terms at these places: for each its place in ``lists``, its vector and its value."""
+        sizes = self.sizes(lists)
+        postings = ranges(self._bounds[lists], sizes)
+        return rows_of(sizes), self._rows[postings], self._values[postings]
+
+
+class Probes:
+    """A batch of queries, of which only the ``active`` ones are scored."""
+
+    def __init__(self, queries: SparseRows, n_terms: int) -> None:
+        self.active, self._postings, self._lists = np.arange(len(queries)), Postings(queries), np.full(n_terms, -1)
+        self._lists[self._postings.terms] = np.arange(len(self._postings.terms))
+
+    def products(self, vectors: Postings) -> np.ndarray:
+        """Each active query's dot products with the vectors. Terms that many of both hold go by matrix product."""
+        own, width = self._postings, vectors.n_vectors
+        # The other queries share a last row, which is left out of the result.
+        places = np.full(own.n_vectors, len(self.active))
+        places[self.active] = np.arange(len(self.active))
+        products = np.zeros((len(self.active) + 1, width))
+        shared = np.flatnonzero(self._lists[vectors.terms] >= 0)
+        for lists in np.array_split(shared, len(shared) // TERMS_AT_ONCE + 1):
+            own_lists = self._lists[vectors.terms[lists]]
+            n_pairs = own.sizes(own_lists) * vectors.sizes(lists)
+            common = n_pairs * CELLS_PER_PAIR > own.n_vectors * max(width, BLOCK_SIZE)
+            left, right = np.zeros((common.sum(), len(products))), np.zeros((common.sum(), width))
+            terms, rows, values = own.read(own_lists[common])
+            left.ravel()[terms * len(products) + places[rows]] = values
+            terms, slots, values = vectors.read(lists[common])
+            right[terms, slots] = values
+            products += left.T @ right
+            terms, slots, values = vectors.read(lists[~common])
+            pairs, rows, own_values = own.read(own_lists[~common][terms])
+            np.add.at(products.ravel(), (places * width)[rows] + slots[pairs], values[pairs] * own_values)
+        return products[:-1]
+
+
 class BlockMaxIndex:
     """Each term's postings, cut into blocks of consecutive vectors that know their highest value."""
 
     def __init__(self, vectors: SparseRows, n_terms: int, block_size: int = BLOCK_SIZE) -> None:
-        self._block_size, self._n_blocks = block_size, -(-len(vectors) // block_size)
-        blocks, slots = np.divmod(vectors.rows(), block_size)
-        cells = vectors.terms * self._n_blocks + blocks
-        order = np.argsort(cells, kind="stable")
-        self._slots, self._values = slots[order], vectors.values[order]
-        self._cell_bounds = bounds_of(np.bincount(cells, minlength=n_terms * self._n_blocks))
-        self._maxima = np.zeros((n_terms, self._n_blocks))
-        np.maximum.at(self._maxima, (vectors.terms, blocks), vectors.values)
+        self._block_size, self._n_terms = block_size, n_terms
+        parts = np.split(np.arange(len(vectors)), range(block_size, len(vectors), block_size))
+        self._blocks = [Postings(vectors.take(part)) for part in parts]
+        terms, maxima = [block.terms for block in self._blocks], [block.maxima() for block in self._blocks]
+        bounds = bounds_of(np.array([len(own) for own in terms]))
+        self._maxima = Postings(SparseRows(np.concatenate(terms), np.concatenate(maxima), bounds))
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the ``k`` vectors with the highest positive dot product, and those products.
 
-        The best come first, and the lower number on a tie; missing ones are -1 with product 0. A query
-        visits blocks from the highest bound down and stops at the first that cannot change its top ``k``.
-        All queries take their next block together.
+        The best come first, and the lower number on a tie; missing ones are -1 with product 0. The queries
+        visit the blocks together, from the highest bounds down, and each skips those that cannot change
+        its top ``k``.
         """
-        bounds = np.zeros((len(queries), self._n_blocks))
-        np.add.at(bounds, queries.rows(), self._maxima[queries.terms] * queries.values[:, None])
+        probes = Probes(queries, self._n_terms)
+        bounds = probes.products(self._maxima)
         found, products = np.full((len(queries), k), -1), np.zeros((len(queries), k))
-        active = np.arange(len(queries))
-        for blocks in np.argsort(-bounds, axis=1).T:
-            reachable = bounds[active, blocks[active]]
-            active = active[(reachable > 0) & (reachable + ROUNDING >= products[active, -1])]
-            if not len(active):
-                break
-            scores = self._score_blocks(queries.take(active), blocks[active])
-            better = scores.max(axis=1) >= products[active, -1]
-            rows, first_numbers = active[better], blocks[active[better], None] * self._block_size
-            numbers = np.hstack([found[rows], first_numbers + np.arange(self._block_size)])
-            scores = np.hstack([products[rows], scores[better]])
-            best = np.lexsort([numbers, -scores])[:, :k]
-            found[rows], products[rows] = np.take_along_axis(numbers, best, 1), np.take_along_axis(scores, best, 1)
+        for block in np.argsort(-bounds.sum(axis=0)):
+            probes.active = np.flatnonzero((bounds[:, block] > 0) & (bounds[:, block] + ROUNDING >= products[:, -1]))
+            if len(probes.active):
+                scores = self._score_blocks(probes, [block])
+                rows, slots = np.nonzero((scores >= products[probes.active, -1:]) & (scores > 0))
+                _keep_best(found, products, probes.active[rows], block * self._block_size + slots, scores[rows, slots])
         return found, products
 
-    def _score_blocks(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
-        """Each query's products with all vectors of its own block."""
-        rows = queries.rows()
-        cells = queries.terms * self._n_blocks + blocks[rows]
-        sizes = self._cell_bounds[cells + 1] - self._cell_bounds[cells]
-        postings = ranges(self._cell_bounds[cells], sizes)
-        targets = np.repeat(rows * self._block_size, sizes) + self._slots[postings]
-        shares = np.repeat(queries.values, sizes) * self._values[postings]
-        return np.bincount(targets, shares, len(queries) * self._block_size).reshape(len(queries), -1)
+    def _score_blocks(self, probes: Probes, blocks: list[int]) -> np.ndarray:
+        """Each active query's products with all vectors of these blocks."""
+        return np.hstack([probes.products(self._blocks[block]) for block in blocks])
+
+
+def _keep_best(
+    found: np.ndarray, products: np.ndarray, rows: np.ndarray, numbers: np.ndarray, scores: np.ndarray
+) -> None:
+    """Merge candidates, sorted by their row, into the best vectors and products of those rows."""
+    changed, sizes = np.unique(rows, return_counts=True)
+    k, room = found.shape[1], ((0, 0), (0, sizes.max(initial=0)))
+    all_numbers, all_scores = np.pad(found[changed], room, constant_values=-1), np.pad(products[changed], room)
+    cells = rows_of(sizes), ranges(np.full(len(sizes), k), sizes)
+    all_numbers[cells], all_scores[cells] = numbers, scores
+    best = np.lexsort([all_numbers, -all_scores])[:, :k]
+    found[changed] = np.take_along_axis(all_numbers, best, 1)
+    products[changed] = np.take_along_axis(all_scores, best, 1)

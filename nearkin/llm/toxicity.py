@@ -34,17 +34,15 @@ SCORES = "score double, evidence array<struct<doc_id long, cosine double, toxic_
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """How the model is fitted. The first two settings bound its size.
+    """How the model is fitted. The first setting bounds its size.
 
     Attributes:
         max_examples: The most labelled documents to learn from, at most half of them from either class.
-        max_markers: The most markers.
         min_lift: How many times as dense a marker must be in toxic examples as in the others.
         neighbours: How many examples vote.
     """
 
     max_examples: int = 20_000
-    max_markers: int = 2_000
     min_lift: float = 16.0
     neighbours: int = 15
 
@@ -189,8 +187,8 @@ def _select_markers(examples: DataFrame, settings: ToxicitySettings) -> pa.Array
         evidence += F.when(uses > 0, 2 * uses * F.log(uses / (words * rate))).otherwise(0.0)
     toxic_side, clean_side = F.col("toxic_density") * totals.clean_texts, F.col("clean_density") * totals.toxic_texts
     telling = (F.col("toxic_texts") > 1) & (toxic_side >= settings.min_lift * clean_side) & (evidence >= MIN_EVIDENCE)
-    best = tallies.where(telling).orderBy(evidence.desc(), "form").take(settings.max_markers)
-    return pa.array([bytes(row.form) for row in best], pa.large_binary())
+    markers = tallies.where(telling).orderBy(evidence.desc(), "form").select("form").toArrow()
+    return markers["form"].cast(pa.large_binary()).combine_chunks()
 
 
 def _with_counts(texts: DataFrame, markers: pa.Array) -> DataFrame:

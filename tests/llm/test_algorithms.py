@@ -102,6 +102,15 @@ def test_block_max_search_skips_blocks_that_cannot_matter(monkeypatch):
     assert scored == [0]
 
 
+def test_block_max_search_is_exact_over_many_rare_and_common_terms():
+    chance, shares = np.random.default_rng(3), np.where(np.arange(12_000) % 200, 0.01, 0.6)
+    vectors, queries = (chance.integers(1, 4, (n, 12_000)) * (chance.random((n, 12_000)) < shares) for n in (300, 200))
+    found, products = BlockMaxIndex(sparse(vectors / 4), 12_000).search(sparse(queries / 4), 5)
+    expected = (queries / 4) @ (vectors / 4).T
+    assert (found == np.argsort(-expected, axis=1, kind="stable")[:, :5]).all()
+    assert (products == np.take_along_axis(expected, found, 1)).all()
+
+
 def test_viterbi_and_forward_agree_with_trying_every_labelling():
     chance = np.random.default_rng(2)
     lengths, features = np.array([3, 0, 1, 5, 5, 2, 0]), chance.normal(size=(5, 6))

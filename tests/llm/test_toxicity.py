@@ -71,11 +71,27 @@ def test_odd_texts_get_low_scores_that_depend_on_the_text_alone(spark, model):
 def test_the_sample_bounds_the_model(spark, labelled):
     table = documents(spark, [row[:2] for row in labelled])
     labels = frame(spark, [row[::2] for row in labelled], LABELS)
-    small = fit_toxicity(table, labels, ToxicitySettings(max_examples=100, max_markers=4))
-    assert len(small.doc_ids) <= 100 and len(small.markers) == 4
+    small = fit_toxicity(table, labels, ToxicitySettings(max_examples=100))
+    assert len(small.doc_ids) <= 100
     assert small.prior == pytest.approx(sum(row[2] for row in labelled) / 900)
 
 
+def fitted(spark, rows):
+    return fit_toxicity(documents(spark, [row[:2] for row in rows]), frame(spark, [row[::2] for row in rows], LABELS))
+
+
+def test_thousands_of_abusive_words_are_all_learned(spark):
+    # Made-up insults, in 50 families of 50.
+    chance, families = random.Random(1), [[f"x{50 * n + m:03x}" for m in range(50)] for n in range(50)]
+    texts = [(" ".join(chance.sample(family, 20)), 1) for family in families for _ in range(60)]
+    texts += [(prose(chance, 200), 0) for _ in range(1500)]
+    model = fitted(spark, [(doc_id, *row) for doc_id, row in enumerate(texts)])
+    unseen = numbered(spark, [" ".join(chance.sample(family, 20)) for family in families])
+    found = by_id(score_toxicity(unseen, model), "score", "evidence")
+    assert all(score >= 0.5 and evidence[0].doc_id // 60 == family for family, (score, evidence) in found.items())
+    assert {word.encode() for family in families for word in family} <= set(model.markers.to_pylist())
+
+
 @pytest.mark.parametrize(("labels", "toxic"), [([], False), ([(0, 0)], False), ([(0, 1), (1, 1)], True)])
 def test_one_class_or_none(spark, labels, toxic):
     table = numbered(spark, ["some words", None, "others"])
