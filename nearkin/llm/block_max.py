@@ -35,9 +35,10 @@ class SparseRows:
 
     def take(self, rows: np.ndarray) -> SparseRows:
         """These rows, in this order."""
-        sizes = np.diff(self.bounds)[rows]
-        entries = ranges(self.bounds[rows], sizes)
-        return SparseRows(self.terms[entries], self.values[entries], bounds_of(sizes))
+        starts, stops = self.bounds[rows], self.bounds[rows + 1]
+        spans = [slice(0), *map(slice, starts.tolist(), stops.tolist())]
+        terms, values = (np.concatenate([entries[span] for span in spans]) for entries in (self.terms, self.values))
+        return SparseRows(terms, values, bounds_of(stops - starts))
 
     def distinct(self) -> tuple[SparseRows, np.ndarray]:
         """The different rows, ordered so that those with the same first terms are together, and each row's place."""
@@ -55,61 +56,62 @@ class Postings:
         order = np.argsort(vectors.terms, kind="stable")
         starts = np.flatnonzero(run_heads(vectors.terms[order]))
         self.n_vectors, self.terms = len(vectors), vectors.terms[order[starts]].astype(np.int32)
-        self._bounds = np.append(starts, len(order))
-        self._rows = vectors.rows()[order].astype(np.min_scalar_type(len(vectors)))
+        self._bounds = np.append(starts, len(order)).astype(np.min_scalar_type(-len(order) - 1))
+        rows = np.arange(len(vectors), dtype=np.min_scalar_type(len(vectors)))
+        self._rows = np.repeat(rows, np.diff(vectors.bounds))[order]
         self._values = vectors.values[order]
 
     def maxima(self) -> np.ndarray:
         """The highest value of each term."""
         return np.maximum.reduceat(self._values, self._bounds[:-1])
 
-    def sizes(self, lists: np.ndarray) -> np.ndarray:
-        """The number of postings of the terms at these places."""
-        return self._bounds[lists + 1] - self._bounds[lists]
-
     def read(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The postings of the terms at these places: for each its place in ``lists``, its vector and its value."""
-        sizes = self.sizes(lists)
+        sizes = self._bounds[lists + 1] - self._bounds[lists]
         postings = ranges(self._bounds[lists], sizes)
         return rows_of(sizes), self._rows[postings], self._values[postings]
 
-
-class Probes:
-    """A batch of queries, of which only the ``active`` ones are scored."""
-
-    def __init__(self, queries: SparseRows, n_terms: int) -> None:
-        self.active, self._postings, self._lists = np.arange(len(queries)), Postings(queries), np.full(n_terms, -1)
-        self._lists[self._postings.terms] = np.arange(len(self._postings.terms))
-
-    def products(self, vectors: Postings) -> np.ndarray:
-        """Each active query's dot products with the vectors. Terms that many of both hold go by matrix product."""
-        own, width = self._postings, vectors.n_vectors
-        # The other queries share a last row, which is left out of the result.
-        places = np.full(own.n_vectors, len(self.active))
-        places[self.active] = np.arange(len(self.active))
-        products = np.zeros((len(self.active) + 1, width))
-        shared = np.flatnonzero(self._lists[vectors.terms] >= 0)
-        for lists in np.array_split(shared, len(shared) // TERMS_AT_ONCE + 1):
-            own_lists = self._lists[vectors.terms[lists]]
-            n_pairs = own.sizes(own_lists) * vectors.sizes(lists)
-            common = n_pairs * CELLS_PER_PAIR > own.n_vectors * max(width, BLOCK_SIZE)
-            left, right = np.zeros((common.sum(), len(products))), np.zeros((common.sum(), width))
-            terms, rows, values = own.read(own_lists[common])
-            left.ravel()[terms * len(products) + places[rows]] = values
-            terms, slots, values = vectors.read(lists[common])
-            right[terms, slots] = values
-            products += left.T @ right
-            terms, slots, values = vectors.read(lists[~common])
-            pairs, rows, own_values = own.read(own_lists[~common][terms])
-            np.add.at(products.ravel(), (places * width)[rows] + slots[pairs], values[pairs] * own_values)
-        return products[:-1]
+    def products(self, queries: SparseRows, n_terms: int) -> np.ndarray:
+        """Each query's dot products with the vectors. Terms that many of both hold go by matrix product."""
+        places, width = np.full(n_terms, -1, np.int32), self.n_vectors
+        places[self.terms] = np.arange(len(self.terms))
+        lists = places[queries.terms]
+        shared = np.flatnonzero(lists >= 0)
+        rows = rows_of(np.diff(shared.searchsorted(queries.bounds)))
+        lists, values = lists[shared].astype(np.int64), queries.values[shared].astype(np.float64)
+        n_pairs = np.bincount(lists, minlength=len(self.terms)) * np.diff(self._bounds)
+        common = np.flatnonzero(n_pairs * CELLS_PER_PAIR > len(queries) * max(width, BLOCK_SIZE))
+        columns = np.full(len(self.terms), -1)
+        columns[common] = np.arange(len(common))
+        columns, products = columns[lists], np.zeros((len(queries), width))
+
+        for start in range(0, len(common), TERMS_AT_ONCE):
+            part = common[start : start + TERMS_AT_ONCE]
+            left, right = np.zeros((len(queries), len(part))), np.zeros((len(part), width))
+            entries = np.flatnonzero((columns >= start) & (columns < start + len(part)))
+            left.ravel()[rows[entries] * len(part) + columns[entries] - start] = values[entries]
+            terms, slots, own_values = self.read(part)
+            right[terms, slots] = own_values
+            products += left @ right
+        rare = np.flatnonzero(columns < 0)
+        pairs, slots, own_values = self.read(lists[rare])
+        np.add.at(products.ravel(), (rows[rare] * width)[pairs] + slots, values[rare][pairs] * own_values)
+        return products
 
 
 class BlockMaxIndex:
-    """Each term's postings, cut into blocks of consecutive vectors that know their highest value."""
+    """Each term's postings, cut into blocks of consecutive vectors that know their highest value.
+
+    Of the vectors that have the same number in ``groups``, a search finds only the best.
+    """
 
-    def __init__(self, vectors: SparseRows, n_terms: int, block_size: int = BLOCK_SIZE) -> None:
+    def __init__(
+        self, vectors: SparseRows, n_terms: int, block_size: int = BLOCK_SIZE, groups: np.ndarray | None = None
+    ) -> None:
         self._block_size, self._n_terms = block_size, n_terms
+        groups = np.arange(len(vectors)) if groups is None else groups
+        # A vector that is alone in its group gets -1, as does a missing one.
+        self._groups = np.append(np.where(np.bincount(groups)[groups] > 1, groups, -1), -1)
         parts = np.split(np.arange(len(vectors)), range(block_size, len(vectors), block_size))
         self._blocks = [Postings(vectors.take(part)) for part in parts]
         terms, maxima = [block.terms for block in self._blocks], [block.maxima() for block in self._blocks]
@@ -123,31 +125,39 @@ class BlockMaxIndex:
         visit the blocks together, from the highest bounds down, and each skips those that cannot change
         its top ``k``.
         """
-        probes = Probes(queries, self._n_terms)
-        bounds = probes.products(self._maxima)
+        bounds = self._maxima.products(queries, self._n_terms)
         found, products = np.full((len(queries), k), -1), np.zeros((len(queries), k))
         for block in np.argsort(-bounds.sum(axis=0)):
-            probes.active = np.flatnonzero((bounds[:, block] > 0) & (bounds[:, block] + ROUNDING >= products[:, -1]))
-            if len(probes.active):
-                scores = self._score_blocks(probes, [block])
-                rows, slots = np.nonzero((scores >= products[probes.active, -1:]) & (scores > 0))
-                _keep_best(found, products, probes.active[rows], block * self._block_size + slots, scores[rows, slots])
+            active = np.flatnonzero((bounds[:, block] > 0) & (bounds[:, block] + ROUNDING >= products[:, -1]))
+            if len(active):
+                scores = self._score_blocks(queries.take(active), [block])
+                rows, slots = np.nonzero((scores >= products[active, -1:]) & (scores > 0))
+                numbers = block * self._block_size + slots
+                self._keep_best(found, products, active[rows], numbers, scores[rows, slots])
         return found, products
 
-    def _score_blocks(self, probes: Probes, blocks: list[int]) -> np.ndarray:
-        """Each active query's products with all vectors of these blocks."""
-        return np.hstack([probes.products(self._blocks[block]) for block in blocks])
-
-
-def _keep_best(
-    found: np.ndarray, products: np.ndarray, rows: np.ndarray, numbers: np.ndarray, scores: np.ndarray
-) -> None:
-    """Merge candidates, sorted by their row, into the best vectors and products of those rows."""
-    changed, sizes = np.unique(rows, return_counts=True)
-    k, room = found.shape[1], ((0, 0), (0, sizes.max(initial=0)))
-    all_numbers, all_scores = np.pad(found[changed], room, constant_values=-1), np.pad(products[changed], room)
-    cells = rows_of(sizes), ranges(np.full(len(sizes), k), sizes)
-    all_numbers[cells], all_scores[cells] = numbers, scores
-    best = np.lexsort([all_numbers, -all_scores])[:, :k]
-    found[changed] = np.take_along_axis(all_numbers, best, 1)
-    products[changed] = np.take_along_axis(all_scores, best, 1)
+    def _score_blocks(self, queries: SparseRows, blocks: list[int]) -> np.ndarray:
+        """Each query's products with all vectors of these blocks."""
+        return np.hstack([self._blocks[block].products(queries, self._n_terms) for block in blocks])
+
+    def _keep_best(
+        self, found: np.ndarray, products: np.ndarray, rows: np.ndarray, numbers: np.ndarray, scores: np.ndarray
+    ) -> None:
+        """Merge candidates, sorted by their row, into the best vectors and products of those rows."""
+        changed, sizes = np.unique(rows, return_counts=True)
+        k, room = found.shape[1], ((0, 0), (0, sizes.max(initial=0)))
+        all_numbers, all_scores = np.pad(found[changed], room, constant_values=-1), np.pad(products[changed], room)
+        cells = rows_of(sizes), ranges(np.full(len(sizes), k), sizes)
+        all_numbers[cells], all_scores[cells] = numbers, scores
+
+        grouped = np.unique(cells[0][self._groups[numbers] >= 0])
+        groups = self._groups[all_numbers[grouped]]
+        order = np.lexsort([all_numbers[grouped], -all_scores[grouped], groups])
+        groups = np.take_along_axis(groups, order, 1)
+        places, ranks = np.nonzero((groups[:, 1:] == groups[:, :-1]) & (groups[:, 1:] >= 0))
+        beaten = grouped[places], order[places, ranks + 1]
+        all_numbers[beaten], all_scores[beaten] = -1, 0
+
+        best = np.lexsort([all_numbers, -all_scores])[:, :k]
+        found[changed] = np.take_along_axis(all_numbers, best, 1)
+        products[changed] = np.take_along_axis(all_scores, best, 1)

@@ -1,13 +1,16 @@
 """Scoring texts for toxicity by the votes of their nearest labelled examples under TF-IDF cosine.
 
-Abuse is a few words in a long text, so over a whole vocabulary the nearest text merely shares a topic.
-The vectors therefore have a dimension for each *marker*, a word or word beginning that the labels tie to
-toxicity, and one for all words together, which tells how dense the markers are.
+Abuse is a few words in a long text, so with all words alike the nearest text merely shares a topic. Every
+word and word beginning of the examples therefore has a dimension with a weight: full for a *marker*, which
+the labels tie to toxicity, and lower for the rest. One more dimension, for all words together, tells how
+dense the markers are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +19,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.llm.arrays import bounds_of, list_array, lists_by_row, struct_array
-from nearkin.llm.batches import LETTER_OR_DIGIT_BYTES, Columns, Texts, Words, annotate
+from nearkin.llm.batches import LETTER_OR_DIGIT_BYTES, Columns, Texts, Words, annotate, batch_slices
 from nearkin.llm.block_max import BlockMaxIndex, SparseRows
 from nearkin.llm.fitting import bounded_sample, fit_logistic, sigmoid
-from nearkin.plans.scratch import materialize, scratch_scope
+from nearkin.llm.near_copies import copy_groups
+from nearkin.llm.workspace import workspace
+from nearkin.plans.scratch import materialize
 
 # Words also count by their beginnings of these many bytes, which joins their inflected forms.
 STEM_BYTES = (5, 7)
 # A marker's likelihood-ratio statistic (Dunning, 1993) must be that of a one-in-100,000 chance.
 MIN_EVIDENCE = 19.5
+# The weight of a word that the labels do not tie to toxicity at all. A marker has 1.
+MIN_WEIGHT = 0.02
 # A text counts as this many words longer when a word's density is taken, so that tiny texts do not dominate.
 PADDING_WORDS = 100
 # A vote's weight is the inverse square of its cosine distance plus this.
 NEAR = 0.05
+# Sums of the examples' portions that differ by less than this differ only by rounding.
+NOTHING = 1e-7
+# Entries of vectors are multiples of this. They fit 32 bits, and their products add up exactly in any order.
+GRID = 2.0**-24
+# The index lists the examples in this many bands, by the value of their last dimension, to tighten its bounds.
+BANDS = 16
+BATCH_BYTES = 4 << 20
 SCORES = "score double, evidence array<struct<doc_id long, cosine double, toxic_share double>>"
 
 
@@ -52,13 +66,15 @@ class ToxicityModel:
     """Labelled examples in an index. Examples with equal vectors are one entry, which votes with their share.
 
     Attributes:
-        markers, idf: The dimensions and their inverse document frequencies; the last is that of all words.
+        forms: The words and word beginnings that name the dimensions, but for a last one of all words.
+        weights, idf: Each dimension's weight and inverse document frequency.
         doc_ids, shares: For each entry, its smallest id and the share of its examples that are toxic.
         prior: The share of toxic documents, which stands in where no example votes.
         slope, bias: The logistic curve from votes to scores.
     """
 
-    markers: pa.Array
+    forms: pa.Array
+    weights: np.ndarray
     idf: np.ndarray
     index: BlockMaxIndex
     neighbours: int
@@ -68,9 +84,14 @@ class ToxicityModel:
     slope: float = 8.0
     bias: float = -4.0
 
+    @property
+    def markers(self) -> pa.Array:
+        """The forms that have full weight."""
+        return self.forms.filter(self.weights[:-1] == 1)
+
     def score(self, column: pa.Array) -> Columns:
         """The ``score`` of each text in a batch, and the voting examples as ``evidence``."""
-        queries, places = tf_idf(count_markers(column, self.markers), self.idf).distinct()
+        queries, places = tf_idf(count_forms(column, self.forms), self.weights * self.idf).distinct()
         found, cosines = (result[places] for result in self.index.search(queries, self.neighbours))
         votes = _vote(np.append(self.shares, np.nan)[found], cosines, self.prior)
         rows, entries = np.nonzero(found >= 0)[0], found[found >= 0]
@@ -86,8 +107,9 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` marks by ``doc_id`` as ``toxic`` (1) or not (0).
 
     The examples are a sample by hash of either class, weighted to stand for all of it; equal texts with
-    the same label count once. Document frequencies are counted over all documents. The scores are
-    calibrated on the examples, each with its own label left out of the vote.
+    the same label count once. Near copies all stay examples, but a group of them counts as one in the weights,
+    the prior, the votes and the calibration. Document frequencies are counted over all documents. The scores
+    are calibrated on the examples, each with its own label left out of the vote.
 
     Rows with a null id or label are skipped, and a document with both labels is an example of each.
     Without examples of both classes, every text gets a score near the one class there is, or near 0.
@@ -95,24 +117,29 @@ def fit_toxicity(
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where("toxic IN (0, 1)").distinct()
     samples = [bounded_sample(known.where(F.col("toxic") == label), settings.max_examples // 2) for label in (0, 1)]
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    with scratch_scope(documents.sparkSession):
+    with workspace(documents.sparkSession):
         labelled = texts.join(F.broadcast(samples[0].unionByName(samples[1])), "doc_id")
         examples = materialize(labelled.groupBy("toxic", "text").agg(F.min("doc_id").alias("doc_id")))
-        markers = _select_markers(examples, settings)
-        table = bounded_sample(_with_counts(examples, markers).drop("text"), settings.max_examples).toArrow()
-    idf = _inverse_frequencies(texts, markers)
-
-    terms, values = (table[name].combine_chunks() for name in ("terms", "counts"))
-    counts = SparseRows(terms.flatten().to_numpy(), values.flatten().to_numpy(), bounds_of(terms.value_lengths()))
-    vectors, places = tf_idf(counts, idf).distinct()
-    tallies, doc_ids = np.zeros((len(vectors), 2)), np.full(len(vectors), np.iinfo(np.int64).max)
-    np.add.at(tallies, (places, table["toxic"].to_numpy()), 1)
-    np.minimum.at(doc_ids, places, table["doc_id"].to_numpy())
+        forms = _all_forms(examples)
+        counts, toxic, example_ids = _collect_counts(examples, forms, settings.max_examples)
+        idf = _inverse_frequencies(texts, forms)
+    pa.default_memory_pool().release_unused()
+
+    groups = copy_groups(counts, toxic, len(idf))
+    portions = 1 / np.bincount(groups)[groups]
+    weights = _weights(counts, toxic, portions, len(idf), settings.min_lift)
+    vectors, places = _distinct_vectors(counts, weights * idf)
+    del counts
+    vectors, places = _banded(vectors, places)
+    tallies, (doc_ids, entry_groups) = np.zeros((len(vectors), 2)), np.full((2, len(vectors)), np.iinfo(np.int64).max)
+    np.add.at(tallies, (places, toxic), portions)
+    np.minimum.at(doc_ids, places, example_ids)
+    np.minimum.at(entry_groups, places, groups)
     class_sizes = np.array(known.agg(*_by_class(F.lit(1), "texts")).first())
     class_weights = np.maximum(class_sizes / (settings.max_examples // 2), 1)
     masses = tallies * class_weights
-    index, prior = BlockMaxIndex(vectors, len(idf)), masses[:, 1].sum() / max(masses.sum(), 1)
-    model = ToxicityModel(markers, idf, index, settings.neighbours, doc_ids, _toxic_share(masses), prior)
+    index, prior = BlockMaxIndex(vectors, len(idf), groups=entry_groups), masses[:, 1].sum() / max(masses.sum(), 1)
+    model = ToxicityModel(forms, weights, idf, index, settings.neighbours, doc_ids, _toxic_share(masses), prior)
     return _calibrated(model, vectors, masses, class_weights) if 0 < prior < 1 else model
 
 
@@ -120,31 +147,33 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the chance that a text is toxic, from its words alone. Nothing is shuffled.
 
     ``evidence`` lists the examples that voted, nearest first, with their ``cosine`` and ``toxic_share``;
-    ties go by a fixed order of the examples. A null or wordless text has no evidence and gets the score of
-    an average vote. Every input row is returned, with its columns.
+    ties go by a fixed order of the examples, and of a group of near copies only the nearest votes. A null or
+    wordless text has no evidence and gets the score of an average vote. Every input row is returned, with
+    its columns.
     """
-    return annotate(documents, model.score, SCORES, batch_bytes=4 << 20)
+    return annotate(documents, model.score, SCORES, batch_bytes=BATCH_BYTES)
 
 
-def count_markers(column: pa.Array, markers: pa.Array) -> SparseRows:
-    """How often each text holds each marker, and in a last dimension how many words it has."""
+def count_forms(column: pa.Array, forms: pa.Array) -> SparseRows:
+    """How often each text holds each form, and in a last dimension how many words it has."""
     words = Words(Texts(column, lower=True), LETTER_OR_DIGIT_BYTES)
-    (codes, vocabulary), rows, width = words.encode(), words.rows(), len(markers) + 1
-    cells = [np.flatnonzero(words.counts()) * width + len(markers)]
-    for forms in _forms(vocabulary):
-        terms = pc.index_in(forms, markers).fill_null(-1).to_numpy()[codes]
-        marked = np.flatnonzero(terms >= 0)
-        cells.append(rows[marked] * width + terms[marked])
+    (codes, vocabulary), rows, width = words.encode(), words.rows(), len(forms) + 1
+    cells = [np.flatnonzero(words.counts()) * width + len(forms)]
+    numbers = pc.index_in(pa.concat_arrays(_forms(vocabulary)), forms).fill_null(-1).to_numpy()
+    for terms in numbers.reshape(len(STEM_BYTES) + 1, -1).take(codes, axis=1):
+        known = np.flatnonzero(terms >= 0)
+        cells.append(rows[known] * width + terms[known])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, terms = np.divmod(cells, width)
-    counts = np.where(terms == len(markers), words.counts()[rows], counts)
+    counts = np.where(terms == len(forms), words.counts()[rows], counts)
     return SparseRows(terms, counts, np.searchsorted(rows, np.arange(len(column) + 1)))
 
 
 def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     """Vectors of length one, with logarithmic term frequencies."""
     values, rows = (1 + np.log(counts.values)) * idf[counts.terms], counts.rows()
-    return SparseRows(counts.terms, values / np.sqrt(np.bincount(rows, values**2))[rows], counts.bounds)
+    values /= (GRID * np.sqrt(np.bincount(rows, values**2)))[rows]
+    return SparseRows(counts.terms, (np.rint(values) * GRID).astype(np.float32), counts.bounds)
 
 
 def _forms(vocabulary: pa.Array) -> list[pa.Array]:
@@ -154,14 +183,23 @@ def _forms(vocabulary: pa.Array) -> list[pa.Array]:
     return [vocabulary, *(pc.if_else(fits, stem, None) for fits, stem in zip(long_enough, stems, strict=True))]
 
 
-def _count_forms(column: pa.Array) -> Columns:
-    words = Words(Texts(column, lower=True), LETTER_OR_DIGIT_BYTES)
-    codes, vocabulary = words.encode()
-    forms = pa.concat_arrays(_forms(vocabulary)).dictionary_encode()
-    terms = forms.indices.fill_null(-1).to_numpy().reshape(len(STEM_BYTES) + 1, -1)[:, codes]
-    held, counts = np.unique((words.rows() << 32 | terms)[terms >= 0], return_counts=True)
-    counted = struct_array(form=forms.dictionary.take(held & 0xFFFFFFFF), uses=counts)
-    return {"n_words": words.counts(), "forms": lists_by_row(counted, held >> 32, len(column))}
+def _batches(records: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    return (batch["text"][part] for batch in records for part in batch_slices(batch["text"], BATCH_BYTES))
+
+
+def _all_forms(examples: DataFrame) -> pa.Array:
+    """Every word and word beginning of the examples, the most used first."""
+
+    def count_uses(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for column in _batches(records):
+            codes, vocabulary = Words(Texts(column, lower=True), LETTER_OR_DIGIT_BYTES).encode()
+            for forms in _forms(vocabulary):
+                yield pa.record_batch({"form": forms.cast(pa.binary()), "uses": np.bincount(codes)}).drop_null()
+
+    uses = examples.select("text").mapInArrow(count_uses, "form binary, uses long")
+    table = uses.groupBy("form").agg(F.sum("uses").alias("uses")).toArrow()
+    ordered = table.sort_by([("uses", "descending"), ("form", "ascending")])
+    return ordered["form"].cast(pa.large_binary()).combine_chunks()
 
 
 def _by_class(amount: Column, name: str) -> list[Column]:
@@ -170,47 +208,85 @@ def _by_class(amount: Column, name: str) -> list[Column]:
     return [total.alias(f"{kind}_{name}") for kind, total in zip(("clean", "toxic"), sums, strict=True)]
 
 
-def _select_markers(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """The forms that several toxic examples use far more often than the others do, the surest first."""
-    schema = "n_words long, forms array<struct<form binary, uses long>>"
-    counted = materialize(annotate(examples, _count_forms, schema).drop("text"))
-    totals = counted.agg(*_by_class(F.lit(1), "texts"), *_by_class(F.col("n_words"), "words")).first()
-    density = F.col("uses") / (F.col("n_words") + PADDING_WORDS)
-    tallies = (
-        counted.select("toxic", "n_words", F.inline("forms"))
-        .groupBy("form")
-        .agg(F.sum("toxic").alias("toxic_texts"), *_by_class(F.col("uses"), "uses"), *_by_class(density, "density"))
-    )
-    rate = F.try_divide(F.col("clean_uses") + F.col("toxic_uses"), F.lit(totals.clean_words + totals.toxic_words))
-    evidence = F.lit(0.0)
-    for uses, words in ((F.col("clean_uses"), totals.clean_words), (F.col("toxic_uses"), totals.toxic_words)):
-        evidence += F.when(uses > 0, 2 * uses * F.log(uses / (words * rate))).otherwise(0.0)
-    toxic_side, clean_side = F.col("toxic_density") * totals.clean_texts, F.col("clean_density") * totals.toxic_texts
-    telling = (F.col("toxic_texts") > 1) & (toxic_side >= settings.min_lift * clean_side) & (evidence >= MIN_EVIDENCE)
-    markers = tallies.where(telling).orderBy(evidence.desc(), "form").select("form").toArrow()
-    return markers["form"].cast(pa.large_binary()).combine_chunks()
-
-
-def _with_counts(texts: DataFrame, markers: pa.Array) -> DataFrame:
+def _weights(counts: SparseRows, toxic: np.ndarray, portions: np.ndarray, width: int, min_lift: float) -> np.ndarray:
+    """Each dimension's weight, with every example counted by its portion.
+
+    It is 1 for the forms that several toxic examples use far more often than the others do. For the rest it
+    falls with the square of the parts of that lift and evidence that they reach, down to ``MIN_WEIGHT``.
+    """
+    (texts, uses, density), n_texts = np.zeros((3, 2, width)), np.bincount(toxic, portions, 2)
+    for label, part in product((0, 1), _parts(counts)):
+        chosen = part[toxic[part] == label]
+        own, own_portions = counts.take(chosen), portions[chosen]
+        rows, per_word = own.rows(), own_portions / (_last_values(own) + PADDING_WORDS)
+        texts[label] += np.bincount(own.terms, own_portions[rows], width)
+        uses[label] += np.bincount(own.terms, own_portions[rows] * own.values, width)
+        density[label] += np.bincount(own.terms, per_word[rows] * own.values, width) / max(n_texts[label], 1)
+    expected = uses[:, -1:] * uses.sum(axis=0) / max(uses[:, -1].sum(), 1)
+    evidence = 2 * np.sum(uses * np.log(np.divide(uses, expected, out=np.ones_like(uses), where=uses > 0)), axis=0)
+    lift = np.divide(density[1], density[0], out=np.full(width, np.inf), where=density[0] > 0)
+    reached = np.divide(lift, min_lift, out=np.ones(width), where=lift < min_lift)
+    reached *= np.clip(evidence / MIN_EVIDENCE, 0, 1) * (texts[1] > 1 + NOTHING)
+    return np.append(np.maximum(reached[:-1] ** 2, MIN_WEIGHT), 1.0)
+
+
+def _parts(rows: SparseRows) -> list[np.ndarray]:
+    """The numbers of the rows, in parts that take little memory to work on."""
+    return np.array_split(np.arange(len(rows)), len(rows) // 1000 + 1)
+
+
+def _distinct_vectors(counts: SparseRows, idf: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+    values = np.concatenate([tf_idf(counts.take(part), idf).values for part in _parts(counts)])
+    return replace(counts, values=values).distinct()
+
+
+def _last_values(vectors: SparseRows) -> np.ndarray:
+    """Each vector's value in the dimension of all words."""
+    values, filled = np.zeros(len(vectors)), np.diff(vectors.bounds) > 0
+    values[filled] = vectors.values[vectors.bounds[1:][filled] - 1]
+    return values
+
+
+def _banded(vectors: SparseRows, places: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+    """The vectors in ``BANDS`` of equal size, each in the given order, and where the places have gone."""
+    ranks = np.argsort(np.argsort(_last_values(vectors), kind="stable"))
+    order = np.argsort(ranks * BANDS // max(len(ranks), 1), kind="stable")
+    return vectors.take(order), np.argsort(order)[places]
+
+
+def _collect_counts(examples: DataFrame, forms: pa.Array, size: int) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """The counts, labels and ids of at most ``size`` examples."""
+
     def measure(column: pa.Array) -> Columns:
-        counts = count_markers(column, markers)
+        counts = count_forms(column, forms)
         return {"terms": list_array(counts.terms, counts.bounds), "counts": list_array(counts.values, counts.bounds)}
 
-    return annotate(texts, measure, "terms array<long>, counts array<long>")
+    counted = annotate(examples, measure, "terms array<int>, counts array<int>", batch_bytes=BATCH_BYTES)
+    table = bounded_sample(counted.drop("text"), size).toArrow()
+    terms, values = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
+    counts = SparseRows(terms, values, bounds_of(pc.list_value_length(table["terms"]).to_numpy()))
+    return counts, table["toxic"].to_numpy().copy(), table["doc_id"].to_numpy().copy()
 
 
-def _inverse_frequencies(texts: DataFrame, markers: pa.Array) -> np.ndarray:
+def _inverse_frequencies(texts: DataFrame, forms: pa.Array) -> np.ndarray:
     """The smoothed inverse frequency of each dimension among all texts that have words."""
-    frequencies = np.zeros(len(markers) + 1)
-    for term, count in _with_counts(texts, markers).select(F.explode("terms")).groupBy("col").count().collect():
-        frequencies[term] = count
+
+    def count_texts(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(len(forms) + 1, np.int64)
+        for column in _batches(records):
+            held += np.bincount(count_forms(column, forms).terms, minlength=len(held))
+        yield pa.record_batch({"term": np.flatnonzero(held), "texts": held[held > 0]})
+
+    counted = texts.select("text").mapInArrow(count_texts, "term long, texts long")
+    table, frequencies = counted.groupBy("term").agg(F.sum("texts").alias("texts")).toArrow(), np.zeros(len(forms) + 1)
+    frequencies[table["term"].to_numpy()] = table["texts"].to_numpy()
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))
 
 
 def _toxic_share(masses: np.ndarray) -> np.ndarray:
     """The toxic part of each pair of clean and toxic weights; NaN where both are nothing."""
     totals = masses.sum(axis=1)
-    return masses[:, 1] / np.where(totals > 0.5, totals, np.nan)
+    return masses[:, 1] / np.where(totals > NOTHING, totals, np.nan)
 
 
 def _vote(shares: np.ndarray, cosines: np.ndarray, prior: float) -> np.ndarray:
@@ -224,8 +300,7 @@ def _calibrated(
 ) -> ToxicityModel:
     """The model with the curve that best predicts each example's label from the others' votes (Platt, 1999)."""
     entries = np.arange(len(vectors))
-    parts = np.array_split(entries, len(entries) // 1000 + 1)
-    searches = [model.index.search(vectors.take(part), model.neighbours + 1) for part in parts]
+    searches = [model.index.search(vectors.take(part), model.neighbours + 1) for part in _parts(vectors)]
     found, cosines = (np.concatenate(results) for results in zip(*searches, strict=True))
     votes = []
     for left_out in np.diag(class_weights):

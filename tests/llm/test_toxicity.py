@@ -7,7 +7,7 @@ import pytest
 from nearkin.llm.toxicity import STEM_BYTES, ToxicitySettings, fit_toxicity, score_toxicity
 from tests.helpers import frame
 from tests.llm import brute
-from tests.llm.samples import ODD_TEXTS, by_id, documents, numbered, prose
+from tests.llm.samples import ODD_TEXTS, by_id, documents, edited, numbered, prose
 
 LABELS = "doc_id long, toxic int"
 # Made-up insults.
@@ -37,19 +37,21 @@ def test_held_out_scores_are_right_and_calibrated(spark, labelled, model):
 
 
 def test_evidence_is_the_nearest_examples_by_plain_cosine(spark, labelled, model):
-    markers = set(model.markers.to_pylist())
+    weights = dict(zip([*model.forms.to_pylist(), "all"], model.weights, strict=True))
 
     def terms(text):
         words = [word.encode() for word in brute.PLAIN_WORD.findall(brute.lowered(text))]
         forms = words + [word[:size] + b"*" for word in words for size in STEM_BYTES if len(word) >= size]
-        return Counter(form for form in forms if form in markers) + Counter({"all": len(words)})
+        return Counter(form for form in forms if form in weights) + Counter({"all": len(words)})
 
     counts = [terms(text) for _, text, _ in labelled]
     frequencies = Counter(term for own in counts for term in own)
 
     def vector(own):
         raw = {term: (1 + math.log(n)) * (1 + math.log(901 / (1 + frequencies[term]))) for term, n in own}
-        return {term: value / math.hypot(*sorted(raw.values())) for term, value in raw.items()}
+        raw = {term: value * weights[term] for term, value in raw.items()}
+        length = math.hypot(*sorted(raw.values()))
+        return {term: value / length for term, value in raw.items()}
 
     examples = [dict(own) for own in {frozenset(vector(own.items()).items()) for own in counts[:600]}]
     evidence = by_id(score_toxicity(documents(spark, [row[:2] for row in labelled[600:660]]), model), "evidence")
@@ -92,6 +94,24 @@ def test_thousands_of_abusive_words_are_all_learned(spark):
     assert {word.encode() for family in families for word in family} <= set(model.markers.to_pylist())
 
 
+def test_crowds_of_near_copies_count_once(spark, labelled, model):
+    chance = random.Random(2)
+    originals = [prose(chance, 1500) + "snarf snarf", prose(chance, 900) + "snarf", prose(chance, 20)]
+    copies = [f"{edited(chance, text, 1)} copy{number}" for text in originals for number in range(400)]
+    crowded = fitted(spark, labelled[:600] + [(1000 + number, text, 1) for number, text in enumerate(copies)])
+    held_out = documents(spark, [(-1, originals[0]), *(row[:2] for row in labelled[600:])])
+    found = by_id(score_toxicity(held_out, crowded), "score", "evidence")
+    assert sum((found[doc_id][0] >= 0.5) != toxic for doc_id, _, toxic in labelled[600:]) <= 3
+    assert set(crowded.markers.to_pylist()) == set(model.markers.to_pylist())
+    assert [1000 <= entry.doc_id < 1400 for entry in found[-1][1]] == [True] + [False] * 14
+
+
+def test_words_that_are_no_markers_still_tell_examples_apart(spark, labelled, model):
+    clean = [row[:2] for row in labelled[:100] if not row[2]]
+    evidence = by_id(score_toxicity(documents(spark, clean), model), "evidence")
+    assert all(found[0].doc_id == doc_id and found[0].cosine > found[1].cosine for doc_id, found in evidence.items())
+
+
 @pytest.mark.parametrize(("labels", "toxic"), [([], False), ([(0, 0)], False), ([(0, 1), (1, 1)], True)])
 def test_one_class_or_none(spark, labels, toxic):
     table = numbered(spark, ["some words", None, "others"])
