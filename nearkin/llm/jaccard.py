@@ -70,13 +70,8 @@ def near_duplicate_groups(documents: DataFrame, rules: JaccardRules = JaccardRul
     """
     texts = documents.select("doc_id", "text")
     with workspace(texts.sparkSession) as keep:
-        share = SIEVE_MARGIN * (100 - rules.percent) / 100
-        rows = materialize(with_shingles(texts, rules.shingle_words, share).drop("text"))
-        classes = materialize(rows.where("size > 0").groupBy("digest", "size").agg(F.min("doc_id").alias("first_id")))
-        wanted = materialize(_linkable(rows, classes, rules).select("first_id"))
-        chosen = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-        sets = with_sketched_shingles(chosen, rules.shingle_words).drop("doc_id", "text").dropDuplicates(["digest"])
-        names = _component_names(classes, _links(materialize(sets), rules))
+        rows, classes, links = _self_join(texts, rules)
+        names = _component_names(classes, links)
         named = attach(rows, names, ["digest"], "left")
         return keep(named.selectExpr("doc_id", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id"))
 
@@ -84,19 +79,53 @@ def near_duplicate_groups(documents: DataFrame, rules: JaccardRules = JaccardRul
 def drop_near_duplicates(documents: DataFrame, rules: JaccardRules = JaccardRules()) -> DataFrame:
     """Keep the document with the smallest id in each of the :func:`near_duplicate_groups`, with all columns.
 
-    A document is known by its ``doc_id``. Rows without one are dropped, and of several rows with one kept
-    id, a single row stays, chosen by hash. Only such rows are ever grouped.
+    Only copies go: unrelated texts stay although they share an id or have none. In a group a null id comes
+    last, and equal ids go by the digest of their texts. Of several rows with the same id and text, a single
+    row stays, chosen by hash. Only such rows are ever grouped.
     """
-    groups = near_duplicate_groups(documents, rules).groupBy("doc_id")
-    verdicts = groups.agg(F.expr("max(doc_id = component_id) AS leads"), F.expr("count(*) > 1 AS repeated"))
-    special = materialize(verdicts.where("doc_id IS NOT NULL AND (repeated OR NOT leads)"))
-    same_id = documents["doc_id"] == special["doc_id"]
-    kept = documents.where("doc_id IS NOT NULL").join(special, same_id, "left_anti")
+    text_digest = F.unhex(F.sha2("text", 256)).alias("text_digest")
+    with workspace(documents.sparkSession) as keep:
+        rows, _, links = _self_join(documents.select("doc_id", "text", text_digest), rules)
+        special = keep(_verdicts(rows, links).where("repeated OR NOT leads"))
+    keyed = documents.select(F.struct("doc_id", text_digest).alias("key"), F.struct("*").alias("row"))
+    kept = keyed.join(special, "key", "left_anti").select("row.*")
     if special.where("leads").isEmpty():
         return kept
-    repeated = documents.join(special.where("leads"), same_id, "left_semi").select("doc_id", F.struct("*").alias("row"))
+    repeated = keyed.join(special.where("leads"), "key", "left_semi")
     chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-    return kept.union(repeated.groupBy("doc_id").agg(chosen).select("row.*"))
+    return kept.union(repeated.groupBy("key").agg(chosen).select("row.*"))
+
+
+def _self_join(texts: DataFrame, rules: JaccardRules) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows with their set's ``digest`` in place of the text, the classes of equal sets, and their links."""
+    share = SIEVE_MARGIN * (100 - rules.percent) / 100
+    rows = materialize(with_shingles(texts, rules.shingle_words, share).drop("text"))
+    classes = materialize(rows.where("size > 0").groupBy("digest", "size").agg(F.min("doc_id").alias("first_id")))
+    wanted = materialize(_linkable(rows, classes, rules).select("first_id"))
+    chosen = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    sets = with_sketched_shingles(chosen, rules.shingle_words).drop(*texts.columns).dropDuplicates(["digest"])
+    return rows, classes, _links(materialize(sets), rules)
+
+
+def _verdicts(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """For each ``key`` of an id and a text, whether it ``leads`` its group and whether it is ``repeated``.
+
+    Keys and groups are structs, whose null fields compare as equal. No id names a group, as it may be in several.
+    """
+    components = connected_components(links.toDF("node_1", "node_2")).withColumnRenamed("node", "digest")
+    keys = rows.groupBy("doc_id", "text_digest", "digest").agg(F.expr("count(*) > 1 AS repeated"))
+    members = materialize(
+        attach(keys, components, ["digest"], "left").selectExpr(
+            "struct(doc_id, text_digest) AS key",
+            "struct(component, if(component IS NULL, digest, NULL) AS digest) AS family",
+            "digest IS NOT NULL AS has_words",
+            "repeated",
+        )
+    )
+    first = F.expr("min(struct(key.doc_id IS NULL, key)).key AS first_key")
+    firsts = members.where("has_words").groupBy("family").agg(first, F.count("*").alias("n_keys")).where("n_keys > 1")
+    judged = attach(members, firsts, ["family"], "left")
+    return judged.selectExpr("key", "first_key IS NULL OR key = first_key AS leads", "repeated")
 
 
 def _linkable(rows: DataFrame, classes: DataFrame, rules: JaccardRules) -> DataFrame:

@@ -72,7 +72,17 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert_rows(near_duplicate_groups(table), expected)
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
-    assert_rows(kept.drop("text"), [(5, 0, "x"), (7, 0, "x"), (8, 0, "x")])
+    assert_rows(kept, [(*row, 0, "x") for row in [(5, text), (None, "alone"), (7, other), (8, None), (8, "")]])
+
+
+def test_only_copies_are_dropped_whatever_their_ids(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    a, b, c, d, e, f = (words(100 * number, 100 * number + 50) for number in range(6))
+    originals = [(1, a), (1, b), (2, c), (None, d), (None, e)]
+    copies = [(2, a + " more"), (3, b), (None, c + " more"), (None, d), (1, a)]
+    tied = [(None, f), (None, f + " more"), (None, f.upper())]
+    kept = [tuple(row) for row in drop_near_duplicates(documents(spark, originals + copies + tied)).collect()]
+    assert len(kept) == len(originals) + 1 and set(kept) - set(tied) == set(originals) != set(kept)
 
 
 def test_no_documents(spark):
