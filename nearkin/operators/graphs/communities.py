@@ -22,9 +22,6 @@ from nearkin.plans.scratch import materialize
 
 # Share of nodes that may move in one pass. If all did, two neighbours could swap places for ever.
 MOVING_SHARE = 0.75
-# Pooled weight is looked up for this many options of a node or community, so that a hub does not cost
-# its pools times its neighbours. Its other options compete with their listed weight.
-WEIGHED_OPTIONS = 16
 
 
 def bounded_communities(graph: WeightedGraph, max_size: int, move_passes: int = 5, merge_passes: int = 2) -> DataFrame:
@@ -44,9 +41,7 @@ def _with_pooled_weight(options: DataFrame, source: str, graph: WeightedGraph, n
     if not graph.pools:
         return options
     options = materialize(options)
-    promise = Window.partitionBy(source).orderBy(F.expr("target <> community"), F.desc("weight"), "target")
-    weighed = options.withColumn("place", F.row_number().over(promise)).where(F.col("place") <= WEIGHED_OPTIONS)
-    pooled = graph.pooled_weights(weighed, source, nodes).withColumnRenamed("weight", "pooled")
+    pooled = graph.pooled_weights(options, source, nodes).withColumnRenamed("weight", "pooled")
     return options.join(pooled, [source, "target"], "left").withColumn("weight", F.expr("weight + coalesce(pooled, 0)"))
 
 

@@ -11,7 +11,7 @@ from nearkin.operators.graphs.network import EDGE, Pools
 from nearkin.plans.frames import as_side, both_ways, shuffle_partitions, union_all
 from nearkin.plans.ordering import with_position
 from nearkin.plans.scratch import materialize
-from nearkin.plans.skew import attach
+from nearkin.plans.skew import attach, fan_out
 
 
 @dataclass(frozen=True)
@@ -60,12 +60,13 @@ class WeightedGraph:
     def pooled_weights(self, pairs: DataFrame, source: str, nodes: DataFrame) -> DataFrame:
         """The ``weight`` that pools give between a ``source``, ``node`` or ``community``, and a ``target`` community.
 
-        It comes from sums per pool and community, so it costs a row for each pool of the source.
+        It comes from sums per pool and community, so it costs a row for each pool of the source. A hub's
+        pools times its targets are salted over many tasks.
         """
         placed = self._placed(nodes)
-        shares = placed.groupBy(source, "pool").agg(F.sum("weight").alias("weight"))
+        shares = materialize(placed.groupBy(source, "pool").agg(F.sum("weight").alias("weight")))
         reach = _reach(self.pools, placed).withColumnRenamed("community", "target")
-        reached = attach(pairs.select(source, "target"), shares, [source]).join(reach, ["pool", "target"])
+        reached = attach(fan_out(pairs.select(source, "target"), shares, [source]), reach, ["pool", "target"])
         return reached.groupBy(source, "target").agg(F.expr("sum(weight * reach) AS weight"))
 
     def spanning_edges(self, nodes: DataFrame) -> DataFrame:

@@ -12,8 +12,11 @@ from nearkin.operators.accounts import copying, groups
 from nearkin.operators.accounts.communities import account_communities, sharing_graph
 from nearkin.operators.accounts.contacts import Contacts, repeated_contacts
 from nearkin.operators.graphs import network as network_module
+from nearkin.operators.graphs.communities import _best_moves
 from nearkin.operators.graphs.components import connected_components
 from nearkin.operators.graphs.cores import core_numbers
+from nearkin.operators.graphs.weighted import WeightedGraph
+from nearkin.plans.frames import both_ways
 from nearkin.queries import inputs
 from nearkin.queries.accounts import account_core_numbers, sameday_account_pairs_daily
 from tests import brute
@@ -223,6 +226,16 @@ def test_a_crowd_forms_full_communities_without_listing_its_edges(spark):
     assert sharing_graph(contacts, 50).edges.count() < 10 * len(found)
 
 
+def test_a_hub_with_many_neighbours_moves_to_the_one_it_shares_most_crowds_with(spark):
+    edges = both_ways(spark.range(1, 31).selectExpr("0L AS node_1", "id AS node_2", "2L AS weight"))
+    members = spark.range(120).selectExpr("explode(array(0L, 99L)) AS node", "id AS pool", "1L AS weight")
+    links = spark.range(120).selectExpr("id AS pool_1", "id AS pool_2")
+    graph = WeightedGraph.of(edges, network_module.Pools(members, links), 50)
+    nodes = graph.strengths().selectExpr("*", "1L AS size", "node AS community")
+    turns = (_best_moves(graph, nodes, 360, 50, seed).where("node = 0").first() for seed in range(9))
+    assert next(filter(None, turns)).target == 99
+
+
 def test_the_pairs_of_a_pool_of_many_cohorts_are_made_by_all_tasks(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     shares, join = [], network_module.fan_out
