@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 import shutil
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 
-from pyarrow.fs import FileSystem
+from py4j.protocol import Py4JJavaError
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem, FileType
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 COPY_BUFFER_BYTES = 1 << 20
@@ -33,6 +36,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def reachable(spark: SparkSession, folder: str) -> str:
+    """The folder, which need not exist yet, provided that the session can reach its file system."""
+    try:
+        exists(spark, folder)
+    except (Py4JJavaError, PySparkException) as error:
+        raise ValueError(f"the session cannot reach {folder}") from error
+    return folder
+
+
 def is_small_file(spark: SparkSession, path: str, max_bytes: int) -> bool:
     """Whether a path is a single file of at most that size."""
     system, location = locate(spark, path)
@@ -42,7 +54,7 @@ def is_small_file(spark: SparkSession, path: str, max_bytes: int) -> bool:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless it is there."""
-    system, location = locate(spark, folder)
+    system, location = locate(spark, reachable(spark, folder))
     system.mkdirs(location)
 
 
@@ -103,20 +115,29 @@ def claim_folder(spark: SparkSession, root: str, name: str) -> str:
     return folder
 
 
-def task_uri(spark: SparkSession, path: str) -> str:
-    """A path as Spark understands it, spelled out as a URI for tasks that open it with ``pyarrow.fs``."""
-    system, location = locate(spark, path)
-    return re.sub(r"\As3a:", "s3:", system.makeQualified(location).toUri().toASCIIString())
+def task_uri(spark: SparkSession, folder: str) -> str:
+    """The URI under which tasks open an existing folder with ``pyarrow.fs``.
+
+    Mount tables such as ``viewfs`` are resolved. ``pyarrow.fs`` knows fewer stores than Spark and none of the
+    session's credentials, so a folder that it cannot see is refused here, before any work is done for it.
+    """
+    system, location = locate(spark, folder)
+    uri = re.sub(r"\As3a:", "s3:", system.resolvePath(location).toUri().toASCIIString())
+    try:
+        task_system, path = FileSystem.from_uri(uri)
+        if task_system.get_file_info(path).type != FileType.Directory:
+            raise FileNotFoundError(uri)
+    except (ArrowException, OSError) as error:
+        raise ValueError(f"tasks cannot open {folder}; use a shared mount, HDFS, S3, GCS or Azure") from error
+    return uri
 
 
-def concatenate(spark: SparkSession, parts: Iterable[str], folder: str, name: str) -> None:
+def concatenate(spark: SparkSession, part_uris: Sequence[str], folder_uri: str, name: str) -> None:
     """Write the bytes of several files, in order, as one file that takes the place of any earlier one.
 
     One task on an executor streams them through a small buffer. It writes a hidden draft and renames
     that, so Spark can run it again if its executor is lost.
     """
-    make_folder(spark, folder)
-    part_uris, folder_uri = [task_uri(spark, part) for part in parts], task_uri(spark, folder)
 
     def copy_parts(batches: Iterator) -> Iterator:
         system, path = FileSystem.from_uri(folder_uri)

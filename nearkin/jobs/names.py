@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearkin import filesystem
 from nearkin.operators.names.diagnostics import top_blocks
 from nearkin.operators.names.matching import similar_names
 from nearkin.operators.names.members import distinct_members, oversized_members
@@ -63,7 +64,12 @@ def publish_top_blocks(members: DataFrame, output_dir: str, run_id: str, rules:
 def run_name_job(
     spark: SparkSession, input_dir: str, output_dir: str, run_id: str, rules: NameRules = NAME_RULES
 ) -> NameJobOutput:
-    """Publish the look-alike pairs of an account export and the report of its oversized blocks."""
+    """Publish the look-alike pairs of an account export and the report of its oversized blocks.
+
+    An output folder that the report cannot be written to is refused before the export is read.
+    """
+    filesystem.make_folder(spark, output_dir)
+    filesystem.task_uri(spark, output_dir)
     members = read_members(spark, input_dir, rules)
     outputs = (publish_name_pairs, publish_oversized_blocks)
     return NameJobOutput(*run_together(spark, [partial(step, members, output_dir, run_id, rules) for step in outputs]))

@@ -51,12 +51,16 @@ def text_export(spark: SparkSession, data_dir: str, table: str) -> tuple[str, Da
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a query's job publishes: the caller's folder, or else one that lasts as long as the application."""
-    return output_dir or scratch_folder(spark, "output")
+    """Where a query's job publishes: the caller's folder, or else one that lasts as long as the application.
+
+    A folder on a file system that the session cannot reach is refused.
+    """
+    return filesystem.reachable(spark, output_dir) if output_dir else scratch_folder(spark, "output")
 
 
 def empty_output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The same for a query that builds stored tables up from nothing, and so refuses a folder in use."""
-    if output_dir and filesystem.has_content(spark, output_dir):
-        raise FileExistsError(f"{output_dir} is not empty")
-    return output_folder(spark, output_dir)
+    folder = output_folder(spark, output_dir)
+    if filesystem.has_content(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    return folder

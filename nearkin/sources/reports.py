@@ -95,13 +95,15 @@ def write_block_report(members: DataFrame, root: str, run_id: str) -> DataFrame:
     """
     spark = members.sparkSession
     folder = filesystem.claim_folder(spark, root, run_id)
+    filesystem.make_folder(spark, folder)
+    folder_uri = filesystem.task_uri(spark, folder)
     entry = F.struct(F.concat_ws(":", "account_id", "name").alias("text"), "account_id")
     entries = materialize(members.select("block_key", entry.alias("entry")))
     outline = materialize(_outline(entries))
     body, tail = scratch_folder(spark, "report-body"), scratch_folder(spark, "report-tail")
     _pieces(entries, outline).write.text(body, lineSep=" ")
     outline.orderBy(F.desc("line_number")).limit(1).select("closing").write.text(tail)
-    filesystem.concatenate(spark, _parts_in_order(spark, body) + _parts_in_order(spark, tail), folder, REPORT_FILE)
+    filesystem.concatenate(spark, _parts_in_order(spark, body) + _parts_in_order(spark, tail), folder_uri, REPORT_FILE)
     return outline.select("line_number", "block_key", "block_size", "n_bytes")
 
 
@@ -139,6 +141,7 @@ def _pieces(entries: DataFrame, outline: DataFrame) -> DataFrame:
 
 
 def _parts_in_order(spark: SparkSession, folder: str) -> list[str]:
-    """The ``part-<number>-...`` files of a folder, by number."""
+    """The URIs of a folder's ``part-<number>-...`` files, by number."""
     names = sorted(filesystem.list_names(spark, folder), key=lambda name: int(name.split("-")[1]))
-    return [f"{folder}/{name}" for name in names]
+    folder_uri = filesystem.task_uri(spark, folder)
+    return [f"{folder_uri}/{name}" for name in names]
