@@ -6,27 +6,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.operators.accounts.contacts import Contacts
+from nearkin.operators.articles.fingerprints import ARTICLE
+from nearkin.operators.articles.matching import GROUP
 from nearkin.operators.graphs.communities import bounded_communities
 from nearkin.operators.graphs.network import EDGE, POOL_EDGE, Pools
 from nearkin.operators.graphs.weighted import WeightedGraph
-from nearkin.plans.frames import both_ways
+from nearkin.plans.frames import as_side, both_ways, side_columns, swap_sides
+from nearkin.plans.ordering import with_position
 from nearkin.plans.scratch import materialize
+from nearkin.plans.skew import CopyGroups
 
+# How many members of a team a sender looks at, besides the team's first.
+TEAM_MATES = 2
 
-def sharing_graph(contacts: Contacts, group_size: int) -> WeightedGraph:
+
+def sharing_graph(contacts: Contacts, team_size: int) -> WeightedGraph:
     """The graph in which two accounts weigh as much as they have matches, those within crowds included."""
-    edges = both_ways(contacts.pairs.groupBy(*EDGE).agg(F.count("*").alias("weight")))
-    if contacts.pools is None:
-        return WeightedGraph.of(edges, None, group_size)
-    links = materialize(both_ways(contacts.pools.links.select(*POOL_EDGE)).distinct())
-    return WeightedGraph.of(edges, Pools(contacts.pools.members, links), group_size)
+    edges, pools = both_ways(contacts.pairs.groupBy(*EDGE).agg(F.count("*").alias("weight"))), contacts.pools
+    if pools:
+        pools = Pools(pools.members, materialize(both_ways(pools.links.select(*POOL_EDGE)).distinct()))
+    return WeightedGraph.of(edges, pools, _scouted_pairs(contacts, team_size))
+
+
+def _scouted_pairs(contacts: Contacts, team_size: int) -> DataFrame:
+    """The matching accounts whose communities an account considers, by one rule for groups of every size.
+
+    A group's senders are seated by hash and dealt into even *teams* of at most ``team_size``. For each link, a
+    sender of the smaller group faces one seat of the larger, its own if the link is within the group. It looks
+    at the first of that seat's team and at the next few.
+    """
+    seats = with_position(contacts.copies.rows, GROUP, [F.xxhash64(*ARTICLE), "account_id"], "seat")
+    seated = CopyGroups(seats.withColumn("seat", F.col("seat") - 1), GROUP)
+    smaller_first = swap_sides(contacts.links, F.col("n_copies_1") > F.col("n_copies_2"))
+    n_seats = F.col("n_copies_2")
+    turn = F.pmod(F.xxhash64("simhash_1", "dt_1").bitwiseXOR(F.xxhash64("simhash_2", "dt_2")), n_seats)
+    faced, n_teams = (F.col("seat_1") + turn) % n_seats, F.ceil(n_seats / team_size)
+    first = faced % n_teams
+    lap = F.ceil((n_seats - first) / n_teams) * n_teams
+    mates = [(faced + step * n_teams) % lap for step in range(1, TEAM_MATES + 1)]
+    looks = seated.expand(smaller_first, 1).withColumn("seat_2", F.explode(F.array_distinct(F.array(first, *mates))))
+    pairs = looks.join(as_side(seated.rows, 2), side_columns([*GROUP, "seat"], 2))
+    return pairs.selectExpr("account_id_1 AS node_1", "account_id_2 AS node_2").where("node_1 <> node_2")
 
 
 def account_communities(contacts: Contacts, max_size: int = 50) -> DataFrame:
     """One row per account that shares an article, with its connected community of at most ``max_size`` accounts.
 
     A community is named after its smallest account. ``attachment`` is the share of the account's
-    matches that stay inside it, and ``cohesion`` the same share for the community as a whole.
+    matches that stay inside it, and ``cohesion`` the same share for the community as a whole. What the
+    contacts count as a crowd changes the plan and no row.
     """
     graph = sharing_graph(contacts, max_size)
     nodes = bounded_communities(graph, max_size)

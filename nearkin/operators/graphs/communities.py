@@ -6,6 +6,9 @@ There are three phases, after the Louvain and Leiden methods (Blondel et al., 20
 2. Communities that these moves left in several pieces are split.
 3. Whole communities merge into neighbours, which joins up fragments and keeps them connected.
 
+Both kinds of move consider the communities that scouted edges lead to, and weigh them by all edges. So the
+result does not depend on which edges are listed and which lie in pools.
+
 Throughout, a table of nodes has each one's ``strength`` (its total edge weight), ``size`` and ``community``.
 """
 
@@ -61,9 +64,9 @@ def _best_moves(graph: WeightedGraph, nodes: DataFrame, total_strength: int, max
         graph.edges.where(hashed_fraction(F.lit(seed), "node_1") < MOVING_SHARE)
         .join(neighbours, "node_2")
         .groupBy(F.col("node_1").alias("node"), *targets.columns)
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").alias("weight"), F.bool_or("scouted").alias("scouted"))
         .join(nodes, "node")
-        .where(stays | (F.col("target_size") < max_size))
+        .where(stays | (F.col("scouted") & (F.col("target_size") < max_size)))
     )
     return (
         _with_pooled_weight(options, "node", graph, nodes)
@@ -76,8 +79,10 @@ def _best_moves(graph: WeightedGraph, nodes: DataFrame, total_strength: int, max
 
 
 def _split_into_pieces(graph: WeightedGraph, nodes: DataFrame) -> DataFrame:
+    """Make each connected piece a community. Names break ties, so they depend on a piece's nodes alone."""
     pieces = connected_components(graph.spanning_edges(nodes).union(nodes.select("node", "node")))
-    return materialize(nodes.join(pieces, "node").withColumn("community", F.xxhash64("component")).drop("component"))
+    named = pieces.select("node", F.min(F.xxhash64("node")).over(Window.partitionBy("component")).alias("community"))
+    return materialize(nodes.drop("community").join(named, "node"))
 
 
 def _best_merges(graph: WeightedGraph, nodes: DataFrame, total_strength: int, max_size: int) -> DataFrame:
@@ -92,7 +97,8 @@ def _best_merges(graph: WeightedGraph, nodes: DataFrame, total_strength: int, ma
     options = (
         with_communities(graph.edges, nodes)
         .groupBy("community_1", "community_2")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").alias("weight"), F.bool_or("scouted").alias("scouted"))
+        .where("scouted")
         .join(as_side(totals, 1), "community_1")
         .join(as_side(totals, 2), "community_2")
         .where(f"(strength_1, community_1) < (strength_2, community_2) AND size_1 + size_2 <= {max_size}")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from nearkin.operators.graphs.network import EDGE, Pools
 from nearkin.plans.frames import as_side, both_ways, shuffle_partitions, union_all
-from nearkin.plans.ordering import with_position
 from nearkin.plans.scratch import materialize
 from nearkin.plans.skew import attach, fan_out
 
@@ -20,8 +19,8 @@ class WeightedGraph:
 
     Attributes:
         edges: Stored, both ways, with a whole-number ``weight``. Pools also join a node to itself, so each
-            of their nodes has a loop that takes that back. A few pooled edges are repeated here with
-            weight 0, to show a search where a pool's nodes are.
+            of their nodes has a loop that takes that back. A search looks only along those marked
+            ``scouted``; if a pool implies such an edge, it is repeated here with weight 0.
         pools: With links both ways, or None.
     """
 
@@ -29,14 +28,11 @@ class WeightedGraph:
     pools: Pools | None
 
     @classmethod
-    def of(cls, edges: DataFrame, pools: Pools | None, group_size: int) -> WeightedGraph:
-        """The graph of weighted edges and pool links, all both ways.
-
-        The edges of weight 0 tie the nodes of a pool together in even groups of at most ``group_size``.
-        """
-        if pools:
-            listed = union_all([edges, _loops(pools), both_ways(_scouts(pools, group_size))])
-            edges = listed.groupBy(*EDGE).agg(F.sum("weight").alias("weight"))
+    def of(cls, edges: DataFrame, pools: Pools | None, scouted: DataFrame) -> WeightedGraph:
+        """The graph of weighted edges and pool links, all both ways, in which these pairs are scouted."""
+        parts = [edges, both_ways(scouted).selectExpr(*EDGE, "0L AS weight", "true AS scouted")]
+        listed = union_all([*parts, _loops(pools)] if pools else parts)
+        edges = listed.groupBy(*EDGE).agg(F.sum("weight").alias("weight"), F.expr("count(scouted) > 0 AS scouted"))
         # Even ranges keep a node's edges together, so each pass sums most of them before its shuffle.
         return cls(materialize(edges.repartitionByRange(shuffle_partitions(edges), *EDGE)), pools)
 
@@ -100,12 +96,3 @@ def _loops(pools: Pools) -> DataFrame:
     alone = pools.members.withColumn("community", F.col("node"))
     own = alone.join(_reach(pools, alone), ["pool", "community"], "left")
     return own.selectExpr("node AS node_1", "node AS node_2", "-weight * coalesce(reach, 0) AS weight")
-
-
-def _scouts(pools: Pools, group_size: int) -> DataFrame:
-    """Edges of weight 0 from each node of a pool to one of the first few nodes of each linked pool."""
-    places = materialize(with_position(pools.members.drop("weight"), ["pool"], ["node"], "place"))
-    groups = places.groupBy("pool").agg(F.ceil(F.count("*") / group_size).alias("n_groups"))
-    linked = attach(as_side(places, 1), pools.links.join(as_side(groups, 2), "pool_2"), ["pool_1"])
-    aimed = linked.withColumn("place_2", F.expr("(place_1 - 1) % n_groups_2 + 1"))
-    return aimed.join(as_side(places, 2), ["pool_2", "place_2"]).selectExpr(*EDGE, "0L AS weight")

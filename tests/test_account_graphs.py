@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from functools import partial
 from itertools import combinations
 
 import pytest
@@ -16,6 +17,7 @@ from nearkin.operators.graphs.communities import _best_moves
 from nearkin.operators.graphs.components import connected_components
 from nearkin.operators.graphs.cores import core_numbers
 from nearkin.operators.graphs.weighted import WeightedGraph
+from nearkin.plans.concurrency import run_together
 from nearkin.plans.frames import both_ways
 from nearkin.queries import inputs
 from nearkin.queries.accounts import account_core_numbers, sameday_account_pairs_daily
@@ -208,9 +210,13 @@ def assert_true_communities(found, articles):
         assert row.cohesion == pytest.approx(sum(n_inside[m] for m in members) / sum(n_matches[m] for m in members))
 
 
-@pytest.mark.parametrize("crowd_size", [100, 4, 1])
-def test_communities_rest_on_real_matches_whatever_counts_as_a_crowd(spark, crowd_size):
-    found = account_communities(Contacts(article_frame(spark, ARTICLES), crowd_size=crowd_size), max_size=12).collect()
+def test_communities_rest_on_real_matches_and_are_the_same_whatever_counts_as_a_crowd(spark):
+    def communities(crowd_size):
+        contacts = Contacts(article_frame(spark, ARTICLES), crowd_size=crowd_size)
+        return sorted(account_communities(contacts, max_size=12).collect())
+
+    found, *others = run_together(spark, [partial(communities, crowd_size) for crowd_size in (100, 4, 1)])
+    assert others == [found, found]
     assert_true_communities(found, ARTICLES)
     assert sum(row.community_size > 1 for row in found) > 0.8 * len(found)
 
@@ -230,7 +236,8 @@ def test_a_hub_with_many_neighbours_moves_to_the_one_it_shares_most_crowds_with(
     edges = both_ways(spark.range(1, 31).selectExpr("0L AS node_1", "id AS node_2", "2L AS weight"))
     members = spark.range(120).selectExpr("explode(array(0L, 99L)) AS node", "id AS pool", "1L AS weight")
     links = spark.range(120).selectExpr("id AS pool_1", "id AS pool_2")
-    graph = WeightedGraph.of(edges, network_module.Pools(members, links), 50)
+    scouted = edges.drop("weight").union(frame(spark, [(0, 99)], "node_1 long, node_2 long"))
+    graph = WeightedGraph.of(edges, network_module.Pools(members, links), scouted)
     nodes = graph.strengths().selectExpr("*", "1L AS size", "node AS community")
     turns = (_best_moves(graph, nodes, 360, 50, seed).where("node = 0").first() for seed in range(9))
     assert next(filter(None, turns)).target == 99
