@@ -7,7 +7,7 @@ goes to a new folder, and a numbered commit file then lists the folders that mak
     <root>/commits/0000000007.json
 
 An upsert writes only the changed rows, as a *patch* that readers lay over the older rows. A partition
-that has gathered many writes is compacted into one.
+that has gathered many writes is compacted by the next one that changes it; no other partition is touched.
 
 A job that stops before its commit has changed nothing. One commit covers all tables under a root
 together with the job's position, so a replayed batch is recognized and skipped. A root has one
@@ -31,10 +31,11 @@ from pyspark.sql import functions as F
 
 from nearkin import filesystem
 from nearkin.plans.concurrency import run_together
+from nearkin.plans.scratch import materialize
 from nearkin.rules import ArticleRules, NameRules, recorded
-from nearkin.sources.tables import Table, partitioned_writer, read_partitions
+from nearkin.sources.tables import Table, partition_values, partitioned_writer, read_partitions
 
-# A partition that has been written to this often is rewritten as one folder.
+# A partition that has been written to this often is rewritten as one folder when it next changes.
 MAX_WRITES_PER_PARTITION = 32
 DEFAULT_SHARDS = 16
 ROWS, PATCH = "write=w", "write=p"
@@ -82,6 +83,7 @@ class Store:
         self.spark = spark
         self.root = root
         self.latest = Commit(shards)
+        self._written: set[tuple[Table, str]] = set()
         if version := self._last_version():
             self.latest = Commit(**json.loads(filesystem.read_text(spark, f"{root}/commits/{_commit_file(version)}")))
         if rules:
@@ -143,6 +145,17 @@ class Store:
         }
         return sorted(on_disk - set(self.folders(table)))
 
+    def erase_own_unused_folders(self) -> None:
+        """Remove the folders that this very object wrote and that the latest commit no longer uses.
+
+        Frames read from an older commit stop working. Folders of other runs are never removed.
+        """
+        used = {folder for table in {table for table, _ in self._written} for folder in self.folders(table)}
+        for _, folder in self._written:
+            if folder not in used:
+                system, location = filesystem.locate(self.spark, folder)
+                system.delete(location, True)
+
     @contextmanager
     def commit(self, position: int | None = None) -> Iterator[Changes]:
         """Collect changes, and publish them all at once if the block ends without an error."""
@@ -151,7 +164,7 @@ class Store:
             draft.position = position
         changes = Changes(self, draft)
         yield changes
-        changes.write_rows()
+        self._written.update(changes.write_rows())
         if draft != self.latest:
             draft.version += 1
             name = _commit_file(draft.version)
@@ -170,7 +183,8 @@ class Changes:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table that gets no upserts."""
-        if fragmented := self._fragmented(table):
+        rows, fragmented = self._with_fragmented(table, rows)
+        if fragmented:
             rows = rows.select(*table.columns).unionByName(self._store.read(table, fragmented))
         self.replace(table, rows, fragmented)
 
@@ -183,10 +197,12 @@ class Changes:
         if not self._draft.writes.get(table.name):
             self.replace(table, rows.where(~removed), [])
             return
-        if fragmented := self._fragmented(table):
-            self.replace(table, self._store.read(table, fragmented), fragmented)
         version = F.lit(self._draft.version + 1).cast("bigint").alias("_version")
-        self._added.append((table, rows.select(*table.columns, version, removed.alias("_removed")), PATCH))
+        patch = rows.select(*table.columns, version, removed.alias("_removed"))
+        patch, fragmented = self._with_fragmented(table, patch)
+        if fragmented:
+            self.replace(table, self._store.read(table, fragmented), fragmented)
+        self._added.append((table, patch, PATCH))
         self._keys[table.name] = list(keys)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str]) -> None:
@@ -194,9 +210,14 @@ class Changes:
         self.drop(table, partitions)
         self._added.append((table, rows.select(*table.columns), ROWS))
 
-    def _fragmented(self, table: Table) -> list[str]:
+    def _with_fragmented(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows, stored if they had to be looked at, and those of their partitions that are due for compaction."""
         writes = self._draft.writes.get(table.name, {})
-        return [value for value, folders in writes.items() if len(folders) >= MAX_WRITES_PER_PARTITION]
+        due = {value for value, folders in writes.items() if len(folders) >= MAX_WRITES_PER_PARTITION}
+        if not due:
+            return rows, []
+        rows = materialize(rows)
+        return rows, sorted(due.intersection(partition_values(rows, table.partition_by)))
 
     def drop(self, table: Table, partitions: Iterable[str]) -> None:
         """Take whole partitions out of the table."""
@@ -207,9 +228,9 @@ class Changes:
         """Record the latest day that a stream has reached."""
         self._draft.watermark = day
 
-    def write_rows(self) -> None:
-        """Write all added rows, side by side, to new folders, and enter those in the draft commit."""
-        spark = self._store.spark
+    def write_rows(self) -> list[tuple[Table, str]]:
+        """Write all added rows, side by side, to new folders. Those are entered in the draft commit and returned."""
+        spark, written = self._store.spark, []
 
         def write_folder(table: Table, rows: DataFrame, kind: str) -> tuple[Table, str, list[str]]:
             write = f"{kind}{uuid.uuid4().hex}"
@@ -221,8 +242,10 @@ class Changes:
             for partition in partitions:
                 value = partition.removeprefix(f"{table.partition_by}=")
                 self._draft.writes.setdefault(table.name, {}).setdefault(value, []).append(write)
+                written.append((table, f"{self._store.root}/{table.name}/{write}/{partition}"))
             if partitions and write.startswith(PATCH):
                 self._draft.keys[table.name] = self._keys[table.name]
+        return written
 
 
 def _commit_file(version: int) -> str:

@@ -98,6 +98,33 @@ def test_often_appended_partitions_are_compacted(spark, store, monkeypatch):
     assert_rows(store.read(COUNTS), FIRST_ROWS + added)
 
 
+@pytest.mark.parametrize("kind", ["append", "upsert"])
+def test_a_partition_that_is_due_for_compaction_keeps_its_files_until_it_changes(spark, store, monkeypatch, kind):
+    def write(*rows):
+        with store.commit() as changes:
+            keys = [["dt", "key"]] if kind == "upsert" else []
+            getattr(changes, kind)(COUNTS, frame(spark, rows, COUNTS.schema), *keys)
+        return store.folders(COUNTS, [str(MONDAY)])
+
+    monkeypatch.setattr(store_module, "MAX_WRITES_PER_PARTITION", 2)
+    added = [(MONDAY, "c", 1), (TUESDAY, "c", 1), (TUESDAY, "d", 1), (MONDAY, "d", 1)]
+    due = write(added[0])
+    assert len(due) == 2 and write(added[1]) == write(added[2]) == write() == due
+    assert not set(write(added[3])) & set(due)
+    assert_rows(store.read(COUNTS), FIRST_ROWS + added)
+
+
+def test_a_store_erases_only_unused_folders_that_it_wrote_itself(spark, store):
+    inherited, later_run = store.folders(COUNTS, [str(MONDAY)]), Store(spark, store.root)
+    for n in (2, 3):
+        with later_run.commit() as changes:
+            changes.replace(COUNTS, frame(spark, [(MONDAY, "a", n)], COUNTS.schema), [str(MONDAY)])
+    assert len(later_run.unused_folders(COUNTS)) == 2
+    later_run.erase_own_unused_folders()
+    assert later_run.unused_folders(COUNTS) == inherited
+    assert_rows(later_run.read(COUNTS), [(MONDAY, "a", 3), FIRST_ROWS[2]])
+
+
 def test_the_number_of_shards_is_fixed_by_the_first_commit(spark, tmp_path):
     with Store(spark, str(tmp_path), shards=3).commit(position=1):
         pass
