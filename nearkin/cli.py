@@ -9,9 +9,9 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
-from nearkin.filesystem import folder_name
+from nearkin.filesystem import folder_name, reachable
 from nearkin.functions.days import as_day
-from nearkin.jobs import account_updates, article_updates, articles, loading, names, purge, repost_tables
+from nearkin.jobs import account_updates, article_updates, articles, loading, moderation, names, purge, repost_tables
 from nearkin.jobs.nightly_names import run_nightly_names
 from nearkin.jobs.nightly_reposts import run_nightly_reposts
 from nearkin.models.review_queue import publish_review_queue
@@ -118,12 +118,25 @@ def nightly_reposts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def purge_closed(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take closed accounts out of the stored history, building it if need be, and print the folders to erase."""
+    """Delete closed accounts from the stored history, building it if need be. Fails while deleted rows remain."""
     store = Store(spark, args.output, rules=args.rules)
     if not store.latest.version:
         purge.store_history(store, read_table(spark, args.input, "fingerprints"), args.rules)
     purge.purge_closed_accounts(store, read_table(spark, args.input, "nickname_changes"))
-    print(*purge.files_to_erase(store), sep="\n")
+    if remaining := purge.files_to_erase(store):
+        print(*remaining, sep="\n")
+        raise SystemExit("The purge is unfinished: remove these folders of earlier runs, then run it again.")
+
+
+def publish_feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish an input folder's articles as a feed without near-duplicates, and those held back from it."""
+    moderation.publish_feed(read_table(spark, args.input, "fingerprints"), args.output, args.rules)
+
+
+def review_evidence(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish each of an input folder's account reviews beside the evidence that had arrived when it was made."""
+    reviews, deliveries = (read_table(spark, args.input, table) for table in ("account_reviews", "fingerprints"))
+    moderation.publish_review_evidence(reviews, deliveries, args.output, args.rules)
 
 
 def train_names(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -166,6 +179,8 @@ JOBS: dict[Job, tuple[type | None, list[str]]] = {
     nightly_names: (NameRules, ["--output", "--run-day"]),
     nightly_reposts: (ArticleRules, ["--output", "--run-day"]),
     purge_closed: (ArticleRules, ["--output"]),
+    publish_feed: (ArticleRules, ["--output"]),
+    review_evidence: (ArticleRules, ["--output"]),
     train_names: (None, ["--output", "--held-out-from"]),
     train_abuse: (None, ["--output", "--held-out-from"]),
     queue_names: (None, ["--output", "--held-out-from"]),
@@ -199,4 +214,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             args.rules = args.rules_type(**{rule.name: getattr(args, rule.name) for rule in fields(args.rules_type)})
         except ValueError as error:
             parser.error(str(error))
-    args.job(build_session(f"nearkin {args.job.__name__}"), args)
+    spark = build_session(f"nearkin {args.job.__name__}")
+    if "output" in args:
+        reachable(spark, args.output)
+    args.job(spark, args)

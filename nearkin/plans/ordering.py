@@ -1,4 +1,4 @@
-"""Ranks and neighbours in sorted order, for groups too large for one window partition."""
+"""Ranks, neighbours and running totals in sorted order, for groups too large for one window partition."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearkin.plans.frames import union_all
 from nearkin.plans.scratch import materialize
 
 PAGE_ROWS = 100_000
@@ -52,3 +53,26 @@ def with_neighbours(
         for name, (column, offset) in neighbours.items()
     }
     return paged.withColumns(shifted).where(f"_page = _position div {page_rows}").drop("_position", "_page")
+
+
+def with_totals_before(rows: DataFrame, events: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
+    """Add to each row the sums of its group's events that come strictly before it, without a task holding a group.
+
+    Every other column of ``events`` is summed, and is 0 where nothing came before. The events are added up per
+    value of ``order`` and sorted into even slices, so a running sum never spans more than one slice.
+    """
+    keys = [*groups, order]
+    amounts = [column for column in events.columns if column not in keys]
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in amounts]
+
+    def before(steps: DataFrame, parts: Sequence[str], place: str) -> DataFrame:
+        running = Window.partitionBy(*parts).orderBy(place)
+        return steps.withColumns({name: F.sum(name).over(running) - F.col(name) for name in amounts})
+
+    steps = union_all([events, rows.select(*keys)]).groupBy(*keys).agg(*sums)
+    sliced = materialize(steps.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id()))
+    run = [*groups, "_slice"]
+    shifts = before(sliced.groupBy(*run).agg(*sums), groups, "_slice").select(*run, F.struct(*amounts).alias("_shift"))
+    totals = before(sliced, run, order).join(shifts, run)
+    totals = totals.selectExpr(*keys, *(f"{name} + _shift.{name} AS {name}" for name in amounts))
+    return rows.join(totals, keys, "left").fillna(0, amounts)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearkin.jobs.moderation import publish_review_evidence
 from nearkin.operators.accounts import communities, copying, groups
 from nearkin.operators.accounts.contacts import Contacts
 from nearkin.operators.articles import repeats
@@ -73,6 +74,13 @@ def account_originality(spark: SparkSession, data_dir: str) -> DataFrame:
     return copying.account_originality(inputs.articles(spark, data_dir))
 
 
+def account_review_evidence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each account review beside the scorecard that could be known when it was made, published for audits."""
+    folder = inputs.output_folder(spark, output_dir)
+    reviews, deliveries = (read_table(spark, data_dir, table) for table in ("account_reviews", "fingerprints"))
+    return publish_review_evidence(reviews, deliveries, folder)
+
+
 def copy_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who copies whom, and how much of the copier's output each source supplies."""
     return copying.copy_flows(inputs.articles(spark, data_dir))

@@ -59,6 +59,29 @@ ACCOUNT_ORIGINALITY = f"""
            count(*) FILTER ((borrowed OR sameday OR own) IS NOT TRUE) / count(*) AS originality
     FROM flags GROUP BY ALL"""
 
+ACCOUNT_REVIEW_EVIDENCE = f"""
+    WITH {ARTICLES}, {MATCHES},
+    known AS (
+        SELECT review_id, reviewed_at, account_id, simhash, dt
+        FROM account_reviews JOIN articles USING (account_id) WHERE first_loaded_at < reviewed_at),
+    known_matches AS (
+        SELECT known.*, other, other_dt FROM known JOIN views USING (account_id, simhash, dt)
+        JOIN articles b ON (b.account_id, b.simhash, b.dt) = (other, other_simhash, other_dt)
+        WHERE b.first_loaded_at < reviewed_at),
+    flags AS (
+        SELECT review_id, dt, bool_or(other <> account_id AND other_dt < dt) AS borrowed,
+               bool_or(other <> account_id AND other_dt = dt) AS sameday,
+               bool_or(other <> account_id AND other_dt > dt) AS lent,
+               bool_or(other = account_id AND other_dt <= dt) AS own
+        FROM known LEFT JOIN known_matches USING (review_id, account_id, simhash, dt) GROUP BY review_id, simhash, dt),
+    partners AS (SELECT review_id, count(DISTINCT other) AS n FROM known_matches WHERE other <> account_id GROUP BY ALL)
+    SELECT review_id, account_id, reviewed_at, abusive, count(dt) AS n_articles,
+           count(*) FILTER (borrowed) AS n_borrowed, count(*) FILTER (sameday) AS n_sameday,
+           count(*) FILTER (lent) AS n_lent, count(*) FILTER (own) AS n_self,
+           count(dt) FILTER ((borrowed OR sameday OR own) IS NOT TRUE) / nullif(count(dt), 0) AS originality,
+           coalesce(n, 0) AS n_partners
+    FROM account_reviews LEFT JOIN flags USING (review_id) LEFT JOIN partners USING (review_id) GROUP BY ALL"""
+
 COPY_FLOWS = f"""
     WITH {ARTICLES}, {MATCHES}
     SELECT account_id AS copier_id, other AS source_id, count(DISTINCT (simhash, dt)) AS n_copies,

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from nearkin.functions.hashes import shared_bands
+from nearkin.jobs.moderation import publish_feed
 from nearkin.operators import estimates
 from nearkin.operators.articles import diagnostics, fingerprints, matching, posts, provenance, rewrites, screening
 from nearkin.plans.buckets import BucketLimits
@@ -96,6 +97,12 @@ def repost_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return provenance.repost_chains(inputs.articles(spark, data_dir))
 
 
+def repost_free_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The published feed in which no two articles match, and each held-back article with the one shown for it."""
+    folder = inputs.output_folder(spark, output_dir)
+    return publish_feed(read_table(spark, data_dir, "fingerprints"), folder)
+
+
 def article_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles grouped into stories, each named by its first article."""
     return provenance.stories(inputs.articles(spark, data_dir))

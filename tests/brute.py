@@ -103,3 +103,31 @@ def pagerank(votes, iterations):
             received[chosen] += scores[voter] / cast[voter]
         scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
     return scores
+
+
+def feed(arrivals, pairs):
+    """Each article, whether it is kept, the one shown for it, and how many others it is shown for."""
+    graph, shown = neighbours((pair[:3], pair[3:6]) for pair in pairs), {}
+
+    def turn(article):
+        return article[2], arrivals[article], article
+
+    for article in sorted(arrivals, key=turn):
+        kept = (other for other in graph.get(article, ()) if shown.get(other) == other)
+        shown[article] = min(kept, key=turn, default=article)
+    n_held = Counter(other for article, other in shown.items() if other != article)
+    return [(*article, other == article, *other, n_held[article]) for article, other in shown.items()]
+
+
+def scorecard(account, articles, pairs):
+    """An account's articles, the borrowed, same-day, lent and repeated ones, its originality and its partners."""
+    views = [(pair[:3], pair[3:6]) for pair in pairs if {pair[:3], pair[3:6]} <= articles]
+    views = [(own, other) for view in views for own, other in (view, view[::-1]) if own[0] == account]
+    foreign = [(own, other) for own, other in views if other[0] != account]
+    borrowed = {own for own, other in foreign if other[2] < own[2]}
+    sameday = {own for own, other in foreign if other[2] == own[2]}
+    lent = {own for own, other in foreign if other[2] > own[2]}
+    repeated = {own for own, other in views if other[0] == account and other[2] <= own[2]}
+    n_articles = sum(article[0] == account for article in articles)
+    originality = (n_articles - len(borrowed | sameday | repeated)) / n_articles if n_articles else None
+    return n_articles, *map(len, (borrowed, sameday, lent, repeated)), originality, len({o[0] for _, o in foreign})
