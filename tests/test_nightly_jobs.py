@@ -1,7 +1,9 @@
 """The commands that keep state in a folder between runs. All accounts and articles are made up for the tests."""
 
+import shutil
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from nearkin import cli, filesystem
@@ -11,6 +13,7 @@ from nearkin.jobs.article_updates import BAND_INDEX, PAIRS
 from nearkin.jobs.nightly_names import CLUSTER_CHANGES, CLUSTERS
 from nearkin.jobs.nightly_reposts import QUARANTINE, RUN_LOG, WINDOW_INDEX
 from nearkin.jobs.repost_tables import TABLES
+from nearkin.queries.updates import closed_accounts_purge
 from nearkin.sources.store import Store
 from tests.helpers import assert_rows, bag
 from tests.samples import awkward_tables, instant, write_tables
@@ -66,17 +69,43 @@ def test_nightly_names_report_a_split_and_leave_other_clusters_alone(run, tmp_pa
         run("nightly-names", "--run-day", DAY + timedelta(1), "--max-distance", 1)
 
 
-def test_a_purge_rewrites_only_the_days_of_closed_accounts_and_names_their_old_files(run, tmp_path, capsys):
+def write_senders(folder, changes):
     sent = [("gone", "7", "20240301"), ("copier", "7", "20240302"), ("x", "9999999", "20240310")]
     sent.append(("y", *sent[-1][1:]))
-    feed = [(*row, instant(DAY)) for row in [(1, " gone", None, True), (2, "x", None, True), (3, "x", "", False)]]
-    write_tables(tmp_path, {"fingerprints": [(*row, instant(DAY)) for row in sent], "nickname_changes": feed})
-    store = run("purge-closed")
+    deliveries, feed = ([(*row, instant(DAY)) for row in rows] for rows in (sent, changes))
+    write_tables(folder, {"fingerprints": deliveries, "nickname_changes": feed})
+
+
+def accounts_on_disk(folder):
+    """Every account id in any Parquet file under a folder, whether a table uses that file or not."""
+    tables = (pq.ParquetFile(path).read() for path in folder.rglob("*.parquet"))
+    columns = (table[name] for table in tables for name in table.column_names if name.startswith("account_id"))
+    return {account for column in columns for account in column.to_pylist()}
+
+
+def test_a_purge_leaves_no_closed_account_in_any_file(spark, data_dir, tmp_path):
+    found = closed_accounts_purge(spark, data_dir, str(tmp_path)).collect()
+    assert any(row.closed for row in found)
+    assert accounts_on_disk(tmp_path) == {row.account_id for row in found if not row.closed}
+
+
+def test_a_purge_keeps_other_days_and_is_unfinished_while_files_of_earlier_runs_remain(spark, run, tmp_path, capsys):
+    write_senders(tmp_path, [])
+    untouched = run("purge-closed").folders(purge.SENT, ["2024-03-02", "2024-03-10"])
+    write_senders(tmp_path, [(1, " gone", None, True), (2, "x", None, True), (3, "x", "", False)])
+    with pytest.raises(SystemExit, match="unfinished"):
+        run("purge-closed")
+    store, listed = Store(spark, f"{tmp_path}/output"), capsys.readouterr().out.split()
     assert_rows(store.read(purge.SENT).select("account_id"), [("copier",), ("x",), ("y",)])
     assert_rows(store.read(purge.REPEAT_COUNTS).select("account_id"), [("x",), ("y",)])
-    listed = sorted(folder.rpartition("/")[2] for folder in capsys.readouterr().out.split())
-    assert listed == ["dt=2024-03-01", "dt=2024-03-02", "dt_1=2024-03-02"]
+    assert store.folders(purge.SENT) == untouched
+    days = sorted(folder.rpartition("/")[2] for folder in listed)
+    assert days == ["dt=2024-03-01", "dt=2024-03-02", "dt_1=2024-03-02"]
+
+    for folder in listed:
+        shutil.rmtree(folder)
     assert run("purge-closed").latest == store.latest
+    assert accounts_on_disk(tmp_path / "output") == {"copier", "x", "y"}
 
 
 def test_merges_and_the_index_roll_run_as_commands(run, tmp_path):
