@@ -5,12 +5,18 @@ A *ragged* array is flat values plus ``bounds``: row ``i`` is ``values[bounds[i]
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 # The odd multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+# The seed of Spark's ``xxhash64``.
+SPARK_SEED = 42
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -59,6 +65,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def xxhash64(strings: Iterable[bytes]) -> np.ndarray:
+    """The signed XXH64 of each string of bytes, as Spark's function of this name gives it."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, strings, repeat(SPARK_SEED)), np.uint64).view(np.int64)
+
+
+def places_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value among ascending keys, or -1 where it is not among them."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    places = keys.searchsorted(wanted)
+    return np.where(keys.take(places, mode="clip") == wanted, places, -1)
+
+
 def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """Ragged values as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

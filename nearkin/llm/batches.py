@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -21,6 +24,7 @@ WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 LETTER_OR_DIGIT = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 
 Columns = Mapping[str, np.ndarray | pa.Array]
+Loaded = TypeVar("Loaded")
 
 
 def byte_class(pattern: str) -> bytes:
@@ -137,3 +141,30 @@ def annotate(
 
     measured = rows.withColumn("_measured", F.explode(F.array(F.arrow_udf(measure_batches, fields)(text))))
     return measured.drop(*fields.names).select("*", "_measured.*").drop("_measured")
+
+
+def once_per_worker(spark: SparkSession, load: Callable[[], Loaded]) -> Callable[[], Loaded]:
+    """A function for tasks that returns what ``load`` does, but keeps it in each Python worker from task to task."""
+    kept = spark.sparkContext.broadcast([])
+
+    def loaded() -> Loaded:
+        if not kept.value:
+            kept.value.append(load())
+        return kept.value[0]
+
+    return loaded
+
+
+def broadcast(spark: SparkSession, value: Loaded) -> Broadcast[Loaded]:
+    """Broadcast a value with this package's classes, which a plain broadcast would expect executors to have."""
+    return spark.sparkContext.broadcast(_WithClasses(value))
+
+
+class _WithClasses:
+    """Unpickles as the value that it holds."""
+
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,10 @@ from nearkin.plans.scratch import materialize, scratch_folder, scratch_scope
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_lock = Lock()
+_n_open: Counter[SparkSession] = Counter()
+_setting_before: dict[SparkSession, str] = {}
+
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
@@ -20,10 +26,23 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     some later garbage collection. No recovery needs them then, so the steps' disk needs do not add up.
     """
     result_folder = scratch_folder(spark, "result")
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    with _shuffle_cleanup(spark), scratch_scope(spark):
+        yield lambda rows: materialize(rows, result_folder)
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """The setting holds for the whole session, so of blocks that overlap, the last to end restores it."""
+    with _lock:
+        if not _n_open[spark]:
+            _setting_before[spark] = spark.conf.get(SHUFFLE_CLEANUP)
+            spark.conf.set(SHUFFLE_CLEANUP, "true")
+        _n_open[spark] += 1
     try:
-        with scratch_scope(spark):
-            yield lambda rows: materialize(rows, result_folder)
+        yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        with _lock:
+            _n_open[spark] -= 1
+            if not _n_open[spark]:
+                del _n_open[spark]
+                spark.conf.set(SHUFFLE_CLEANUP, _setting_before.pop(spark))

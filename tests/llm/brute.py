@@ -1,9 +1,16 @@
 """What each operator computes, in the plainest Python."""
 
+import math
+import os
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations, groupby
+from functools import cache
+from itertools import accumulate, combinations, groupby, pairwise
+
+import xxhash
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PLAIN_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -135,3 +142,110 @@ def passage_removal(rows, length):
         edges = [0, *(edge for run in removed for edge in run), len(data)]
         results[doc_id] = removed, b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
     return results
+
+
+def host_and_path(url):
+    host, slash, path = (url or "").partition("://")[2].split("?")[0].split("#")[0].partition("/")
+    return lowered(host), slash + path
+
+
+def url_features(host, path):
+    """The summed value of each hashed 3- to 5-gram: a polynomial of its bytes, scrambled as in SplitMix64."""
+    features, step = Counter(), 0x9E3779B97F4A7C15
+    for seed, data in ((1, f"^{host}$".encode()), (2, f"^{path}$".encode())):
+        for ngram in (ngram for n in (3, 4, 5) for ngram in ngrams(data, n)):
+            bits = (sum(value * step**power for power, value in enumerate([*ngram[::-1], seed])) + step) % 2**64
+            bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+            bits = (bits ^ bits >> 27) * 0x94D049BB133111EB % 2**64
+            features[bits >> 46] += (3 * len(data)) ** -0.5
+    return features
+
+
+@cache
+def _tokenizers():
+    """Two functions from a whole text to its tokens, each an id and its bytes."""
+    byte_level = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    byte_level.encode_special_tokens = True
+    pieces = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    hidden = [*range(33), *range(127, 161), 173]
+
+    def entry_bytes(entry):
+        return bytes(hidden[code - 256] if code > 255 else code for code in map(ord, entry))
+
+    def piece_bytes(piece):
+        return bytes([int(piece[1:5], 16)]) if re.fullmatch("<0x..>", piece) else piece.replace("\u2581", " ").encode()
+
+    def first(text):
+        encoding = byte_level.encode(" " + text, add_special_tokens=False)
+        return list(zip(encoding.ids, map(entry_bytes, encoding.tokens), strict=True))
+
+    return first, lambda text: [(number, piece_bytes(pieces.id_to_piece(number))) for number in pieces.encode(text)]
+
+
+def alignment(text):
+    """The ids of both sides, their cuts, the groups in writing, and the id pair of each link."""
+    sides = [encode(text or "") for encode in _tokenizers()]
+    if not text or any(b"".join(data for _, data in side) != f" {text}".encode() for side in sides):
+        sides = [[], []]
+    ids = [[number for number, _ in side] for side in sides]
+    ends = [list(accumulate(len(data) for _, data in side)) for side in sides]
+    shared = set(ends[0]) & set(ends[1])
+    cuts = [[place for place, end in enumerate(own, 1) if end in shared] for own in ends]
+    written = [[",".join(map(str, ids[side][a:b])) for a, b in pairwise([0, *cuts[side]])] for side in (0, 1)]
+    holders = [[place for place, (_, data) in enumerate(side) for _ in data] for side in sides]
+    links = [(ids[0][a], ids[1][b]) for a, b in set(zip(*holders, strict=True))]
+    return *ids, *cuts, ";".join(map("|".join, zip(*written, strict=True))), links
+
+
+def link_scores(all_links):
+    """Each pair's count and whether it is best, and for each text its links, best links and summed counts."""
+    counts, highest = Counter(link for links in all_links for link in links), Counter()
+    for (_, id_b), count in counts.items():
+        highest[id_b] = max(highest[id_b], count)
+    best = {pair: count == highest[pair[1]] for pair, count in counts.items()}
+    scores = [(len(links), sum(map(best.get, links)), sum(map(counts.get, links))) for links in all_links]
+    return [(*pair, counts[pair], best[pair]) for pair in counts], scores
+
+
+def simhash(text, n=3):
+    words = WORD.findall(lowered(text))
+    shingles = ngrams(words, min(n, len(words))) if words else []
+    bits = [format(xxhash.xxh64_intdigest(" ".join(shingle).encode(), seed=42), "064b") for shingle in shingles]
+    return sum(2 ** (63 - place) for place, own in enumerate(zip(*bits, strict=True)) if 2 * own.count("1") > len(own))
+
+
+def hamming_components(fingerprints, radius):
+    """For each key of unsigned fingerprints, the smallest key that it reaches."""
+    names = {}
+    for first in sorted(fingerprints):
+        queue = [] if first in names else [first]
+        for key in queue:
+            names[key] = first
+            near = [other for other, bits in fingerprints.items() if (bits ^ fingerprints[key]).bit_count() <= radius]
+            queue += [other for other in near if other not in names]
+            names.update(dict.fromkeys(near, first))
+    return names
+
+
+def product_codes(vectors, n_parts=8, n_entries=16, n_rounds=6):
+    """The codebooks, and the code and error of each vector. The first vectors start the codebooks."""
+    integers = [[math.floor(4096 * component) for component in vector] for vector in vectors]
+    width, codebooks, choices = len(vectors[0]) // n_parts, [], []
+
+    def nearest(part, entries):
+        distances = [sum((a - b) ** 2 for a, b in zip(part, entry, strict=True)) for entry in entries]
+        return distances.index(min(distances)), min(distances)
+
+    for start in range(0, n_parts * width, width):
+        parts = [vector[start : start + width] for vector in integers]
+        entries = parts[:n_entries]
+        for _ in range(n_rounds):
+            members = defaultdict(list)
+            for part in parts:
+                members[nearest(part, entries)[0]].append(part)
+            for index, own in members.items():
+                entries[index] = [sum(column) // len(own) for column in zip(*own, strict=True)]
+        codebooks.append(entries)
+        choices.append([nearest(part, entries) for part in parts])
+    by_vector = zip(*choices, strict=True)
+    return codebooks, [(bytes(index for index, _ in own), sum(error for _, error in own)) for own in by_vector]
