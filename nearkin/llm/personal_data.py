@@ -1,13 +1,15 @@
 """Finding personal data with a conditional random field over word shapes, on top of exact patterns.
 
 A word's *shape* has ``X`` for each run of capitals, ``x`` for each run of other letters and ``d`` for each
-digit; other characters stay. The field labels each line's words, so it can learn forms that no pattern
-lists, such as national phone numbers or account numbers in groups, from a few hundred marked lines.
+digit, or ``c`` in a number with a card's checksum; other characters stay. The field labels each line's words, so
+it can learn forms that no pattern lists, such as national phone numbers or account numbers in groups, from a few
+hundred marked lines.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +21,14 @@ from nearkin.llm.arrays import lists_by_row, merge_ranges, run_heads, struct_arr
 from nearkin.llm.batches import Columns, Texts, Words, annotate, byte_class, dictionary_codes
 from nearkin.llm.crf import Crf, Sequences, fit_crf
 from nearkin.llm.fitting import bounded_sample
-from nearkin.llm.personal_patterns import PATTERN_KINDS, pattern_spans
+from nearkin.llm.personal_patterns import PATTERN_KINDS, is_card, pattern_spans
 
 MAX_EXAMPLES = 5_000
-MAX_EXAMPLE_BYTES = 2_000
+MAX_EXAMPLE_CHARS = 500
+SPAN_LABELS = "text string, spans array<struct<kind string, start int, end int>>"
+# The shortest card numbers in use, and a run of that many digits or more.
+CARD_DIGITS = 13
+LONG_NUMBER = re.compile(rb"d(?:[ -]?d){%d,}+" % (CARD_DIGITS - 1))
 SEPARATORS = r"""\x00-\x20"',;<=>|"""
 TOKEN_BYTES = byte_class(f"[^{SEPARATORS}]")
 SHAPE_CLASSES = {r"[a-z\x80-\xFF]": "x", "[A-Z]": "X", "[0-9]": "d", f"[{SEPARATORS}]": " "}
@@ -65,16 +71,17 @@ class PersonalDataTagger:
 
 
 def fit_tagger(
-    labelled: DataFrame, max_examples: int = MAX_EXAMPLES, max_bytes: int = MAX_EXAMPLE_BYTES, penalty: float = 0.3
+    labelled: DataFrame, max_examples: int = MAX_EXAMPLES, max_chars: int = MAX_EXAMPLE_CHARS, penalty: float = 0.3
 ) -> PersonalDataTagger:
     """Learn from rows of a ``text`` and its ``spans``, each a ``kind``, ``start`` and ``end`` in code points.
 
-    At most ``max_examples`` distinct rows of at most ``max_bytes`` each are used, chosen by hash. Rows with
-    a null in either column are skipped, and so are spans with a null. Without any span, nothing is learned
-    and the tagger finds nothing.
+    Texts of any length are cut into lines of at most ``max_chars``. At most ``max_examples`` distinct lines are
+    used, chosen by hash, half of them with a span and half without. Rows with a null in either column are
+    skipped, and so are spans with a null. Without any span, nothing is learned and the tagger finds nothing.
     """
-    usable = labelled.select("text", "spans").dropna().where(F.octet_length("text") <= max_bytes)
-    examples = bounded_sample(usable, max_examples).toArrow()
+    lines, is_marked = _marked_lines(labelled, max_chars), F.size("spans") > 0
+    marked, plain = (bounded_sample(lines.where(test), max_examples // 2) for test in (is_marked, ~is_marked))
+    examples = marked.union(plain).toArrow()
     words = Words(Texts(examples["text"].combine_chunks()), TOKEN_BYTES)
     starts, ends = words.texts.offsets_at(words.starts), words.texts.offsets_at(words.ends)
     tags = [OUTSIDE] * len(words)
@@ -105,6 +112,49 @@ def find_personal_data(documents: DataFrame, tagger: PersonalDataTagger) -> Data
     return annotate(documents, lambda column: _find(column, tagger), SPANS, batch_bytes=2 << 20)
 
 
+def tagger_quality(labelled: DataFrame, tagger: PersonalDataTagger) -> DataFrame:
+    """How good the spans are that the tagger adds, per ``kind``, on marked texts that it was not fitted on.
+
+    ``n_wanted`` counts the marked spans that no exact pattern covers, ``n_added`` the tagger's own, and ``n_right``
+    those that are both, to the character. ``precision`` and ``recall`` are null where there is nothing to divide by.
+    """
+    covered = "exists(personal_data, found -> found.by_pattern AND found.start <= span.start AND span.end <= found.end)"
+    plain = "span -> struct(span.kind AS kind, int(span.start) AS start, int(span.end) AS end)"
+    both = find_personal_data(labelled.dropna(subset=["spans"]), tagger).selectExpr(
+        f"transform(filter(spans, span -> NOT {covered}), {plain}) AS wanted",
+        f"transform(filter(personal_data, span -> NOT span.by_pattern), {plain}) AS added",
+    )
+    spans = both.withColumn("span", F.explode(F.array_union("wanted", "added")))
+    wanted, added = (F.array_contains(name, F.col("span")) for name in ("wanted", "added"))
+    counts = {"n_wanted": wanted, "n_added": added, "n_right": wanted & added}
+    counted = spans.groupBy("span.kind").agg(*(F.count_if(test).alias(name) for name, test in counts.items()))
+    shares = {"precision": F.try_divide("n_right", "n_added"), "recall": F.try_divide("n_right", "n_wanted")}
+    return counted.withColumns(shares)
+
+
+def _marked_lines(labelled: DataFrame, max_chars: int) -> DataFrame:
+    """Marked texts cut into lines with their own spans, and long lines into pieces at spaces outside the spans."""
+    piece = re.compile(rf".{{1,{max_chars}}}(?![^ \n])|.{{{max_chars}}}")
+
+    def pieces(text: str, spans: list[dict | None]) -> Iterator[dict]:
+        spans, glued = [span for span in spans if span and None not in span.values()], list(text)
+        for span in spans:
+            glued[span["start"] : span["end"]] = text[span["start"] : span["end"]].replace(" ", "_")
+        starts, ends = (np.array([span[edge] for span in spans]) for edge in ("start", "end"))
+        for start, end in map(re.Match.span, piece.finditer("".join(glued))):
+            inside = (spans[place] for place in np.flatnonzero((starts < end) & (ends > start)))
+            moved = [span | {"start": span["start"] - start, "end": span["end"] - start} for span in inside]
+            yield {"text": text[start:end], "spans": moved}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = [line for row in batch.to_pylist() for line in pieces(**row)]
+            yield pa.RecordBatch.from_pylist(lines, batch.schema)
+
+    usable = labelled.select("text", "spans").dropna()
+    return usable.mapInArrow(cut, usable.schema)
+
+
 def _find(column: pa.Array, tagger: PersonalDataTagger) -> Columns:
     texts = Texts(column)
     kinds = list(dict.fromkeys([*PATTERN_KINDS, *(kind for kind, _ in tagger.labels)]))
@@ -128,8 +178,13 @@ def _find(column: pa.Array, tagger: PersonalDataTagger) -> Columns:
 
 def _shapes(words: Words) -> tuple[np.ndarray, list[str]]:
     """Each word's place among the batch's distinct shapes, and those shapes."""
-    shaped = np.frombuffer(words.texts.data.translate(SHAPES), np.uint8)
-    wanted = words.inside & (run_heads(shaped) | (shaped == ord("d")))
+    data = words.texts.data
+
+    def mark_checksum(number: re.Match) -> bytes:
+        return number[0].replace(b"d", b"c") if is_card(data[number.start() : number.end()], CARD_DIGITS) else number[0]
+
+    shaped = np.frombuffer(LONG_NUMBER.sub(mark_checksum, data.translate(SHAPES)), np.uint8)
+    wanted = words.inside & (run_heads(shaped) | (shaped == ord("d")) | (shaped == ord("c")))
     wanted[words.ends] = True
     spelled = shaped[np.flatnonzero(wanted)]
     codes, shapes = dictionary_codes(spelled, np.append(0, np.flatnonzero(spelled == ord(" ")) + 1))
@@ -137,9 +192,10 @@ def _shapes(words: Words) -> tuple[np.ndarray, list[str]]:
 
 
 def _shape_features(shape: str) -> set[str]:
+    features, shape = {"word", "checksum"} if "c" in shape else {"word"}, shape.replace("c", "d")
     core = shape.rstrip(TRAILING.decode()) or shape
     outline = re.sub("d+", "d", core)
-    features = {"word", f"digits {min(core.count('d'), 20)}", f"first {core[0]}", f"last {shape[-1]}"}
+    features |= {f"digits {min(core.count('d'), 20)}", f"first {core[0]}", f"last {shape[-1]}"}
     features |= {f"has {character}" for character in core}
     return features | {f"shape {core[:24]}", f"outline {outline[:12]}", f"uses {''.join(sorted(set(core)))}"}
 

@@ -24,7 +24,7 @@ def pattern_spans(data: bytes) -> Iterator[tuple[str, int, int]]:
     A match that fails its check is dropped, and nothing inside it is tried again. No match holds a line feed.
     """
     yield from (("email", start, end) for start, end in _emails(data))
-    for kind, pattern, is_valid in (("ip", IP, _is_ip), ("card", CARD, _is_card), ("phone", PHONE, _is_phone)):
+    for kind, pattern, is_valid in (("ip", IP, _is_ip), ("card", CARD, is_card), ("phone", PHONE, _is_phone)):
         yield from ((kind, *match.span()) for match in pattern.finditer(data) if is_valid(match[0]))
 
 
@@ -44,11 +44,11 @@ def _is_ip(match: bytes) -> bool:
     return all(len(part) < 3 or (len(part) == 3 and part <= b"255") for part in parts)
 
 
-def _is_card(match: bytes) -> bool:
-    """Whether there are 16 to 19 digits that pass Luhn's check."""
+def is_card(match: bytes, min_digits: int = 16) -> bool:
+    """Whether there are from that many to 19 digits that pass Luhn's check."""
     number = match.translate(None, NOT_DIGITS)
     products = ((digit - ord("0")) * (1 + place % 2) for place, digit in enumerate(reversed(number)))
-    return 16 <= len(number) <= 19 and sum(product // 10 + product % 10 for product in products) % 10 == 0
+    return min_digits <= len(number) <= 19 and sum(product // 10 + product % 10 for product in products) % 10 == 0
 
 
 def _is_phone(match: bytes) -> bool:
