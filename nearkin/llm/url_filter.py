@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearkin.functions.hashes import hashed_fraction
 from nearkin.llm.arrays import GOLDEN, mix, ragged_bytes, rows_of
 from nearkin.llm.batches import annotate
 from nearkin.llm.fitting import bounded_sample, fit_logistic, sigmoid
@@ -20,6 +21,7 @@ URL_PARTS = r"://([^/?#]*)([^?#]*)"
 NGRAM_LENGTHS = (3, 4, 5)
 HASH_BITS = 18
 MAX_EXAMPLES = 50_000
+URL_LABELS = "url string, blocked boolean"
 
 
 @dataclass(frozen=True)
@@ -93,6 +95,24 @@ def filter_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = ()
     return scored.withColumns({"rule": longest[0], "verdict": F.coalesce(longest[1], learned)})
 
 
+def quality_on_unseen_hosts(labelled: DataFrame, held_out_share: float = 0.2) -> DataFrame:
+    """One row that tells how well these labels teach: a share of the hosts is judged by a model of the others.
+
+    Holding out single URLs would flatter a model that merely remembers hosts. The columns are ``n_hosts``,
+    ``n_urls``, ``accuracy``, and the ``precision`` and ``recall`` of blocking; null where nothing was judged.
+    """
+    usable = labelled.dropna(subset=["url", "blocked"])
+    held_out = hashed_fraction(host_and_path()["host"]) < held_out_share
+    judged = filter_urls(usable.where(held_out), fit_url_model(usable.where(~held_out)))
+    return judged.selectExpr("host", "boolean(blocked) AS wanted", "verdict = 'block' AS blocks").selectExpr(
+        "count(DISTINCT host) AS n_hosts",
+        "count(*) AS n_urls",
+        "avg(int(wanted = blocks)) AS accuracy",
+        "avg(int(wanted)) FILTER (WHERE blocks) AS precision",
+        "avg(int(blocks)) FILTER (WHERE wanted) AS recall",
+    )
+
+
 def _hashed_ngrams(addresses: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows, features and values of the n-grams in the UTF-8 bytes of hosts and paths, marked at both ends.
 
