@@ -1,33 +1,42 @@
 """Ready-made reports: each operator with its production settings over the tables of a corpus folder.
 
-The reports give one flat row per document or page, with digests in place of texts and lists, so that two
-runs are easy to compare.
+The reports give one flat row per document, page or vector, with digests in place of texts and lists, so that
+two runs are easy to compare.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearkin import filesystem
+from nearkin.llm.alignment import link_corpus
 from nearkin.llm.decontamination import find_contamination
 from nearkin.llm.jaccard import JaccardRules, near_duplicate_groups
 from nearkin.llm.mixing import cycling_weights, draw_copies, plan_mix, word_count
 from nearkin.llm.passages import remove_repeated_passages
-from nearkin.llm.personal_data import find_personal_data, fit_tagger
+from nearkin.llm.personal_data import SPAN_LABELS, find_personal_data, fit_tagger
 from nearkin.llm.personal_patterns import PATTERN_KINDS
 from nearkin.llm.repetition import judge_repetition
 from nearkin.llm.secret_scan import BASE_RULES, find_secrets
+from nearkin.llm.simhash import simhash_groups
 from nearkin.llm.token_files import read_tokens, write_tokens
+from nearkin.llm.tokenizer_pair import ByteLevelVocabulary, PieceVocabulary, TokenizerPair
 from nearkin.llm.tokenizing import Encoder
 from nearkin.llm.toxicity import fit_toxicity, score_toxicity
-from nearkin.llm.url_filter import UrlRule, filter_urls, fit_url_model
+from nearkin.llm.url_filter import URL_LABELS, UrlRule, filter_urls, fit_url_model
+from nearkin.llm.vector_codes import encode_vectors, fit_codebooks
 from nearkin.plans.scratch import materialize, scratch_folder
+from nearkin.plans.skew import attach
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 END_ID = 2
 MIX_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
@@ -45,7 +54,7 @@ SPREAD_BYTES = (4 << 20, 128 << 20)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``benchmark``, ``labels`` or ``pages`` of a corpus folder."""
+    """The table ``documents``, ``benchmark``, ``labels``, ``pages`` or ``embeddings`` of a corpus folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -88,9 +97,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def personal_data_report(documents: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Each document's exact matches by kind, and those spans together with what ``labelled`` lines teach."""
-    found = find_personal_data(documents, fit_tagger(labelled))
+def personal_data(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Each document's exact matches by kind, and those spans together with the ones that a tagger adds.
+
+    The tagger learns from ``labelled`` texts, or else from the folder's table ``span_labels``.
+    """
+    tagger = fit_tagger(labelled or _read_labels(spark, data_dir, "span_labels", SPAN_LABELS))
+    found = find_personal_data(read_documents(spark, data_dir), tagger)
     exact = F.filter("personal_data", lambda span: span["by_pattern"])
     return found.select("doc_id", *_span_columns(F.col("personal_data"), exact, PATTERN_KINDS))
 
@@ -148,12 +161,58 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_report(pages: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Each page's verdict, by ``URL_RULES`` or else by what ``labelled`` URLs teach."""
-    judged = filter_urls(pages, fit_url_model(labelled), URL_RULES)
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Each page's verdict, by ``URL_RULES`` or else by a model.
+
+    The model learns from ``labelled`` URLs, or else from the folder's table ``url_labels``.
+    """
+    model = fit_url_model(labelled or _read_labels(spark, data_dir, "url_labels", URL_LABELS))
+    judged = filter_urls(read_table(spark, data_dir, "pages"), model, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual its links are.
+
+    The vocabularies are looked for in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    byte_level, pieces = (os.path.join(folder, name) for name in (BYTE_LEVEL_FILE, PIECE_FILE))
+    tokenizers = TokenizerPair(spark, ByteLevelVocabulary(byte_level), PieceVocabulary(pieces))
+    lists = {"n_a": "ids_a", "n_b": "ids_b", "n_groups": "cuts_a"}
+    sizes = [F.size(column).cast("long").alias(name) for name, column in lists.items()]
+    digest = F.when(F.size("cuts_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    texts = read_documents(spark, data_dir).select(F.col("doc_id").cast("long"), "text")
+    linked = link_corpus(texts, tokenizers, ["doc_id", *sizes, digest])
+    return linked.documents.select("doc_id", *lists, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and its group of fingerprints linked within three bits."""
+    groups = simhash_groups(read_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's eight-byte code and its error, the error of its whole label, and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(vectors)
+    # As a struct, a null label is a key like any other.
+    label = F.struct("label").alias("label")
+    coded = materialize(encode_vectors(vectors, codebooks).select("vec_id", "code", "error", label))
+    summed = attach(coded, coded.groupBy("label").agg(F.sum("error").alias("label_error")), ["label"])
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel())).encode()).hexdigest()
+    code = F.lower(F.hex("code")).alias("code")
+    return summed.select("vec_id", code, "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def _read_labels(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    if filesystem.exists(spark, f"{data_dir}/{name}.parquet"):
+        return read_table(spark, data_dir, name)
+    warnings.warn(f"{data_dir} has no table {name}, so nothing is learned and fixed rules alone decide", stacklevel=3)
+    return spark.createDataFrame([], schema)
+
+
 def _span_columns(spans: Column, base: Column, kinds: Sequence[str]) -> list[Column]:
     """The number of base spans of each kind, a digest of the base spans, and all spans as one string."""
 

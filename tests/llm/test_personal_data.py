@@ -2,8 +2,9 @@ import random
 
 import pytest
 
-from nearkin.llm.personal_data import find_personal_data, fit_tagger
-from tests.helpers import frame
+from nearkin.llm import queries
+from nearkin.llm.personal_data import find_personal_data, fit_tagger, tagger_quality
+from tests.helpers import assert_rows, frame
 from tests.llm import brute
 from tests.llm.samples import by_id, corpus, documents, numbered, prose
 
@@ -57,3 +58,44 @@ def test_without_examples_only_the_patterns_find_anything(spark):
     untrained = fit_tagger(frame(spark, [], LABELLED))
     found = find_personal_data(numbered(spark, ["a@b.example 123-45-6789", None]), untrained)
     assert by_id(found, "personal_data") == {0: [("email", 0, 11, True)], 1: []}
+
+
+@pytest.mark.parametrize("separator", ["\n", " "])
+def test_one_long_marked_document_teaches_as_much_as_its_lines(spark, separator):
+    chance, text, spans = random.Random(0), "", []
+    for line, own in (marked_line(chance) for _ in range(300)):
+        spans += [span | {"start": span["start"] + len(text), "end": span["end"] + len(text)} for span in own]
+        text += line.replace("\n", " ") + separator
+    tagger = fit_tagger(frame(spark, [(text + "x" * 3000, spans)], LABELLED))
+    unseen = [(line.replace("\n", " "), own) for line, own in (marked_line(chance) for _ in range(300))]
+    quality = tagger_quality(frame(spark, unseen, LABELLED), tagger).collect()
+    assert {row.kind for row in quality if min(row.precision, row.recall) >= 0.95} == set(FORMS.values())
+
+
+def test_the_checksum_tells_cards_from_numbers_that_look_the_same(spark):
+    chance, lines = random.Random(3), []
+    for _ in range(1500):
+        number = f"{chance.randrange(10**15):015}"
+        spans = [{"kind": "card", "start": 4, "end": 21}] * brute.luhn(number)
+        lines.append((f"see {number[:4]} {number[4:10]} {number[10:]} here", spans))
+    quality = tagger_quality(frame(spark, lines[1000:], LABELLED), fit_tagger(frame(spark, lines[:1000], LABELLED)))
+    n_cards = sum(len(spans) for _, spans in lines[1000:])
+    assert_rows(quality, [("card", n_cards, n_cards, n_cards, 1.0, 1.0)])
+
+
+def test_quality_counts_misses_and_false_alarms_but_not_what_patterns_find(spark, tagger):
+    def marked(text, kind):
+        return text, [{"kind": kind, "start": 0, "end": len(text)}]
+
+    rows = [marked("123-45-6789", "national_id"), ("123-45-6780", []), marked("a@b.example", "email")]
+    rows += [marked("Kalo Miren", "name"), (None, []), ("123-45-6789", None)]
+    expected = [("national_id", 1, 2, 1, 0.5, 1.0), ("name", 1, 0, 0, None, 0.0)]
+    assert_rows(tagger_quality(frame(spark, rows, LABELLED), tagger), expected)
+
+
+def test_the_report_learns_from_the_folders_table_and_keeps_the_exact_matches_apart(spark, tmp_path):
+    chance = random.Random(0)
+    frame(spark, [marked_line(chance) for _ in range(300)], LABELLED).write.parquet(f"{tmp_path}/span_labels.parquet")
+    numbered(spark, ["ön a@b.example or (202) 555-0100 now", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.personal_data(spark, str(tmp_path)), "n_email", "n_phone", "spans")
+    assert found == {0: (1, 0, "email:3:14,phone:18:32"), 1: (0, 0, "")}

@@ -13,7 +13,6 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from nearkin.llm import queries
-from tests.helpers import frame
 from tests.llm import brute
 from tests.llm.samples import by_id, corpus
 
@@ -59,8 +58,8 @@ def test_benchmark_overlap(spark, data_dir, texts):
 
 
 def test_personal_data_report(spark, data_dir, texts):
-    nothing = frame(spark, [], "text string, spans array<struct<kind string, start int, end int>>")
-    report = queries.personal_data_report(queries.read_documents(spark, data_dir), nothing)
+    with pytest.warns(UserWarning, match="no table span_labels"):
+        report = queries.personal_data(spark, data_dir)
     kinds = ["email", "ip", "card", "phone"]
     expected = {doc_id: span_digest(brute.personal_spans(text), kinds) for doc_id, text in texts.items()}
     assert by_id(report, *(f"n_{kind}" for kind in kinds), "base_sha256") == expected

@@ -1,10 +1,13 @@
+import math
 import random
+from collections import Counter
 
 import pytest
 
-from nearkin.llm.queries import URL_RULES
-from nearkin.llm.url_filter import UrlRule, filter_urls, fit_url_model
+from nearkin.llm.queries import URL_RULES, read_table, url_verdicts
+from nearkin.llm.url_filter import UrlRule, filter_urls, fit_url_model, quality_on_unseen_hosts
 from tests.helpers import assert_rows, frame
+from tests.llm import brute
 
 LABELLED = "url string, blocked boolean"
 
@@ -53,3 +56,42 @@ def test_odd_urls_ties_and_an_untrained_model(spark):
     judged = filter_urls(pages, untrained, [UrlRule("block", "b", "/cx"), UrlRule("allow", "a.b")])
     assert_rows(judged.select("host", "rule", "verdict"), [("", None, "allow")] * 4 + [("a.b", "b/cx", "block")])
     assert filter_urls(pages.limit(0), untrained).count() == 0
+
+
+def plain_score(url, model):
+    features = brute.url_features(*brute.host_and_path(url))
+    return 1 / (1 + math.exp(-model.bias - sum(model.weights[feature] * value for feature, value in features.items())))
+
+
+def test_the_fitted_weights_are_where_the_plain_gradient_vanishes(model):
+    chance, gradient = random.Random(0), Counter()
+    for url, blocked in {made_up_url(chance) for _ in range(300)}:
+        error = plain_score(url, model) - blocked
+        gradient.update({key: error * value for key, value in brute.url_features(*brute.host_and_path(url)).items()})
+    assert set(model.weights.nonzero()[0]) == set(gradient)
+    assert max(abs(value + 0.03 * model.weights[feature]) for feature, value in gradient.items()) < 0.005
+
+
+def test_the_report_equals_plain_python_on_generated_and_odd_urls(spark, data_dir, tmp_path, model):
+    chance = random.Random(0)
+    labelled = frame(spark, [made_up_url(chance) for _ in range(300)], LABELLED)
+    urls = [row.url for row in read_table(spark, data_dir, "pages").collect()]
+    urls += [None, None, "", "://", "a:/b", "x://É.Com#/de/", "http://字-casino.net/😀?a://b", "//://org/", "x:///de/"]
+    frame(spark, list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = sorted(url_verdicts(spark, str(tmp_path), labelled).collect())
+    for url, (_, *row) in zip(urls, found, strict=True):
+        (host, path), score = brute.host_and_path(url), plain_score(url, model)
+        fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+        verdict = rule.verdict if rule else ["allow", "block"][score > 0.5]
+        assert row == [host, path, rule and rule.host + rule.path, verdict, pytest.approx(score)]
+    assert len({(row.rule is None, row.verdict) for row in found}) == 4
+
+
+def test_labels_that_only_name_hosts_teach_nothing_about_unseen_ones(spark):
+    chance = random.Random(2)
+    hosts = {"".join(chance.choices("bdfgklmnrstaeiou", k=9)): chance.random() < 0.5 for _ in range(400)}
+    arbitrary = [(f"http://{host}/{page}", blocked) for host, blocked in hosts.items() for page in range(5)]
+    assert quality_on_unseen_hosts(frame(spark, arbitrary, LABELLED)).first().accuracy < 0.7
+    telling = quality_on_unseen_hosts(frame(spark, [made_up_url(chance) for _ in range(600)], LABELLED)).first()
+    assert 80 < telling.n_hosts < 160 and min(telling.accuracy, telling.precision, telling.recall) > 0.97
