@@ -1,7 +1,8 @@
 """From raw documents to training tokens in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, unchanged whatever their names. Every stage reads
+texts of any length whole, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -21,29 +22,49 @@ from nearkin.session import build_session
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or repeat themselves too much."""
+    """Drop the documents that are too short or repeat themselves too much.
+
+    A row is judged by its text alone: a null or empty text goes, other nulls do not matter, and repeated rows
+    share their verdict. A text exactly at a limit stays.
+    """
     return judge_repetition(_wrapped(docs, "text")).where("kept").select("document.*")
 
 
 def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates: five-word shingles, linked at 80%."""
+    """Keep the first document of each group of near duplicates: five-word shingles, linked at 80%.
+
+    The smallest id is first, a null id last, and equal ids go by the digest of their texts. Of repeated rows one
+    stays. A null or empty text is no copy of any other row.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's ``benchmark`` table."""
+    """Drop the documents that hold a passage of the folder's ``benchmark`` table.
+
+    A row is judged by its text alone: a null or empty text stays, other nulls do not matter, and repeated rows
+    share their verdict. Null and empty items match nothing. One hit is enough, so nothing can tie.
+    """
     found = find_contamination(_wrapped(docs, "text"), read_table(spark, sf_dir, "benchmark"))
     return found.where("NOT contaminated").select("document.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source's documents until it has its share of the words. Copies keep their id."""
+    """Repeat or thin each source's documents until it has its share of the words. Copies keep their id.
+
+    A null source is a source of its own, and a null or empty text has no words but is drawn like any other. Repeated
+    rows each count and are each drawn. Rows of a source that tie in their id, null or not, get the same draw.
+    """
     wrapped = _wrapped(docs, "doc_id", "text", "source")
     return mix_sources(wrapped, cycling_weights(MIX_WEIGHTS), MIX_BUDGET, MIX_EPOCHS).select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all copies as token files, and return each one's place, length and checksum in them."""
+    """Write all copies as token files, and return each one's place, length and checksum in them.
+
+    Every row is written, repeated or not. Null ids come first and equal ids go by their texts. A null or empty
+    text is just the end id. Other columns are not read.
+    """
     return tokenize_corpus(docs, output_dir)
 
 
