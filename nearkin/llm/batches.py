@@ -5,7 +5,8 @@ from __future__ import annotations
 import pickle
 import re
 from collections.abc import Callable, Iterator, Mapping
-from itertools import pairwise
+from functools import cached_property
+from itertools import count, pairwise, repeat
 from typing import TypeVar
 
 import numpy as np
@@ -105,6 +106,25 @@ class Words:
         return dictionary_codes(self.texts.array[self.inside], bounds_of(self.ends - self.starts))
 
 
+class Lexicon:
+    """Distinct strings of bytes, numbered in turn. Broadcast, it builds its lookup table once in each worker."""
+
+    def __init__(self, words: pa.Array) -> None:
+        self.words = words
+
+    def __len__(self) -> int:
+        return len(self.words)
+
+    @cached_property
+    def _numbers(self) -> dict[bytes, int]:
+        return dict(zip(self.words.to_numpy(zero_copy_only=False), count()))
+
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """The number of each word, or -1 where it is null or unknown."""
+        known = map(self._numbers.get, words.to_numpy(zero_copy_only=False), repeat(-1))
+        return np.fromiter(known, np.int32, len(words))
+
+
 def dictionary_codes(data: np.ndarray | bytes, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """For ragged bytes, each row's place among the distinct rows, and those rows."""
     encoded = binary_array(data, bounds).dictionary_encode()
@@ -143,18 +163,6 @@ def annotate(
     return measured.drop(*fields.names).select("*", "_measured.*").drop("_measured")
 
 
-def once_per_worker(spark: SparkSession, load: Callable[[], Loaded]) -> Callable[[], Loaded]:
-    """A function for tasks that returns what ``load`` does, but keeps it in each Python worker from task to task."""
-    kept = spark.sparkContext.broadcast([])
-
-    def loaded() -> Loaded:
-        if not kept.value:
-            kept.value.append(load())
-        return kept.value[0]
-
-    return loaded
-
-
 def broadcast(spark: SparkSession, value: Loaded) -> Broadcast[Loaded]:
     """Broadcast a value with this package's classes, which a plain broadcast would expect executors to have."""
     return spark.sparkContext.broadcast(_WithClasses(value))

@@ -1,21 +1,32 @@
-"""Exact nearest neighbours among sparse vectors with a block-max inverted index (Ding and Suel, 2011)."""
+"""Exact nearest neighbours among sparse vectors with a block-max inverted index (Ding and Suel, 2011).
+
+Short postings lists are read whole, as bounding them would cost as much. Long ones are cut into blocks that know
+their highest value, and a query reads only the blocks in which those maxima could lift a vector into its top k.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from nearkin.llm.arrays import bounds_of, ranges, rows_of, run_heads
 
 BLOCK_SIZE = 128
+# A list is long if it holds more than this share of the vectors.
+LONG_SHARE = 1 / 25
 # Covers the rounding by which a bound can fall short of a score that it equals.
 ROUNDING = 1e-9
-# Pairing two postings costs about as much as this many cells of a matrix product.
-CELLS_PER_PAIR = 300
-# Bounds the memory of a product, however many terms the vectors share.
-TERMS_AT_ONCE = 4096
+# Bounds the memory of a search, in which a query takes one cell for each vector and each long list.
+CELLS_AT_ONCE = 1 << 22
+# The postings of this many short lists stay in the processor's cache.
+LISTS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -26,6 +37,12 @@ class SparseRows:
     values: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def from_lists(cls, terms: pa.Array, values: pa.Array) -> SparseRows:
+        """The rows of two Arrow columns of lists."""
+        entries = (pc.list_flatten(column).to_numpy() for column in (terms, values))
+        return cls(*entries, bounds_of(pc.list_value_length(terms).to_numpy()))
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
@@ -49,104 +66,143 @@ class SparseRows:
         return self.take(np.unique(inverse, return_index=True)[1]), inverse
 
 
+@dataclass(frozen=True)
 class Postings:
-    """Vectors listed by term. Only the ``terms`` that they hold take up room."""
+    """Vectors listed by term: for each of the ``terms`` that they hold, ragged ``rows`` and their ``values``."""
 
-    def __init__(self, vectors: SparseRows) -> None:
+    n_vectors: int
+    terms: np.ndarray
+    bounds: np.ndarray
+    rows: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: SparseRows) -> Postings:
+        """The inverted lists of these vectors."""
         order = np.argsort(vectors.terms, kind="stable")
         starts = np.flatnonzero(run_heads(vectors.terms[order]))
-        self.n_vectors, self.terms = len(vectors), vectors.terms[order[starts]].astype(np.int32)
-        self._bounds = np.append(starts, len(order)).astype(np.min_scalar_type(-len(order) - 1))
-        rows = np.arange(len(vectors), dtype=np.min_scalar_type(len(vectors)))
-        self._rows = np.repeat(rows, np.diff(vectors.bounds))[order]
-        self._values = vectors.values[order]
-
-    def maxima(self) -> np.ndarray:
-        """The highest value of each term."""
-        return np.maximum.reduceat(self._values, self._bounds[:-1])
+        rows = np.arange(len(vectors), dtype=np.min_scalar_type(len(vectors))).repeat(np.diff(vectors.bounds))
+        terms, bounds = vectors.terms[order[starts]], np.append(starts, len(order))
+        return cls(len(vectors), terms.astype(np.int32), bounds.astype(np.int32), rows[order], vectors.values[order])
 
     def read(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The postings of the terms at these places: for each its place in ``lists``, its vector and its value."""
-        sizes = self._bounds[lists + 1] - self._bounds[lists]
-        postings = ranges(self._bounds[lists], sizes)
-        return rows_of(sizes), self._rows[postings], self._values[postings]
-
-    def products(self, queries: SparseRows, n_terms: int) -> np.ndarray:
-        """Each query's dot products with the vectors. Terms that many of both hold go by matrix product."""
-        places, width = np.full(n_terms, -1, np.int32), self.n_vectors
-        places[self.terms] = np.arange(len(self.terms))
-        lists = places[queries.terms]
-        shared = np.flatnonzero(lists >= 0)
-        rows = rows_of(np.diff(shared.searchsorted(queries.bounds)))
-        lists, values = lists[shared].astype(np.int64), queries.values[shared].astype(np.float64)
-        n_pairs = np.bincount(lists, minlength=len(self.terms)) * np.diff(self._bounds)
-        common = np.flatnonzero(n_pairs * CELLS_PER_PAIR > len(queries) * max(width, BLOCK_SIZE))
-        columns = np.full(len(self.terms), -1)
-        columns[common] = np.arange(len(common))
-        columns, products = columns[lists], np.zeros((len(queries), width))
-
-        for start in range(0, len(common), TERMS_AT_ONCE):
-            part = common[start : start + TERMS_AT_ONCE]
-            left, right = np.zeros((len(queries), len(part))), np.zeros((len(part), width))
-            entries = np.flatnonzero((columns >= start) & (columns < start + len(part)))
-            left.ravel()[rows[entries] * len(part) + columns[entries] - start] = values[entries]
-            terms, slots, own_values = self.read(part)
-            right[terms, slots] = own_values
-            products += left @ right
-        rare = np.flatnonzero(columns < 0)
-        pairs, slots, own_values = self.read(lists[rare])
-        np.add.at(products.ravel(), (rows[rare] * width)[pairs] + slots, values[rare][pairs] * own_values)
-        return products
+        """The lengths of the lists at these places, and the vectors and values of all their postings."""
+        sizes = self.bounds[lists + 1] - self.bounds[lists]
+        postings = ranges(self.bounds[lists], sizes)
+        return sizes, self.rows.take(postings), self.values.take(postings)
+
+
+class _Lists(NamedTuple):
+    """The blocks of an index, arranged for searching.
+
+    Attributes:
+        columns: For each term, its number among the long lists, or -1.
+        short: The short lists over all blocks, with an empty one for every other term.
+        long: For each block, its part of the long lists, as the cells and values of a matrix by list and vector.
+        maxima: The highest value of each long list in each block.
+    """
+
+    columns: np.ndarray
+    short: Postings
+    long: list[tuple[np.ndarray, np.ndarray]]
+    maxima: np.ndarray
 
 
 class BlockMaxIndex:
     """Each term's postings, cut into blocks of consecutive vectors that know their highest value.
 
-    Of the vectors that have the same number in ``groups``, a search finds only the best.
+    Blocks do not depend on each other, so different tasks can build them. Of the vectors that have the same
+    number in ``groups``, a search finds only the best.
     """
 
-    def __init__(
-        self, vectors: SparseRows, n_terms: int, block_size: int = BLOCK_SIZE, groups: np.ndarray | None = None
-    ) -> None:
-        self._block_size, self._n_terms = block_size, n_terms
-        groups = np.arange(len(vectors)) if groups is None else groups
+    def __init__(self, blocks: Sequence[Postings], n_terms: int, groups: np.ndarray | None = None) -> None:
+        self._blocks, self._n_terms = blocks, n_terms
+        self._firsts = bounds_of(np.array([block.n_vectors for block in blocks], np.int64))
+        groups = np.arange(self._firsts[-1]) if groups is None else groups
+        _, groups, sizes = np.unique(groups, return_inverse=True, return_counts=True)
         # A vector that is alone in its group gets -1, as does a missing one.
-        self._groups = np.append(np.where(np.bincount(groups)[groups] > 1, groups, -1), -1)
+        self._groups = np.append(np.where(sizes[groups] > 1, groups, -1), -1)
+
+    @classmethod
+    def of(cls, vectors: SparseRows, n_terms: int, block_size: int = BLOCK_SIZE) -> BlockMaxIndex:
+        """The index of vectors that are at hand."""
         parts = np.split(np.arange(len(vectors)), range(block_size, len(vectors), block_size))
-        self._blocks = [Postings(vectors.take(part)) for part in parts]
-        terms, maxima = [block.terms for block in self._blocks], [block.maxima() for block in self._blocks]
-        bounds = bounds_of(np.array([len(own) for own in terms]))
-        self._maxima = Postings(SparseRows(np.concatenate(terms), np.concatenate(maxima), bounds))
+        return cls([Postings.of(vectors.take(part)) for part in parts], n_terms)
+
+    @cached_property
+    def _lists(self) -> _Lists:
+        lengths = np.zeros(self._n_terms, np.int64)
+        for block in self._blocks:
+            lengths[block.terms] += np.diff(block.bounds)
+        is_long = lengths > max(self._firsts[-1], BLOCK_SIZE) * LONG_SHARE
+        columns, bounds = np.where(is_long, is_long.cumsum() - 1, -1).astype(np.int32), bounds_of(lengths * ~is_long)
+        rows, values, filled = np.zeros(bounds[-1], np.int32), np.zeros(bounds[-1], np.float32), bounds[:-1].copy()
+        long, maxima = [], np.zeros((is_long.sum(), len(self._blocks)))
+        for number, block in enumerate(self._blocks):
+            sizes, short_lists = np.diff(block.bounds), ~is_long[block.terms]
+            own_columns, short = columns[block.terms].repeat(sizes), short_lists.repeat(sizes)
+            places = ranges(filled[block.terms[short_lists]], sizes[short_lists])
+            rows[places], values[places] = self._firsts[number] + block.rows[short], block.values[short]
+            filled[block.terms] += sizes
+            long.append((own_columns[~short] * block.n_vectors + block.rows[~short], block.values[~short]))
+            np.maximum.at(maxima[:, number], own_columns[~short], block.values[~short].astype(np.float64))
+        return _Lists(columns, Postings(self._firsts[-1], np.arange(self._n_terms), bounds, rows, values), long, maxima)
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the ``k`` vectors with the highest positive dot product, and those products.
 
-        The best come first, and the lower number on a tie; missing ones are -1 with product 0. The queries
-        visit the blocks together, from the highest bounds down, and each skips those that cannot change
-        its top ``k``.
+        The best come first, and the lower number on a tie; missing ones are -1 with product 0.
         """
-        bounds = self._maxima.products(queries, self._n_terms)
         found, products = np.full((len(queries), k), -1), np.zeros((len(queries), k))
-        for block in np.argsort(-bounds.sum(axis=0)):
-            active = np.flatnonzero((bounds[:, block] > 0) & (bounds[:, block] + ROUNDING >= products[:, -1]))
-            if len(active):
-                scores = self._score_blocks(queries.take(active), [block])
-                rows, slots = np.nonzero((scores >= products[active, -1:]) & (scores > 0))
-                numbers = block * self._block_size + slots
-                self._keep_best(found, products, active[rows], numbers, scores[rows, slots])
+        if self._firsts[-1] and len(queries):
+            n_cells = len(queries) * (self._firsts[-1] + len(self._lists.maxima))
+            for part in np.array_split(np.arange(len(queries)), min(n_cells // CELLS_AT_ONCE + 1, len(queries))):
+                found[part], products[part] = self._search(queries.take(part), k)
+        return found, products
+
+    def _search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each query reads the block with its highest bound first, and then those that can still change its top k."""
+        weights, partial = self._read_short(queries)
+        bounds = np.maximum.reduceat(partial, self._firsts[:-1], axis=1) + weights @ self._lists.maxima
+        found, products = np.full((len(queries), k), -1), np.zeros((len(queries), k))
+        highest = bounds.argmax(axis=1)[:, None] == np.arange(len(self._blocks))
+        for due in (bounds * highest, bounds * ~highest):
+            for block in np.argsort(-due.sum(axis=0)):
+                active = np.flatnonzero((due[:, block] > 0) & (due[:, block] + ROUNDING >= products[:, -1]))
+                if len(active):
+                    first, stop = self._firsts[block : block + 2]
+                    scores = partial[active, first:stop] + self._read_long(weights[active], block)
+                    rows, slots = np.nonzero((scores >= products[active, -1:]) & (scores > 0))
+                    self._keep_best(found, products, active[rows], first + slots, scores[rows, slots])
         return found, products
 
-    def _score_blocks(self, queries: SparseRows, blocks: list[int]) -> np.ndarray:
-        """Each query's products with all vectors of these blocks."""
-        return np.hstack([self._blocks[block].products(queries, self._n_terms) for block in blocks])
+    def _read_short(self, queries: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's values for the long lists, and its products with all vectors over the short ones."""
+        columns, rows, n_vectors = self._lists.columns[queries.terms], queries.rows(), self._firsts[-1]
+        long, short = np.flatnonzero(columns >= 0), np.flatnonzero(columns < 0)
+        weights, partial = np.zeros((len(queries), len(self._lists.maxima))), np.zeros((len(queries), n_vectors))
+        weights[rows[long], columns[long]] = queries.values[long]
+        for part in np.array_split(short, len(short) // LISTS_AT_ONCE + 1):
+            sizes, vectors, values = self._lists.short.read(queries.terms[part])
+            own_values = queries.values[part].astype(np.float64).repeat(sizes)
+            np.add.at(partial.ravel(), (rows[part] * n_vectors).repeat(sizes) + vectors, own_values * values)
+        return weights, partial
+
+    def _read_long(self, weights: np.ndarray, block: int) -> np.ndarray:
+        """The products over the long lists with all vectors of a block."""
+        cells, values = self._lists.long[block]
+        matrix = np.zeros((weights.shape[1], self._blocks[block].n_vectors))
+        matrix.ravel()[cells] = values
+        return weights @ matrix
 
     def _keep_best(
         self, found: np.ndarray, products: np.ndarray, rows: np.ndarray, numbers: np.ndarray, scores: np.ndarray
     ) -> None:
         """Merge candidates, sorted by their row, into the best vectors and products of those rows."""
         changed, sizes = np.unique(rows, return_counts=True)
-        k, room = found.shape[1], ((0, 0), (0, sizes.max(initial=0)))
-        all_numbers, all_scores = np.pad(found[changed], room, constant_values=-1), np.pad(products[changed], room)
+        k, room = found.shape[1], (len(changed), sizes.max(initial=0))
+        all_numbers = np.hstack([found[changed], np.full(room, -1)])
+        all_scores = np.hstack([products[changed], np.zeros(room)])
         cells = rows_of(sizes), ranges(np.full(len(sizes), k), sizes)
         all_numbers[cells], all_scores[cells] = numbers, scores
 

@@ -1,4 +1,4 @@
-"""Grouping the near copies in a sample that is held in memory."""
+"""Grouping the near copies in a bounded sample that one task holds."""
 
 from __future__ import annotations
 
@@ -13,13 +13,13 @@ COPY_PERCENT = 70
 PROBED_PERCENT = 40
 
 
-def copy_groups(texts: SparseRows, labels: np.ndarray, n_terms: int) -> np.ndarray:
+def copy_groups(texts: SparseRows, n_terms: int) -> np.ndarray:
     """For each text, the first text of its group.
 
-    In turn, each text without a group gathers all its near copies that have none and share its label. So a
-    crowd is compared with one text, not pair by pair. It is fastest if rare terms have the highest numbers.
+    In turn, each text without a group gathers all its near copies that have none. So a crowd is compared with one
+    text, not pair by pair. It is fastest if rare terms have the highest numbers.
     """
-    postings, sizes = Postings(texts), np.diff(texts.bounds)
+    postings, sizes = Postings.of(texts), np.diff(texts.bounds)
     groups, held = np.full(len(texts), -1), np.zeros(n_terms, bool)
     for first, size in enumerate(sizes.tolist()):
         if groups[first] >= 0:
@@ -27,8 +27,7 @@ def copy_groups(texts: SparseRows, labels: np.ndarray, n_terms: int) -> np.ndarr
         groups[first], terms = first, texts.terms[texts.bounds[first] : texts.bounds[first + 1]]
         unread = size * (100 - PROBED_PERCENT) // 100
         others, hits = np.unique(postings.read(postings.terms.searchsorted(terms[unread:]))[1], return_counts=True)
-        others = others[100 * (hits + unread) >= COPY_PERCENT * size]
-        others = others[(groups[others] < 0) & (labels[others] == labels[first])]
+        others = others[(100 * (hits + unread) >= COPY_PERCENT * size) & (groups[others] < 0)]
         if len(others):
             candidates, held[terms] = texts.take(others), True
             shared = row_sums(held[candidates.terms], candidates.bounds)

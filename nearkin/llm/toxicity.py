@@ -1,62 +1,61 @@
 """Scoring texts for toxicity by the votes of their nearest labelled examples under TF-IDF cosine.
 
-Abuse is a few words in a long text, so with all words alike the nearest text merely shares a topic. Every
-word and word beginning of the examples therefore has a dimension with a weight: full for a *marker*, which
-the labels tie to toxicity, and lower for the rest. One more dimension, for all words together, tells how
-dense the markers are.
+Spark draws a sample of bounded size, weighs its words, builds the blocks of the index and tries each example
+against the others. Only the finished blocks and the vocabulary are gathered, to be broadcast for scoring.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from nearkin.llm.arrays import bounds_of, list_array, lists_by_row, struct_array
-from nearkin.llm.batches import LETTER_OR_DIGIT_BYTES, Columns, Texts, Words, annotate, batch_slices
-from nearkin.llm.block_max import BlockMaxIndex, SparseRows
+from nearkin.llm.arrays import list_array, lists_by_row, struct_array
+from nearkin.llm.batches import Columns, Lexicon, annotate, broadcast
+from nearkin.llm.block_max import BLOCK_SIZE, BlockMaxIndex, Postings, SparseRows
 from nearkin.llm.fitting import bounded_sample, fit_logistic, sigmoid
 from nearkin.llm.near_copies import copy_groups
+from nearkin.llm.term_weights import (
+    BATCH_BYTES,
+    NOTHING,
+    all_forms,
+    by_class,
+    count_forms,
+    inverse_frequencies,
+    label_weights,
+    tf_idf,
+    with_counts,
+)
 from nearkin.llm.workspace import workspace
 from nearkin.plans.scratch import materialize
 
-# Words also count by their beginnings of these many bytes, which joins their inflected forms.
-STEM_BYTES = (5, 7)
-# A marker's likelihood-ratio statistic (Dunning, 1993) must be that of a one-in-100,000 chance.
-MIN_EVIDENCE = 19.5
-# The weight of a word that the labels do not tie to toxicity at all. A marker has 1.
-MIN_WEIGHT = 0.02
-# A text counts as this many words longer when a word's density is taken, so that tiny texts do not dominate.
-PADDING_WORDS = 100
 # A vote's weight is the inverse square of its cosine distance plus this.
 NEAR = 0.05
-# Sums of the examples' portions that differ by less than this differ only by rounding.
-NOTHING = 1e-7
-# Entries of vectors are multiples of this. They fit 32 bits, and their products add up exactly in any order.
-GRID = 2.0**-24
 # The index lists the examples in this many bands, by the value of their last dimension, to tighten its bounds.
 BANDS = 16
-BATCH_BYTES = 4 << 20
 SCORES = "score double, evidence array<struct<doc_id long, cosine double, toxic_share double>>"
+BLOCKS = "block long, n_vectors long, terms array<int>, bounds array<int>, rows array<smallint>, values array<float>"
+VOTES = "number int, clean double, toxic double"
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """How the model is fitted. The first setting bounds its size.
+    """How the model is fitted. The first two settings bound the sample, and either class gets half of each.
 
     Attributes:
-        max_examples: The most labelled documents to learn from, at most half of them from either class.
+        max_examples: The most labelled documents to learn from.
+        max_bytes: The most text in them, all of which is used. The model takes about three times as much.
         min_lift: How many times as dense a marker must be in toxic examples as in the others.
         neighbours: How many examples vote.
     """
 
     max_examples: int = 20_000
+    max_bytes: int = 12 << 20
     min_lift: float = 16.0
     neighbours: int = 15
 
@@ -66,14 +65,14 @@ class ToxicityModel:
     """Labelled examples in an index. Examples with equal vectors are one entry, which votes with their share.
 
     Attributes:
-        forms: The words and word beginnings that name the dimensions, but for a last one of all words.
+        lexicon: The words and word beginnings that name the dimensions, but for a last one of all words.
         weights, idf: Each dimension's weight and inverse document frequency.
         doc_ids, shares: For each entry, its smallest id and the share of its examples that are toxic.
         prior: The share of toxic documents, which stands in where no example votes.
         slope, bias: The logistic curve from votes to scores.
     """
 
-    forms: pa.Array
+    lexicon: Lexicon
     weights: np.ndarray
     idf: np.ndarray
     index: BlockMaxIndex
@@ -84,6 +83,11 @@ class ToxicityModel:
     slope: float = 8.0
     bias: float = -4.0
 
+    @property
+    def forms(self) -> pa.Array:
+        """The words and word beginnings, in the order of their dimensions."""
+        return self.lexicon.words
+
     @property
     def markers(self) -> pa.Array:
         """The forms that have full weight."""
@@ -91,7 +95,7 @@ class ToxicityModel:
 
     def score(self, column: pa.Array) -> Columns:
         """The ``score`` of each text in a batch, and the voting examples as ``evidence``."""
-        queries, places = tf_idf(count_forms(column, self.forms), self.weights * self.idf).distinct()
+        queries, places = tf_idf(count_forms(column, self.lexicon), self.weights * self.idf).distinct()
         found, cosines = (result[places] for result in self.index.search(queries, self.neighbours))
         votes = _vote(np.append(self.shares, np.nan)[found], cosines, self.prior)
         rows, entries = np.nonzero(found >= 0)[0], found[found >= 0]
@@ -106,41 +110,29 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks by ``doc_id`` as ``toxic`` (1) or not (0).
 
-    The examples are a sample by hash of either class, weighted to stand for all of it; equal texts with
-    the same label count once. Near copies all stay examples, but a group of them counts as one in the weights,
-    the prior, the votes and the calibration. Document frequencies are counted over all documents. The scores
-    are calibrated on the examples, each with its own label left out of the vote.
+    The examples are a :func:`labelled_sample`, and every one of their words is a dimension. Near copies all stay
+    examples, but a group of them counts as one in the weights, the prior, the votes and the calibration. Document
+    frequencies are counted over all documents. The scores are calibrated on the examples, each with its own label
+    left out of the vote.
 
     Rows with a null id or label are skipped, and a document with both labels is an example of each.
     Without examples of both classes, every text gets a score near the one class there is, or near 0.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where("toxic IN (0, 1)").distinct()
-    samples = [bounded_sample(known.where(F.col("toxic") == label), settings.max_examples // 2) for label in (0, 1)]
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    with workspace(documents.sparkSession):
-        labelled = texts.join(F.broadcast(samples[0].unionByName(samples[1])), "doc_id")
-        examples = materialize(labelled.groupBy("toxic", "text").agg(F.min("doc_id").alias("doc_id")))
-        forms = _all_forms(examples)
-        counts, toxic, example_ids = _collect_counts(examples, forms, settings.max_examples)
-        idf = _inverse_frequencies(texts, forms)
-    pa.default_memory_pool().release_unused()
-
-    groups = copy_groups(counts, toxic, len(idf))
-    portions = 1 / np.bincount(groups)[groups]
-    weights = _weights(counts, toxic, portions, len(idf), settings.min_lift)
-    vectors, places = _distinct_vectors(counts, weights * idf)
-    del counts
-    vectors, places = _banded(vectors, places)
-    tallies, (doc_ids, entry_groups) = np.zeros((len(vectors), 2)), np.full((2, len(vectors)), np.iinfo(np.int64).max)
-    np.add.at(tallies, (places, toxic), portions)
-    np.minimum.at(doc_ids, places, example_ids)
-    np.minimum.at(entry_groups, places, groups)
-    class_sizes = np.array(known.agg(*_by_class(F.lit(1), "texts")).first())
-    class_weights = np.maximum(class_sizes / (settings.max_examples // 2), 1)
-    masses = tallies * class_weights
-    index, prior = BlockMaxIndex(vectors, len(idf), groups=entry_groups), masses[:, 1].sum() / max(masses.sum(), 1)
-    model = ToxicityModel(forms, weights, idf, index, settings.neighbours, doc_ids, _toxic_share(masses), prior)
-    return _calibrated(model, vectors, masses, class_weights) if 0 < prior < 1 else model
+    spark, texts = documents.sparkSession, documents.select(F.col("doc_id").cast("long"), "text")
+    with workspace(spark):
+        sample = materialize(labelled_sample(texts, labels, settings))
+        lexicon = all_forms(sample)
+        forms = broadcast(spark, lexicon)
+        examples = materialize(_with_copy_groups(with_counts(sample, forms), len(lexicon) + 1))
+        weights, idf = label_weights(examples, len(lexicon), settings.min_lift), inverse_frequencies(texts, forms)
+        forms.unpersist()
+
+        entries = materialize(_entries(examples, weights * idf))
+        listed = entries.select("number", "doc_id", "group", "masses").toArrow().sort_by("number")
+        index, masses = BlockMaxIndex(_blocks(entries), len(idf), listed["group"].to_numpy()), _masses(listed)
+        doc_ids, prior = listed["doc_id"].to_numpy(), masses[:, 1].sum() / max(masses.sum(), 1)
+        model = ToxicityModel(lexicon, weights, idf, index, settings.neighbours, doc_ids, _toxic_share(masses), prior)
+        return _calibrated(model, entries, masses) if 0 < prior < 1 else model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -151,136 +143,97 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     wordless text has no evidence and gets the score of an average vote. Every input row is returned, with
     its columns.
     """
-    return annotate(documents, model.score, SCORES, batch_bytes=BATCH_BYTES)
-
-
-def count_forms(column: pa.Array, forms: pa.Array) -> SparseRows:
-    """How often each text holds each form, and in a last dimension how many words it has."""
-    words = Words(Texts(column, lower=True), LETTER_OR_DIGIT_BYTES)
-    (codes, vocabulary), rows, width = words.encode(), words.rows(), len(forms) + 1
-    cells = [np.flatnonzero(words.counts()) * width + len(forms)]
-    numbers = pc.index_in(pa.concat_arrays(_forms(vocabulary)), forms).fill_null(-1).to_numpy()
-    for terms in numbers.reshape(len(STEM_BYTES) + 1, -1).take(codes, axis=1):
-        known = np.flatnonzero(terms >= 0)
-        cells.append(rows[known] * width + terms[known])
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    rows, terms = np.divmod(cells, width)
-    counts = np.where(terms == len(forms), words.counts()[rows], counts)
-    return SparseRows(terms, counts, np.searchsorted(rows, np.arange(len(column) + 1)))
-
-
-def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """Vectors of length one, with logarithmic term frequencies."""
-    values, rows = (1 + np.log(counts.values)) * idf[counts.terms], counts.rows()
-    values /= (GRID * np.sqrt(np.bincount(rows, values**2)))[rows]
-    return SparseRows(counts.terms, (np.rint(values) * GRID).astype(np.float32), counts.bounds)
-
-
-def _forms(vocabulary: pa.Array) -> list[pa.Array]:
-    """The words, and for each stem length their beginnings with a star, which are null for shorter words."""
-    long_enough = (pc.greater_equal(pc.binary_length(vocabulary), size) for size in STEM_BYTES)
-    stems = (pc.binary_replace_slice(vocabulary, size, 2**31 - 1, "*") for size in STEM_BYTES)
-    return [vocabulary, *(pc.if_else(fits, stem, None) for fits, stem in zip(long_enough, stems, strict=True))]
-
-
-def _batches(records: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
-    return (batch["text"][part] for batch in records for part in batch_slices(batch["text"], BATCH_BYTES))
-
-
-def _all_forms(examples: DataFrame) -> pa.Array:
-    """Every word and word beginning of the examples, the most used first."""
-
-    def count_uses(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for column in _batches(records):
-            codes, vocabulary = Words(Texts(column, lower=True), LETTER_OR_DIGIT_BYTES).encode()
-            for forms in _forms(vocabulary):
-                yield pa.record_batch({"form": forms.cast(pa.binary()), "uses": np.bincount(codes)}).drop_null()
-
-    uses = examples.select("text").mapInArrow(count_uses, "form binary, uses long")
-    table = uses.groupBy("form").agg(F.sum("uses").alias("uses")).toArrow()
-    ordered = table.sort_by([("uses", "descending"), ("form", "ascending")])
-    return ordered["form"].cast(pa.large_binary()).combine_chunks()
+    shared = broadcast(documents.sparkSession, model)
+    return annotate(documents, lambda column: shared.value.score(column), SCORES, batch_bytes=BATCH_BYTES)
 
 
-def _by_class(amount: Column, name: str) -> list[Column]:
-    """The sums ``clean_<name>`` and ``toxic_<name>``."""
-    sums = (F.coalesce(F.sum(F.when(F.col("toxic") == label, amount)), F.lit(0.0)) for label in (0, 1))
-    return [total.alias(f"{kind}_{name}") for kind, total in zip(("clean", "toxic"), sums, strict=True)]
+def labelled_sample(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """Whole labelled texts within the bounds of the settings. Equal texts with the same label are one example.
 
-
-def _weights(counts: SparseRows, toxic: np.ndarray, portions: np.ndarray, width: int, min_lift: float) -> np.ndarray:
-    """Each dimension's weight, with every example counted by its portion.
-
-    It is 1 for the forms that several toxic examples use far more often than the others do. For the rest it
-    falls with the square of the parts of that lift and evidence that they reach, down to ``MIN_WEIGHT``.
+    Either class is first sampled by the hash of its ids, and ``class_weight`` tells how many rows one of those
+    stands for. Texts are then taken, until the bytes are spent, in the order of their length times a draw by hash
+    (Duffield, Lund and Thorup, 2007). So copies of a long text cannot crowd out the others, and ``length_weight``
+    tells how many texts of its length an example stands for.
+    """
+    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where("toxic IN (0, 1)").distinct()
+    n_rows, n_bytes = settings.max_examples // 2, settings.max_bytes // 2
+    clean, toxic = (bounded_sample(known.where(F.col("toxic") == label), n_rows) for label in (0, 1))
+    class_weights = known.groupBy("toxic").agg(F.greatest(F.count("*") / n_rows, F.lit(1.0)).alias("class_weight"))
+    labelled = texts.fillna("", ["text"]).join(F.broadcast(clean.unionByName(toxic)), "doc_id")
+    labelled = labelled.withColumns({"digest": F.sha2("text", 256), "size": F.octet_length("text")})
+    labelled = materialize(labelled.where(F.col("size") <= n_bytes))
+
+    own_class, draw = Window.partitionBy("toxic"), F.xxhash64("digest") / 2.0**64 + 0.5
+    ranked = labelled.groupBy("toxic", "digest", "size").agg(F.min("doc_id").alias("doc_id"))
+    ranked = ranked.withColumn("rank", F.col("size") * draw)
+    ranked = ranked.withColumn("fits", F.sum("size").over(own_class.orderBy("rank", "digest")) <= n_bytes)
+    first_left_out = F.min(F.when(~F.col("fits"), F.col("rank"))).over(own_class)
+    chosen = ranked.withColumn("length_weight", F.greatest(F.try_divide("size", first_left_out), F.lit(1.0)))
+    examples = labelled.join(F.broadcast(chosen.where("fits")), ["toxic", "digest", "size", "doc_id"]).distinct()
+    return examples.join(F.broadcast(class_weights), "toxic").drop("digest", "size", "rank", "fits")
+
+
+def _with_copy_groups(examples: DataFrame, n_terms: int) -> DataFrame:
+    """Add each example's ``group`` of near copies within its class, and its ``portion`` of that group."""
+
+    def group_class(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("order")
+        groups = copy_groups(SparseRows.from_lists(rows["terms"], rows["counts"]), n_terms)
+        rows = rows.append_column("group", pa.array(2 * groups + rows["toxic"].to_numpy()))
+        return rows.append_column("portion", pa.array(1 / np.bincount(groups)[groups]))
+
+    ordered = examples.withColumn("order", F.xxhash64("doc_id", "terms", "counts"))
+    schema = _extended(ordered, "group long, portion double")
+    return ordered.groupBy("toxic").applyInArrow(group_class, schema).drop("order")
+
+
+def _entries(examples: DataFrame, scales: np.ndarray) -> DataFrame:
+    """The examples' distinct vectors by their ``number`` in the index, with their clean and toxic ``masses``.
+
+    ``units`` are the masses of one text of either class. A group of near copies has no weight for its length, as
+    some member of it would have been drawn in any case.
     """
-    (texts, uses, density), n_texts = np.zeros((3, 2, width)), np.bincount(toxic, portions, 2)
-    for label, part in product((0, 1), _parts(counts)):
-        chosen = part[toxic[part] == label]
-        own, own_portions = counts.take(chosen), portions[chosen]
-        rows, per_word = own.rows(), own_portions / (_last_values(own) + PADDING_WORDS)
-        texts[label] += np.bincount(own.terms, own_portions[rows], width)
-        uses[label] += np.bincount(own.terms, own_portions[rows] * own.values, width)
-        density[label] += np.bincount(own.terms, per_word[rows] * own.values, width) / max(n_texts[label], 1)
-    expected = uses[:, -1:] * uses.sum(axis=0) / max(uses[:, -1].sum(), 1)
-    evidence = 2 * np.sum(uses * np.log(np.divide(uses, expected, out=np.ones_like(uses), where=uses > 0)), axis=0)
-    lift = np.divide(density[1], density[0], out=np.full(width, np.inf), where=density[0] > 0)
-    reached = np.divide(lift, min_lift, out=np.ones(width), where=lift < min_lift)
-    reached *= np.clip(evidence / MIN_EVIDENCE, 0, 1) * (texts[1] > 1 + NOTHING)
-    return np.append(np.maximum(reached[:-1] ** 2, MIN_WEIGHT), 1.0)
-
-
-def _parts(rows: SparseRows) -> list[np.ndarray]:
-    """The numbers of the rows, in parts that take little memory to work on."""
-    return np.array_split(np.arange(len(rows)), len(rows) // 1000 + 1)
-
-
-def _distinct_vectors(counts: SparseRows, idf: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    values = np.concatenate([tf_idf(counts.take(part), idf).values for part in _parts(counts)])
-    return replace(counts, values=values).distinct()
-
-
-def _last_values(vectors: SparseRows) -> np.ndarray:
-    """Each vector's value in the dimension of all words."""
-    values, filled = np.zeros(len(vectors)), np.diff(vectors.bounds) > 0
-    values[filled] = vectors.values[vectors.bounds[1:][filled] - 1]
-    return values
 
+    def add_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = tf_idf(SparseRows.from_lists(batch["terms"], batch["counts"]), scales)
+            yield batch.append_column("values", list_array(vectors.values, vectors.bounds))
 
-def _banded(vectors: SparseRows, places: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """The vectors in ``BANDS`` of equal size, each in the given order, and where the places have gone."""
-    ranks = np.argsort(np.argsort(_last_values(vectors), kind="stable"))
-    order = np.argsort(ranks * BANDS // max(len(ranks), 1), kind="stable")
-    return vectors.take(order), np.argsort(order)[places]
+    vectors = examples.mapInArrow(add_values, _extended(examples, "values array<float>"))
+    unit = F.expr("class_weight * if(portion = 1, length_weight, 1)")
+    units = (F.max(F.when(F.col("toxic") == label, unit).otherwise(0.0)) for label in (0, 1))
+    entries = vectors.groupBy("terms", "values").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.min("group").alias("group"),
+        by_class(unit * F.col("portion")).alias("masses"),
+        F.array(*units).alias("units"),
+    )
+    band = F.ntile(BANDS).over(Window.orderBy(F.try_element_at("values", F.lit(-1)), "terms", "values"))
+    number = F.row_number().over(Window.orderBy("band", "terms", "values")) - 1
+    return entries.withColumn("band", band).withColumn("number", number)
 
 
-def _collect_counts(examples: DataFrame, forms: pa.Array, size: int) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-    """The counts, labels and ids of at most ``size`` examples."""
+def _blocks(entries: DataFrame) -> list[Postings]:
+    """The inverted lists of each run of ``BLOCK_SIZE`` entries, which tasks build."""
 
-    def measure(column: pa.Array) -> Columns:
-        counts = count_forms(column, forms)
-        return {"terms": list_array(counts.terms, counts.bounds), "counts": list_array(counts.values, counts.bounds)}
+    def invert(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("number")
+        own = Postings.of(SparseRows.from_lists(rows["terms"], rows["values"]))
+        lists = {"terms": own.terms, "bounds": own.bounds, "rows": own.rows.astype(np.int16), "values": own.values}
+        return pa.Table.from_pylist([{"block": key[0].as_py(), "n_vectors": len(rows), **lists}])
 
-    counted = annotate(examples, measure, "terms array<int>, counts array<int>", batch_bytes=BATCH_BYTES)
-    table = bounded_sample(counted.drop("text"), size).toArrow()
-    terms, values = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
-    counts = SparseRows(terms, values, bounds_of(pc.list_value_length(table["terms"]).to_numpy()))
-    return counts, table["toxic"].to_numpy().copy(), table["doc_id"].to_numpy().copy()
+    numbered = entries.selectExpr(f"number div {BLOCK_SIZE} AS block", "number", "terms", "values")
+    _, sizes, *lists = numbered.groupBy("block").applyInArrow(invert, BLOCKS).toArrow().sort_by("block").columns
+    blocks = zip(sizes.to_pylist(), *lists, strict=True)
+    return [Postings(size, *(entry.values.to_numpy() for entry in own)) for size, *own in blocks]
 
 
-def _inverse_frequencies(texts: DataFrame, forms: pa.Array) -> np.ndarray:
-    """The smoothed inverse frequency of each dimension among all texts that have words."""
+def _extended(rows: DataFrame, columns: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(columns)])
 
-    def count_texts(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(len(forms) + 1, np.int64)
-        for column in _batches(records):
-            held += np.bincount(count_forms(column, forms).terms, minlength=len(held))
-        yield pa.record_batch({"term": np.flatnonzero(held), "texts": held[held > 0]})
 
-    counted = texts.select("text").mapInArrow(count_texts, "term long, texts long")
-    table, frequencies = counted.groupBy("term").agg(F.sum("texts").alias("texts")).toArrow(), np.zeros(len(forms) + 1)
-    frequencies[table["term"].to_numpy()] = table["texts"].to_numpy()
-    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))
+def _masses(rows: pa.Table, name: str = "masses") -> np.ndarray:
+    return rows[name].combine_chunks().flatten().to_numpy().reshape(-1, 2)
 
 
 def _toxic_share(masses: np.ndarray) -> np.ndarray:
@@ -295,20 +248,24 @@ def _vote(shares: np.ndarray, cosines: np.ndarray, prior: float) -> np.ndarray:
     return (np.nansum(weights * shares, axis=1) + prior) / (weights.sum(axis=1) + 1)
 
 
-def _calibrated(
-    model: ToxicityModel, vectors: SparseRows, masses: np.ndarray, class_weights: np.ndarray
-) -> ToxicityModel:
-    """The model with the curve that best predicts each example's label from the others' votes (Platt, 1999)."""
-    entries = np.arange(len(vectors))
-    searches = [model.index.search(vectors.take(part), model.neighbours + 1) for part in _parts(vectors)]
-    found, cosines = (np.concatenate(results) for results in zip(*searches, strict=True))
-    votes = []
-    for left_out in np.diag(class_weights):
-        own_shares = _toxic_share(np.maximum(masses - left_out, 0))
-        shares = np.where(found == entries[:, None], own_shares[:, None], np.append(model.shares, np.nan)[found])
+def _votes_of_others(model: ToxicityModel, entries: pa.Table) -> pa.Table:
+    """Each entry's vote with one of its own clean texts left out, and with one of its toxic ones."""
+    vectors, numbers = SparseRows.from_lists(entries["terms"], entries["values"]), entries["number"].to_numpy()
+    (found, cosines), votes = model.index.search(vectors, model.neighbours + 1), {"number": numbers}
+    for name, own_class in zip(("clean", "toxic"), np.eye(2), strict=True):
+        own_shares = _toxic_share(np.maximum(_masses(entries) - own_class * _masses(entries, "units"), 0))
+        shares = np.where(found == numbers[:, None], own_shares[:, None], np.append(model.shares, np.nan)[found])
         shares[np.cumsum(~np.isnan(shares), axis=1) > model.neighbours] = np.nan
-        votes.append(_vote(shares, cosines, model.prior))
-    rows = np.arange(2 * len(entries))
-    features = (rows, np.zeros_like(rows), np.concatenate(votes))
-    (slope,), bias = fit_logistic(features, np.repeat([0.0, 1.0], len(entries)), 1, 0.01, masses.T.ravel())
+        votes[name] = _vote(shares, cosines, model.prior)
+    return pa.table(votes)
+
+
+def _calibrated(model: ToxicityModel, entries: DataFrame, masses: np.ndarray) -> ToxicityModel:
+    """The model with the curve that best predicts each example's label from the others' votes (Platt, 1999)."""
+    shared, blocks = broadcast(entries.sparkSession, model), entries.groupBy(F.expr(f"number div {BLOCK_SIZE}"))
+    votes = blocks.applyInArrow(lambda own: _votes_of_others(shared.value, own), VOTES).toArrow().sort_by("number")
+    shared.unpersist()
+    rows = np.arange(2 * len(votes))
+    features = (rows, np.zeros_like(rows), np.concatenate([votes["clean"], votes["toxic"]]))
+    (slope,), bias = fit_logistic(features, np.repeat([0.0, 1.0], len(votes)), 1, 0.01, masses.T.ravel())
     return replace(model, slope=slope, bias=bias) if slope > 0 else model

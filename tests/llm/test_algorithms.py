@@ -87,7 +87,7 @@ def sparse(matrix):
 def test_block_max_search_is_exact_with_ties(n_vectors, block_size):
     chance = np.random.default_rng(1)
     vectors, queries = (chance.integers(1, 4, (n, 12)) * (chance.random((n, 12)) < 0.2) / 4 for n in (n_vectors, 80))
-    found, products = BlockMaxIndex(sparse(vectors), 12, block_size).search(sparse(queries), 5)
+    found, products = BlockMaxIndex.of(sparse(vectors), 12, block_size).search(sparse(queries), 5)
     for query, own, own_products in zip(queries, found, products, strict=True):
         best = sorted((-product, number) for number, product in enumerate(vectors @ query) if product > 0)
         assert list(zip(-own_products, own, strict=True)) == (best + [(0, -1)] * 5)[:5]
@@ -95,9 +95,9 @@ def test_block_max_search_is_exact_with_ties(n_vectors, block_size):
 
 def test_block_max_search_skips_blocks_that_cannot_matter(monkeypatch):
     vectors = np.linspace(1, 0.1, 640)[:, None]
-    index, scored = BlockMaxIndex(sparse(vectors), 1, 64), []
-    score_blocks = index._score_blocks
-    monkeypatch.setattr(index, "_score_blocks", lambda rows, at: scored.extend(at) or score_blocks(rows, at))
+    index, scored = BlockMaxIndex.of(sparse(vectors), 1, 64), []
+    read_long = index._read_long
+    monkeypatch.setattr(index, "_read_long", lambda weights, at: scored.append(at) or read_long(weights, at))
     assert index.search(sparse(np.ones((1, 1))), 3)[0].tolist() == [[0, 1, 2]]
     assert scored == [0]
 
@@ -105,7 +105,7 @@ def test_block_max_search_skips_blocks_that_cannot_matter(monkeypatch):
 def test_block_max_search_is_exact_over_many_rare_and_common_terms():
     chance, shares = np.random.default_rng(3), np.where(np.arange(12_000) % 200, 0.01, 0.6)
     vectors, queries = (chance.integers(1, 4, (n, 12_000)) * (chance.random((n, 12_000)) < shares) for n in (300, 200))
-    found, products = BlockMaxIndex(sparse(vectors / 4), 12_000).search(sparse(queries / 4), 5)
+    found, products = BlockMaxIndex.of(sparse(vectors / 4), 12_000).search(sparse(queries / 4), 5)
     expected = (queries / 4) @ (vectors / 4).T
     assert (found == np.argsort(-expected, axis=1, kind="stable")[:, :5]).all()
     assert (products == np.take_along_axis(expected, found, 1)).all()

@@ -4,7 +4,8 @@ from collections import Counter
 
 import pytest
 
-from nearkin.llm.toxicity import STEM_BYTES, ToxicitySettings, fit_toxicity, score_toxicity
+from nearkin.llm.term_weights import MIN_EVIDENCE, MIN_WEIGHT, PADDING_WORDS, STEM_BYTES
+from nearkin.llm.toxicity import NEAR, ToxicitySettings, fit_toxicity, labelled_sample, score_toxicity
 from tests.helpers import frame
 from tests.llm import brute
 from tests.llm.samples import ODD_TEXTS, by_id, documents, edited, numbered, prose
@@ -30,6 +31,36 @@ def model(spark, labelled):
     return fit_toxicity(documents(spark, [row[:2] for row in labelled]), frame(spark, labels, LABELS))
 
 
+def plain_counts(text):
+    words = [word.encode() for word in brute.PLAIN_WORD.findall(brute.lowered(text))]
+    stems = [word[:size] + b"*" for word in words for size in STEM_BYTES if len(word) >= size]
+    return Counter(words + stems) + Counter({"all": len(words)})
+
+
+def test_weights_equal_a_plain_computation(labelled, model):
+    classes = [[plain_counts(text) for _, text, toxic in labelled[:600] if toxic == label] for label in (0, 1)]
+    n_words = [sum(own["all"] for own in texts) for texts in classes]
+
+    def weight(form):
+        uses = [sum(own[form] for own in texts) for texts in classes]
+        clean, toxic = (sum(own[form] / (own["all"] + PADDING_WORDS) for own in texts) / len(texts) for texts in classes)
+        rate = sum(uses) / sum(n_words)
+        evidence = sum(2 * n * math.log(n / (rate * size)) for n, size in zip(uses, n_words, strict=True) if n)
+        reached = (min(toxic / clean / 16, 1) if clean else 1) * min(evidence / MIN_EVIDENCE, 1)
+        return max(reached**2 * (sum(form in own for own in classes[1]) > 1), MIN_WEIGHT)
+
+    expected = {form: weight(form) for form in set().union(*classes[0], *classes[1]) - {"all"}}
+    assert dict(zip(model.forms.to_pylist(), model.weights[:-1], strict=True)) == pytest.approx(expected)
+
+
+def test_scores_are_the_calibrated_votes_of_the_evidence(spark, labelled, model):
+    scored = score_toxicity(documents(spark, [(-1, None), *(row[:2] for row in labelled[550:700])]), model)
+    for score, evidence in by_id(scored, "score", "evidence").values():
+        votes = [((1 + NEAR - entry.cosine) ** -2, labelled[entry.doc_id][2]) for entry in evidence] + [(1, model.prior)]
+        vote = sum(weight * label for weight, label in votes) / sum(weight for weight, _ in votes)
+        assert score == pytest.approx(1 / (1 + math.exp(-model.slope * vote - model.bias)))
+
+
 def test_held_out_scores_are_right_and_calibrated(spark, labelled, model):
     scores = by_id(score_toxicity(documents(spark, [row[:2] for row in labelled[600:]]), model), "score")
     assert sum((scores[doc_id] >= 0.5) != toxic for doc_id, _, toxic in labelled[600:]) <= 3
@@ -39,12 +70,7 @@ def test_held_out_scores_are_right_and_calibrated(spark, labelled, model):
 def test_evidence_is_the_nearest_examples_by_plain_cosine(spark, labelled, model):
     weights = dict(zip([*model.forms.to_pylist(), "all"], model.weights, strict=True))
 
-    def terms(text):
-        words = [word.encode() for word in brute.PLAIN_WORD.findall(brute.lowered(text))]
-        forms = words + [word[:size] + b"*" for word in words for size in STEM_BYTES if len(word) >= size]
-        return Counter(form for form in forms if form in weights) + Counter({"all": len(words)})
-
-    counts = [terms(text) for _, text, _ in labelled]
+    counts = [{form: n for form, n in plain_counts(text).items() if form in weights} for _, text, _ in labelled]
     frequencies = Counter(term for own in counts for term in own)
 
     def vector(own):
@@ -78,8 +104,27 @@ def test_the_sample_bounds_the_model(spark, labelled):
     assert small.prior == pytest.approx(sum(row[2] for row in labelled) / 900)
 
 
+def tables(spark, rows):
+    return documents(spark, [row[:2] for row in rows]), frame(spark, [row[::2] for row in rows], LABELS)
+
+
 def fitted(spark, rows):
-    return fit_toxicity(documents(spark, [row[:2] for row in rows]), frame(spark, [row[::2] for row in rows], LABELS))
+    return fit_toxicity(*tables(spark, rows))
+
+
+def test_the_byte_budget_takes_whole_texts_and_long_copies_cannot_fill_it(spark, labelled):
+    chance = random.Random(3)
+    long_text = prose(chance, 1500)
+    rows = labelled + [(900 + number, f"{long_text} copy{number}", 1) for number in range(90)]
+    rows.append((990, prose(chance, 30_000), 1))
+    sample = labelled_sample(*tables(spark, rows), ToxicitySettings(max_bytes=200_000)).collect()
+    assert all((row.doc_id, row.text, row.toxic) == rows[row.doc_id] for row in sample)
+    for label in (0, 1):
+        own = [row for row in sample if row.toxic == label]
+        assert 85_000 < sum(len(row.text.encode()) for row in own) <= 100_000
+        stood_for = sum(row.length_weight for row in own if row.doc_id < 900)
+        assert stood_for == pytest.approx(sum(row[2] == label for row in labelled), rel=0.15)
+    assert sum(row.toxic for row in sample if row.doc_id < 900) > sum(row[2] for row in labelled) / 3
 
 
 def test_thousands_of_abusive_words_are_all_learned(spark):
