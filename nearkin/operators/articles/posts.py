@@ -25,9 +25,18 @@ def fingerprint_posts(posts: DataFrame) -> DataFrame:
     Bodies are never shuffled: the votes are summed where a post is read. A post delivered twice
     votes twice, which leaves every majority as it is.
     """
-    post = ["post_id", "account_id", "sent_at", "n_features"]
-    tokenized = with_computed(posts, {"words": distinct_words("body")})
-    counted = tokenized.withColumn("n_features", F.array_size("words"))
+    return fingerprint_words(with_words(posts))
+
+
+def with_words(posts: DataFrame) -> DataFrame:
+    """Each row's post, sender and time, with the distinct ``words`` of its body."""
+    return with_computed(posts, {"words": distinct_words("body")}).select("post_id", "account_id", "sent_at", "words")
+
+
+def fingerprint_words(worded: DataFrame) -> DataFrame:
+    """Like :func:`fingerprint_posts`, for posts that have their ``words`` already. All other columns are kept."""
+    counted = worded.withColumn("n_features", F.array_size("words"))
+    post = counted.drop("words").columns
     words = counted.select(*post, F.explode_outer("words").alias("word"))
     features = with_computed(words, {"bits": F.expr("bigint(conv(left(md5(word), 16), 16, -10))")})
     bit_counts = [F.expr(f"sum((bits >>> {bit}) & 1) AS bit{bit}") for bit in range(HASH_BITS)]

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearkin.functions.hashes import hamming_distance, shared_bands
-from nearkin.functions.text import distinct_words
-from nearkin.operators.articles.posts import fingerprint_posts
-from nearkin.plans.frames import as_side, in_order, swap_sides, with_computed
+from nearkin.operators.articles.posts import fingerprint_words, with_words
+from nearkin.plans.frames import as_side, in_order, swap_sides
 from nearkin.plans.scratch import materialize
 from nearkin.plans.skew import CopyGroups, attach, fan_out
 from nearkin.rules import ARTICLE_RULES, ArticleRules
@@ -23,12 +22,12 @@ def rewritten_pairs(posts: DataFrame, min_percent: int = 60, rules: ArticleRules
 
     ``overlap`` is ``n_shared`` over the words in either post, and the later post is side 1. No pair is missed.
     """
-    sent = with_computed(posts.where("account_id <> '' AND sent_at IS NOT NULL"), {"words": distinct_words("body")})
+    sent = with_words(posts.where("account_id <> '' AND sent_at IS NOT NULL"))
     digest = F.sha2(F.array_join(F.sort_array("words"), " "), 256).alias("text")
-    worded = materialize(sent.where("size(words) > 0").select("post_id", "words", digest))
-    copies = CopyGroups(fingerprint_posts(posts).join(worded.drop("words").distinct(), "post_id"), ["text", "dt"])
+    worded = materialize(sent.where("size(words) > 0").select("*", digest))
+    copies = CopyGroups(fingerprint_words(worded), ["text", "dt"])
     specimens = copies.rows.groupBy("simhash", "text").agg(F.min("post_id").alias("post_id"))
-    texts = materialize(attach(worded, specimens, ["text", "post_id"]).drop("post_id").distinct())
+    texts = materialize(attach(worded, specimens, ["text", "post_id"]).select("text", "words", "simhash").distinct())
 
     # Equal texts always match, unless their hash is the 0 that stands for no fingerprint.
     unmatched_copies = texts.where("simhash = 0").selectExpr("text AS text_1", "text AS text_2")
