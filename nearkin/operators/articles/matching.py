@@ -52,12 +52,26 @@ def period_length(groups: DataFrame, rules: ArticleRules) -> int:
     With a lookback of b, a period of p days repeats a share b / p of the rows, and a bucket that gets d
     groups a day compares (d (p + b))^2 pairs in it. So the fuller the buckets, the shorter the period.
     """
-    busy_day = groups.groupBy("dt").count().selectExpr("sum(pow(count, 2)) / sum(count)").first()[0] or 1
-    density, lookback = busy_day / 2 ** (HASH_BITS / rules.bands), rules.lookback_days
-    best = math.sqrt(lookback**2 + lookback * COMPARISONS_PER_ROW / density)
+    lookback = rules.lookback_days
+    best = math.sqrt(lookback**2 + lookback * COMPARISONS_PER_ROW / _bucket_density(groups, rules))
     return min(round(best), LOOKBACKS_PER_PERIOD * lookback) + 1
 
 
+def fresh_period_length(groups: DataFrame, rules: ArticleRules) -> int:
+    """Like :func:`period_length`, where only fresh groups are repeated, in every period within b days of theirs.
+
+    A fresh group is then in 1 + 2 b / p periods, and meets d (p + 2 b) others in a bucket.
+    """
+    best = math.sqrt(2 * rules.lookback_days * COMPARISONS_PER_ROW / _bucket_density(groups, rules))
+    return min(round(best), LOOKBACKS_PER_PERIOD * rules.lookback_days) + 1
+
+
+def _bucket_density(groups: DataFrame, rules: ArticleRules) -> float:
+    """The groups that a bucket gets on the day of a typical group."""
+    busy_day = groups.groupBy("dt").count().selectExpr("sum(pow(count, 2)) / sum(count)").first()[0] or 1
+    return busy_day / 2 ** (HASH_BITS / rules.bands)
+
+
 def link_groups(
     groups: DataFrame, rules: ArticleRules = ARTICLE_RULES, limits: BucketLimits = HASH_LIMITS
 ) -> DataFrame:
@@ -95,7 +109,7 @@ def link_fresh_groups(
     groups = groups.select(*GROUP, "fresh", "n_copies")
     left, right, scope, lag = groups.where("fresh"), groups, [], None
     if not any_lag:
-        length = LOOKBACKS_PER_PERIOD * rules.lookback_days + 1
+        length = fresh_period_length(groups, rules)
         reach = F.sequence(_period(length, -rules.lookback_days), _period(length, rules.lookback_days))
         left, right = left.withColumn("period", F.explode(reach)), right.withColumn("period", _period(length))
         scope, lag = ["period"], Lag("dt", range(-rules.lookback_days, rules.lookback_days + 1))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearkin.operators.accounts.copying import account_originality
-from nearkin.operators.articles import diagnostics, provenance, repeats
+from nearkin.operators.articles import diagnostics, matching, provenance, repeats
 from nearkin.operators.articles.fingerprints import distinct_articles, rejected_deliveries, valid_deliveries
 from nearkin.operators.articles.matching import match_day, match_fresh, match_history
 from nearkin.operators.joins.hamming import HASH_LIMITS
@@ -107,3 +107,13 @@ class TestOneArticleSentByEveryone:
 
     def test_pair_counts(self, articles):
         assert diagnostics.banding_recall(articles).agg(F.sum("n_true")).first()[0] == self.SIZE * (self.SIZE - 1) // 2
+
+
+def test_fuller_buckets_shorten_the_periods_of_fresh_matches_and_change_no_pair(spark, monkeypatch):
+    articles = article_frame(spark, story_articles(5)).withColumn("fresh", F.xxhash64("account_id", "dt") % 3 == 0)
+    rules = ArticleRules()
+    assert matching.fresh_period_length(articles, rules) == 49
+    expected = bag(match_fresh(articles))
+    monkeypatch.setattr(matching, "_bucket_density", lambda groups, rules: 60)
+    assert matching.fresh_period_length(articles, rules) == 3
+    assert bag(match_fresh(articles)) == expected != {}
