@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nearkin.plans.scratch import scratch_scope
-from nearkin.sources.store import Changes, Store
+from nearkin.sources.store import DEFAULT_SHARDS, Changes, Store
 from nearkin.sources.tables import Table, partition_values
 
 
@@ -17,6 +17,7 @@ def into_store(
     root: str,
     apply: Callable[[DataFrame, Store, Changes], None],
     after_commit: Callable[[Store], None] | None = None,
+    shards: int = DEFAULT_SHARDS,
 ) -> DataStreamWriter:
     """A writer that calls ``apply`` with each micro-batch and commits its changes with the batch's id.
 
@@ -25,7 +26,7 @@ def into_store(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, root)
+        store = Store(batch.sparkSession, root, shards)
         if store.has_applied(batch_id):
             # A stateful operator upstream saves its state only if the batch is read to the end.
             batch.write.format("noop").mode("overwrite").save()

@@ -14,7 +14,7 @@ from nearkin.plans.frames import union_all
 from nearkin.plans.scratch import materialize
 from nearkin.rules import NAME_RULES, NameRules
 from nearkin.sources.catalog import SCHEMAS
-from nearkin.sources.store import Changes, Store
+from nearkin.sources.store import DEFAULT_SHARDS, Changes, Store
 from nearkin.sources.tables import Table, partition_values
 from nearkin.streaming.batches import into_store, unseen
 
@@ -39,8 +39,12 @@ def _new_changes(batch: DataFrame, store: Store) -> DataFrame:
     return materialize(unseen(store, FEED, dated, ["change_id"]))
 
 
-def track_nicknames(feed: DataFrame, root: str) -> DataStreamWriter:
-    """Keep each changed account's last change, and its number of changes, in ``current_nicknames``."""
+def track_nicknames(feed: DataFrame, root: str, shards: int = DEFAULT_SHARDS) -> DataStreamWriter:
+    """Keep each changed account's last change, and its number of changes, in ``current_nicknames``.
+
+    A batch reads the shards of its own accounts. So give a large table many more ``shards`` than a batch has
+    accounts; their number is fixed by the first batch.
+    """
 
     def apply(batch: DataFrame, store: Store, changes: Changes) -> None:
         new = _new_changes(batch, store).withColumns({"n_changes": F.lit(1), "shard": store.shard_of("account_id")})
@@ -55,7 +59,7 @@ def track_nicknames(feed: DataFrame, root: str) -> DataStreamWriter:
         changes.append(FEED, new)
         changes.upsert(CURRENT_NICKNAMES, current, ["account_id"])
 
-    return into_store(feed, root, apply)
+    return into_store(feed, root, apply, shards=shards)
 
 
 def alert_on_lookalikes(

@@ -227,3 +227,22 @@ def test_replayed_lines_with_line_breaks_reach_the_quarantine_once(spark, tmp_pa
     tables = write_tables(tmp_path, {"fingerprint_lines": [*invalid, ("c\t9\t20240301", "20240302")]})
     assert_rows(stream_fingerprint_ingest(spark, tables, f"{tmp_path}/root"), [("c", 9, DAY)])
     assert_rows(Store(spark, f"{tmp_path}/root").read(ingest.REJECTED_LINES).select("line", "partition_dt"), invalid)
+
+
+def test_a_batch_of_nickname_changes_reads_only_the_shards_of_its_accounts(spark, tmp_path, monkeypatch):
+    feed, shards_read, read = Feed(spark, tmp_path, "nickname_changes"), [], Store.read
+    feed.land([(number, f"u{number}", "first name", False, instant(DAY)) for number in range(40)])
+    drain(names.track_nicknames(feed.stream, feed.root, shards=1000))
+    assert len(Store(spark, feed.root).partitions(names.CURRENT_NICKNAMES)) > 32
+
+    def watched(store, table, partitions=None):
+        if table == names.CURRENT_NICKNAMES:
+            shards_read.append(partitions)
+        return read(store, table, partitions)
+
+    monkeypatch.setattr(Store, "read", watched)
+    feed.land([(40, "u7", "second name", False, instant(DAY, 1))])
+    drain(names.track_nicknames(feed.stream, feed.root))
+    assert [len(shards) for shards in shards_read] == [1]
+    changed = feed.read(names.CURRENT_NICKNAMES).where("n_changes > 1")
+    assert_rows(changed.select("account_id", "nickname"), [("u7", "second name")])
