@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearkin.llm.id_flags import with_flags
 from nearkin.llm.shingles import SKETCH_COLUMNS, with_shingles, with_sketched_shingles
 from nearkin.llm.workspace import workspace
 from nearkin.operators.graphs.components import connected_components
@@ -81,19 +82,26 @@ def drop_near_duplicates(documents: DataFrame, rules: JaccardRules = JaccardRule
 
     Only copies go: unrelated texts stay although they share an id or have none. In a group a null id comes
     last, and equal ids go by the digest of their texts. Of several rows with the same id and text, a single
-    row stays, chosen by hash. Only such rows are ever grouped.
+    row stays, chosen by hash.
+
+    An id whose rows all go, or all stay, is decided by one bit. Only the rows of a *contested* id, which has both,
+    are joined by their texts' digests.
     """
     text_digest = F.unhex(F.sha2("text", 256)).alias("text_digest")
     with workspace(documents.sparkSession) as keep:
         rows, _, links = _self_join(documents.select("doc_id", "text", text_digest), rules)
-        special = keep(_verdicts(rows, links).where("repeated OR NOT leads"))
-    keyed = documents.select(F.struct("doc_id", text_digest).alias("key"), F.struct("*").alias("row"))
-    kept = keyed.join(special, "key", "left_anti").select("row.*")
-    if special.where("leads").isEmpty():
+        verdicts = keep(_verdicts(rows, links))
+    ids = verdicts.groupBy("key.doc_id").agg(
+        F.expr("NOT any(leads) AS gone"), F.expr("any(leads) AND any(repeated OR NOT leads) AS contested")
+    )
+    key = F.struct("doc_id", text_digest).alias("key")
+    flagged = with_flags(documents.select("doc_id", key, F.struct("*").alias("row")), ids)
+    kept = flagged.where("NOT (gone OR contested)").select("row.*")
+    if ids.where("contested").isEmpty():
         return kept
-    repeated = keyed.join(special.where("leads"), "key", "left_semi")
+    leading = flagged.where("contested").join(verdicts.where("leads"), "key", "left_semi")
     chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-    return kept.union(repeated.groupBy("key").agg(chosen).select("row.*"))
+    return kept.union(leading.groupBy("key").agg(chosen).select("row.*"))
 
 
 def _self_join(texts: DataFrame, rules: JaccardRules) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -101,8 +109,8 @@ def _self_join(texts: DataFrame, rules: JaccardRules) -> tuple[DataFrame, DataFr
     share = SIEVE_MARGIN * (100 - rules.percent) / 100
     rows = materialize(with_shingles(texts, rules.shingle_words, share).drop("text"))
     classes = materialize(rows.where("size > 0").groupBy("digest", "size").agg(F.min("doc_id").alias("first_id")))
-    wanted = materialize(_linkable(rows, classes, rules).select("first_id"))
-    chosen = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    wanted = _linkable(rows, classes, rules).selectExpr("first_id AS doc_id", "true AS wanted")
+    chosen = with_flags(texts, wanted).where("wanted").drop("wanted")
     sets = with_sketched_shingles(chosen, rules.shingle_words).drop(*texts.columns).dropDuplicates(["digest"])
     return rows, classes, _links(materialize(sets), rules)
 
