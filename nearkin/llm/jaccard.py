@@ -4,6 +4,9 @@ Put every set in one order, rarest shingle first. If two sets must share ``overl
 their first ``k`` common ones lie within the first ``size - overlap + k`` of each. So a longer prefix costs
 more postings to read, but lets the join demand ``k`` shared prefix shingles before it verifies a pair.
 Each set picks the ``k`` with the lowest estimated cost.
+
+The shingles of a shared passage, or around one word of a template, are held by exactly the same sets. Such *twins*
+stand together in the order and are joined as one posting with a weight, so a pair meets once for all of them.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearkin.llm.id_flags import with_flags
-from nearkin.llm.shingles import SKETCH_COLUMNS, with_shingles, with_sketched_shingles
+from nearkin.llm.shingles import SKETCH_BITS, SKETCH_COLUMNS, with_shingles, with_sketched_shingles
 from nearkin.llm.workspace import workspace
 from nearkin.operators.graphs.components import connected_components
 from nearkin.plans.frames import as_side
@@ -25,6 +28,9 @@ from nearkin.plans.skew import CopyGroups, attach
 SHINGLES_PER_POSTING = 20
 # The first count covers this many times the share of a set that a prefix takes.
 SIEVE_MARGIN = 1.6
+# A shingle's sets are listed in lots of about this many, by digest, so that equally large sets meet one way round.
+LOT_SETS = 32
+MAX_LOTS = 32
 PAIR = ["digest_1", "digest_2"]
 
 
@@ -63,7 +69,7 @@ def near_duplicate_groups(documents: DataFrame, rules: JaccardRules = JaccardRul
     Words lie between ASCII white space, with A to Z lower-cased. A text's set is its distinct shingles,
     or its whole word sequence if that is shorter than one. A null or wordless text has an empty set and
     links with nothing. Repeated rows are copies like any other, and a null id is never the smallest.
-    No link is missed, but for collisions of 64-bit shingle hashes. Other columns are not read.
+    No link is missed, but for collisions of 64-bit hashes. Other columns are not read.
 
     Equal sets are joined as one, and a crowd of near copies is gathered around its most typical member
     first, so neither lists its pairs. What stays quadratic, in comparisons spread over many tasks, is a
@@ -174,42 +180,71 @@ def _stars(crowded: DataFrame, sets: DataFrame, rules: JaccardRules) -> DataFram
 
 
 def prefix_postings(sets: DataFrame, rules: JaccardRules) -> DataFrame:
-    """A row for each shared ``shingle`` in the longest prefix of a set, with its ``position`` from 0.
+    """A row for each run of twins in the longest prefix of a set, named after its smallest ``shingle``.
 
-    ``matches`` is the set's choice of k. Its prefix for k reads some number of postings of other sets, and
-    at most one in k of these can make a candidate. So the prefix grows while the next shingles are rare,
-    and stops short of a frequent one. ``rarity`` is low for a set that is typical of its neighbours.
+    The run starts at ``position``, counted from 0, and has ``weight`` shingles. ``matches`` is the set's choice of k,
+    and ``rarity`` is low for a set that is typical of its neighbours.
     """
-    held = sets.select("digest", F.explode("shingles").alias("shingle"))
-    counts = held.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-    ranked = attach(held, counts, ["shingle"]).groupBy("digest")
+    held = sets.select(F.xxhash64("digest").alias("owner"), F.explode("shingles").alias("shingle"))
+    counts = held.groupBy("shingle").agg(F.count("*").alias("n_sets"), F.bit_xor("owner").alias("owners"))
+    twins = counts.where("n_sets > 1").groupBy("n_sets", "owners")
+    twins = twins.agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight")).drop("owners")
+    ranked = attach(held, twins, ["shingle"]).groupBy("owner")
     ranked = ranked.agg(
-        F.sort_array(F.collect_list(F.struct("n_sets", "shingle"))).alias("shared"),
-        F.sum(1 / F.col("n_sets")).alias("rarity"),
+        F.sort_array(F.collect_list(F.struct("n_sets", "shingle", "weight"))).alias("shared"),
+        F.sum("weight").alias("n_shared"),
+        F.sum(F.col("weight") / F.col("n_sets")).alias("rarity"),
     )
-    n_private = F.col("size") - F.size("shared")
-    described = ranked.join(sets.drop("shingles"), "digest").where(n_private <= rules.spare())
-    entries = described.select(
+    n_private, longest = F.col("size") - F.col("n_shared"), rules.spare() + rules.max_matches
+    described = ranked.join(sets.drop("shingles"), F.xxhash64("digest") == F.col("owner"))
+    entries = described.where(n_private <= rules.spare()).select(
         "digest",
         "size",
         *SKETCH_COLUMNS,
         ((F.col("rarity") + n_private) / F.col("size")).alias("rarity"),
         n_private.alias("n_private"),
-        F.posexplode(F.slice("shared", 1, (rules.spare() + rules.max_matches - n_private).cast("int"))),
-    ).withColumn("position", F.col("n_private") + F.col("pos"))
+        F.inline(F.slice("shared", 1, (longest - n_private).cast("int"))),
+    )
+    so_far = F.sum("weight").over(Window.partitionBy("digest").orderBy("n_sets", "shingle"))
+    placed = entries.withColumn("position", F.col("n_private") + so_far - F.col("weight"))
+    lot = F.expr(f"int(conv(hex(left(digest, 1)), 16, 10)) * least(n_sets div {LOT_SETS}, {MAX_LOTS}) div 256")
+    chosen = placed.where(F.col("position") < longest).withColumns({"matches": _cheapest_k(rules), "lot": lot})
+    return chosen.drop("n_sets", "n_private")
+
+
+def _cheapest_k(rules: JaccardRules) -> Column:
+    """The k for which a set's prefix costs least, the highest on a tie.
 
-    own = Window.partitionBy("digest")
-    matches = F.col("position") + 1 - rules.spare()
-    postings_read = F.sum(F.col("col.n_sets") - 1).over(own.orderBy("position"))
-    possible = matches.between(1, F.col("size") - rules.spare())
-    cost = F.when(possible, postings_read * (1 + F.col("size") / SHINGLES_PER_POSTING / matches))
-    best = F.min_by(matches, "cost").over(own).alias("matches")
-    costed = entries.withColumn("cost", cost)
-    return costed.select("col.shingle", "position", "digest", "size", *SKETCH_COLUMNS, "rarity", best)
+    The prefix reads some postings of other sets. It takes k shared shingles to make a candidate, which is verified
+    unless the sketches rule it out; they do so less often the more shingles may differ. So the prefix grows while
+    the next shingles are rare, and stops short of a frequent one.
+    """
+    let_through = F.least((4 * rules.spare() / SKETCH_BITS) ** 2, F.lit(1.0))
+    per_candidate = let_through * F.col("size") / SHINGLES_PER_POSTING
+
+    def option(k: int) -> Column:
+        counting = F.least("weight", F.lit(k), rules.spare() + k - F.col("position"))
+        cost = F.when(counting > 0, (F.col("n_sets") - 1) * (1 + counting / k * per_candidate))
+        total = F.sum(cost).over(Window.partitionBy("digest"))
+        return F.when(F.col("size") - rules.spare() >= k, F.struct((-total).alias("gain"), F.lit(k).alias("k")))
+
+    return F.array_max(F.array(*map(option, range(1, rules.max_matches + 1))))["k"]
 
 
 def _candidates(postings: DataFrame, crowds: DataFrame, rules: JaccardRules) -> DataFrame:
-    """The pairs from different stars that share as many prefix shingles as the larger set demands.
+    """The pairs from different stars that share as many prefix shingles as the larger set demands."""
+    flipped = " + ".join(f"bit_count({name}_1 ^ {name}_2)" for name in SKETCH_COLUMNS)
+    inside = F.expr("least(weight_1, least(size_1 - position_1, size_2 - position_2) - overlap + matches_1)")
+    plausible = _meetings(postings, crowds, rules).where(
+        f"""star_1 <> star_2 AND (size_2 < size_1 OR digest_2 < digest_1)
+        AND {flipped} <= size_1 + size_2 - 2 * overlap"""
+    )
+    shared = plausible.where(inside > 0).groupBy(*PAIR, "matches_1").agg(F.sum(inside).alias("n_shared"))
+    return shared.where("n_shared >= matches_1").select(*PAIR)
+
+
+def _meetings(postings: DataFrame, crowds: DataFrame, rules: JaccardRules) -> DataFrame:
+    """Each posting of a prefix beside those of the same shingle that it has to look at, with the ``overlap`` needed.
 
     A shingle's postings are listed by size, and a set skips every list in which no set could overlap it
     enough. Long lists are salted. Where one large star holds a shingle, its sets are connected already.
@@ -224,23 +259,18 @@ def _candidates(postings: DataFrame, crowds: DataFrame, rules: JaccardRules) ->
     position, size = F.col("position"), F.col("size")
     indexed = sided.where(position < size - rules.overlap("size", "size") + rules.max_matches)
     indexed = indexed.withColumn("main", F.expr("explode(if(main, array(false), array(false, true)))"))
-    lists = CopyGroups(indexed.drop("matches", "main_star"), ["shingle", "main", "size"], {"first": F.min(position)})
+    indexed = indexed.drop("matches", "weight", "main_star")
+    lists = CopyGroups(indexed, ["shingle", "main", "size", "lot"], {"first": F.min(position)})
 
     matches = F.expr("if(count(main_star) OVER (PARTITION BY digest) > 0, 1, matches)")
     probes = sided.withColumn("matches", matches).where(position < rules.spare() + F.col("matches")).drop("main_star")
     probes = as_side(probes, 1).withColumnsRenamed({"shingle_1": "shingle_2", "main_1": "main_2"})
     lookups = probes.join(as_side(lists.groups, 2), ["shingle_2", "main_2"])
     lookups = lookups.withColumn("overlap", rules.overlap("size_1", "size_2")).where(
-        """size_2 BETWEEN overlap AND size_1
+        """size_2 >= overlap AND (size_2 < size_1 OR size_2 = size_1 AND lot_2 <= lot_1)
         AND position_1 < size_1 - overlap + matches_1 AND first_2 < size_2 - overlap + matches_1"""
     )
-
-    flipped = " + ".join(f"bit_count({name}_1 ^ {name}_2)" for name in SKETCH_COLUMNS)
-    plausible = lists.expand(lookups, 2).where(
-        f"""star_1 <> star_2 AND (size_2 < size_1 OR digest_2 < digest_1)
-        AND position_2 < size_2 - overlap + matches_1 AND {flipped} <= size_1 + size_2 - 2 * overlap"""
-    )
-    return plausible.groupBy(*PAIR, "matches_1").count().where("count >= matches_1").select(*PAIR)
+    return lists.expand(lookups, 2)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, rules: JaccardRules) -> DataFrame:

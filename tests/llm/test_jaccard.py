@@ -3,9 +3,10 @@ import random
 import pytest
 
 from nearkin.llm import jaccard
+from nearkin.llm.id_flags import with_flags
 from nearkin.llm.jaccard import JaccardRules, drop_near_duplicates, near_duplicate_groups, prefix_postings
 from nearkin.llm.shingles import with_sketched_shingles
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, final_plan, frame
 from tests.llm import brute
 from tests.llm.samples import by_id, corpus, documents, edited, numbered, prose
 
@@ -56,6 +57,20 @@ def test_a_crowd_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch)
     assert sum(verified) < 10 * len(texts)
 
 
+def test_templated_texts_meet_no_more_often_than_there_are_pairs(spark, monkeypatch):
+    chance, n_meetings, meetings = random.Random(4), [], jaccard._meetings
+
+    def watched(*arguments):
+        met = meetings(*arguments)
+        n_meetings.append(met.count())
+        return met
+
+    monkeypatch.setattr(jaccard, "_meetings", watched)
+    texts = [" ".join(f"w{n}" + ("" if n % 6 else chance.choice("abc")) for n in range(3, 123)) for _ in range(1000)]
+    check(spark, list(enumerate(texts)), JaccardRules(4, 85))
+    assert sum(n_meetings) <= 1000 * 999 // 2
+
+
 def test_a_prefix_grows_over_rare_shingles_but_not_into_frequent_ones(spark):
     rare = [words(0, 100), words(1, 101)]
     framed = [f"{words(1000, 1079)} own{n // 2} {words(2000 + 20 * n, 2020 + 20 * n)}" for n in range(40)]
@@ -85,5 +100,23 @@ def test_only_copies_are_dropped_whatever_their_ids(spark, configure):
     assert len(kept) == len(originals) + 1 and set(kept) - set(tied) == set(originals) != set(kept)
 
 
+def test_dropping_copies_moves_no_text(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(doc_id, words(doc_id % 3 * 100, doc_id % 3 * 100 + 50)) for doc_id in range(-70, 70)]
+    kept = drop_near_duplicates(frame(spark, rows, "doc_id long, text string"))
+    assert_rows(kept, rows[:3])
+    assert "Exchange hashpartitioning" not in final_plan(kept)
+
+
+@pytest.mark.parametrize("broadcast_blocks", [0, 100])
+def test_flags_reach_exactly_their_ids(spark, configure, broadcast_blocks):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ids = [None, -(2**63), -65, -64, -1, 0, 1, 63, 64, 2**40, 2**63 - 1]
+    flags = [(doc_id, place % 2 == 0, place % 3 == 0) for place, doc_id in enumerate(ids)]
+    table = frame(spark, [*flags, (0, None, False)], "doc_id long, even boolean, third boolean")
+    rows = frame(spark, [(doc_id,) for doc_id in [*ids, *ids, 2, 1000]], "doc_id long")
+    assert_rows(with_flags(rows, table, broadcast_blocks), [*flags, *flags, (2, False, False), (1000, False, False)])
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
