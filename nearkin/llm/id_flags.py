@@ -1,4 +1,4 @@
-"""Carrying yes-or-no decisions about ids back to documents without moving their texts."""
+"""Carrying yes-or-no decisions about ids back to many or wide rows without moving those."""
 
 from __future__ import annotations
 
@@ -11,17 +11,27 @@ from nearkin.plans.scratch import materialize
 BROADCAST_BLOCKS = 1_000_000
 
 
-def with_flags(rows: DataFrame, flags: DataFrame, broadcast_blocks: int = BROADCAST_BLOCKS) -> DataFrame:
-    """Add each boolean column of ``flags`` to the rows: true if it is for any row of the same ``doc_id``, null or not.
+def with_flags(rows: DataFrame, flags: DataFrame, key: str, broadcast_blocks: int = BROADCAST_BLOCKS) -> DataFrame:
+    """Add each boolean column of ``flags`` to the rows: true if it is for any row of the same integer key, null or not.
 
     The flags of 64 consecutive ids are packed into one row, which keeps them small enough to broadcast for far
     longer than a list of ids. Beyond ``broadcast_blocks`` such rows, both sides are shuffled by block.
     """
-    names = [name for name in flags.columns if name != "doc_id"]
-    block, bit = F.expr("bigint(doc_id) >> 6"), F.expr("shiftleft(1L, coalesce(int(bigint(doc_id) & 63), 0))")
+    names = [name for name in flags.columns if name != key]
+    block, bit = F.expr(f"bigint({key}) >> 6"), F.expr(f"shiftleft(1L, coalesce(int(bigint({key}) & 63), 0))")
     bitmaps = (F.bit_or(F.when(F.col(name), bit)).alias(name) for name in names)
     blocks = materialize(flags.where(" OR ".join(names)).groupBy(block.alias("_block")).agg(*bitmaps))
     if blocks.count() <= broadcast_blocks:
         blocks = F.broadcast(blocks)
     joined = rows.join(blocks, block.eqNullSafe(F.col("_block")), "left").drop("_block")
     return joined.withColumns({name: F.coalesce(F.col(name).bitwiseAND(bit) != 0, F.lit(False)) for name in names})
+
+
+def maybe_among(rows: DataFrame, others: DataFrame, hash_column: str) -> DataFrame:
+    """The rows whose hash one of the ``others`` has, and some more: a Bloom filter to thin rows before a shuffle.
+
+    Its size is bounded, so it lets ever more rows through once the others number tens of millions.
+    """
+    slot = F.pmod(hash_column, F.lit(64 * BROADCAST_BLOCKS)).alias("_slot")
+    flagged = with_flags(rows.select("*", slot), others.select(slot, F.lit(True).alias("_taken")), "_slot")
+    return flagged.where("_taken").drop("_slot", "_taken")

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearkin.llm.id_flags import with_flags
+from nearkin.llm.id_flags import maybe_among, with_flags
 from nearkin.llm.shingles import SKETCH_BITS, SKETCH_COLUMNS, with_shingles, with_sketched_shingles
 from nearkin.llm.workspace import workspace
 from nearkin.operators.graphs.components import connected_components
@@ -101,7 +101,7 @@ def drop_near_duplicates(documents: DataFrame, rules: JaccardRules = JaccardRule
         F.expr("NOT any(leads) AS gone"), F.expr("any(leads) AND any(repeated OR NOT leads) AS contested")
     )
     key = F.struct("doc_id", text_digest).alias("key")
-    flagged = with_flags(documents.select("doc_id", key, F.struct("*").alias("row")), ids)
+    flagged = with_flags(documents.select("doc_id", key, F.struct("*").alias("row")), ids, "doc_id")
     kept = flagged.where("NOT (gone OR contested)").select("row.*")
     if ids.where("contested").isEmpty():
         return kept
@@ -116,7 +116,7 @@ def _self_join(texts: DataFrame, rules: JaccardRules) -> tuple[DataFrame, DataFr
     rows = materialize(with_shingles(texts, rules.shingle_words, share).drop("text"))
     classes = materialize(rows.where("size > 0").groupBy("digest", "size").agg(F.min("doc_id").alias("first_id")))
     wanted = _linkable(rows, classes, rules).selectExpr("first_id AS doc_id", "true AS wanted")
-    chosen = with_flags(texts, wanted).where("wanted").drop("wanted")
+    chosen = with_flags(texts, wanted, "doc_id").where("wanted").drop("wanted")
     sets = with_sketched_shingles(chosen, rules.shingle_words).drop(*texts.columns).dropDuplicates(["digest"])
     return rows, classes, _links(materialize(sets), rules)
 
@@ -188,8 +188,8 @@ def prefix_postings(sets: DataFrame, rules: JaccardRules) -> DataFrame:
     held = sets.select(F.xxhash64("digest").alias("owner"), F.explode("shingles").alias("shingle"))
     counts = held.groupBy("shingle").agg(F.count("*").alias("n_sets"), F.bit_xor("owner").alias("owners"))
     twins = counts.where("n_sets > 1").groupBy("n_sets", "owners")
-    twins = twins.agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight")).drop("owners")
-    ranked = attach(held, twins, ["shingle"]).groupBy("owner")
+    twins = materialize(twins.agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight")).drop("owners"))
+    ranked = maybe_among(held, twins, "shingle").join(twins, "shingle").groupBy("owner")
     ranked = ranked.agg(
         F.sort_array(F.collect_list(F.struct("n_sets", "shingle", "weight"))).alias("shared"),
         F.sum("weight").alias("n_shared"),

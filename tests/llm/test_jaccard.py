@@ -115,7 +115,8 @@ def test_flags_reach_exactly_their_ids(spark, configure, broadcast_blocks):
     flags = [(doc_id, place % 2 == 0, place % 3 == 0) for place, doc_id in enumerate(ids)]
     table = frame(spark, [*flags, (0, None, False)], "doc_id long, even boolean, third boolean")
     rows = frame(spark, [(doc_id,) for doc_id in [*ids, *ids, 2, 1000]], "doc_id long")
-    assert_rows(with_flags(rows, table, broadcast_blocks), [*flags, *flags, (2, False, False), (1000, False, False)])
+    expected = [*flags, *flags, (2, False, False), (1000, False, False)]
+    assert_rows(with_flags(rows, table, "doc_id", broadcast_blocks), expected)
 
 
 def test_no_documents(spark):
