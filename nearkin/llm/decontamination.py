@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.llm.arrays import lists_by_row, merge_ranges, ranges
-from nearkin.llm.batches import LETTER_OR_DIGIT_BYTES, Columns, Texts, Words, annotate
+from nearkin.llm.batches import LETTER_OR_DIGIT_BYTES, Columns, Lexicon, Texts, Words, annotate, broadcast
+from nearkin.llm.word_automaton import WindowAutomaton, with_gaps
 from nearkin.plans.scratch import materialize
 
 WINDOW_WORDS = 10
-# Benchmark text per automaton. An automaton takes about 400 bytes of a worker's memory for each of them.
-AUTOMATON_BYTES = 2 << 20
-BLANKED = bytes(byte if LETTER_OR_DIGIT_BYTES[byte] else ord(" ") for byte in range(256))
+# Benchmark text per automaton. An automaton takes about five bytes of a worker's memory for each of them.
+AUTOMATON_BYTES = 32 << 20
+BATCH_BYTES = 2 << 20
 HITS = {"_words": "array<int>", "_starts": "array<int>", "_ends": "array<int>", "item_ids": "array<string>"}
 
 
@@ -29,7 +31,7 @@ def find_contamination(
     window_words: int = WINDOW_WORDS,
     automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
-    """Mark the words of each text that lie in a window of a benchmark item. Nothing is shuffled.
+    """Mark the words of each text that lie in a window of a benchmark item.
 
     Both sides are normalised: A to Z are lower-cased, and all ASCII but letters and digits separates
     words. Each of an item's ``fields``, such as its question and its answer, gives all its windows of
@@ -42,23 +44,18 @@ def find_contamination(
 
     A null text has no words. Every input row is returned, with its columns.
 
-    All windows go into one broadcast automaton and each text is scanned once. Only a benchmark of more
-    than ``automaton_bytes`` is dealt over several automata, one pass each, with the same result.
+    All windows go into one broadcast automaton, each text is scanned once, and nothing is shuffled or stored.
+    Only a benchmark of more than ``automaton_bytes`` is dealt by hash over several automata, with the same result.
+    Each further one takes a pass that stores nothing but its hits, which are joined back by the text's digest.
     """
-    schema = ", ".join(["n_words long", *(f"{name} {kind}" for name, kind in HITS.items())])
-    scanned = None
-    for items in _item_groups(benchmark, fields, automaton_bytes):
-        automaton = documents.sparkSession.sparkContext.broadcast(build_automaton(items, window_words))
-
-        def scan(column: pa.Array, automaton=automaton) -> Columns:
-            return _scan(column, automaton.value)
-
-        if scanned is None:
-            scanned = annotate(documents, scan, schema)
-        else:
-            earlier = materialize(scanned).withColumn("_earlier", F.struct(*HITS))
-            merged = {name: F.sort_array(F.array_union(name, f"_earlier.{name}")) for name in HITS}
-            scanned = annotate(earlier, scan, schema).withColumns(merged).drop("_earlier")
+    texts = F.explode(F.array(*(F.col(name).cast("string") for name in fields))).alias("text")
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), texts)
+    n_parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // automaton_bytes + 1
+    first, *further = (items.where(F.pmod(F.xxhash64("item_id", "text"), n_parts) == part) for part in range(n_parts))
+    scanned = _scanned(documents, _broadcast_scanner(first, window_words))
+    if further:
+        hits = [_stored_hits(documents, _broadcast_scanner(part, window_words)) for part in further]
+        scanned = _with_hits(scanned, reduce(DataFrame.union, hits))
     spans = F.expr(
         """zip_with(
             filter(_starts, (offset, i) -> NOT get(_words, i - 1) <=> _words[i] - 1),
@@ -70,64 +67,66 @@ def find_contamination(
     return marked.drop("_words", "_starts", "_ends")
 
 
-def _item_groups(benchmark: DataFrame, fields: Sequence[str], max_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
-    """The benchmark's ids and texts, in at least one group and at most ``max_bytes`` or one text to a group."""
-    texts = F.explode(F.array(*(F.col(name).cast("string").cast("binary") for name in fields)))
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), texts.alias("text"))
-    group, size = [], 0
-    for item_id, text in items.where("text IS NOT NULL").toLocalIterator():
-        if group and size + len(text) > max_bytes:
-            yield group
-            group, size = [], 0
-        group.append((item_id, bytes(text)))
-        size += len(text)
-    yield group
+class BenchmarkScanner:
+    """The automaton of a table of ``item_id`` and ``text``, with the words and items that its numbers stand for."""
+
+    def __init__(self, items: pa.Table, window_words: int = WINDOW_WORDS) -> None:
+        words = Words(Texts(items["text"].combine_chunks(), lower=True), LETTER_OR_DIGIT_BYTES)
+        (codes, vocabulary), bounds = words.encode(), words.bounds
+        del words
+        self._lexicon, self._automaton = Lexicon(vocabulary), WindowAutomaton(codes, bounds, window_words)
+        self._item_ids = items["item_id"].unique().sort()
+        self._owners = pc.index_in(items["item_id"], self._item_ids).to_numpy()
+
+    def scan(self, column: pa.Array) -> Columns:
+        """For a batch of texts their ``n_words``, the number and offsets of each hit word, and the items found."""
+        texts = Texts(column, lower=True)
+        words = Words(texts, LETTER_OR_DIGIT_BYTES)
+        codes, vocabulary = words.encode()
+        ids = with_gaps(self._lexicon.numbers(vocabulary)[codes], words.bounds)
+        firsts, lengths, patterns = self._automaton.matches(ids)
+        rows = np.searchsorted(words.bounds + np.arange(len(texts) + 1), firsts, "right") - 1
+
+        starts, stops = merge_ranges(firsts - rows, firsts - rows + lengths)
+        hits = ranges(starts, stops - starts)
+        hit_rows = texts.rows_at(words.starts[hits])
+        return {
+            "n_words": words.counts(),
+            "_words": lists_by_row(hits - words.bounds[hit_rows], hit_rows, len(texts)),
+            "_starts": lists_by_row(texts.offsets_at(words.starts[hits]), hit_rows, len(texts)),
+            "_ends": lists_by_row(texts.offsets_at(words.ends[hits]), hit_rows, len(texts)),
+            "item_ids": self._items_by_row(rows, patterns, len(texts)),
+        }
+
+    def _items_by_row(self, rows: np.ndarray, patterns: np.ndarray, n_rows: int) -> pa.Array:
+        """One text at a time, since every window of a stock instruction belongs to thousands of items."""
+        order = rows.argsort()
+        hit_rows, cuts = np.unique(rows[order], return_index=True)
+        items = [np.unique(self._owners[self._automaton.texts_with(own)]) for own in np.split(patterns[order], cuts)]
+        item_rows = hit_rows.repeat([len(own) for own in items[1:]])
+        return lists_by_row(self._item_ids.take(np.concatenate(items)), item_rows, n_rows)
+
+
+def _broadcast_scanner(items: DataFrame, window_words: int) -> Broadcast[BenchmarkScanner]:
+    return broadcast(items.sparkSession, BenchmarkScanner(items.toArrow(), window_words))
+
+
+def _scanned(documents: DataFrame, scanner: Broadcast[BenchmarkScanner]) -> DataFrame:
+    schema = ", ".join(["n_words long", *(f"{name} {kind}" for name, kind in HITS.items())])
+    return annotate(documents, lambda column: scanner.value.scan(column), schema, batch_bytes=BATCH_BYTES)
+
 
+def _stored_hits(documents: DataFrame, scanner: Broadcast[BenchmarkScanner]) -> DataFrame:
+    """The hits of one more automaton, which the executors can then forget."""
+    scanned = _scanned(documents.select("text"), scanner).where("size(_words) > 0")
+    hits = materialize(scanned.select(F.sha2("text", 256).alias("_digest"), *HITS).distinct())
+    scanner.unpersist()
+    return hits
 
-def build_automaton(items: Iterable[tuple[str, bytes]], window_words: int) -> ahocorasick.Automaton | None:
-    """An automaton from each window to its number of words and its items, or None without any window.
 
-    A window has a space on either side, so it matches whole words only. Bytes are read as Latin-1
-    characters, so offsets in the automaton's input count bytes.
-    """
-    owners = defaultdict(set)
-    for item_id, text in items:
-        words = text.lower().translate(BLANKED).split()
-        for first in range(max(len(words) - window_words + 1, 1) if words else 0):
-            owners[b" ".join([b"", *words[first : first + window_words], b""])].add(item_id)
-    if not owners:
-        return None
-    automaton = ahocorasick.Automaton()
-    for window, item_ids in owners.items():
-        automaton.add_word(window.decode("latin-1"), (window.count(b" ") - 1, frozenset(item_ids)))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(column: pa.Array, automaton: ahocorasick.Automaton | None) -> Columns:
-    texts = Texts(column, lower=True)
-    words = Words(texts, LETTER_OR_DIGIT_BYTES)
-    wanted = words.inside.copy()
-    wanted[words.ends] = True
-    normalised = " " + np.frombuffer(texts.data.translate(BLANKED), np.uint8)[wanted].tobytes().decode("latin-1")
-    matches = list(automaton.iter(normalised)) if automaton else []
-
-    closing_spaces = np.cumsum(words.ends - words.starts + 1)
-    lasts = np.searchsorted(closing_spaces, np.array([end for end, _ in matches], np.int64))
-    firsts = lasts - np.array([size for _, (size, _) in matches], np.int64) + 1
-    rows = texts.rows_at(words.starts[lasts])
-    whole = np.flatnonzero(firsts >= words.bounds[rows])
-    item_ids = [set() for _ in range(len(texts))]
-    for row, owners in {(rows[match], matches[match][1][1]) for match in whole}:
-        item_ids[row] |= owners
-
-    starts, ends = merge_ranges(firsts[whole], lasts[whole] + 1)
-    hits = ranges(starts, ends - starts)
-    hit_rows = texts.rows_at(words.starts[hits])
-    return {
-        "n_words": words.counts(),
-        "_words": lists_by_row(hits - words.bounds[hit_rows], hit_rows, len(texts)),
-        "_starts": lists_by_row(texts.offsets_at(words.starts[hits]), hit_rows, len(texts)),
-        "_ends": lists_by_row(texts.offsets_at(words.ends[hits]), hit_rows, len(texts)),
-        "item_ids": pa.array([sorted(found) for found in item_ids], pa.list_(pa.string())),
-    }
+def _with_hits(scanned: DataFrame, hits: DataFrame) -> DataFrame:
+    gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in HITS))
+    further = materialize(hits.groupBy("_digest").agg(gathered.alias("_further")))
+    joined = scanned.drop("_digest", "_further").join(further, F.sha2("text", 256) == F.col("_digest"), "left")
+    merged = {name: F.coalesce(F.sort_array(F.array_union(name, f"_further.{name}")), name) for name in HITS}
+    return joined.withColumns(merged).drop("_digest", "_further")

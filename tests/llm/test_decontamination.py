@@ -1,9 +1,15 @@
 import random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from nearkin.llm import decontamination
+from nearkin.llm.arrays import bounds_of
 from nearkin.llm.decontamination import find_contamination
-from tests.helpers import frame
+from nearkin.llm.word_automaton import GAP, WindowAutomaton
+from tests.helpers import final_plan, frame
 from tests.llm import brute
 from tests.llm.samples import by_id, corpus, documents, numbered, prose
 
@@ -29,6 +35,38 @@ def test_hits_equal_brute_force(spark, automaton_bytes):
     assert 30 < sum(n_hit > 0 for _, n_hit, _, _ in expected.values()) < len(rows) / 2
 
 
+@settings(deadline=None, max_examples=300, database=None)
+@given(st.lists(st.lists(st.integers(0, 2), max_size=12), max_size=6), st.integers(1, 7), st.randoms())
+def test_the_automaton_finds_every_window_and_its_texts(texts, window, chance):
+    known = [word for text in texts for word in text]
+    automaton = WindowAutomaton(np.array(known, int), bounds_of(np.array(list(map(len, texts)), int)), window)
+    scanned = random.Random(chance.random()).choices([*known * 5, GAP], k=300)
+    expected = {
+        (start, size, number)
+        for number, text in enumerate(texts)
+        if (size := min(window, len(text)))
+        for start, run in enumerate(brute.ngrams(scanned, size))
+        if run in brute.ngrams(text, size)
+    }
+    matches = zip(*automaton.matches(np.array(scanned)), strict=True)
+    assert {(*span, number) for *span, pattern in matches for number in automaton.texts_with(pattern)} == expected
+
+
+def test_a_benchmark_of_twenty_megabytes_takes_one_scan_and_stores_nothing(spark, monkeypatch):
+    monkeypatch.delattr(decontamination, "materialize")
+    chance, vocabulary = np.random.default_rng(6), np.array([f"word{number}" for number in range(50_000)], object)
+    items = [(number, " ".join(vocabulary[chance.zipf(1.2, 140) % 50_000])) for number in range(21_000)]
+    assert sum(len(text) for _, text in items) > 20 << 20
+    quoted = items[::700]
+    texts = [f"{text[:200]}! {text[-90:]}" for _, text in quoted] + ["word1 word2 word3"]
+    found = find_contamination(numbered(spark, texts), frame(spark, items, ITEMS))
+    assert final_plan(found).count("ArrowEvalPython") == 1
+
+    runs = {run for text in texts for run in brute.ngrams(brute.PLAIN_WORD.findall(text), 10)}
+    windows = brute.benchmark_windows(item for item in items if not runs.isdisjoint(brute.ngrams(item[1].split(), 10)))
+    assert by_id(found, *FINDINGS) == {number: brute.contamination(text, windows) for number, text in enumerate(texts)}
+
+
 def test_windows_match_whole_words_within_one_text(spark):
     texts = frame(spark, list(enumerate(["the red", "fox", "bred fox", "red foxes", "é RED…", "é RED—— fox"])), ITEMS)
     texts = texts.toDF("doc_id", "text").union(numbered(spark, ["字 Red, fox."]).selectExpr("6", "text")).coalesce(1)
