@@ -165,6 +165,8 @@ def annotate(
 
 def broadcast(spark: SparkSession, value: Loaded) -> Broadcast[Loaded]:
     """Broadcast a value with this package's classes, which a plain broadcast would expect executors to have."""
+    # What Arrow has kept from gathering the value is better spent on serializing it.
+    pa.default_memory_pool().release_unused()
     return spark.sparkContext.broadcast(_WithClasses(value))
 
 

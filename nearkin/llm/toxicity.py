@@ -125,7 +125,7 @@ def fit_toxicity(
         forms = broadcast(spark, lexicon)
         examples = materialize(_with_copy_groups(with_counts(sample, forms), len(lexicon) + 1))
         weights, idf = label_weights(examples, len(lexicon), settings.min_lift), inverse_frequencies(texts, forms)
-        forms.unpersist()
+        forms.destroy()
 
         entries = materialize(_entries(examples, weights * idf))
         listed = entries.select("number", "doc_id", "group", "masses").toArrow().sort_by("number")
@@ -223,9 +223,9 @@ def _blocks(entries: DataFrame) -> list[Postings]:
         return pa.Table.from_pylist([{"block": key[0].as_py(), "n_vectors": len(rows), **lists}])
 
     numbered = entries.selectExpr(f"number div {BLOCK_SIZE} AS block", "number", "terms", "values")
-    _, sizes, *lists = numbered.groupBy("block").applyInArrow(invert, BLOCKS).toArrow().sort_by("block").columns
-    blocks = zip(sizes.to_pylist(), *lists, strict=True)
-    return [Postings(size, *(entry.values.to_numpy() for entry in own)) for size, *own in blocks]
+    numbers, sizes, *lists = numbered.groupBy("block").applyInArrow(invert, BLOCKS).toArrow().columns
+    order = numbers.to_numpy().argsort()
+    return [Postings(sizes[row].as_py(), *(column[row].values.to_numpy() for column in lists)) for row in order]
 
 
 def _extended(rows: DataFrame, columns: str) -> StructType:
@@ -264,7 +264,7 @@ def _calibrated(model: ToxicityModel, entries: DataFrame, masses: np.ndarray) ->
     """The model with the curve that best predicts each example's label from the others' votes (Platt, 1999)."""
     shared, blocks = broadcast(entries.sparkSession, model), entries.groupBy(F.expr(f"number div {BLOCK_SIZE}"))
     votes = blocks.applyInArrow(lambda own: _votes_of_others(shared.value, own), VOTES).toArrow().sort_by("number")
-    shared.unpersist()
+    shared.destroy()
     rows = np.arange(2 * len(votes))
     features = (rows, np.zeros_like(rows), np.concatenate([votes["clean"], votes["toxic"]]))
     (slope,), bias = fit_logistic(features, np.repeat([0.0, 1.0], len(votes)), 1, 0.01, masses.T.ravel())
