@@ -49,7 +49,7 @@ def find_contamination(
     Each further one takes a pass that stores nothing but its hits, which are joined back by the text's digest.
     """
     texts = F.explode(F.array(*(F.col(name).cast("string") for name in fields))).alias("text")
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), texts)
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), texts).distinct()
     n_parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // automaton_bytes + 1
     first, *further = (items.where(F.pmod(F.xxhash64("item_id", "text"), n_parts) == part) for part in range(n_parts))
     scanned = _scanned(documents, _broadcast_scanner(first, window_words))

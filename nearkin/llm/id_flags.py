@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from nearkin.plans.scratch import materialize
 
@@ -12,13 +13,15 @@ BROADCAST_BLOCKS = 1_000_000
 
 
 def with_flags(rows: DataFrame, flags: DataFrame, key: str, broadcast_blocks: int = BROADCAST_BLOCKS) -> DataFrame:
-    """Add each boolean column of ``flags`` to the rows: true if it is for any row of the same integer key, null or not.
+    """Add each boolean column of ``flags`` to the rows: true if it is for any row of the same ``key``, null or not.
 
     The flags of 64 consecutive ids are packed into one row, which keeps them small enough to broadcast for far
-    longer than a list of ids. Beyond ``broadcast_blocks`` such rows, both sides are shuffled by block.
+    longer than a list of ids. Beyond ``broadcast_blocks`` such rows, both sides are shuffled by block. A key that
+    is no integer stands for itself by its 64-bit hash.
     """
     names = [name for name in flags.columns if name != key]
-    block, bit = F.expr(f"bigint({key}) >> 6"), F.expr(f"shiftleft(1L, coalesce(int(bigint({key}) & 63), 0))")
+    number = f"bigint({key})" if isinstance(rows.select(key).schema[0].dataType, IntegralType) else f"xxhash64({key})"
+    block, bit = F.expr(f"{number} >> 6"), F.expr(f"shiftleft(1L, coalesce(int({number} & 63), 0))")
     bitmaps = (F.bit_or(F.when(F.col(name), bit)).alias(name) for name in names)
     blocks = materialize(flags.where(" OR ".join(names)).groupBy(block.alias("_block")).agg(*bitmaps))
     if blocks.count() <= broadcast_blocks:

@@ -119,5 +119,11 @@ def test_flags_reach_exactly_their_ids(spark, configure, broadcast_blocks):
     assert_rows(with_flags(rows, table, "doc_id", broadcast_blocks), expected)
 
 
+def test_flags_of_ids_that_are_no_numbers(spark):
+    flags = [("a", True), ("b", False), ("07", True), ("7", False), (None, True)]
+    table = frame(spark, flags, "doc_id string, marked boolean")
+    assert_rows(with_flags(table.select("doc_id"), table, "doc_id"), flags)
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
