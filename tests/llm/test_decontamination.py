@@ -64,7 +64,8 @@ def test_a_benchmark_of_twenty_megabytes_takes_one_scan_and_stores_nothing(spark
 
     runs = {run for text in texts for run in brute.ngrams(brute.PLAIN_WORD.findall(text), 10)}
     windows = brute.benchmark_windows(item for item in items if not runs.isdisjoint(brute.ngrams(item[1].split(), 10)))
-    assert by_id(found, *FINDINGS) == {number: brute.contamination(text, windows) for number, text in enumerate(texts)}
+    expected = {number: brute.contamination(text, windows) for number, text in enumerate(texts)}
+    assert by_id(found, *FINDINGS) == expected
 
 
 def test_windows_match_whole_words_within_one_text(spark):

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from statistics import fmean
 
 import pytest
 
@@ -43,7 +44,7 @@ def test_weights_equal_a_plain_computation(labelled, model):
 
     def weight(form):
         uses = [sum(own[form] for own in texts) for texts in classes]
-        clean, toxic = (sum(own[form] / (own["all"] + PADDING_WORDS) for own in texts) / len(texts) for texts in classes)
+        clean, toxic = (fmean(own[form] / (own["all"] + PADDING_WORDS) for own in texts) for texts in classes)
         rate = sum(uses) / sum(n_words)
         evidence = sum(2 * n * math.log(n / (rate * size)) for n, size in zip(uses, n_words, strict=True) if n)
         reached = (min(toxic / clean / 16, 1) if clean else 1) * min(evidence / MIN_EVIDENCE, 1)
@@ -56,7 +57,8 @@ def test_weights_equal_a_plain_computation(labelled, model):
 def test_scores_are_the_calibrated_votes_of_the_evidence(spark, labelled, model):
     scored = score_toxicity(documents(spark, [(-1, None), *(row[:2] for row in labelled[550:700])]), model)
     for score, evidence in by_id(scored, "score", "evidence").values():
-        votes = [((1 + NEAR - entry.cosine) ** -2, labelled[entry.doc_id][2]) for entry in evidence] + [(1, model.prior)]
+        votes = [((1 + NEAR - entry.cosine) ** -2, labelled[entry.doc_id][2]) for entry in evidence]
+        votes.append((1, model.prior))
         vote = sum(weight * label for weight, label in votes) / sum(weight for weight, _ in votes)
         assert score == pytest.approx(1 / (1 + math.exp(-model.slope * vote - model.bias)))
 
