@@ -125,7 +125,7 @@ def fit_toxicity(
         forms = broadcast(spark, lexicon)
         examples = materialize(_with_copy_groups(with_counts(sample, forms), len(lexicon) + 1))
         weights, idf = label_weights(examples, len(lexicon), settings.min_lift), inverse_frequencies(texts, forms)
-        forms.destroy()
+        forms.unpersist()
 
         entries = materialize(_entries(examples, weights * idf))
         listed = entries.select("number", "doc_id", "group", "masses").toArrow().sort_by("number")
@@ -264,7 +264,7 @@ def _calibrated(model: ToxicityModel, entries: DataFrame, masses: np.ndarray) ->
     """The model with the curve that best predicts each example's label from the others' votes (Platt, 1999)."""
     shared, blocks = broadcast(entries.sparkSession, model), entries.groupBy(F.expr(f"number div {BLOCK_SIZE}"))
     votes = blocks.applyInArrow(lambda own: _votes_of_others(shared.value, own), VOTES).toArrow().sort_by("number")
-    shared.destroy()
+    shared.unpersist()
     rows = np.arange(2 * len(votes))
     features = (rows, np.zeros_like(rows), np.concatenate([votes["clean"], votes["toxic"]]))
     (slope,), bias = fit_logistic(features, np.repeat([0.0, 1.0], len(votes)), 1, 0.01, masses.T.ravel())
