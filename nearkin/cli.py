@@ -13,6 +13,7 @@ from nearkin.filesystem import folder_name, reachable
 from nearkin.functions.days import as_day
 from nearkin.jobs import account_updates, article_updates, articles, loading, moderation, names, purge, repost_tables
 from nearkin.jobs.nightly_names import run_nightly_names
+from nearkin.jobs.nightly_purge import is_nightly, purge_nightly_tables
 from nearkin.jobs.nightly_reposts import run_nightly_reposts
 from nearkin.models.review_queue import publish_review_queue
 from nearkin.queries import inputs, models
@@ -118,11 +119,12 @@ def nightly_reposts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def purge_closed(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Delete closed accounts from the stored history, building it if need be. Fails while deleted rows remain."""
+    """Delete closed accounts from the nightly tables, or from a history built if need be. Fails while rows remain."""
     store = Store(spark, args.output, rules=args.rules)
     if not store.latest.version:
         purge.store_history(store, read_table(spark, args.input, "fingerprints"), args.rules)
-    purge.purge_closed_accounts(store, read_table(spark, args.input, "nickname_changes"))
+    delete = purge_nightly_tables if is_nightly(store) else purge.purge_closed_accounts
+    delete(store, read_table(spark, args.input, "nickname_changes"))
     if remaining := purge.files_to_erase(store):
         print(*remaining, sep="\n")
         raise SystemExit("The purge is unfinished: remove these folders of earlier runs, then run it again.")

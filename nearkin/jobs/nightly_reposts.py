@@ -33,6 +33,11 @@ RUN_LOG = Table(
     " n_deleted bigint",
     "run_day",
 )
+# What the purges after a run took out of each table.
+PURGE_LOG = Table(
+    "purge_log", "run_day date, table_name string, n_updated bigint, n_deleted bigint, total_removed bigint", "run_day"
+)
+LOGGED = [*TABLES, WINDOW_INDEX.name]
 
 
 def run_nightly_reposts(
@@ -44,16 +49,20 @@ def run_nightly_reposts(
     inserted, updated and deleted. A day that is finished or overtaken changes nothing. Other rules than
     those of the stored tables are refused.
     """
-    day, store = as_day(run_day), Store(deliveries.sparkSession, output_dir, rules=rules)
+    return apply_night(Store(deliveries.sparkSession, output_dir, rules=rules), deliveries, as_day(run_day), rules)
+
+
+def apply_night(store: Store, deliveries: DataFrame, day: date, rules: ArticleRules = ARTICLE_RULES) -> DataFrame:
+    """The same as :func:`run_nightly_reposts`, for a caller that has opened the store with these rules."""
     if not store.has_applied(day.toordinal()):
-        last_day = date.fromordinal(store.latest.position or 1)
+        last_day = last_run_day(store)
         batch = deliveries.where(F.col("loaded_at") < day_start(shift_day(day, 1)))
         if store.latest.position:
             batch = batch.where(F.col("loaded_at") >= day_start(shift_day(last_day, 1)))
         with scratch_scope(store.spark), store.commit(day.toordinal()) as changes:
             arrivals = Arrivals(store, valid_deliveries(batch), rules)
             movements = [
-                store.read(RUN_LOG, [str(last_day)]).select("table_name", "n_rows", "total"),
+                table_sizes(store),
                 *_merge_matches(store, changes, arrivals),
                 *_roll_index(store, changes, arrivals.new, last_day, day, rules),
             ]
@@ -62,19 +71,36 @@ def run_nightly_reposts(
     return store.read(RUN_LOG, [str(day)])
 
 
+def last_run_day(store: Store) -> date:
+    """The day of the last finished run, or the earliest date if there was none."""
+    return date.fromordinal(store.latest.position or 1)
+
+
+def table_sizes(store: Store) -> DataFrame:
+    """Rows that sum to each table's present ``n_rows`` and ``total``, from the logs alone."""
+    day = [str(last_run_day(store))]
+    purged = store.read(PURGE_LOG, day).selectExpr("table_name", "-n_deleted AS n_rows", "-total_removed AS total")
+    return store.read(RUN_LOG, day).select("table_name", "n_rows", "total").unionByName(purged)
+
+
+def rollup_amounts(pairs: DataFrame, repeats: DataFrame) -> dict[Table, DataFrame]:
+    """What some pairs and repeated articles amount to in each of the six rollups."""
+    by_day = {
+        "repeat_counts": repeats.groupBy("dt", "account_id").agg(F.count("*").alias("n_repeats")),
+        "sameday_account_pairs": account_pair_counts(pairs.where("dt_1 = dt_2")),
+        "account_pairs": account_pair_counts(pairs),
+    }
+    amounts = {TABLES[f"{name}_daily"]: daily for name, daily in by_day.items()}
+    return amounts | {TABLES[f"{name}_monthly"]: by_month(daily, daily.columns[-1]) for name, daily in by_day.items()}
+
+
 def _merge_matches(store: Store, changes: Changes, arrivals: Arrivals) -> list[DataFrame]:
     """Add the new articles, pairs and repeats to their tables and to the six rollups."""
     pairs, repeats = run_together(store.spark, [lambda: materialize(arrivals.new_pairs()), arrivals.new_repeats])
     changes.append(ARTICLES, arrivals.new)
     changes.append(TABLES["pairs"], pairs)
     changes.append(REPEATS, repeats)
-    daily_gains = {
-        "repeat_counts": repeats.groupBy("dt", "account_id").agg(F.count("*").alias("n_repeats")),
-        "sameday_account_pairs": account_pair_counts(pairs.where("dt_1 = dt_2")),
-        "account_pairs": account_pair_counts(pairs),
-    }
-    gains = {TABLES[f"{name}_daily"]: daily for name, daily in daily_gains.items()}
-    gains |= {TABLES[f"{name}_monthly"]: by_month(daily, daily.columns[-1]) for name, daily in daily_gains.items()}
+    gains = rollup_amounts(pairs, repeats)
     raised = run_together(store.spark, [partial(_raised_rows, store, *gain) for gain in gains.items()])
 
     movements = [_moved(ARTICLES, arrivals.new), _moved(TABLES["pairs"], pairs)]
@@ -120,4 +146,4 @@ def _moved(
 
 def _summed(movements: list[DataFrame]) -> DataFrame:
     sums = union_all(movements).groupBy("table_name").agg(*(F.sum(name).alias(name) for name in RUN_LOG.columns[2:]))
-    return zero_filled(sums, table_name=[*TABLES, WINDOW_INDEX.name])
+    return zero_filled(sums, table_name=LOGGED)

@@ -39,10 +39,14 @@ def repeat_counts(activity: DataFrame) -> DataFrame:
     return activity.where("n_repeats > 0").select("dt", "account_id", "n_repeats")
 
 
+def repeated_articles(pairs: DataFrame) -> DataFrame:
+    """The distinct articles that these pairs make repeats."""
+    return both_ways(pairs).where("dt_1 >= dt_2").select(*plain_side(ARTICLE, 1)).distinct()
+
+
 def repeats_in_pairs(pairs: DataFrame) -> DataFrame:
     """The same counts as :func:`repeat_counts`, for a caller that already holds the pairs."""
-    repeats = both_ways(pairs).where("dt_1 >= dt_2").select(*plain_side(ARTICLE, 1)).distinct()
-    return repeats.groupBy("dt", "account_id").agg(F.count("*").alias("n_repeats"))
+    return repeated_articles(pairs).groupBy("dt", "account_id").agg(F.count("*").alias("n_repeats"))
 
 
 def account_pair_counts(pairs: DataFrame) -> DataFrame:

@@ -180,3 +180,39 @@ CLOSED_ACCOUNTS_PURGE = f"""
            count(*) FILTER (kind = 'pairs' AND NOT stays) AS n_pairs_removed,
            count(*) FILTER (kind = 'repeats' AND NOT stays) AS n_repeats_removed
     FROM items GROUP BY account_id"""
+
+PURGE_DAY = f"DATE '{NIGHTS[1]}'"
+
+# ``units`` has a row for each article, band, pair or repeat that adds 1 to a key of a table, and whether it stays.
+REPOST_TABLES_PURGE = f"""
+    WITH {ARTICLES}, {MATCHES}, {DATED_MATCHES}, {CHANGES},
+    gone AS (SELECT account_id FROM last_changes WHERE closed),
+    sent AS (
+        SELECT dt, account_id NOT IN (FROM gone) AS stays
+        FROM articles WHERE {utc_day("first_loaded_at")} <= {PURGE_DAY}),
+    paired AS (
+        SELECT *, account_id_1 NOT IN (FROM gone) AND account_id_2 NOT IN (FROM gone) AS stays
+        FROM dated_matches WHERE known_on <= {PURGE_DAY}),
+    figures(name, dt, accounts, stays) AS (
+        SELECT 'repeat_counts', dt, [account_id], bool_or(stays)
+        FROM (SELECT account_id_1 AS account_id, simhash_1 AS simhash, dt_1 AS dt, stays FROM paired
+              UNION ALL SELECT account_id_2, simhash_2, dt_2, stays FROM paired WHERE dt_1 = dt_2)
+        GROUP BY account_id, simhash, dt
+        UNION ALL
+        SELECT unnest(if(dt_1 = dt_2, ['account_pairs', 'sameday_account_pairs'], ['account_pairs'])), dt_1,
+               list_sort([account_id_1, account_id_2]), stays
+        FROM paired WHERE account_id_1 <> account_id_2),
+    units(table_name, key, stays) AS (
+        SELECT 'articles', (row_number() OVER ())::VARCHAR, stays FROM sent
+        UNION ALL SELECT 'band_index', (row_number() OVER ())::VARCHAR, stays
+                  FROM (SELECT stays, unnest(range(4)) FROM sent WHERE dt BETWEEN {PURGE_DAY} - 6 AND {PURGE_DAY})
+        UNION ALL SELECT 'pairs', (row_number() OVER ())::VARCHAR, stays FROM paired
+        UNION ALL SELECT name || '_daily', dt || to_json(accounts), stays FROM figures
+        UNION ALL SELECT name || '_monthly', strftime(dt, '%Y-%m') || to_json(accounts), stays FROM figures),
+    amounts(table_name, before, after) AS (
+        SELECT table_name, count(*), count_if(stays) FROM units GROUP BY table_name, key
+        UNION ALL SELECT unnest({["band_index", *TABLES]}), 0, 0)
+    SELECT table_name, count(*) FILTER (after > 0) AS n_rows, sum(after)::BIGINT AS total,
+           count(*) FILTER (after > 0 AND after < before) AS n_updated,
+           count(*) FILTER (before > 0 AND after = 0) AS n_deleted, sum(before - after)::BIGINT AS total_removed
+    FROM amounts GROUP BY ALL"""

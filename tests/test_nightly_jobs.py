@@ -9,13 +9,14 @@ import pytest
 from nearkin import cli, filesystem
 from nearkin.jobs import purge
 from nearkin.jobs.account_updates import open_accounts
-from nearkin.jobs.article_updates import BAND_INDEX, PAIRS
+from nearkin.jobs.article_updates import BAND_INDEX, PAIRS, REPEATS
 from nearkin.jobs.nightly_names import CLUSTER_CHANGES, CLUSTERS
-from nearkin.jobs.nightly_reposts import QUARANTINE, RUN_LOG, WINDOW_INDEX
+from nearkin.jobs.nightly_purge import purge_nightly_tables
+from nearkin.jobs.nightly_reposts import QUARANTINE, RUN_LOG, WINDOW_INDEX, apply_night
 from nearkin.jobs.repost_tables import TABLES
 from nearkin.queries.updates import closed_accounts_purge
 from nearkin.sources.store import Store
-from tests.helpers import assert_rows, bag
+from tests.helpers import assert_rows, bag, frame
 from tests.samples import awkward_tables, instant, write_tables
 
 DAY = date(2024, 3, 1)
@@ -108,6 +109,51 @@ def test_a_purge_keeps_other_days_and_is_unfinished_while_files_of_earlier_runs_
     assert accounts_on_disk(tmp_path / "output") == {"copier", "x", "y"}
 
 
+def test_purged_nightly_tables_go_on_as_if_the_closed_accounts_had_never_sent(spark, tmp_path):
+    rows, gone = awkward_tables()["fingerprints"], {f"u{number:03}" for number in range(2, 140, 3)}
+    feed = frame(spark, [(n, account, None, True, instant(DAY)) for n, account in enumerate(gone)], "nickname_changes")
+    others = frame(spark, [row for row in rows if row[0] not in gone], "fingerprints")
+    purged, fresh = (Store(spark, f"{tmp_path}/{name}") for name in ("purged", "fresh"))
+    for day in (DAY - timedelta(2), DAY):
+        apply_night(purged, frame(spark, rows, "fingerprints"), day)
+    assert purge_nightly_tables(purged, feed).where("n_deleted > 0").count() == 9
+    assert not gone & accounts_on_disk(tmp_path / "purged") and not purge.files_to_erase(purged)
+
+    logs = (apply_night(store, others, DAY + timedelta(2)) for store in (purged, fresh))
+    found, expected = (bag(log.select("table_name", "n_rows", "total")) for log in logs)
+    assert found == expected
+    for table in [*TABLES.values(), WINDOW_INDEX, REPEATS, QUARANTINE]:
+        assert bag(purged.read(table).drop("run_day")) == bag(fresh.read(table).drop("run_day")), table.name
+
+
+def test_the_nightly_purge_is_atomic_keeps_other_periods_and_lists_older_files(spark, run, tmp_path, monkeypatch):
+    sent = [("gone", "7", "20240301"), ("copier", "7", "20240302"), ("gone", "oops", "20240302")]
+    sent += [("x", "9999999", "20240228"), ("y", "9999999", "20240228")]
+    feed = [(1, "gone", None, True, instant(DAY))]
+    write_tables(tmp_path, {"fingerprints": [(*row, instant(DAY)) for row in sent], "nickname_changes": feed})
+    before = run("nightly-reposts", "--run-day", DAY + timedelta(1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "create_text", stop)
+        run("purge-closed")
+    assert Store(spark, before.root).latest == before.latest
+
+    with pytest.raises(SystemExit, match="unfinished"):
+        run("purge-closed")
+    after, february = Store(spark, before.root), ["2024-02-28", "2024-02"]
+    assert_rows(after.read(TABLES["repeat_counts_monthly"]), [("2024-02", "x", 1), ("2024-02", "y", 1)])
+    for table in [*TABLES.values(), WINDOW_INDEX, REPEATS]:
+        assert after.folders(table, february) == before.folders(table, february) != []
+    for folder in purge.files_to_erase(after):
+        shutil.rmtree(folder)
+    assert run("purge-closed").latest == after.latest
+    assert accounts_on_disk(tmp_path / "output") == {"copier", "x", "y"}
+
+
+def test_the_nightly_purge_refuses_another_store(spark, tmp_path):
+    with pytest.raises(ValueError, match="nightly article job"):
+        purge_nightly_tables(Store(spark, str(tmp_path)), frame(spark, [], "nickname_changes"))
+
+
 def test_merges_and_the_index_roll_run_as_commands(run, tmp_path):
     rows = [("a", "7", "20240301", instant(DAY)), ("b", "7", "20240229", instant(DAY))]
     feed = [(1, "a", "new", False, instant(DAY))]
