@@ -17,7 +17,7 @@ from itertools import chain
 import numpy as np
 from pyarrow.fs import FileSystem
 
-from nearkin.llm.arrays import bounds_of
+from nearkin.llm.arrays import bounds_of, ranges
 
 BLOCK_RECORDS = 1 << 18
 ALPHABET = np.arange(256, dtype=np.uint8)
@@ -39,10 +39,8 @@ class CollectionIndex:
 
     def suffix_rows(self, counts: np.ndarray) -> np.ndarray:
         """The rows of the ``counts`` longest suffixes of each string, string after string."""
-        preceded = np.delete(np.arange(len(self.bwt)), self.string_rows)
-        one_shorter = preceded[np.argsort(self.bwt[preceded], kind="stable")]
-        bounds = bounds_of(counts)
-        found = np.empty(bounds[-1], np.int64)
+        one_shorter, bounds = self._one_shorter(), bounds_of(counts)
+        found = np.empty(bounds[-1], one_shorter.dtype)
         strings = np.flatnonzero(counts)
         found[bounds[strings]] = self.string_rows[strings]
         for offset in range(1, counts.max(initial=0)):
@@ -51,6 +49,25 @@ class CollectionIndex:
             found[places] = one_shorter[found[places - 1] - len(counts)]
         return found
 
+    def prefix_classes(self, counts: np.ndarray, length: int) -> np.ndarray:
+        """A number for each suffix of :meth:`suffix_rows`, equal for those whose first ``length`` symbols are."""
+        rows = self.suffix_rows(counts)
+        return np.cumsum(self.lcp < length, dtype=rows.dtype)[rows]
+
+    def _one_shorter(self) -> np.ndarray:
+        """For each suffix but the empty ones, the row of its rest: a counting sort of the rows, a block at a time."""
+        preceded = np.ones(len(self.bwt), bool)
+        preceded[self.string_rows] = False
+        blocks = [slice(start, start + BLOCK_RECORDS) for start in range(0, len(self.bwt), BLOCK_RECORDS)]
+        sizes = [np.bincount(self.bwt[block][preceded[block]], minlength=len(ALPHABET)) for block in blocks]
+        free = bounds_of(sum(sizes, np.zeros(len(ALPHABET), np.int64)))
+        found = np.empty(free[-1], np.min_scalar_type(len(self.bwt)))
+        for block, counts in zip(blocks, sizes, strict=True):
+            rows = np.flatnonzero(preceded[block]) + block.start
+            found[ranges(free[:-1], counts)] = rows[np.argsort(self.bwt[rows], kind="stable")]
+            free[:-1] += counts
+        return found
+
 
 class _RecordFile:
     """A file of records that is only ever read in order and replaced as a whole."""

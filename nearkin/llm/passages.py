@@ -20,6 +20,7 @@ from nearkin import filesystem
 from nearkin.llm.arrays import (
     GOLDEN,
     MIXERS,
+    binary_array,
     bounds_of,
     lists_by_row,
     ragged_bytes,
@@ -37,9 +38,11 @@ from nearkin.plans.scratch import materialize, scratch_folder
 from nearkin.plans.skew import attach
 
 PASSAGE_BYTES = 100
-COLLECTION_PIECES = 20_000
-# A bucket is crowded if fewer than this many of its size fit in a collection. Its pieces are then cut up.
-BUCKETS_PER_COLLECTION = 5
+BATCH_PIECES = 20_000
+# A bucket is crowded if fewer than this many of its size fit in a batch. Its pieces are then cut up.
+BUCKETS_PER_BATCH = 5
+# A collection writes one file per round however small it is, so it should be as large as memory allows.
+COLLECTION_BYTES = 8 << 20
 SPLIT_WAYS = 8
 KEY = ["_rank", "_variant"]
 PLACE = [*KEY, "start"]
@@ -49,7 +52,10 @@ ECHO = -1
 
 
 def remove_repeated_passages(
-    documents: DataFrame, length: int = PASSAGE_BYTES, collection_pieces: int = COLLECTION_PIECES
+    documents: DataFrame,
+    length: int = PASSAGE_BYTES,
+    batch_pieces: int = BATCH_PIECES,
+    collection_bytes: int = COLLECTION_BYTES,
 ) -> DataFrame:
     """Cut from each text every byte in a string of ``length`` bytes that also starts earlier.
 
@@ -64,8 +70,9 @@ def remove_repeated_passages(
 
     Later copies of a whole text go at once, and so does the rest of a run of a few bytes over and over.
     Pieces whose anchor occurs once are never moved, and equal pieces are reduced to the earliest before
-    they are shuffled. A task sorts about ``collection_pieces`` at a time, whatever the data, since crowded
-    buckets are split. The result does not depend on that number.
+    they are shuffled. A task screens about ``batch_pieces`` at a time, whatever the data, since crowded
+    buckets are split. What stays in doubt is gathered over batches and sorted about ``collection_bytes``
+    at a time. The result depends on neither number.
     """
     if length < 8:
         raise ValueError("passages must be at least 8 bytes long")
@@ -77,8 +84,8 @@ def remove_repeated_passages(
         copies = _later_copies(texts, length)
         suspects = _pieces_with_shared_anchors(texts.join(copies, KEY, "left_anti"), length)
         pieces = _earliest(_read_pieces(texts, suspects, length))
-        pieces = _split_crowded(pieces, length, max(collection_pieces // BUCKETS_PER_COLLECTION, 1))
-        firsts = _first_occurrences(pieces, length, collection_pieces)
+        pieces = _split_crowded(pieces, length, max(batch_pieces // BUCKETS_PER_BATCH, 1))
+        firsts = _first_occurrences(pieces, length, batch_pieces, collection_bytes)
         removals = keep(_removed_runs(suspects, firsts, length).unionByName(copies))
     cut = keyed.join(removals, KEY, "left").drop(*KEY).withColumn("removed", F.coalesce("removed", F.array()))
     return cut.withColumn("kept", _without(content, F.col("removed")))
@@ -209,7 +216,7 @@ def _split_crowded(pieces: DataFrame, length: int, limit: int) -> DataFrame:
     return settled.unionByName(pieces)
 
 
-def _first_occurrences(pieces: DataFrame, length: int, collection_pieces: int) -> DataFrame:
+def _first_occurrences(pieces: DataFrame, length: int, batch_pieces: int, collection_bytes: int) -> DataFrame:
     """The runs of windows, from ``start`` to ``end``, that no earlier window equals."""
     spark = pieces.sparkSession
     folder = scratch_folder(spark, "rounds")
@@ -217,14 +224,13 @@ def _first_occurrences(pieces: DataFrame, length: int, collection_pieces: int) -
     folder_uri = filesystem.task_uri(spark, folder)
 
     def sort_collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for collection in _collections(batches, collection_pieces):
-            yield _first_windows(collection.sort_by([(name, "ascending") for name in PLACE]), length, folder_uri)
+        return _first_runs(_whole_buckets(batches, batch_pieces), length, collection_bytes, folder_uri)
 
     dealt = pieces.repartition(shuffle_partitions(pieces), "bucket").sortWithinPartitions("bucket")
     return dealt.mapInArrow(sort_collections, "_rank long, _variant long, start int, end int")
 
 
-def _collections(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _whole_buckets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Pieces sorted by bucket, in runs of whole buckets that end with the one holding the ``size``-th piece."""
     rest = None
     for batch in batches:
@@ -240,27 +246,59 @@ def _collections(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
         yield rest
 
 
-def _first_windows(pieces: pa.RecordBatch, length: int, folder_uri: str) -> pa.RecordBatch:
-    """The runs of first windows of pieces that are ordered by place."""
+def _first_runs(
+    batches: Iterator[pa.RecordBatch], length: int, collection_bytes: int, folder_uri: str
+) -> Iterator[pa.RecordBatch]:
+    """The runs of first windows in batches of whole buckets. The contested parts of several are sorted together."""
+    gathered, n_bytes = [], 0
+    for pieces in batches:
+        unrivalled, contested = _screen(pieces, length)
+        yield unrivalled
+        gathered.append(contested)
+        n_bytes += len(ragged_bytes(contested["piece"])[0])
+        if n_bytes >= collection_bytes:
+            yield _first_windows(gathered, length, folder_uri)
+            gathered, n_bytes = [], 0
+    if n_bytes:
+        yield _first_windows(gathered, length, folder_uri)
+
+
+def _screen(pieces: pa.RecordBatch, length: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The runs of windows that no other piece can hold, and the pieces cut down to their other windows."""
+    (data, bounds), starts = ragged_bytes(pieces["piece"]), pieces["start"].to_numpy()
+    n_windows, (firsts, stops) = np.diff(bounds) - length + 1, _contested(pieces, length)
+    begins, ends = np.where(firsts == 0, stops, 0), np.where(stops == n_windows, firsts, n_windows)
+    free, rivals = np.flatnonzero(begins < ends), np.flatnonzero(firsts < stops)
+    sizes = (stops - firsts)[rivals] + length - 1
+    contents = binary_array(data[ranges((bounds[:-1] + firsts)[rivals], sizes)], bounds_of(sizes))
+    return (
+        _runs(pieces, free, (starts + begins)[free], (starts + ends)[free]),
+        _runs(pieces, rivals, (starts + firsts)[rivals], (starts + stops)[rivals]).append_column("piece", contents),
+    )
+
+
+def _runs(pieces: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """Runs of windows in the texts of these rows."""
+    runs = pieces.select(KEY).take(rows).append_column("start", pa.array(starts, pa.int32()))
+    return runs.append_column("end", pa.array(ends, pa.int32()))
+
+
+def _first_windows(batches: list[pa.RecordBatch], length: int, folder_uri: str) -> pa.RecordBatch:
+    """The runs of first windows of one collection of pieces."""
+    pieces = pa.concat_batches(batches).sort_by([(name, "ascending") for name in PLACE])
     data, bounds = ragged_bytes(pieces["piece"])
     n_windows = np.diff(bounds) - length + 1
-    rivals, skipped, counts = _contested(pieces, length)
-    sizes = counts + length - 1
-    index = build_index(data[ranges(bounds[rivals] + skipped, sizes)], bounds_of(sizes), folder_uri)
-    equals = np.cumsum(index.lcp < length)[index.suffix_rows(counts)]
+    classes = build_index(data, bounds, folder_uri).prefix_classes(n_windows, length)
+    firsts = np.sort(np.unique(classes, return_index=True)[1])
 
-    owners, contested = rows_of(n_windows), ranges(bounds_of(n_windows)[rivals] + skipped, counts)
-    first = np.ones(len(owners), bool)
-    first[np.delete(contested, np.unique(equals, return_index=True)[1])] = False
-    owners, starts = owners[first], ranges(pieces["start"].to_numpy(), n_windows)[first].astype(np.int32)
-    heads = np.flatnonzero(run_heads(owners, starts - np.arange(len(starts))))
-    ends = starts[heads] + np.diff(heads, append=len(starts)).astype(np.int32)
-    runs = pieces.select(KEY).take(owners[heads])
-    return runs.append_column("start", pa.array(starts[heads])).append_column("end", pa.array(ends))
+    owners = rows_of(n_windows)[firsts]
+    heads = np.flatnonzero(run_heads(owners, firsts - np.arange(len(firsts))))
+    starts = (pieces["start"].to_numpy() - bounds_of(n_windows)[:-1])[owners[heads]] + firsts[heads]
+    return _runs(pieces, owners[heads], starts, starts + np.diff(heads, append=len(firsts)))
 
 
-def _contested(pieces: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pieces with windows that another piece may hold too: their rows, first such window and how many.
+def _contested(pieces: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece's range of windows that another piece may hold too. It is empty or reaches an end of the piece.
 
     Half of the rest of a window lies on one side of its anchor: before it in a piece's early windows, and
     after it in the late ones. Equal windows have that *flank* in common, which most pieces that merely
@@ -279,8 +317,7 @@ def _contested(pieces: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndar
 
     firsts = np.where(is_shared(n_early > 0, leads - flank), 0, n_early)
     stops = np.where(is_shared(n_early < n_windows, leads + _anchor_bytes(length)), n_windows, n_early)
-    rows = np.flatnonzero(firsts < stops)
-    return rows, firsts[rows], (stops - firsts)[rows]
+    return firsts, stops
 
 
 def _removed_runs(suspects: DataFrame, firsts: DataFrame, length: int) -> DataFrame:

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from nearkin.llm import passages
+from nearkin.llm import collection_bwt, passages
 from nearkin.llm.passages import remove_repeated_passages
 from tests.helpers import assert_rows, frame
 from tests.llm import brute
@@ -27,7 +27,7 @@ def test_texts_of_two_letters_with_overlaps_everywhere(spark, configure, length)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     chance = random.Random(length)
     rows = [(doc_id, "".join(chance.choices("ab", k=chance.randint(0, 60)))) for doc_id in range(80)]
-    check(spark, rows, length, collection_pieces=5)
+    check(spark, rows, length, batch_pieces=5, collection_bytes=200)
 
 
 def test_the_length_counts_and_matches_do_not_cross_documents(spark):
@@ -46,7 +46,7 @@ def test_a_passage_in_every_document_is_split_over_small_buckets(spark, monkeypa
     monkeypatch.setattr(passages, "_first_occurrences", watched)
     line, passage = prose(chance, 14), prose(chance, 60)
     rows = [(n, prose(chance, 20) + passage + prose(chance, n % 9) + line + prose(chance, 20)) for n in range(150)]
-    check(spark, rows, 100, collection_pieces=12)
+    check(spark, rows, 100, batch_pieces=12)
     assert largest[0] <= 12
 
 
@@ -66,6 +66,21 @@ def test_a_long_run_with_a_short_period_makes_few_pieces(unit):
     assert sum(piece["n_windows"] for piece in pieces) == len(text) - 99
 
 
+@pytest.mark.parametrize(("collection_bytes", "n_collections"), [(1, 12), (160, 3), (1 << 20, 1)])
+def test_the_batches_of_a_task_share_working_files(tmp_path, monkeypatch, collection_bytes, n_collections):
+    written, replace = [], collection_bwt._RecordFile.replace
+    monkeypatch.setattr(collection_bwt._RecordFile, "replace", lambda *given: written.append(replace(*given)))
+    monkeypatch.setattr(collection_bwt, "BLOCK_RECORDS", 7)
+
+    def two_copies(bucket):
+        same = {"bucket": bucket, "lead": 0, "piece": random.Random(bucket).randbytes(20), "_variant": 0, "start": 5}
+        return pa.RecordBatch.from_pylist([same | {"_rank": rank} for rank in (100 + bucket, bucket)])
+
+    runs = passages._first_runs(map(two_copies, range(12)), 20, collection_bytes, tmp_path.as_uri())
+    assert [tuple(run.values()) for batch in runs for run in batch.to_pylist()] == [(n, 0, 5, 6) for n in range(12)]
+    assert len(written) == 21 * n_collections
+
+
 def test_shared_stretches_just_below_and_above_the_length(spark):
     chance = random.Random(6)
 
