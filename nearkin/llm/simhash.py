@@ -1,8 +1,9 @@
 """Grouping near duplicates by their 64-bit SimHash (Charikar, 2002), with BK-trees over shards of the fingerprints.
 
 Fingerprints within r bits agree in all but r of their blocks of bits. So each is filed in one *bucket* for every way
-to leave out r blocks, and needs to search only its own buckets. A bucket is one *shard*, or several if it is crowded,
-and each shard is a BK-tree that a task builds.
+to leave out r blocks, and needs to search only its own buckets. The same holds again within a crowded bucket, with
+blocks that share out the bits in which its members differ. A bucket is then one *shard* or several, and each shard is
+a BK-tree that a task builds.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from nearkin.llm.batches import Texts, Words, annotate
 from nearkin.llm.bk_tree import BITS, BkTree
 from nearkin.llm.workspace import workspace
 from nearkin.operators.graphs.components import connected_components
-from nearkin.plans.frames import shuffle_partitions
+from nearkin.plans.frames import shuffle_partitions, union_all
 from nearkin.plans.scratch import materialize
 from nearkin.plans.skew import attach
 
@@ -63,7 +64,8 @@ def simhash_groups(documents: DataFrame, rules: SimHashRules = SimHashRules()) -
     other, and a null id is never the smallest. Other columns are not read. No link is missed.
 
     Equal fingerprints are searched as one, and a task hands on only a spanning forest of the links that it finds.
-    What stays quadratic, in searches spread over many tasks, is the number of shards in a crowded bucket.
+    A crowded bucket is split again for as long as that halves its searches. Only among fingerprints so dense that
+    it does not is every shard searched by every later one, over many tasks.
     """
     with workspace(documents.sparkSession) as keep:
         rows = materialize(with_fingerprints(documents.select("doc_id", "text"), rules.shingle_words).drop("text"))
@@ -109,23 +111,59 @@ def spanning_links(fingerprints: DataFrame, rules: SimHashRules = SimHashRules()
     """
     n_fingerprints = fingerprints.count()
     masks = _key_masks(n_fingerprints, rules)
-    n_nodes = n_fingerprints * len(masks)
-    n_buckets = 2 * n_nodes // rules.shard_size + 1
+    n_buckets = 2 * n_fingerprints * len(masks) // rules.shard_size + 1
     buckets = ", ".join(f"pmod(xxhash64({mask}L, fingerprint & {mask}L), {n_buckets})" for mask in masks)
     filed = fingerprints.selectExpr("fingerprint", f"explode(array_distinct(array({buckets}))) AS bucket")
-    crowded = filed.groupBy("bucket").agg(F.ceil(F.count("*") / rules.shard_size).alias("n_shards"))
-    dealt = attach(filed, crowded.where("n_shards > 1"), ["bucket"], "left")
-    dealt = dealt.withColumn("shard", F.expr("pmod(xxhash64(fingerprint), coalesce(n_shards, 1))"))
+    dealt = _thinned(filed, rules).withColumn("shard", F.expr("pmod(xxhash64(fingerprint), coalesce(n_shards, 1))"))
     shards = dealt.groupBy(*SHARD).agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
-    shards = materialize(shards.withColumn("tree", F.arrow_udf(_build_trees, "binary")("members")))
+    built = {"tree": F.arrow_udf(_build_trees, "binary")("members"), "n_nodes": F.size("members")}
+    shards = materialize(shards.withColumns(built))
 
-    trees = shards.select(*SHARD, "tree")
+    trees, n_nodes = shards.select(*SHARD, "tree"), shards.agg(F.sum("n_nodes")).first()[0] or 0
     trees = trees.hint("broadcast" if n_nodes * NODE_BYTES <= rules.broadcast_bytes else "merge")
     probes = shards.selectExpr("bucket", "explode(sequence(0, shard)) AS shard", "members")
     searches = probes.repartition(shuffle_partitions(probes), *SHARD).join(trees, SHARD).select("members", "tree")
     return searches.mapInArrow(partial(_search_trees, radius=rules.radius), "node_1 long, node_2 long")
 
 
+def _thinned(filed: DataFrame, rules: SimHashRules) -> DataFrame:
+    """The fingerprints in buckets that still hold every link, with ``n_shards`` where a bucket needs several.
+
+    A crowded bucket gives way to those of its own blocks if they, as counted, take under half of its probes. Its
+    members are then filed once per block, so with fewer than four shards a block that cannot be.
+    """
+    n_blocks, settled = rules.radius + 1, []
+    n_shards = F.ceil(F.count("*") / rules.shard_size)
+    figures = [n_shards.alias("n_shards"), (F.count("*") / 2 * (n_shards + 1)).alias("n_probes")]
+    while True:
+        sizes = materialize(filed.groupBy("bucket").agg(*figures).where("n_shards > 1"))
+        sized, crowded = filed.join(sizes, "bucket", "left"), sizes.where(F.col("n_shards") >= 4 * n_blocks)
+        if crowded.isEmpty():
+            return union_all([*settled, sized]).drop("n_probes")
+        members = filed.join(crowded, "bucket")
+        inner = f"xxhash64(bucket, pmod(xxhash64(mask, fingerprint & mask), {2 * n_blocks} * n_shards))"
+        refiled = attach(members, _balanced_masks(members, n_blocks), ["bucket"]).selectExpr(
+            "fingerprint", "bucket", f"explode(array_distinct(transform(masks, mask -> {inner}))) AS inner_bucket"
+        )
+        refiled = materialize(refiled)
+        costs = refiled.groupBy("bucket", "inner_bucket").agg(*figures)
+        costs = costs.groupBy("bucket").agg(F.sum("n_probes").alias("n_probes_split"))
+        split = materialize(crowded.join(costs, "bucket").where("2 * n_probes_split < n_probes").select("bucket"))
+        settled.append(sized.join(split, "bucket", "left_anti"))
+        filed = refiled.join(split, "bucket", "left_semi").selectExpr("fingerprint", "inner_bucket AS bucket")
+
+
+def _balanced_masks(members: DataFrame, n_blocks: int) -> DataFrame:
+    """For each bucket, ``masks`` that share out all bits in turn, first those that divide its members most evenly."""
+    biases = [
+        f"named_struct('bias', abs(2 * sum(bit_get(fingerprint, {bit})) - count(*)), 'bit', shiftleft(1L, {bit}))"
+        for bit in range(BITS)
+    ]
+    ranked = members.groupBy("bucket").agg(F.expr(f"sort_array(array({', '.join(biases)})).bit").alias("bits"))
+    mask = f"aggregate(filter(bits, (bit, place) -> place % {n_blocks} = block), 0L, (mask, bit) -> mask | bit)"
+    return ranked.selectExpr("bucket", f"transform(sequence(0, {n_blocks - 1}), block -> {mask}) AS masks")
+
+
 def _key_masks(n_fingerprints: int, rules: SimHashRules) -> list[int]:
     """Masks of which linked fingerprints agree in one. More blocks give more masks, but fewer holders of a key."""
 

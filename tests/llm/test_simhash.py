@@ -76,6 +76,19 @@ def test_a_dense_crowd_is_connected_without_listing_its_links(spark):
     assert spanning_links(spark.range(2**10).toDF("fingerprint")).count() < 4 * 2**10
 
 
+def test_a_crowd_that_differs_in_few_bits_is_split_again_and_loses_no_link(spark, monkeypatch):
+    chance, dealt, thin = random.Random(4), [], simhash._thinned
+    monkeypatch.setattr(simhash, "_thinned", lambda *given: dealt.append(thin(*given)) or dealt[0])
+    members = sorted({chance.getrandbits(24) << 40 for _ in range(1500)} | {*families(chance, 20, 5)})
+    fingerprints = frame(spark, [(signed(bits),) for bits in members], "fingerprint long")
+    links = spanning_links(fingerprints, SimHashRules(shard_size=16))
+    graph = neighbours((one % 2**64, other % 2**64) for one, other in links.collect())
+    found = {bits: min(distances(graph, bits)) if bits in graph else bits for bits in members}
+    assert found == brute.hamming_components({bits: bits for bits in members}, 3)
+    assert 200 < len(graph) < 1000
+    assert dealt[0].agg(F.max("n_shards")).first()[0] < 16
+
+
 def test_fingerprints_equal_brute_force_and_sparks_own_hash(spark):
     rows = [*corpus(), (-99, "two tied shingles here")]
     found = by_id(with_fingerprints(documents(spark, rows)), "fingerprint")
