@@ -37,7 +37,7 @@ SHARD = ["bucket", "shard"]
 
 @dataclass(frozen=True)
 class SimHashRules:
-    """When two texts link, and how the search is planned. The last two settings never change the result.
+    """When two texts link, and how the search is planned. The last three settings never change the result.
 
     Attributes:
         shingle_words: The words in a shingle.
@@ -45,12 +45,14 @@ class SimHashRules:
         shard_size: About the most fingerprints in one tree.
         broadcast_bytes: The trees are broadcast if together they are no larger. Otherwise each is sent only to
             the task that searches it, and none passes through the driver.
+        crowd_shards: A bucket of this many shards is crowded. Splitting a smaller one costs more than it saves.
     """
 
     shingle_words: int = 3
     radius: int = 3
     shard_size: int = 2048
     broadcast_bytes: int = 10 << 20
+    crowd_shards: int = 64
 
     def __post_init__(self) -> None:
         if not 0 <= self.radius <= 10 or min(self.shingle_words, self.shard_size) < 1:
@@ -129,15 +131,14 @@ def spanning_links(fingerprints: DataFrame, rules: SimHashRules = SimHashRules()
 def _thinned(filed: DataFrame, rules: SimHashRules) -> DataFrame:
     """The fingerprints in buckets that still hold every link, with ``n_shards`` where a bucket needs several.
 
-    A crowded bucket gives way to those of its own blocks if they, as counted, take under half of its probes. Its
-    members are then filed once per block, so with fewer than four shards a block that cannot be.
+    A crowded bucket gives way to those of its own blocks if they, as counted, take under half of its probes.
     """
     n_blocks, settled = rules.radius + 1, []
     n_shards = F.ceil(F.count("*") / rules.shard_size)
     figures = [n_shards.alias("n_shards"), (F.count("*") / 2 * (n_shards + 1)).alias("n_probes")]
     while True:
         sizes = materialize(filed.groupBy("bucket").agg(*figures).where("n_shards > 1"))
-        sized, crowded = filed.join(sizes, "bucket", "left"), sizes.where(F.col("n_shards") >= 4 * n_blocks)
+        sized, crowded = filed.join(sizes, "bucket", "left"), sizes.where(F.col("n_shards") >= rules.crowd_shards)
         if crowded.isEmpty():
             return union_all([*settled, sized]).drop("n_probes")
         members = filed.join(crowded, "bucket")

@@ -81,7 +81,7 @@ def test_a_crowd_that_differs_in_few_bits_is_split_again_and_loses_no_link(spark
     monkeypatch.setattr(simhash, "_thinned", lambda *given: dealt.append(thin(*given)) or dealt[0])
     members = sorted({chance.getrandbits(24) << 40 for _ in range(1500)} | {*families(chance, 20, 5)})
     fingerprints = frame(spark, [(signed(bits),) for bits in members], "fingerprint long")
-    links = spanning_links(fingerprints, SimHashRules(shard_size=16))
+    links = spanning_links(fingerprints, SimHashRules(shard_size=16, crowd_shards=16))
     graph = neighbours((one % 2**64, other % 2**64) for one, other in links.collect())
     found = {bits: min(distances(graph, bits)) if bits in graph else bits for bits in members}
     assert found == brute.hamming_components({bits: bits for bits in members}, 3)
