@@ -69,6 +69,8 @@ PROTECTED_NAME_STRETCHES = f"""
     SELECT account_id, valid_from, valid_to, name, name_id, protected_name, distance
     FROM cleaned JOIN protected_hits USING (account_id, name)"""
 
+PERSONAL_NAME_STRETCHES = PROTECTED_NAME_STRETCHES.replace("FROM nickname_changes", "FROM personal_nickname_changes")
+
 REPEATS_BY_NICKNAME_AT_THE_TIME = f"""
     WITH {ARTICLES}, {MATCHES}, {CHANGES},
     attributed AS (

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from nearkin import filesystem
 
 ONE_TASK_BYTES = 128 << 20
+_CHANGE_FEED = "change_id bigint, account_id string, nickname string, closed boolean, changed_at timestamp"
 SCHEMAS = {
     "accounts": "account_id string, nickname string",
     "account_lines": "line string",
-    "nickname_changes": "change_id bigint, account_id string, nickname string, closed boolean, changed_at timestamp",
+    "nickname_changes": _CHANGE_FEED,
+    "personal_nickname_changes": _CHANGE_FEED,
     "protected_names": "name_id bigint, nickname string",
     "fingerprints": "account_id string, simhash string, dt string, loaded_at timestamp",
     "fingerprint_lines": "line string, partition_dt string",

@@ -150,6 +150,7 @@ def awkward_tables():
         "name_pair_reviews": [(n, *rng.sample(ODD_NICKNAMES, 2), review_time(), verdict()) for n in range(60)],
         "account_reviews": [(n, f"u{rng.randrange(12):03}", review_time(), verdict()) for n in range(25)],
         "post_pair_reviews": [(n, rng.randrange(80), rng.randrange(80), verdict()) for n in range(90)],
+        "personal_nickname_changes": _changes(rng),
     }
 
 
