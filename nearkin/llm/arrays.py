@@ -100,8 +100,10 @@ def binary_array(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
 
 
 def ragged_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes and bounds of an Arrow column of strings or binaries."""
-    column = column.cast(pa.large_binary()).fill_null(b"")
+    """The bytes and bounds of an Arrow column of strings or binaries. Without nulls, the bytes are not copied."""
+    column = column.cast(pa.large_binary())
+    if column.null_count or not len(column):
+        column = column.fill_null(b"")
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
-    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

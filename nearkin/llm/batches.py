@@ -6,7 +6,7 @@ import pickle
 import re
 from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
-from itertools import count, pairwise, repeat
+from itertools import pairwise, repeat
 from typing import TypeVar
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from nearkin.llm.arrays import binary_array, bounds_of, ragged_bytes, rows_of, run_heads, struct_array
+from nearkin.llm.arrays import binary_array, bounds_of, places_in, ragged_bytes, rows_of, run_heads, struct_array
 
 BATCH_BYTES = 1 << 20
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
@@ -36,6 +36,9 @@ def byte_class(pattern: str) -> bytes:
 WORD_BYTES = byte_class(WORD_CHARACTER)
 LETTER_OR_DIGIT_BYTES = byte_class(LETTER_OR_DIGIT)
 CONTINUATION_BYTES = byte_class(r"[\x80-\xBF]")
+KEY_BYTES = 8
+# For each length, the bits that a string of so many bytes fills in a little-endian key.
+KEY_MASKS = np.array([256**size - 1 for size in range(KEY_BYTES + 1)], np.uint64)
 
 
 class Texts:
@@ -107,7 +110,10 @@ class Words:
 
 
 class Lexicon:
-    """Distinct strings of bytes, numbered in turn. Broadcast, it builds its lookup table once in each worker."""
+    """Distinct strings of bytes, numbered in turn. Broadcast, it builds its lookup tables once in each worker.
+
+    Most words fit a 64-bit key, and are looked up all at once. Only the longer ones pass through a dictionary.
+    """
 
     def __init__(self, words: pa.Array) -> None:
         self.words = words
@@ -116,13 +122,34 @@ class Lexicon:
         return len(self.words)
 
     @cached_property
-    def _numbers(self) -> dict[bytes, int]:
-        return dict(zip(self.words.to_numpy(zero_copy_only=False), count()))
+    def _tables(self) -> tuple[np.ndarray, np.ndarray, dict[bytes, int]]:
+        keys, short, long = _keyed(self.words)
+        others = dict(zip(self.words.take(long).to_numpy(zero_copy_only=False), long.tolist(), strict=True))
+        return keys, np.append(short, -1), others
 
     def numbers(self, words: pa.Array) -> np.ndarray:
         """The number of each word, or -1 where it is null or unknown."""
-        known = map(self._numbers.get, words.to_numpy(zero_copy_only=False), repeat(-1))
-        return np.fromiter(known, np.int32, len(words))
+        (own_keys, key_numbers, others), (keys, short, long) = self._tables, _keyed(words)
+        numbers = np.full(len(words), -1, np.int32)
+        numbers[short] = key_numbers[places_in(own_keys, keys)]
+        known = map(others.get, words.take(long).to_numpy(zero_copy_only=False), repeat(-1))
+        numbers[long] = np.fromiter(known, np.int32, len(long))
+        return numbers
+
+
+def _keyed(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ascending keys of the words that have one, the places of those words, and those of the other non-nulls.
+
+    A key is a word's bytes filled up with zeros. So no two words share one, as a word that ends in a zero has none.
+    """
+    data, bounds = ragged_bytes(words)
+    padded, sizes = np.pad(data, (0, KEY_BYTES)), np.diff(bounds)
+    fits = (sizes > 0) & (sizes <= KEY_BYTES) & (padded[bounds[1:] - 1] > 0)
+    short, long = np.flatnonzero(fits), np.flatnonzero(~fits & words.is_valid().to_numpy(zero_copy_only=False))
+    from_each_byte = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    keys = from_each_byte[bounds[short]] & KEY_MASKS[sizes[short]]
+    order = keys.argsort()
+    return keys[order], short[order], long
 
 
 def dictionary_codes(data: np.ndarray | bytes, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:

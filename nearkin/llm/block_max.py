@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from nearkin.llm.arrays import bounds_of, ranges, rows_of, run_heads
+from nearkin.llm.arrays import binary_array, bounds_of, ragged_bytes, ranges, rows_of, run_heads
 
 BLOCK_SIZE = 128
 # A list is long if it holds more than this share of the vectors.
@@ -26,7 +26,8 @@ ROUNDING = 1e-9
 # Bounds the memory of a search, in which a query takes one cell for each vector and each long list.
 CELLS_AT_ONCE = 1 << 22
 # The postings of this many short lists stay in the processor's cache.
-LISTS_AT_ONCE = 512
+LISTS_AT_ONCE = 1024
+POSTING = np.dtype([("vector", np.int32), ("value", np.float32)])
 
 
 @dataclass(frozen=True)
@@ -97,13 +98,14 @@ class _Lists(NamedTuple):
 
     Attributes:
         columns: For each term, its number among the long lists, or -1.
-        short: The short lists over all blocks, with an empty one for every other term.
+        short: The short lists over all blocks, with an empty one for every other term. Each is one string of
+            ``POSTING`` records, so reading it is a single copy.
         long: For each block, its part of the long lists, as the cells and values of a matrix by list and vector.
         maxima: The highest value of each long list in each block.
     """
 
     columns: np.ndarray
-    short: Postings
+    short: pa.Array
     long: list[tuple[np.ndarray, np.ndarray]]
     maxima: np.ndarray
 
@@ -136,7 +138,8 @@ class BlockMaxIndex:
             lengths[block.terms] += np.diff(block.bounds)
         is_long = lengths > max(self._firsts[-1], BLOCK_SIZE) * LONG_SHARE
         columns, bounds = np.where(is_long, is_long.cumsum() - 1, -1).astype(np.int32), bounds_of(lengths * ~is_long)
-        rows, values, filled = np.zeros(bounds[-1], np.int32), np.zeros(bounds[-1], np.float32), bounds[:-1].copy()
+        postings, filled = np.zeros(bounds[-1], POSTING), bounds[:-1].copy()
+        rows, values = postings["vector"], postings["value"]
         long, maxima = [], np.zeros((is_long.sum(), len(self._blocks)))
         for number, block in enumerate(self._blocks):
             sizes, short_lists = np.diff(block.bounds), ~is_long[block.terms]
@@ -146,7 +149,7 @@ class BlockMaxIndex:
             filled[block.terms] += sizes
             long.append((own_columns[~short] * block.n_vectors + block.rows[~short], block.values[~short]))
             np.maximum.at(maxima[:, number], own_columns[~short], block.values[~short].astype(np.float64))
-        return _Lists(columns, Postings(self._firsts[-1], np.arange(self._n_terms), bounds, rows, values), long, maxima)
+        return _Lists(columns, binary_array(postings.view(np.uint8), bounds * POSTING.itemsize), long, maxima)
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the ``k`` vectors with the highest positive dot product, and those products.
@@ -183,9 +186,13 @@ class BlockMaxIndex:
         weights, partial = np.zeros((len(queries), len(self._lists.maxima))), np.zeros((len(queries), n_vectors))
         weights[rows[long], columns[long]] = queries.values[long]
         for part in np.array_split(short, len(short) // LISTS_AT_ONCE + 1):
-            sizes, vectors, values = self._lists.short.read(queries.terms[part])
-            own_values = queries.values[part].astype(np.float64).repeat(sizes)
-            np.add.at(partial.ravel(), (rows[part] * n_vectors).repeat(sizes) + vectors, own_values * values)
+            data, bounds = ragged_bytes(self._lists.short.take(queries.terms[part]))
+            postings, sizes = data.view(POSTING), np.diff(bounds) // POSTING.itemsize
+            cells = (rows[part] * n_vectors).repeat(sizes)
+            products = queries.values[part].astype(np.float64).repeat(sizes)
+            cells += postings["vector"]
+            products *= postings["value"]
+            np.add.at(partial.ravel(), cells, products)
         return weights, partial
 
     def _read_long(self, weights: np.ndarray, block: int) -> np.ndarray:
