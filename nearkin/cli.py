@@ -13,7 +13,7 @@ from nearkin.filesystem import folder_name, reachable
 from nearkin.functions.days import as_day
 from nearkin.jobs import account_updates, article_updates, articles, loading, moderation, names, purge, repost_tables
 from nearkin.jobs.nightly_names import run_nightly_names
-from nearkin.jobs.nightly_purge import is_nightly, purge_nightly_tables
+from nearkin.jobs.nightly_purge import is_nightly, purge_nightly_tables, without_closed
 from nearkin.jobs.nightly_reposts import run_nightly_reposts
 from nearkin.models.review_queue import publish_review_queue
 from nearkin.queries import inputs, models
@@ -35,6 +35,7 @@ OPTIONS = {
     "--last-day": {"required": True, "type": as_day, "help": "last day of the range, included"},
     "--held-out-from": {"required": True, "type": as_day, "help": "reviews from this day on are not learned from"},
     "--strict": {"action": "store_true", "help": "publish nothing if any line is corrupt"},
+    "--skip-closed": {"action": "store_true", "help": "leave out the deliveries of accounts that are now closed"},
     "--name": {"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
@@ -115,7 +116,10 @@ def nightly_names(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def nightly_reposts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the stored articles, pairs, rollups and band index up to the run day, and print what changed."""
-    run_nightly_reposts(read_table(spark, args.input, "fingerprints"), args.output, args.run_day, args.rules).show()
+    deliveries = read_table(spark, args.input, "fingerprints")
+    if args.skip_closed:
+        deliveries = without_closed(deliveries, read_table(spark, args.input, "nickname_changes"))
+    run_nightly_reposts(deliveries, args.output, args.run_day, args.rules).show()
 
 
 def purge_closed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -179,7 +183,7 @@ JOBS: dict[Job, tuple[type | None, list[str]]] = {
     merge_pairs: (ArticleRules, ["--output", "--run-day"]),
     roll_index: (ArticleRules, ["--output", "--run-day"]),
     nightly_names: (NameRules, ["--output", "--run-day"]),
-    nightly_reposts: (ArticleRules, ["--output", "--run-day"]),
+    nightly_reposts: (ArticleRules, ["--output", "--run-day", "--skip-closed"]),
     purge_closed: (ArticleRules, ["--output"]),
     publish_feed: (ArticleRules, ["--output"]),
     review_evidence: (ArticleRules, ["--output"]),

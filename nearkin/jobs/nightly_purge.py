@@ -64,7 +64,7 @@ def purge_nightly_tables(store: Store, feed: DataFrame) -> DataFrame:
 
     That includes the band index and the quarantine. Returns for each logged table its ``n_rows`` and ``total``
     afterwards, the rows lowered and deleted, and ``total_removed``. The losses are also kept in ``purge_log``.
-    Purging again changes nothing. What a closed account delivers later is merged as usual, until the next purge.
+    Purging again changes nothing. To keep the accounts out, give later nights their deliveries :func:`without_closed`.
 
     The replaced files that this ``store`` object wrote are erased. Those of earlier runs are only listed, by
     :func:`nearkin.jobs.purge.files_to_erase`, and the purge has not finished until the caller has removed them.
@@ -87,6 +87,14 @@ def purge_nightly_tables(store: Store, feed: DataFrame) -> DataFrame:
     return report
 
 
+def without_closed(deliveries: DataFrame, feed: DataFrame) -> DataFrame:
+    """All deliveries but those of the accounts now closed, so that a late or repeated one cannot undo a purge.
+
+    Rows without an account stay. The closed ids are stored, so Spark broadcasts them by size or splits a hot one.
+    """
+    return deliveries.join(materialize(closed_accounts(feed)), "account_id", "left_anti").select(*deliveries.columns)
+
+
 def _cuts(store: Store, closed: DataFrame) -> list[Cut]:
     named = (TABLES["pairs"], ARTICLES, WINDOW_INDEX, QUARANTINE)
     pairs, *others = run_together(store.spark, [partial(_without_accounts, store, table, closed) for table in named])

@@ -14,6 +14,7 @@ from nearkin.jobs.nightly_names import CLUSTER_CHANGES, CLUSTERS
 from nearkin.jobs.nightly_purge import purge_nightly_tables
 from nearkin.jobs.nightly_reposts import QUARANTINE, RUN_LOG, WINDOW_INDEX, apply_night
 from nearkin.jobs.repost_tables import TABLES
+from nearkin.plans import scratch
 from nearkin.queries.updates import closed_accounts_purge
 from nearkin.sources.store import Store
 from tests.helpers import assert_rows, bag, frame
@@ -90,6 +91,14 @@ def test_a_purge_leaves_no_closed_account_in_any_file(spark, data_dir, tmp_path)
     assert accounts_on_disk(tmp_path) == {row.account_id for row in found if not row.closed}
 
 
+def test_a_purge_leaves_no_copy_of_an_article_in_the_scratch_folder(spark, tmp_path, monkeypatch):
+    write_senders(tmp_path, [(1, "gone", None, True)])
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: f"{tmp_path}/scratch")
+    assert closed_accounts_purge(spark, str(tmp_path), f"{tmp_path}/output").where("closed").count() == 1
+    columns = {name for path in (tmp_path / "scratch").rglob("*.parquet") for name in pq.read_schema(path).names}
+    assert columns and not any(name.startswith("simhash") for name in columns)
+
+
 def test_a_purge_keeps_other_days_and_is_unfinished_while_files_of_earlier_runs_remain(spark, run, tmp_path, capsys):
     write_senders(tmp_path, [])
     untouched = run("purge-closed").folders(purge.SENT, ["2024-03-02", "2024-03-10"])
@@ -149,6 +158,16 @@ def test_the_nightly_purge_is_atomic_keeps_other_periods_and_lists_older_files(s
     assert accounts_on_disk(tmp_path / "output") == {"copier", "x", "y"}
 
 
+def test_a_night_that_skips_closed_accounts_writes_none_of_their_rows(run, tmp_path):
+    sent = [(account, "7", "20240229") for account in ("gone", "gone", "reopened", "other", None)]
+    changes = [(1, " gone", None, True), (2, "reopened", None, True), (3, "reopened", "back", False)]
+    deliveries, feed = ([(*row, instant(DAY)) for row in rows] for rows in ([*sent, ("gone", "oops", "")], changes))
+    write_tables(tmp_path, {"fingerprints": deliveries, "nickname_changes": feed})
+    store = run("nightly-reposts", "--run-day", DAY, "--skip-closed")
+    assert accounts_on_disk(tmp_path / "output") == {"reopened", "other", None}
+    assert_rows(store.read(TABLES["pairs"]).select("account_id_1", "account_id_2"), [("other", "reopened")])
+
+
 def test_the_nightly_purge_refuses_another_store(spark, tmp_path):
     with pytest.raises(ValueError, match="nightly article job"):
         purge_nightly_tables(Store(spark, str(tmp_path)), frame(spark, [], "nickname_changes"))
