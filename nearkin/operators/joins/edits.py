@@ -105,6 +105,7 @@ class _Segments:
     condition: Column
     skip_longer: Column
     columns: list[str]
+    compared = "name"
 
     def split(self, sides: Sides, level: int) -> Sides:
         edits = self.max_distance

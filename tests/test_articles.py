@@ -10,6 +10,7 @@ from nearkin.operators.articles import diagnostics, matching, provenance, repeat
 from nearkin.operators.articles.fingerprints import distinct_articles, rejected_deliveries, valid_deliveries
 from nearkin.operators.articles.matching import match_day, match_fresh, match_history
 from nearkin.operators.joins.hamming import HASH_LIMITS
+from nearkin.plans import buckets
 from nearkin.plans.buckets import BucketLimits
 from nearkin.queries.articles import SMALL_TILES
 from nearkin.rules import ArticleRules
@@ -117,3 +118,31 @@ def test_fuller_buckets_shorten_the_periods_of_fresh_matches_and_change_no_pair(
     monkeypatch.setattr(matching, "_bucket_density", lambda groups, rules: 60)
     assert matching.fresh_period_length(articles, rules) == 3
     assert bag(match_fresh(articles)) == expected != {}
+
+
+def test_buckets_that_are_all_full_are_not_filed_again(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "_set_apart", lambda sides, crowds: pytest.fail("ordinary buckets were split"))
+    sent = ["'u' || id AS account_id", "xxhash64(id div 2) ^ (id % 2) AS simhash", f"DATE '{RUN_DAY}' AS dt"]
+    report = diagnostics.banding_recall(spark.range(100_000).selectExpr(*sent), ArticleRules(bands=8))
+    assert_rows(report.select("distance", "n_true"), [(0, 0), (1, 50_000), (2, 0), (3, 0), (4, 0)])
+
+
+@pytest.mark.parametrize("packed_rows", [100_000, 60], ids=["all packed", "crowd set apart"])
+def test_packed_buckets_equal_brute_force_across_packs_and_periods(spark, monkeypatch, packed_rows):
+    monkeypatch.setattr(matching, "PACKING_GROUPS", 0)
+    monkeypatch.setattr(matching, "MAX_PACKED_ROWS", packed_rows)
+    template = [(f"u{n % 40:03}", 0x1234 << 48 | n, RUN_DAY + timedelta(n % 60)) for n in range(300)]
+    articles = [*story_articles(seed=7, n_stories=60, n_days=150), *template]
+    expected = list(brute.article_pairs(articles))
+    rows = article_frame(spark, articles)
+    assert_rows(match_history(rows), expected)
+    marked = rows.withColumn("fresh", F.col("account_id") < "u010")
+    assert_rows(match_fresh(marked), [pair for pair in expected if min(pair[0], pair[3]) < "u010"])
+
+
+def test_short_periods_of_unpacked_buckets_change_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(matching, "PACKING_GROUPS", 10**9)
+    monkeypatch.setattr(matching, "_bucket_density", lambda groups, rules: 60)
+    articles = story_articles(5)
+    marked = article_frame(spark, articles).withColumn("fresh", F.lit(True))
+    assert_rows(match_fresh(marked), brute.article_pairs(articles))
