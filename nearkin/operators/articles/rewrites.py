@@ -2,20 +2,33 @@
 
 With the words of every post in one order, rarest first, two posts that share enough words must share one
 of their first few (Xiao et al., WWW 2008). Posts with the same words are compared as one *text*.
+
+In a large corpus even rare words are shared by chance. So each text carries a *signature*, in which every word
+flips one bit. Two signatures differ in no more bits than their texts do in words (Sandes, Teodoro and Melo, 2020),
+which rules out nearly all chance meetings inside the join, before anything is shuffled for them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.functions.hashes import hamming_distance, shared_bands
 from nearkin.operators.articles.posts import fingerprint_words, with_words
-from nearkin.plans.frames import as_side, in_order, swap_sides
+from nearkin.plans.frames import as_side, in_order, shuffle_partitions, side_columns, swap_sides, with_computed
 from nearkin.plans.scratch import materialize
 from nearkin.plans.skew import CopyGroups, attach, fan_out
 from nearkin.rules import ARTICLE_RULES, ArticleRules
 
+# These change only the plan. A signature is one of these numbers of longs wide, with a long per so many words.
+WIDTHS = (2, 4, 8, 16)
+WORDS_PER_LONG = 32
+WORDS_PER_EXTRA = 16
+LOOKBACKS_PER_PERIOD = 4
+PARTNERS_PER_TASK = 20_000
+
+ENTRY = ["number", "dt", "size", "extra", "room", "signature"]
+
 
 def rewritten_pairs(posts: DataFrame, min_percent: int = 60, rules: ArticleRules = ARTICLE_RULES) -> DataFrame:
     """The posts of different accounts within the lookback that share that much of their words and do not match.
@@ -27,16 +40,17 @@ def rewritten_pairs(posts: DataFrame, min_percent: int = 60, rules: ArticleRules
     worded = materialize(sent.where("size(words) > 0").select("*", digest))
     copies = CopyGroups(fingerprint_words(worded), ["text", "dt"])
     specimens = copies.rows.groupBy("simhash", "text").agg(F.min("post_id").alias("post_id"))
-    texts = materialize(attach(worded, specimens, ["text", "post_id"]).select("text", "words", "simhash").distinct())
+    texts = attach(worded, specimens, ["text", "post_id"]).select("text", "words", "simhash").distinct()
+    texts = materialize(texts.withColumn("number", F.monotonically_increasing_id()))
 
     # Equal texts always match, unless their hash is the 0 that stands for no fingerprint.
-    unmatched_copies = texts.where("simhash = 0").selectExpr("text AS text_1", "text AS text_2")
+    unmatched_copies = texts.where("simhash = 0").selectExpr("number AS number_1", "number AS number_2")
     candidates = _candidates(texts, copies.groups, min_percent, rules.lookback_days).unionByName(unmatched_copies)
     distance = hamming_distance("simhash_1", "simhash_2")
     matches = (distance <= rules.max_distance) & (shared_bands("simhash_1", "simhash_2", rules.bands) > 0)
     links = (
-        candidates.join(as_side(texts, 1), "text_1")
-        .join(as_side(texts, 2), "text_2")
+        candidates.join(as_side(texts, 1), "number_1")
+        .join(as_side(texts, 2), "number_2")
         .where(~matches | F.expr("0 IN (simhash_1, simhash_2)"))
         .withColumns({"distance": distance, "n_shared": F.size(F.array_intersect("words_1", "words_2"))})
         .selectExpr("text_1", "text_2", "distance", "n_shared", "size(words_1) + size(words_2) - n_shared AS n_words")
@@ -51,28 +65,79 @@ def rewritten_pairs(posts: DataFrame, min_percent: int = 60, rules: ArticleRules
 
 
 def _candidates(texts: DataFrame, sendings: DataFrame, percent: int, lookback_days: int) -> DataFrame:
-    """The texts sent within the lookback of each other whose rarest shared word leaves room for enough more.
+    """The ``number`` of two texts sent within the lookback of each other that may share enough words.
 
-    Side 2 is the smaller text, which must share more of its words and so needs fewer of them filed.
+    Their rarest shared word must leave room for enough more, and their signatures must be close. Side 2 is
+    the smaller text, which must share more of its words and so needs fewer of them filed. They meet with
+    signatures of the larger text's ``width``.
     """
-    words = texts.selectExpr("text", "bigint(size(words)) AS size", "explode(words) AS word")
-    counted = attach(words, words.groupBy("word").agg(F.count("*").alias("n_texts")), ["word"])
-    remaining = F.row_number().over(Window.partitionBy("text").orderBy(F.desc("n_texts"), "word")).cast("long")
-    prefixes = counted.withColumn("remaining", remaining).where(f"n_texts > 1 AND 100 * remaining >= {percent} * size")
-    filed = materialize(prefixes.join(sendings.select("text", "dt"), "text").drop("n_texts"))
-
-    def period(days_later: int) -> str:
-        return f"floor((unix_date(dt) + {days_later}) / {2 * lookback_days + 1})"
-
-    periods = F.expr(f"explode(sequence({period(-lookback_days)}, {period(lookback_days)}))")
-    larger = as_side(filed.withColumn("period", periods), 1)
-    larger = larger.withColumnsRenamed({"word_1": "word_2", "period_1": "period_2"})
-    smaller = filed.where(f"{100 + percent} * remaining >= {2 * percent} * size")
-    smaller = smaller.withColumn("period", F.expr(period(0)))
+    days = texts.select("text", "number").join(sendings, "text").select("number", "dt")
+    outlines = materialize(_outlines(texts, percent).join(days, "number"))
+    tops = [width * WORDS_PER_LONG for width in WIDTHS[:-1]]
+    classes = ", ".join(map(str, zip(WIDTHS, [0, *tops], [*tops, 2**31 - 1], strict=True)))
+    classed = outlines.selectExpr("*", f"inline(array({classes})) AS (width, above, up_to)").where("size <= up_to")
+
+    def filed(rows: DataFrame, days_around: int, least_shared: str) -> DataFrame:
+        length = LOOKBACKS_PER_PERIOD * lookback_days + 1
+        first, last = (f"floor((unix_date(dt) + {shift}) / {length})" for shift in (-days_around, days_around))
+        entries = (
+            with_computed(rows, {"signature": _folded_signature()})
+            .withColumn("period", F.expr(f"explode(sequence({first}, {last}))"))
+            .selectExpr("*", "posexplode(prefix) AS (place, word)")
+            .withColumn("room", F.expr("size - place + extra"))
+            .where(f"word IS NOT NULL AND {least_shared}")
+        )
+        return entries.selectExpr("xxhash64(word, period, width) AS key", *ENTRY)
+
+    larger = filed(classed.where("size > above"), 0, "true")
+    smaller = filed(classed, lookback_days, f"{100 + percent} * room >= {percent} * (size + greatest(size, above))")
+    differing = " + ".join(
+        f"coalesce(bit_count(get(signature_1, {i}) ^ get(signature_2, {i})), 0)" for i in range(WIDTHS[-1])
+    )
     return (
-        fan_out(larger, as_side(smaller, 2), ["word_2", "period_2"])
-        .where(f"(size_2, text_2) < (size_1, text_1) AND abs(datediff(dt_1, dt_2)) <= {lookback_days}")
-        .where(f"{100 + percent} * least(remaining_1, remaining_2) >= {percent} * (size_1 + size_2)")
-        .select("text_1", "text_2")
+        fan_out(_keyed_side(larger, 1), _keyed_side(smaller, 2).hint("merge"), ["key"], PARTNERS_PER_TASK)
+        .where(f"abs(datediff(dt_1, dt_2)) <= {lookback_days}")
+        .where("size_2 < size_1 OR (size_2 = size_1 AND number_2 < number_1)")
+        .where(f"{100 + percent} * least(room_1 - extra_1 + extra_2, room_2) >= {percent} * (size_1 + size_2)")
+        .where(f"{100 + percent} * ({differing}) <= {100 - percent} * (size_1 + size_2)")
+        .groupBy("number_1", "number_2", "dt_1", "dt_2", "extra_2")
+        .count()
+        .where("count > extra_2")
+        .select("number_1", "number_2")
         .distinct()
     )
+
+
+def _keyed_side(entries: DataFrame, side: int) -> DataFrame:
+    return entries.toDF("key", *side_columns(ENTRY, side))
+
+
+def _outlines(texts: DataFrame, percent: int) -> DataFrame:
+    """Each text's ``size``, widest ``signature`` and ``prefix``: its rarest words, null where no other text has one.
+
+    A text too long for its signature to tell much gets ``extra`` words of prefix, and must share as many more
+    there. Words are hashed; two that collide only add candidates.
+    """
+    words = texts.selectExpr("number", "bigint(size(words)) AS size", "explode(words) AS word")
+    words = words.withColumn("word", F.hash("word"))
+    counted = attach(words, words.groupBy("word").agg(F.count("*").alias("n_texts")), ["word"])
+    parities = ", ".join(
+        f"bit_xor(if(pmod(shiftright(word, 6), {WIDTHS[-1]}) = {i}, shiftleft(1L, word), 0L))" for i in range(WIDTHS[-1])
+    )
+    by_text = counted.repartition(shuffle_partitions(texts), "number").groupBy("number", "size")
+    ranked = by_text.agg(
+        F.expr("sort_array(collect_list(struct(n_texts, word))) AS words"), F.expr(f"array({parities}) AS signature")
+    )
+    rarest = f"slice(words, 1, int(size - {percent} * size div 100 + extra + 1))"
+    prefix = f"transform({rarest}, entry -> if(entry.n_texts > 1, entry.word, NULL)) AS prefix"
+    extra = F.expr(f"if(size > {WIDTHS[-1] * WORDS_PER_LONG}, size div {WORDS_PER_EXTRA}, 0)")
+    return ranked.withColumn("extra", extra).selectExpr("number", "size", "extra", "signature", prefix)
+
+
+def _folded_signature() -> Column:
+    """The ``signature`` folded onto itself until it is ``width`` longs wide."""
+
+    def folded(width: int) -> str:
+        return ", ".join(" ^ ".join(f"signature[{i}]" for i in range(own, WIDTHS[-1], width)) for own in range(width))
+
+    return F.expr(f"CASE width {' '.join(f'WHEN {width} THEN array({folded(width)})' for width in WIDTHS)} END")

@@ -6,6 +6,7 @@ import re
 from datetime import UTC, datetime, timedelta
 from itertools import combinations
 
+from nearkin.operators.articles import rewrites
 from nearkin.operators.articles.rewrites import rewritten_pairs
 from tests.helpers import assert_rows, frame
 
@@ -57,3 +58,26 @@ def test_pairs_equal_plain_python_on_odd_rows(spark):
     expected = list(plain_pairs(posts))
     assert len(expected) > 100
     assert_rows(rewritten_pairs(frame(spark, posts + posts[:30], "posts")), expected)
+
+
+def test_posts_of_any_length_pair_at_exactly_three_fifths(spark):
+    posts = []
+    for number, fifth in enumerate([1, 12, 13, 20, 26, 50, 52, 100, 103, 171, 900]):
+        first = 10_000 * number
+        spans = [(0, 5 * fifth), (0, 3 * fifth), (0, 3 * fifth - 1), (0, 4 * fifth), (fifth, 5 * fifth)]
+        for start, stop in spans:
+            posts.append((len(posts), f"u{len(posts)}", MIDNIGHT, body(first + start, first + stop)))
+    expected = list(plain_pairs(posts))
+    assert sum(pair[5] == 0.6 for pair in expected) >= 20
+    assert_rows(rewritten_pairs(frame(spark, posts, "posts")), expected)
+
+
+def test_words_shared_by_chance_make_hardly_any_candidates(spark, monkeypatch):
+    seen, candidates = [], rewrites._candidates
+    monkeypatch.setattr(rewrites, "_candidates", lambda *given: seen.append(candidates(*given)) or seen[-1])
+    chance = random.Random(1)
+    drawn = [chance.sample(range(1_000), 40) for _ in range(400)]
+    drawn += [chance.sample(range(1_000, 30_000), 2_000) for _ in range(40)]
+    posts = [(n, f"u{n}", MIDNIGHT, " ".join(f"w{word}" for word in words)) for n, words in enumerate(drawn)]
+    assert_rows(rewritten_pairs(frame(spark, posts, "posts")), [])
+    assert seen[0].count() < 40
