@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearkin.operators.graphs.network import Network, gather
-from nearkin.plans.scratch import materialize
+from nearkin.operators.graphs.network import Cohorts, Network, gather
+from nearkin.plans.scratch import materialize, pinned
 
-FRONTIER_EDGES = 5_000_000
+FRONTIER_EDGES = 200_000
 
 
 def core_numbers(network: Network, frontier_edges: int = FRONTIER_EDGES) -> DataFrame:
@@ -18,6 +18,7 @@ def core_numbers(network: Network, frontier_edges: int = FRONTIER_EDGES) -> Data
     neighbours stand at k or more. The values only fall, and they stop at the core numbers
     (Montresor, De Pellegrini and Miorandi, 2013). Neighbours are counted per value before the
     shuffle, so a hub is ranked from a short histogram and not from its whole neighbourhood.
+    No pass broadcasts a table, since the driver would have to collect it anew each time.
 
     Args:
         frontier_edges: From this many listed edges, a pass visits only the neighbours of nodes
@@ -25,7 +26,8 @@ def core_numbers(network: Network, frontier_edges: int = FRONTIER_EDGES) -> Data
     """
     degrees = materialize(network.degrees())
     settle = _settle_by_frontier if network.edges.count() >= frontier_edges else _settle_all
-    return degrees.join(settle(network, degrees.toDF("node", "core")), "node")
+    cohorts = network.cohorts and Cohorts(network.cohorts.members.hint("merge"), network.cohorts.edges.hint("merge"))
+    return degrees.join(settle(Network(network.edges, cohorts), degrees.toDF("node", "core")).hint("merge"), "node")
 
 
 def _settle_all(network: Network, cores: DataFrame) -> DataFrame:
@@ -37,20 +39,25 @@ def _settle_all(network: Network, cores: DataFrame) -> DataFrame:
 
 
 def _settle_by_frontier(network: Network, cores: DataFrame) -> DataFrame:
-    """Revise the neighbours of the nodes that fell until none does."""
-    frontier = None
-    while True:
-        fallen = materialize(_supported_cores(network, cores, frontier).join(cores, "node").where("supported < core"))
-        if fallen.isEmpty():
-            return cores
-        revised = cores.join(fallen.drop("core"), "node", "left")
-        cores = materialize(revised.selectExpr("node", "coalesce(supported, core) AS core"))
-        signals = gather(network.edges, network.pools(), fallen.selectExpr("node", "true AS value"), F.max)
-        frontier = materialize(signals.select("node").distinct())
+    """Revise the nodes that a neighbour fell below until none falls."""
+    with pinned(network.edges, "node_1") as edges:
+        network, frontier = Network(edges, network.cohorts), None
+        # Every edge is there both ways, so the same rows also serve for a join on the other end.
+        mirrored = edges.selectExpr("node_2 AS node_1", "node_1 AS node_2")
+        while True:
+            supported = _supported_cores(network, cores, frontier).join(cores.hint("merge"), "node")
+            fallen = materialize(supported.where("supported < core").selectExpr("node", "supported AS value"))
+            if fallen.isEmpty():
+                return cores
+            revised = cores.join(fallen.hint("merge"), "node", "left")
+            cores = materialize(revised.selectExpr("node", "coalesce(value, core) AS core"))
+            lowest = gather(mirrored, network.pools(), fallen, F.min).groupBy("node").agg(F.min("value").alias("value"))
+            frontier = materialize(lowest.join(cores.hint("merge"), "node").where("value < core").select("node"))
 
 
 def _supported_cores(network: Network, cores: DataFrame, frontier: DataFrame | None = None) -> DataFrame:
     """For each node, or each in the frontier, the greatest k ``supported`` by k neighbours."""
+    cores, frontier = cores.hint("merge"), None if frontier is None else frontier.hint("merge")
     edges = network.edges if frontier is None else network.edges.join(frontier.toDF("node_1"), "node_1", "left_semi")
     votes = gather(edges, network.pools(), cores.withColumn("value", F.lit(1)), F.sum, by=["core"])
     if network.cohorts:

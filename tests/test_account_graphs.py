@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from nearkin.operators.accounts import copying, groups
 from nearkin.operators.accounts.communities import account_communities, sharing_graph
 from nearkin.operators.accounts.contacts import Contacts, repeated_contacts
+from nearkin.operators.graphs import cores
 from nearkin.operators.graphs import network as network_module
 from nearkin.operators.graphs.communities import _best_moves
 from nearkin.operators.graphs.components import connected_components
@@ -19,10 +20,11 @@ from nearkin.operators.graphs.cores import core_numbers
 from nearkin.operators.graphs.weighted import WeightedGraph
 from nearkin.plans.concurrency import run_together
 from nearkin.plans.frames import both_ways
+from nearkin.plans.scratch import materialize
 from nearkin.queries import inputs
 from nearkin.queries.accounts import account_core_numbers, sameday_account_pairs_daily
 from tests import brute
-from tests.helpers import article_frame, assert_rows, frame
+from tests.helpers import article_frame, assert_rows, final_plan, frame
 from tests.samples import flip, instant, story_articles
 
 DAY = date(2024, 2, 26)
@@ -94,6 +96,17 @@ def test_hops_to_the_nearest_confirmed_account(spark, contacts):
     assert_rows(groups.abuse_hops(contacts, reviews), expected)
 
 
+@pytest.mark.parametrize("frontier_edges", [10**6, 0], ids=["all nodes", "frontier"])
+def test_passes_over_core_numbers_broadcast_nothing(spark, monkeypatch, frontier_edges):
+    plans = []
+    monkeypatch.setattr(cores, "materialize", lambda rows: plans.append(final_plan(rows)) or materialize(rows))
+    edges = frame(spark, [(1, 2), (2, 3), (1, 3), (3, 4), (4, 5)], "node_1 int, node_2 int")
+    found = core_numbers(network_module.Network(materialize(both_ways(edges))), frontier_edges)
+    assert_rows(found, [(1, 2, 2), (2, 2, 2), (3, 3, 2), (4, 2, 1), (5, 1, 1)])
+    assert len(plans) > 2
+    assert not [plan for plan in plans if "Broadcast" in plan]
+
+
 def test_two_step_reach(network):
     expected = [(node, len(near), len(near.union(*(GRAPH[other] for other in near)))) for node, near in GRAPH.items()]
     assert_rows(groups.account_reach(network), expected)
