@@ -29,6 +29,7 @@ from nearkin.operators.articles.matching import (
     link_fresh_groups,
 )
 from nearkin.operators.articles.repeats import repeated_groups
+from nearkin.plans.concurrency import run_together
 from nearkin.plans.frames import union_all
 from nearkin.plans.scratch import materialize
 from nearkin.plans.skew import CopyGroups, attach
@@ -74,14 +75,25 @@ class Arrivals:
     def _links(self) -> DataFrame:
         return link_fresh_groups(self._copies.groups, self._rules)
 
+    def _pairs(self, links: DataFrame) -> DataFrame:
+        return expand_pairs(self._copies, links).select(*ARTICLE_PAIR)
+
+    def _repeats(self, links: DataFrame) -> DataFrame:
+        repeats = attach(self._copies.rows, repeated_groups(links), GROUP, "left_semi")
+        return materialize(repeats.join(self._store.read(REPEATS, self._days), ARTICLE, "left_anti").select(*ARTICLE))
+
     def new_pairs(self) -> DataFrame:
         """The matches that have a new article on either side."""
-        return expand_pairs(self._copies, self._links()).select(*ARTICLE_PAIR)
+        return self._pairs(self._links())
 
     def new_repeats(self) -> DataFrame:
         """The articles, new or stored, that are repeats now and not in the ``repeats`` table yet."""
-        repeats = attach(self._copies.rows, repeated_groups(self._links()), GROUP, "left_semi")
-        return materialize(repeats.join(self._store.read(REPEATS, self._days), ARTICLE, "left_anti").select(*ARTICLE))
+        return self._repeats(self._links())
+
+    def new_pairs_and_repeats(self) -> list[DataFrame]:
+        """Both of the above, stored, from a single search for matches."""
+        links = materialize(self._links())
+        return run_together(self._store.spark, [lambda: materialize(self._pairs(links)), lambda: self._repeats(links)])
 
 
 def merge_pairs(

@@ -96,7 +96,7 @@ def rollup_amounts(pairs: DataFrame, repeats: DataFrame) -> dict[Table, DataFram
 
 def _merge_matches(store: Store, changes: Changes, arrivals: Arrivals) -> list[DataFrame]:
     """Add the new articles, pairs and repeats to their tables and to the six rollups."""
-    pairs, repeats = run_together(store.spark, [lambda: materialize(arrivals.new_pairs()), arrivals.new_repeats])
+    pairs, repeats = arrivals.new_pairs_and_repeats()
     changes.append(ARTICLES, arrivals.new)
     changes.append(TABLES["pairs"], pairs)
     changes.append(REPEATS, repeats)

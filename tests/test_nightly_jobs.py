@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from nearkin import cli, filesystem
-from nearkin.jobs import purge
+from nearkin.jobs import article_updates, purge
 from nearkin.jobs.account_updates import open_accounts
 from nearkin.jobs.article_updates import BAND_INDEX, PAIRS, REPEATS
 from nearkin.jobs.nightly_names import CLUSTER_CHANGES, CLUSTERS
@@ -193,3 +193,12 @@ def test_models_queues_and_partitions_stay_under_the_output_folder(spark, run, t
     run("query", "--name", "fingerprint_validate")
     published = tmp_path / "output" / "published" / "fingerprint_validate"
     assert list(published.glob("articles/dt=*")) and list(published.glob("rejected_deliveries/*.parquet"))
+
+
+def test_a_night_searches_for_matches_once(spark, tmp_path, monkeypatch):
+    searches, link = [], article_updates.link_fresh_groups
+    monkeypatch.setattr(article_updates, "link_fresh_groups", lambda *given: searches.append(given) or link(*given))
+    store = Store(spark, f"{tmp_path}/output")
+    log = apply_night(store, frame(spark, awkward_tables()["fingerprints"], "fingerprints"), DAY)
+    assert log.where("table_name IN ('pairs', 'repeat_counts_daily') AND n_rows > 0").count() == 2
+    assert len(searches) == 1
