@@ -146,3 +146,13 @@ def test_short_periods_of_unpacked_buckets_change_no_pair(spark, monkeypatch):
     articles = story_articles(5)
     marked = article_frame(spark, articles).withColumn("fresh", F.lit(True))
     assert_rows(match_fresh(marked), brute.article_pairs(articles))
+
+
+def test_full_buckets_hold_a_fresh_group_once(spark, monkeypatch):
+    filed, join = [], matching.hamming_join
+    monkeypatch.setattr(matching, "_bucket_density", lambda groups, rules: 60)
+    monkeypatch.setattr(matching, "hamming_join", lambda *sides, **how: filed.extend(sides) or join(*sides, **how))
+    articles = story_articles(5)
+    marked = article_frame(spark, articles).withColumn("fresh", F.lit(True))
+    assert_rows(match_fresh(marked), brute.article_pairs(articles))
+    assert sum(rows.count() for rows in set(filed)) <= 2 * len({article[1:] for article in articles})
