@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.operators.graphs.network import Pools
 from nearkin.plans.frames import as_side, swap_sides, union_all
-from nearkin.plans.scratch import materialize
+from nearkin.plans.scratch import materialize, pinned
 from nearkin.plans.skew import attach
 
 
@@ -25,8 +25,10 @@ def pagerank(edges: DataFrame, pools: Pools | None = None, iterations: int = 20,
     """
     nodes, flow = _transitions(_weighted_flow(edges, pools), damping)
     steps = [nodes.withColumn("mass", F.lit(1.0))]
-    for _ in range(iterations):
-        steps.append(materialize(flow.push(steps[-1])))
+    with pinned(flow.edges, "node_1") as by_sender:
+        flow = replace(flow, edges=by_sender)
+        for _ in range(iterations):
+            steps.append(materialize(flow.push(steps[-1])))
     walk = union_all(rows.withColumn("step", F.lit(step)) for step, rows in enumerate(steps))
     totals = dict(walk.groupBy("step").sum("mass").collect())
     spreads = _even_spreads([totals.get(step, 0.0) for step in range(len(steps))])

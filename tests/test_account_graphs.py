@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nearkin.operators.accounts import copying, groups
 from nearkin.operators.accounts.communities import account_communities, sharing_graph
 from nearkin.operators.accounts.contacts import Contacts, repeated_contacts
-from nearkin.operators.graphs import cores
+from nearkin.operators.graphs import cores, pagerank
 from nearkin.operators.graphs import network as network_module
 from nearkin.operators.graphs.communities import _best_moves
 from nearkin.operators.graphs.components import connected_components
@@ -128,6 +128,19 @@ def test_source_rank(contacts):
     assert dict(copying.source_rank(contacts, iterations=4).collect()) == pytest.approx(expected, rel=1e-9)
 
 
+def test_rank_iterations_shuffle_scores_and_not_edges(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = []
+    monkeypatch.setattr(pagerank, "materialize", lambda rows: plans.append(final_plan(rows)) or materialize(rows))
+    votes = [(1, 2), (2, 3), (3, 1), (1, 3)]
+    edges = frame(spark, votes, "node_1 int, node_2 int").withColumn("weight", F.lit(1))
+    scores = pagerank.pagerank(edges, iterations=2)
+    assert dict(scores.collect()) == pytest.approx(brute.pagerank(votes, iterations=2), rel=1e-9)
+    above_edges, held, _ = plans[-1].partition("SortMergeJoin")[2].partition("InMemoryTableScan")
+    assert held
+    assert "Exchange" not in above_edges
+
+
 def test_copiers_per_month(contacts):
     copiers, copied = defaultdict(set), defaultdict(set)
     for copier, _, later, source, simhash, earlier, _ in MATCHES:
