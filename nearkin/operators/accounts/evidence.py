@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nearkin.operators.accounts.contacts import CROWD_SIZE
 from nearkin.operators.accounts.copying import RELATIONS
 from nearkin.operators.articles.fingerprints import ARTICLE
-from nearkin.operators.articles.matching import GROUP, group_articles, link_groups, links_both_ways
+from nearkin.operators.articles.matching import GROUP, group_articles, link_groups, linked_articles, links_both_ways
 from nearkin.plans.concurrency import run_together
 from nearkin.plans.frames import as_side, both_ways, plain_side, side_columns, swap_sides, union_all
 from nearkin.plans.ordering import with_totals_before
@@ -42,16 +42,18 @@ def review_evidence(
     copies = group_articles(articles.selectExpr(*ARTICLE, "first_loaded_at AS arrived").dropna())
     links = materialize(link_groups(copies.groups, rules))
     smaller_first = swap_sides(links.where("NOT within"), F.col("n_copies_1") > F.col("n_copies_2"))
-    fringe = materialize(copies.expand(smaller_first, 1))
+    matched = group_articles(linked_articles(copies.rows, links))
+    fringe = materialize(matched.expand(smaller_first, 1))
 
     article_gains, (partner_gains, in_crowds) = run_together(
         reviews.sparkSession,
         [
-            lambda: _article_gains(copies.rows, links, fringe, reviewed),
-            lambda: _partners(_pool_members(copies.rows, fringe), moments, reviewed, crowd_size),
+            lambda: _article_gains(copies.rows, matched.rows, links, fringe, reviewed),
+            lambda: _partners(_pool_members(matched.rows, fringe), moments, reviewed, crowd_size),
         ],
     )
-    figures = with_totals_before(moments, union_all([article_gains, partner_gains]), ["account_id"], "instant")
+    gains = _by_review(union_all([article_gains, partner_gains]), moments)
+    figures = with_totals_before(moments, gains, ["account_id"], "instant")
     figures = figures.join(in_crowds, MOMENT, "left").withColumnRenamed("instant", "reviewed_at")
     return reviews.join(figures, ["account_id", "reviewed_at"], "left").selectExpr(
         *reviews.columns,
@@ -61,18 +63,20 @@ def review_evidence(
     )
 
 
-def _article_gains(articles: DataFrame, links: DataFrame, fringe: DataFrame, reviewed: DataFrame) -> DataFrame:
-    """When each article of a reviewed account arrived, and when it was first known to stand in each relation.
+def _article_gains(
+    articles: DataFrame, matched: DataFrame, links: DataFrame, fringe: DataFrame, reviewed: DataFrame
+) -> DataFrame:
+    """When each article arrived, and when one of a reviewed account was first known to stand in each relation.
 
     Of the two accounts that were first to send a matching article, one is not the article's own.
     """
     relation = F.expr(f"CASE {' '.join(f'WHEN {test} THEN {name!r}' for name, test in RELATIONS.items())} END")
-    met = links_both_ways(links).join(as_side(_first_two(articles, GROUP), 2), side_columns(GROUP, 2))
+    met = links_both_ways(links).join(as_side(_first_two(matched, GROUP), 2), side_columns(GROUP, 2))
     met = met.groupBy(*plain_side(GROUP, 1), relation.alias("relation"), *plain_side(["account_id"], 2))
     met = _first_two(met.agg(F.min("arrived_2").alias("arrived")), [*GROUP, "relation"])
     firsts = met.groupBy(*GROUP).agg(F.collect_list(F.struct("relation", "account_id", "arrived")).alias("firsts"))
 
-    own = fringe.withColumn("account_id_2", F.col("account_id_1")).join(as_side(articles, 2), side_columns(ARTICLE, 2))
+    own = fringe.withColumn("account_id_2", F.col("account_id_1")).join(as_side(matched, 2), side_columns(ARTICLE, 2))
     own = both_ways(own).where("dt_1 >= dt_2").groupBy(*plain_side(ARTICLE, 1))
     self_repeats = own.agg(F.min(F.greatest("arrived_1", "arrived_2")).alias("n_self"))
 
@@ -83,13 +87,22 @@ def _article_gains(articles: DataFrame, links: DataFrame, fringe: DataFrame, rev
         for name in RELATIONS
     ]
     instants = (
-        attach(articles.join(reviewed, "account_id", "left_semi"), firsts, GROUP, "left")
+        attach(matched.join(reviewed, "account_id", "left_semi"), firsts, GROUP, "left")
         .join(self_repeats, ARTICLE, "left")
-        .selectExpr("account_id", "arrived AS n_articles", *known_at, "n_self")
+        .selectExpr("account_id", *known_at, "n_self")
         .withColumn("n_copied", F.least("n_borrowed", "n_sameday", "n_self"))
     )
     gains = instants.unpivot("account_id", instants.columns[1:], "figure", "instant").dropna()
-    return gains.selectExpr(*MOMENT, *(f"int(figure = '{name}') AS {name}" for name in instants.columns[1:]))
+    gains = gains.selectExpr(*MOMENT, *(f"int(figure = '{name}') AS {name}" for name in instants.columns[1:]))
+    return union_all([articles.selectExpr("account_id", "arrived AS instant", "1 AS n_articles"), gains])
+
+
+def _by_review(gains: DataFrame, moments: DataFrame) -> DataFrame:
+    """The gains that some review sees. Those before an account's first share one instant, and so become one step."""
+    spans = moments.groupBy("account_id").agg(F.min("instant").alias("first"), F.max("instant").alias("last"))
+    seen = attach(gains, spans, ["account_id"]).where("instant < last")
+    instant = F.expr("greatest(instant, timestamp_micros(unix_micros(first) - 1))")
+    return seen.withColumn("instant", instant).drop("first", "last")
 
 
 def _first_two(senders: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,7 +1,8 @@
 """A feed in which no two articles match, with a stand-in for every article that is left out.
 
 The articles of a copy group match each other and the same others, so only the group's first can be kept.
-The choice is therefore made between groups, and a million copies cost as much as one.
+The choice is therefore made between groups, and a million copies cost as much as one. An article without
+a match takes no part in the choice: it is kept and stands for itself.
 """
 
 from __future__ import annotations
@@ -10,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.operators.articles.fingerprints import ARTICLE
-from nearkin.operators.articles.matching import GROUP, group_articles, link_groups
+from nearkin.operators.articles.matching import GROUP, group_articles, link_groups, linked_articles
 from nearkin.operators.graphs.independent import greedy_independent_set
 from nearkin.operators.graphs.network import EDGE
-from nearkin.plans.frames import as_side, both_ways, plain_side, side_columns
+from nearkin.plans.frames import as_side, both_ways, side_columns
 from nearkin.plans.ordering import with_position
 from nearkin.plans.scratch import materialize
-from nearkin.plans.skew import attach
+from nearkin.plans.skew import attach, count_copies
 from nearkin.rules import ARTICLE_RULES, ArticleRules
 
 LEADER = "struct(first.account_id, simhash, dt)"
@@ -30,25 +31,26 @@ def choose_feed(articles: DataFrame, rules: ArticleRules = ARTICLE_RULES) -> Dat
     columns name the article itself if it is kept, and else the first kept one that it matches. ``n_held`` counts
     the others for which an article is shown. Articles of later days change nothing else.
     """
+    copies = group_articles(articles.select(*ARTICLE, "first_loaded_at"))
+    links = materialize(link_groups(copies.groups, rules))
     first = F.min(F.struct("first_loaded_at", "account_id"))
-    copies = group_articles(articles.select(*ARTICLE, "first_loaded_at"), {"first": first})
-    stand_ins = copies.groups.join(_stand_ins(copies.groups, rules), GROUP, "left")
+    linked = count_copies(linked_articles(copies.rows, links), GROUP, {"first": first})
+    stand_ins = linked.join(_stand_ins(linked, links.where("NOT within")), GROUP, "left")
     groups = materialize(stand_ins.selectExpr(*GROUP, "n_copies", f"coalesce(shown, {LEADER}) AS shown"))
     audiences = groups.groupBy("shown.simhash", "shown.dt").agg(F.sum("n_copies").alias("n_articles"))
-    judged = attach(copies.rows, groups.join(audiences, GROUP, "left"), GROUP)
+    judged = attach(copies.rows, groups.join(audiences, GROUP, "left"), GROUP, "left")
+    judged = judged.withColumn("shown", F.coalesce("shown", F.struct(*ARTICLE)))
     return judged.withColumn("kept", F.struct(*ARTICLE) == F.col("shown")).selectExpr(
         *ARTICLE,
         "kept",
         *(f"shown.{column} AS shown_{column}" for column in ARTICLE),
-        "if(kept, n_articles - 1, 0) AS n_held",
+        "if(kept, coalesce(n_articles, 1) - 1, 0) AS n_held",
     )
 
 
-def _stand_ins(groups: DataFrame, rules: ArticleRules) -> DataFrame:
+def _stand_ins(groups: DataFrame, links: DataFrame) -> DataFrame:
     """The groups that are held back whole, each with the article ``shown`` for it."""
-    links = materialize(link_groups(groups, rules).where("NOT within"))
-    linked = groups.join(both_ways(links).select(*plain_side(GROUP, 1)).distinct(), GROUP, "left_semi")
-    nodes = materialize(with_position(linked, [], ["dt", "first", "simhash"], "node"))
+    nodes = materialize(with_position(groups, [], ["dt", "first", "simhash"], "node"))
     for side in (1, 2):
         links = links.join(as_side(nodes.select(*GROUP, "node"), side), side_columns(GROUP, side))
     edges = materialize(links.select(*EDGE))

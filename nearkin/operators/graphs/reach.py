@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.operators.graphs.network import Network, Pools, gather
 from nearkin.plans.frames import union_all
 from nearkin.plans.scratch import materialize
+from nearkin.plans.skew import attach
 
-# 2^11 HyperLogLog registers: a standard error of 2.3% in at most 2 KB per node.
-REACH_SKETCH_BITS = 11
+# A neighbourhood is sampled down to about this many nodes, which keeps the standard error of a reach below 2.3%.
+REACH_SAMPLE = 512
+MAX_ID = 2**63 - 1
+# The neighbours in one row, the edges in one block, and the sampled nodes that a task sorts at once.
+LIST_LENGTH = 10_000
+BLOCK_EDGES = 250_000
+SORTED_AT_ONCE = 1_000_000
 
 
 def hops_to_nearest(edges: DataFrame, pools: Pools | None, seeds: DataFrame) -> DataFrame:
@@ -34,13 +47,126 @@ def hops_to_nearest(edges: DataFrame, pools: Pools | None, seeds: DataFrame) ->
 def two_step_reach(network: Network) -> DataFrame:
     """Each node's exact ``degree``, and an estimate of the nodes within two steps, itself included.
 
-    Neighbourhoods travel as sketches of bounded size, so paths through a hub are never listed.
+    The network must be undirected. The largest neighbourhood around a node is counted exactly. What the others
+    add to it is counted among the nodes with the lowest hashes, at the rate that leaves ``REACH_SAMPLE`` of the
+    largest. Nodes with similar rates form blocks, and a sample travels once to each block that needs it, thinned
+    to that rate. So paths through a hub are never listed, and nothing but an id travels along an edge.
     """
-    degrees = materialize(network.degrees())
-    sketches = degrees.groupBy("node").agg(F.hll_sketch_agg("node", REACH_SKETCH_BITS).alias("value"))
-    for _ in range(2):
-        sketches = materialize(sketches)
-        nearby = gather(network.edges, network.pools(), sketches, F.hll_union_agg).unionByName(sketches)
-        sketches = nearby.groupBy("node").agg(F.hll_union_agg("value").alias("value"))
-    estimates = sketches.select("node", F.hll_sketch_estimate("value").alias("estimate"))
-    return degrees.join(estimates, "node").selectExpr("node", "degree", "greatest(estimate, degree + 1) AS est_reach")
+    nodes = materialize(network.degrees().withColumns({"id": _id("node"), "size": F.col("degree") + 1}))
+    lists = _neighbour_lists(network.edges, nodes)
+    parts, wanted = lists.select("id", "size", _thinned("others").alias("sample")), lists.drop("size")
+    if pools := network.pools():
+        members = pools.members.select(_id("node").alias("id"), _pool_id("pool").alias("target"))
+        links = pools.links.select(_pool_id("pool_2").alias("id"), _pool_id("pool_1").alias("target"))
+        alone = members.selectExpr("id", "1L AS size", "1 AS n_sampled", "array(id) AS sample")
+        around = _merged(links, _merged(members, alone, F.sum), F.sum).selectExpr("id AS target", "sample")
+        pooled = members.join(nodes, "id").join(around, "target")
+        samples = _joined_up(parts.union(pooled.select("id", "size", _thinned("sample"))))
+        samples = samples.unionByName(_merged(links, _merged(members, samples, F.max), F.max))
+        wanted = wanted.union(members.selectExpr("id", "array(target)"))
+    else:
+        samples = _joined_up(parts)
+
+    nearby = lists.selectExpr("explode(others) AS id", "size")
+    if pools:
+        nearby = nearby.union(members.join(samples.selectExpr("id AS target", "size"), "target").select("id", "size"))
+    wanted = wanted.join(nearby.groupBy("id").agg(F.max("size").alias("size")), "id")
+    estimates = _union_sizes(wanted, samples, max(math.ceil(network.edges.count() / BLOCK_EDGES), 1))
+    return nodes.join(estimates, "id").selectExpr("node", "degree", "estimate AS est_reach")
+
+
+def _id(node: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(node), 1)
+
+
+def _pool_id(pool: str) -> Column:
+    """Negative, since a pool may be named after one of its nodes."""
+    return F.bitwise_not(_id(pool))
+
+
+def _last_sampled() -> Column:
+    """The highest id in the sample of a set of this ``size``."""
+    return F.expr(f"if(size <= {REACH_SAMPLE}, {MAX_ID}L, ({MAX_ID}L div size) * {REACH_SAMPLE})").cast("double")
+
+
+def _thinned(ids: str) -> Column:
+    """The sampled ids as floats, which take half the bytes and tell a sample's members apart at any rate."""
+    return F.filter(F.col(ids).cast("array<float>"), lambda other: other <= _last_sampled())
+
+
+def _neighbour_lists(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node and its listed neighbours as ids in ``others``, stored. A hub has several rows."""
+    ends = edges.select(F.col("node_1").alias("node"), _id("node_2").alias("other")).union(nodes.select("node", "id"))
+    rows = ends.join(nodes, "node").groupBy("node", "id", "size", F.expr(f"other % ceil(size / {LIST_LENGTH})"))
+    return materialize(rows.agg(F.collect_list("other").alias("others")).select("id", "size", "others"))
+
+
+def _joined_up(parts: DataFrame) -> DataFrame:
+    """One stored, sorted ``sample`` of ``n_sampled`` ids per node."""
+    sample = F.expr("sort_array(array_distinct(flatten(collect_list(sample)))) AS sample")
+    return materialize(parts.groupBy("id", "size").agg(sample).withColumn("n_sampled", F.size("sample")))
+
+
+def _merged(routes: DataFrame, samples: DataFrame, combine: Callable[[str], Column]) -> DataFrame:
+    """The union of the samples that reach each ``target``, thinned for their combined ``size``.
+
+    ``n_sampled`` is that of the largest set among them.
+    """
+    largest = F.expr("max(struct(size, n_sampled)).n_sampled AS n_sampled")
+    sizes = routes.join(samples, "id").groupBy("target").agg(combine("size").alias("size"), largest)
+    offered = attach(routes, sizes, ["target"]).join(samples.select("id", "sample"), "id")
+    drawn = offered.select("target", "size", "n_sampled", F.explode_outer(_thinned("sample")).alias("other"))
+    by_target = drawn.distinct().groupBy(F.col("target").alias("id"), "size", "n_sampled")
+    return materialize(by_target.agg(F.sort_array(F.collect_list("other")).alias("sample")))
+
+
+def _union_sizes(wanted: DataFrame, samples: DataFrame, n_blocks: int) -> DataFrame:
+    """For each ``id``, an ``estimate`` of the union of the sets in its ``others``, the largest of which has ``size``.
+
+    There are ``n_blocks`` blocks for each halving of the sampling rate.
+    """
+
+    def flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        return pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
+
+    def estimate(asking: pa.Table, sets: pa.Table) -> pa.Table:
+        asking, sets = asking.sort_by("id"), sets.sort_by("other")
+        ids, rows, owners = np.unique(asking["id"].to_numpy(), return_index=True, return_inverse=True)
+        row, other = flat(asking["others"])
+        owner, source = owners[row], np.searchsorted(sets["other"].to_numpy(), other)
+        firsts = np.searchsorted(owner, np.arange(len(ids) + 1))
+
+        holder, member = flat(sets["sample"])
+        members, ranks = np.unique(member, return_inverse=True)
+        width, last = len(members) + 1, asking["last"].to_numpy()[rows]
+        starts = np.searchsorted(holder, np.arange(len(sets)))[source]
+        cuts = np.searchsorted(members, last, "right")
+        lengths = np.searchsorted(holder * width + ranks, source * width + cuts[owner]) - starts
+        before = np.cumsum(lengths) - lengths
+
+        counts = np.zeros(len(ids), np.int64)
+        _, runs = np.unique(before[firsts[:-1]] // SORTED_AT_ONCE, return_index=True)
+        for low, high in pairwise([*firsts[runs], len(owner)]):
+            places = np.repeat(starts[low:high] - before[low:high] + before[low], lengths[low:high])
+            met = np.repeat(owner[low:high] * width, lengths[low:high]) + ranks[places + np.arange(len(places))]
+            met.sort()
+            counts += np.bincount(met[np.diff(met, prepend=-1) > 0] // width, minlength=len(ids))
+
+        sizes, n_sampled = sets["size"].to_numpy(), sets["n_sampled"].to_numpy()
+        by_size = np.lexsort((n_sampled, sizes))
+        largest = by_size[np.maximum.reduceat(np.argsort(by_size)[source], firsts[:-1])]
+        beyond = np.rint((counts - n_sampled[largest]) * (MAX_ID / last)).astype(np.int64)
+        return pa.table({"id": ids, "estimate": sizes[largest] + beyond})
+
+    halvings = f"length(bin(size div {REACH_SAMPLE})) - 1"
+    block = F.expr(f"({halvings}) * {n_blocks}L + id % {n_blocks} AS block")
+    asking = wanted.select(block, "id", "others", _last_sampled().alias("last"))
+    requests = asking.select("block", F.explode("others").alias("other")).repartition("other").distinct()
+    sent = requests.join(samples.withColumnRenamed("id", "other"), "other").selectExpr(
+        "block AS to_block",
+        "other",
+        "size",
+        "n_sampled",
+        f"filter(sample, member -> member <= shiftright({MAX_ID}L, int(block div {n_blocks}))) AS sample",
+    )
+    return asking.groupBy("block").cogroup(sent.groupBy("to_block")).applyInArrow(estimate, "id long, estimate long")

@@ -97,9 +97,10 @@ def count_repeats(deliveries: DataFrame, root: str, rules: ArticleRules = ARTICL
         gains = union_all([arrivals.new.withColumn("n_articles", F.lit(1)), repeats.withColumn("n_repeats", F.lit(1))])
         stored = store.read(DAILY_COUNTS, partition_values(gains, "dt"))
         totals = (
-            union_all([gains, stored.join(gains.select(*keys).distinct(), keys, "left_semi")])
+            union_all([gains.withColumn("grew", F.lit(True)), stored])
             .groupBy(*keys)
-            .agg(F.sum("n_articles").alias("n_articles"), F.sum("n_repeats").alias("n_repeats"))
+            .agg(*(F.sum(name).alias(name) for name in ("n_articles", "n_repeats")), F.bool_or("grew").alias("grew"))
+            .where("grew")
         )
         changes.append(ARTICLES, arrivals.new)
         changes.append(REPEATS, repeats)
