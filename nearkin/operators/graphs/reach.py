@@ -49,7 +49,7 @@ def two_step_reach(network: Network) -> DataFrame:
 
     The network must be undirected. The largest neighbourhood around a node is counted exactly. What the others
     add to it is counted among the nodes with the lowest hashes, at the rate that leaves ``REACH_SAMPLE`` of the
-    largest. Nodes with similar rates form blocks, and a sample travels once to each block that needs it, thinned
+    largest. Nodes around the same hub form blocks, and a sample travels once to each block that needs it, thinned
     to that rate. So paths through a hub are never listed, and nothing but an id travels along an edge.
     """
     nodes = materialize(network.degrees().withColumns({"id": _id("node"), "size": F.col("degree") + 1}))
@@ -67,11 +67,12 @@ def two_step_reach(network: Network) -> DataFrame:
     else:
         samples = _joined_up(parts)
 
-    nearby = lists.selectExpr("explode(others) AS id", "size")
+    nearby = lists.selectExpr("explode(others) AS id", "size", "id AS hub")
     if pools:
-        nearby = nearby.union(members.join(samples.selectExpr("id AS target", "size"), "target").select("id", "size"))
-    wanted = wanted.join(nearby.groupBy("id").agg(F.max("size").alias("size")), "id")
-    estimates = _union_sizes(wanted, samples, max(math.ceil(network.edges.count() / BLOCK_EDGES), 1))
+        sized = members.join(samples.selectExpr("id AS target", "size"), "target")
+        nearby = nearby.union(sized.select("id", "size", "target"))
+    n_blocks = max(math.ceil(network.edges.count() / BLOCK_EDGES), 1)
+    estimates = _union_sizes(wanted.join(_blocks(nearby, n_blocks), "id"), samples, n_blocks)
     return nodes.join(estimates, "id").selectExpr("node", "degree", "estimate AS est_reach")
 
 
@@ -120,6 +121,20 @@ def _merged(routes: DataFrame, samples: DataFrame, combine: Callable[[str], Colu
     return materialize(by_target.agg(F.sort_array(F.collect_list("other")).alias("sample")))
 
 
+def _blocks(nearby: DataFrame, n_blocks: int) -> DataFrame:
+    """Each ``id`` with the ``size`` of the largest set around it, that of its ``hub``, and its ``block``.
+
+    Nodes with one hub tend to need the same samples, so they stay together as far as they fit. Dealt at random,
+    they would draw each sample into ever more blocks as the graph grows.
+    """
+    largest = nearby.groupBy("id").agg(F.expr("max(struct(size, hub)) AS largest"), F.count("*").alias("n_sets"))
+    nodes = materialize(largest.select("id", "largest.*", "n_sets"))
+    shares = nodes.groupBy("hub").agg(F.ceil(F.sum("n_sets") / BLOCK_EDGES).alias("n_shares"))
+    halvings = f"length(bin(size div {REACH_SAMPLE})) - 1"
+    block = f"({halvings}) * {n_blocks}L + pmod(hash(hub) + id % n_shares, {n_blocks}) AS block"
+    return attach(nodes, shares, ["hub"]).selectExpr("id", "size", block)
+
+
 def _union_sizes(wanted: DataFrame, samples: DataFrame, n_blocks: int) -> DataFrame:
     """For each ``id``, an ``estimate`` of the union of the sets in its ``others``, the largest of which has ``size``.
 
@@ -158,9 +173,7 @@ def _union_sizes(wanted: DataFrame, samples: DataFrame, n_blocks: int) -> DataFr
         beyond = np.rint((counts - n_sampled[largest]) * (MAX_ID / last)).astype(np.int64)
         return pa.table({"id": ids, "estimate": sizes[largest] + beyond})
 
-    halvings = f"length(bin(size div {REACH_SAMPLE})) - 1"
-    block = F.expr(f"({halvings}) * {n_blocks}L + id % {n_blocks} AS block")
-    asking = wanted.select(block, "id", "others", _last_sampled().alias("last"))
+    asking = wanted.select("block", "id", "others", _last_sampled().alias("last"))
     requests = asking.select("block", F.explode("others").alias("other")).repartition("other").distinct()
     sent = requests.join(samples.withColumnRenamed("id", "other"), "other").selectExpr(
         "block AS to_block",
