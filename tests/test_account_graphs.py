@@ -282,3 +282,12 @@ def test_the_pairs_of_a_pool_of_many_cohorts_are_made_by_all_tasks(spark, config
     cohorts = network_module.Pools(members, frame(spark, [(-1, -1)], "pool_1 long, pool_2 long")).as_cohorts()
     assert cohorts.edges.count() == 2000 * 1999
     assert len(shares) > 6 and max(shares) < 0.3 * sum(shares)
+
+
+def test_edges_to_lone_nodes_that_nobody_scouts_are_not_shuffled(spark):
+    edges = both_ways(spark.range(1, 31).selectExpr("0L AS node_1", "id AS node_2", "id AS weight"))
+    graph = WeightedGraph.of(edges, None, frame(spark, [(0, 7)], "node_1 long, node_2 long"))
+    nodes = materialize(graph.strengths().selectExpr("*", "1L AS size", "node AS community"))
+    turns = [_best_moves(graph, nodes, 930, 50, seed) for seed in range(9)]
+    assert next(filter(None, (moves.where("node = 0").first() for moves in turns))).target == 7
+    assert any("scouted" in line and "L > 1)" in line for line in final_plan(turns[0]).splitlines())
