@@ -156,3 +156,18 @@ def test_full_buckets_hold_a_fresh_group_once(spark, monkeypatch):
     marked = article_frame(spark, articles).withColumn("fresh", F.lit(True))
     assert_rows(match_fresh(marked), brute.article_pairs(articles))
     assert sum(rows.count() for rows in set(filed)) <= 2 * len({article[1:] for article in articles})
+
+
+def test_copy_groups_are_stored_in_order_of_days(spark):
+    groups = matching.group_articles(article_frame(spark, story_articles(5))).groups
+    files = groups.withColumn("file", F.input_file_name()).collect()
+    for file in {row.file for row in files}:
+        days = [row.dt for row in files if row.file == file]
+        assert days == sorted(days)
+
+
+def test_packed_buckets_give_the_same_lag_profile(spark, monkeypatch):
+    rows = article_frame(spark, story_articles(seed=7, n_stories=60, n_days=300))
+    expected = bag(diagnostics.lag_profile(rows))
+    monkeypatch.setattr(matching, "PACKING_GROUPS", 0)
+    assert bag(diagnostics.lag_profile(rows)) == expected
