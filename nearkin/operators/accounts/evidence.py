@@ -38,7 +38,8 @@ def review_evidence(
     known article the counts are 0 and ``originality`` is null. ``crowd_size`` changes only the plan.
     """
     moments = materialize(reviews.selectExpr("account_id", "reviewed_at AS instant").distinct())
-    reviewed = materialize(moments.select("account_id").distinct())
+    spans = moments.groupBy("account_id").agg(F.min("instant").alias("first"), F.max("instant").alias("last"))
+    reviewed = materialize(spans)
     copies = group_articles(articles.selectExpr(*ARTICLE, "first_loaded_at AS arrived").dropna())
     links = materialize(link_groups(copies.groups, rules))
     smaller_first = swap_sides(links.where("NOT within"), F.col("n_copies_1") > F.col("n_copies_2"))
@@ -52,7 +53,7 @@ def review_evidence(
             lambda: _partners(_pool_members(matched.rows, fringe), moments, reviewed, crowd_size),
         ],
     )
-    gains = _by_review(union_all([article_gains, partner_gains]), moments)
+    gains = _by_review(union_all([article_gains, partner_gains]), reviewed)
     figures = with_totals_before(moments, gains, ["account_id"], "instant")
     figures = figures.join(in_crowds, MOMENT, "left").withColumnRenamed("instant", "reviewed_at")
     return reviews.join(figures, ["account_id", "reviewed_at"], "left").selectExpr(
@@ -72,8 +73,10 @@ def _article_gains(
     """
     relation = F.expr(f"CASE {' '.join(f'WHEN {test} THEN {name!r}' for name, test in RELATIONS.items())} END")
     met = links_both_ways(links).join(as_side(_first_two(matched, GROUP), 2), side_columns(GROUP, 2))
-    met = met.groupBy(*plain_side(GROUP, 1), relation.alias("relation"), *plain_side(["account_id"], 2))
-    met = _first_two(met.agg(F.min("arrived_2").alias("arrived")), [*GROUP, "relation"])
+    met = met.select(*plain_side(GROUP, 1), relation.alias("relation"), *plain_side(["account_id", "arrived"], 2))
+    # A group has two rows per link at most, however many copies it has, so one shuffle serves the next three steps.
+    met = met.repartition(*GROUP).groupBy(*GROUP, "relation", "account_id")
+    met = _first_two(met.agg(F.min("arrived").alias("arrived")), [*GROUP, "relation"])
     firsts = met.groupBy(*GROUP).agg(F.collect_list(F.struct("relation", "account_id", "arrived")).alias("firsts"))
 
     own = fringe.withColumn("account_id_2", F.col("account_id_1")).join(as_side(matched, 2), side_columns(ARTICLE, 2))
@@ -87,7 +90,7 @@ def _article_gains(
         for name in RELATIONS
     ]
     instants = (
-        attach(matched.join(reviewed, "account_id", "left_semi"), firsts, GROUP, "left")
+        attach(matched.join(reviewed, "account_id").where("arrived < last"), firsts, GROUP, "left")
         .join(self_repeats, ARTICLE, "left")
         .selectExpr("account_id", *known_at, "n_self")
         .withColumn("n_copied", F.least("n_borrowed", "n_sameday", "n_self"))
@@ -97,10 +100,9 @@ def _article_gains(
     return union_all([articles.selectExpr("account_id", "arrived AS instant", "1 AS n_articles"), gains])
 
 
-def _by_review(gains: DataFrame, moments: DataFrame) -> DataFrame:
+def _by_review(gains: DataFrame, reviewed: DataFrame) -> DataFrame:
     """The gains that some review sees. Those before an account's first share one instant, and so become one step."""
-    spans = moments.groupBy("account_id").agg(F.min("instant").alias("first"), F.max("instant").alias("last"))
-    seen = attach(gains, spans, ["account_id"]).where("instant < last")
+    seen = gains.join(reviewed, "account_id").where("instant < last")
     instant = F.expr("greatest(instant, timestamp_micros(unix_micros(first) - 1))")
     return seen.withColumn("instant", instant).drop("first", "last")
 
@@ -126,12 +128,13 @@ def _partners(
     """The gains in ``n_partners`` outside each account's crowds, and ``n_in_crowds`` at each moment that has any.
 
     A group's senders reach both its pools, and its fringe reaches the senders. A listed partner is taken off
-    again once it turns up in one of the account's crowds, and so is the account itself.
+    again once it turns up in one of the account's crowds, and so is the account itself. What arrived
+    at or after an account's ``last`` review counts for none of its reviews, and is left out before partners are listed.
     """
     pools = "explode(array(pool, named_struct('simhash', pool.simhash, 'dt', pool.dt, 'fringe', NOT pool.fringe)))"
     own = members.selectExpr("partner AS account_id", "arrived", "pool.fringe AS outside", f"{pools} AS pool")
-    own = own.where("NOT (outside AND pool.fringe)").join(reviewed, "account_id", "left_semi")
-    reach = own.groupBy("account_id", "pool").agg(F.min("arrived").alias("since"))
+    own = own.where("NOT (outside AND pool.fringe)").join(reviewed, "account_id").where("arrived < last")
+    reach = own.groupBy("account_id", "last", "pool").agg(F.min("arrived").alias("since"))
     reach = materialize(attach(reach, members.groupBy("pool").agg(F.count("*").alias("size")), ["pool"]))
 
     by_size = Window.partitionBy("account_id").orderBy(F.desc("size"), "pool")
@@ -141,8 +144,8 @@ def _partners(
 
     first_met = F.min(F.greatest("since", "arrived"))
     met = fan_out(reach.join(crowds, ["account_id", "pool"], "left_anti"), members, ["pool"])
-    met = met.where("account_id <> partner").groupBy("account_id", "partner").agg(first_met.alias("instant"))
-    listed = materialize(met)
+    met = met.where("account_id <> partner AND arrived < last").groupBy("account_id", "partner")
+    listed = materialize(met.agg(first_met.alias("instant")))
     selves = crowds.selectExpr("account_id", "account_id AS partner").distinct()
     again = union_all([listed, selves]).join(crowds, "account_id").join(members, ["pool", "partner"])
     again = again.groupBy("account_id", "partner").agg(F.greatest(F.min("instant"), first_met).alias("instant"))
