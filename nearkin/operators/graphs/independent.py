@@ -4,6 +4,9 @@ A verdict can hang on a chain of earlier ones, and settling one step of all chai
 as many jobs as the longest has nodes. So each connected component is cut, in order, into *slices* of bounded
 size, and a task settles a whole slice in one sweep. Only a node that waits for an earlier slice is left for
 the next pass. One pass is enough unless a component is larger than a slice.
+
+Most nodes hang on no chain: they come before all their neighbours, or are next to one that does. Those are
+settled first, by joins, and components are sought only among the rest.
 """
 
 from __future__ import annotations
@@ -28,19 +31,34 @@ BATCH_ROWS = 10_000
 def greedy_independent_set(edges: DataFrame, slice_nodes: int = SLICE_NODES) -> DataFrame:
     """Each kept ``node`` of an undirected graph whose nodes are ``bigint``. ``slice_nodes`` changes only the plan."""
     edges = materialize(edges.selectExpr("greatest(node_1, node_2) AS node", "least(node_1, node_2) AS earlier"))
-    components = connected_components(edges.toDF(*EDGE)).selectExpr("node", "xxhash64(component) AS component")
-    placed = with_position(materialize(components), ["component"], ["node"], "place")
+    firsts = edges.selectExpr("earlier AS node").distinct().join(edges.select("node").distinct(), "node", "left_anti")
+    passes = [materialize(firsts)]
+    waiting = _undecided(edges.select("node").distinct(), edges, passes[0])
+    if waiting.isEmpty():
+        return passes[0]
+    edges = _among(edges, waiting)
+    components = connected_components(edges.union(waiting.select("node", "node")).toDF(*EDGE))
+    components = materialize(components.selectExpr("node", "xxhash64(component) AS component"))
+    placed = with_position(components, ["component"], ["node"], "place")
     waiting = materialize(placed.selectExpr("node", f"xxhash64(component, (place - 1) div {slice_nodes}) AS slice"))
-    passes = []
     while True:
-        kept = materialize(_sweep(waiting.join(edges, "node", "left")))
-        passes.append(kept)
-        beaten = edges.join(kept.toDF("earlier"), "earlier").select("node")
-        waiting = materialize(waiting.join(kept.union(beaten), "node", "left_anti"))
+        passes.append(materialize(_sweep(waiting.join(edges, "node", "left"))))
+        waiting = _undecided(waiting, edges, passes[-1])
         if waiting.isEmpty():
             return union_all(passes)
-        edges = edges.join(waiting, "node", "left_semi")
-        edges = materialize(edges.join(waiting.selectExpr("node AS earlier"), "earlier", "left_semi"))
+        edges = _among(edges, waiting)
+
+
+def _undecided(nodes: DataFrame, edges: DataFrame, kept: DataFrame) -> DataFrame:
+    """The nodes that are neither kept nor beaten by a kept one, stored."""
+    beaten = edges.join(kept.toDF("earlier"), "earlier").select("node")
+    return materialize(nodes.join(kept.union(beaten), "node", "left_anti"))
+
+
+def _among(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges between two of these nodes, stored."""
+    edges = edges.join(nodes, "node", "left_semi")
+    return materialize(edges.join(nodes.selectExpr("node AS earlier"), "earlier", "left_semi"))
 
 
 def _sweep(steps: DataFrame) -> DataFrame:

@@ -60,6 +60,14 @@ def test_a_very_long_chain_takes_one_pass(spark, monkeypatch):
     assert len(passes) == 1
 
 
+def test_components_are_sought_only_among_nodes_that_hang_on_a_chain(spark, monkeypatch):
+    searched, search = [], independent.connected_components
+    monkeypatch.setattr(independent, "connected_components", lambda edges: searched.append(edges) or search(edges))
+    edges = [(0, node) for node in range(1, 50)] + [(49, 50), (60, 61), (61, 62), (62, 63)]
+    assert_rows(independent.greedy_independent_set(frame(spark, edges, EDGES)), greedy(edges))
+    assert {node for edge in searched[0].collect() for node in edge} == {50, 62, 63}
+
+
 def test_the_feed_equals_taking_articles_in_turn(spark):
     rng, drifting = random.Random(1), [1]
     for _ in range(150):
