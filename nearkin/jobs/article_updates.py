@@ -50,6 +50,12 @@ BAND_INDEX = Table("band_index", f"{ARTICLE_SCHEMA}, band int, band_value int, i
 SMALL_BATCH_ROWS = 5_000
 
 
+def _mark_fresh(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct articles of both, ``fresh`` if they are not among the stored ones."""
+    both = union_all([batch, stored.withColumn("stored", F.lit(True))])
+    return both.groupBy(*ARTICLE).agg((F.count("stored") == 0).alias("fresh"))
+
+
 class Arrivals:
     """A batch of articles, repeats and all, set against those already in the store's ``articles`` table.
 
@@ -64,11 +70,14 @@ class Arrivals:
         rows_per_day = dict(batch.groupBy("dt").count().collect())
         reach = range(-rules.lookback_days, rules.lookback_days + 1)
         self._days = {str(shift_day(day, lag)) for day in rows_per_day for lag in reach}
-        stored = store.read(ARTICLES, self._days)
         if sum(rows_per_day.values()) <= SMALL_BATCH_ROWS:
-            stored = band_entries(stored, rules).join(band_entries(batch, rules), BUCKET, "left_semi")
-        nearby = union_all([batch, stored.withColumn("stored", F.lit(True))])
-        marked = nearby.groupBy(*ARTICLE).agg((F.count("stored") == 0).alias("fresh"))
+            entries = band_entries(store.read(ARTICLES, self._days), rules)
+            marked = _mark_fresh(batch, entries.join(band_entries(batch, rules), BUCKET, "left_semi"))
+        else:
+            # Only the batch's own days can hold its articles already; the days around them need no shuffle.
+            own_days = {str(day) for day in rows_per_day}
+            around = store.read(ARTICLES, self._days - own_days).withColumn("fresh", F.lit(False))
+            marked = _mark_fresh(batch, store.read(ARTICLES, own_days)).unionByName(around)
         self._copies = CopyGroups(marked, [*GROUP, "fresh"])
         self.new = self._copies.rows.where("fresh").drop("fresh")
 
