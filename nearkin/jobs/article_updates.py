@@ -51,16 +51,17 @@ SMALL_BATCH_ROWS = 5_000
 
 
 def _mark_fresh(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct articles of both, ``fresh`` if they are not among the stored ones."""
-    both = union_all([batch, stored.withColumn("stored", F.lit(True))])
-    return both.groupBy(*ARTICLE).agg((F.count("stored") == 0).alias("fresh"))
+    """The distinct articles of both, ``fresh`` if they are not among the stored ones. Each task gets few days."""
+    both = union_all([batch, stored.withColumn("stored", F.lit(True))]).select(*ARTICLE, "stored")
+    by_day = both.repartitionByRange("dt", "simhash", "account_id")
+    return by_day.groupBy(*ARTICLE).agg((F.count("stored") == 0).alias("fresh"))
 
 
 class Arrivals:
     """A batch of articles, repeats and all, set against those already in the store's ``articles`` table.
 
     Attributes:
-        new: The distinct articles of the batch that are not stored yet.
+        new: The distinct articles of the batch that are not stored yet. They are clustered by day.
     """
 
     def __init__(self, store: Store, articles: DataFrame, rules: ArticleRules = ARTICLE_RULES) -> None:
@@ -117,7 +118,7 @@ def merge_pairs(
     """
     arrivals = Arrivals(store, valid_deliveries(deliveries), rules)
     with store.commit() as changes:
-        changes.append(ARTICLES, arrivals.new)
+        changes.append(ARTICLES, arrivals.new, clustered=True)
         changes.append(PAIRS, arrivals.new_pairs().withColumn("origin", _origin(published_before)))
 
 
@@ -148,7 +149,7 @@ def apply_repeat_batch(store: Store, batch: int, deliveries: DataFrame, rules: A
         .agg(F.sum("n_repeats").alias("n_repeats"), F.max("last_batch").alias("last_batch"))
     )
     with store.commit(batch) as changes:
-        changes.append(ARTICLES, arrivals.new)
+        changes.append(ARTICLES, arrivals.new, clustered=True)
         changes.append(REPEATS, repeats)
         changes.replace(MONTHLY_REPEATS, totals, months)
     return True

@@ -102,7 +102,7 @@ def count_repeats(deliveries: DataFrame, root: str, rules: ArticleRules = ARTICL
             .agg(*(F.sum(name).alias(name) for name in ("n_articles", "n_repeats")), F.bool_or("grew").alias("grew"))
             .where("grew")
         )
-        changes.append(ARTICLES, arrivals.new)
+        changes.append(ARTICLES, arrivals.new, clustered=True)
         changes.append(REPEATS, repeats)
         changes.upsert(DAILY_COUNTS, totals.fillna(0), keys)
 
