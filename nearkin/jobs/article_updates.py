@@ -60,14 +60,19 @@ def _mark_fresh(batch: DataFrame, stored: DataFrame) -> DataFrame:
 class Arrivals:
     """A batch of articles, repeats and all, set against those already in the store's ``articles`` table.
 
+    Args:
+        reread: Whether ``articles`` is cheap to read twice, so that no copy of it is needed.
+
     Attributes:
         new: The distinct articles of the batch that are not stored yet. They are clustered by day.
     """
 
-    def __init__(self, store: Store, articles: DataFrame, rules: ArticleRules = ARTICLE_RULES) -> None:
+    def __init__(
+        self, store: Store, articles: DataFrame, rules: ArticleRules = ARTICLE_RULES, reread: bool = False
+    ) -> None:
         self._store = store
         self._rules = rules
-        batch = materialize(articles.select(*ARTICLE))
+        batch = articles.select(*ARTICLE) if reread else materialize(articles.select(*ARTICLE))
         rows_per_day = dict(batch.groupBy("dt").count().collect())
         reach = range(-rules.lookback_days, rules.lookback_days + 1)
         self._days = {str(shift_day(day, lag)) for day in rows_per_day for lag in reach}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from nearkin.functions.days import as_day, day_literal, parse_day, shift_day, utc_day
+from nearkin.functions.hashes import parse_hash
 from nearkin.functions.labels import is_ok, or_fault
 from nearkin.jobs.article_updates import ARTICLES, REPEATS, Arrivals
 from nearkin.operators.articles.fingerprints import (
@@ -69,21 +70,34 @@ def match_articles(
         day = parse_day(F.col("dt"))
         timely = F.datediff(utc_day("loaded_at"), day).between(-max_early_days, max_late_days)
         timely &= F.datediff(day_literal(watermark), day) <= max_late_days
-        judged = materialize(with_status(batch).withColumn("status", or_fault("untimely", ~timely)))
-        accepted = judged.where(is_ok())
-        arrivals = Arrivals(store, valid_deliveries(accepted), rules)
+        accepted, set_aside = _sort_out(with_status(batch).withColumn("status", or_fault("untimely", ~timely)))
+        arrivals = Arrivals(store, accepted, rules, reread=True)
         changes.append(LIVE_PAIRS, arrivals.new_pairs())
-        changes.append(SET_ASIDE, judged.where(~is_ok()))
+        changes.append(SET_ASIDE, set_aside)
 
-        watermark = max(watermark, accepted.agg(utc_day(F.max("loaded_at"))).first()[0] or date.min)
+        watermark = max(watermark, accepted.agg(F.max("load_day")).first()[0] or date.min)
         horizon = shift_day(watermark, -max_late_days - rules.lookback_days)
         changes.set_watermark(str(watermark))
         changes.drop(ARTICLES, [kept for kept in store.partitions(ARTICLES) if as_day(kept) < horizon])
-        changes.append(ARTICLES, arrivals.new.where(F.col("dt") >= day_literal(horizon)))
+        changes.append(ARTICLES, arrivals.new.where(F.col("dt") >= day_literal(horizon)), clustered=True)
 
     return into_store(deliveries, root, apply)
 
 
+def _sort_out(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted articles with their ``load_day``, and the other deliveries. Each row is stored in one form only."""
+    article = F.struct(
+        "account_id",
+        parse_hash(F.col("simhash")).alias("simhash"),
+        parse_day(F.col("dt")).alias("dt"),
+        utc_day("loaded_at").alias("load_day"),
+    )
+    forms = {"accepted": F.when(is_ok(), article), "refused": F.when(~is_ok(), F.struct(*SET_ASIDE.columns))}
+    stored = materialize(judged.select(*(form.alias(name) for name, form in forms.items())))
+    accepted, refused = (stored.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in forms)
+    return accepted, refused
+
+
 def count_repeats(deliveries: DataFrame, root: str, rules: ArticleRules = ARTICLE_RULES) -> DataStreamWriter:
     """Keep each account's articles and repeats per day in ``daily_counts``.
 
