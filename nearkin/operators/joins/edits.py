@@ -8,23 +8,37 @@ within k edits, so a bucket crowded by boilerplate is split by cutting up the pa
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearkin.functions.text import common_prefix_length
-from nearkin.plans.buckets import BucketLimits, Sides, bucket_join
-from nearkin.plans.frames import as_side, side_columns
+from nearkin.plans.buckets import BucketLimits, Lag, Sides, bucket_join
+from nearkin.plans.frames import as_side, side_columns, union_all
+from nearkin.plans.packs import Batches, search_packed, side_by_side
 from nearkin.plans.scratch import materialize
 
+# Executors need not have this library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EDIT_LIMITS = BucketLimits(left_rows=400, right_rows=400, tolerated_pairs=20_000_000, max_splits=8)
 
 # A watch list is broadcast only if its lookup rows are measured to stay below this size.
 BROADCAST_BYTES = 16 << 20
 ROW_OVERHEAD_BYTES = 64
 
+# Buckets of one text differ in these low bits only, unless the names are very long.
+PLACE_BITS = 12
+# A packed task looks at this many names, or pairs, at a time.
+NAMES_AT_ONCE, PAIRS_AT_ONCE = 20_000, 200_000
+
 
 def edit_join(
     left: DataFrame,
@@ -105,7 +119,6 @@ class _Segments:
     condition: Column
     skip_longer: Column
     columns: list[str]
-    compared = "name"
 
     def split(self, sides: Sides, level: int) -> Sides:
         edits = self.max_distance
@@ -132,12 +145,25 @@ class _Segments:
             f"int(_segment * ({length}) div {parts}) + {shift} AS _from",
             f"int((_segment + 1) * ({length}) div {parts}) + {shift} AS _to",
         ).where("_length >= 0 AND _from >= 0 AND _to <= _size")
+        text = "substr(_rest, _from + 1, _to - _from)"
         cut = {
-            "bucket": F.expr("xxhash64(bucket, _length, _segment, substr(_rest, _from + 1, _to - _from))"),
+            "bucket": F.expr(f"xxhash64(bucket, {text}) ^ (_length * {parts}L + _segment)"),
             "_rest": F.expr("substr(_rest, 1, _from) || substr(_rest, _to + 1)"),
         }
         return placed.withColumns(cut).drop("_size", "_segment", "_shift", "_length", "_from", "_to")
 
+    def too_full(self, limits: BucketLimits) -> Column:
+        return F.expr(f"n_left * n_right > {limits.packed_rows**2}")
+
+    def meet_packed(self, sides: Sides, n_rows: int, level: int, lag: Lag | None) -> DataFrame:
+        """All lookups of one text go to one task, so a name that seeks it at several lengths travels there once."""
+        left, right = sides.map(lambda rows: rows.drop("_rest", "_gap"))
+        both = union_all([left.withColumn("_seeks", F.lit(True)), right.withColumn("_seeks", F.lit(False))])
+        left, right = left.drop("bucket"), right.drop("bucket")
+        search = partial(_plausible_pairs, left.columns, right.columns, self.max_distance)
+        n_entries = n_rows * (self.max_distance + 1) ** 2
+        return search_packed(both, F.shiftright("bucket", PLACE_BITS), n_entries, search, (left, right))
+
     def profile(self) -> Column:
         """The lengths of the ``head`` and ``tail`` that the bucket's remainders seem to have in common.
 
@@ -152,3 +178,32 @@ class _Segments:
     def verify(self, candidates: DataFrame, level: int) -> DataFrame:
         distance = F.levenshtein("name_1", "name_2", self.max_distance)
         return candidates.where(self.condition & (distance >= 0)).select(*self.columns, distance.alias("distance"))
+
+
+def _plausible_pairs(left: list[str], right: list[str], max_distance: int, rows: pa.RecordBatch) -> Batches:
+    """The pairs in a bucket where neither name has more characters that the other lacks than edits could explain."""
+    buckets, seeks = rows["bucket"].to_numpy(), rows["_seeks"].to_numpy(zero_copy_only=False)
+    seekers, filed = (side[np.argsort(buckets[side])] for side in (np.flatnonzero(seeks), np.flatnonzero(~seeks)))
+    lows, highs = (np.searchsorted(buckets[filed], buckets[seekers], end) for end in ("left", "right"))
+    starts = range(0, len(rows), NAMES_AT_ONCE)
+    bits = np.concatenate([_character_bits(rows["name"].slice(start, NAMES_AT_ONCE)) for start in starts])
+    seeker_bits, filed_bits, sizes = bits[seekers], bits[filed], highs - lows
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PAIRS_AT_ONCE)) + 1
+    for portion in np.split(np.arange(len(seekers)), cuts):
+        counts = sizes[portion]
+        ones = np.repeat(portion, counts)
+        others = np.repeat(highs[portion] - np.cumsum(counts), counts) + np.arange(len(ones))
+        mine, theirs = seeker_bits[ones], filed_bits[others]
+        kept = np.maximum(np.bitwise_count(mine & ~theirs), np.bitwise_count(theirs & ~mine)) <= max_distance
+        yield from side_by_side(rows.select(left), rows.select(right), seekers[ones[kept]], filed[others[kept]])
+
+
+def _character_bits(names: pa.Array) -> np.ndarray:
+    """For each name a 64-bit set with one bit per character, chosen by the character's last byte in UTF-8."""
+    _, offsets, data = (names := names.cast(pa.large_binary())).buffers()
+    offsets = np.frombuffer(offsets, np.int64)[names.offset :][: len(names) + 1]
+    text = np.append(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], np.uint8(0))
+    is_last = np.append(text[1:] & 0xC0 != 0x80, False)
+    # Letters are moved off the bits that digits take.
+    bits = is_last.astype(np.uint64) << ((text ^ (text >> 1 & 32)) & 63)
+    return np.bitwise_or.reduceat(bits, offsets[:-1] - offsets[0]) * (np.diff(offsets) > 0)
