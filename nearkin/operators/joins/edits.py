@@ -9,9 +9,10 @@ within k edits, so a bucket crowded by boilerplate is split by cutting up the pa
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from nearkin.functions.text import common_prefix_length
 from nearkin.plans.buckets import BucketLimits, Lag, Sides, bucket_join
 from nearkin.plans.frames import as_side, side_columns, union_all
-from nearkin.plans.packs import Batches, search_packed, side_by_side
+from nearkin.plans.packs import PAIRS_PER_BATCH, Batches, in_chunks, search_packed, side_by_side
 from nearkin.plans.scratch import materialize
 
 # Executors need not have this library installed.
@@ -38,6 +39,14 @@ ROW_OVERHEAD_BYTES = 64
 PLACE_BITS = 12
 # A packed task looks at this many names, or pairs, at a time.
 NAMES_AT_ONCE, PAIRS_AT_ONCE = 20_000, 200_000
+# A task splits its buckets itself, so one of unrelated names may be this many times as full as an ordinary one.
+SEPARABLE_MULTIPLE = 32
+# Splitting a bucket in a task costs as much as this many comparisons, and this many more for each of its rows.
+PAIRS_PER_SPLIT, PAIRS_PER_ROW = 100_000, 100
+# Its cuts are chosen from this many names, and a segment is known by at most this many characters.
+SAMPLED_NAMES, KEY_CHARACTERS = 256, 8
+# Multiplying by this odd number spreads a character over a key's bits.
+MIXER = 0x9E3779B97F4A7C15
 
 
 def edit_join(
@@ -153,7 +162,9 @@ class _Segments:
         return placed.withColumns(cut).drop("_size", "_segment", "_shift", "_length", "_from", "_to")
 
     def too_full(self, limits: BucketLimits) -> Column:
-        return F.expr(f"n_left * n_right > {limits.packed_rows**2}")
+        most = limits.packed_rows**2
+        pairs = f"n_left * n_right / if(_profile.separable, {SEPARABLE_MULTIPLE**2}, 1)"
+        return F.expr(f"greatest({pairs}, n_left, n_right) > {most}")
 
     def meet_packed(self, sides: Sides, n_rows: int, level: int, lag: Lag | None) -> DataFrame:
         """All lookups of one text go to one task, so a name that seeks it at several lengths travels there once."""
@@ -180,30 +191,117 @@ class _Segments:
         return candidates.where(self.condition & (distance >= 0)).select(*self.columns, distance.alias("distance"))
 
 
+class _Letters(NamedTuple):
+    """A task's names: a code per character, where each name's codes start, and each name's set of 64 ``bits``."""
+
+    codes: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    bits: np.ndarray
+
+
+class _Meeting(NamedTuple):
+    """Row numbers in the order of their buckets. A seeker meets the ``filed`` from its low up to its high."""
+
+    seekers: np.ndarray
+    filed: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+
 def _plausible_pairs(left: list[str], right: list[str], max_distance: int, rows: pa.RecordBatch) -> Batches:
     """The pairs in a bucket where neither name has more characters that the other lacks than edits could explain."""
     buckets, seeks = rows["bucket"].to_numpy(), rows["_seeks"].to_numpy(zero_copy_only=False)
-    seekers, filed = (side[np.argsort(buckets[side])] for side in (np.flatnonzero(seeks), np.flatnonzero(~seeks)))
-    lows, highs = (np.searchsorted(buckets[filed], buckets[seekers], end) for end in ("left", "right"))
-    starts = range(0, len(rows), NAMES_AT_ONCE)
-    bits = np.concatenate([_character_bits(rows["name"].slice(start, NAMES_AT_ONCE)) for start in starts])
-    seeker_bits, filed_bits, sizes = bits[seekers], bits[filed], highs - lows
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PAIRS_AT_ONCE)) + 1
-    for portion in np.split(np.arange(len(seekers)), cuts):
-        counts = sizes[portion]
-        ones = np.repeat(portion, counts)
-        others = np.repeat(highs[portion] - np.cumsum(counts), counts) + np.arange(len(ones))
-        mine, theirs = seeker_bits[ones], filed_bits[others]
-        kept = np.maximum(np.bitwise_count(mine & ~theirs), np.bitwise_count(theirs & ~mine)) <= max_distance
-        yield from side_by_side(rows.select(left), rows.select(right), seekers[ones[kept]], filed[others[kept]])
-
-
-def _character_bits(names: pa.Array) -> np.ndarray:
-    """For each name a 64-bit set with one bit per character, chosen by the character's last byte in UTF-8."""
+    letters, sides = _letters(rows["name"]), (rows.select(left), rows.select(right))
+    whole = _meeting(np.flatnonzero(seeks), buckets[seeks], np.flatnonzero(~seeks), buckets[~seeks])
+
+    def pairs(seekers: np.ndarray, filed: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> Batches:
+        seeker_bits, filed_bits, sizes = letters.bits[seekers], letters.bits[filed], highs - lows
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PAIRS_AT_ONCE)) + 1
+        for portion in np.split(np.arange(len(seekers)), cuts):
+            counts = sizes[portion]
+            ones = np.repeat(portion, counts)
+            others = np.repeat(highs[portion] - np.cumsum(counts), counts) + np.arange(len(ones))
+            mine, theirs = seeker_bits[ones], filed_bits[others]
+            kept = np.maximum(np.bitwise_count(mine & ~theirs), np.bitwise_count(theirs & ~mine)) <= max_distance
+            yield from side_by_side(*sides, seekers[ones[kept]], filed[others[kept]])
+
+    found = (batch for meeting in _thinned(whole, letters, max_distance) for batch in pairs(*meeting))
+    return in_chunks(found, PAIRS_PER_BATCH)
+
+
+def _meeting(seekers: np.ndarray, sought: np.ndarray, filed: np.ndarray, keys: np.ndarray) -> _Meeting:
+    by_sought, by_key = np.argsort(sought), np.argsort(keys)
+    lows, highs = (np.searchsorted(keys[by_key], sought[by_sought], end) for end in ("left", "right"))
+    met = lows < highs
+    return _Meeting(seekers[by_sought[met]], filed[by_key], lows[met], highs[met])
+
+
+def _thinned(meeting: _Meeting, letters: _Letters, max_distance: int) -> Iterator[_Meeting]:
+    """The same buckets, each full one split for as long as that halves its comparisons."""
+    seekers, filed, lows, highs = meeting
+    firsts = np.flatnonzero(np.diff(lows, prepend=-1))
+    n_left, n_right = np.diff(firsts, append=len(seekers)), (highs - lows)[firsts]
+    full = n_left * n_right > PAIRS_PER_SPLIT + PAIRS_PER_ROW * (n_left + n_right)
+    whole = np.ones(len(seekers), bool)
+    for first, size in zip(firsts[full], n_left[full], strict=True):
+        ones, others = seekers[first : first + size], filed[lows[first] : highs[first]]
+        finer = _split_bucket(ones, others, letters, max_distance)
+        if finer and 2 * (finer.highs - finer.lows).sum() <= len(ones) * len(others):
+            whole[first : first + size] = False
+            yield from _thinned(finer, letters, max_distance)
+    yield _Meeting(seekers[whole], filed, lows[whole], highs[whole])
+
+
+def _split_bucket(seekers: np.ndarray, filed: np.ndarray, letters: _Letters, max_distance: int) -> _Meeting | None:
+    """File names of one length under new segments, cut so that each tells about as many of them apart.
+
+    Any cuts are safe, and so is knowing a segment by only some of its characters.
+    """
+    codes, starts, lengths, _ = letters
+    length, sizes, parts = lengths[filed[0]], lengths[seekers], max_distance + 1
+    if (lengths[filed] != length).any():
+        return None
+    sample = codes[starts[filed[:: len(filed) // SAMPLED_NAMES + 1], None] + np.arange(length)]
+    agreeing = (sample == np.roll(sample, len(sample) // 2, axis=0)).sum(axis=0)
+    variety = np.log((len(sample) + 1) / (agreeing + 1))
+    varying = np.flatnonzero(variety)
+    if len(varying) < parts:
+        return None
+    middles = (np.cumsum(variety) - variety / 2)[varying] * parts / variety.sum()
+
+    def keyed(rows: np.ndarray, segment: int, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.full(len(rows), segment + 1, np.uint64)
+        for column in codes[places[:, None] + starts[rows]]:
+            keys = keys * MIXER + column
+        return rows, keys
+
+    lookups, entries = [], []
+    for segment, places in enumerate(np.split(varying, np.searchsorted(middles, range(1, parts)))):
+        if not len(places):
+            return None
+        places = places[np.argsort(-variety[places])[:KEY_CHARACTERS]]
+        entries.append(keyed(filed, segment, places))
+        for shift in range(-min(segment, places.min()), segment + 1):
+            reaching = (abs(sizes - length - shift) <= max_distance - segment) & (places.max() + shift < sizes)
+            lookups.append(keyed(seekers[reaching], segment, places + shift))
+    return _meeting(*(np.concatenate(arrays) for side in (lookups, entries) for arrays in zip(*side, strict=True)))
+
+
+def _letters(names: pa.Array) -> _Letters:
+    portions = [_spelled(names.slice(start, NAMES_AT_ONCE)) for start in range(0, len(names), NAMES_AT_ONCE)]
+    codes, lengths, bits = map(np.concatenate, zip(*portions, strict=True))
+    return _Letters(codes, np.cumsum(lengths) - lengths, lengths, bits)
+
+
+def _spelled(names: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The names' codes, lengths and bits. A character's last two bytes in UTF-8 are its code; the last picks a bit."""
     _, offsets, data = (names := names.cast(pa.large_binary())).buffers()
     offsets = np.frombuffer(offsets, np.int64)[names.offset :][: len(names) + 1]
     text = np.append(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], np.uint8(0))
-    is_last = np.append(text[1:] & 0xC0 != 0x80, False)
+    ends = np.flatnonzero(text[1:] & 0xC0 != 0x80)
+    last, bounds = text[ends], np.searchsorted(ends, offsets - offsets[0])
+    codes, lengths = (text[ends - 1] * (last >> 7)).astype(np.uint16) << 8 | last, np.diff(bounds)
     # Letters are moved off the bits that digits take.
-    bits = is_last.astype(np.uint64) << ((text ^ (text >> 1 & 32)) & 63)
-    return np.bitwise_or.reduceat(bits, offsets[:-1] - offsets[0]) * (np.diff(offsets) > 0)
+    bits = np.append(np.uint64(1) << ((last ^ (last >> 1 & 32)) & 63), np.uint64(0))
+    return codes, lengths, np.bitwise_or.reduceat(bits, bounds[:-1]) * (lengths > 0)
